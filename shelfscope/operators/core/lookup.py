@@ -1,10 +1,12 @@
 """Looking up many keys per row in a word list or rule table."""
 
+import json
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, MapType, StringType
 
 from shelfscope.operators.core.skew import join_spreading_hot_keys
 
@@ -21,8 +23,9 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, key: str, max_inline_rows: int = MAX_INLINE_ROWS):
-        self._table = table
-        self._key = key
+        values = [name for name in table.columns if name != key]
+        entries = table.select(F.col(key).alias("_key"), F.struct(*values).alias("_entry"))
+        self._entries = entries.where("_key IS NOT NULL")
         self._buckets = self._inline_buckets(max_inline_rows)
 
     @property
@@ -35,17 +38,16 @@ class Lookup:
     ) -> DataFrame:
         """Add the array `alias`: the entries for each element of `keys`, in no fixed order.
 
-        A key that occurs twice finds its entries twice. The columns `row_id` must be unique and
-        never null.
+        An entry is a struct of the table's other columns, and a key that occurs twice finds its
+        entries twice. The columns `row_id` must be unique and never null.
         """
         keys = F.coalesce(keys, F.array())
         if self.is_inline:
             return rows.withColumn(alias, F.flatten(F.transform(keys, self._inline_entries)))
 
         wanted = rows.select(*row_id, F.explode(keys).alias("_key"))
-        entries = self._table.select(F.col(self._key).alias("_key"), F.struct("*").alias("_entry"))
         found = (
-            join_spreading_hot_keys(wanted, entries, "_key", spread_by=row_id)
+            join_spreading_hot_keys(wanted, self._entries, "_key", spread_by=row_id)
             .groupBy(*row_id)
             .agg(F.collect_list("_entry").alias(alias))
         )
@@ -53,15 +55,19 @@ class Lookup:
         return attached.select(*rows.columns, F.coalesce(alias, F.array()).alias(alias))
 
     def _inline_entries(self, key: Column) -> Column:
-        bucket = F.get(self._buckets, F.pmod(F.hash(key), F.size(self._buckets)))
-        return F.filter(bucket, lambda entry: entry[self._key] == key)
+        bucket = F.get(self._buckets, F.pmod(F.crc32(key), F.size(self._buckets)).cast("int"))
+        return F.coalesce(F.try_element_at(bucket, key), F.array())
 
     def _inline_buckets(self, max_rows: int) -> Column | None:
-        entries = self._table.select(F.hash(self._key), F.to_json(F.struct("*"))).take(max_rows + 1)
-        if len(entries) > max_rows or sum(len(text) for _, text in entries) > MAX_INLINE_CHARACTERS:
+        entries = self._entries.select("_key", F.to_json("_entry")).take(max_rows + 1)
+        if len(entries) > max_rows:
             return None
-        buckets: list[list[str]] = [[] for _ in range(2 * len(entries) + 1)]
-        for key_hash, text in entries:
-            buckets[key_hash % len(buckets)].append(text)
-        constant = ",".join(f"[{','.join(bucket)}]" for bucket in buckets)
-        return F.from_json(F.lit(f"[{constant}]"), ArrayType(ArrayType(self._table.schema)))
+        buckets: list[dict[str, list]] = [{} for _ in range(len(entries) + 1)]
+        for key, entry in entries:
+            bucket = buckets[zlib.crc32(key.encode()) % len(buckets)]
+            bucket.setdefault(key, []).append(json.loads(entry))
+        constant = json.dumps(buckets, ensure_ascii=False, separators=(",", ":"))
+        if len(constant) > MAX_INLINE_CHARACTERS:
+            return None
+        entry_type = self._entries.schema["_entry"].dataType
+        return F.from_json(F.lit(constant), ArrayType(MapType(StringType(), ArrayType(entry_type))))

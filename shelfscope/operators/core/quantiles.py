@@ -1,56 +1,75 @@
-"""Exact quantiles that never bring a group's values into one task."""
+"""Exact, linearly interpolated quantiles that never bring a group's values into one task.
 
+Spark's `percentile` gathers all different values of a group in one task's memory. Here values are
+counted in logarithmic buckets instead. The running totals show which few buckets hold the wanted
+ranks, and only those are looked into further. Null values are ignored.
+"""
+
+import math
+from bisect import bisect_right
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
-from itertools import pairwise
-from operator import or_
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.operators.core.bins import Bin, log_bins, log_bucket, refine
+
 # Buckets per unit of logarithm in each narrowing step; powers of two, so that buckets nest.
 # One step leaves a range of 0.1% around a quantile, which holds few different amounts of money.
 # Two leave a range so narrow that it holds few different doubles, which suits computed ratios.
 MONEY_RESOLUTIONS = (2**10,)
 RATIO_RESOLUTIONS = (2**16, 2**36)
 
-
-def exact_quantiles(
+_FIRST_BINS_PER_LOG_UNIT = 2**8
+_PIECES_PER_BIN = 2**14
+
+
+def overall_quantiles(
+    frame: DataFrame, value: str, probabilities: Sequence[float]
+) -> list[float | None]:
+    """Compute quantiles of a whole column, usually in two passes; `None` if it has no values."""
+    bins = log_bins(frame, value, _FIRST_BINS_PER_LOG_UNIT)
+    if not bins:
+        return [None] * len(probabilities)
+    positions = [p * (sum(one.count for one in bins) - 1) for p in probabilities]
+    ranks = [bound(position) for position in positions for bound in (math.floor, math.ceil)]
+    while mixed := {one for one in _bins_at(bins, ranks) if one.low < one.high}:
+        bins = refine(frame, value, bins, sorted(mixed), _PIECES_PER_BIN)
+    values = [one.low for one in _bins_at(bins, ranks)]
+    return [
+        below if below == above else below + (above - below) * (position % 1)
+        for position, below, above in zip(positions, values[::2], values[1::2])
+    ]
+
+
+def group_quantiles(
     frame: DataFrame,
     value: str,
     quantiles: Mapping[str, float],
-    by: Sequence[str] = (),
+    by: Sequence[str],
     resolutions: Sequence[int] = MONEY_RESOLUTIONS,
 ) -> DataFrame:
-    """Linearly interpolated quantiles of `value` per group of the non-null columns `by`.
-
-    `quantiles` maps output names to probabilities. Null values are ignored. Without `by` there
-    is always one row, of nulls if there are no values.
-
-    Spark's `percentile` gathers all different values of a group in one task's memory. Here values
-    are counted in logarithmic buckets instead. The running bucket totals show which few buckets
-    hold the wanted ranks, and only the different values in those are ever sorted.
-    """
+    """Quantiles per group of the non-null columns `by`; `quantiles` maps names to probabilities."""
     counts = (
-        frame.where(F.col(value).isNotNull())
+        frame.where(f"{value} IS NOT NULL")
         .groupBy(*by, F.col(value).alias("_value"))
         .agg(F.count("*").alias("_count"))
     )
-    cells = [*map(_bucket, resolutions), F.col("_value")]
+    # Declared non-null, or joining on them would add a filter that stops `counts` being reused.
+    buckets = [F.coalesce(log_bucket("_value", per_unit), F.lit(0)) for per_unit in resolutions]
     cell_size = F.sum("_count").alias("_count")
 
-    totals = counts.groupBy(*by, cells[0].alias("_cell")).agg(cell_size)
+    totals = counts.groupBy(*by, buckets[0].alias("_cell")).agg(cell_size)
     group_size = F.sum("_count").over(Window.partitionBy(*by))
     totals = totals.withColumns({"_n": group_size, "_start": F.lit(0)})
     wanted = _cells_with_wanted_ranks(totals, by, quantiles.values())
 
-    for outer, inner in pairwise(cells):
+    for outer, inner in pairwise([*buckets, F.col("_value")]):
         parent = [*by, "_outer"]
-        ranges = wanted.select(*by, F.col("_cell").alias("_outer"), "_n", "_start")
         totals = (
             counts.withColumn("_outer", outer)
-            # Without groups there are at most two ranges per quantile.
-            .join(ranges if by else F.broadcast(ranges), parent)
+            .join(wanted.selectExpr(*by, "_cell AS _outer", "_n", "_start"), parent)
             .groupBy(*parent, "_n", "_start", inner.alias("_cell"))
             .agg(cell_size)
         )
@@ -59,10 +78,9 @@ def exact_quantiles(
     return wanted.groupBy(*by).agg(*(_interpolated(p).alias(name) for name, p in quantiles.items()))
 
 
-def _bucket(resolution: int) -> Column:
-    scaled = F.signum("_value") * F.log1p(F.abs("_value")) * resolution
-    # Declared non-null, or joining on it would add a filter that stops the counts being reused.
-    return F.coalesce(F.floor(scaled), F.lit(0))
+def _bins_at(bins: Sequence[Bin], ranks: Iterable[int]) -> list[Bin]:
+    ends = list(accumulate(one.count for one in bins))
+    return [bins[bisect_right(ends, rank)] for rank in ranks]
 
 
 def _cells_with_wanted_ranks(
@@ -70,21 +88,21 @@ def _cells_with_wanted_ranks(
 ) -> DataFrame:
     """Move `_start` from the parent's first rank to each cell's, and keep the cells needed."""
     running = F.sum("_count").over(Window.partitionBy(*parent).orderBy("_cell"))
-    ranks = [bound(_position(p)) for p in probabilities for bound in (F.floor, F.ceil)]
-    placed = totals.withColumn("_start", F.col("_start") + running - F.col("_count"))
-    return placed.where(reduce(or_, map(_holds, ranks)))
+    placed = totals.withColumn("_start", F.expr("_start - _count") + running)
+    needs = [_holds(bound, p) for p in probabilities for bound in ("floor", "ceil")]
+    return placed.where(" OR ".join(needs))
 
 
-def _position(probability: float) -> Column:
-    return (F.col("_n") - 1) * probability
+def _position(probability: float) -> str:
+    return f"(_n - 1) * {probability}D"
 
 
-def _holds(rank: Column) -> Column:
-    return rank.between(F.col("_start"), F.col("_start") + F.col("_count") - 1)
+def _holds(bound: str, probability: float) -> str:
+    rank = f"{bound}({_position(probability)})"
+    return f"({rank} >= _start AND {rank} < _start + _count)"
 
 
 def _interpolated(probability: float) -> Column:
-    position = _position(probability)
-    below = F.max(F.when(_holds(F.floor(position)), F.col("_cell")))
-    above = F.max(F.when(_holds(F.ceil(position)), F.col("_cell")))
-    return F.when(below == above, below).otherwise(below + (above - below) * F.max(position % 1))
+    below, above = (f"max(_cell) FILTER (WHERE {_holds(b, probability)})" for b in ("floor", "ceil"))
+    fraction = f"max({_position(probability)} % 1)"
+    return F.expr(f"if({below} = {above}, {below}, {below} + ({above} - {below}) * {fraction})")

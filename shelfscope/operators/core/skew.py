@@ -17,6 +17,7 @@ def join_spreading_hot_keys(
     on: str,
     spread_by: Sequence[str],
     how: str = "inner",
+    key_count: str | None = None,
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Return `rows.join(other, on, how)` for an inner or left join, with hot keys salted.
@@ -26,22 +27,23 @@ def join_spreading_hot_keys(
     slices by the columns `spread_by`, and only their partners in `other` are repeated, once per
     slice. The salt is a hash, so a retried task sends every row to the same place again.
 
-    The keys of `rows` are read twice; pass a stored frame if they are expensive to compute.
+    Finding the hot keys takes an extra pass over the keys of `rows`, unless `other` has one row
+    per key and its column `key_count` already says how often the key occurs in `rows`.
     """
+    key_hash = F.xxhash64(on)
+    counted, size = (other, f"sum({key_count})") if key_count else (rows, "count(*)")
     hot_keys = F.broadcast(
-        rows.groupBy(F.xxhash64(on).alias("_key_hash"))
-        .agg(F.least(F.ceil(F.count("*") / rows_per_slice), F.lit(MAX_SLICES)).alias("_slices"))
-        .where(F.col("_slices") > 1)
+        counted.groupBy(key_hash.alias("_key_hash"))
+        .agg(F.expr(f"least(ceil({size} / {rows_per_slice}), {MAX_SLICES}) AS _slices"))
+        .where("_slices > 1")
         .orderBy(F.desc("_slices"), "_key_hash")
         .limit(MAX_HOT_KEYS)
     )
 
-    def with_slices(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key_hash", F.xxhash64(on)).join(hot_keys, "_key_hash", "left")
+    def with_slice(side: DataFrame, slice_no: str) -> DataFrame:
+        marked = side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
+        return marked.withColumn("_slice", F.expr(slice_no)).drop("_key_hash", "_slices")
 
-    slices = F.coalesce("_slices", F.lit(1))
-    own_slice = F.pmod(F.xxhash64(*spread_by), slices)
-    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-    sliced = with_slices(rows).select(*rows.columns, own_slice.alias("_slice"))
-    repeated = with_slices(other).select(*other.columns, every_slice.alias("_slice"))
+    sliced = with_slice(rows, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_slices, 1))")
+    repeated = with_slice(other, "explode(sequence(0, coalesce(_slices, 1) - 1))")
     return sliced.join(repeated, [on, "_slice"], how).drop("_slice")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.prices import SEGMENTS
 from shelfscope.operators.core.frames import rows_of, total_of, union_all
-from shelfscope.operators.core.quantiles import exact_quantiles
+from shelfscope.operators.core.quantiles import overall_quantiles
 from shelfscope.operators.core.ranking import numbered, top, top_per_group, with_rank_by_count
 
 UNKNOWN_BRAND = "Unknown"
@@ -159,7 +159,7 @@ def market_summary(dataset: DataFrame) -> DataFrame:
 
     `dataset` is read several times and should be stored.
     """
-    median = exact_quantiles(dataset, "price_kzt", {"median": 0.5})
+    (median,) = overall_quantiles(dataset, "price_kzt", [0.5])
     figures = {
         "listings": F.count("*"),
         "brands": _distinct_count(dataset, brand_label()),
@@ -167,7 +167,7 @@ def market_summary(dataset: DataFrame) -> DataFrame:
         "outliers": F.count_if("price_outlier_iqr"),
         "min_price": F.min("price_kzt"),
         "max_price": F.max("price_kzt"),
-        "median_price": median.scalar(),
+        "median_price": F.lit(median),
     }
     totals = dataset.agg(*(figure.cast("double").alias(label) for label, figure in figures.items()))
     records = [

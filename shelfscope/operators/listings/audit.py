@@ -1,47 +1,43 @@
 """Accounting for every row of a dataset build."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.operators.core.frames import constant_frame
-from shelfscope.operators.listings.assortment import breakdowns
-from shelfscope.operators.listings.cleaning import is_valid
+from shelfscope.operators.listings.cleaning import Fences, is_valid
+from shelfscope.sources.fx import Rates
 
 # Fewer combined rows than this are too few for a market study.
 MIN_COMBINED_ROWS = 2_500
 
 
-def stage_counts(
-    feed: DataFrame, combined: DataFrame, source_names: Sequence[str], dataset: DataFrame
+def intake_counts(
+    feed: DataFrame, combined: DataFrame, source_names: Sequence[str]
 ) -> dict[str, int]:
-    """Rows at each stage: combined rows end up as invalid, duplicate or clean.
-
-    `source_names` names the count of each `source_rank` in `combined`.
-    """
-    valid_rows = F.count_if(is_valid())
-    clean_rows = dataset.agg(F.count("*")).scalar()
-    rank = F.col("source_rank")
+    """Count the rows that go into cleaning; `source_names` names each `source_rank`'s count."""
     (counts,) = combined.agg(
-        feed.agg(F.count("*")).scalar().alias("feed_rows"),
-        *(F.count_if(rank == number).alias(name) for number, name in enumerate(source_names)),
+        *(F.expr(f"count_if(source_rank = {i}) AS {name}") for i, name in enumerate(source_names)),
         F.count("*").alias("combined_rows"),
-        (F.count("*") - valid_rows).alias("invalid_rows"),
-        (valid_rows - clean_rows).alias("duplicate_rows"),
-        clean_rows.alias("clean_rows"),
-        dataset.agg(F.count_if("price_outlier_iqr")).scalar().alias("outlier_rows"),
+        (F.count("*") - F.count_if(is_valid())).alias("invalid_rows"),
     ).collect()
-    return counts.asDict()
-
-
-def log_entries(dataset: DataFrame, figures: Mapping[str, Mapping[str, float | None]]) -> DataFrame:
-    """The cleaning log as one table: `figures` by section, then the dataset's `breakdowns`."""
-    records = [
-        {"section": section, "label": label, "place": place, "value": value}
-        for section, values in figures.items()
-        for place, (label, value) in enumerate(values.items(), start=1)
-    ]
-    schema = "section STRING, label STRING, place INT, value DOUBLE"
-    counted = breakdowns(dataset).withColumnRenamed("n_listings", "value")
-    return constant_frame(dataset.sparkSession, records, schema).unionByName(counted)
+    return {"feed_rows": feed.count()} | counts.asDict()
+
+
+def build_figures(
+    dataset: DataFrame, rates: Rates, intake: dict[str, int], fences: Fences
+) -> DataFrame:
+    """One row: the rates, the rows at each stage, whether they are enough, and the fences.
+
+    Every combined row ends up as invalid, duplicate or clean.
+    """
+    valid_rows = intake["combined_rows"] - intake["invalid_rows"]
+    return dataset.selectExpr(
+        f"{rates.kzt_per_usd}D AS kzt_per_usd",
+        f"{rates.inr_per_usd}D AS inr_per_usd",
+        *(f"{count}L AS {name}" for name, count in intake.items()),
+        f"{valid_rows} - count(*) AS duplicate_rows",
+        "count(*) AS clean_rows",
+        "count_if(price_outlier_iqr) AS outlier_rows",
+        f"{intake['combined_rows']} >= {MIN_COMBINED_ROWS} AS enough_rows",
+    ).withColumns(fences.columns)

@@ -8,69 +8,53 @@ from pyspark.sql import functions as F
 from shelfscope.functions.text import or_default
 from shelfscope.operators.core.lookup import MAX_INLINE_ROWS, Lookup
 
-_OPENING_LENGTH = 2
 _WORD_CHARACTERS = r"\p{L}\p{N}_"
 # Java looks behind by whole code points only if the pattern holds one beyond 16 bits, so the
 # class names such a letter although \p{L} covers it.
 _WORD = f"[{_WORD_CHARACTERS}\N{MATHEMATICAL BOLD CAPITAL A}]"
-# Patterns made only of words, \b, |, plain character classes and ?; no groups or repetition.
-_FLAT_PATTERN = r"\A(?:\\b|\[[^\[\]\\|]++\]|[^\\\[\](){}*+])*+\z"
+# Java's own \b takes accents and emoji selectors for parts of a word.
+_BOUNDARY = f"(?:(?<!{_WORD})(?={_WORD})|(?<={_WORD})(?!{_WORD}))"
+
+# Shapes of patterns. One without groups or repetition can be split at `|` into alternatives. Such
+# an alternative may be just a whole word, start with a whole word, or start with certain letters.
+_SPLITTABLE = r"\A(?:\\b|\[[^\[\]\\|]++\]|[^\\\[\](){}*+])*+\z"
+_JUST_A_WORD = rf"\A\\b{_WORD}+\\b\z"
+_FIRST_WORD = rf"\A\\b({_WORD}+)(?:\\b|[ -]|\[(?:- ?| -?)\])(?!\?)"
+_FIRST_LETTERS = rf"\A(?:\\b)?({_WORD}+)(?!\?)"
 
 
 class BrandRules:
-    """A table of `rule_no`, `brand_pattern` and `brand`, ready to be applied to any text column.
+    r"""A table of `rule_no`, `brand_pattern` and `brand`, ready to be applied to any text column.
 
     A rule matches if its pattern occurs anywhere in the text, in any case. Letters and digits of
-    every script, and `_`, count as word characters for `\\b`.
+    every script, and `_`, count as word characters for `\b`.
 
-    Trying every pattern on every text is what would dominate a dataset build. Instead, rules are
-    indexed by the first letters of the words they can start with, so a text meets only the few
-    rules that one of its words could open. A rule without such an opening meets every text.
+    Trying every pattern on every text would dominate a dataset build. Instead each alternative of a
+    pattern is filed under the word it starts with, and a text meets only those of its own words.
+    Most alternatives are just that word and need no regular expression at all. One without a
+    certain first word is filed under `''`, which every text looks up.
     """
 
     def __init__(self, rules: DataFrame, max_inline_rows: int = MAX_INLINE_ROWS):
         self._rules = rules
-        index = rules.select(
-            "rule_no",
-            "brand",
-            _with_unicode_boundaries("brand_pattern").alias("regex"),
-            F.explode(_leading_words("brand_pattern")).alias("leading_word"),
-        ).withColumn("opening", _opening("leading_word"))
-        self._index = Lookup(index, "opening", max_inline_rows)
-
-    def with_matches(self, rows: DataFrame, text: str, row_id: Sequence[str]) -> DataFrame:
-        """Add `brand_matches`: the `rule_no` and `brand` of all matching rules, in rule order."""
-        folded = rows.withColumn("_folded", _case_folded(text))
-        openings = F.transform(F.split("_folded", f"[^{_WORD_CHARACTERS}]+"), _opening)
-        keys = F.array_union(openings, F.array(F.lit("")))
-        matching = F.filter(
-            "_candidates",
-            lambda rule: F.col("_folded").contains(rule.leading_word) & F.rlike(text, rule.regex),
-        )
-        matches = F.transform(
-            matching,
-            lambda rule: F.struct(rule.rule_no.alias("rule_no"), rule.brand.alias("brand")),
-        )
-        return self._index.attach(folded, keys, row_id, "_candidates").select(
-            *rows.columns, F.sort_array(F.array_distinct(matches)).alias("brand_matches")
-        )
+        self._index = Lookup(_alternatives(rules), "word", max_inline_rows)
 
     def with_brand(self, rows: DataFrame, text: str, row_id: Sequence[str]) -> DataFrame:
         """Add the `brand` and `rule_no` of the lowest matching rule; `''` and null without one."""
-        winner = F.get("brand_matches", 0)
-        return self.with_matches(rows, text, row_id).select(
-            *rows.columns, or_default(winner.brand).alias("brand"), winner.rule_no.alias("rule_no")
+        return (
+            self._with_candidates(rows, text, row_id)
+            .withColumn("_winner", F.array_min(_matching_candidates(text)))
+            .select(*rows.columns, or_default("_winner.brand").alias("brand"), "_winner.rule_no")
         )
 
     def coverage(self, rows: DataFrame, text: str, row_id: Sequence[str]) -> DataFrame:
         """Per rule, how many rows it matches, wins, and loses to an earlier rule."""
+        in_rule_order = F.sort_array(F.array_distinct(_matching_candidates(text)["rule_no"]))
         tallies = (
-            self.with_matches(rows, text, row_id)
-            .select(F.posexplode(F.col("brand_matches.rule_no")).alias("position", "rule_no"))
+            self._with_candidates(rows, text, row_id)
+            .select(F.posexplode(in_rule_order).alias("position", "rule_no"))
             .groupBy("rule_no")
-            .agg(
-                F.count("*").alias("n_matches"), F.count_if(F.col("position") == 0).alias("n_wins")
-            )
+            .agg(F.count("*").alias("n_matches"), F.expr("count_if(position = 0) AS n_wins"))
         )
         n_rows = rows.agg(F.count("*")).scalar()
         return (
@@ -81,26 +65,37 @@ class BrandRules:
             .withColumn("win_share", F.try_divide("n_wins", n_rows))
         )
 
+    def _with_candidates(self, rows: DataFrame, text: str, row_id: Sequence[str]) -> DataFrame:
+        words = F.array_append(F.split("_folded", f"[^{_WORD_CHARACTERS}]+"), "")
+        folded = rows.withColumn("_folded", _case_folded(text))
+        return self._index.attach(folded, words, row_id, "_candidates")
 
-def _case_folded(text: Column | str) -> Column:
-    """Equal for all spellings that a case-insensitive pattern treats as equal."""
-    return F.upper(F.lower(F.replace(text, F.lit("İ"), F.lit("I"))))
 
+def _matching_candidates(text: str) -> Column:
+    return F.expr(f"""filter(_candidates, rule ->
+        rule.regex IS NULL OR (contains(_folded, rule.letters) AND {text} RLIKE rule.regex))""")
 
-def _opening(word: Column | str) -> Column:
-    return F.substring(word, 1, _OPENING_LENGTH)
 
+def _alternatives(rules: DataFrame) -> DataFrame:
+    """Each alternative's first `word`, `letters` of every match, and `regex` if it needs one."""
+    pattern, alternative = F.col("brand_pattern"), F.col("alternative")
+    is_splittable = pattern.rlike(_SPLITTABLE)
+    alternatives = F.when(is_splittable, F.split(pattern, r"\|")).otherwise(F.array(pattern))
+    regex = F.concat(F.lit("(?iU)"), F.replace(alternative, F.lit(r"\b"), F.lit(_BOUNDARY)))
 
-def _leading_words(pattern: str) -> Column:
-    """Per alternative, the letters that a match must start a word with; `''` if not certain."""
-    certain = rf"\A\\b({_WORD}{{{_OPENING_LENGTH},}})(?!\?)"
-    alternatives = F.split(pattern, r"\|")
-    leading = F.transform(alternatives, lambda one: _case_folded(F.regexp_extract(one, certain, 1)))
-    is_flat = F.col(pattern).rlike(_FLAT_PATTERN)
-    return F.when(is_flat, F.array_distinct(leading)).otherwise(F.array(F.lit("")))
+    def opening(shape: str) -> Column:
+        found = _case_folded(F.regexp_extract(alternative, shape, 1))
+        return F.when(is_splittable, found).otherwise("")
 
+    return rules.withColumn("alternative", F.explode(alternatives)).select(
+        opening(_FIRST_WORD).alias("word"),
+        "rule_no",
+        "brand",
+        opening(_FIRST_LETTERS).alias("letters"),
+        F.when(~alternative.rlike(_JUST_A_WORD), regex).alias("regex"),
+    )
 
-def _with_unicode_boundaries(pattern: str) -> Column:
-    """Spell out `\\b`, because Java's also takes accents and emoji selectors for word parts."""
-    boundary = f"(?:(?<!{_WORD})(?={_WORD})|(?<={_WORD})(?!{_WORD}))"
-    return F.concat(F.lit("(?iU)"), F.replace(pattern, F.lit(r"\b"), F.lit(boundary)))
+
+def _case_folded(text: Column | str) -> Column:
+    """Equal for all spellings that differ only in case, the Turkish dotted `İ` included."""
+    return F.upper(F.replace(F.lower(text), F.lit("i\N{COMBINING DOT ABOVE}"), F.lit("i")))

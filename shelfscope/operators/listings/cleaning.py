@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.prices import fence_columns, is_outside_fences, price_segment
 from shelfscope.functions.text import match_key, null_if_empty, or_default, trimmed
 from shelfscope.operators.core.frames import union_all
-from shelfscope.operators.core.quantiles import exact_quantiles
+from shelfscope.operators.core.quantiles import overall_quantiles
 from shelfscope.operators.core.skew import join_spreading_hot_keys
 from shelfscope.sources.listing import DEFAULT_CATEGORY, LISTING_COLUMNS, LISTING_ID
 
@@ -20,16 +21,21 @@ LISTING_ORDER = ("source_rank", "origin_id", "item_no")
 
 @dataclass(frozen=True)
 class Fences:
-    """A dataset's price quartiles and outlier fences; all `None` if it has no listings."""
+    """A dataset's price quartiles, `None` if it has no listings, and the fences they set."""
 
     q1: float | None
     q3: float | None
-    low_fence: float | None
-    high_fence: float | None
+
+    @cached_property
+    def columns(self) -> dict[str, Column]:
+        """The constants `q1`, `q3`, `low_fence` and `high_fence`."""
+        q1, q3 = (F.lit(quartile).cast("double") for quartile in (self.q1, self.q3))
+        return {"q1": q1, "q3": q3} | fence_columns(q1, q3)
 
     def is_outlier(self) -> Column:
         """True for a listing whose price lies outside the fences."""
-        return is_outside_fences(F.col("price_kzt"), F.lit(self.low_fence), F.lit(self.high_fence))
+        low, high = self.columns["low_fence"], self.columns["high_fence"]
+        return is_outside_fences(F.col("price_kzt"), low, high)
 
 
 def combine_sources(*sources: DataFrame) -> DataFrame:
@@ -41,7 +47,7 @@ def combine_sources(*sources: DataFrame) -> DataFrame:
 
 def is_valid() -> Column:
     """True for a listing with a name of at least three characters and a positive price."""
-    return (F.length("product_name") >= MIN_NAME_LENGTH) & (F.col("price_kzt") > 0)
+    return F.expr(f"length(product_name) >= {MIN_NAME_LENGTH} AND price_kzt > 0")
 
 
 def url_key() -> Column:
@@ -51,10 +57,9 @@ def url_key() -> Column:
 
 def name_key() -> Column:
     """What listings with the same name, brand and price share."""
-    brand = match_key(or_default("brand"))
-    # The brand's length keeps the key unambiguous when a name or brand holds the separator.
-    parts = ("price_kzt", F.length(brand), brand, match_key("product_name"))
-    return F.concat_ws("|", F.lit("name"), *parts)
+    # In hex, the brand cannot hold the separator, so the key is unambiguous.
+    brand = F.hex(match_key(or_default("brand")))
+    return F.concat_ws("|", F.lit("name"), "price_kzt", brand, match_key("product_name"))
 
 
 def duplicate_key() -> Column:
@@ -62,41 +67,52 @@ def duplicate_key() -> Column:
     return F.coalesce(url_key(), name_key())
 
 
-def unique_listings(combined: DataFrame, columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:
-    """The `columns` of the first valid listing per duplicate key, with a tidy brand and category.
+def first_listings(combined: DataFrame, columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:
+    """Per `duplicate_key`, its number of valid listings (`copies`) and the first one's `columns`.
 
-    Only `columns` are shuffled, so a report should ask for no more than it needs.
+    Brand, category and URL are tidied. Only `columns` are shuffled, so a report should ask for no
+    more than it needs.
     """
+    # An aggregation, not a window: each task cuts the copies of a promoted link down to one
+    # before the shuffle. It sorts by key, and URLs all begin alike, so their hash goes first.
+    first = F.expr(f"min_by(struct({', '.join(columns)}), struct({', '.join(LISTING_ORDER)}))")
     tidy = {
         "brand": trimmed(or_default("brand")),
         "category": or_default("category", DEFAULT_CATEGORY),
         "product_url": or_default("product_url"),
     }
-    firsts = _first_per_key(_keyed(combined), columns).select("first.*")
-    return firsts.withColumns({name: tidy[name] for name in columns if name in tidy})
+    return (
+        _keyed(combined)
+        .groupBy(F.xxhash64("duplicate_key"), "duplicate_key")
+        .agg(first.alias("first"), F.count("*").alias("copies"))
+        .select("duplicate_key", "copies", "first.*")
+        .withColumns({name: tidy[name] for name in columns if name in tidy})
+    )
 
 
-def removed_duplicates(combined: DataFrame) -> DataFrame:
-    """The valid listings that `unique_listings` drops, each with the one kept in its place.
+def unique_listings(combined: DataFrame, columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:
+    """The `columns` of the listings that remain once invalid ones and duplicates are removed."""
+    return first_listings(combined, columns).drop("duplicate_key", "copies")
 
-    `combined` is read several times and should be stored.
-    """
-    keyed = _keyed(combined)
-    firsts = _first_per_key(keyed, ["source", *LISTING_ORDER]).where(F.col("copies") > 1)
-    paired = join_spreading_hot_keys(keyed, firsts, "duplicate_key", spread_by=LISTING_ORDER)
-    first_place = F.struct(*(F.col("first")[name].alias(name) for name in LISTING_ORDER))
-    return paired.where(F.struct(*LISTING_ORDER) != first_place).select(
-        *LISTING_COLUMNS,
-        F.substring_index("duplicate_key", "|", 1).alias("matched_on"),
-        *(F.col("first")[name].alias(f"kept_{name}") for name in LISTING_ID),
+
+def removed_duplicates(combined: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The valid listings that are not among `first_listings`, each with the one kept instead."""
+    kept = firsts.where("copies > 1").selectExpr(
+        "duplicate_key", "copies", *(f"{name} AS kept_{name}" for name in LISTING_ID)
+    )
+    paired = join_spreading_hot_keys(
+        _keyed(combined), kept, "duplicate_key", spread_by=LISTING_ORDER, key_count="copies"
+    )
+    return (
+        paired.where(" OR ".join(f"{name} != kept_{name}" for name in LISTING_ID))
+        .withColumn("matched_on", F.substring_index("duplicate_key", "|", 1))
+        .select(*LISTING_COLUMNS, "matched_on", *kept.columns[2:])
     )
 
 
 def find_fences(listings: DataFrame) -> Fences:
-    """Compute the exact quartiles of `price_kzt` and the fences around them."""
-    quartiles = exact_quantiles(listings, "price_kzt", {"q1": 0.25, "q3": 0.75})
-    (fences,) = quartiles.withColumns(fence_columns(F.col("q1"), F.col("q3"))).collect()
-    return Fences(**fences.asDict())
+    """Compute the exact quartiles of `price_kzt`; `listings` should be stored."""
+    return Fences(*overall_quantiles(listings, "price_kzt", [0.25, 0.75]))
 
 
 def with_segment(listings: DataFrame) -> DataFrame:
@@ -111,25 +127,14 @@ def flag_and_segment(listings: DataFrame, fences: Fences) -> DataFrame:
 
 def outliers_for_review(listings: DataFrame, fences: Fences) -> DataFrame:
     """The listings outside the fences, with the `side` and the price of the fence they crossed."""
-    is_low = F.col("price_kzt") < F.lit(fences.low_fence)
-    fence = F.when(is_low, fences.low_fence).otherwise(fences.high_fence)
+    low, high = fences.columns["low_fence"], fences.columns["high_fence"]
+    is_low = F.col("price_kzt") < low
     return listings.where(fences.is_outlier()).select(
         *LISTING_COLUMNS,
         F.when(is_low, "low").otherwise("high").alias("side"),
-        fence.cast("double").alias("fence_kzt"),
+        F.when(is_low, low).otherwise(high).alias("fence_kzt"),
     )
 
 
 def _keyed(combined: DataFrame) -> DataFrame:
     return combined.where(is_valid()).withColumn("duplicate_key", duplicate_key())
-
-
-def _first_per_key(keyed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    # An aggregation, not a window: each task cuts the copies of a promoted link down to one
-    # before the shuffle. It sorts by key, and URLs all begin alike, so their hash goes first.
-    first = F.min_by(F.struct(*columns), F.struct(*LISTING_ORDER))
-    return (
-        keyed.groupBy(F.xxhash64("duplicate_key").alias("key_hash"), "duplicate_key")
-        .agg(first.alias("first"), F.count("*").alias("copies"))
-        .drop("key_hash")
-    )

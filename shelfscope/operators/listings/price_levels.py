@@ -1,12 +1,10 @@
 """How the dataset's prices are distributed: fences, histograms, brand means and discounts."""
 
-from dataclasses import asdict
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.prices import fence_columns, is_outside_fences
-from shelfscope.operators.core.quantiles import RATIO_RESOLUTIONS, exact_quantiles
+from shelfscope.operators.core.quantiles import RATIO_RESOLUTIONS, group_quantiles
 from shelfscope.operators.core.ranking import top
 from shelfscope.operators.core.skew import join_spreading_hot_keys
 from shelfscope.operators.listings.assortment import CHART_SIZE, brand_label
@@ -32,7 +30,7 @@ def outlier_share(dataset: DataFrame) -> DataFrame:
 
 def fence_summary(listings: DataFrame, fences: Fences) -> DataFrame:
     """One row: the quartiles and fences, followed by the `outlier_share` they lead to."""
-    limits = [F.lit(value).cast("double").alias(name) for name, value in asdict(fences).items()]
+    limits = [limit.alias(name) for name, limit in fences.columns.items()]
     flagged = listings.withColumn("price_outlier_iqr", fences.is_outlier())
     return outlier_share(flagged).select(*limits, "*")
 
@@ -42,7 +40,7 @@ def fences_by_category(dataset: DataFrame) -> DataFrame:
 
     `dataset` is read several times and should be stored.
     """
-    fences = exact_quantiles(dataset, "price_kzt", QUARTILES, by=["category"]).withColumns(
+    fences = group_quantiles(dataset, "price_kzt", QUARTILES, by=["category"]).withColumns(
         fence_columns(F.col("q1"), F.col("q3"))
     )
     prices = dataset.groupBy("category", "price_kzt").agg(
@@ -134,7 +132,7 @@ def discount_depth(dataset: DataFrame) -> DataFrame:
     price, old_price = F.col("price_kzt"), F.col("old_price_kzt")
     depth = F.when(old_price > price, 1 - price / old_price)
     depths = dataset.select(brand_label(), "price_segment", depth.alias("depth"))
-    medians = exact_quantiles(depths, "depth", {"median_depth": 0.5}, group, RATIO_RESOLUTIONS)
+    medians = group_quantiles(depths, "depth", {"median_depth": 0.5}, group, RATIO_RESOLUTIONS)
     return (
         depths.groupBy(*group)
         .agg(

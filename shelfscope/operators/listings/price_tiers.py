@@ -5,13 +5,15 @@ best split of those. The spread that remains inside the bins bounds how far that
 the best split of the prices themselves; bins are cut finer until the bound is met.
 """
 
+import math
+from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.operators.core.bins import Bin, log_bins, refine
 from shelfscope.operators.core.frames import constant_frame
 
 TIERS = 4
@@ -21,11 +23,9 @@ TIER_SCHEMA = """
     tier INT, min_price_kzt DOUBLE, max_price_kzt DOUBLE, n_listings BIGINT,
     typical_price_kzt DOUBLE"""
 
-# Prices from a hundredth to a trillion tenge make about 2,000 first bins, and each refinement
-# adds at most 16 * 64.
 _BINS_PER_LOG_UNIT = 64
 _BINS_TO_REFINE = 16
-_PIECES_PER_REFINED_BIN = 64
+_PIECES_PER_BIN = 64
 
 
 def discover_tiers(listings: DataFrame, tiers: int = TIERS) -> DataFrame:
@@ -34,62 +34,44 @@ def discover_tiers(listings: DataFrame, tiers: int = TIERS) -> DataFrame:
     With fewer different prices than `tiers`, each price is a tier. A tier's typical price is its
     geometric mean. Prices spread over a real market need one pass over `listings`.
     """
-    bins = _summarize(listings, F.floor(F.log("price_kzt") * _BINS_PER_LOG_UNIT))
+    log_price = F.log("price_kzt")
+    measures = [F.avg(log_price), F.var_pop(log_price)]
+    bins = log_bins(listings, "price_kzt", _BINS_PER_LOG_UNIT, measures)
     while True:
-        starts, cost_between_bins = _best_split(bins, min(tiers, len(bins)))
-        if _is_close_to_best(cost_between_bins, bins["spread"].sum()):
+        borders, cost_between_bins = _best_split(bins, min(tiers, len(bins)))
+        if _is_close_to_best(cost_between_bins, sum(map(_cost_within, bins))):
             break
-        bins = _refined(listings, bins)
+        widest = sorted(filter(_cost_within, bins), key=_cost_within)[-_BINS_TO_REFINE:]
+        bins = refine(listings, "price_kzt", bins, widest, _PIECES_PER_BIN, measures)
 
-    ranges = pairwise([*starts, len(bins)])
-    records = [_tier(number, bins.iloc[a:b]) for number, (a, b) in enumerate(ranges, start=1)]
+    records = [_tier(number, bins[a:b]) for number, (a, b) in enumerate(pairwise(borders), start=1)]
     return constant_frame(listings.sparkSession, records, TIER_SCHEMA)
 
 
-def _tier(number: int, bins: pd.DataFrame) -> dict[str, float]:
+def _mean_log(one: Bin) -> float:
+    return one.measures[0]
+
+
+def _cost_within(one: Bin) -> float:
+    return one.count * one.measures[1] if one.low < one.high else 0.0
+
+
+def _tier(number: int, bins: Sequence[Bin]) -> dict[str, float]:
+    n_listings = sum(one.count for one in bins)
     return {
         "tier": number,
-        "min_price_kzt": bins["low"].min(),
-        "max_price_kzt": bins["high"].max(),
-        "n_listings": int(bins["n"].sum()),
-        "typical_price_kzt": np.exp(np.average(bins["mean_log"], weights=bins["n"])),
+        "min_price_kzt": bins[0].low,
+        "max_price_kzt": bins[-1].high,
+        "n_listings": n_listings,
+        "typical_price_kzt": math.exp(sum(one.count * _mean_log(one) for one in bins) / n_listings),
     }
 
 
-def _summarize(listings: DataFrame, bin_no: Column) -> pd.DataFrame:
-    log_price = F.log("price_kzt")
-    bins = (
-        listings.where(bin_no.isNotNull())
-        .groupBy(bin_no.alias("bin_no"))
-        .agg(
-            F.min("price_kzt").alias("low"),
-            F.max("price_kzt").alias("high"),
-            F.count("*").alias("n"),
-            F.avg(log_price).alias("mean_log"),
-            (F.var_pop(log_price) * F.count("*")).alias("spread"),
-        )
-    )
-    summary = pd.DataFrame(bins.collect(), columns=bins.columns).sort_values("low")
-    return summary.assign(spread=summary["spread"].where(summary["low"] < summary["high"], 0.0))
-
-
-def _refined(listings: DataFrame, bins: pd.DataFrame) -> pd.DataFrame:
-    widest = bins[bins["spread"] > 0].nlargest(_BINS_TO_REFINE, "spread")
-    price = F.col("price_kzt")
-    pieces = [
-        F.when(
-            price.between(low, high),
-            F.floor((2 * index + (price - low) / (high - low)) * _PIECES_PER_REFINED_BIN),
-        )
-        for index, (low, high) in enumerate(zip(widest["low"], widest["high"]))
-    ]
-    finer = _summarize(listings, F.coalesce(*pieces))
-    return pd.concat([bins.drop(widest.index), finer]).sort_values("low", ignore_index=True)
-
-
-def _best_split(bins: pd.DataFrame, tiers: int) -> tuple[list[int], float]:
-    """The first bin of each tier, and the squared error with every price at its bin's mean."""
-    means, sizes = bins["mean_log"].to_numpy(float), bins["n"].to_numpy(float)
+def _best_split(bins: Sequence[Bin], tiers: int) -> tuple[list[int], float]:
+    """The tiers' borders as positions in `bins`, and the cost with each price at its bin's mean."""
+    means = np.array([_mean_log(one) for one in bins])
+    sizes = np.array([one.count for one in bins], dtype=float)
+    # least[k, start] is the cost of splitting the bins from `start` on into k tiers.
     least = np.full((tiers + 1, len(bins) + 1), np.inf)
     least[0, -1] = 0.0
     next_start = np.zeros(least.shape, dtype=int)
@@ -101,14 +83,14 @@ def _best_split(bins: pd.DataFrame, tiers: int) -> tuple[list[int], float]:
         least[1:, start] = options.min(axis=1)
         next_start[1:, start] = start + 1 + options.argmin(axis=1)
 
-    starts = [0]
+    borders = [0]
     for remaining in range(tiers, 0, -1):
-        starts.append(next_start[remaining, starts[-1]])
-    return starts[:-1], least[tiers, 0]
+        borders.append(next_start[remaining, borders[-1]])
+    return borders, least[tiers, 0]
 
 
 def _is_close_to_best(cost_between_bins: float, cost_within_bins: float) -> bool:
     # Moving every price to its bin's mean changes the root of any split's cost by at most the
     # root of the cost within bins, which gives a floor under the best split's cost.
-    floor = max(np.sqrt(cost_between_bins) - np.sqrt(cost_within_bins), 0.0) ** 2
+    floor = max(math.sqrt(cost_between_bins) - math.sqrt(cost_within_bins), 0.0) ** 2
     return cost_between_bins + cost_within_bins <= COST_GUARANTEE * floor

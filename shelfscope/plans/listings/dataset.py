@@ -2,14 +2,14 @@
 
 import logging
 from collections.abc import Mapping
-from dataclasses import asdict
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.operators.core.frames import constant_frame
 from shelfscope.operators.listings import audit, cleaning
+from shelfscope.operators.listings.assortment import breakdowns
 from shelfscope.operators.listings.price_levels import fence_summary
 from shelfscope.plans.listings.inputs import (
     DatasetInputs,
@@ -25,9 +25,9 @@ from shelfscope.sources.feed import listings_from_feed
 from shelfscope.sources.fx import Rates
 from shelfscope.sources.listing import LISTING_COLUMNS, LISTING_ID
 from shelfscope.sources.tables import read_for_parsing, read_table
-from shelfscope.storage.csv_folders import write_csv
+from shelfscope.storage.csv_folders import store_csv, write_csv
 from shelfscope.storage.files import join_path
-from shelfscope.storage.scratch import materialize
+from shelfscope.storage.scratch import materialize, store
 
 logger = logging.getLogger(__name__)
 
@@ -42,8 +42,8 @@ def listing_dataset_build(
 ) -> DataFrame:
     """Build the branded price dataset from the marketplace feed and two catalog APIs.
 
-    Writes `dataset`, `duplicates`, `outliers` and `cleaning_log` as CSV, and sets unusable
-    responses aside in `failed_calls`. With `quick`, only the development sample is built.
+    Writes `dataset`, `outliers` and `cleaning_log` as CSV, and the removed `duplicates` and the
+    `failed_calls` as Parquet. With `quick`, only the development sample is built.
     """
     inputs = DatasetInputs.read(spark, input_dir)
     if quick:
@@ -51,7 +51,7 @@ def listing_dataset_build(
     folder = output_folder(spark, output_dir)
     dataset, _ = run_together(
         spark,
-        lambda: _Build(inputs.feed, inputs.sources(), inputs.rates, quick).publish(folder),
+        lambda: _Build(inputs.feed, inputs.sources(), inputs.rates, folder, quick).publish(),
         lambda: set_aside(catalog.failed_catalog_calls(inputs.responses), folder, "failed_calls"),
     )
     return dataset
@@ -96,7 +96,7 @@ def store_dataset_build(
     folder = output_folder(spark, output_dir)
     dataset, *_ = run_together(
         spark,
-        lambda: _Build(feed, sources, rates, quick).publish(folder),
+        lambda: _Build(feed, sources, rates, folder, quick).publish(),
         lambda: set_aside(failures, folder, "failed_calls"),
         lambda: set_aside(store_pages.missing_prices(checks), folder, "missing_prices"),
     )
@@ -110,18 +110,15 @@ def cleaning_log(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """
     inputs = DatasetInputs.read(spark, input_dir)
     sources = {name: rows.select(*_LOGGED_COLUMNS) for name, rows in inputs.sources().items()}
-    build = _Build(inputs.feed, sources, inputs.rates)
-    counts = build.write_log(*build.clean(), output_folder(spark, output_dir))
-    figures = asdict(inputs.rates) | counts
-    schema = ", ".join(f"{name} {'BIGINT' if name in counts else 'DOUBLE'}" for name in figures)
-    enough = F.col("combined_rows") >= audit.MIN_COMBINED_ROWS
-    return constant_frame(spark, [figures], schema).withColumn("enough_rows", enough)
+    build = _Build(inputs.feed, sources, inputs.rates, output_folder(spark, output_dir))
+    figures, _ = run_together(spark, build.log_figures, build.log_breakdowns)
+    return figures.drop(*build.fences.columns)
 
 
 def duplicate_listings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every listing that the build removes as a duplicate, with the one kept in its place."""
-    combined = DatasetInputs.read(spark, input_dir).combined()
-    return cleaning.removed_duplicates(materialize(combined, "combined"))
+    combined = materialize(DatasetInputs.read(spark, input_dir).combined(), "combined")
+    return cleaning.removed_duplicates(combined, cleaning.first_listings(combined, LISTING_ID))
 
 
 def price_fences(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -166,56 +163,69 @@ def listing_segment_slice(
 
 
 class _Build:
-    """The cleaning steps that all dataset builds share. The sources are parsed only once."""
+    """The cleaning and the outputs that all dataset builds share.
+
+    Creating one parses the sources and removes duplicates, each once, into the shared folder.
+    """
 
     def __init__(
-        self, feed: DataFrame, sources: Mapping[str, DataFrame], rates: Rates, quick: bool = False
+        self,
+        feed: DataFrame,
+        sources: Mapping[str, DataFrame],
+        rates: Rates,
+        folder: str,
+        quick: bool = False,
     ):
-        self._spark = feed.sparkSession
-        self._feed = feed
-        self._source_names = list(sources)
-        self._rates = rates
-        self._quick = quick
+        self._spark, self._rates, self._folder = feed.sparkSession, rates, folder
         self._combined = materialize(cleaning.combine_sources(*sources.values()), "combined")
-
-    def clean(self) -> tuple[DataFrame, cleaning.Fences]:
-        """The dataset and the fences that it was flagged with."""
-        columns = self._combined.drop("source_rank").columns
-        listings = materialize(cleaning.unique_listings(self._combined, columns), "listings")
-        fences = cleaning.find_fences(listings)
-        return cleaning.flag_and_segment(listings, fences), fences
-
-    def publish(self, folder: str) -> DataFrame:
-        """Write the dataset and its by-products, and return the dataset."""
-        dataset, _ = run_together(
+        columns = [name for name in self._combined.columns if name in LISTING_COLUMNS]
+        self._firsts, self._intake = run_together(
             self._spark,
-            lambda: self._publish_kept(folder),
-            lambda: write_csv(
-                cleaning.removed_duplicates(self._combined), join_path(folder, "duplicates")
-            ),
+            lambda: materialize(cleaning.first_listings(self._combined, columns), "listings"),
+            lambda: audit.intake_counts(feed, self._combined, list(sources)),
         )
-        return dataset
-
-    def write_log(self, dataset: DataFrame, fences: cleaning.Fences, folder: str) -> dict[str, int]:
-        """Write the cleaning log, warn if a full build has few rows, and return the counts."""
-        counts = audit.stage_counts(self._feed, self._combined, self._source_names, dataset)
-        if counts["combined_rows"] < audit.MIN_COMBINED_ROWS and not self._quick:
+        self._listings = self._firsts.drop("duplicate_key", "copies")
+        if self._intake["combined_rows"] < audit.MIN_COMBINED_ROWS and not quick:
             logger.warning(
                 "only %d rows were collected; a market study needs at least %d",
-                counts["combined_rows"],
+                self._intake["combined_rows"],
                 audit.MIN_COMBINED_ROWS,
             )
-        figures = {"rates": asdict(self._rates), "stages": counts, "fences": asdict(fences)}
-        write_csv(audit.log_entries(dataset, figures), join_path(folder, "cleaning_log"))
-        return counts
 
-    def _publish_kept(self, folder: str) -> DataFrame:
-        dataset, fences = self.clean()
-        outliers = cleaning.outliers_for_review(dataset, fences)
+    @cached_property
+    def fences(self) -> cleaning.Fences:
+        """The fences of this build's own prices."""
+        return cleaning.find_fences(self._listings)
+
+    @cached_property
+    def dataset(self) -> DataFrame:
+        """The clean listings with their outlier flags and segments."""
+        return cleaning.flag_and_segment(self._listings, self.fences)
+
+    def publish(self) -> DataFrame:
+        """Write the dataset and its by-products, and return the dataset."""
+        run_together(self._spark, self._write_flagged, self._write_duplicates, self.log_breakdowns)
+        return self.dataset
+
+    def log_figures(self) -> DataFrame:
+        """Write the log's rates, stage counts and fences, and return them."""
+        figures = audit.build_figures(self.dataset, self._rates, self._intake, self.fences)
+        return store_csv(figures, join_path(self._folder, "cleaning_log", "figures"))
+
+    def log_breakdowns(self) -> None:
+        """Write the log's listings per segment, top brand, top category and source."""
+        counts = breakdowns(cleaning.with_segment(self._listings))
+        write_csv(counts, join_path(self._folder, "cleaning_log", "breakdowns"))
+
+    def _write_flagged(self) -> None:
+        outliers = cleaning.outliers_for_review(self.dataset, self.fences)
         run_together(
             self._spark,
-            lambda: write_csv(dataset, join_path(folder, DATASET_FOLDER)),
-            lambda: write_csv(outliers, join_path(folder, "outliers")),
-            lambda: self.write_log(dataset, fences, folder),
+            lambda: write_csv(self.dataset, join_path(self._folder, DATASET_FOLDER)),
+            lambda: write_csv(outliers, join_path(self._folder, "outliers")),
+            self.log_figures,
         )
-        return dataset
+
+    def _write_duplicates(self) -> None:
+        duplicates = cleaning.removed_duplicates(self._combined, self._firsts)
+        store(duplicates, join_path(self._folder, "duplicates"))

@@ -59,11 +59,13 @@ class DatasetInputs:
 
     def sources(self, feed_extras: Sequence[str] = ()) -> dict[str, DataFrame]:
         """Each source's listings in order of precedence, under the name of its count in the log."""
-        return {
-            "feed_priced": listings_from_feed(self.feed, self.rates, self.brands, feed_extras),
-            "category_api_rows": listings_from_category_api(self.responses, self.rates, self.brands),
-            "flat_api_rows": listings_from_flat_api(self.responses, self.rates, self.brands),
-        }
+        listings = run_together(
+            self.feed.sparkSession,
+            lambda: listings_from_feed(self.feed, self.rates, self.brands, feed_extras),
+            lambda: listings_from_category_api(self.responses, self.rates, self.brands),
+            lambda: listings_from_flat_api(self.responses, self.rates, self.brands),
+        )
+        return dict(zip(["feed_priced", "category_api_rows", "flat_api_rows"], listings))
 
     def combined(self, feed_extras: Sequence[str] = ()) -> DataFrame:
         """All sources' listings, before cleaning."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.operators.core.frames import union_all
-from shelfscope.operators.core.quantiles import exact_quantiles
+from shelfscope.operators.core.quantiles import group_quantiles
 from shelfscope.operators.listings.assortment import count_by
 from shelfscope.operators.listings.brands import BrandRules
 from shelfscope.operators.listings.cleaning import unique_listings
@@ -59,7 +59,7 @@ def source_failure_log(
 
 def _prices_by_brand(combined: DataFrame) -> DataFrame:
     listings = materialize(unique_listings(combined, ["brand", "price_kzt"]), "listings")
-    medians = exact_quantiles(listings, "price_kzt", {"median_price_kzt": 0.5}, by=["brand"])
+    medians = group_quantiles(listings, "price_kzt", {"median_price_kzt": 0.5}, by=["brand"])
     return count_by(listings, "brand").join(medians, "brand")
 
 

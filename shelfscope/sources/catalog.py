@@ -84,7 +84,7 @@ def _priced_products(responses: DataFrame, api: str, products: Column) -> DataFr
         "*", F.posexplode(products).alias("item_no", "product")
     )
     priced = with_computed(exploded, price_original=number_or_decimal_text(F.col("product.price")))
-    return priced.where(F.col("price_original") > 0)
+    return priced.where("price_original > 0")
 
 
 def _api_listings(
@@ -94,14 +94,14 @@ def _api_listings(
     return as_listings(
         products,
         rates.kzt_per_usd,
-        source=F.col("api"),
-        origin_id=F.col("response_id"),
+        source="api",
+        origin_id="response_id",
         product_id=F.concat(F.lit(f"{id_prefix}-"), number),
         product_name=display_name("product.title"),
-        currency_original=F.lit("USD"),
+        currency_original="'USD'",
         seller_name=F.lit(seller),
         product_url=F.concat("endpoint", F.lit("/"), number),
-        scraped_at=F.col("fetched_at"),
+        scraped_at="fetched_at",
         **columns,
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.numbers import digit_count, plain_decimal, price_amount
+from shelfscope.functions.prices import in_tenge
 from shelfscope.functions.text import null_if_empty, or_default, stable_id, trimmed
 from shelfscope.operators.core.frames import with_computed
 from shelfscope.operators.listings.brands import BrandRules
@@ -15,9 +16,6 @@ from shelfscope.sources.tables import SCHEMAS
 from shelfscope.storage.csv_folders import read_csv, without_missing_markers
 from shelfscope.storage.files import require_path
 
-FEED_SOURCE = "feed_csv"
-FEED_SELLER = "Marketplace feed"
-
 
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the feed from CSV files, keeping every cell as written except missing-value markers."""
@@ -34,21 +32,22 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     amounts = with_computed(
         feed, discount_inr=price_amount("discount_price"), actual_inr=price_amount("actual_price")
     )
-    price = F.coalesce("discount_inr", "actual_inr")
+    status = """CASE sign(coalesce(discount_inr, actual_inr))
+        WHEN 1 THEN 'ok' WHEN 0 THEN 'zero_price' ELSE 'no_price' END"""
     return amounts.withColumns(
         {
-            "price_inr": price,
-            "old_price_inr": F.when(F.col("discount_inr").isNotNull(), F.col("actual_inr")),
+            "price_inr": F.coalesce("discount_inr", "actual_inr"),
+            "old_price_inr": F.expr("if(discount_inr IS NULL, NULL, actual_inr)"),
             "rating": plain_decimal("review_rating"),
             "reviews_count": digit_count("no_of_ratings"),
-            "status": F.when(price > 0, "ok").when(price == 0, "zero_price").otherwise("no_price"),
+            "status": F.expr(status),
         }
     )
 
 
 def rejected_lines(feed: DataFrame) -> DataFrame:
     """The lines without a usable price, as they came, with their `status`."""
-    return parse_feed(feed).where(F.col("status") != "ok").select(*feed.columns, "status")
+    return parse_feed(feed).where("status != 'ok'").select(*feed.columns, "status")
 
 
 def sightings(feed: DataFrame) -> DataFrame:
@@ -57,8 +56,8 @@ def sightings(feed: DataFrame) -> DataFrame:
     A product is identified by its link, or by its whole name if the line has no link.
     """
     url = trimmed(or_default("link"))
-    priced = parse_feed(feed).where(F.col("status") == "ok").withColumn("product_url", url)
-    identity = F.coalesce(null_if_empty("product_url"), or_default("name"))
+    priced = parse_feed(feed).where("status = 'ok'").withColumn("product_url", url)
+    identity = F.expr("coalesce(nullif(product_url, ''), name, '')")
     return priced.withColumns({"product_id": stable_id("CSV", identity), "category": _category()})
 
 
@@ -66,18 +65,18 @@ def listings_from_feed(
     feed: DataFrame, rates: Rates, brands: BrandRules | None = None, extras: Sequence[str] = ()
 ) -> DataFrame:
     """One canonical listing per priced line, followed by the `extras` among its parsed columns."""
+    lines = sightings(feed).withColumnRenamed("price_inr", "price_original")
     return as_listings(
-        branded(sightings(feed), brands, "name", row_id=["row_id"]),
+        branded(lines, brands, "name", row_id=["row_id"]),
         rates.kzt_per_inr,
         extras,
-        source=F.lit(FEED_SOURCE),
-        origin_id=F.col("row_id"),
-        item_no=F.lit(0),
+        source="'feed_csv'",
+        origin_id="row_id",
+        item_no="0",
         product_name=display_name("name"),
-        price_original=F.col("price_inr"),
-        old_price_original=F.col("old_price_inr"),
-        currency_original=F.lit("INR"),
-        seller_name=F.lit(FEED_SELLER),
+        old_price_kzt=in_tenge(F.col("old_price_inr"), rates.kzt_per_inr),
+        currency_original="'INR'",
+        seller_name="'Marketplace feed'",
     )
 
 

@@ -40,24 +40,22 @@ LISTING_ID = ("source", "origin_id", "item_no")
 
 
 def as_listings(
-    rows: DataFrame, kzt_per_unit: float, extras: Sequence[str] = (), **columns: Column
+    rows: DataFrame, kzt_per_unit: float, extras: Sequence[str] = (), **columns: Column | str
 ) -> DataFrame:
     """Project a source's rows onto the canonical listing, priced in tenge.
 
-    Each canonical column is taken from `columns`, else from the column of that name in `rows`,
-    else it is null. The tenge prices come from `price_original` and `old_price_original`.
-    The columns named in `extras` are carried along after the canonical ones.
+    Each canonical column is taken from `columns`, as a column or an SQL expression, else from the
+    column of that name in `rows`, else it is null. `price_kzt` is converted from `price_original`,
+    which `rows` must have. The columns named in `extras` are carried along at the end.
     """
-    known = {name: F.col(name) for name in rows.columns} | columns
-    absent = F.lit(None)
-    known |= {
-        "price_kzt": in_tenge(known["price_original"], kzt_per_unit),
-        "old_price_kzt": in_tenge(known.get("old_price_original", absent), kzt_per_unit),
-        "currency": F.lit("KZT"),
-        "condition": F.lit("new"),
-    }
-    typed = [known.get(name, absent).cast(kind).alias(name) for name, kind in LISTING_TYPES.items()]
-    return rows.select(*typed, *extras)
+    computed = {name: value for name, value in columns.items() if isinstance(value, Column)}
+    computed["price_kzt"] = in_tenge(F.col("price_original"), kzt_per_unit)
+    origin = {name: name for name in rows.columns} | columns | {name: name for name in computed}
+    origin |= {"currency": "'KZT'", "condition": "'new'"}
+    return rows.withColumns(computed).selectExpr(
+        *(f"CAST({origin.get(name, 'NULL')} AS {to}) AS {name}" for name, to in LISTING_TYPES.items()),
+        *extras,
+    )
 
 
 def branded(

@@ -43,12 +43,12 @@ def listings_from_price_checks(checks: DataFrame, rates: Rates) -> DataFrame:
     return as_listings(
         checks.where("price_found"),
         rates.kzt_per_usd,
-        origin_id=F.col("fetch_id"),
-        item_no=F.col("watch_id"),
+        origin_id="fetch_id",
+        item_no="watch_id",
         product_id=stable_id("LIVE", "url"),
         seller_name=F.concat("brand", F.lit(" official store")),
-        product_url=F.col("url"),
-        scraped_at=F.col("fetched_at"),
+        product_url="url",
+        scraped_at="fetched_at",
     )
 
 
