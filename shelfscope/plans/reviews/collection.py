@@ -10,7 +10,8 @@ from shelfscope.operators.reviews import archive
 from shelfscope.operators.reviews.reputation import dashboard_table
 from shelfscope.operators.reviews.scoring import score_reviews, with_month
 from shelfscope.plans.outputs import output_folder, set_aside
-from shelfscope.plans.reviews.scoring import SCORED_FOLDER, load_model
+from shelfscope.plans.reviews.inputs import load_model
+from shelfscope.plans.reviews.scoring import SCORED_FOLDER
 from shelfscope.session import run_together
 from shelfscope.sources import review_calls
 from shelfscope.sources.tables import read_table

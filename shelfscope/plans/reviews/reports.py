@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators.reviews import complaints, evaluation, reputation, themes
-from shelfscope.plans.reviews.scoring import review_preparation, scored_reviews
+from shelfscope.plans.reviews.inputs import scored_reviews
+from shelfscope.plans.reviews.scoring import review_preparation
 from shelfscope.sources.tables import read_table
 
 

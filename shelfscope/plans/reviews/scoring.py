@@ -8,19 +8,18 @@ from pyspark.sql import functions as F
 from shelfscope.functions.labels import PROBABILITY_COLUMNS
 from shelfscope.operators.reviews import evaluation, reputation
 from shelfscope.operators.reviews.language_model import LanguageModel
-from shelfscope.operators.reviews.scoring import SentimentModel, prepare_reviews, score_reviews
+from shelfscope.operators.reviews.scoring import prepare_reviews, score_reviews
 from shelfscope.operators.reviews.word_weights import (
-    MODEL_WINDOW,
     WordWeightModel,
     train_word_weights,
     with_split,
 )
 from shelfscope.plans.outputs import output_folder
+from shelfscope.plans.reviews.inputs import scored_reviews
 from shelfscope.session import run_together
 from shelfscope.sources.review_files import read_reviews
-from shelfscope.sources.tables import table_path
 from shelfscope.storage.csv_folders import write_csv_tables
-from shelfscope.storage.files import join_path, require_path
+from shelfscope.storage.files import join_path
 from shelfscope.storage.scratch import materialize, store
 
 logger = logging.getLogger(__name__)
@@ -28,31 +27,11 @@ logger = logging.getLogger(__name__)
 SCORED_FOLDER = "scored_reviews"
 
 
-def load_model(spark: SparkSession, input_dir: str, model_dir: str | None = None) -> SentimentModel:
-    """The model in `model_dir`, an ONNX export or Parquet word weights; else the input's weights."""
-    if model_dir and LanguageModel.is_stored_at(spark, model_dir):
-        return LanguageModel(spark, model_dir)
-    path = model_dir or table_path(input_dir, "sentiment_weights")
-    require_path(spark, path, "sentiment model")
-    model_id = str(model_dir or "sentiment_weights")
-    return WordWeightModel(spark.read.parquet(str(path)), model_id, max_words=MODEL_WINDOW)
-
-
 def review_preparation(spark: SparkSession, input_dir: str) -> DataFrame:
     """The reviews that have a text, with a numeric rating, their month and a rating-based label."""
     return prepare_reviews(read_reviews(spark, input_dir))
 
 
-def scored_reviews(spark: SparkSession, input_dir: str, model_dir: str | None = None) -> DataFrame:
-    """The prepared reviews with their sentiment, for a report that makes one pass over them."""
-    prepared, model = run_together(
-        spark,
-        lambda: review_preparation(spark, input_dir),
-        lambda: load_model(spark, input_dir, model_dir),
-    )
-    return score_reviews(prepared, model)
-
-
 def review_sentiment_scoring(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:

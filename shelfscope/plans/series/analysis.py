@@ -4,13 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators.series import forecasting, resampling, stationarity
 from shelfscope.operators.series.autocorrelation import autocorrelations
-from shelfscope.sources.tables import read_table
-
-
-def read_periods(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The resampled periods of all requested series, without gap months."""
-    points = read_table(spark, input_dir, "interest_points")
-    return resampling.period_means(points, read_table(spark, input_dir, "trend_requests"))
+from shelfscope.plans.series.inputs import read_periods, read_vectors
 
 
 def interest_series(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -25,7 +19,7 @@ def series_differences(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def series_autocorrelation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every series' autocorrelations with their 95% significance band."""
-    return autocorrelations(_vectors(spark, input_dir))
+    return autocorrelations(read_vectors(spark, input_dir))
 
 
 def dickey_fuller_test(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -35,7 +29,7 @@ def dickey_fuller_test(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def adf_test(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every series' augmented Dickey-Fuller statistic, with the lag order chosen by AIC."""
-    tests = stationarity.augmented_dickey_fuller(_vectors(spark, input_dir))
+    tests = stationarity.augmented_dickey_fuller(read_vectors(spark, input_dir))
     return tests.select("series_id", "n_values", "lags_used", "nobs", "adf_stat")
 
 
@@ -46,19 +40,19 @@ def stationarity_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def differencing_order(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many differences make each series stationary; the forecast model assumes one."""
-    return stationarity.differences_needed(_vectors(spark, input_dir))
+    return stationarity.differences_needed(read_vectors(spark, input_dir))
 
 
 def arima_fit(spark: SparkSession, input_dir: str) -> DataFrame:
     """The ARIMA(1,1,1) parameters of every series that is long enough and not constant."""
-    return forecasting.parameters(forecasting.fit_models(_vectors(spark, input_dir)))
+    return forecasting.parameters(forecasting.fit_models(read_vectors(spark, input_dir)))
 
 
 def interest_forecast(
     spark: SparkSession, input_dir: str, horizon: int = forecasting.HORIZON
 ) -> DataFrame:
     """Every series forecast `horizon` periods ahead, with 95% intervals."""
-    return forecasting.forecasts(forecasting.fit_models(_vectors(spark, input_dir)), horizon)
+    return forecasting.forecasts(forecasting.fit_models(read_vectors(spark, input_dir)), horizon)
 
 
 def history_with_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -70,8 +64,4 @@ def history_with_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
     """The forecast model tried on each series' last ten values, against repeating the last one."""
-    return forecasting.backtest(_vectors(spark, input_dir))
-
-
-def _vectors(spark: SparkSession, input_dir: str) -> DataFrame:
-    return resampling.as_vectors(read_periods(spark, input_dir))
+    return forecasting.backtest(read_vectors(spark, input_dir))

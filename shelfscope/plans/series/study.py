@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from shelfscope.operators.series import forecasting, resampling, stationarity
 from shelfscope.operators.series.autocorrelation import autocorrelations
 from shelfscope.plans.outputs import output_folder, set_aside
-from shelfscope.plans.series.analysis import interest_series, read_periods
+from shelfscope.plans.series.analysis import interest_series
+from shelfscope.plans.series.inputs import read_periods
 from shelfscope.session import run_together
 from shelfscope.sources import series_files
 from shelfscope.sources.tables import read_table

@@ -12,8 +12,8 @@ from shelfscope.operators.reviews import reputation
 from shelfscope.operators.series.resampling import observed
 from shelfscope.plans.listings.inputs import DatasetInputs
 from shelfscope.plans.outputs import output_folder, set_aside
-from shelfscope.plans.reviews.scoring import scored_reviews
-from shelfscope.plans.series.analysis import read_periods
+from shelfscope.plans.reviews.inputs import scored_reviews
+from shelfscope.plans.series.inputs import read_periods
 from shelfscope.session import run_together
 from shelfscope.sources.catalog import failed_catalog_calls
 from shelfscope.sources.fx import failed_snapshots

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscope.errors import ShelfscopeError
 from shelfscope.operators.core.frames import constant_frame
 from shelfscope.plans.listings.dataset import DATASET_FOLDER, listing_dataset_build
 from shelfscope.plans.listings.market import SUMMARY_FOLDER, publish_market_report
@@ -66,20 +67,22 @@ def market_study_run(
     It then starts again on the same folder, as it would after any interruption, for the rest.
     """
     folder = output_folder(spark, output_dir)
-    run_study(spark, input_dir, folder, jobs=["listing_dataset_build"])
+    run_study(spark, input_dir, folder, only="listing_dataset_build")
     return run_study(spark, input_dir, folder)
 
 
 def run_study(
-    spark: SparkSession, input_dir: str, output_dir: str, jobs: Collection[str] = JOB_NAMES
+    spark: SparkSession, input_dir: str, output_dir: str, only: str | None = None
 ) -> DataFrame:
-    """Run those of `jobs` that `output_dir` has no record of, and return the manifest.
+    """Run the jobs, or `only` one, that `output_dir` has no record of; return the manifest.
 
     Each job writes to the subfolder of its name. It is recorded only after its main result has been
     read back, so a half-written output is never taken for a finished one, and is replaced.
     """
+    if only not in (None, *JOB_NAMES):
+        raise ShelfscopeError(f"{only} is not one of the study's jobs: {', '.join(JOB_NAMES)}")
     check_inputs(spark, input_dir, STUDY_INPUTS)
-    run_chain = partial(_run_chain, spark, input_dir, output_dir, jobs)
+    run_chain = partial(_run_chain, spark, input_dir, output_dir, [only] if only else JOB_NAMES)
     run_together(spark, *(partial(run_chain, chain) for chain in _CHAINS))
     return read_manifest(spark, output_dir)
 

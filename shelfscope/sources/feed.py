@@ -12,15 +12,22 @@ from shelfscope.operators.core.frames import with_computed
 from shelfscope.operators.listings.brands import BrandRules
 from shelfscope.sources.fx import Rates
 from shelfscope.sources.listing import DEFAULT_CATEGORY, as_listings, branded, display_name
-from shelfscope.sources.tables import SCHEMAS
-from shelfscope.storage.csv_folders import read_csv, without_missing_markers
+from shelfscope.sources.tables import SCHEMAS, in_declared_layout, require_columns
+from shelfscope.storage.csv_folders import read_csv_by_header, without_missing_markers
 from shelfscope.storage.files import require_path
 
 
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the feed from CSV files, keeping every cell as written except missing-value markers."""
+    """Read the feed from CSV files, keeping every cell as written except missing-value markers.
+
+    A marketplace's own export has no `row_id`, which is then null, and no `scraped_at`, which is
+    then the time of its file.
+    """
     require_path(spark, path, "marketplace feed")
-    return without_missing_markers(read_csv(spark, path, SCHEMAS["listing_feed"]))
+    lines = read_csv_by_header(spark, path, SCHEMAS["listing_feed"])
+    require_columns(lines, ["name"], f"marketplace feed {path}")
+    file_time = {"scraped_at": "_metadata.file_modification_time"}
+    return without_missing_markers(in_declared_layout(lines, "listing_feed", file_time))
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:

@@ -4,19 +4,23 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shelfscope.functions.numbers import plain_decimal
 from shelfscope.functions.text import has_content
 from shelfscope.operators.core.frames import union_all
 from shelfscope.session import run_together
-from shelfscope.sources.tables import SCHEMAS, on_all_cores, require_columns, table_path
+from shelfscope.sources.tables import (
+    SCHEMAS,
+    in_declared_layout,
+    on_all_cores,
+    require_columns,
+    table_path,
+)
 from shelfscope.storage.csv_folders import read_csv_by_header, without_missing_markers
 from shelfscope.storage.files import require_path
 
 UNKNOWN = "unknown"
-_DEFAULTS = {"source": UNKNOWN, "competitor": UNKNOWN}
+_DEFAULTS = {"source": f"'{UNKNOWN}'", "competitor": f"'{UNKNOWN}'"}
 
 
 def read_reviews(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -38,14 +42,7 @@ def complete_reviews(reviews: DataFrame, origin: str = "the review table") -> Da
     other null, while a null inside a present column stays null.
     """
     require_columns(reviews, ["text"], origin)
-    present = set(reviews.columns)
-    columns = [
-        (F.col(field.name) if field.name in present else F.lit(_DEFAULTS.get(field.name)))
-        .cast(field.dataType)
-        .alias(field.name)
-        for field in StructType.fromDDL(SCHEMAS["raw_reviews"])
-    ]
-    with_text = reviews.select(*columns).where(has_content("text"))
+    with_text = in_declared_layout(reviews, "raw_reviews", _DEFAULTS).where(has_content("text"))
     return with_text.withColumn("rating", plain_decimal("rating"))
 
 

@@ -1,14 +1,15 @@
 """The landed input tables: `<name>.parquet`, a file or a folder, inside one input folder."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfscope.errors import MissingColumnError
 from shelfscope.session import run_together
-from shelfscope.storage.files import join_path, require_path
+from shelfscope.storage.files import exists, join_path, require_path
 
 SCHEMAS = {
     "listing_feed": """
@@ -70,6 +71,36 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores, scan.columns[0])
 
 
+def in_declared_layout(
+    frame: DataFrame, name: str, defaults: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Give a frame the columns and types of the input table `name`.
+
+    A column that the frame lacks takes its SQL expression in `defaults`, or else null.
+    """
+    origin = dict(defaults or {}) | {column: column for column in frame.columns}
+    return frame.selectExpr(
+        *(
+            f"CAST({origin.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in StructType.fromDDL(SCHEMAS[name])
+        )
+    )
+
+
+def append_to_table(rows: DataFrame, input_dir: str, name: str) -> DataFrame:
+    """Add rows to an input table that is a folder or does not exist yet, and return the table."""
+    in_declared_layout(rows, name).write.mode("append").parquet(table_path(input_dir, name))
+    return read_table(rows.sparkSession, input_dir, name)
+
+
+def next_free_id(spark: SparkSession, input_dir: str, name: str) -> int:
+    """One more than the highest value in a table's first column; 1 if there is none."""
+    if not exists(spark, table_path(input_dir, name)):
+        return 1
+    table = read_table(spark, input_dir, name)
+    return (table.agg(F.max(table.columns[0])).first()[0] or 0) + 1
+
+
 def check_inputs(spark: SparkSession, input_dir: str, names: Iterable[str]) -> None:
     """Fail unless each table exists with all its columns; a scan would read absent ones as null."""
     run_together(spark, *(partial(_check_input, spark, input_dir, name) for name in names))

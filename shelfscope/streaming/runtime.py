@@ -12,6 +12,7 @@ from shelfscope.storage.files import join_path, require_path
 
 # The name under which a table records how many batches of its stream it holds.
 STREAM_LOAD = "stream"
+FILES_PER_BATCH = 1_000
 
 
 @dataclass(frozen=True)
@@ -23,7 +24,7 @@ class StreamSetup:
 
     landing_dir: str
     output_dir: str
-    files_per_batch: int = 1_000
+    files_per_batch: int = FILES_PER_BATCH
     interval: str | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
