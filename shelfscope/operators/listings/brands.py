@@ -72,8 +72,8 @@ class BrandRules:
 
 
 def _matching_candidates(text: str) -> Column:
-    return F.expr(f"""filter(_candidates, rule ->
-        rule.regex IS NULL OR (contains(_folded, rule.letters) AND {text} RLIKE rule.regex))""")
+    matches = f"contains(_folded, rule.letters) AND replace({text}, 'İ', 'I') RLIKE rule.regex"
+    return F.expr(f"filter(_candidates, rule -> rule.regex IS NULL OR ({matches}))")
 
 
 def _alternatives(rules: DataFrame) -> DataFrame:

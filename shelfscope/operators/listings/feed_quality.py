@@ -94,6 +94,8 @@ def frequent_links(feed: DataFrame) -> DataFrame:
             F.call_function("approx_top_k_accumulate", "link_key", tracked).alias("sketch"),
             F.count("*").alias("n_total"),
         )
+        # With a constant key, a feed without links gives no row instead of an unusable sketch.
+        .groupBy(F.lit("all"))
         .agg(
             F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
             F.sum("n_total").alias("n_total"),

@@ -1,5 +1,6 @@
 """Comparing results regardless of row order, with a tolerance for floating-point noise."""
 
+import csv
 import math
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
@@ -23,6 +24,15 @@ def records(frame: DataFrame) -> list[dict]:
     return [dict(zip(frame.columns, row)) for row in rows(frame)]
 
 
+def csv_records(*folder: str | Path) -> list[dict[str, str]]:
+    """The rows of a folder of CSV files, as a reader other than Spark sees them."""
+    found = []
+    for path in sorted(Path(*folder).glob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as lines:
+            found.extend(csv.DictReader(lines))
+    return found
+
+
 def assert_same_rows(
     actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9
 ) -> None:
