@@ -3,15 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfscope.functions.text import trimmed
-
 _SECONDS_PER_DAY = 86_400
 
 _HOUR = "(?:[01][0-9]|2[0-3])"
 _SIXTY = "[0-5][0-9]"
 _SECONDS = f"{_SIXTY}(?:[.,][0-9]+)?"
 _CLOCK = f"{_HOUR}(?::{_SIXTY}(?::{_SECONDS})?|{_SIXTY}(?:{_SECONDS})?)?"
-_ISO_DATE_TIME = rf"\A[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?:[T ]{_CLOCK}(?:Z|[+-]{_CLOCK})?)?\z"
+_ISO_DATE_TIME = f"[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?:[T ]{_CLOCK}(?:Z|[+-]{_CLOCK})?)?"
 
 
 def utc_date(timestamp: Column | str) -> Column:
@@ -31,13 +29,17 @@ def written_month(created_at: Column | str) -> Column:
     after local midnight belongs to the writer's month. `YYYYMMDD` is a date too, and 10 or 13
     digits are epoch seconds or milliseconds. Anything else, impossible dates included, is null.
     """
-    text = trimmed(created_at)
-    dashed = F.regexp_replace(text, "(....)(..)(..)", "$1-$2-$3")
+
+    def is_written_as(pattern: str) -> Column:
+        return F.rlike(created_at, F.lit(rf"(?U)\A\s*+{pattern}\s*+\z"))
+
+    first_part = F.regexp_extract(created_at, "[0-9-]+", 0)
+    dashed = F.regexp_replace(first_part, "(....)(..)(..)", "$1-$2-$3")
     date = (
-        F.when(text.rlike(r"\A[0-9]{10}\z"), _epoch_date(text.cast("long")))
-        .when(text.rlike(_ISO_DATE_TIME), _real_date(F.substring(text, 1, 10)))
-        .when(text.rlike(r"\A[0-9]{13}\z"), _epoch_date(text.cast("long") / 1000))
-        .when(text.rlike(r"\A[0-9]{8}\z"), _real_date(dashed))
+        F.when(is_written_as("[0-9]{10}"), _epoch_date(first_part.cast("long")))
+        .when(is_written_as(_ISO_DATE_TIME), _real_date(first_part))
+        .when(is_written_as("[0-9]{13}"), _epoch_date(first_part.cast("long") / 1000))
+        .when(is_written_as("[0-9]{8}"), _real_date(dashed))
     )
     return month_label(date)
 

@@ -28,7 +28,7 @@ def null_if_empty(text: Column | str) -> Column:
 
 def has_content(text: Column | str) -> Column:
     """True unless the text is null, empty or only white space."""
-    return F.coalesce(trimmed(text) != "", F.lit(False))
+    return F.rlike(or_default(text), F.lit(r"(?U)\S"))
 
 
 def match_key(text: Column | str) -> Column:

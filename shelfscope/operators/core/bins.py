@@ -54,5 +54,6 @@ def _collect(frame: DataFrame, value: str, bin_no: Column, measures: Sequence[Co
         frame.where(bin_no.isNotNull())
         .groupBy(bin_no)
         .agg(F.min(value), F.max(value), F.count("*"), *measures)
+        .collect()
     )
-    return sorted(Bin(low, high, count, tuple(rest)) for _, low, high, count, *rest in bins.collect())
+    return sorted(Bin(low, high, count, tuple(rest)) for _, low, high, count, *rest in bins)

@@ -14,7 +14,7 @@ from shelfscope.storage.scratch import materialize
 # Tasks carry the last step with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_EDGES_IN_ONE_TASK = 100_000
+MAX_EDGES_IN_ONE_TASK = 250_000
 
 
 def connected_components(

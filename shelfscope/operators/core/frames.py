@@ -1,11 +1,12 @@
 """Small frame-level helpers shared by all jobs."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
@@ -42,3 +43,18 @@ def constant_frame(spark: SparkSession, records: Sequence[dict], schema: str) ->
     """A few known records as a frame; unlike `createDataFrame`, this starts no Python worker."""
     constant = F.from_json(F.lit(json.dumps(records)), f"ARRAY<STRUCT<{schema}>>")
     return spark.tvf.inline(constant)
+
+
+def conformed(
+    frame: DataFrame, schema: str, defaults: Mapping[str, str], extras: Sequence[str] = ()
+) -> DataFrame:
+    """Give a frame exactly the columns and types of `schema`, followed by its columns `extras`.
+
+    A column that the frame lacks takes its SQL expression in `defaults`, or else null.
+    """
+    origin = {**defaults, **{name: name for name in frame.columns}}
+    typed = [
+        f"CAST({origin.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {field.name}"
+        for field in StructType.fromDDL(schema)
+    ]
+    return frame.selectExpr(*typed, *extras)

@@ -103,6 +103,7 @@ def _holds(bound: str, probability: float) -> str:
 
 
 def _interpolated(probability: float) -> Column:
-    below, above = (f"max(_cell) FILTER (WHERE {_holds(b, probability)})" for b in ("floor", "ceil"))
+    below = f"max(_cell) FILTER (WHERE {_holds('floor', probability)})"
+    above = f"max(_cell) FILTER (WHERE {_holds('ceil', probability)})"
     fraction = f"max({_position(probability)} % 1)"
     return F.expr(f"if({below} = {above}, {below}, {below} + ({above} - {below}) * {fraction})")

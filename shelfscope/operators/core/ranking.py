@@ -31,8 +31,8 @@ def top_per_group(
 def with_rank_by_count(frame: DataFrame, count: str) -> DataFrame:
     """Add `place`: 1 plus the number of rows with a higher `count`, so ties share a place.
 
-    Only the different counts are sorted, and counts that add up to n take fewer than
-    sqrt(2n) + 1 different values.
+    Only the different counts are sorted and broadcast, and counts that add up to n take fewer
+    than sqrt(2n) + 1 different values.
     """
     higher = Window.orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
     places = (
@@ -40,4 +40,4 @@ def with_rank_by_count(frame: DataFrame, count: str) -> DataFrame:
         .agg(F.count("*").alias("tied"))
         .select(count, (F.coalesce(F.sum("tied").over(higher), F.lit(0)) + 1).alias("place"))
     )
-    return frame.join(places, count)
+    return frame.join(F.broadcast(places), count)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.text import or_default
 from shelfscope.operators.core.lookup import MAX_INLINE_ROWS, Lookup
+from shelfscope.sources.listing import LISTING_ID
 
 _WORD_CHARACTERS = r"\p{L}\p{N}_"
 # Java looks behind by whole code points only if the pattern holds one beyond 16 bits, so the
@@ -47,6 +48,17 @@ class BrandRules:
             .select(*rows.columns, or_default("_winner.brand").alias("brand"), "_winner.rule_no")
         )
 
+    def fill_in(self, listings: DataFrame, only_where: str = "true") -> DataFrame:
+        """Give listings without a brand the one in their `title`, if they meet an SQL condition."""
+        open_title = F.expr(f"if(brand = '' AND {only_where}, title, NULL)")
+        asked = listings.withColumn("_title", open_title)
+        found = F.array_min(_matching_candidates("_title"))["brand"]
+        return (
+            self._with_candidates(asked, "_title", LISTING_ID)
+            .withColumn("brand", F.coalesce(found, "brand"))
+            .select(listings.columns)
+        )
+
     def coverage(self, rows: DataFrame, text: str, row_id: Sequence[str]) -> DataFrame:
         """Per rule, how many rows it matches, wins, and loses to an earlier rule."""
         in_rule_order = F.sort_array(F.array_distinct(_matching_candidates(text)["rule_no"]))

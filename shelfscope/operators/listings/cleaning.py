@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.prices import fence_columns, is_outside_fences, price_segment
-from shelfscope.functions.text import match_key, null_if_empty, or_default, trimmed
+from shelfscope.functions.text import match_key, null_if_empty, or_default
 from shelfscope.operators.core.frames import union_all
 from shelfscope.operators.core.quantiles import overall_quantiles
 from shelfscope.operators.core.skew import join_spreading_hot_keys
@@ -17,6 +17,7 @@ from shelfscope.sources.listing import DEFAULT_CATEGORY, LISTING_COLUMNS, LISTIN
 MIN_NAME_LENGTH = 3
 # Which of two listings comes first, however they happen to be stored.
 LISTING_ORDER = ("source_rank", "origin_id", "item_no")
+_FILLERS = {"brand": "", "category": DEFAULT_CATEGORY, "product_url": ""}
 
 
 @dataclass(frozen=True)
@@ -45,6 +46,12 @@ def combine_sources(*sources: DataFrame) -> DataFrame:
     )
 
 
+def ranked_by_source(listings: DataFrame, source_names: Sequence[str]) -> DataFrame:
+    """Add the `source_rank` that the order of `source_names` gives already stacked listings."""
+    rank = F.array_position(F.lit(list(source_names)), F.col("source")) - 1
+    return listings.withColumn("source_rank", rank.cast("int"))
+
+
 def is_valid() -> Column:
     """True for a listing with a name of at least three characters and a positive price."""
     return F.expr(f"length(product_name) >= {MIN_NAME_LENGTH} AND price_kzt > 0")
@@ -70,23 +77,19 @@ def duplicate_key() -> Column:
 def first_listings(combined: DataFrame, columns: Sequence[str] = LISTING_COLUMNS) -> DataFrame:
     """Per `duplicate_key`, its number of valid listings (`copies`) and the first one's `columns`.
 
-    Brand, category and URL are tidied. Only `columns` are shuffled, so a report should ask for no
-    more than it needs.
+    A null brand, category or URL is filled. Only `columns` are shuffled, so a report should ask
+    for no more than it needs.
     """
     # An aggregation, not a window: each task cuts the copies of a promoted link down to one
     # before the shuffle. It sorts by key, and URLs all begin alike, so their hash goes first.
     first = F.expr(f"min_by(struct({', '.join(columns)}), struct({', '.join(LISTING_ORDER)}))")
-    tidy = {
-        "brand": trimmed(or_default("brand")),
-        "category": or_default("category", DEFAULT_CATEGORY),
-        "product_url": or_default("product_url"),
-    }
+    filled = {name: or_default(name, _FILLERS[name]) for name in _FILLERS if name in columns}
     return (
         _keyed(combined)
         .groupBy(F.xxhash64("duplicate_key"), "duplicate_key")
         .agg(first.alias("first"), F.count("*").alias("copies"))
         .select("duplicate_key", "copies", "first.*")
-        .withColumns({name: tidy[name] for name in columns if name in tidy})
+        .withColumns(filled)
     )
 
 

@@ -44,12 +44,12 @@ def identity_groups(combined: DataFrame) -> DataFrame:
     # A blank name links nothing, so a listing that also lacks a URL is a node of its own.
     name = F.when(has_content("product_name"), name_key())
     alone = F.concat_ws("|", F.lit("row"), *LISTING_ORDER)
-    rows = materialize(
+    keyed = (
         combined.where(is_valid())
         .withColumn("name", name)
-        .select("source", *LISTING_ORDER, "name", F.coalesce(url_key(), "name", alone).alias("node")),
-        "keyed-listings",
+        .withColumn("node", F.coalesce(url_key(), "name", alone))
     )
+    rows = materialize(keyed.select("source", *LISTING_ORDER, "name", "node"), "keyed-listings")
     labels = connected_components(_relistings(rows))
 
     first_listing = F.struct(*LISTING_ORDER, "source")

@@ -1,6 +1,6 @@
 """Prices over time: periods of constant price, the current price, and prices at past rates."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.dates import utc_date
@@ -24,22 +24,27 @@ CURRENT_PRICE_SCHEMA = """
 MAX_BROADCAST_RATE_DAYS = 1_000_000
 
 
-def constant_price_periods(sightings: DataFrame, blocks: int | None = None) -> DataFrame:
+def constant_price_periods(sightings: DataFrame, blocks: int) -> DataFrame:
     """Each product's runs of consecutive sightings at one price, numbered in time order.
 
     A window per product would send a promoted product's whole history through one task. So all
-    sightings are cut into equal `blocks` (by default Spark sizes them) along product and time, and
-    runs are found within each block. Only a product at a block's edge can go on in the next block;
-    its runs are stitched together afterwards.
+    sightings are cut into equal `blocks` along product and time, and each block's runs are found in
+    a task of its own. Only a product at a block's edge can go on in the next block; its runs are
+    stitched together afterwards.
     """
     order = ["product_id", "scraped_at", "row_id"]
-    narrow = sightings.select(*order, "price_inr")
-    ranged = narrow.repartitionByRange(blocks, *order) if blocks else narrow.repartitionByRange(*order)
+    in_blocks = (
+        sightings.select(*order, "price_inr")
+        .repartitionByRange(blocks, *order)
+        .withColumn("block", F.spark_partition_id())
+        .repartitionById(blocks, "block")
+    )
     # Stored, so that every later step sees the same block borders.
-    runs = materialize(_runs_in_blocks(ranged.withColumn("block", F.spark_partition_id())), "runs")
+    runs = materialize(_runs_in_blocks(in_blocks), "runs")
 
-    edges = runs.groupBy("block").agg(F.array(F.min("product_id"), F.max("product_id")).alias("ids"))
-    # Two products per block.
+    first_and_last = F.array(F.min("product_id"), F.max("product_id"))
+    edges = runs.groupBy("block").agg(first_and_last.alias("ids"))
+    # This and the broadcast in `_stitched` hold at most two rows per block.
     at_edges = F.broadcast(edges.select(F.explode("ids").alias("product_id")))
     whole = runs.join(at_edges, "product_id", "left_anti")
     stitched = _stitched(runs.join(at_edges, "product_id", "left_semi"))
@@ -166,20 +171,19 @@ def _stitched(runs: DataFrame) -> DataFrame:
         .withColumn("next_opened_at", F.lead("opened_at").over(by_block))
         .withColumn("offset", F.sum(F.col("n_runs") - continues).over(by_block) - F.col("n_runs"))
     )
-
-    def across_border(inside: str, outside: str) -> Column:
-        return F.coalesce(inside, outside)
-
+    across_borders = {
+        "period_no": F.col("period_no") + F.col("offset"),
+        "previous_price_inr": F.coalesce("previous_price_inr", "price_before"),
+        "valid_to": F.coalesce("valid_to", "next_opened_at"),
+    }
     return (
         runs.join(F.broadcast(borders), ["product_id", "block"])
-        .groupBy("product_id", (F.col("period_no") + F.col("offset")).alias("period_no"))
+        .withColumns(across_borders)
+        .groupBy("product_id", "period_no", "price_inr")
         .agg(
-            F.any_value("price_inr").alias("price_inr"),
-            F.min_by(across_border("previous_price_inr", "price_before"), "block").alias(
-                "previous_price_inr"
-            ),
+            F.min_by("previous_price_inr", "block").alias("previous_price_inr"),
             F.min("valid_from").alias("valid_from"),
-            F.max_by(across_border("valid_to", "next_opened_at"), "block").alias("valid_to"),
+            F.max_by("valid_to", "block").alias("valid_to"),
             F.sum("n_sightings").alias("n_sightings"),
         )
     )

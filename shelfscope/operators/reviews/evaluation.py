@@ -11,21 +11,13 @@ _METRICS = ("precision", "recall", "f1")
 
 def confusion_matrix(scored: DataFrame) -> DataFrame:
     """Rated reviews by `rating_label` (rows) and `sentiment` (columns); no rows without any."""
-    is_cell = {
-        (truth, guess): (F.col("rating_label") == truth) & (F.col("sentiment") == guess)
-        for truth in LABELS
-        for guess in LABELS
-    }
-    cells = scored.where(F.col("rating_label").isNotNull()).agg(
-        F.count("*").alias("n_rated"),
-        *(F.count_if(test).alias(f"{truth}_as_{guess}") for (truth, guess), test in is_cell.items()),
+    cells = scored.where("rating_label IS NOT NULL").groupBy("rating_label", "sentiment").count()
+    # Every filled cell takes part in all three rows, so a label that never occurs gets zeros.
+    return (
+        cells.select("*", F.posexplode(F.lit(list(LABELS))).alias("position", "row_label"))
+        .groupBy(F.col("row_label").alias("rating_label"), (F.col("position") + 1).alias("place"))
+        .agg(*(_cell(label).alias(f"pred_{label}") for label in LABELS))
     )
-    records = [
-        {"rating_label": truth, "place": place}
-        | {f"pred_{guess}": cells[f"{truth}_as_{guess}"] for guess in LABELS}
-        for place, truth in enumerate(LABELS, start=1)
-    ]
-    return cells.where(F.col("n_rated") > 0).select(rows_of(records))
 
 
 def quality_report(confusion: DataFrame) -> DataFrame:
@@ -54,8 +46,8 @@ def quality_report(confusion: DataFrame) -> DataFrame:
     accuracy = sum(one.correct for one in classes) / n_rated
     overall = {
         "accuracy": {"precision": None, "recall": None, "f1": accuracy},
-        "macro avg": {m: sum(one[m] for one in classes) / len(classes) for m in _METRICS},
-        "weighted avg": {m: sum(one[m] * one.support for one in classes) / n_rated for m in _METRICS},
+        "macro avg": {m: sum(c[m] for c in classes) / len(classes) for m in _METRICS},
+        "weighted avg": {m: sum(c[m] * c.support for c in classes) / n_rated for m in _METRICS},
     }
     records = [
         *({"label": c} | {m: totals[c][m] for m in (*_METRICS, "support")} for c in LABELS),
@@ -64,5 +56,9 @@ def quality_report(confusion: DataFrame) -> DataFrame:
     return totals.where(n_rated > 0).select(rows_of(records))
 
 
+def _cell(sentiment: str) -> Column:
+    return F.expr(f"sum(if(rating_label = row_label AND sentiment = '{sentiment}', count, 0))")
+
+
 def _ratio(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

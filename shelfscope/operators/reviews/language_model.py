@@ -59,7 +59,7 @@ class LanguageModel:
 
     def with_probabilities(self, reviews: DataFrame, row_id: Sequence[str]) -> DataFrame:
         """Add `probabilities`; a text longer than the model's input window is truncated to it."""
-        by_label = [F.col("_softmax")[index].alias(label) for label, index in self._logit_of.items()]
+        by_label = [F.col("_softmax")[i].alias(label) for label, i in self._logit_of.items()]
         return reviews.withColumn("_softmax", self._predict("text")).select(
             *reviews.columns, F.struct(*by_label).alias("probabilities")
         )

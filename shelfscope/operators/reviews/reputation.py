@@ -144,7 +144,8 @@ def _finest_tally(scored: DataFrame) -> DataFrame:
 
 def _without_null_keys(groups: DataFrame, *keys: str) -> DataFrame:
     # Dropped after grouping: pushed down, the filter would parse every review's month twice.
-    return with_computed(groups, **{key: F.col(key) for key in keys}).dropna(subset=keys).select(groups.columns)
+    pinned = with_computed(groups, **{key: F.col(key) for key in keys})
+    return pinned.dropna(subset=keys).select(groups.columns)
 
 
 def _month_number() -> Column:

@@ -10,112 +10,121 @@ needs no number of topics and gives the same themes in every run.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.functions.text import words
 from shelfscope.operators.core.components import connected_components
-from shelfscope.operators.core.ranking import top_per_group
-from shelfscope.operators.core.skew import join_spreading_hot_keys
+from shelfscope.operators.core.lookup import Lookup
 from shelfscope.storage.scratch import materialize
 
 THEMES = 50
 MIN_REVIEWS_PER_PHRASE = 3
 # How many times likelier a complaint phrase is in a negative review than in another.
 MIN_LIFT = 2
-_PHRASES_SHOWN = 5
-_SENTENCE_END = "[.!?…\n]+"
+_SENTENCE_ENDS = r".!?…\n"
 
 
 def theme_mix(scored: DataFrame, themes: int = THEMES) -> DataFrame:
     """Each competitor's negative reviews counted by the `themes` most widespread themes.
 
-    A theme is named by its commonest phrase, and `phrases` shows some more. `share` is the theme's
-    part of all the competitor's theme mentions, and `place` ranks the competitor's themes.
+    A theme is named by its commonest phrase, and `example` is its commonest sentence. `share` is
+    the theme's part of all the competitor's theme mentions, and `place` ranks its themes.
     """
-    occurrences = materialize(_phrase_occurrences(scored), "phrases")
-    negative = occurrences.where("is_negative")
-    phrases = materialize(_complaint_phrases(occurrences), "complaint-phrases")
+    reviews = materialize(_with_clauses(scored), "clauses")
+    negative = reviews.where("is_negative")
+    phrases = materialize(_complaint_phrases(reviews), "complaint-phrases")
     labels = connected_components(_usual_neighbours(negative, phrases))
-    members = materialize(_largest_themes(phrases, labels, themes), "themes")
+    members = Lookup(_largest_themes(phrases, labels, themes), "phrase")
 
     mentions = (
-        join_spreading_hot_keys(negative.dropna(subset="competitor"), members, "phrase", ["review_id"])
-        .groupBy("competitor", "theme", "phrases")
-        .agg(F.count_distinct("review_id").alias("n_reviews"))
+        _with_themes(negative.dropna(subset="competitor"), members, "review_id")
+        .groupBy("competitor", "theme")
+        .agg(F.count("*").alias("n_reviews"))
+        .join(F.broadcast(_examples(negative, members)), "theme")
     )
     competitor = Window.partitionBy("competitor")
     return mentions.select(
         "competitor",
         F.row_number().over(competitor.orderBy(F.desc("n_reviews"), "theme")).alias("place"),
         "theme",
-        "phrases",
+        "example",
         "n_reviews",
         (F.col("n_reviews") / F.sum("n_reviews").over(competitor)).alias("share"),
     )
 
 
-def _phrase_occurrences(scored: DataFrame) -> DataFrame:
-    """Every phrase of every sentence, with the overlapping phrases `before` and `after` it."""
+def _with_clauses(scored: DataFrame) -> DataFrame:
+    """Each review in lower case, with single spaces between the words of a sentence."""
+    clauses = F.regexp_replace(F.lower("text"), rf"[^\p{{L}}{_SENTENCE_ENDS}]+", " ")
+    is_negative = F.col("sentiment") == "negative"
+    return scored.select(
+        "review_id", "competitor", is_negative.alias("is_negative"), clauses.alias("clauses")
+    )
 
-    def phrase_at(offset: int) -> Column:
-        first, second = (F.get("words", F.col("position") + offset + step) for step in (0, 1))
-        return F.concat(first, F.lit(" "), second)
 
-    return (
-        scored.withColumn("sentence", F.explode(F.split("text", _SENTENCE_END)))
-        .withColumn("words", words("sentence"))
-        .select("*", F.posexplode_outer("words").alias("position", "word"))
-        .select(
-            "review_id",
-            "competitor",
-            (F.col("sentiment") == "negative").alias("is_negative"),
-            phrase_at(0).alias("phrase"),
-            phrase_at(-1).alias("before"),
-            phrase_at(1).alias("after"),
-        )
-        .dropna(subset="phrase")
-    )
+def _word_runs(length: int) -> Column:
+    """A review's different runs of `length` neighbouring words."""
+    run = " ".join([r"\p{L}++"] * length)
+    return F.array_distinct(F.regexp_extract_all("clauses", F.lit(rf"(?<!\p{{L}})(?=({run}))")))
 
 
-def _complaint_phrases(occurrences: DataFrame) -> DataFrame:
-    is_negative = F.col("is_negative")
-    by_sentiment = [F.count_if(is_negative).alias("n_negative"), F.count_if(~is_negative).alias("n_other")]
-    (reviews,) = occurrences.select("review_id", is_negative).distinct().agg(*by_sentiment).collect()
-    counts = occurrences.select("phrase", "review_id", is_negative).distinct().groupBy("phrase").agg(*by_sentiment)
-    leans_negative = counts.n_negative * float(reviews.n_other) >= counts.n_other * float(MIN_LIFT * reviews.n_negative)
-    return counts.where((counts.n_negative >= MIN_REVIEWS_PER_PHRASE) & leans_negative)
+def _complaint_phrases(reviews: DataFrame) -> DataFrame:
+    counts = [F.expr("count_if(is_negative) n_negative"), F.expr("count_if(!is_negative) n_other")]
+    ((all_negative, all_other),) = reviews.agg(*counts).collect()
+    least_ratio = MIN_LIFT * all_negative / max(all_other, 1)
+    return (
+        reviews.withColumn("phrase", F.explode(_word_runs(2)))
+        .groupBy("phrase")
+        .agg(*counts)
+        .where(F.col("n_negative") >= MIN_REVIEWS_PER_PHRASE)
+        .where(F.col("n_negative") >= least_ratio * F.col("n_other"))
+    )
 
 
-def _usual_neighbours(occurrences: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Edges from each complaint phrase to one that is next to it in most of its occurrences."""
-    edges = (
-        occurrences.unpivot("phrase", ["before", "after"], "side", "neighbour")
-        .groupBy("phrase", "side", "neighbour")
-        .count()
-        .groupBy(F.col("phrase").alias("a"), "side")
-        .agg(
-            F.max_by("neighbour", "count").alias("b"),
-            (2 * F.max("count") > F.sum("count")).alias("is_usual"),
-        )
-        .where(F.col("is_usual") & F.col("b").isNotNull())
+def _usual_neighbours(negative: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Link two overlapping complaint phrases if one of them mostly occurs with the other."""
+    overlaps = (
+        negative.select(F.explode(_word_runs(3)).alias("run"))
+        .groupBy("run")
+        .agg(F.count("*").alias("n_together"))
+        .where(2 * F.col("n_together") > MIN_REVIEWS_PER_PHRASE)
+        .withColumn("a", F.substring_index("run", " ", 2))
+        .withColumn("b", F.substring_index("run", " ", -2))
+    )
+    return (
+        overlaps.join(phrases.selectExpr("phrase AS a", "n_negative AS n_a"), "a")
+        .join(phrases.selectExpr("phrase AS b", "n_negative AS n_b"), "b")
+        .where("2 * n_together > least(n_a, n_b)")
     )
-    from_complaints = edges.join(phrases.select(F.col("phrase").alias("a")), "a")
-    return join_spreading_hot_keys(from_complaints, phrases.select(F.col("phrase").alias("b")), "b", ["a"])
 
 
 def _largest_themes(phrases: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """The phrases of the `size` largest themes, each with its `theme` and the `phrases` shown."""
-    members = phrases.join(labels.withColumnRenamed("node", "phrase"), "phrase", "left").withColumn(
-        "label", F.coalesce("label", "phrase")
-    )
-    leading = top_per_group(members, ["label"], [F.desc("n_negative"), "phrase"], _PHRASES_SHOWN)
-    shown = F.sort_array(F.collect_list(F.struct("place", "phrase")))["phrase"]
+    """The phrases of the `size` themes with the commonest phrases, each with its `theme`."""
+    labelled = phrases.join(labels.withColumnRenamed("node", "phrase"), "phrase", "left")
+    members = materialize(labelled.withColumn("label", F.coalesce("label", "phrase")), "themes")
+    commonest_first = F.struct(-F.col("n_negative"), "phrase")
     themes = (
-        leading.groupBy("label")
-        .agg(
-            F.min_by("phrase", "place").alias("theme"),
-            F.array_join(shown, ", ").alias("phrases"),
-            F.max("n_negative").alias("reach"),
-        )
-        .orderBy(F.desc("reach"), "theme")
+        members.groupBy("label")
+        .agg(F.min(commonest_first).alias("commonest"))
+        .orderBy("commonest")
         .limit(size)
     )
-    return members.join(F.broadcast(themes), "label").select("phrase", "theme", "phrases")
+    named = members.join(F.broadcast(themes), "label")
+    return named.select("phrase", F.col("commonest.phrase").alias("theme"))
+
+
+def _with_themes(texts: DataFrame, members: Lookup, row_id: str) -> DataFrame:
+    """One row per text and `theme` that it mentions."""
+    found = members.attach(texts, _word_runs(2), [row_id], "found")
+    return found.withColumn("theme", F.explode(F.array_distinct("found.theme")))
+
+
+def _examples(negative: DataFrame, members: Lookup) -> DataFrame:
+    sentences = (
+        negative.select(F.explode(F.split("clauses", f"[{_SENTENCE_ENDS}]")).alias("sentence"))
+        .groupBy(F.trim("sentence").alias("clauses"))
+        .count()
+    )
+    commonest_then_shortest = F.struct(-F.col("count"), F.length("clauses"), "clauses")
+    return (
+        _with_themes(sentences, members, "clauses")
+        .groupBy("theme")
+        .agg(F.min_by("clauses", commonest_then_shortest).alias("example"))
+    )

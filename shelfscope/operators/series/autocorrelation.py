@@ -33,9 +33,10 @@ def autocorrelations(vectors: DataFrame) -> DataFrame:
     )
 
     by_lag = Window.partitionBy("series_id").orderBy("lag")
+    earlier_lags = by_lag.rowsBetween(Window.unboundedPreceding, -1)
     acf = zero_if_tiny(F.col("covariance") / F.first("covariance").over(by_lag), _TOLERANCE)
     # Bartlett's 1 + 2 * (sum from lag 1), written with the sum from lag 0, whose term is 1.
-    earlier_squares = F.sum(F.col("acf") ** 2).over(by_lag.rowsBetween(Window.unboundedPreceding, -1))
+    earlier_squares = F.sum(F.col("acf") ** 2).over(earlier_lags)
     variance = F.when(lag > 0, (2 * earlier_squares - 1) / F.col("n")).otherwise(0.0)
     band = F.when(F.col("acf").isNotNull(), Z_95 * F.sqrt(variance))
     return covariances.withColumn("acf", acf).select("series_id", "lag", "acf", band.alias("band"))

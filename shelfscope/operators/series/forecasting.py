@@ -91,7 +91,7 @@ def _steps_ahead(models: DataFrame, horizon: int) -> DataFrame:
     last_error, last_variance = F.col("last_error"), F.col("last_variance")
 
     def carry_over(steps: Column) -> Column:
-        """1 + phi + ... + phi^(steps - 1): how far one step moves the level over `steps` periods."""
+        """1 + phi + ... + phi^(steps - 1): how far a step moves the level in `steps` periods."""
         return F.aggregate(F.array_repeat(phi, steps), F.lit(0.0), lambda total, p: 1 + p * total)
 
     last = F.element_at("values", -1)

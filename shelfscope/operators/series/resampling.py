@@ -1,10 +1,12 @@
 """From fetched points, with their repeats and revisions, to one regular series per request."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-POINT_SCHEMA = "series_id BIGINT, point_date DATE, fetched_at TIMESTAMP, interest INT"
+PERIOD_KEY = ("series_id", "freq", "period_date")
 SERIES_SCHEMA = "series_id BIGINT, period_date DATE, interest DOUBLE, n_points BIGINT"
 SERIES_COLUMNS = ("series_id", "period_date", "interest", "n_points")
 
@@ -19,57 +21,56 @@ def timeline() -> WindowSpec:
     return Window.partitionBy("series_id").orderBy("period_date")
 
 
-def latest_points(points: DataFrame) -> DataFrame:
-    """One point per series and date: the last fetched, even if null; of equals the highest."""
+def latest_points(points: DataFrame, keys: Sequence[str] = ("series_id",)) -> DataFrame:
+    """One point per key and date: the last fetched, even if null; of equals the highest."""
     return (
-        points.groupBy("series_id", "point_date")
+        points.groupBy(*keys, "point_date")
         .agg(F.max(F.struct("fetched_at", "interest")).alias("latest"))
-        .select("series_id", "point_date", "latest.*")
+        .select(*keys, "point_date", "latest.*")
     )
 
 
-def period_means(points: DataFrame, requests: DataFrame) -> DataFrame:
-    """The periods that have points within their request's dates, with the request's `freq`.
+def in_requested_periods(points: DataFrame, requests: DataFrame) -> DataFrame:
+    """The points within their request's dates, with its `freq` and their `period_date`.
 
-    A monthly series gets the mean of each month, dated at the month's end. Any other keeps its
-    points as they are.
+    In a monthly series that is the month's last day, and in any other the point's own date.
     """
     period = F.when(is_monthly(), F.last_day("point_date")).otherwise(F.col("point_date"))
     return (
-        latest_points(points)
-        # The last shuffle: every later join, window and grouping is within a series.
-        .repartition("series_id")
-        .join(requests, "series_id")
-        .where(F.col("point_date").between(F.col("start_date"), F.col("end_date")))
-        .groupBy("series_id", "freq", period.alias("period_date"))
-        .agg(F.avg("interest").alias("interest"), F.count("interest").alias("n_points"))
+        points.join(requests, "series_id")
+        .where("point_date >= start_date AND point_date <= end_date")
+        .select(*points.columns, "freq", period.alias("period_date"))
     )
 
 
+def averaged(dated_points: DataFrame, *more: Column) -> DataFrame:
+    """Per period the mean and the number of its non-null points, and any `more` aggregates."""
+    return dated_points.groupBy(*PERIOD_KEY).agg(
+        F.avg("interest").alias("interest"), F.count("interest").alias("n_points"), *more
+    )
+
+
+def period_means(points: DataFrame, requests: DataFrame) -> DataFrame:
+    """Resample fetched points to the periods that their requests ask for."""
+    # The last shuffle: every later join, window and grouping is within a series.
+    by_series = latest_points(points).repartition("series_id")
+    return averaged(in_requested_periods(by_series, requests))
+
+
 def with_gap_months(periods: DataFrame) -> DataFrame:
-    """Add the months missing inside each monthly series, with a null value and no points."""
+    """Add the months missing inside each monthly series, with no points and otherwise nulls."""
     months_to_next = F.months_between(F.lead("period_date").over(timeline()), "period_date")
     n_missing = F.coalesce(F.when(is_monthly(), months_to_next.cast("int") - 1), F.lit(0))
-    is_own = F.col("step") == 0
-    gap_month = F.last_day(F.add_months("period_date", "step"))
+    in_gap = dict.fromkeys(periods.drop(*PERIOD_KEY).columns, "NULL")
+    in_gap |= {"period_date": "last_day(add_months(period_date, step))", "n_points": "0"}
     return (
         periods.withColumn("n_missing", n_missing)
         .withColumn("step", F.explode(F.sequence(F.lit(0), "n_missing")))
-        .select(
-            "series_id",
-            "freq",
-            F.when(is_own, F.col("period_date")).otherwise(gap_month).alias("period_date"),
-            F.when(is_own, F.col("interest")).alias("interest"),
-            F.when(is_own, F.col("n_points")).otherwise(0).alias("n_points"),
-        )
+        .withColumns({name: F.expr(f"if(step = 0, {name}, {gap})") for name, gap in in_gap.items()})
+        .select(periods.columns)
     )
 
 
-def regular_series(points: DataFrame, requests: DataFrame) -> DataFrame:
-    """One row per series and period, gap months included."""
-    return with_gap_months(period_means(points, requests))
-
-
 def observed(periods: DataFrame) -> DataFrame:
     """The periods that have a value. Models see only these, so a gap shortens a series."""
     return periods.where(F.col("interest").isNotNull())

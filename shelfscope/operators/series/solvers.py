@@ -93,7 +93,8 @@ def _fit_block(steps: list[np.ndarray]) -> np.ndarray:
         best = loss.argmin(axis=1, keepdims=True)
         phi, theta = (np.take_along_axis(values, best, axis=1) for values in (phis, candidates))
 
-    squares, *_, last_error, last_variance = _filter(current - phi * previous, previous, lengths, theta)
+    unexplained = current - phi * previous
+    squares, *_, last_error, last_variance = _filter(unexplained, previous, lengths, theta)
     return np.hstack([phi, theta, squares / lengths[:, None], last_error, last_variance])
 
 

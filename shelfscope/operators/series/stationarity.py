@@ -1,6 +1,6 @@
 """Unit-root tests: is a series stationary, and after how many differences?"""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.distributions import (
@@ -13,6 +13,7 @@ from shelfscope.operators.series import solvers
 from shelfscope.operators.series.resampling import differences
 
 MAX_DIFFERENCES = 2
+VERDICT_LEVEL_PCT = 5
 
 
 def dickey_fuller(periods: DataFrame) -> DataFrame:
@@ -55,25 +56,23 @@ def augmented_dickey_fuller(vectors: DataFrame) -> DataFrame:
 
     Those three are null if a series is too short, or a regression is singular or fits exactly.
     """
-    test = F.pandas_udf(solvers.adf_tests, solvers.ADF_FIELDS)
-    tested = vectors.withColumns({"n_values": F.size("values").cast("long"), "adf": test("values")})
+    n_values = F.size("values").cast("long")
+    tested = vectors.withColumns({"n_values": n_values, "adf": _augmented_test("values")})
     return tested.select("*", "adf.*").drop("adf")
 
 
-def verdicts(tests: DataFrame, *keys: str) -> DataFrame:
+def verdicts(tests: DataFrame) -> DataFrame:
     """Each augmented test with its p-value, its critical values and `stationary` at 5%."""
     statistic, nobs = F.col("adf_stat"), F.col("nobs")
     critical = {level: unit_root_critical_value(level, nobs) for level in CRITICAL_VALUE_SURFACES}
-    z = F.col("z")
     return tests.withColumn("z", unit_root_quantile(statistic)).select(
         "series_id",
-        *keys,
         statistic,
-        normal_cdf(z).alias("p_value"),
+        normal_cdf(F.col("z")).alias("p_value"),
         "lags_used",
         nobs,
         *(value.alias(f"critical_{level}") for level, value in critical.items()),
-        (statistic < critical[5]).alias("stationary"),
+        _is_stationary(statistic, nobs).alias("stationary"),
     )
 
 
@@ -85,21 +84,33 @@ def differences_needed(vectors: DataFrame) -> DataFrame:
     """
     orders = vectors.select("series_id", F.col("values").alias("d0"))
     for d in range(MAX_DIFFERENCES):
-        values = F.col(f"d{d}")
-        later = F.slice(values, 2, F.size(values))
-        orders = orders.withColumn(f"d{d + 1}", F.transform(later, lambda y, i: y - F.get(values, i)))
-    candidates = orders.select(
-        "series_id", F.posexplode(F.array(*orders.columns[1:])).alias("d", "values")
-    )
+        orders = orders.withColumn(f"d{d + 1}", _steps(F.col(f"d{d}")))
+    tests = orders.withColumns({name: _augmented_test(name) for name in orders.columns[1:]})
+    first_stop = F.coalesce(*map(_stop_at, range(MAX_DIFFERENCES + 1)))
+    return tests.withColumn("stop", first_stop).select("series_id", "stop.*")
+
+
+def _augmented_test(values: str) -> Column:
+    return F.pandas_udf(solvers.adf_tests, solvers.ADF_FIELDS)(values)
+
+
+def _is_stationary(statistic: Column, nobs: Column) -> Column:
+    return statistic < unit_root_critical_value(VERDICT_LEVEL_PCT, nobs)
+
+
+def _stop_at(d: int) -> Column:
+    """The outcome if differencing stops at order `d`, else null."""
+    test = F.col(f"d{d}")
     status = (
-        F.when(F.col("stationary"), "stationary")
-        .when(F.col("adf_stat").isNull(), "untestable")
-        .when(F.col("d") == MAX_DIFFERENCES, "not_stationary")
-    )
-    stop = F.when(status.isNotNull(), F.struct("d", status.alias("status"), "adf_stat", "lags_used"))
-    return (
-        verdicts(augmented_dickey_fuller(candidates), "d")
-        .groupBy("series_id")
-        .agg(F.min(stop).alias("stop"))
-        .select("series_id", "stop.*")
+        F.when(_is_stationary(test.adf_stat, test.nobs), "stationary")
+        .when(test.adf_stat.isNull(), "untestable")
+        .otherwise("not_stationary" if d == MAX_DIFFERENCES else None)
     )
+    figures = [test[name].alias(name) for name in ("adf_stat", "lags_used")]
+    outcome = F.struct(F.lit(d).alias("d"), status.alias("status"), *figures)
+    return F.when(status.isNotNull(), outcome)
+
+
+def _steps(values: Column) -> Column:
+    from_second = F.slice(values, 2, F.size(values))
+    return F.transform(from_second, lambda value, index: value - F.get(values, index))

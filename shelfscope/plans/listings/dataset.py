@@ -1,7 +1,7 @@
 """Building the clean price dataset, and the by-products that explain it."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Sequence
 from datetime import datetime
 from functools import cached_property
 
@@ -13,8 +13,8 @@ from shelfscope.operators.listings.assortment import breakdowns
 from shelfscope.operators.listings.price_levels import fence_summary
 from shelfscope.plans.listings.inputs import (
     DatasetInputs,
-    first_feed_lines,
     flagged_dataset,
+    read_feed,
     read_rates,
     stored_listings,
 )
@@ -34,6 +34,9 @@ logger = logging.getLogger(__name__)
 DATASET_FOLDER = "dataset"
 QUICK_API_LISTINGS = 60
 QUICK_WATCHED_PRODUCTS = 5
+# What the log calls the number of listings of each source, in the sources' order.
+_CATALOG_SOURCE_COUNTS = ("feed_priced", "category_api_rows", "flat_api_rows")
+_STORE_SOURCE_COUNTS = ("feed_priced", "paged_api_rows", "store_page_rows")
 _LOGGED_COLUMNS = (*LISTING_ID, "product_name", "product_url", "brand", "category", "price_kzt")
 
 
@@ -45,13 +48,11 @@ def listing_dataset_build(
     Writes `dataset`, `outliers` and `cleaning_log` as CSV, and the removed `duplicates` and the
     `failed_calls` as Parquet. With `quick`, only the development sample is built.
     """
-    inputs = DatasetInputs.read(spark, input_dir)
-    if quick:
-        inputs = inputs.development_sample()
+    inputs = DatasetInputs.read(spark, input_dir, quick)
     folder = output_folder(spark, output_dir)
     dataset, _ = run_together(
         spark,
-        lambda: _Build(inputs.feed, inputs.sources(), inputs.rates, folder, quick).publish(),
+        lambda: _catalog_build(inputs, LISTING_COLUMNS, folder, quick).publish(),
         lambda: set_aside(catalog.failed_catalog_calls(inputs.responses), folder, "failed_calls"),
     )
     return dataset
@@ -73,30 +74,27 @@ def store_dataset_build(
     With `quick`, only the first 400 feed lines, 60 API listings and 5 watched products are used.
     """
     rates = read_rates(spark, input_dir)
-    feed = read_for_parsing(spark, input_dir, "listing_feed")
-    pages = read_table(spark, input_dir, "store_pages")
+    feed = read_feed(spark, input_dir, quick)
+    pages = read_for_parsing(spark, input_dir, "store_pages")
     watched = read_table(spark, input_dir, "watched_products")
     responses = read_table(spark, input_dir, "catalog_responses")
     responses = responses.where(F.col("api") == catalog.PAGED_API)
-    api_listings = catalog.listings_from_paged_api(responses, rates)
+    api_listings = catalog.listings_from_catalog(responses, rates, [catalog.PAGED_API])
     if quick:
-        feed = first_feed_lines(feed)
         api_listings = api_listings.orderBy("origin_id", "item_no").limit(QUICK_API_LISTINGS)
         watched = watched.orderBy("watch_id").limit(QUICK_WATCHED_PRODUCTS)
         pages = pages.join(F.broadcast(watched), "url", "left_semi")
 
     checks = materialize(store_pages.price_checks(pages, watched), "price-checks")
-    sources = {
-        "feed_priced": listings_from_feed(feed, rates, brands=None),
-        "paged_api_rows": api_listings,
-        "store_page_rows": store_pages.listings_from_price_checks(checks, rates),
-    }
+    page_listings = store_pages.listings_from_price_checks(checks, rates)
+    sources = [listings_from_feed(feed, rates), api_listings, page_listings]
+    combined = cleaning.combine_sources(*sources).drop("title")
     failed_fetches = store_pages.failed_fetches(pages, checks)
     failures = catalog.failed_catalog_calls(responses).unionByName(failed_fetches)
     folder = output_folder(spark, output_dir)
     dataset, *_ = run_together(
         spark,
-        lambda: _Build(feed, sources, rates, folder, quick).publish(),
+        lambda: _Build(feed, combined, _STORE_SOURCE_COUNTS, rates, folder, quick).publish(),
         lambda: set_aside(failures, folder, "failed_calls"),
         lambda: set_aside(store_pages.missing_prices(checks), folder, "missing_prices"),
     )
@@ -109,8 +107,7 @@ def cleaning_log(spark: SparkSession, input_dir: str, output_dir: str | None = N
     The full log goes to `cleaning_log`; too few rows give a warning, not a failure.
     """
     inputs = DatasetInputs.read(spark, input_dir)
-    sources = {name: rows.select(*_LOGGED_COLUMNS) for name, rows in inputs.sources().items()}
-    build = _Build(inputs.feed, sources, inputs.rates, output_folder(spark, output_dir))
+    build = _catalog_build(inputs, _LOGGED_COLUMNS, output_folder(spark, output_dir), quick=False)
     figures, _ = run_together(spark, build.log_figures, build.log_breakdowns)
     return figures.drop(*build.fences.columns)
 
@@ -171,18 +168,19 @@ class _Build:
     def __init__(
         self,
         feed: DataFrame,
-        sources: Mapping[str, DataFrame],
+        combined: DataFrame,
+        source_counts: Sequence[str],
         rates: Rates,
         folder: str,
-        quick: bool = False,
+        quick: bool,
     ):
         self._spark, self._rates, self._folder = feed.sparkSession, rates, folder
-        self._combined = materialize(cleaning.combine_sources(*sources.values()), "combined")
+        self._combined = materialize(combined, "combined")
         columns = [name for name in self._combined.columns if name in LISTING_COLUMNS]
         self._firsts, self._intake = run_together(
             self._spark,
             lambda: materialize(cleaning.first_listings(self._combined, columns), "listings"),
-            lambda: audit.intake_counts(feed, self._combined, list(sources)),
+            lambda: audit.intake_counts(feed, self._combined, source_counts),
         )
         self._listings = self._firsts.drop("duplicate_key", "copies")
         if self._intake["combined_rows"] < audit.MIN_COMBINED_ROWS and not quick:
@@ -229,3 +227,10 @@ class _Build:
     def _write_duplicates(self) -> None:
         duplicates = cleaning.removed_duplicates(self._combined, self._firsts)
         store(duplicates, join_path(self._folder, "duplicates"))
+
+
+def _catalog_build(
+    inputs: DatasetInputs, columns: Sequence[str], folder: str, quick: bool
+) -> _Build:
+    combined = inputs.combined().select(*columns, "source_rank")
+    return _Build(inputs.feed, combined, _CATALOG_SOURCE_COUNTS, inputs.rates, folder, quick)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators.listings import feed_quality
-from shelfscope.plans.listings.inputs import read_brand_rules
+from shelfscope.plans.listings.inputs import read_brand_rules, read_feed
 from shelfscope.sources.feed import sightings
-from shelfscope.sources.tables import read_for_parsing, read_table
+from shelfscope.sources.tables import read_table
 
 
 def feed_quality_profile(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -15,13 +15,13 @@ def feed_quality_profile(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def brand_rule_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many feed names each brand rule matches, wins, or loses to an earlier rule."""
-    feed = read_for_parsing(spark, input_dir, "listing_feed")
+    feed = read_feed(spark, input_dir)
     return read_brand_rules(spark, input_dir).coverage(feed, "name", ["row_id"])
 
 
 def approx_distinct_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimated numbers of products, brands and categories in the feed, per month and overall."""
-    priced = sightings(read_for_parsing(spark, input_dir, "listing_feed"))
+    priced = sightings(read_feed(spark, input_dir))
     branded = read_brand_rules(spark, input_dir).with_brand(priced, "name", ["row_id"])
     return feed_quality.estimated_coverage(branded)
 

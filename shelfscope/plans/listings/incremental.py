@@ -40,7 +40,8 @@ def dataset_incremental_merge(
         span = [F.timestamp_micros(F.lit(bound)) for bound in (month.earliest, month.latest)]
         kept.merge(combined.where(F.col("scraped_at").between(*span)), month.name, month.n_rows)
 
-    listings = materialize(_repriced(kept.read(), inputs.rates).select(*LISTING_COLUMNS), "listings")
+    current = _repriced(kept.read(), inputs.rates)
+    listings = materialize(current.select(*LISTING_COLUMNS), "listings")
     dataset = cleaning.flag_and_segment(listings, cleaning.find_fences(listings))
     return store(dataset, join_path(folder, "dataset"))
 
@@ -54,7 +55,8 @@ def current_price_upsert(
     """
     feed = read_table(spark, input_dir, "listing_feed")
     rates, brands = read_rates(spark, input_dir), read_brand_rules(spark, input_dir)
-    records = price_history.as_price_records(listings_from_feed(on_all_cores(feed), rates, brands))
+    listings = brands.fill_in(listings_from_feed(on_all_cores(feed), rates))
+    records = price_history.as_price_records(listings)
     path = join_path(output_folder(spark, output_dir), "current_prices")
     table = MergeTable(spark, path, price_history.CURRENT_PRICE_SCHEMA, price_history.latest_prices)
     for first, last in _new_line_ranges(feed, table.positions.get("feed"), loads):

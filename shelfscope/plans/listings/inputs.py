@@ -1,32 +1,29 @@
 """The inputs of the branded price dataset, and the short ways from them to its rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.operators.core.frames import union_all
 from shelfscope.operators.listings.brands import BrandRules
 from shelfscope.operators.listings.cleaning import (
-    combine_sources,
     find_fences,
     flag_and_segment,
+    ranked_by_source,
     unique_listings,
 )
 from shelfscope.session import run_together
-from shelfscope.sources.catalog import (
-    CATEGORY_API,
-    FLAT_API,
-    listings_from_category_api,
-    listings_from_flat_api,
-)
-from shelfscope.sources.feed import listings_from_feed
+from shelfscope.sources.catalog import CATEGORY_API, FLAT_API, listings_from_catalog
+from shelfscope.sources.feed import FEED_SOURCE, listings_from_feed
 from shelfscope.sources.fx import Rates, current_rates
-from shelfscope.sources.listing import LISTING_COLUMNS
-from shelfscope.sources.tables import read_for_parsing, read_table
+from shelfscope.sources.listing import LISTING_COLUMNS, LISTING_ID
+from shelfscope.sources.tables import on_all_cores, read_table
 from shelfscope.storage.scratch import materialize
 
+DATASET_APIS = (CATEGORY_API, FLAT_API)
 QUICK_FEED_LINES = 400
 QUICK_CATEGORIES = ("smartphones", "laptops")
 
@@ -41,35 +38,48 @@ class DatasetInputs:
     brands: BrandRules
 
     @classmethod
-    def read(cls, spark: SparkSession, input_dir: str) -> Self:
-        """Open the input tables; fails if no exchange rates are usable."""
+    def read(cls, spark: SparkSession, input_dir: str, quick: bool = False) -> Self:
+        """Open the input tables; fails if no exchange rates are usable.
+
+        With `quick`, only a small, repeatable sample for trying the build is taken.
+        """
         feed, responses, rates, brands = run_together(
             spark,
-            lambda: read_for_parsing(spark, input_dir, "listing_feed"),
+            lambda: read_feed(spark, input_dir, quick),
             lambda: read_table(spark, input_dir, "catalog_responses"),
             lambda: read_rates(spark, input_dir),
             lambda: read_brand_rules(spark, input_dir),
         )
-        return cls(feed, responses.where(F.col("api").isin(CATEGORY_API, FLAT_API)), rates, brands)
-
-    def development_sample(self) -> Self:
-        """A small, repeatable part of the inputs, for trying the build before a full run."""
-        is_wanted = (F.col("api") == FLAT_API) | F.col("request_category").isin(*QUICK_CATEGORIES)
-        return replace(self, feed=first_feed_lines(self.feed), responses=self.responses.where(is_wanted))
-
-    def sources(self, feed_extras: Sequence[str] = ()) -> dict[str, DataFrame]:
-        """Each source's listings in order of precedence, under the name of its count in the log."""
-        listings = run_together(
+        is_wanted = F.col("api").isin(*DATASET_APIS)
+        if quick:
+            is_quick_category = F.col("request_category").isin(*QUICK_CATEGORIES)
+            is_wanted &= is_quick_category | (F.col("api") == FLAT_API)
+        return cls(feed, responses.where(is_wanted), rates, brands)
+
+    def unbranded(self, feed_extras: Sequence[str] = ()) -> DataFrame:
+        """All sources' listings in order of precedence, with only the brands that they state."""
+        sources = run_together(
             self.feed.sparkSession,
-            lambda: listings_from_feed(self.feed, self.rates, self.brands, feed_extras),
-            lambda: listings_from_category_api(self.responses, self.rates, self.brands),
-            lambda: listings_from_flat_api(self.responses, self.rates, self.brands),
+            lambda: listings_from_feed(self.feed, self.rates, feed_extras),
+            lambda: listings_from_catalog(self.responses, self.rates, DATASET_APIS),
         )
-        return dict(zip(["feed_priced", "category_api_rows", "flat_api_rows"], listings))
+        return ranked_by_source(union_all(sources), [FEED_SOURCE, *DATASET_APIS])
 
     def combined(self, feed_extras: Sequence[str] = ()) -> DataFrame:
-        """All sources' listings, before cleaning."""
-        return combine_sources(*self.sources(feed_extras).values())
+        """All sources' listings with their brands, before cleaning."""
+        return self.brands.fill_in(self.unbranded(feed_extras)).drop("title")
+
+    def kept(self, *columns: str) -> DataFrame:
+        """Some listing columns of the dataset's rows.
+
+        Recognising brands is the costliest step and most listings are duplicates, so it is put off
+        until those are gone, except where the duplicate key needs the brand.
+        """
+        keyable = self.brands.fill_in(self.unbranded(), only_where="product_url = ''")
+        if "brand" not in columns:
+            return unique_listings(keyable, columns)
+        carried = list(dict.fromkeys([*columns, *LISTING_ID, "title"]))
+        return self.brands.fill_in(unique_listings(keyable, carried)).select(*columns)
 
 
 def read_rates(spark: SparkSession, input_dir: str) -> Rates:
@@ -82,14 +92,15 @@ def read_brand_rules(spark: SparkSession, input_dir: str) -> BrandRules:
     return BrandRules(read_table(spark, input_dir, "brand_rules"))
 
 
-def first_feed_lines(feed: DataFrame) -> DataFrame:
-    """The feed's part in the development sample."""
-    return feed.orderBy("row_id").limit(QUICK_FEED_LINES)
+def read_feed(spark: SparkSession, input_dir: str, quick: bool = False) -> DataFrame:
+    """The feed of this input folder, or with `quick` its first lines."""
+    feed = read_table(spark, input_dir, "listing_feed")
+    return feed.orderBy("row_id").limit(QUICK_FEED_LINES) if quick else on_all_cores(feed)
 
 
 def kept_listings(spark: SparkSession, input_dir: str, *columns: str) -> DataFrame:
     """Some listing columns of the dataset's rows, for a report that makes one pass over them."""
-    return unique_listings(DatasetInputs.read(spark, input_dir).combined(), columns)
+    return DatasetInputs.read(spark, input_dir).kept(*columns)
 
 
 def stored_listings(spark: SparkSession, input_dir: str, *columns: str) -> DataFrame:

@@ -14,7 +14,6 @@ from shelfscope.storage.files import join_path
 from shelfscope.storage.scratch import materialize
 
 SUMMARY_FOLDER = "summary"
-_REPORTED_COLUMNS = ("source", "brand", "category", "price_kzt", "price_outlier_iqr", "price_segment")
 
 
 def publish_market_report(spark: SparkSession, dataset_dir: str, report_dir: str) -> DataFrame:
@@ -22,7 +21,10 @@ def publish_market_report(spark: SparkSession, dataset_dir: str, report_dir: str
 
     Returns the summary. Fails before writing anything if the dataset is missing.
     """
-    loaded = read_dataset_csv(spark, dataset_dir).select(*_REPORTED_COLUMNS)
+    loaded = read_dataset_csv(spark, dataset_dir).select(
+        "source", "brand", "category", "price_kzt", "price_outlier_iqr", "price_segment"
+    )
+    # Each table is a pass over the dataset, and CSV is too slow to parse more than once.
     dataset = materialize(loaded, "dataset")
     summary = assortment.market_summary(dataset)
     tables = {
@@ -89,7 +91,7 @@ def segment_brand_leaders(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def niche_concentration(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How crowded each category is in each price segment, to find niches with little competition."""
+    """How crowded each category is in each price segment, to find niches with few rivals."""
     listings = stored_listings(spark, input_dir, "category", "brand", "price_kzt")
     return assortment.concentration_by_niche(with_segment(listings))
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.plans.listings.inputs import read_brand_rules, read_rates
+from shelfscope.plans.listings.inputs import read_brand_rules, read_feed, read_rates
 from shelfscope.plans.outputs import output_folder, set_aside
 from shelfscope.session import run_together
 from shelfscope.sources import catalog, feed, fx, store_pages
@@ -20,55 +20,51 @@ def feed_value_parsing(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The numbers read from every feed line; lines without a price also go to `rejected_lines`."""
-    lines = read_for_parsing(spark, input_dir, "listing_feed")
+    lines = read_feed(spark, input_dir)
     set_aside(feed.rejected_lines(lines), output_folder(spark, output_dir), "rejected_lines")
     return feed.parse_feed(lines).drop(*lines.columns[1:])
 
 
 def brand_extraction(spark: SparkSession, input_dir: str) -> DataFrame:
     """The brand of every feed line's name, and the rule that found it."""
-    lines = read_for_parsing(spark, input_dir, "listing_feed")
+    lines = read_feed(spark, input_dir)
     branded = read_brand_rules(spark, input_dir).with_brand(lines, "name", ["row_id"])
     return branded.select("row_id", "brand", "rule_no")
 
 
 def feed_listings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every priced feed line as a branded listing in tenge."""
-    lines = read_for_parsing(spark, input_dir, "listing_feed")
+    lines = read_feed(spark, input_dir)
     rates, brands = read_rates(spark, input_dir), read_brand_rules(spark, input_dir)
-    return feed.listings_from_feed(lines, rates, brands)
+    return brands.fill_in(feed.listings_from_feed(lines, rates)).drop("title")
 
 
 def category_api_listings(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The listings of the per-category API; its unusable responses go to `failed_calls`."""
-    rates, brands = read_rates(spark, input_dir), read_brand_rules(spark, input_dir)
-    responses = _responses_of(catalog.CATEGORY_API, spark, input_dir, output_dir)
-    return catalog.listings_from_category_api(responses, rates, brands)
+    listings = _api_listings(catalog.CATEGORY_API, spark, input_dir, output_dir)
+    return read_brand_rules(spark, input_dir).fill_in(listings).drop("title")
 
 
 def paged_api_listings(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The electronics listings of the paged API; its unusable responses go to `failed_calls`."""
-    rates = read_rates(spark, input_dir)
-    responses = _responses_of(catalog.PAGED_API, spark, input_dir, output_dir)
-    return catalog.listings_from_paged_api(responses, rates)
+    return _api_listings(catalog.PAGED_API, spark, input_dir, output_dir).drop("title")
 
 
 def flat_api_listings(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The electronics listings of the flat API; its unusable responses go to `failed_calls`."""
-    rates, brands = read_rates(spark, input_dir), read_brand_rules(spark, input_dir)
-    responses = _responses_of(catalog.FLAT_API, spark, input_dir, output_dir)
-    return catalog.listings_from_flat_api(responses, rates, brands)
+    listings = _api_listings(catalog.FLAT_API, spark, input_dir, output_dir)
+    return read_brand_rules(spark, input_dir).fill_in(listings).drop("title")
 
 
 def store_page_text(spark: SparkSession, input_dir: str) -> DataFrame:
     """The visible text of every fetched store page: what price patterns are written against."""
-    pages = read_table(spark, input_dir, "store_pages")
+    pages = read_for_parsing(spark, input_dir, "store_pages")
     return store_pages.page_texts(pages).select("fetch_id", "url", "page_text")
 
 
@@ -80,7 +76,7 @@ def store_page_listings(
     Unusable fetches go to `failed_calls`, and products without a price to `missing_prices`.
     """
     rates = read_rates(spark, input_dir)
-    pages = read_table(spark, input_dir, "store_pages")
+    pages = read_for_parsing(spark, input_dir, "store_pages")
     watched = read_table(spark, input_dir, "watched_products")
     checks = materialize(store_pages.price_checks(pages, watched), "price-checks")
     folder = output_folder(spark, output_dir)
@@ -89,13 +85,20 @@ def store_page_listings(
         lambda: set_aside(store_pages.failed_fetches(pages, checks), folder, "failed_calls"),
         lambda: set_aside(store_pages.missing_prices(checks), folder, "missing_prices"),
     )
-    return store_pages.listings_from_price_checks(checks, rates)
+    return store_pages.listings_from_price_checks(checks, rates).drop("title")
 
 
-def _responses_of(
+def watched_price_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How often each watched product's price was found, to show whose patterns need repair."""
+    pages = read_for_parsing(spark, input_dir, "store_pages")
+    return store_pages.watch_coverage(pages, read_table(spark, input_dir, "watched_products"))
+
+
+def _api_listings(
     api: str, spark: SparkSession, input_dir: str, output_dir: str | None
 ) -> DataFrame:
+    rates = read_rates(spark, input_dir)
     responses = read_table(spark, input_dir, "catalog_responses").where(F.col("api") == api)
     failures = catalog.failed_catalog_calls(responses)
     set_aside(failures, output_folder(spark, output_dir), "failed_calls")
-    return responses
+    return catalog.listings_from_catalog(responses, rates, [api])

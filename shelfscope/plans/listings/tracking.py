@@ -2,19 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.operators.core.frames import union_all
 from shelfscope.operators.listings import matching, price_history
-from shelfscope.plans.listings.inputs import DatasetInputs, read_rates
+from shelfscope.plans.listings.inputs import DatasetInputs, read_feed, read_rates
 from shelfscope.sources import catalog, fx
 from shelfscope.sources.feed import listings_from_feed, sightings
-from shelfscope.sources.tables import read_for_parsing, read_table
+from shelfscope.sources.tables import on_all_cores, read_table
 
 
 def historical_fx_prices(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every feed sighting priced at the rates of its own time and at today's."""
     snapshots = read_table(spark, input_dir, "fx_snapshots")
     return price_history.prices_at_own_rates(
-        sightings(read_for_parsing(spark, input_dir, "listing_feed")),
+        sightings(read_feed(spark, input_dir)),
         fx.usable_snapshots(snapshots),
         fx.current_rates(snapshots),
     )
@@ -22,22 +21,19 @@ def historical_fx_prices(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def price_change_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each feed product's sightings condensed into periods of constant price."""
-    feed = read_for_parsing(spark, input_dir, "listing_feed")
-    return price_history.constant_price_periods(sightings(feed))
+    feed = read_table(spark, input_dir, "listing_feed")
+    blocks = max(feed.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    return price_history.constant_price_periods(sightings(on_all_cores(feed)), blocks)
 
 
 def cross_source_price_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     """The spread between the latest prices of products that several sources sell by one name."""
     rates = read_rates(spark, input_dir)
-    feed = read_for_parsing(spark, input_dir, "listing_feed")
+    feed = read_feed(spark, input_dir)
     responses = read_table(spark, input_dir, "catalog_responses")
-    sources = [
-        listings_from_feed(feed, rates),
-        catalog.listings_from_category_api(responses, rates),
-        catalog.listings_from_paged_api(responses, rates),
-        catalog.listings_from_flat_api(responses, rates),
-    ]
-    return matching.price_gaps(union_all(sources))
+    apis = [catalog.CATEGORY_API, catalog.PAGED_API, catalog.FLAT_API]
+    from_apis = catalog.listings_from_catalog(responses, rates, apis)
+    return matching.price_gaps(listings_from_feed(feed, rates).unionByName(from_apis))
 
 
 def product_identity_groups(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 -- Exchange-rate answers that quote both tenge and rupee as positive numbers.
 WITH answers AS (
-    SELECT snapshot_id, fetched_at, CASE WHEN json_valid(body) THEN body::JSON -> 'rates' END AS rates
+    SELECT
+        snapshot_id,
+        fetched_at,
+        CASE WHEN json_valid(body) THEN body::JSON -> 'rates' END AS rates
     FROM fx_snapshots
     WHERE http_status = 200
 )

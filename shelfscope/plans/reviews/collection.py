@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.dates import utc_date
 from shelfscope.operators.reviews import archive
 from shelfscope.operators.reviews.reputation import dashboard_table
-from shelfscope.operators.reviews.scoring import score_reviews, with_month
+from shelfscope.operators.reviews.scoring import SentimentModel, score_reviews, with_month
 from shelfscope.plans.outputs import output_folder, set_aside
 from shelfscope.plans.reviews.inputs import load_model
 from shelfscope.plans.reviews.scoring import SCORED_FOLDER
@@ -27,17 +27,17 @@ REVIEWS_FOLDER = "reviews"
 
 def directory_reviews(spark: SparkSession, input_dir: str) -> DataFrame:
     """The reviews that the business directory returned."""
-    return review_calls.reviews_from_directory(read_table(spark, input_dir, "review_responses"))
+    return _reviews_of("directory", spark, input_dir)
 
 
 def maps_reviews(spark: SparkSession, input_dir: str) -> DataFrame:
     """The reviews that the map service returned."""
-    return review_calls.reviews_from_maps(read_table(spark, input_dir, "review_responses"))
+    return _reviews_of("maps", spark, input_dir)
 
 
 def social_reviews(spark: SparkSession, input_dir: str) -> DataFrame:
     """The posts that social search returned, as reviews."""
-    return review_calls.reviews_from_social(read_table(spark, input_dir, "review_responses"))
+    return _reviews_of("social", spark, input_dir)
 
 
 def review_collection(
@@ -73,7 +73,8 @@ def review_dashboard_refresh(
     responses = read_table(spark, input_dir, "review_responses")
     model = load_model(spark, input_dir, model_dir)
     folder = output_folder(spark, output_dir)
-    reviews = store(review_calls.collected_reviews(responses), join_path(folder, "collected_reviews"))
+    collected = review_calls.collected_reviews(responses)
+    reviews = store(collected, join_path(folder, "collected_reviews"))
     scored = score_reviews(with_month(reviews), model, review_calls.COLLECTED_REVIEW_ID)
     stored_scores = store(scored, join_path(folder, SCORED_FOLDER))
     return store_csv(dashboard_table(stored_scores), join_path(folder, "dashboard"))
@@ -94,19 +95,37 @@ def review_archive_merge(
     table = MergeTable(
         spark, join_path(folder, "archive"), archive.ARCHIVE_SCHEMA, archive.merged_entries
     )
-    year_collected = F.year(utc_date("collected_at")).cast("string")
-    years = responses.groupBy(year_collected).agg(F.count_distinct("response_id"))
-    reviews = review_calls.collected_reviews(responses)
-
-    for year, n_responses in sorted(years.collect()):
-        if table.has_merged(year, n_responses):
-            continue
-        ledgers = join_path(folder, "merged_responses", year)
-        load = reviews.where(year_collected == year)
-        if n_merged := table.positions.get(year):
-            merged_ids = spark.read.parquet(join_path(ledgers, str(n_merged)))
-            load = load.join(merged_ids, "response_id", "left_anti")
-        ids = responses.where(year_collected == year).select("response_id")
-        store(ids, join_path(ledgers, str(n_responses)))
-        table.merge(archive.entries_to_merge(load, table.read(), model), year, n_responses)
+    dated = responses.withColumn("year", F.year(utc_date("collected_at")).cast("string"))
+    years = sorted(dated.groupBy("year").agg(F.count_distinct("response_id")).collect())
+    for year, n_responses in years:
+        if not table.has_merged(year, n_responses):
+            ledgers = join_path(folder, "merged_responses", year)
+            _merge_year(dated.where(dated.year == year), year, n_responses, ledgers, table, model)
     return table.read()
+
+
+def _reviews_of(source: str, spark: SparkSession, input_dir: str) -> DataFrame:
+    responses = read_table(spark, input_dir, "review_responses")
+    return review_calls.collected_reviews(responses, [source])
+
+
+def _merge_year(
+    responses: DataFrame,
+    year: str,
+    n_responses: int,
+    ledgers: str,
+    table: MergeTable,
+    model: SentimentModel,
+) -> None:
+    """A ledger is named by its size, so the archive's commit decides which one is in force."""
+    spark, new_responses = responses.sparkSession, responses
+    if n_merged := table.positions.get(year):
+        merged_ids = spark.read.parquet(join_path(ledgers, str(n_merged)))
+        new_responses = responses.join(merged_ids, "response_id", "left_anti")
+    reviews = review_calls.collected_reviews(new_responses)
+    entries, _ = run_together(
+        spark,
+        lambda: archive.entries_to_merge(reviews, table.read(), model),
+        lambda: store(responses.select("response_id"), join_path(ledgers, str(n_responses))),
+    )
+    table.merge(entries, year, n_responses)

@@ -2,7 +2,9 @@
 -- uses: review_sentiment_scoring
 WITH terms AS (
     SELECT
-        competitor, sentiment, unnest(list_distinct(regexp_extract_all(lower(text), '\pL+'))) AS term
+        competitor,
+        sentiment,
+        unnest(list_distinct(regexp_extract_all(lower(text), '\pL+'))) AS term
     FROM review_sentiment_scoring
     WHERE competitor IS NOT NULL
 ),

@@ -14,7 +14,9 @@ arrays AS (
              ELSE json_extract(body, '$.items[*]') END AS items
     FROM answers
 ),
-elements AS (SELECT *, unnest(items) AS item, generate_subscripts(items, 1) - 1 AS item_no FROM arrays)
+elements AS (
+    SELECT *, unnest(items) AS item, generate_subscripts(items, 1) - 1 AS item_no FROM arrays
+)
 SELECT
     response_id,
     item_no,

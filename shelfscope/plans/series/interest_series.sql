@@ -22,7 +22,8 @@ months AS (
     GROUP BY series_id
 ),
 calendar AS (
-    SELECT series_id, period_date FROM points UNION SELECT series_id, last_day(first_day) FROM months
+    SELECT series_id, period_date FROM points
+    UNION SELECT series_id, last_day(first_day) FROM months
 )
 SELECT
     series_id,

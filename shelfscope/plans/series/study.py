@@ -47,6 +47,11 @@ def series_export(spark: SparkSession, input_dir: str, output_dir: str | None =
     return index
 
 
+def exported_series(spark: SparkSession, output_dir: str, file_name: str) -> DataFrame:
+    """The series that an earlier export to `output_dir` holds under a file name."""
+    return series_files.read_series(spark, join_path(output_dir, SERIES_FOLDER), file_name)
+
+
 def trend_study(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Resample, export, test and forecast every requested series; return one row per request.
 

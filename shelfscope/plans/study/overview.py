@@ -7,7 +7,6 @@ from shelfscope.operators.core.frames import union_all
 from shelfscope.operators.core.quantiles import group_quantiles
 from shelfscope.operators.listings.assortment import count_by
 from shelfscope.operators.listings.brands import BrandRules
-from shelfscope.operators.listings.cleaning import unique_listings
 from shelfscope.operators.reviews import reputation
 from shelfscope.operators.series.resampling import observed
 from shelfscope.plans.listings.inputs import DatasetInputs
@@ -19,7 +18,7 @@ from shelfscope.sources.catalog import failed_catalog_calls
 from shelfscope.sources.fx import failed_snapshots
 from shelfscope.sources.review_calls import failed_review_calls
 from shelfscope.sources.store_pages import failed_fetches, price_checks
-from shelfscope.sources.tables import read_table
+from shelfscope.sources.tables import read_for_parsing, read_table
 from shelfscope.storage.scratch import materialize
 
 
@@ -33,7 +32,7 @@ def brand_market_overview(spark: SparkSession, input_dir: str) -> DataFrame:
     requests = read_table(spark, input_dir, "trend_requests")
     sides = run_together(
         spark,
-        lambda: _prices_by_brand(inputs.combined()),
+        lambda: _prices_by_brand(materialize(inputs.kept("brand", "price_kzt"), "listings")),
         lambda: _reviews_by_brand(scored_reviews(spark, input_dir), inputs.brands),
         lambda: _interest_by_brand(read_periods(spark, input_dir), requests, inputs.brands),
     )
@@ -47,18 +46,19 @@ def source_failure_log(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Every landed call that cannot be used, with its reason; `quarantine` adds the raw bodies."""
-    pages = read_table(spark, input_dir, "store_pages")
+    pages = read_for_parsing(spark, input_dir, "store_pages")
+    watched = read_table(spark, input_dir, "watched_products")
     failures = [
         failed_catalog_calls(read_table(spark, input_dir, "catalog_responses")),
         failed_review_calls(read_table(spark, input_dir, "review_responses")),
         failed_snapshots(read_table(spark, input_dir, "fx_snapshots")),
-        failed_fetches(pages, price_checks(pages, read_table(spark, input_dir, "watched_products"))),
+        failed_fetches(pages, price_checks(pages, watched)),
     ]
-    return set_aside(union_all(failures), output_folder(spark, output_dir), "quarantine").drop("body")
+    quarantined = set_aside(union_all(failures), output_folder(spark, output_dir), "quarantine")
+    return quarantined.drop("body")
 
 
-def _prices_by_brand(combined: DataFrame) -> DataFrame:
-    listings = materialize(unique_listings(combined, ["brand", "price_kzt"]), "listings")
+def _prices_by_brand(listings: DataFrame) -> DataFrame:
     medians = group_quantiles(listings, "price_kzt", {"median_price_kzt": 0.5}, by=["brand"])
     return count_by(listings, "brand").join(medians, "brand")
 

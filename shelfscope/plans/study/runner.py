@@ -19,7 +19,7 @@ from shelfscope.plans.series.study import OVERVIEW_FOLDER, trend_study
 from shelfscope.session import run_together
 from shelfscope.sources.tables import check_inputs
 from shelfscope.storage.csv_folders import read_csv
-from shelfscope.storage.files import exists, join_path, publish_text, read_text
+from shelfscope.storage.files import exists, join_path, publish_file, read_text
 
 logger = logging.getLogger(__name__)
 
@@ -42,18 +42,18 @@ class _Job:
     name: str
     run: Callable[[SparkSession, str, str], DataFrame]
     result_folder: str
-    result_is_csv: bool
+    result_format: str
 
 
 # Chains run side by side. Within one, a job reads the result of the job before it.
 _CHAINS = (
     (
-        _Job("listing_dataset_build", listing_dataset_build, DATASET_FOLDER, result_is_csv=True),
-        _Job("market_report", publish_market_report, SUMMARY_FOLDER, result_is_csv=True),
+        _Job("listing_dataset_build", listing_dataset_build, DATASET_FOLDER, "csv"),
+        _Job("market_report", publish_market_report, SUMMARY_FOLDER, "csv"),
     ),
-    (_Job("review_collection", review_collection, REVIEWS_FOLDER, result_is_csv=True),),
-    (_Job("review_sentiment_scoring", review_sentiment_scoring, SCORED_FOLDER, result_is_csv=False),),
-    (_Job("trend_study", trend_study, OVERVIEW_FOLDER, result_is_csv=False),),
+    (_Job("review_collection", review_collection, REVIEWS_FOLDER, "csv"),),
+    (_Job("review_sentiment_scoring", review_sentiment_scoring, SCORED_FOLDER, "parquet"),),
+    (_Job("trend_study", trend_study, OVERVIEW_FOLDER, "parquet"),),
 )
 JOB_NAMES = tuple(job.name for chain in _CHAINS for job in chain)
 
@@ -118,12 +118,12 @@ def _run_and_record(spark: SparkSession, job: _Job, source: str, output_dir: str
     location = join_path(output_dir, job.name, job.result_folder)
     if not exists(spark, location):
         n_rows = 0
-    elif job.result_is_csv:
+    elif job.result_format == "csv":
         n_rows = read_csv(spark, location, schema).count()
     else:
         n_rows = spark.read.schema(schema).parquet(location).count()
     record = {"job": job.name, "status": "done", "n_rows": n_rows, "location": location}
-    publish_text(spark, join_path(output_dir, "manifest"), f"{job.name}.json", json.dumps(record))
+    publish_file(spark, join_path(output_dir, "manifest"), f"{job.name}.json", json.dumps(record))
 
 
 def _record_of(spark: SparkSession, output_dir: str, job_name: str) -> dict | None:

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 # Results never depend on these settings; any session can be passed to the jobs instead.
 _SETTINGS = {
+    "spark.app.name": "shelfscope",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -21,7 +22,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session suited to the jobs; without `master`, `spark-submit` chooses it."""
-    builder = SparkSession.builder.appName("shelfscope").config(map=_SETTINGS | dict(settings or {}))
+    builder = SparkSession.builder.config(map=_SETTINGS | dict(settings or {}))
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

@@ -1,5 +1,7 @@
 """Three product APIs, each with its own JSON layout and prices in US dollars."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,101 +14,102 @@ from shelfscope.functions.json_bodies import (
 from shelfscope.functions.numbers import digit_count
 from shelfscope.functions.text import null_if_empty, or_default, trimmed
 from shelfscope.operators.core.frames import with_computed
-from shelfscope.operators.listings.brands import BrandRules
 from shelfscope.sources.calls import failed_calls, invalid_json, json_answers
 from shelfscope.sources.fx import Rates
-from shelfscope.sources.listing import DEFAULT_CATEGORY, as_listings, branded, display_name
+from shelfscope.sources.listing import DEFAULT_CATEGORY, as_listings
 
 CATEGORY_API, PAGED_API, FLAT_API = "category_api", "paged_api", "flat_api"
 
-_COMMON_FIELDS = "id STRING, title STRING, price VARIANT"
-_CATEGORY_FIELDS = f"{_COMMON_FIELDS}, brand STRING, rating VARIANT, reviews VARIANT"
-_PAGED_FIELDS = f"{_COMMON_FIELDS}, category VARIANT"
-_FLAT_FIELDS = f"{_COMMON_FIELDS}, category STRING, rating STRUCT<rate VARIANT, count STRING>"
-_PRODUCT_ID = ("response_id", "item_no")
-
-
-def listings_from_category_api(
-    responses: DataFrame, rates: Rates, brands: BrandRules | None = None
-) -> DataFrame:
-    """Listings of the API that is asked per category; a missing brand is found in the title."""
-    envelope = json_object("body", f"products ARRAY<STRUCT<{_CATEGORY_FIELDS}>>")
-    products = _priced_products(responses, CATEGORY_API, envelope["products"])
-    return _api_listings(
-        branded(products, brands, "product.title", _PRODUCT_ID),
-        rates,
-        id_prefix="DJS",
-        seller="Category catalog",
-        brand=F.coalesce(null_if_empty(trimmed("product.brand")), "brand"),
-        category=or_default("request_category", DEFAULT_CATEGORY),
-        rating=number_or_decimal_text(F.col("product.rating")),
-        reviews_count=_review_count(F.col("product.reviews")),
-    )
-
-
-def listings_from_paged_api(responses: DataFrame, rates: Rates) -> DataFrame:
-    """Listings of the paged API whose category object is named, or else slugged, electronics."""
-    name, slug = (
-        F.try_variant_get("product.category", f"$.{field}", "string") for field in ("name", "slug")
-    )
-    products = (
-        _priced_products(responses, PAGED_API, json_array("body", _PAGED_FIELDS))
-        .withColumn("category", F.coalesce(null_if_empty(name), slug))
-        .where(F.lower("category") == DEFAULT_CATEGORY)
-    )
-    return _api_listings(products, rates, id_prefix="ESC", seller="Paged catalog", brand=F.lit(""))
-
-
-def listings_from_flat_api(
-    responses: DataFrame, rates: Rates, brands: BrandRules | None = None
-) -> DataFrame:
-    """Listings of the flat API whose category mentions electronics, branded by their title."""
-    products = _priced_products(responses, FLAT_API, json_array("body", _FLAT_FIELDS))
-    electronics = products.where(F.lower("product.category").contains("electronic"))
-    return _api_listings(
-        branded(electronics, brands, "product.title", _PRODUCT_ID),
-        rates,
-        id_prefix="FSA",
-        seller="Flat catalog",
-        category=F.lit(DEFAULT_CATEGORY),
-        rating=number_or_decimal_text(F.col("product.rating.rate")),
-        reviews_count=digit_count("product.rating.count"),
-    )
+_PRODUCT_FIELDS = """id STRING, title STRING, price VARIANT, brand STRING, category VARIANT,
+    rating VARIANT, reviews VARIANT"""
 
 
-def failed_catalog_calls(responses: DataFrame) -> DataFrame:
-    """The responses that timed out, came with an error status or are not valid JSON."""
-    return failed_calls(responses, "catalog_responses", "response_id", "fetched_at", invalid_json())
+def listings_from_catalog(responses: DataFrame, rates: Rates, apis: Sequence[str]) -> DataFrame:
+    """One listing per positively priced electronics product that one of `apis` returned.
 
-
-def _priced_products(responses: DataFrame, api: str, products: Column) -> DataFrame:
-    exploded = json_answers(responses.where(F.col("api") == api)).select(
-        "*", F.posexplode(products).alias("item_no", "product")
+    The responses are read once, however many APIs are asked for.
+    """
+    api = F.col("api")
+    envelope = json_object("body", f"products ARRAY<STRUCT<{_PRODUCT_FIELDS}>>")
+    bare_array = json_array("body", _PRODUCT_FIELDS)
+    array = F.when(api == CATEGORY_API, envelope["products"]).otherwise(bare_array)
+    products = json_answers(responses.where(api.isin(*apis))).select(
+        "*", F.posexplode(array).alias("item_no", "product")
+    )
+    listed = (
+        with_computed(products, price_original=number_or_decimal_text(F.col("product.price")))
+        .withColumns(_columns_by_api(apis) | {"title": F.col("product.title")})
+        .where("price_original > 0 AND is_electronics")
     )
-    priced = with_computed(exploded, price_original=number_or_decimal_text(F.col("product.price")))
-    return priced.where("price_original > 0")
-
-
-def _api_listings(
-    products: DataFrame, rates: Rates, id_prefix: str, seller: str, **columns: Column
-) -> DataFrame:
-    number = or_default("product.id")
     return as_listings(
-        products,
+        listed,
         rates.kzt_per_usd,
         source="api",
         origin_id="response_id",
-        product_id=F.concat(F.lit(f"{id_prefix}-"), number),
-        product_name=display_name("product.title"),
+        product_id="concat(id_prefix, '-', coalesce(product.id, ''))",
         currency_original="'USD'",
-        seller_name=F.lit(seller),
-        product_url=F.concat("endpoint", F.lit("/"), number),
+        product_url="concat(endpoint, '/', coalesce(product.id, ''))",
         scraped_at="fetched_at",
-        **columns,
     )
 
 
-def _review_count(reviews: Column) -> Column:
-    kind = variant_kind(reviews)
-    listed = F.size(reviews.cast("ARRAY<VARIANT>"))
-    return F.when(kind == "ARRAY", listed).when(kind != "OBJECT", digit_count(reviews.cast("string")))
+def failed_catalog_calls(responses: DataFrame) -> DataFrame:
+    """The responses that timed out, came with an error status or are not valid JSON."""
+    return failed_calls(responses, "catalog_responses", "response_id", "fetched_at", invalid_json())
+
+
+def _category_api_columns() -> dict[str, Column]:
+    """This API is asked per category, and names some products' brands."""
+    reviews = F.col("product.reviews")
+    kind, n_listed = variant_kind(reviews), F.size(reviews.cast("ARRAY<VARIANT>"))
+    n_stated = F.when(kind != "OBJECT", digit_count(reviews.cast("string")))
+    return {
+        "id_prefix": F.lit("DJS"),
+        "seller_name": F.lit("Category catalog"),
+        "brand": trimmed(or_default("product.brand")),
+        "is_electronics": F.lit(True),
+        "category": or_default("request_category", DEFAULT_CATEGORY),
+        "rating": number_or_decimal_text(F.col("product.rating")),
+        "reviews_count": F.when(kind == "ARRAY", n_listed).otherwise(n_stated),
+    }
+
+
+def _paged_api_columns() -> dict[str, Column]:
+    """This API has all kinds of goods; a category object's name, or else its slug, tells which."""
+    name, slug = (F.try_variant_get("product.category", p, "string") for p in ("$.name", "$.slug"))
+    category = F.coalesce(null_if_empty(name), slug)
+    return {
+        "id_prefix": F.lit("ESC"),
+        "seller_name": F.lit("Paged catalog"),
+        "brand": F.lit(""),
+        "is_electronics": F.lower(category) == DEFAULT_CATEGORY,
+        "category": category,
+    }
+
+
+def _flat_api_columns() -> dict[str, Column]:
+    """This API has all kinds of goods with a free-text category, and nests ratings with counts."""
+    return {
+        "id_prefix": F.lit("FSA"),
+        "seller_name": F.lit("Flat catalog"),
+        "brand": F.lit(""),
+        "is_electronics": F.lower(F.col("product.category").cast("string")).contains("electronic"),
+        "category": F.lit(DEFAULT_CATEGORY),
+        "rating": number_or_decimal_text(F.try_variant_get("product.rating", "$.rate", "variant")),
+        "reviews_count": digit_count(F.try_variant_get("product.rating", "$.count", "string")),
+    }
+
+
+def _columns_by_api(apis: Sequence[str]) -> dict[str, Column]:
+    """Each column as a row's own API defines it, and null if that API has no such field."""
+    readers = {
+        CATEGORY_API: _category_api_columns,
+        PAGED_API: _paged_api_columns,
+        FLAT_API: _flat_api_columns,
+    }
+    branches: dict[str, list[Column]] = {}
+    for api in apis:
+        is_own = F.col("api") == api
+        for name, column in readers[api]().items():
+            branches.setdefault(name, []).append(F.when(is_own, column))
+    return {name: F.coalesce(*choices) for name, choices in branches.items()}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.prices import SEGMENTS
 from shelfscope.sources.listing import LISTING_SCHEMA
 from shelfscope.storage.csv_folders import read_csv
-from shelfscope.storage.files import require_path
+from shelfscope.storage.files import require_finished
 
 DATASET_SCHEMA = f"{LISTING_SCHEMA}, price_outlier_iqr BOOLEAN, price_segment STRING"
 # What reports assume where a cell of the dataset is empty.
@@ -22,7 +22,7 @@ REPORT_DEFAULTS = {
 
 def read_dataset_csv(spark: SparkSession, path: str) -> DataFrame:
     """Load the dataset from CSV with its types, and with defaults in empty cells."""
-    require_path(spark, path, "price dataset")
+    require_finished(spark, path, "price dataset")
     return read_csv(spark, path, DATASET_SCHEMA).fillna(REPORT_DEFAULTS)
 
 
@@ -47,7 +47,7 @@ def read_slice(
 
     Only the folder of `segment` is read, and the other filters reach the Parquet scan.
     """
-    require_path(spark, path, "price dataset by segment")
+    require_finished(spark, path, "price dataset by segment")
     conditions = [
         (segment, F.col("price_segment") == segment),
         (outlier, F.col("price_outlier_iqr") == outlier),

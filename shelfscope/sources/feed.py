@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from shelfscope.functions.numbers import digit_count, plain_decimal, price_amount
 from shelfscope.functions.prices import in_tenge
 from shelfscope.functions.text import null_if_empty, or_default, stable_id, trimmed
-from shelfscope.operators.core.frames import with_computed
-from shelfscope.operators.listings.brands import BrandRules
+from shelfscope.operators.core.frames import conformed, with_computed
 from shelfscope.sources.fx import Rates
-from shelfscope.sources.listing import DEFAULT_CATEGORY, as_listings, branded, display_name
-from shelfscope.sources.tables import SCHEMAS, in_declared_layout, require_columns
+from shelfscope.sources.listing import DEFAULT_CATEGORY, as_listings
+from shelfscope.sources.tables import SCHEMAS, require_columns
 from shelfscope.storage.csv_folders import read_csv_by_header, without_missing_markers
 from shelfscope.storage.files import require_path
 
+FEED_SOURCE = "feed_csv"
+
 
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the feed from CSV files, keeping every cell as written except missing-value markers.
@@ -27,7 +28,7 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     lines = read_csv_by_header(spark, path, SCHEMAS["listing_feed"])
     require_columns(lines, ["name"], f"marketplace feed {path}")
     file_time = {"scraped_at": "_metadata.file_modification_time"}
-    return without_missing_markers(in_declared_layout(lines, "listing_feed", file_time))
+    return without_missing_markers(conformed(lines, SCHEMAS["listing_feed"], file_time))
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
@@ -68,19 +69,15 @@ def sightings(feed: DataFrame) -> DataFrame:
     return priced.withColumns({"product_id": stable_id("CSV", identity), "category": _category()})
 
 
-def listings_from_feed(
-    feed: DataFrame, rates: Rates, brands: BrandRules | None = None, extras: Sequence[str] = ()
-) -> DataFrame:
-    """One canonical listing per priced line, followed by the `extras` among its parsed columns."""
-    lines = sightings(feed).withColumnRenamed("price_inr", "price_original")
+def listings_from_feed(feed: DataFrame, rates: Rates, extras: Sequence[str] = ()) -> DataFrame:
+    """One unbranded listing per priced line, followed by the `extras` among its parsed columns."""
     return as_listings(
-        branded(lines, brands, "name", row_id=["row_id"]),
+        sightings(feed).selectExpr("*", "name AS title", "price_inr AS price_original"),
         rates.kzt_per_inr,
         extras,
-        source="'feed_csv'",
+        source=F.lit(FEED_SOURCE),
         origin_id="row_id",
         item_no="0",
-        product_name=display_name("name"),
         old_price_kzt=in_tenge(F.col("old_price_inr"), rates.kzt_per_inr),
         currency_original="'INR'",
         seller_name="'Marketplace feed'",

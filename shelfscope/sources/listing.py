@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.prices import in_tenge
-from shelfscope.functions.text import or_default
-from shelfscope.operators.listings.brands import BrandRules
+from shelfscope.operators.core.frames import conformed
 
 MAX_NAME_LENGTH = 500
 DEFAULT_CATEGORY = "electronics"
@@ -38,33 +37,28 @@ LISTING_COLUMNS = tuple(LISTING_TYPES)
 LISTING_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in LISTING_TYPES.items())
 LISTING_ID = ("source", "origin_id", "item_no")
 
+_DEFAULTS = {
+    "product_name": f"left(coalesce(title, ''), {MAX_NAME_LENGTH})",
+    "brand": "''",
+    "currency": "'KZT'",
+    "condition": "'new'",
+}
+
 
 def as_listings(
     rows: DataFrame, kzt_per_unit: float, extras: Sequence[str] = (), **columns: Column | str
 ) -> DataFrame:
     """Project a source's rows onto the canonical listing, priced in tenge.
 
-    Each canonical column is taken from `columns`, as a column or an SQL expression, else from the
-    column of that name in `rows`, else it is null. `price_kzt` is converted from `price_original`,
-    which `rows` must have. The columns named in `extras` are carried along at the end.
+    `rows` must have the `price_original` to convert and the product's `title`. The canonical
+    columns that it lacks come from `columns`, each a column or an SQL expression. Where neither has
+    one, `brand` is empty and any other is null.
+
+    `product_name` is only the start of the title, so the whole `title` is carried along for brand
+    recognition, followed by the columns named in `extras`.
     """
     computed = {name: value for name, value in columns.items() if isinstance(value, Column)}
     computed["price_kzt"] = in_tenge(F.col("price_original"), kzt_per_unit)
-    origin = {name: name for name in rows.columns} | columns | {name: name for name in computed}
-    origin |= {"currency": "'KZT'", "condition": "'new'"}
-    return rows.withColumns(computed).selectExpr(
-        *(f"CAST({origin.get(name, 'NULL')} AS {to}) AS {name}" for name, to in LISTING_TYPES.items()),
-        *extras,
-    )
-
-
-def branded(
-    rows: DataFrame, brands: BrandRules | None, title: str, row_id: Sequence[str]
-) -> DataFrame:
-    """Add the `brand` that the rules find in the title; without rules every brand is empty."""
-    return brands.with_brand(rows, title, row_id) if brands else rows.withColumn("brand", F.lit(""))
-
-
-def display_name(title: Column | str) -> Column:
-    """A title as the dataset shows it; brands and identifiers are made from the whole title."""
-    return F.substring(or_default(title), 1, MAX_NAME_LENGTH)
+    expressions = {name: value for name, value in columns.items() if isinstance(value, str)}
+    complete = rows.withColumns(computed)
+    return conformed(complete, LISTING_SCHEMA, _DEFAULTS | expressions, ["title", *extras])

@@ -1,11 +1,13 @@
 """Three review services, each with its own JSON layout, brought into one review table."""
 
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.json_bodies import json_object, number_or_decimal_text, variant_number
 from shelfscope.functions.text import null_if_empty, trimmed
-from shelfscope.operators.core.frames import union_all
 from shelfscope.sources.calls import failed_calls, invalid_json, json_answers
 
 # `item_no` is a review's position in its response, skipped elements counted.
@@ -14,80 +16,85 @@ COLLECTED_REVIEW_SCHEMA = """
     response_id BIGINT, item_no BIGINT, source STRING, competitor STRING, rating DOUBLE,
     text STRING, created_at STRING, url STRING, collected_at TIMESTAMP"""
 
-_DIRECTORY_ITEMS = """items ARRAY<STRUCT<
-    text STRING, rating VARIANT, date_created STRING, created_at STRING, url STRING>>"""
-_DIRECTORY_BODY = f"result STRUCT<{_DIRECTORY_ITEMS}>, {_DIRECTORY_ITEMS}"
-_MAPS_BODY = """result STRUCT<url STRING, reviews ARRAY<STRUCT<
-    text STRING, rating VARIANT, time VARIANT, relative_time_description STRING>>>"""
-_SOCIAL_BODY = "data ARRAY<STRUCT<text STRING, created_at STRING>>"
 
+class _Service(NamedTuple):
+    body_fields: str
+    reviews_of: Callable[[Column], Column]
 
-def reviews_from_directory(responses: DataFrame) -> DataFrame:
-    """Reviews of the business directory: those under `result` or, if none, the top-level ones."""
-    nested = F.col("payload.result.items")
-    items = F.when(F.size(nested) > 0, nested).otherwise(F.col("payload.items"))
-    return _as_reviews(
-        _items(responses, "directory", _DIRECTORY_BODY, items),
-        rating=number_or_decimal_text(F.col("item.rating")),
-        created_at=F.coalesce(null_if_empty("item.date_created"), "item.created_at"),
-        url=F.col("item.url"),
-    )
 
+def _directory_reviews(body: Column) -> Column:
+    """The business directory puts its items under `result` or, if none are there, at the top."""
 
-def reviews_from_maps(responses: DataFrame) -> DataFrame:
-    """Reviews of the map service; each gets its place's link, and a phrase if it has no time."""
-    time = F.col("item.time")
-    known_time = F.when(~variant_number(time).eqNullSafe(0), null_if_empty(time.cast("string")))
-    return _as_reviews(
-        _items(responses, "maps", _MAPS_BODY, F.col("payload.result.reviews")),
-        rating=number_or_decimal_text(F.col("item.rating")),
-        created_at=F.coalesce(known_time, "item.relative_time_description"),
-        url=F.col("payload.result.url"),
-    )
+    def review(item: Column) -> Column:
+        created_at = F.coalesce(null_if_empty(item.date_created), item.created_at)
+        return _review(item.text, created_at, number_or_decimal_text(item.rating), item.url)
 
+    nested = body["result"]["items"]
+    return F.transform(F.when(F.size(nested) > 0, nested).otherwise(body["items"]), review)
 
-def reviews_from_social(responses: DataFrame) -> DataFrame:
-    """Posts found by social search, as reviews without a rating or a link."""
-    return _as_reviews(
-        _items(responses, "social", _SOCIAL_BODY, F.col("payload.data")),
-        rating=F.lit(None).cast("double"),
-        created_at=F.col("item.created_at"),
-        url=F.lit(None).cast("string"),
-    )
 
+def _maps_reviews(body: Column) -> Column:
+    """The map service has a link only for the place, and for some reviews a phrase but no time."""
 
-def collected_reviews(responses: DataFrame) -> DataFrame:
-    """The reviews of all three services; one that several responses hold appears each time."""
-    readers = (reviews_from_directory, reviews_from_maps, reviews_from_social)
-    return union_all(read(responses) for read in readers)
+    def review(item: Column) -> Column:
+        time = F.when(~variant_number(item.time).eqNullSafe(0), item.time.cast("string"))
+        created_at = F.coalesce(null_if_empty(time), item.relative_time_description)
+        return _review(item.text, created_at, number_or_decimal_text(item.rating), body.result.url)
 
+    return F.transform(body.result.reviews, review)
 
-def failed_review_calls(responses: DataFrame) -> DataFrame:
-    """The responses that timed out, came with an error status or are not valid JSON, each once."""
-    failures = failed_calls(
-        responses, "review_responses", "response_id", "collected_at", invalid_json()
-    )
-    return failures.dropDuplicates(["call_id"])
 
+def _social_reviews(body: Column) -> Column:
+    """Posts found by social search have neither a rating nor a link."""
+    return F.transform(body.data, lambda post: _review(post.text, post.created_at))
 
-def _items(responses: DataFrame, source: str, body_fields: str, items: Column) -> DataFrame:
-    answers = json_answers(responses.where(F.col("source") == source))
+
+def _review(
+    text: Column, created_at: Column, rating: Column | None = None, url: Column | None = None
+) -> Column:
+    fields = F.struct(F.lit(rating), trimmed(text), created_at, F.lit(url))
+    return fields.cast("STRUCT<rating DOUBLE, text STRING, created_at STRING, url STRING>")
+
+
+_DIRECTORY_ITEMS = """items ARRAY<STRUCT<
+    text STRING, rating VARIANT, date_created STRING, created_at STRING, url STRING>>"""
+_DIRECTORY_BODY = f"result STRUCT<{_DIRECTORY_ITEMS}>, {_DIRECTORY_ITEMS}"
+_MAPS_BODY = """result STRUCT<url STRING, reviews ARRAY<STRUCT<
+    text STRING, rating VARIANT, time VARIANT, relative_time_description STRING>>>"""
+_SOCIAL_BODY = "data ARRAY<STRUCT<text STRING, created_at STRING>>"
+_SERVICES = {
+    "directory": _Service(_DIRECTORY_BODY, _directory_reviews),
+    "maps": _Service(_MAPS_BODY, _maps_reviews),
+    "social": _Service(_SOCIAL_BODY, _social_reviews),
+}
+
+
+def collected_reviews(responses: DataFrame, sources: Iterable[str] = tuple(_SERVICES)) -> DataFrame:
+    """The reviews with a text that `sources` returned, in one pass over the responses.
+
+    A response that was delivered twice counts once; a review that several responses hold appears
+    each time.
+    """
+    source, services = F.col("source"), {name: _SERVICES[name] for name in sources}
+    bodies = {
+        name: F.when(source == name, json_object("body", service.body_fields))
+        for name, service in services.items()
+    }
+    reviews = F.coalesce(*(service.reviews_of(F.col(name)) for name, service in services.items()))
     return (
-        answers.dropDuplicates(["response_id"])
-        .withColumn("payload", json_object("body", body_fields))
-        .select("*", F.posexplode_outer(items).alias("item_no", "item"))
+        json_answers(responses.where(source.isin(*services)))
+        .dropDuplicates(["response_id"])
+        .withColumns(bodies)
+        .select("*", F.posexplode(reviews).alias("position", "review"))
+        .where("review.text != ''")
+        .withColumn("item_no", F.col("position").cast("long"))
+        .select(*COLLECTED_REVIEW_ID, "source", "competitor", "review.*", "collected_at")
     )
 
 
-def _as_reviews(items: DataFrame, rating: Column, created_at: Column, url: Column) -> DataFrame:
-    return items.select(
-        "response_id",
-        F.col("item_no").cast("long"),
-        "source",
-        "competitor",
-        rating.alias("rating"),
-        trimmed("item.text").alias("text"),
-        created_at.alias("created_at"),
-        url.alias("url"),
-        "collected_at",
-    ).where(F.col("text") != "")
+def failed_review_calls(responses: DataFrame) -> DataFrame:
+    """The responses that timed out, came with an error status or are not valid JSON, each once."""
+    failures = failed_calls(
+        responses, "review_responses", "response_id", "collected_at", invalid_json()
+    )
+    return failures.dropDuplicates(["call_id"])

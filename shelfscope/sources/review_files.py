@@ -7,15 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.functions.numbers import plain_decimal
 from shelfscope.functions.text import has_content
-from shelfscope.operators.core.frames import union_all
+from shelfscope.operators.core.frames import conformed, union_all
 from shelfscope.session import run_together
-from shelfscope.sources.tables import (
-    SCHEMAS,
-    in_declared_layout,
-    on_all_cores,
-    require_columns,
-    table_path,
-)
+from shelfscope.sources.tables import SCHEMAS, on_all_cores, require_columns, table_path
 from shelfscope.storage.csv_folders import read_csv_by_header, without_missing_markers
 from shelfscope.storage.files import require_path
 
@@ -42,7 +36,7 @@ def complete_reviews(reviews: DataFrame, origin: str = "the review table") -> Da
     other null, while a null inside a present column stays null.
     """
     require_columns(reviews, ["text"], origin)
-    with_text = in_declared_layout(reviews, "raw_reviews", _DEFAULTS).where(has_content("text"))
+    with_text = conformed(reviews, SCHEMAS["raw_reviews"], _DEFAULTS).where(has_content("text"))
     return with_text.withColumn("rating", plain_decimal("rating"))
 
 

@@ -1,7 +1,7 @@
 """Resampled series as CSV, each under a file name made from its term and region.
 
-A file per series would be millions of tiny files. So the name is a column, and the rows lie in one
-of a fixed number of shard folders chosen by the name's hash: fetching a name reads one shard.
+A file per series would be millions of tiny files. So the name is a column, and the rows lie in the
+folder `shards=<how many>/shard=<hash of the name>`: fetching a name reads one shard.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +14,10 @@ from shelfscope.storage.csv_folders import read_csv, write_csv
 from shelfscope.storage.files import exists, require_path
 from shelfscope.storage.scratch import materialize
 
-NAME_SHARDS = 16
 WORLDWIDE = "WW"
+SERIES_PER_SHARD = 100
+MAX_SHARDS = 4_096
+_FOLDER_COLUMNS = ("shards", "shard")
 
 
 def with_file_names(requests: DataFrame) -> DataFrame:
@@ -38,23 +40,29 @@ def export_series(series: DataFrame, named_requests: DataFrame, path: str) -> No
     """
     spark = series.sparkSession
     rows = series.join(named_requests, "series_id").select("file_name", *SERIES_COLUMNS)
+    n_series = named_requests.count()
     if exists(spark, path):
         others = read_series(spark, path).join(named_requests, "series_id", "left_anti")
         rows = materialize(rows.unionByName(others), "series-export")
-    sharded = rows.withColumn("shard", _shard(F.col("file_name"))).hint("rebalance", "shard")
-    in_order = sharded.sortWithinPartitions("shard", "file_name", "series_id", "period_date")
-    write_csv(in_order, path, partition_by=["shard"])
+        n_series = rows.select("series_id").distinct().count()
+    sharded = (
+        rows.withColumn("shards", F.lit(min(n_series // SERIES_PER_SHARD + 1, MAX_SHARDS)))
+        .withColumn("shard", _shard_of(F.col("file_name")))
+        .hint("rebalance", "shard")
+        .sortWithinPartitions(*_FOLDER_COLUMNS, "file_name", "series_id", "period_date")
+    )
+    write_csv(sharded, path, partition_by=_FOLDER_COLUMNS)
 
 
 def read_series(spark: SparkSession, path: str, file_name: str | None = None) -> DataFrame:
     """The exported rows under `file_name`, or all of them."""
     require_path(spark, path, "series export")
-    rows = read_csv(spark, path, f"file_name STRING, {SERIES_SCHEMA}, shard INT")
+    rows = read_csv(spark, path, f"file_name STRING, {SERIES_SCHEMA}, shards INT, shard INT")
     if file_name is not None:
         wanted = F.lit(file_name)
-        rows = rows.where((F.col("shard") == _shard(wanted)) & (F.col("file_name") == wanted))
-    return rows.drop("shard")
+        rows = rows.where((F.col("shard") == _shard_of(wanted)) & (F.col("file_name") == wanted))
+    return rows.drop(*_FOLDER_COLUMNS)
 
 
-def _shard(file_name: Column) -> Column:
-    return F.pmod(F.hash(file_name), NAME_SHARDS)
+def _shard_of(file_name: Column) -> Column:
+    return F.pmod(F.hash(file_name), "shards")

@@ -13,6 +13,7 @@ from shelfscope.sources.listing import as_listings
 
 # Pages are large, so a much-fetched one is spread more thinly than other hot keys.
 _PAGES_PER_SLICE = 1_000
+_NOT_FOUND = "price_not_found"
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def price_checks(pages: DataFrame, watched: DataFrame) -> DataFrame:
 def listings_from_price_checks(checks: DataFrame, rates: Rates) -> DataFrame:
     """One canonical listing per check that found a price; store prices are in US dollars."""
     return as_listings(
-        checks.where("price_found"),
+        checks.where("price_found").withColumn("title", F.col("product_name")),
         rates.kzt_per_usd,
         origin_id="fetch_id",
         item_no="watch_id",
@@ -63,8 +64,33 @@ def failed_fetches(pages: DataFrame, checks: DataFrame) -> DataFrame:
     """The fetches that failed, or lack the price of a product watched there (`price_not_found`)."""
     priceless = (
         missing_prices(checks)
-        .select("fetch_id", F.lit("price_not_found").alias("problem"))
+        .select("fetch_id", F.lit(_NOT_FOUND).alias("problem"))
         .distinct()
     )
     marked = pages.join(priceless, "fetch_id", "left")
     return failed_calls(marked, "store_pages", "fetch_id", "fetched_at", F.col("problem"), "html")
+
+
+def watch_coverage(pages: DataFrame, watched: DataFrame) -> DataFrame:
+    """Per watched product: its successful fetches, those that showed a price, and the last price.
+
+    `status` describes the latest successful fetch: `priced`, `price_not_found` or `never_fetched`.
+    """
+    order = F.struct("fetched_at", "fetch_id")
+    order_if_priced = F.when(F.col("price_found"), order)
+    checked = (
+        price_checks(pages, watched)
+        .groupBy("watch_id")
+        .agg(
+            F.count("*").alias("n_fetches"),
+            F.count_if("price_found").alias("n_priced"),
+            F.max_by("price_original", order_if_priced).alias("last_price"),
+            F.max(order_if_priced)["fetched_at"].alias("last_priced_at"),
+            F.when(F.max_by("price_found", order), "priced").otherwise(_NOT_FOUND).alias("status"),
+        )
+    )
+    return (
+        watched.select("watch_id", "product_name", "url")
+        .join(checked, "watch_id", "left")
+        .fillna({"n_fetches": 0, "n_priced": 0, "status": "never_fetched"})
+    )

@@ -1,6 +1,6 @@
 """The landed input tables: `<name>.parquet`, a file or a folder, inside one input folder."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfscope.errors import MissingColumnError
+from shelfscope.operators.core.frames import conformed
 from shelfscope.session import run_together
-from shelfscope.storage.files import exists, join_path, require_path
+from shelfscope.storage.files import exists, join_path, require_path, total_size
 
 SCHEMAS = {
     "listing_feed": """
@@ -40,6 +41,8 @@ SCHEMAS = {
         series_id BIGINT, point_date DATE, interest INT, is_partial BOOLEAN,
         fetched_at TIMESTAMP""",
 }
+# Less compressed input than this is parsed sooner than another task could be started for it.
+_MIN_BYTES_PER_TASK = 256 * 1024
 
 
 def table_path(input_dir: str, name: str) -> str:
@@ -65,31 +68,16 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     Parsing text costs far more than moving it. A large input has plenty of splits and is
     returned as it is.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if 2 * splits > cores:
         return scan
-    return scan.repartition(cores, scan.columns[0])
-
-
-def in_declared_layout(
-    frame: DataFrame, name: str, defaults: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Give a frame the columns and types of the input table `name`.
-
-    A column that the frame lacks takes its SQL expression in `defaults`, or else null.
-    """
-    origin = dict(defaults or {}) | {column: column for column in frame.columns}
-    return frame.selectExpr(
-        *(
-            f"CAST({origin.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in StructType.fromDDL(SCHEMAS[name])
-        )
-    )
+    tasks = min(cores, total_size(scan.sparkSession, scan.inputFiles()) // _MIN_BYTES_PER_TASK)
+    return scan.repartition(tasks, scan.columns[0]) if tasks >= 2 * splits > 0 else scan
 
 
 def append_to_table(rows: DataFrame, input_dir: str, name: str) -> DataFrame:
     """Add rows to an input table that is a folder or does not exist yet, and return the table."""
-    in_declared_layout(rows, name).write.mode("append").parquet(table_path(input_dir, name))
+    conformed(rows, SCHEMAS[name], {}).write.mode("append").parquet(table_path(input_dir, name))
     return read_table(rows.sparkSession, input_dir, name)
 
 

@@ -29,7 +29,10 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WRITING = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "maxRecordsPerFile": ROWS_PER_FILE}
+_WRITING = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "maxRecordsPerFile": ROWS_PER_FILE,
+}
 _READING = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
 

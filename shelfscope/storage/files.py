@@ -1,6 +1,8 @@
 """Small files and folders on any file system that Spark can read: local, HDFS or object store."""
 
 import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -25,6 +27,13 @@ def require_path(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInputError(f"{what} not found at {path}")
 
 
+def require_finished(spark: SparkSession, path: str, what: str) -> None:
+    """Like `require_path`, but also fail if Spark is still writing there, or died doing so."""
+    require_path(spark, path, what)
+    if exists(spark, join_path(path, "_temporary")):
+        raise MissingInputError(f"{what} at {path} is only partly written")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder does not exist."""
     file_system, target = _resolve(spark, folder)
@@ -34,6 +43,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def total_size(spark: SparkSession, paths: Iterable[str]) -> int:
+    """The bytes in some files, given as URIs like those of `DataFrame.inputFiles`."""
+    resolved = (_resolve(spark, unquote(path)) for path in paths)
+    return sum(file_system.getFileStatus(target).getLen() for file_system, target in resolved)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, target = _resolve(spark, path)
@@ -44,13 +59,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Create a small UTF-8 file that readers see whole or not at all; it must not exist yet."""
+def publish_file(spark: SparkSession, folder: str, name: str, content: str | bytes) -> None:
+    """Create a small file that readers see whole or not at all; it must not exist yet."""
     file_system, target = _resolve(spark, join_path(folder, name))
     _, draft = _resolve(spark, join_path(folder, f"_draft-{uuid.uuid4().hex}"))
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
     if file_system.exists(target) or not file_system.rename(draft, target):

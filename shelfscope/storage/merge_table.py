@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.storage.files import OwnFolder, join_path, list_names, publish_text, read_text
+from shelfscope.storage.files import OwnFolder, join_path, list_names, publish_file, read_text
 
 
 @dataclass(frozen=True)
@@ -101,7 +101,7 @@ class MergeTable:
     def _publish(self, parts: dict[str, int], positions: dict[str, int]) -> None:
         commit = _Commit(self._commit.number + 1, parts, positions)
         content = json.dumps(asdict(commit), indent=2)
-        publish_text(self._spark, self._commits_folder, f"{commit.number:012d}.json", content)
+        publish_file(self._spark, self._commits_folder, f"{commit.number:012d}.json", content)
         self._commit = commit
 
     def _remove_own_replaced_parts(self) -> None:

@@ -22,7 +22,7 @@ from shelfscope.sources.listing import LISTING_SCHEMA
 from shelfscope.storage.files import join_path
 from shelfscope.storage.merge_table import MergeTable
 from shelfscope.storage.scratch import store
-from shelfscope.streaming.runtime import STREAM_LOAD, StreamSetup, newest_per_key
+from shelfscope.streaming.runtime import STREAM_LOAD, StreamSetup
 
 _DAY_AND_SEGMENT = ("scrape_date", "price_segment")
 _DAILY_SCHEMA = """
@@ -42,10 +42,12 @@ def start_listing_dedup(
     table = _listing_table(spark, setup.output_dir)
 
     def on_batch(feed: DataFrame, batch_no: int) -> None:
+        listings = listings_from_feed(feed, rates, extras=feed.drop("scraped_at").columns)
+        rejected_folder = setup.batch_folder("rejected_lines", batch_no)
         run_together(
             spark,
-            lambda: table.merge(listings_from_feed(feed, rates, brands), STREAM_LOAD, batch_no),
-            lambda: store(_unusable(feed, rates), setup.batch_folder("rejected_lines", batch_no)),
+            lambda: table.merge(brands.fill_in(listings), STREAM_LOAD, batch_no),
+            lambda: store(_unusable(feed, listings), rejected_folder),
         )
 
     return setup.start(setup.read(spark, "listing_feed"), on_batch)
@@ -56,7 +58,9 @@ def read_unique_listings(spark: SparkSession, output_dir: str) -> DataFrame:
     return with_segment(_listing_table(spark, output_dir).read())
 
 
-def start_daily_segment_mix(spark: SparkSession, setup: StreamSetup, rates: Rates) -> StreamingQuery:
+def start_daily_segment_mix(
+    spark: SparkSession, setup: StreamSetup, rates: Rates
+) -> StreamingQuery:
     """Keep the number and prices of valid sightings per UTC day and segment in `daily_segments`."""
     table = _daily_table(spark, setup.output_dir)
     sightings = listings_from_feed(setup.read(spark, "listing_feed"), rates).where(is_valid())
@@ -88,18 +92,24 @@ def read_daily_segment_mix(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _listing_table(spark: SparkSession, output_dir: str) -> MergeTable:
-    path = join_path(output_dir, "listings")
-    return MergeTable(spark, path, LISTING_SCHEMA, lambda rows: unique_listings(combine_sources(rows)))
+    return MergeTable(spark, join_path(output_dir, "listings"), LISTING_SCHEMA, _first_sightings)
+
+
+def _first_sightings(listings: DataFrame) -> DataFrame:
+    return unique_listings(combine_sources(listings))
 
 
 def _daily_table(spark: SparkSession, output_dir: str) -> MergeTable:
-    path = join_path(output_dir, "daily_segments")
-    return MergeTable(spark, path, _DAILY_SCHEMA, lambda days: newest_per_key(days, *_DAY_AND_SEGMENT))
+    return MergeTable(spark, join_path(output_dir, "daily_segments"), _DAILY_SCHEMA, _newest_days)
+
+
+def _newest_days(days: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct(*days.columns), "batch_no")
+    return days.groupBy(*_DAY_AND_SEGMENT).agg(newest.alias("newest")).select("newest.*")
 
 
-def _unusable(feed: DataFrame, rates: Rates) -> DataFrame:
-    raw_columns = feed.drop("scraped_at").columns
-    invalid = listings_from_feed(feed, rates, extras=raw_columns).where(~is_valid())
+def _unusable(feed: DataFrame, listings: DataFrame) -> DataFrame:
+    invalid = listings.where(~is_valid())
     as_landed = invalid.select(*feed.columns, F.lit("invalid_listing").alias("status"))
     return rejected_lines(feed).unionByName(as_landed)
 

@@ -56,10 +56,12 @@ def start_competitor_sentiment(
     months = _month_table(spark, setup.output_dir)
 
     def on_batch(reviews: DataFrame, batch_no: int) -> None:
-        scored = store(score_reviews(reviews, model), setup.batch_folder("scored_reviews", batch_no))
+        folder = setup.batch_folder("scored_reviews", batch_no)
+        scored = store(score_reviews(reviews, model), folder)
         months.merge(reputation.tally(scored, *_COMPETITOR_MONTH), STREAM_LOAD, batch_no)
 
-    return setup.start(prepare_reviews(complete_reviews(setup.read(spark, "raw_reviews"))), on_batch)
+    arriving = complete_reviews(setup.read(spark, "raw_reviews"))
+    return setup.start(prepare_reviews(arriving), on_batch)
 
 
 def read_competitor_sentiment(spark: SparkSession, output_dir: str) -> DataFrame:

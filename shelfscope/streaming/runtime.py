@@ -4,7 +4,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfscope.sources.tables import SCHEMAS
@@ -49,10 +48,3 @@ class StreamSetup:
     def batch_folder(self, name: str, batch_no: int) -> str:
         """A batch's own partition of the table `name`, which a replay simply overwrites."""
         return join_path(self.output_dir, name, f"batch_no={batch_no}")
-
-
-def newest_per_key(rows: DataFrame, *keys: str) -> DataFrame:
-    """Per key the row with the highest `batch_no`, which makes merging a batch an upsert."""
-    values = [name for name in rows.columns if name not in keys]
-    newest = F.max_by(F.struct(*values), "batch_no").alias("newest")
-    return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")

@@ -4,16 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfscope.operators.series.resampling import (
-    POINT_SCHEMA,
-    SERIES_COLUMNS,
-    SERIES_SCHEMA,
-    latest_points,
-    regular_series,
-)
+from shelfscope.operators.series import resampling
 from shelfscope.storage.files import join_path
 from shelfscope.storage.merge_table import MergeTable
-from shelfscope.streaming.runtime import STREAM_LOAD, StreamSetup, newest_per_key
+from shelfscope.streaming.runtime import STREAM_LOAD, StreamSetup
+
+_PERIOD_SCHEMA = f"""{resampling.SERIES_SCHEMA}, freq STRING,
+    points ARRAY<STRUCT<point_date DATE, fetched_at TIMESTAMP, interest INT>>"""
+_POINT_FIELDS = ("point_date", "fetched_at", "interest")
 
 
 def start_interest_series(
@@ -21,32 +19,30 @@ def start_interest_series(
 ) -> StreamingQuery:
     """Keep the resampled series of `requests` in `periods` as new and revised points arrive.
 
-    A revision replaces its date's value in a month's mean, so the latest point per date is kept
-    too, in `points`. A batch resamples the series it touches and upserts the periods that changed.
+    A revision must replace its date's value in a month's mean. So each stored period keeps the
+    latest point of each of its dates, 31 at most, and a batch upserts just the periods it touches.
     """
-    points = MergeTable(spark, join_path(setup.output_dir, "points"), POINT_SCHEMA, latest_points)
-    periods = _period_table(spark, setup.output_dir)
+    table = _period_table(spark, setup.output_dir)
 
     def on_batch(arrived: DataFrame, batch_no: int) -> None:
-        points.merge(arrived, STREAM_LOAD, batch_no)
-        touched = arrived.select("series_id").distinct()
-        current = regular_series(points.read().join(touched, "series_id", "left_semi"), requests)
-        stored = periods.read().join(touched, "series_id", "left_semi")
-        changed = current.select(*SERIES_COLUMNS).subtract(stored.select(*SERIES_COLUMNS))
-        periods.merge(changed.withColumn("batch_no", F.lit(batch_no)), STREAM_LOAD, batch_no)
+        points = resampling.in_requested_periods(resampling.latest_points(arrived), requests)
+        alone = {"points": F.array(F.struct(*_POINT_FIELDS)), "n_points": F.lit(None)}
+        table.merge(points.withColumns(alone), STREAM_LOAD, batch_no)
 
     return setup.start(setup.read(spark, "interest_points"), on_batch)
 
 
 def read_interest_series(spark: SparkSession, output_dir: str) -> DataFrame:
     """The series that `start_interest_series` has stored so far, gap months included."""
-    return _period_table(spark, output_dir).read().drop("batch_no")
+    return _period_table(spark, output_dir).read().select(*resampling.SERIES_COLUMNS)
 
 
 def _period_table(spark: SparkSession, output_dir: str) -> MergeTable:
-    return MergeTable(
-        spark,
-        join_path(output_dir, "periods"),
-        f"{SERIES_SCHEMA}, batch_no BIGINT",
-        lambda periods: newest_per_key(periods, "series_id", "period_date"),
-    )
+    return MergeTable(spark, join_path(output_dir, "periods"), _PERIOD_SCHEMA, _merged_periods)
+
+
+def _merged_periods(periods: DataFrame) -> DataFrame:
+    points = periods.select(*resampling.PERIOD_KEY, F.inline("points"))
+    latest = resampling.latest_points(points, resampling.PERIOD_KEY).repartition("series_id")
+    kept_points = F.collect_list(F.struct(*_POINT_FIELDS)).alias("points")
+    return resampling.with_gap_months(resampling.averaged(latest, kept_points))

@@ -19,7 +19,6 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "2",
-        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

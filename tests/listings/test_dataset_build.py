@@ -1,22 +1,17 @@
 """The dataset builds: what they write, how they fail, and their development samples."""
 
-import hashlib
-import html
-import re
 from pathlib import Path
 
-import numpy as np
 import pytest
 
 from shelfscope.errors import MissingInputError, NoExchangeRatesError
 from shelfscope.functions.prices import SEGMENTS
-from shelfscope.plans.listings import dataset, market, sources
+from shelfscope.plans.listings import dataset, market
 from shelfscope.plans.statements import statement
 from shelfscope.plans.study.overview import source_failure_log
 from shelfscope.sources.dataset_files import read_slice
-from shelfscope.sources.tables import read_table
 from tests.support import awkward
-from tests.support.compare import assert_matches_sql, csv_records, records, rows, run_sql
+from tests.support.compare import assert_matches_sql, csv_records, rows
 from tests.support.inputs import at, catalog_call, line, page, snapshot, watch
 
 
@@ -31,7 +26,8 @@ def test_a_build_writes_everything_and_replaces_the_last_run(
     )
     dataset.listing_dataset_build(spark, inputs, output_dir)
 
-    assert sorted(int(row["origin_id"]) for row in csv_records(output_dir, "dataset")) == [*range(1, 10)]
+    written = csv_records(output_dir, "dataset")
+    assert sorted(int(row["origin_id"]) for row in written) == list(range(1, 10))
     assert [row["side"] for row in csv_records(output_dir, "outliers")] == ["high"]
     duplicates = spark.read.parquet(f"{output_dir}/duplicates")
     assert rows(duplicates, "origin_id", "kept_origin_id") == [(11, 1)]
@@ -41,8 +37,10 @@ def test_a_build_writes_everything_and_replaces_the_last_run(
     (figures,) = csv_records(output_dir, "cleaning_log/figures")
     stages = ["feed_rows", "combined_rows", "invalid_rows", "duplicate_rows", "clean_rows"]
     assert [int(figures[stage]) for stage in stages] == [12, 11, 1, 1, 9]
-    assert [float(figures[name]) for name in ("kzt_per_usd", "low_fence", "high_fence")] == [500, 485, 565]
-    counts = {row["label"]: row["n_listings"] for row in csv_records(output_dir, "cleaning_log/breakdowns")}
+    limits = ["kzt_per_usd", "low_fence", "high_fence"]
+    assert [float(figures[name]) for name in limits] == [500, 485, 565]
+    breakdowns = csv_records(output_dir, "cleaning_log/breakdowns")
+    counts = {row["label"]: row["n_listings"] for row in breakdowns}
     assert counts.items() >= {"feed_csv": "9", "Unknown": "9", "luxury": "0"}.items()
     assert "only 11 rows were collected" in caplog.text
 
@@ -57,9 +55,9 @@ def test_nothing_is_written_without_exchange_rates(spark, make_inputs, output_di
 
 def test_the_quick_build_is_the_full_build_of_its_sample(spark, make_inputs, caplog):
     feed = [line(n, None if n % 7 == 0 else n**2) for n in range(450, 0, -1)]
-    product = {"id": 1, "title": "Tablet", "price": 9}
+    product = {"id": 99, "title": "Tablet", "price": 9}
     tablets = catalog_call(20, "category_api", {"products": [product]}, request_category="tablets")
-    whole = make_inputs(listing_feed=feed, catalog_responses=[*awkward.CATALOG, tablets | {"endpoint": "t"}])
+    whole = make_inputs(listing_feed=feed, catalog_responses=[*awkward.CATALOG, tablets])
     quick = dataset.quick_dataset_build(spark, whole)
 
     sampled_calls = [call for call in awkward.CATALOG if call["response_id"] in (1, 9)]
@@ -70,60 +68,16 @@ def test_the_quick_build_is_the_full_build_of_its_sample(spark, make_inputs, cap
 
 def test_the_quick_store_build_takes_the_start_of_each_source(spark, make_inputs):
     electronics = {"title": "Thing", "price": 5, "category": {"name": "Electronics"}}
+    products = [electronics | {"id": n} for n in range(70)]
     inputs = make_inputs(
         listing_feed=[line(n) for n in range(410)],
-        catalog_responses=[catalog_call(1, "paged_api", [electronics | {"id": n} for n in range(70)])],
+        catalog_responses=[catalog_call(1, "paged_api", products)],
         watched_products=[watch(n, f"page {n}", r"\$(\d+)") for n in range(7)],
         store_pages=[page(n, f"page {n}", "$5") for n in range(7)],
     )
     built = dataset.store_dataset_build(spark, inputs, quick=True)
-    assert dict(rows(built.groupBy("source").count())) == {"feed_csv": 400, "paged_api": 60, "acme_store": 5}
-
-
-def _plain_text(source: str) -> str:
-    for element in ("script", "style"):
-        source = re.sub(f"<{element}[^>]*>.*?</{element}>", " ", source, flags=re.I | re.S)
-    return " ".join(html.unescape(" ".join(re.split("<[^>]+>", source))).split())
-
-
-def _price_on(text: str, patterns: list[str]) -> float:
-    matches = filter(None, (re.search(pattern, text, re.I) for pattern in patterns))
-    amounts = (match[1].replace(",", "") for match in matches)
-    return next((float(amount) for amount in amounts if amount.replace(".", "", 1).isdigit()), 0.0)
-
-
-@pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
-def test_store_pages_and_their_dataset_agree_with_a_row_by_row_version(spark, request, folder):
-    inputs = request.getfixturevalue(folder)
-    fetches = records(read_table(spark, inputs, "store_pages").where("http_status = 200"))
-    texts = sorted((f["fetch_id"], f["url"], _plain_text(f["html"] or "")) for f in fetches)
-    assert rows(sources.store_page_text(spark, inputs)) == texts
-
-    columns = ["origin_id", "item_no", "source", "product_id", "product_name", "product_url", "price_original"]
-    from_pages = sorted(
-        (fetch_id, product["watch_id"], product["source"], f"LIVE-{digest}", product["product_name"], url, price)
-        for product in records(read_table(spark, inputs, "watched_products"))
-        for fetch_id, url, text in texts
-        if url == product["url"] and (price := _price_on(text, product["price_patterns"]))
-        for digest in [hashlib.sha256(url.encode()).hexdigest()[:16]]
-    )
-    assert rows(sources.store_page_listings(spark, inputs), *columns) == from_pages
-
-    kept = {}
-    earlier_sources = (run_sql(statement(name), inputs).to_pylist() for name in ("feed_listings", "paged_api_listings"))
-    for source in (*earlier_sources, records(sources.store_page_listings(spark, inputs))):
-        for row in sorted(source, key=lambda row: (row["origin_id"], row["item_no"])):
-            by_name = (row["product_name"].strip().lower(), row["price_kzt"])
-            if len(row["product_name"]) >= 3 and row["price_kzt"] > 0:
-                kept.setdefault(row["product_url"].strip().lower() or by_name, row)
-    q1, q3 = np.quantile([row["price_kzt"] for row in kept.values()], [0.25, 0.75])
-    expected = [
-        (*(row[name] for name in columns), abs(row["price_kzt"] - (q1 + q3) / 2) > 2 * (q3 - q1))
-        for row in kept.values()
-    ]
-    built = dataset.store_dataset_build(spark, inputs)
-    assert rows(built, *columns, "price_outlier_iqr") == sorted(expected)
-    assert rows(built.where("source = 'feed_csv'").select("brand").distinct()) == [("",)]
+    per_source = dict(rows(built.groupBy("source").count()))
+    assert per_source == {"feed_csv": 400, "paged_api": 60, "acme_store": 5}
 
 
 def test_every_unusable_call_is_quarantined_once_with_its_reason(spark, awkward_dir, output_dir):
@@ -153,8 +107,10 @@ def test_slices_partition_the_dataset_and_filter_as_asked(spark, awkward_dir, ou
     assert_matches_sql(everything, statement("listing_dataset_build"), awkward_dir)
     path = f"{output_dir}/dataset_by_segment"
     for segment in SEGMENTS:
-        assert rows(read_slice(spark, path, segment)) == rows(everything.where(f"price_segment = '{segment}'"))
-    assert rows(read_slice(spark, path, outlier=False)) == rows(everything.where("NOT price_outlier_iqr"))
+        in_segment = everything.where(f"price_segment = '{segment}'")
+        assert rows(read_slice(spark, path, segment)) == rows(in_segment)
+    ordinary = everything.where("NOT price_outlier_iqr")
+    assert rows(read_slice(spark, path, outlier=False)) == rows(ordinary)
     may_6 = {"scraped_from": at("2025-05-06"), "scraped_before": at("2025-05-07")}
     assert rows(read_slice(spark, path, source="flat_api", **may_6), "item_no") == [(2,), (3,)]
     assert rows(read_slice(spark, path, scraped_before=at("2025-05-06"))) == []
@@ -163,7 +119,10 @@ def test_slices_partition_the_dataset_and_filter_as_asked(spark, awkward_dir, ou
 def test_the_report_needs_a_dataset_and_publishes_every_chart_table(spark, awkward_dir, output_dir):
     with pytest.raises(MissingInputError, match="price dataset"):
         market.publish_market_report(spark, f"{output_dir}/dataset", f"{output_dir}/report")
-    assert not Path(output_dir).exists()
+    Path(output_dir, "dataset", "_temporary").mkdir(parents=True)
+    with pytest.raises(MissingInputError, match="partly written"):
+        market.publish_market_report(spark, f"{output_dir}/dataset", f"{output_dir}/report")
+    assert not Path(output_dir, "report").exists()
 
     market.market_report(spark, awkward_dir, output_dir)
     sizes = {

@@ -1,8 +1,8 @@
 """Histograms at their edges, learned tiers against exhaustive search, and sketch error bounds."""
 
-import itertools
 import random
 from collections import Counter, defaultdict
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -49,8 +49,8 @@ def test_tiers_are_as_good_as_the_best_of_all_splits(spark, prices):
     different = sorted(set(prices))
     n_tiers = min(4, len(different))
     best = min(
-        _cost([p for p in prices if low <= p < high] for low, high in itertools.pairwise([0, *cuts, np.inf]))
-        for cuts in itertools.combinations(different[1:], n_tiers - 1)
+        _cost([p for p in prices if low <= p < high] for low, high in pairwise([0, *cuts, np.inf]))
+        for cuts in combinations(different[1:], n_tiers - 1)
     )
     tiers = rows(discover_tiers(_listings(spark, prices)))
     groups = [[p for p in prices if low <= p <= high] for _, low, high, _, _ in tiers]

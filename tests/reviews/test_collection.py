@@ -16,7 +16,8 @@ def test_collection_replaces_the_last_run_unless_it_finds_nothing(
     spark, awkward_dir, make_inputs, output_dir, caplog
 ):
     collection.review_collection(spark, awkward_dir, output_dir)
-    collection.review_collection(spark, make_inputs(review_responses=[posts(1, "a\nb")]), output_dir)
+    one_post = make_inputs(review_responses=[posts(1, "a\nb")])
+    collection.review_collection(spark, one_post, output_dir)
     failed = make_inputs(review_responses=[posts(2, "lost", http_status=None)])
     assert collection.review_collection(spark, failed, output_dir).isEmpty()
 

@@ -35,17 +35,13 @@ def test_planted_complaints_come_back_as_themes_and_filler_does_not(spark, make_
         sentiment_weights=[("good", 0, 0, 1000)],
     )
 
-    def complaint_of(theme):
-        phrases = theme["phrases"].split(", ")
-        (complaint,) = [text for text in COMPLAINTS if all(phrase in text for phrase in phrases)]
-        return complaint
-
     mix = records(complaint_topic_discovery(spark, inputs))
     assert_same_rows(
-        [(row["competitor"], complaint_of(row), row["n_reviews"], row["share"]) for row in mix],
+        [(row["competitor"], row["example"], row["n_reviews"], row["share"]) for row in mix],
         [(shop, gripe, n, n / 60) for (shop, gripe), n in Counter(planted).items()],
     )
-    assert [complaint_of(row) for row in mix if row["place"] == 1] == COMPLAINTS[::2]
+    assert [row["example"] for row in mix if row["place"] == 1] == COMPLAINTS[::2]
+    assert all(row["theme"] in row["example"] for row in mix)
 
 
 def test_no_reviews_give_no_themes(spark, empty_dir):

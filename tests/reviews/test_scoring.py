@@ -43,7 +43,8 @@ def test_scoring_writes_its_reports_and_notes_when_nothing_is_rated(
     spark, awkward_dir, make_inputs, output_dir, caplog
 ):
     scoring.review_sentiment_scoring(spark, awkward_dir, output_dir)
-    reports = ["confusion_matrix", "quality_report", "monthly_shares", "monthly_ratings", "competitors"]
+    reports = ["confusion_matrix", "quality_report"]
+    reports += ["monthly_shares", "monthly_ratings", "competitors"]
     assert [len(csv_records(output_dir, name)) for name in reports] == [3, 6, 5, 4, 4]
 
     unrated = make_inputs(raw_reviews=[review(1, "good")], sentiment_weights=awkward.WEIGHTS)
@@ -115,8 +116,8 @@ def test_held_out_ratings_never_reach_the_model(spark, make_inputs):
     texts = [f"{'awful' if n % 2 else 'lovely'} visit {n}" for n in range(40)]
     is_held_out = [hashlib.sha256(text.encode()).hexdigest()[0] in "012" for text in texts]
 
-    def scores(held_out_rating):
-        ratings = [held_out_rating if held else 5 - 4 * (n % 2) for n, held in enumerate(is_held_out)]
+    def scores(held_rating):
+        ratings = [held_rating if held else fair for held, fair in zip(is_held_out, [5, 1] * 20)]
         inputs = make_inputs(raw_reviews=list(map(review, range(40), texts, ratings)))
         return rows(scoring.sentiment_model_training(spark, inputs).drop("rating_label"))
 

@@ -6,7 +6,7 @@ from tests.support.compare import rows
 from tests.support.inputs import request, weekly_points
 
 
-def test_a_later_export_replaces_its_own_series_and_keeps_the_others(spark, make_inputs, output_dir):
+def test_a_later_export_replaces_only_its_own_series(spark, make_inputs, output_dir):
     requests = [request(1, term="Чехол"), request(2, term="чехол!"), request(3, term="tv", geo="")]
     points = [*weekly_points(1, [1, 2]), *weekly_points(2, [3]), *weekly_points(3, [4])]
     series_export(spark, make_inputs(trend_requests=requests, interest_points=points), output_dir)

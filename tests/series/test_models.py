@@ -64,7 +64,7 @@ def test_augmented_tests_equal_separate_regressions(spark, inputs, histories):
     expected = [(key, len(values), *textbook.adf(values)) for key, (_, values) in histories.items()]
     assert_same_rows(rows(analysis.adf_test(spark, inputs)), expected, tolerance=1e-6)
 
-    verdicts = [(key, nobs and stat < textbook.critical_5(nobs)) for key, _, _, nobs, stat in expected]
+    verdicts = [(key, n and stat < textbook.critical_5(n)) for key, *_, n, stat in expected]
     report = analysis.stationarity_report(spark, inputs)
     assert_same_rows(rows(report, "series_id", "stationary"), verdicts)
     assert all(len({value is None for value in row[1:]}) == 1 for row in rows(report))
@@ -86,7 +86,8 @@ def test_differencing_stops_at_the_first_decisive_test(spark, inputs, histories)
 
 def test_fits_are_at_least_as_likely_as_any_on_a_grid(spark, inputs, histories):
     fits = rows(analysis.arima_fit(spark, inputs))
-    assert [fit[0] for fit in fits] == sorted(k for k, h in histories.items() if _can_be_fitted(h.values))
+    eligible = sorted(key for key, (_, values) in histories.items() if _can_be_fitted(values))
+    assert [fit[0] for fit in fits] == eligible
     for key, n_values, phi, theta, sigma2, *flags in fits:
         values = histories[key].values
         assert textbook.is_best_fit(values, phi, theta)
@@ -124,7 +125,8 @@ def test_forecasts_equal_stepping_the_model_forward(spark, inputs, histories):
 def test_the_backtest_forecasts_held_back_values_from_the_earlier_ones(spark, inputs, histories):
     found = records(analysis.forecast_backtest(spark, inputs))
     eligible = sorted(key for key, (_, values) in histories.items() if _can_be_fitted(values[:-10]))
-    assert [(row["series_id"], row["h"]) for row in found] == [(k, h) for k in eligible for h in range(1, 11)]
+    steps = [(key, h) for key in eligible for h in range(1, 11)]
+    assert [(row["series_id"], row["h"]) for row in found] == steps
     for row in found:
         dates, values = histories[row["series_id"]]
         earlier, held_back = values[:-10], row["h"] - 11
@@ -142,7 +144,8 @@ def test_the_study_gathers_the_single_analyses(spark, inputs, histories, output_
         return {key: figures for key, *figures in rows(frame, "series_id", *columns)}
 
     acf = by_series(analysis.series_autocorrelation(spark, inputs).where("lag = 1"), "acf")
-    tests = by_series(analysis.stationarity_report(spark, inputs), "adf_stat", "p_value", "lags_used", "nobs")
+    report = analysis.stationarity_report(spark, inputs)
+    tests = by_series(report, "adf_stat", "p_value", "lags_used", "nobs")
     last_step = analysis.interest_forecast(spark, inputs).where("h = 10")
     forecasts = by_series(last_step, "period_date", "phi", "theta", "forecast", "lower", "upper")
 

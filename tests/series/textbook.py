@@ -15,9 +15,7 @@ def adf(values: Sequence[float]) -> tuple[int | None, int | None, float | None]:
         return None, None, None
 
     def regress(lags: int, first: int) -> tuple[float, float] | None:
-        x = np.array(
-            [[1, y[t - 1], *(y[t - k] - y[t - k - 1] for k in range(1, lags + 1))] for t in range(first, n)]
-        )
+        x = np.array([[1, y[t - 1], *np.diff(y[t - lags - 1 : t])] for t in range(first, n)])
         target = y[first:] - y[first - 1 : -1]
         inverse = np.linalg.pinv(x)
         squares = float(np.sum((target - x @ inverse @ target) ** 2))

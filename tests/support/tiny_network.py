@@ -26,12 +26,13 @@ def export_classifier(
     # Protobuf messages as (field number, value) pairs, as the `onnx` package is not required.
     to_float = [(1, "to"), (3, _FLOAT), (20, _INT_ATTRIBUTE)]
     masked_sum = [(1, "equation"), (4, "bt,btc->bc"), (20, _STRING_ATTRIBUTE)]
+    dimensions = [(1, size) for size in table.shape]
     graph = [
         (1, [(1, "table"), (1, "input_ids"), (2, "embedded"), (4, "Gather")]),
         (1, [(1, "attention_mask"), (2, "mask"), (4, "Cast"), (5, to_float)]),
         (1, [(1, "mask"), (1, "embedded"), (2, "logits"), (4, "Einsum"), (5, masked_sum)]),
         (2, "classifier"),
-        (5, [*((1, size) for size in table.shape), (2, _FLOAT), (8, "table"), (9, table.tobytes())]),
+        (5, [*dimensions, (2, _FLOAT), (8, "table"), (9, table.tobytes())]),
         (11, [(1, "input_ids"), (2, [(1, [(1, _INT64)])])]),
         (11, [(1, "attention_mask"), (2, [(1, [(1, _INT64)])])]),
         (12, [(1, "logits"), (2, [(1, [(1, _FLOAT)])])]),

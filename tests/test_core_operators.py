@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -71,8 +72,8 @@ def test_a_hot_key_is_joined_in_many_tasks(spark):
     left = session.range(4000).withColumn("key", F.least("id", F.lit(1)))
     right = session.range(5).toDF("key")
     joined = join_spreading_hot_keys(left, right, "key", ["id"], rows_per_slice=20)
-    rows_per_task = rows(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count())
-    assert max(count for _, count in rows_per_task) < 1000
+    rows_per_task = Counter(rows(joined.select(F.spark_partition_id())))
+    assert max(rows_per_task.values()) < 1000
 
 
 @pytest.mark.parametrize("max_inline_rows", [100, 2])

@@ -64,7 +64,8 @@ def test_slugs_keep_latin_and_russian_letters(apply):
 
 
 def test_words_are_runs_of_letters(apply):
-    assert apply(text.words, ["Don't—ЖДАЛ 3дня"]) == {"Don't—ЖДАЛ 3дня": ["don", "t", "ждал", "дня"]}
+    expected = {"Don't—ЖДАЛ 3дня": ["don", "t", "ждал", "дня"], "🙂": []}
+    assert apply(text.words, expected) == expected
 
 
 def test_months_are_taken_as_written(apply):

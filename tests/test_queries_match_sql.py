@@ -17,8 +17,8 @@ QUERIES = sorted({path.stem for path in PACKAGE_FOLDER.rglob("*.sql")} & set(JOB
 def comparisons(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[str, Future]]:
     """The selected comparisons on one input folder. Small queries mostly plan, so several run."""
     input_dir = request.getfixturevalue(request.param)
-    tests = [item.callspec.params for item in request.session.items if item.module is request.module]
-    selected = [test["name"] for test in tests if test["comparisons"] == request.param]
+    calls = [item.callspec for item in request.session.items if item.module is request.module]
+    selected = [c.params["name"] for c in calls if c.params["comparisons"] == request.param]
 
     def compare(name: str) -> None:
         assert_matches_sql(JOBS[name](spark, input_dir), statement(name), input_dir)

@@ -53,9 +53,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_a_published_file_is_never_replaced(spark, output_dir):
-    files.publish_text(spark, output_dir, "note.txt", "первый")
+    files.publish_file(spark, output_dir, "note.txt", "первый")
     with pytest.raises(FileExistsError):
-        files.publish_text(spark, output_dir, "note.txt", "second")
+        files.publish_file(spark, output_dir, "note.txt", "second")
     assert files.read_text(spark, f"{output_dir}/note.txt") == "первый"
     assert files.list_names(spark, output_dir) == ["note.txt"]
 

@@ -54,7 +54,8 @@ def test_every_sighting_counts_once_in_its_own_day(spark, follow, awkward_dir):
         SELECT
             scraped_at::DATE AS scrape_date,
             CASE WHEN price_kzt >= 600000 THEN 'luxury' WHEN price_kzt >= 250000 THEN 'high-priced'
-                 WHEN price_kzt >= 80000 THEN 'middle-priced' ELSE 'low-priced' END AS price_segment,
+                 WHEN price_kzt >= 80000 THEN 'middle-priced' ELSE 'low-priced'
+            END AS price_segment,
             count(*) AS n_sightings, avg(price_kzt) AS mean_price_kzt,
             min(price_kzt) AS min_price_kzt, max(price_kzt) AS max_price_kzt
         FROM ({statement("valid_listings")}) WHERE source = 'feed_csv' GROUP BY ALL"""
