@@ -1,4 +1,4 @@
-"""Failures that stop a job before it writes anything."""
+"""Failures that stop a job, each with a message that says what to fix."""
 
 
 class ShelfscopeError(Exception):
@@ -19,3 +19,7 @@ class NoExchangeRatesError(ShelfscopeError, ValueError):
 
 class NoSharedFolderError(ShelfscopeError, RuntimeError):
     """The cluster names no folder that all executors can reach."""
+
+
+class OccupiedOutputError(ShelfscopeError, FileExistsError):
+    """An output would replace files that no earlier run wrote."""

@@ -78,9 +78,9 @@ class BrandRules:
         )
 
     def _with_candidates(self, rows: DataFrame, text: str, row_id: Sequence[str]) -> DataFrame:
-        words = F.array_append(F.split("_folded", f"[^{_WORD_CHARACTERS}]+"), "")
+        words = F.regexp_extract_all("_folded", F.lit(f"[{_WORD_CHARACTERS}]+"), 0)
         folded = rows.withColumn("_folded", _case_folded(text))
-        return self._index.attach(folded, words, row_id, "_candidates")
+        return self._index.attach(folded, F.array_append(words, ""), row_id, "_candidates")
 
 
 def _matching_candidates(text: str) -> Column:

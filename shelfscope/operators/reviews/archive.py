@@ -42,9 +42,9 @@ def entries_to_merge(reviews: DataFrame, archive: DataFrame, model: SentimentMod
             "sentiment": F.lit(None),
         }
     )
-    # Compared as a struct, in which a null `created_at` equals null.
-    identity = F.struct(*REVIEW_IDENTITY).alias("identity")
-    archived = archive.select(identity, F.lit(True).alias("is_archived"))
+    # Compared by digest, so that the archive's texts are not shuffled and null equals null.
+    identity = F.unhex(F.sha2(F.to_json(F.struct(*REVIEW_IDENTITY)), 256)).alias("identity")
+    archived = archive.select(identity).distinct().withColumn("is_archived", F.lit(True))
     entries = merged_entries(sightings).select("*", identity).join(archived, "identity", "left")
     entries = materialize(entries.drop("identity", "sentiment"), "review-entries")
 

@@ -1,16 +1,14 @@
 """Building the clean price dataset, and the by-products that explain it."""
 
-import logging
 from collections.abc import Sequence
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.operators.listings import audit, cleaning
-from shelfscope.operators.listings.assortment import breakdowns
+from shelfscope.operators.listings import cleaning
 from shelfscope.operators.listings.price_levels import fence_summary
+from shelfscope.plans.listings.build import DATASET_FOLDER, Build
 from shelfscope.plans.listings.inputs import (
     DatasetInputs,
     flagged_dataset,
@@ -22,16 +20,12 @@ from shelfscope.plans.outputs import output_folder, set_aside
 from shelfscope.session import run_together
 from shelfscope.sources import catalog, dataset_files, store_pages
 from shelfscope.sources.feed import listings_from_feed
-from shelfscope.sources.fx import Rates
 from shelfscope.sources.listing import LISTING_COLUMNS, LISTING_ID
 from shelfscope.sources.tables import read_for_parsing, read_table
-from shelfscope.storage.csv_folders import store_csv, write_csv
+from shelfscope.storage.csv_folders import write_csv
 from shelfscope.storage.files import join_path
-from shelfscope.storage.scratch import materialize, store
+from shelfscope.storage.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
-DATASET_FOLDER = "dataset"
 QUICK_API_LISTINGS = 60
 QUICK_WATCHED_PRODUCTS = 5
 # What the log calls the number of listings of each source, in the sources' order.
@@ -52,7 +46,7 @@ def listing_dataset_build(
     folder = output_folder(spark, output_dir)
     dataset, _ = run_together(
         spark,
-        lambda: _catalog_build(inputs, LISTING_COLUMNS, folder, quick).publish(),
+        lambda: _catalog_build(inputs, LISTING_COLUMNS, quick).publish(folder),
         lambda: set_aside(catalog.failed_catalog_calls(inputs.responses), folder, "failed_calls"),
     )
     return dataset
@@ -94,7 +88,7 @@ def store_dataset_build(
     folder = output_folder(spark, output_dir)
     dataset, *_ = run_together(
         spark,
-        lambda: _Build(feed, combined, _STORE_SOURCE_COUNTS, rates, folder, quick).publish(),
+        lambda: Build.run(feed, combined, _STORE_SOURCE_COUNTS, rates, quick).publish(folder),
         lambda: set_aside(failures, folder, "failed_calls"),
         lambda: set_aside(store_pages.missing_prices(checks), folder, "missing_prices"),
     )
@@ -106,9 +100,11 @@ def cleaning_log(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
     The full log goes to `cleaning_log`; too few rows give a warning, not a failure.
     """
-    inputs = DatasetInputs.read(spark, input_dir)
-    build = _catalog_build(inputs, _LOGGED_COLUMNS, output_folder(spark, output_dir), quick=False)
-    figures, _ = run_together(spark, build.log_figures, build.log_breakdowns)
+    build = _catalog_build(DatasetInputs.read(spark, input_dir), _LOGGED_COLUMNS, quick=False)
+    folder = output_folder(spark, output_dir)
+    figures, _ = run_together(
+        spark, lambda: build.log_figures(folder), lambda: build.log_breakdowns(folder)
+    )
     return figures.drop(*build.fences.columns)
 
 
@@ -159,78 +155,6 @@ def listing_segment_slice(
     )
 
 
-class _Build:
-    """The cleaning and the outputs that all dataset builds share.
-
-    Creating one parses the sources and removes duplicates, each once, into the shared folder.
-    """
-
-    def __init__(
-        self,
-        feed: DataFrame,
-        combined: DataFrame,
-        source_counts: Sequence[str],
-        rates: Rates,
-        folder: str,
-        quick: bool,
-    ):
-        self._spark, self._rates, self._folder = feed.sparkSession, rates, folder
-        self._combined = materialize(combined, "combined")
-        columns = [name for name in self._combined.columns if name in LISTING_COLUMNS]
-        self._firsts, self._intake = run_together(
-            self._spark,
-            lambda: materialize(cleaning.first_listings(self._combined, columns), "listings"),
-            lambda: audit.intake_counts(feed, self._combined, source_counts),
-        )
-        self._listings = self._firsts.drop("duplicate_key", "copies")
-        if self._intake["combined_rows"] < audit.MIN_COMBINED_ROWS and not quick:
-            logger.warning(
-                "only %d rows were collected; a market study needs at least %d",
-                self._intake["combined_rows"],
-                audit.MIN_COMBINED_ROWS,
-            )
-
-    @cached_property
-    def fences(self) -> cleaning.Fences:
-        """The fences of this build's own prices."""
-        return cleaning.find_fences(self._listings)
-
-    @cached_property
-    def dataset(self) -> DataFrame:
-        """The clean listings with their outlier flags and segments."""
-        return cleaning.flag_and_segment(self._listings, self.fences)
-
-    def publish(self) -> DataFrame:
-        """Write the dataset and its by-products, and return the dataset."""
-        run_together(self._spark, self._write_flagged, self._write_duplicates, self.log_breakdowns)
-        return self.dataset
-
-    def log_figures(self) -> DataFrame:
-        """Write the log's rates, stage counts and fences, and return them."""
-        figures = audit.build_figures(self.dataset, self._rates, self._intake, self.fences)
-        return store_csv(figures, join_path(self._folder, "cleaning_log", "figures"))
-
-    def log_breakdowns(self) -> None:
-        """Write the log's listings per segment, top brand, top category and source."""
-        counts = breakdowns(cleaning.with_segment(self._listings))
-        write_csv(counts, join_path(self._folder, "cleaning_log", "breakdowns"))
-
-    def _write_flagged(self) -> None:
-        outliers = cleaning.outliers_for_review(self.dataset, self.fences)
-        run_together(
-            self._spark,
-            lambda: write_csv(self.dataset, join_path(self._folder, DATASET_FOLDER)),
-            lambda: write_csv(outliers, join_path(self._folder, "outliers")),
-            self.log_figures,
-        )
-
-    def _write_duplicates(self) -> None:
-        duplicates = cleaning.removed_duplicates(self._combined, self._firsts)
-        store(duplicates, join_path(self._folder, "duplicates"))
-
-
-def _catalog_build(
-    inputs: DatasetInputs, columns: Sequence[str], folder: str, quick: bool
-) -> _Build:
+def _catalog_build(inputs: DatasetInputs, columns: Sequence[str], quick: bool) -> Build:
     combined = inputs.combined().select(*columns, "source_rank")
-    return _Build(inputs.feed, combined, _CATALOG_SOURCE_COUNTS, inputs.rates, folder, quick)
+    return Build.run(inputs.feed, combined, _CATALOG_SOURCE_COUNTS, inputs.rates, quick)

@@ -1,6 +1,11 @@
-"""Keeping stored price tables current load by load. Rerun a job on the same folder to resume."""
+"""Keeping stored price tables current load by load, from input tables that only ever grow.
 
+Rerun a job on the same output folder to resume after a stop, or to take in new data.
+"""
+
+from dataclasses import replace
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.dates import month_label, utc_date
 from shelfscope.functions.prices import in_tenge
 from shelfscope.operators.listings import cleaning, price_history
+from shelfscope.plans.listings.build import DATASET_FOLDER
 from shelfscope.plans.listings.inputs import DatasetInputs, read_brand_rules, read_rates
 from shelfscope.plans.outputs import output_folder
 from shelfscope.sources.feed import listings_from_feed
@@ -16,7 +22,7 @@ from shelfscope.sources.listing import LISTING_COLUMNS, LISTING_SCHEMA
 from shelfscope.sources.tables import on_all_cores, read_table
 from shelfscope.storage.files import join_path
 from shelfscope.storage.merge_table import MergeTable
-from shelfscope.storage.scratch import materialize, store
+from shelfscope.storage.scratch import store
 
 _KEPT_SCHEMA = f"{LISTING_SCHEMA}, old_price_inr DOUBLE, source_rank INT"
 
@@ -35,15 +41,18 @@ def dataset_incremental_merge(
     folder = output_folder(spark, output_dir)
     keep_first = partial(_first_listings, rates=inputs.rates)
     kept = MergeTable(spark, join_path(folder, "kept_listings"), _KEPT_SCHEMA, keep_first)
+    feed = read_table(spark, input_dir, "listing_feed")
+    months = _landed_months(feed, inputs.responses)
+    inputs = replace(inputs, feed=on_all_cores(feed, loads=max(len(months), 1)))
     combined = inputs.combined(feed_extras=["old_price_inr"])
-    for month in _landed_months(spark, input_dir):
+    for month in months:
         span = [F.timestamp_micros(F.lit(bound)) for bound in (month.earliest, month.latest)]
         kept.merge(combined.where(F.col("scraped_at").between(*span)), month.name, month.n_rows)
 
-    current = _repriced(kept.read(), inputs.rates)
-    listings = materialize(current.select(*LISTING_COLUMNS), "listings")
+    kept.compact()
+    listings = _repriced(kept.read(), inputs.rates).select(*LISTING_COLUMNS)
     dataset = cleaning.flag_and_segment(listings, cleaning.find_fences(listings))
-    return store(dataset, join_path(folder, "dataset"))
+    return store(dataset, join_path(folder, DATASET_FOLDER))
 
 
 def current_price_upsert(
@@ -55,7 +64,7 @@ def current_price_upsert(
     """
     feed = read_table(spark, input_dir, "listing_feed")
     rates, brands = read_rates(spark, input_dir), read_brand_rules(spark, input_dir)
-    listings = brands.fill_in(listings_from_feed(on_all_cores(feed), rates))
+    listings = brands.fill_in(listings_from_feed(on_all_cores(feed, loads), rates))
     records = price_history.as_price_records(listings)
     path = join_path(output_folder(spark, output_dir), "current_prices")
     table = MergeTable(spark, path, price_history.CURRENT_PRICE_SCHEMA, price_history.latest_prices)
@@ -64,12 +73,11 @@ def current_price_upsert(
     return table.read()
 
 
-def _landed_months(spark: SparkSession, input_dir: str) -> list[Row]:
-    seen = read_table(spark, input_dir, "listing_feed").select("scraped_at")
-    fetched = read_table(spark, input_dir, "catalog_responses").select("fetched_at")
+def _landed_months(feed: DataFrame, responses: DataFrame) -> list[Row]:
     instant = F.unix_micros("scraped_at")
     months = (
-        seen.union(fetched)
+        feed.select("scraped_at")
+        .union(responses.select("fetched_at"))
         .groupBy(month_label(utc_date("scraped_at")).alias("name"))
         .agg(
             F.count("*").alias("n_rows"),
@@ -85,8 +93,8 @@ def _new_line_ranges(feed: DataFrame, applied: int | None, loads: int) -> list[t
     ((lowest, highest),) = new_lines.agg(F.min("row_id"), F.max("row_id")).collect()
     if lowest is None:
         return []
-    step = (highest - lowest) // loads + 1
-    return [(first, min(first + step - 1, highest)) for first in range(lowest, highest + 1, step)]
+    starts = {lowest + (highest + 1 - lowest) * load // loads for load in range(loads + 1)}
+    return [(first, following - 1) for first, following in pairwise(sorted(starts))]
 
 
 def _first_listings(listings: DataFrame, rates: Rates) -> DataFrame:

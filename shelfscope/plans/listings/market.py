@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfscope.operators.listings import assortment, price_levels
 from shelfscope.operators.listings.cleaning import with_segment
 from shelfscope.operators.listings.price_tiers import discover_tiers
-from shelfscope.plans.listings.dataset import DATASET_FOLDER
+from shelfscope.plans.listings.build import DATASET_FOLDER
 from shelfscope.plans.listings.inputs import flagged_dataset, kept_listings, stored_listings
 from shelfscope.plans.outputs import output_folder
 from shelfscope.sources.dataset_files import read_dataset_csv

@@ -125,7 +125,7 @@ def _merge_year(
     reviews = review_calls.collected_reviews(new_responses)
     entries, _ = run_together(
         spark,
-        lambda: archive.entries_to_merge(reviews, table.read(), model),
+        lambda: archive.entries_to_merge(reviews, table.read_uncombined(), model),
         lambda: store(responses.select("response_id"), join_path(ledgers, str(n_responses))),
     )
     table.merge(entries, year, n_responses)

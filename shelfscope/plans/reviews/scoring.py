@@ -44,9 +44,9 @@ def review_sentiment_scoring(
     folder = output_folder(spark, output_dir)
     stored = store(scored, join_path(folder, SCORED_FOLDER))
     trends = {
-        "monthly_shares": reputation.monthly_shares(stored),
-        "monthly_ratings": reputation.monthly_ratings(stored),
-        "competitors": reputation.scorecards(stored),
+        "monthly_shares": reputation.monthly_shares(stored).orderBy("month"),
+        "monthly_ratings": reputation.monthly_ratings(stored).orderBy("month"),
+        "competitors": reputation.scorecards(stored).orderBy("competitor"),
     }
     run_together(
         spark,

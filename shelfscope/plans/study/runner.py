@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.errors import ShelfscopeError
 from shelfscope.operators.core.frames import constant_frame
-from shelfscope.plans.listings.dataset import DATASET_FOLDER, listing_dataset_build
+from shelfscope.plans.listings.build import DATASET_FOLDER
+from shelfscope.plans.listings.dataset import listing_dataset_build
 from shelfscope.plans.listings.market import SUMMARY_FOLDER, publish_market_report
 from shelfscope.plans.outputs import output_folder
 from shelfscope.plans.reviews.collection import REVIEWS_FOLDER, review_collection

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.prices import SEGMENTS
 from shelfscope.sources.listing import LISTING_SCHEMA
 from shelfscope.storage.csv_folders import read_csv
-from shelfscope.storage.files import require_finished
+from shelfscope.storage.files import replacing_writer, require_finished
 
 DATASET_SCHEMA = f"{LISTING_SCHEMA}, price_outlier_iqr BOOLEAN, price_segment STRING"
 # What reports assume where a cell of the dataset is empty.
@@ -31,7 +31,7 @@ def write_by_segment(dataset: DataFrame, path: str) -> None:
 
     Every task writes its own share of each segment, since one segment holds most listings.
     """
-    dataset.write.mode("overwrite").partitionBy("price_segment").parquet(path)
+    replacing_writer(dataset, path).format("parquet").partitionBy("price_segment").save()
 
 
 def read_slice(

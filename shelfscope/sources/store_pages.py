@@ -62,13 +62,9 @@ def missing_prices(checks: DataFrame) -> DataFrame:
 
 def failed_fetches(pages: DataFrame, checks: DataFrame) -> DataFrame:
     """The fetches that failed, or lack the price of a product watched there (`price_not_found`)."""
-    priceless = (
-        missing_prices(checks)
-        .select("fetch_id", F.lit(_NOT_FOUND).alias("problem"))
-        .distinct()
-    )
-    marked = pages.join(priceless, "fetch_id", "left")
-    return failed_calls(marked, "store_pages", "fetch_id", "fetched_at", F.col("problem"), "html")
+    priceless = pages.join(missing_prices(checks), "fetch_id", "left_semi")
+    failed = pages.where(~was_answered().eqNullSafe(True)).unionByName(priceless)
+    return failed_calls(failed, "store_pages", "fetch_id", "fetched_at", F.lit(_NOT_FOUND), "html")
 
 
 def watch_coverage(pages: DataFrame, watched: DataFrame) -> DataFrame:

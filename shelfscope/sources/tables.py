@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,16 +63,17 @@ def read_for_parsing(spark: SparkSession, input_dir: str, name: str) -> DataFram
     return on_all_cores(read_table(spark, input_dir, name))
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
+def on_all_cores(scan: DataFrame, loads: int = 1) -> DataFrame:
     """Spread a scan by its first column if it has too few file splits to keep the cores busy.
 
-    Parsing text costs far more than moving it. A large input has plenty of splits and is
-    returned as it is.
+    Parsing text costs far more than moving it. A large input has plenty of splits and is returned
+    as it is. If the scan will be worked off in several `loads`, each lies in only some splits.
     """
-    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    spark = scan.sparkSession
+    cores, splits = spark.sparkContext.defaultParallelism, ceil(scan.rdd.getNumPartitions() / loads)
     if 2 * splits > cores:
         return scan
-    tasks = min(cores, total_size(scan.sparkSession, scan.inputFiles()) // _MIN_BYTES_PER_TASK)
+    tasks = min(cores, total_size(spark, scan.inputFiles()) // (loads * _MIN_BYTES_PER_TASK))
     return scan.repartition(tasks, scan.columns[0]) if tasks >= 2 * splits > 0 else scan
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfscope.session import run_together
-from shelfscope.storage.files import join_path
+from shelfscope.storage.files import join_path, replacing_writer
 
 # Cell contents that spreadsheet and data-frame tools write for a missing value.
 MISSING_VALUE_MARKERS = (
@@ -25,6 +25,7 @@ ROWS_PER_FILE = 500_000
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
+    "timeZone": "UTC",
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -38,8 +39,8 @@ _READING = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
 def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a frame as a folder of CSV files, in place of an earlier result."""
-    writer = frame.write.mode("overwrite").options(**_DIALECT, **_WRITING)
-    writer.partitionBy(*partition_by).csv(path)
+    writer = replacing_writer(frame, path).format("csv").options(**_DIALECT, **_WRITING)
+    writer.partitionBy(*partition_by).save()
 
 
 def store_csv(frame: DataFrame, path: str) -> DataFrame:

@@ -5,9 +5,9 @@ from collections.abc import Iterable
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from shelfscope.errors import MissingInputError
+from shelfscope.errors import MissingInputError, OccupiedOutputError
 
 
 def join_path(folder: str, *names: str) -> str:
@@ -34,6 +34,17 @@ def require_finished(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInputError(f"{what} at {path} is only partly written")
 
 
+def replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer whose `save()` puts the frame at `path`, in place of an earlier run's output.
+
+    Fails if anything else lies there, so that a mistyped folder cannot cost anyone their files.
+    """
+    names = list_names(frame.sparkSession, path)
+    if foreign := [name for name in names if not name.startswith("part-") and "=" not in name]:
+        raise OccupiedOutputError(f"will not replace {path}, which holds {foreign[0]}")
+    return frame.write.mode("overwrite").option("path", path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder does not exist."""
     file_system, target = _resolve(spark, folder)

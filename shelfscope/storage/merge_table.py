@@ -29,7 +29,8 @@ class MergeTable:
 
     A merge writes a new folder and then publishes a small commit file that lists the folders and
     the merged loads. A run that stops in between leaves the last complete table in place. One
-    run writes to a table at a time.
+    run writes to a table at a time. It removes the replaced folders that it wrote itself; any other
+    folder that the newest commit does not list may be deleted between runs.
     """
 
     def __init__(
@@ -58,9 +59,13 @@ class MergeTable:
 
     def read(self) -> DataFrame:
         """The table as of its last complete merge; empty before the first."""
-        rows = self._scan(list(self._commit.parts))
+        rows = self.read_uncombined()
         return self._combine(rows).select(rows.columns) if len(self._commit.parts) > 1 else rows
 
+    def read_uncombined(self) -> DataFrame:
+        """A plain scan, with a key once per folder that has it; enough to tell which keys exist."""
+        return self._scan(list(self._commit.parts))
+
     def merge(self, rows: DataFrame, load: str, position: int) -> bool:
         """Insert the new keys of `rows` and update the known ones, unless that was done before.
 
@@ -69,21 +74,32 @@ class MergeTable:
         """
         if self.has_merged(load, position):
             return False
-        parts, absorbed, merges = dict(self._commit.parts), [], 1
-        while parts and next(reversed(parts.values())) <= merges:
-            name, held = parts.popitem()
+        absorbed, merges = [], 1
+        for name, held in reversed(self._commit.parts.items()):
+            if held > merges:
+                break
             absorbed.append(name)
             merges += held
-
         stored = self._scan(absorbed)
-        merged = self._combine(stored.unionByName(rows.select(stored.columns)))
-        part = OwnFolder(self._spark, self._parts_folder, "part")
-        merged.select(stored.columns).write.mode("append").parquet(part.path)
+        together = stored.unionByName(rows.select(stored.columns))
+        self._replace(absorbed, together, merges, {load: position})
+        return True
 
+    def compact(self) -> None:
+        """Rewrite the table as one folder, so that reading it takes no shuffle."""
+        parts = self._commit.parts
+        if len(parts) > 1:
+            self._replace(list(parts), self.read_uncombined(), sum(parts.values()), {})
+
+    def _replace(
+        self, old_parts: list[str], rows: DataFrame, merges: int, positions: dict[str, int]
+    ) -> None:
+        part = OwnFolder(self._spark, self._parts_folder, "part")
+        self._combine(rows).select(rows.columns).write.mode("append").parquet(part.path)
         self._remove_own_replaced_parts()
-        self._publish(parts | {part.name: merges}, self._commit.positions | {load: position})
+        remaining = {name: n for name, n in self._commit.parts.items() if name not in old_parts}
+        self._publish(remaining | {part.name: merges}, self._commit.positions | positions)
         self._own_parts.append(part)
-        return True
 
     def _scan(self, parts: list[str]) -> DataFrame:
         paths = [join_path(self._parts_folder, name) for name in parts]

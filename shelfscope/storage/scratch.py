@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.errors import NoSharedFolderError
-from shelfscope.storage.files import OwnFolder, join_path
+from shelfscope.storage.files import OwnFolder, join_path, replacing_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -44,5 +44,5 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 
 def store(frame: DataFrame, path: str) -> DataFrame:
     """Write a frame as Parquet in place of an earlier result, and return a scan of it."""
-    frame.write.mode("overwrite").parquet(path)
+    replacing_writer(frame, path).format("parquet").save()
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

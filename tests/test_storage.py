@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shelfscope.errors import NoSharedFolderError
+from shelfscope.errors import NoSharedFolderError, OccupiedOutputError
 from shelfscope.storage import csv_folders, files, scratch
 from shelfscope.storage.merge_table import MergeTable
 from tests.support.compare import rows
@@ -39,6 +39,14 @@ def test_csv_is_read_by_its_header_from_any_platform(spark, tmp_path, encoding,
     assert rows(loaded) == [(1, None, " N/A"), (2, None, None)]
 
 
+def test_an_output_never_replaces_files_that_no_run_wrote(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    for write in (csv_folders.write_csv, scratch.store):
+        with pytest.raises(OccupiedOutputError, match="notes.txt"):
+            write(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     stored = scratch.materialize(spark.range(3), "numbers")
     shared = scratch.shared_folder(spark).removeprefix("file:")
@@ -83,6 +91,11 @@ def test_many_merges_leave_few_folders_and_old_rows_alone(spark, output_dir):
     assert files_after[3] < files_after[6]
     assert len(list(Path(output_dir, "parts").iterdir())) == 3
 
+    before = rows(table.read())
+    table.compact()
+    assert rows(_counter(spark, output_dir).read_uncombined()) == before
+    assert table.positions == {"stream": 6}
+
 
 def test_a_failed_merge_leaves_the_last_complete_table(spark, output_dir):
     load = frame_of(spark, COUNTS, [("a", 1)])
