@@ -1,4 +1,7 @@
-"""Top lists and ranks that never sort a whole table in one task."""
+"""Top lists and ranks that never sort a whole table in one task.
+
+An `order` is a list of ascending sort keys; negate a number to put the largest first.
+"""
 
 from collections.abc import Sequence
 
@@ -13,7 +16,12 @@ def top(frame: DataFrame, order: Sequence[Column | str], size: int) -> DataFrame
 
 def numbered(short_list: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Number the rows of a list that is known to be short from 1 in `place`."""
-    return short_list.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    keyed = F.struct(F.struct(*order).alias("key"), F.struct("*").alias("row"))
+    return (
+        short_list.agg(F.sort_array(F.collect_list(keyed)).alias("rows"))
+        .select(F.posexplode("rows.row").alias("position", "row"))
+        .selectExpr("row.*", "position + 1 AS place")
+    )
 
 
 def top_per_group(

@@ -65,7 +65,7 @@ def source_shares(dataset: DataFrame) -> DataFrame:
 def brand_ranking(dataset: DataFrame) -> DataFrame:
     """Every known brand's rank, share of all listings, and the category it lists most in."""
     pairs = count_by(dataset, "brand", "category")
-    largest_first = F.struct(-F.col("n_listings"), "category")
+    largest_first = F.struct(*_by_size("category"))
     brands = (
         pairs.where(F.col("brand") != "")
         .groupBy("brand")
@@ -146,6 +146,7 @@ def breakdowns(dataset: DataFrame) -> DataFrame:
         "segment": segment_shares(dataset).withColumnRenamed("price_segment", "label"),
         "brand": top(brands, order, SUMMARY_BRANDS),
         "category": top(categories, order, CHART_SIZE),
+        # A source is a feed, API or store that someone has set up, so they are few.
         "source": numbered(sources, order),
     }
     return union_all(
@@ -181,7 +182,7 @@ def market_summary(dataset: DataFrame) -> DataFrame:
 
 
 def _by_size(name: str) -> Sequence[Column]:
-    return [F.desc("n_listings"), F.asc(name)]
+    return [-F.col("n_listings"), F.col(name)]
 
 
 def _share_of_all(counts: DataFrame) -> Column:

@@ -119,7 +119,7 @@ def dearest_brands(dataset: DataFrame, size: int = CHART_SIZE) -> DataFrame:
         .where(F.col("n_listings") >= MIN_LISTINGS_FOR_MEAN)
     )
     # Summation order changes a mean's last bits, which must not decide between equal means.
-    order = [F.desc(F.round("mean_price_kzt", 6)), "brand"]
+    order = [-F.round("mean_price_kzt", 6), "brand"]
     return top(means, order, size).select("brand", "place", "mean_price_kzt", "n_listings")
 
 

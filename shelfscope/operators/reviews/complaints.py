@@ -71,7 +71,7 @@ def marking_terms(scored: DataFrame, size: int = MARKING_TERMS) -> DataFrame:
     """Per competitor, the `size` words that lean most towards its negative reviews."""
     counts = term_counts(scored.where(F.col("competitor").isNotNull()), "competitor")
     lead = F.col("n_negative") - F.col("n_other")
-    terms = top_per_group(counts.where(lead > 0), ["competitor"], [lead.desc(), "term"], size)
+    terms = top_per_group(counts.where(lead > 0), ["competitor"], [-lead, "term"], size)
     return terms.select("competitor", "place", "term", "n_negative", "n_other")
 
 

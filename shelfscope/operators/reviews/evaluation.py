@@ -4,19 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.labels import LABELS
-from shelfscope.operators.core.frames import rows_of
-
-_METRICS = ("precision", "recall", "f1")
 
 
 def confusion_matrix(scored: DataFrame) -> DataFrame:
     """Rated reviews by `rating_label` (rows) and `sentiment` (columns); no rows without any."""
     cells = scored.where("rating_label IS NOT NULL").groupBy("rating_label", "sentiment").count()
-    # Every filled cell takes part in all three rows, so a label that never occurs gets zeros.
+    # Each of the nine or fewer cells takes part in all three rows, so an absent label gets zeros.
     return (
-        cells.select("*", F.posexplode(F.lit(list(LABELS))).alias("position", "row_label"))
+        cells.coalesce(1)
+        .select("*", F.posexplode(F.lit(list(LABELS))).alias("position", "row_label"))
         .groupBy(F.col("row_label").alias("rating_label"), (F.col("position") + 1).alias("place"))
         .agg(*(_cell(label).alias(f"pred_{label}") for label in LABELS))
+        .sortWithinPartitions("place")
     )
 
 
@@ -26,39 +25,39 @@ def quality_report(confusion: DataFrame) -> DataFrame:
     The overall rows are `accuracy` (in `f1`), `macro avg` and `weighted avg`. A quotient with
     nothing to divide by is 0.
     """
-    truth = F.col("rating_label")
-    row_total = sum(F.col(f"pred_{label}") for label in LABELS)
-
-    def class_metrics(label: str) -> Column:
-        correct = F.sum(F.when(truth == label, F.col(f"pred_{label}")))
-        support = F.sum(F.when(truth == label, row_total))
-        predicted = F.sum(f"pred_{label}")
-        return F.struct(
-            _ratio(correct, predicted).alias("precision"),
-            _ratio(correct, support).alias("recall"),
-            _ratio(2 * correct, predicted + support).alias("f1"),
-            support.alias("support"),
-            correct.alias("correct"),
-        ).alias(label)
-
-    totals = confusion.agg(F.sum(row_total).alias("n_rated"), *map(class_metrics, LABELS))
-    classes, n_rated = [totals[label] for label in LABELS], totals["n_rated"]
-    accuracy = sum(one.correct for one in classes) / n_rated
-    overall = {
-        "accuracy": {"precision": None, "recall": None, "f1": accuracy},
-        "macro avg": {m: sum(c[m] for c in classes) / len(classes) for m in _METRICS},
-        "weighted avg": {m: sum(c[m] * c.support for c in classes) / n_rated for m in _METRICS},
-    }
-    records = [
-        *({"label": c} | {m: totals[c][m] for m in (*_METRICS, "support")} for c in LABELS),
-        *({"label": name} | metrics | {"support": n_rated} for name, metrics in overall.items()),
-    ]
-    return totals.where(n_rated > 0).select(rows_of(records))
+    columns = [f"pred_{label}" for label in LABELS]
+    cells = confusion.coalesce(1).unpivot("rating_label", columns, "column", "n")
+    # A cell adds to the support of its row's class and to the predictions of its column's.
+    totals = (
+        cells.withColumn("guess", F.substring_index("column", "_", -1))
+        .selectExpr(
+            """stack(2, rating_label, n, 0L, 0L, guess, 0L, n, if(guess = rating_label, n, 0L))
+            AS (class, support, predicted, correct)"""
+        )
+        .groupBy("class")
+        .agg(*(F.sum(name).alias(name) for name in ("support", "predicted", "correct")))
+    )
+    classes = totals.selectExpr(
+        "class",
+        "support",
+        "coalesce(try_divide(correct, predicted), 0) AS precision",
+        "coalesce(try_divide(correct, support), 0) AS recall",
+        "coalesce(try_divide(2 * correct, predicted + support), 0) AS f1",
+    )
+    # Each row of the report is a weighted mean of classes; accuracy is recall weighted by support.
+    contributions = classes.selectExpr(
+        "support",
+        """stack(4,
+            class, 1L, precision, recall, f1,
+            'accuracy', support, NULL, NULL, recall,
+            'macro avg', 1L, precision, recall, f1,
+            'weighted avg', support, precision, recall, f1
+        ) AS (label, weight, precision, recall, f1)""",
+    )
+    means = [F.expr(f"sum(weight * {m}) / sum(weight) {m}") for m in ("precision", "recall", "f1")]
+    report = contributions.groupBy("label").agg(*means, F.sum("support").alias("support"))
+    return report.sortWithinPartitions(~F.col("label").isin(*LABELS), "label")
 
 
 def _cell(sentiment: str) -> Column:
     return F.expr(f"sum(if(rating_label = row_label AND sentiment = '{sentiment}', count, 0))")
-
-
-def _ratio(part: Column, whole: Column) -> Column:
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

@@ -60,7 +60,9 @@ class LanguageModel:
     def with_probabilities(self, reviews: DataFrame, row_id: Sequence[str]) -> DataFrame:
         """Add `probabilities`; a text longer than the model's input window is truncated to it."""
         by_label = [F.col("_softmax")[i].alias(label) for label, i in self._logit_of.items()]
-        return reviews.withColumn("_softmax", self._predict("text")).select(
+        # A batch is padded to its longest text, so texts of similar length should share one.
+        by_length = reviews.sortWithinPartitions(F.length("text"))
+        return by_length.withColumn("_softmax", self._predict("text")).select(
             *reviews.columns, F.struct(*by_label).alias("probabilities")
         )
 
@@ -70,8 +72,8 @@ def _ship(spark: SparkSession, model_dir: str, names: Sequence[str]) -> list[str
     staging = scratch_folder(spark, "model")
     shipped = [f"{PurePosixPath(staging).name}-{name}" for name in names]
     for name, unique_name in zip(names, shipped):
-        copy_file(spark, join_path(model_dir, name), join_path(staging, unique_name))
-        spark.sparkContext.addFile(join_path(staging, unique_name))
+        copy = copy_file(spark, join_path(model_dir, name), join_path(staging, unique_name))
+        spark.sparkContext.addFile(copy)
     return shipped
 
 

@@ -9,7 +9,7 @@ from shelfscope.plans.listings.build import DATASET_FOLDER
 from shelfscope.plans.listings.inputs import flagged_dataset, kept_listings, stored_listings
 from shelfscope.plans.outputs import output_folder
 from shelfscope.sources.dataset_files import read_dataset_csv
-from shelfscope.storage.csv_folders import read_csv, write_csv, write_csv_tables
+from shelfscope.storage.csv_folders import store_csv_tables, write_csv
 from shelfscope.storage.files import join_path
 from shelfscope.storage.scratch import materialize
 
@@ -21,14 +21,9 @@ def publish_market_report(spark: SparkSession, dataset_dir: str, report_dir: str
 
     Returns the summary. Fails before writing anything if the dataset is missing.
     """
-    loaded = read_dataset_csv(spark, dataset_dir).select(
-        "source", "brand", "category", "price_kzt", "price_outlier_iqr", "price_segment"
-    )
-    # Each table is a pass over the dataset, and CSV is too slow to parse more than once.
-    dataset = materialize(loaded, "dataset")
-    summary = assortment.market_summary(dataset)
+    dataset = _loaded_once(spark, dataset_dir)
     tables = {
-        SUMMARY_FOLDER: summary,
+        SUMMARY_FOLDER: assortment.market_summary(dataset),
         "segments": assortment.segment_shares(dataset),
         "brands": assortment.most_listed_brands(dataset),
         "categories": assortment.largest_categories(dataset),
@@ -36,8 +31,24 @@ def publish_market_report(spark: SparkSession, dataset_dir: str, report_dir: str
         "outlier_share": price_levels.outlier_share(dataset),
         "priciest_brands": price_levels.dearest_brands(dataset),
     }
-    write_csv_tables(spark, report_dir, tables)
-    return read_csv(spark, join_path(report_dir, SUMMARY_FOLDER), summary.schema)
+    return store_csv_tables(spark, report_dir, tables)[SUMMARY_FOLDER]
+
+
+def publish_market_analysis(spark: SparkSession, dataset_dir: str, report_dir: str) -> DataFrame:
+    """Read a written dataset and write the deeper views of brands, niches and price levels as CSV.
+
+    Returns the brands' positions.
+    """
+    dataset = _loaded_once(spark, dataset_dir, "old_price_kzt", "rating")
+    tables = {
+        "brand_positions": assortment.brand_ranking(dataset),
+        "segment_brand_leaders": assortment.segment_leaders(dataset),
+        "niche_concentration": assortment.concentration_by_niche(dataset),
+        "brand_discount_depth": price_levels.discount_depth(dataset),
+        "category_price_fences": price_levels.fences_by_category(dataset),
+        "price_tiers": discover_tiers(dataset),
+    }
+    return store_csv_tables(spark, report_dir, tables)["brand_positions"]
 
 
 def market_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -116,3 +127,10 @@ def approx_price_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:
 def price_tier_discovery(spark: SparkSession, input_dir: str) -> DataFrame:
     """Four price tiers learned from the prices, as a check on the fixed segment limits."""
     return discover_tiers(stored_listings(spark, input_dir, "price_kzt"))
+
+
+def _loaded_once(spark: SparkSession, dataset_dir: str, *more_columns: str) -> DataFrame:
+    """Each report table is a pass over the dataset, and CSV is too slow to parse more than once."""
+    loaded = read_dataset_csv(spark, dataset_dir)
+    columns = ["source", "brand", "category", "price_kzt", "price_outlier_iqr", "price_segment"]
+    return materialize(loaded.select(*columns, *more_columns), "dataset")

@@ -1,4 +1,4 @@
-"""Single views of the scored reviews, straight from the inputs."""
+"""The competitor analysis from stored scores, and its single views straight from the inputs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,6 +6,29 @@ from shelfscope.operators.reviews import complaints, evaluation, reputation, the
 from shelfscope.plans.reviews.inputs import scored_reviews
 from shelfscope.plans.reviews.scoring import review_preparation
 from shelfscope.sources.tables import read_table
+from shelfscope.storage.csv_folders import store_csv_tables
+from shelfscope.storage.files import require_finished
+
+
+def publish_competitor_analysis(
+    spark: SparkSession, input_dir: str, scored_dir: str, report_dir: str
+) -> DataFrame:
+    """Write the competitor views as CSV from stored `scored_reviews`, so no model runs again.
+
+    Only the topic keywords come from `input_dir`. Returns the competitors' stability.
+    """
+    require_finished(spark, scored_dir, "scored reviews")
+    scored = spark.read.parquet(scored_dir)
+    keywords = read_table(spark, input_dir, "topic_keywords")
+    tables = {
+        "competitor_stability": reputation.stability(scored),
+        "sentiment_kpi_slices": reputation.kpi_slices(scored),
+        "reputation_drift": reputation.monthly_drift(scored),
+        "negative_review_topics": complaints.topic_mentions(scored, keywords),
+        "negative_review_terms": complaints.marking_terms(scored),
+        "complaint_themes": themes.theme_mix(scored),
+    }
+    return store_csv_tables(spark, report_dir, tables)["competitor_stability"]
 
 
 def sentiment_confusion_matrix(spark: SparkSession, input_dir: str) -> DataFrame:

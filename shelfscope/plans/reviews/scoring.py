@@ -18,7 +18,7 @@ from shelfscope.plans.outputs import output_folder
 from shelfscope.plans.reviews.inputs import scored_reviews
 from shelfscope.session import run_together
 from shelfscope.sources.review_files import read_reviews
-from shelfscope.storage.csv_folders import write_csv_tables
+from shelfscope.storage.csv_folders import store_csv_tables
 from shelfscope.storage.files import join_path
 from shelfscope.storage.scratch import materialize, store
 
@@ -51,7 +51,7 @@ def review_sentiment_scoring(
     run_together(
         spark,
         lambda: _write_quality_reports(stored, folder),
-        lambda: write_csv_tables(spark, folder, trends),
+        lambda: store_csv_tables(spark, folder, trends),
     )
     return stored
 
@@ -93,4 +93,4 @@ def _write_quality_reports(scored: DataFrame, folder: str) -> None:
         "confusion_matrix": confusion,
         "quality_report": evaluation.quality_report(confusion),
     }
-    write_csv_tables(scored.sparkSession, folder, reports)
+    store_csv_tables(scored.sparkSession, folder, reports)

@@ -49,10 +49,12 @@ def store_csv(frame: DataFrame, path: str) -> DataFrame:
     return read_csv(frame.sparkSession, path, frame.schema)
 
 
-def write_csv_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> None:
-    """Write each table to the subfolder of its name, all at the same time."""
-    writes = [partial(write_csv, table, join_path(folder, name)) for name, table in tables.items()]
-    run_together(spark, *writes)
+def store_csv_tables(
+    spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """`store_csv` each table in the subfolder of its name, all at the same time."""
+    writes = [partial(store_csv, table, join_path(folder, name)) for name, table in tables.items()]
+    return dict(zip(tables, run_together(spark, *writes)))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

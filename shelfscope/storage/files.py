@@ -83,12 +83,14 @@ def publish_file(spark: SparkSession, folder: str, name: str, content: str | byt
         raise FileExistsError(f"{name} appeared in {folder}; is another run writing there?")
 
 
-def copy_file(spark: SparkSession, source: str, destination: str) -> None:
-    """Copy a file, also from one file system to another."""
+def copy_file(spark: SparkSession, source: str, destination: str) -> str:
+    """Copy a file, also from one file system to another, and return the copy's full URI."""
+    file_system, target = _resolve(spark, destination)
     configuration = spark._jsparkSession.sessionState().newHadoopConf()
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-        *_resolve(spark, source), *_resolve(spark, destination), False, configuration
+        *_resolve(spark, source), file_system, target, False, configuration
     )
+    return file_system.makeQualified(target).toUri().toString()
 
 
 class OwnFolder:

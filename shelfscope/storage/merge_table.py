@@ -40,6 +40,7 @@ class MergeTable:
         schema: str,
         combine: Callable[[DataFrame], DataFrame],
     ):
+        self.path = path
         self._spark = spark
         self._parts_folder = join_path(path, "parts")
         self._commits_folder = join_path(path, "commits")

@@ -50,7 +50,7 @@ def start_listing_dedup(
             lambda: store(_unusable(feed, listings), rejected_folder),
         )
 
-    return setup.start(setup.read(spark, "listing_feed"), on_batch)
+    return setup.start(setup.read(spark, "listing_feed"), table, on_batch)
 
 
 def read_unique_listings(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def start_daily_segment_mix(
             changed_days.write.format("noop").mode("append").save()
 
     with _shuffle_partitions(spark, _DAILY_STATE_PARTITIONS):
-        return setup.start(days, on_batch, mode="update")
+        return setup.start(days, table, on_batch, mode="update")
 
 
 def read_daily_segment_mix(spark: SparkSession, output_dir: str) -> DataFrame:

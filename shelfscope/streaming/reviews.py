@@ -36,7 +36,7 @@ def start_review_collection(spark: SparkSession, setup: StreamSetup) -> Streamin
             lambda: failures.merge(failed_review_calls(responses), STREAM_LOAD, batch_no),
         )
 
-    return setup.start(setup.read(spark, "review_responses"), on_batch)
+    return setup.start(setup.read(spark, "review_responses"), reviews, on_batch)
 
 
 def read_collected_reviews(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def start_competitor_sentiment(
         months.merge(reputation.tally(scored, *_COMPETITOR_MONTH), STREAM_LOAD, batch_no)
 
     arriving = complete_reviews(setup.read(spark, "raw_reviews"))
-    return setup.start(prepare_reviews(arriving), on_batch)
+    return setup.start(prepare_reviews(arriving), months, on_batch)
 
 
 def read_competitor_sentiment(spark: SparkSession, output_dir: str) -> DataFrame:

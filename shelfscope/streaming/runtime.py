@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfscope.sources.tables import SCHEMAS
 from shelfscope.storage.files import join_path, require_path
+from shelfscope.storage.merge_table import MergeTable
 
 # The name under which a table records how many batches of its stream it holds.
 STREAM_LOAD = "stream"
@@ -33,14 +34,25 @@ class StreamSetup:
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.landing_dir)
 
     def start(
-        self, stream: DataFrame, on_batch: Callable[[DataFrame, int], None], mode: str = "append"
+        self,
+        stream: DataFrame,
+        table: MergeTable,
+        on_batch: Callable[[DataFrame, int], None],
+        mode: str = "append",
     ) -> StreamingQuery:
-        """Hand each batch and its number to `on_batch`; after a stop the last may come again."""
+        """Hand each batch and its number to `on_batch`; after a stop the last may come again.
+
+        Batch numbers tell `table` what it has seen, and mean nothing without the checkpoint that
+        issued them. So that is kept in the table's folder, and the job will not start without it.
+        """
+        checkpoint = join_path(table.path, "checkpoint")
+        if STREAM_LOAD in table.positions:
+            require_path(stream.sparkSession, checkpoint, "the checkpoint of the stored batches")
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             stream.writeStream.foreachBatch(on_batch)
             .outputMode(mode)
-            .option("checkpointLocation", join_path(self.output_dir, "checkpoint"))
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()
         )

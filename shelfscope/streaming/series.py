@@ -29,7 +29,7 @@ def start_interest_series(
         alone = {"points": F.array(F.struct(*_POINT_FIELDS)), "n_points": F.lit(None)}
         table.merge(points.withColumns(alone), STREAM_LOAD, batch_no)
 
-    return setup.start(setup.read(spark, "interest_points"), on_batch)
+    return setup.start(setup.read(spark, "interest_points"), table, on_batch)
 
 
 def read_interest_series(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from shelfscope.plans.statements import statement
 from shelfscope.plans.study.overview import source_failure_log
 from shelfscope.sources.dataset_files import read_slice
 from tests.support import awkward
-from tests.support.compare import assert_matches_sql, csv_records, rows
+from tests.support.compare import assert_csv_matches_sql, assert_matches_sql, csv_records, rows
 from tests.support.inputs import at, catalog_call, line, page, snapshot, watch
 
 
@@ -130,3 +130,12 @@ def test_the_report_needs_a_dataset_and_publishes_every_chart_table(spark, awkwa
     }
     assert sizes.items() >= {"segments": 4, "histograms": 120, "outlier_share": 1}.items()
     assert all(sizes[name] for name in ("summary", "brands", "categories", "priciest_brands"))
+
+
+def test_the_analysis_of_a_stored_dataset_equals_the_single_views(spark, awkward_dir, output_dir):
+    dataset.dataset_csv_reload(spark, awkward_dir, output_dir)
+    market.publish_market_analysis(spark, f"{output_dir}/dataset", output_dir)
+    views = ["brand_positions", "segment_brand_leaders", "niche_concentration"]
+    for name in (*views, "brand_discount_depth", "category_price_fences"):
+        assert_csv_matches_sql(f"{output_dir}/{name}", statement(name), awkward_dir)
+    assert len(csv_records(output_dir, "price_tiers")) == 4

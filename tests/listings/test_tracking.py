@@ -1,7 +1,9 @@
 """Price histories, past rates and stored price tables, on inputs that force their harder paths."""
 
+import json
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +14,6 @@ from shelfscope.plans.statements import statement
 from shelfscope.sources import fx
 from shelfscope.sources.feed import sightings
 from shelfscope.sources.tables import read_table
-from shelfscope.storage.files import list_names
 from tests.support.compare import assert_matches_sql, rows
 from tests.support.inputs import NOON, at, catalog_call, line, snapshot
 
@@ -75,7 +76,16 @@ def test_merging_follows_late_rows_and_new_rates_like_a_rebuild(spark, make_inpu
     for _ in range(2):
         merged = dataset_incremental_merge(spark, inputs, output_dir)
         assert_matches_sql(merged, statement("listing_dataset_build"), inputs)
-        assert len(list_names(spark, f"{output_dir}/kept_listings/commits")) == 3
+
+    paths = sorted(Path(output_dir, "kept_listings", "commits").glob("*.json"))
+    commits = [json.loads(path.read_text()) for path in paths]
+    # July is merged once and August twice, then the parts are compacted; the last run adds nothing.
+    assert [(commit["positions"], list(commit["parts"].values())) for commit in commits] == [
+        ({"2025-07": 2}, [1]),
+        ({"2025-07": 2, "2025-08": 11}, [2]),
+        ({"2025-07": 2, "2025-08": 23}, [2, 1]),
+        ({"2025-07": 2, "2025-08": 23}, [3]),
+    ]
 
 
 def test_a_late_line_counts_but_does_not_set_the_price(spark, make_inputs, output_dir):

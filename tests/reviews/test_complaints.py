@@ -5,10 +5,16 @@ from collections import Counter
 
 from shelfscope.operators.reviews.complaints import topic_mentions
 from shelfscope.plans.reviews.inputs import scored_reviews
-from shelfscope.plans.reviews.reports import complaint_topic_discovery
+from shelfscope.plans.reviews.reports import complaint_topic_discovery, publish_competitor_analysis
 from shelfscope.plans.statements import statement
 from shelfscope.sources.tables import read_table
-from tests.support.compare import assert_matches_sql, assert_same_rows, records, rows
+from tests.support.compare import (
+    assert_csv_matches_sql,
+    assert_matches_sql,
+    assert_same_rows,
+    records,
+    rows,
+)
 from tests.support.inputs import review
 
 COMPLAINTS = ["the battery swelled up", "the parking lot is flooded", "касса не работает"]
@@ -46,3 +52,12 @@ def test_planted_complaints_come_back_as_themes_and_filler_does_not(spark, make_
 
 def test_no_reviews_give_no_themes(spark, empty_dir):
     assert rows(complaint_topic_discovery(spark, empty_dir)) == []
+
+
+def test_the_analysis_of_stored_scores_equals_the_single_views(spark, awkward_dir, output_dir):
+    scored_dir = f"{output_dir}/scored_reviews"
+    scored_reviews(spark, awkward_dir).write.parquet(scored_dir)
+    publish_competitor_analysis(spark, awkward_dir, scored_dir, output_dir)
+    views = ["competitor_stability", "sentiment_kpi_slices", "reputation_drift"]
+    for name in (*views, "negative_review_topics", "negative_review_terms"):
+        assert_csv_matches_sql(f"{output_dir}/{name}", statement(name), awkward_dir)

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.csv
 from pyspark.sql import DataFrame
 
 from shelfscope.sources.tables import SCHEMAS
@@ -62,6 +63,15 @@ def assert_matches_sql(frame: DataFrame, sql: str, input_dir: str) -> None:
     assert_same_rows(_tuples(actual), _tuples(expected))
 
 
+def assert_csv_matches_sql(folder: str, sql: str, input_dir: str) -> None:
+    """Fail unless a folder of CSV files holds the rows that the statement returns."""
+    expected = run_sql(sql, input_dir)
+    options = pyarrow.csv.ConvertOptions(column_types=expected.schema)
+    paths = Path(folder).glob("*.csv")
+    tables = [pyarrow.csv.read_csv(path, convert_options=options) for path in paths]
+    assert_same_rows(_tuples(pa.concat_tables(tables)), _tuples(expected))
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

@@ -1,9 +1,11 @@
 """Streams end with the batch result, whatever the order of files, restarts and replays."""
 
+import shutil
 from pathlib import Path
 
 import pytest
 
+from shelfscope.errors import MissingInputError
 from shelfscope.operators.reviews import reputation
 from shelfscope.plans import continuous
 from shelfscope.plans.reviews.inputs import scored_reviews
@@ -25,8 +27,9 @@ def follow(tmp_path, output_dir):
         job(*arguments, str(landing), output_dir, files_per_batch=1)
 
         # As if the job had died after storing its second batch but before Spark noted that.
+        (checkpoint,) = Path(output_dir).glob("*/checkpoint")
         for name in ("1", ".1.crc"):
-            Path(output_dir, "checkpoint", "commits", name).unlink()
+            (checkpoint / "commits" / name).unlink()
         land(landing, table, backwards[2::3])
         return job(*arguments, str(landing), output_dir, files_per_batch=1)
 
@@ -80,3 +83,13 @@ def test_reviews_are_scored_and_counted_once(spark, follow, awkward_dir, output_
 def test_revisions_replace_earlier_values_in_any_order(spark, follow, awkward_dir):
     series = follow(continuous.follow_interest_points, "interest_points", spark, awkward_dir)
     assert_matches_sql(series, statement("interest_series"), awkward_dir)
+
+
+def test_a_table_without_its_checkpoint_is_refused_rather_than_skipping_batches(
+    spark, tmp_path, output_dir
+):
+    landing = land(tmp_path / "landing", "review_responses", awkward.RESPONSES)
+    continuous.follow_review_responses(spark, landing, output_dir)
+    copy = shutil.copytree(output_dir, tmp_path / "copy", ignore=shutil.ignore_patterns("check*"))
+    with pytest.raises(MissingInputError, match="checkpoint"):
+        continuous.follow_review_responses(spark, landing, str(copy))
