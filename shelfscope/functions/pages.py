@@ -18,6 +18,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # What a reader of the page does not see, in the order of removal: scripts, styles, tags.
 _INVISIBLE = (r"(?isu)<script[^>]*+>.*?</script>", r"(?isu)<style[^>]*+>.*?</style>", r"<[^>]++>")
+_PYTHON_GROUP_NAME = r"(?<=\()\?P<\w+>"
 _LONG_DECIMAL_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
@@ -38,11 +39,12 @@ def first_price(text: Column | str, patterns: Column | str) -> Column:
     """The amount captured by the first of `patterns` that finds a number in the text.
 
     Patterns are Java regular expressions, tried without regard to case; the first group of the
-    leftmost match, without its thousands commas, is the amount.
+    leftmost match, without its thousands commas, is the amount. A group may also be named in
+    Python's way.
     """
 
     def amount(pattern: Column) -> Column:
-        any_case = F.concat(F.lit("(?iU)"), pattern)
+        any_case = F.concat(F.lit("(?iU)"), F.regexp_replace(pattern, _PYTHON_GROUP_NAME, ""))
         captured = F.call_function("regexp_extract", text, any_case, F.lit(1))
         return plain_decimal(F.replace(captured, F.lit(",")))
 

@@ -20,7 +20,7 @@ from shelfscope.sources.catalog import CATEGORY_API, FLAT_API, listings_from_cat
 from shelfscope.sources.feed import FEED_SOURCE, listings_from_feed
 from shelfscope.sources.fx import Rates, current_rates
 from shelfscope.sources.listing import LISTING_COLUMNS, LISTING_ID
-from shelfscope.sources.tables import on_all_cores, read_table
+from shelfscope.sources.tables import on_all_cores, read_for_parsing, read_table
 from shelfscope.storage.scratch import materialize
 
 DATASET_APIS = (CATEGORY_API, FLAT_API)
@@ -46,7 +46,7 @@ class DatasetInputs:
         feed, responses, rates, brands = run_together(
             spark,
             lambda: read_feed(spark, input_dir, quick),
-            lambda: read_table(spark, input_dir, "catalog_responses"),
+            lambda: read_for_parsing(spark, input_dir, "catalog_responses"),
             lambda: read_rates(spark, input_dir),
             lambda: read_brand_rules(spark, input_dir),
         )

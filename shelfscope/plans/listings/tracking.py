@@ -6,7 +6,7 @@ from shelfscope.operators.listings import matching, price_history
 from shelfscope.plans.listings.inputs import DatasetInputs, read_feed, read_rates
 from shelfscope.sources import catalog, fx
 from shelfscope.sources.feed import listings_from_feed, sightings
-from shelfscope.sources.tables import on_all_cores, read_table
+from shelfscope.sources.tables import on_all_cores, read_for_parsing, read_table
 
 
 def historical_fx_prices(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def cross_source_price_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
     """The spread between the latest prices of products that several sources sell by one name."""
     rates = read_rates(spark, input_dir)
     feed = read_feed(spark, input_dir)
-    responses = read_table(spark, input_dir, "catalog_responses")
+    responses = read_for_parsing(spark, input_dir, "catalog_responses")
     apis = [catalog.CATEGORY_API, catalog.PAGED_API, catalog.FLAT_API]
     from_apis = catalog.listings_from_catalog(responses, rates, apis)
     return matching.price_gaps(listings_from_feed(feed, rates).unionByName(from_apis))

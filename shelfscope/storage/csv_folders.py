@@ -27,6 +27,8 @@ _DIALECT = {
     "encoding": "UTF-8",
     "timeZone": "UTC",
     "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish from quoted cells.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

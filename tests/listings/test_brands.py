@@ -2,11 +2,15 @@
 
 import random
 import re
+from dataclasses import replace
 
 import pytest
 
 from shelfscope.operators.listings.brands import BrandRules
+from shelfscope.plans.listings.inputs import DatasetInputs
+from shelfscope.sources.listing import LISTING_COLUMNS
 from shelfscope.sources.starter_brands import starter_brand_rules
+from shelfscope.sources.tables import read_table
 from tests.support.compare import rows
 from tests.support.inputs import frame_of
 
@@ -61,3 +65,10 @@ def test_starter_rules_know_product_lines_and_go_by_rule_order(spark):
     titles = frame_of(spark, "title STRING", [(title,) for title in expected])
     branded = BrandRules(starter_brand_rules(spark)).with_brand(titles, "title", ["title"])
     assert dict(rows(branded, "title", "brand")) == expected
+
+
+def test_the_dataset_is_the_same_when_rules_are_too_many_to_inline(spark, awkward_dir):
+    joined = BrandRules(read_table(spark, awkward_dir, "brand_rules"), max_inline_rows=0)
+    inputs = DatasetInputs.read(spark, awkward_dir)
+    kept = replace(inputs, brands=joined).kept(*LISTING_COLUMNS)
+    assert rows(kept) == rows(inputs.kept(*LISTING_COLUMNS))

@@ -119,7 +119,7 @@ def test_visible_text_drops_markup_before_decoding_entities(apply):
 
 
 def test_the_first_pattern_that_captures_a_number_sets_the_price(apply):
-    patterns = [r"now (\S+)", r"цена \$([0-9,.]+)"]
+    patterns = [r"now (\S+)", r"цена \$(?P<amount>[0-9,.]+)"]
     expected = {"NOW 1,299.50 цена $5": 1299.5, "now free now 7 ЦЕНА $5": 5, "now 0 цена $5": 0}
     expected["sold out"] = None
     assert apply(lambda page: pages.first_price(page, F.lit(patterns)), expected) == expected

@@ -21,6 +21,7 @@ def test_any_text_survives_a_csv_round_trip(spark, output_dir):
     # Random jumbles of the characters that CSV dialects treat specially, made up for the test.
     generator = random.Random(3)
     pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\xa0", "я", "🔥", "a"]
+    pieces += ["\0", "\x85", "\N{LINE SEPARATOR}", "\N{ZERO WIDTH NO-BREAK SPACE}"]
     texts = ["".join(generator.choices(pieces, k=generator.randint(1, 6))) for _ in range(4000)]
     moment = at("2025-07-31T23:59:59.000001")
     written = [(a, i / 7, moment, b) for i, (a, b) in enumerate(zip(texts, reversed(texts)))]
