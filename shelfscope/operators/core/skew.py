@@ -28,7 +28,7 @@ def join_spreading_hot_keys(
     slice. The salt is a hash, so a retried task sends every row to the same place again.
 
     Finding the hot keys takes an extra pass over the keys of `rows`, unless `other` has one row
-    per key and its column `key_count` already says how often the key occurs in `rows`.
+    for every repeated key, and its column `key_count` says how often the key occurs in `rows`.
     """
     key_hash = F.xxhash64(on)
     counted, size = (other, f"sum({key_count})") if key_count else (rows, "count(*)")

@@ -50,25 +50,25 @@ def identity_groups(combined: DataFrame) -> DataFrame:
         .withColumn("node", F.coalesce(url_key(), "name", alone))
     )
     rows = materialize(keyed.select("source", *LISTING_ORDER, "name", "node"), "keyed-listings")
-    labels = connected_components(_relistings(rows))
+    node_groups = _groups_of_nodes(rows, connected_components(_relistings(rows)))
+    grouped = join_spreading_hot_keys(rows, node_groups, "node", LISTING_ORDER, key_count="size")
+    firsts = [F.col("first")[name].alias(f"group_{name}") for name in LISTING_ID]
+    return grouped.select(*LISTING_ID, *firsts, "group_size")
 
+
+def _groups_of_nodes(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each node with its own `size`, and its group's `first` listing and `group_size`."""
     first_listing = F.struct(*LISTING_ORDER, "source")
-    nodes = materialize(
-        rows.groupBy("node")
-        .agg(F.min(first_listing).alias("first"), F.count("*").alias("size"))
-        .join(labels, "node", "left"),
-        "nodes",
-    )
-    linked = nodes.where(F.col("label").isNotNull())
-    groups = linked.groupBy("label").agg(F.min("first").alias("first"), F.sum("size").alias("size"))
-    regrouped = join_spreading_hot_keys(linked.select("node", "label"), groups, "label", ["node"])
-    node_groups = nodes.where(F.col("label").isNull()).unionByName(regrouped)
+    own = rows.groupBy("node").agg(F.min(first_listing).alias("first"), F.count("*").alias("size"))
+    nodes = materialize(own.join(labels, "node", "left"), "nodes")
 
-    return join_spreading_hot_keys(rows, node_groups, "node", LISTING_ORDER).select(
-        *LISTING_ID,
-        *(F.col("first")[name].alias(f"group_{name}") for name in LISTING_ID),
-        F.col("size").alias("group_size"),
+    alone = nodes.where("label IS NULL").withColumn("group_size", F.col("size"))
+    linked = nodes.where("label IS NOT NULL")
+    groups = linked.groupBy("label").agg(
+        F.min("first").alias("first"), F.sum("size").alias("group_size")
     )
+    regrouped = join_spreading_hot_keys(linked.drop("first"), groups, "label", spread_by=["node"])
+    return alone.unionByName(regrouped)
 
 
 def _relistings(rows: DataFrame) -> DataFrame:
