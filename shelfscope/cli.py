@@ -45,13 +45,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("shelfscope").setLevel(logging.INFO)
     try:
         result = JOBS[name](build_session(master), **options)
+        if save:
+            write_csv(result, join_path(save, name))
+        else:
+            result.show(show, truncate=40)
     except ShelfscopeError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
-    if save:
-        write_csv(result, join_path(save, name))
-    else:
-        result.show(show, truncate=40)
     return 0
 
 

@@ -39,9 +39,9 @@ def discover_tiers(listings: DataFrame, tiers: int = TIERS) -> DataFrame:
     bins = log_bins(listings, "price_kzt", _BINS_PER_LOG_UNIT, measures)
     while True:
         borders, cost_between_bins = _best_split(bins, min(tiers, len(bins)))
-        if _is_close_to_best(cost_between_bins, sum(map(_cost_within, bins))):
-            break
         widest = sorted(filter(_cost_within, bins), key=_cost_within)[-_BINS_TO_REFINE:]
+        if not widest or _is_close_to_best(cost_between_bins, sum(map(_cost_within, bins))):
+            break
         bins = refine(listings, "price_kzt", bins, widest, _PIECES_PER_BIN, measures)
 
     records = [_tier(number, bins[a:b]) for number, (a, b) in enumerate(pairwise(borders), start=1)]
