@@ -35,6 +35,14 @@ JOBS: dict[str, Job] = {
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
 }
+_OPTION_HELP = {
+    "input_dir": "folder of the input tables",
+    "output_dir": "folder for the job's outputs; where optional, they are not kept without it",
+    "landing_dir": "folder in which new Parquet files appear",
+    "model_dir": "folder of an ONNX export or of Parquet word weights",
+    "interval": "how often to look for new files, such as '1 minute'; else run once and end",
+    "quick": "build only a small, fixed sample",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -80,8 +88,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         settings = {"type": _instant if kind is datetime else kind}
     if parameter.default is parameter.empty:
         settings["required"] = True
-    else:
+    elif parameter.default is not None:
         settings |= {"default": parameter.default, "help": "default: %(default)s"}
+    if parameter.name in _OPTION_HELP:
+        settings["help"] = _OPTION_HELP[parameter.name]
     command.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)
 
 
