@@ -1,7 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -20,7 +20,7 @@ MAX_EDGES_IN_ONE_TASK = 250_000
 def connected_components(
     edges: DataFrame, max_edges_in_one_task: int = MAX_EDGES_IN_ONE_TASK
 ) -> DataFrame:
-    """Label the nodes of the undirected graph whose edges join the texts `a` and `b`.
+    """Label the nodes of the undirected graph whose edges join the values `a` and `b`.
 
     Returns `node` and `label` for every node linked to another; two nodes have the same label,
     which is one of the nodes, exactly if a chain of edges connects them.
@@ -38,7 +38,7 @@ def connected_components(
         half_done = materialize(_relabelled(edges, "a", merges), "edges")
         edges = _stored_simple_graph(_relabelled(half_done, "b", merges))
 
-    labels = edges.coalesce(1).mapInPandas(_union_find, "node STRING, label STRING")
+    labels = edges.coalesce(1).mapInPandas(_union_find, edges.toDF("node", "label").schema)
     for merges in reversed(passes):
         labels = materialize(_relabelled(merges, "label", labels), "labels")
     return labels
@@ -65,9 +65,9 @@ def _relabelled(pairs: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 
 def _union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parents: dict[str, str] = {}
+    parents: dict[Hashable, Hashable] = {}
 
-    def root(node: str) -> str:
+    def root(node: Hashable) -> Hashable:
         while parents.setdefault(node, node) != node:
             parents[node] = parents[parents[node]]
             node = parents[node]

@@ -20,6 +20,14 @@ def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))
 
 
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A name for a helper column that no column of the frames has."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeats; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.operators.core.frames import unused_name
+
 ROWS_PER_SLICE = 10_000
 # No slice of a hot key, and no key outside the hot list, holds much over 1/10,000 of the rows.
 MAX_SLICES = 10_000
@@ -30,20 +32,20 @@ def join_spreading_hot_keys(
     Finding the hot keys takes an extra pass over the keys of `rows`, unless `other` has one row
     for every repeated key, and its column `key_count` says how often the key occurs in `rows`.
     """
-    key_hash = F.xxhash64(on)
+    hashed, slices, salt = (unused_name(name, rows, other) for name in ("hashed", "slices", "salt"))
     counted, size = (other, f"sum({key_count})") if key_count else (rows, "count(*)")
     hot_keys = F.broadcast(
-        counted.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.expr(f"least(ceil({size} / {rows_per_slice}), {MAX_SLICES}) AS _slices"))
-        .where("_slices > 1")
-        .orderBy(F.desc("_slices"), "_key_hash")
+        counted.groupBy(F.xxhash64(on).alias(hashed))
+        .agg(F.expr(f"least(ceil({size} / {rows_per_slice}), {MAX_SLICES}) AS {slices}"))
+        .where(f"{slices} > 1")
+        .orderBy(F.desc(slices), hashed)
         .limit(MAX_HOT_KEYS)
     )
 
-    def with_slice(side: DataFrame, slice_no: str) -> DataFrame:
-        marked = side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
-        return marked.withColumn("_slice", F.expr(slice_no)).drop("_key_hash", "_slices")
+    def salted(side: DataFrame, slice_no: str) -> DataFrame:
+        marked = side.withColumn(hashed, F.xxhash64(on)).join(hot_keys, hashed, "left")
+        return marked.withColumn(salt, F.expr(slice_no)).drop(hashed, slices)
 
-    sliced = with_slice(rows, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_slices, 1))")
-    repeated = with_slice(other, "explode(sequence(0, coalesce(_slices, 1) - 1))")
-    return sliced.join(repeated, [on, "_slice"], how).drop("_slice")
+    sliced = salted(rows, f"pmod(xxhash64({', '.join(spread_by)}), coalesce({slices}, 1))")
+    repeated = salted(other, f"explode(sequence(0, coalesce({slices}, 1) - 1))")
+    return sliced.join(repeated, [on, salt], how).drop(salt)
