@@ -50,23 +50,11 @@ def drop_exact_duplicates(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
     return keep_documents(docs, _grouped(docs, digest_bits).where("key = keeper"))
 
 
-def _grouped(docs: DataFrame, digest_bits: int) -> DataFrame:
-    recipes = materialize(_recipes(_chunked(docs), digest_bits), "recipes")
-    groups = (
-        recipes.groupBy("recipe")
-        .agg(F.min("key").alias("keeper"), F.count("*").alias("group_size"))
-        .where("group_size > 1")
-    )
-    members = join_spreading_hot_keys(
-        recipes, materialize(groups, "groups"), "recipe", ["key"], "left", key_count="group_size"
-    )
-    return members.withColumns(
-        {"keeper": F.coalesce("keeper", "key"), "group_size": F.coalesce("group_size", F.lit(1))}
-    )
-
+def chunked(docs: DataFrame) -> DataFrame:
+    """Each document's `key`, and the `text_sha256` and `chunks` of its normalised text.
 
-def _chunked(docs: DataFrame) -> DataFrame:
-    """A chunk ends after each sentence whose hash says so, so an edit moves only nearby cuts."""
+    A chunk ends after each sentence whose hash says so, so an edit moves only nearby cuts.
+    """
     sentences, cuts = F.col("sentences"), F.col("cuts")
 
     def is_cut(n_before: Column) -> Column:
@@ -84,7 +72,22 @@ def _chunked(docs: DataFrame) -> DataFrame:
     return rows.select("key", F.sha2("text", 256).alias("text_sha256"), chunks.alias("chunks"))
 
 
-def _recipes(chunked: DataFrame, digest_bits: int) -> DataFrame:
+def _grouped(docs: DataFrame, digest_bits: int) -> DataFrame:
+    recipes = materialize(_recipes(chunked(docs), digest_bits), "recipes")
+    groups = (
+        recipes.groupBy("recipe")
+        .agg(F.min("key").alias("keeper"), F.count("*").alias("group_size"))
+        .where("group_size > 1")
+    )
+    members = join_spreading_hot_keys(
+        recipes, materialize(groups, "groups"), "recipe", ["key"], "left", key_count="group_size"
+    )
+    return members.withColumns(
+        {"keeper": F.coalesce("keeper", "key"), "group_size": F.coalesce("group_size", F.lit(1))}
+    )
+
+
+def _recipes(texts: DataFrame, digest_bits: int) -> DataFrame:
     def digest(chunk: Column) -> Column:
         return F.shiftrightunsigned(F.xxhash64(chunk), 64 - digest_bits).alias("digest")
 
@@ -92,16 +95,16 @@ def _recipes(chunked: DataFrame, digest_bits: int) -> DataFrame:
         variant = F.coalesce(F.try_element_at("variants", place), F.lit(0))
         return F.struct(digest(chunk), variant.alias("variant"))
 
-    uses = chunked.select("key", F.posexplode_outer("chunks").alias("place", "chunk")).dropna()
+    uses = texts.select("key", F.posexplode_outer("chunks").alias("place", "chunk")).dropna()
     uses = uses.withColumn("digest", digest(F.col("chunk")))
     dictionary = uses.select("digest", "chunk").distinct()
     ambiguous = materialize(dictionary.groupBy("digest").count().where("count > 1"), "digests")
     if ambiguous.isEmpty():
-        chunked = chunked.withColumn("variants", F.lit(None).cast("MAP<INT, INT>"))
+        texts = texts.withColumn("variants", F.lit(None).cast("MAP<INT, INT>"))
     else:
         colliding = dictionary.join(ambiguous, "digest", "left_semi")
-        chunked = chunked.join(_variants(uses, colliding), "key", "left")
-    return chunked.select("key", "text_sha256", F.transform("chunks", identifier).alias("recipe"))
+        texts = texts.join(_variants(uses, colliding), "key", "left")
+    return texts.select("key", "text_sha256", F.transform("chunks", identifier).alias("recipe"))
 
 
 def _variants(uses: DataFrame, colliding: DataFrame) -> DataFrame:
