@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators.core.skew import join_spreading_hot_keys
-from shelfscope.storage.scratch import materialize
+from shelfscope.storage.scratch import Interim
 
 # Tasks carry the last step with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,23 +30,29 @@ def connected_components(
     less data. The last passes would be all overhead, so once the counted remainder is small a
     single task finishes it.
     """
-    edges = _stored_simple_graph(edges)
-    passes: list[DataFrame] = []
-    while edges.count() > max_edges_in_one_task:
-        merges = materialize(_lowest_neighbours(edges, seed=len(passes)), "merges")
+    graph = _stored_simple_graph(edges)
+    passes: list[Interim] = []
+    while graph.rows.count() > max_edges_in_one_task:
+        merges = Interim(_lowest_neighbours(graph.rows, seed=len(passes)), "merges")
         passes.append(merges)
-        half_done = materialize(_relabelled(edges, "a", merges), "edges")
-        edges = _stored_simple_graph(_relabelled(half_done, "b", merges))
-
-    labels = edges.coalesce(1).mapInPandas(_union_find, edges.toDF("node", "label").schema)
+        half_done = Interim(_relabelled(graph.rows, "a", merges.rows), "edges")
+        graph.release()
+        graph = _stored_simple_graph(_relabelled(half_done.rows, "b", merges.rows))
+        half_done.release()
+
+    schema = graph.rows.toDF("node", "label").schema
+    labels = Interim(graph.rows.coalesce(1).mapInPandas(_union_find, schema), "labels")
+    graph.release()
     for merges in reversed(passes):
-        labels = materialize(_relabelled(merges, "label", labels), "labels")
-    return labels
+        coarser, labels = labels, Interim(_relabelled(merges.rows, "label", labels.rows), "labels")
+        coarser.release()
+        merges.release()
+    return labels.rows
 
 
-def _stored_simple_graph(edges: DataFrame) -> DataFrame:
+def _stored_simple_graph(edges: DataFrame) -> Interim:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "edges")
+    return Interim(ordered.where(F.col("a") != F.col("b")).distinct(), "edges")
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -31,7 +31,7 @@ def write_by_segment(dataset: DataFrame, path: str) -> None:
 
     Every task writes its own share of each segment, since one segment holds most listings.
     """
-    replacing_writer(dataset, path).format("parquet").partitionBy("price_segment").save()
+    replacing_writer(dataset, path, ["price_segment"]).format("parquet").save()
 
 
 def read_slice(

@@ -41,8 +41,7 @@ _READING = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
 def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a frame as a folder of CSV files, in place of an earlier result."""
-    writer = replacing_writer(frame, path).format("csv").options(**_DIALECT, **_WRITING)
-    writer.partitionBy(*partition_by).save()
+    replacing_writer(frame, path, partition_by).format("csv").options(**_DIALECT, **_WRITING).save()
 
 
 def store_csv(frame: DataFrame, path: str) -> DataFrame:
@@ -59,7 +58,7 @@ def store_csv_tables(
     return dict(zip(tables, run_together(spark, *writes)))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read CSV files whose headers match `schema`; empty cells load as null.
 
     A different header or a broken line fails the read instead of shifting values silently.

@@ -1,7 +1,9 @@
 """Small files and folders on any file system that Spark can read: local, HDFS or object store."""
 
+import json
+import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -9,6 +11,12 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from shelfscope.errors import MissingInputError, OccupiedOutputError
 
+# The names of the data files and markers that Spark writes, with their checksums, and of the
+# folders that an unfinished write leaves.
+_UUID = "[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+_SPARK_FILE = re.compile(rf"\.?(part-[0-9]+-{_UUID}[-._a-z0-9]*|_SUCCESS(\.crc)?)")
+_SPARK_FOLDER = re.compile(rf"_temporary|\.spark-staging-{_UUID}")
+
 
 def join_path(folder: str, *names: str) -> str:
     """Append names to a folder path or URI."""
@@ -34,15 +42,19 @@ def require_finished(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInputError(f"{what} at {path} is only partly written")
 
 
-def replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:
+def replacing_writer(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = ()
+) -> DataFrameWriter:
     """A writer whose `save()` puts the frame at `path`, in place of an earlier run's output.
 
-    Fails if anything else lies there, so that a mistyped folder cannot cost anyone their files.
+    Fails if anything but Spark's own files and the folders of `partition_by` lies there, so that a
+    mistyped folder cannot cost anyone their files.
     """
-    names = list_names(frame.sparkSession, path)
-    if foreign := [name for name in names if not name.startswith("part-") and "=" not in name]:
-        raise OccupiedOutputError(f"will not replace {path}, which holds {foreign[0]}")
-    return frame.write.mode("overwrite").option("path", path)
+    file_system, target = _resolve(frame.sparkSession, path)
+    foreign = _foreign_names(file_system, target, partition_by)
+    if file_system.exists(target) and (name := next(foreign, None)):
+        raise OccupiedOutputError(f"will not replace {path}, which holds {name}")
+    return frame.write.mode("overwrite").partitionBy(*partition_by).option("path", path)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -56,8 +68,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def total_size(spark: SparkSession, paths: Iterable[str]) -> int:
     """The bytes in some files, given as URIs like those of `DataFrame.inputFiles`."""
-    resolved = (_resolve(spark, unquote(path)) for path in paths)
-    return sum(file_system.getFileStatus(target).getLen() for file_system, target in resolved)
+    return sum(status.getLen() for status in _statuses(spark, paths))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -70,6 +81,24 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path`, `modified_at` and UTF-8 `text` of each file below a folder that is not hidden."""
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    files = scan.selectExpr("path", "modificationTime AS modified_at", "string(content) AS text")
+    uris = scan.inputFiles()
+    if scan.count() == len(uris):
+        return files
+    # Spark lists the files without content, but its scan skips them.
+    listed = spark.createDataFrame([(uri.replace(":///", ":/"),) for uri in uris], "uri STRING")
+    skipped = listed.subtract(scan.select("_metadata.file_path")).collect()
+    empty = [
+        (file.getPath().toString(), file.getModificationTime())
+        for file in _statuses(spark, (uri for (uri,) in skipped))
+    ]
+    added = spark.createDataFrame(empty, "path STRING, millis BIGINT")
+    return files.union(added.selectExpr("path", "timestamp_millis(millis)", "''"))
+
+
 def publish_file(spark: SparkSession, folder: str, name: str, content: str | bytes) -> None:
     """Create a small file that readers see whole or not at all; it must not exist yet."""
     file_system, target = _resolve(spark, join_path(folder, name))
@@ -83,6 +112,17 @@ def publish_file(spark: SparkSession, folder: str, name: str, content: str | byt
         raise FileExistsError(f"{name} appeared in {folder}; is another run writing there?")
 
 
+def latest_commit(spark: SparkSession, folder: str) -> dict:
+    """The newest record of `publish_commit` in a folder; empty before the first."""
+    names = list_names(spark, folder)
+    return json.loads(read_text(spark, join_path(folder, names[-1]))) if names else {}
+
+
+def publish_commit(spark: SparkSession, folder: str, commit: dict) -> None:
+    """Add a record under its `number`; fails if another run has taken that number."""
+    publish_file(spark, folder, f"{commit['number']:012d}.json", json.dumps(commit, indent=2))
+
+
 def copy_file(spark: SparkSession, source: str, destination: str) -> str:
     """Copy a file, also from one file system to another, and return the copy's full URI."""
     file_system, target = _resolve(spark, destination)
@@ -111,6 +151,22 @@ class OwnFolder:
         self._file_system.deleteOnExit(self._target)
 
 
+def _foreign_names(
+    file_system: JavaObject, folder: JavaObject, partition_by: Sequence[str]
+) -> Iterator[str]:
+    for status in file_system.listStatus(folder):
+        name, is_folder = status.getPath().getName(), status.isDirectory()
+        if is_folder and partition_by and name.startswith(f"{partition_by[0]}="):
+            yield from _foreign_names(file_system, status.getPath(), partition_by[1:])
+        elif not (_SPARK_FOLDER if is_folder else _SPARK_FILE).fullmatch(name):
+            yield name
+
+
+def _statuses(spark: SparkSession, uris: Iterable[str]) -> Iterator[JavaObject]:
+    resolved = (_resolve(spark, unquote(uri)) for uri in uris)
+    return (file_system.getFileStatus(target) for file_system, target in resolved)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target

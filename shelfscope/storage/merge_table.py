@@ -1,12 +1,11 @@
 """A Parquet table that loads and stream batches are merged into, each exactly once."""
 
-import json
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.storage.files import OwnFolder, join_path, list_names, publish_file, read_text
+from shelfscope.storage.files import OwnFolder, join_path, latest_commit, publish_commit
 
 
 @dataclass(frozen=True)
@@ -16,6 +15,8 @@ class _Commit:
     parts: dict[str, int] = field(default_factory=dict)
     # How far each load has been merged.
     positions: dict[str, int] = field(default_factory=dict)
+    # What the merged rows rest on, for a resumed job to check.
+    basis: dict[str, int | str] = field(default_factory=dict)
 
 
 class MergeTable:
@@ -46,7 +47,7 @@ class MergeTable:
         self._commits_folder = join_path(path, "commits")
         self._schema = schema
         self._combine = combine
-        self._commit = self._latest_commit()
+        self._commit = _Commit(**latest_commit(spark, self._commits_folder))
         self._own_parts: list[OwnFolder] = []
 
     @property
@@ -54,6 +55,11 @@ class MergeTable:
         """The merged loads by name, each with the position up to which it is merged."""
         return dict(self._commit.positions)
 
+    @property
+    def basis(self) -> dict[str, int | str]:
+        """What the last merge said about the inputs that the table was made from."""
+        return dict(self._commit.basis)
+
     def has_merged(self, load: str, position: int) -> bool:
         """True if `load` is merged up to `position` or beyond."""
         return load in self._commit.positions and self._commit.positions[load] >= position
@@ -67,7 +73,7 @@ class MergeTable:
         """A plain scan, with a key once per folder that has it; enough to tell which keys exist."""
         return self._scan(list(self._commit.parts))
 
-    def merge(self, rows: DataFrame, load: str, position: int) -> bool:
+    def merge(self, rows: DataFrame, load: str, position: int, **basis: int | str) -> bool:
         """Insert the new keys of `rows` and update the known ones, unless that was done before.
 
         `position` says how far the rows bring the named `load`: a stream's batch number, or a
@@ -83,7 +89,8 @@ class MergeTable:
             merges += held
         stored = self._scan(absorbed)
         together = stored.unionByName(rows.select(stored.columns))
-        self._replace(absorbed, together, merges, {load: position})
+        progress = {"positions": self.positions | {load: position}, "basis": basis}
+        self._replace(absorbed, together, merges, progress)
         return True
 
     def compact(self) -> None:
@@ -92,14 +99,15 @@ class MergeTable:
         if len(parts) > 1:
             self._replace(list(parts), self.read_uncombined(), sum(parts.values()), {})
 
-    def _replace(
-        self, old_parts: list[str], rows: DataFrame, merges: int, positions: dict[str, int]
-    ) -> None:
+    def _replace(self, old_parts: list[str], rows: DataFrame, merges: int, progress: dict) -> None:
         part = OwnFolder(self._spark, self._parts_folder, "part")
         self._combine(rows).select(rows.columns).write.mode("append").parquet(part.path)
         self._remove_own_replaced_parts()
         remaining = {name: n for name, n in self._commit.parts.items() if name not in old_parts}
-        self._publish(remaining | {part.name: merges}, self._commit.positions | positions)
+        parts = remaining | {part.name: merges}
+        commit = replace(self._commit, number=self._commit.number + 1, parts=parts, **progress)
+        publish_commit(self._spark, self._commits_folder, asdict(commit))
+        self._commit = commit
         self._own_parts.append(part)
 
     def _scan(self, parts: list[str]) -> DataFrame:
@@ -108,19 +116,6 @@ class MergeTable:
             return self._spark.createDataFrame([], self._schema).limit(0)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _latest_commit(self) -> _Commit:
-        names = list_names(self._spark, self._commits_folder)
-        if not names:
-            return _Commit()
-        latest = read_text(self._spark, join_path(self._commits_folder, names[-1]))
-        return _Commit(**json.loads(latest))
-
-    def _publish(self, parts: dict[str, int], positions: dict[str, int]) -> None:
-        commit = _Commit(self._commit.number + 1, parts, positions)
-        content = json.dumps(asdict(commit), indent=2)
-        publish_file(self._spark, self._commits_folder, f"{commit.number:012d}.json", content)
-        self._commit = commit
-
     def _remove_own_replaced_parts(self) -> None:
         # Called before a commit, so readers of the version it replaces keep their files.
         for part in [part for part in self._own_parts if part.name not in self._commit.parts]:

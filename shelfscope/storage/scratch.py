@@ -27,9 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder in the shared folder that lasts until the application ends."""
-    folder = OwnFolder(spark, shared_folder(spark), f"shelfscope-{label}")
-    folder.remove_at_exit()
-    return folder.path
+    return _new_folder(spark, label).path
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
@@ -42,7 +40,25 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return store(frame, join_path(scratch_folder(spark, label), "rows"))
 
 
+class Interim:
+    """Like `materialize`, for a result that a later step supersedes."""
+
+    def __init__(self, frame: DataFrame, label: str):
+        self._folder = _new_folder(frame.sparkSession, label)
+        self.rows = store(frame, join_path(self._folder.path, "rows"))
+
+    def release(self) -> None:
+        """Free the space now; whatever is made from `rows` must have been stored."""
+        self._folder.remove()
+
+
 def store(frame: DataFrame, path: str) -> DataFrame:
     """Write a frame as Parquet in place of an earlier result, and return a scan of it."""
     replacing_writer(frame, path).format("parquet").save()
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
+    folder = OwnFolder(spark, shared_folder(spark), f"shelfscope-{label}")
+    folder.remove_at_exit()
+    return folder

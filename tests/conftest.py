@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
+import threading
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -11,6 +12,9 @@ from shelfscope.session import build_session
 from tests.support import awkward
 from tests.support.inputs import write_inputs
 
+SECONDS_BETWEEN_LOSSES = 0.4
+MAX_LOSSES = 30
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -31,6 +35,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic input folder with some thousands of rows per large table."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -56,3 +62,22 @@ def make_inputs(spark: SparkSession, tmp_path: Path) -> Callable[..., str]:
 def output_dir(tmp_path: Path) -> str:
     """An output folder that does not exist yet."""
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def losing_shuffle_output(spark):
+    """While the test runs, make the scheduler forget all finished map tasks now and then."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    finished = threading.Event()
+
+    def lose_repeatedly():
+        for _ in range(MAX_LOSSES):
+            if finished.wait(SECONDS_BETWEEN_LOSSES):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=lose_repeatedly)
+    saboteur.start()
+    yield
+    finished.set()
+    saboteur.join()

@@ -1,35 +1,11 @@
 """Results stay whole when shuffle output disappears mid-job, as it does with a lost executor."""
 
-import threading
-
 import pytest
 
 from shelfscope.cli import JOBS
 from shelfscope.plans.statements import statement
 from tests.support.compare import assert_matches_sql
 
-SECONDS_BETWEEN_LOSSES = 0.4
-MAX_LOSSES = 30
-
-
-@pytest.fixture
-def losing_shuffle_output(spark):
-    """While the test runs, make the scheduler forget all finished map tasks now and then."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    finished = threading.Event()
-
-    def lose_repeatedly():
-        for _ in range(MAX_LOSSES):
-            if finished.wait(SECONDS_BETWEEN_LOSSES):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = threading.Thread(target=lose_repeatedly)
-    saboteur.start()
-    yield
-    finished.set()
-    saboteur.join()
-
 
 @pytest.mark.usefixtures("losing_shuffle_output")
 @pytest.mark.parametrize(

@@ -48,6 +48,27 @@ def test_an_output_never_replaces_files_that_no_run_wrote(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
+@pytest.mark.parametrize(
+    "name", [".env", "_notes", "a=b.txt", "year=2025/data", "part-time.csv", "id=0/notes.txt"]
+)
+def test_names_that_only_resemble_those_of_spark_are_safe_too(spark, tmp_path, name):
+    frame = spark.range(1).withColumn("value", F.lit(1))
+    for _ in range(2):
+        csv_folders.write_csv(frame, str(tmp_path), partition_by=["id"])
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_text("mine")
+    with pytest.raises(OccupiedOutputError):
+        csv_folders.write_csv(frame, str(tmp_path), partition_by=["id"])
+    assert (tmp_path / name).read_text() == "mine"
+
+
+def test_a_superseded_result_frees_its_space(spark):
+    interim = scratch.Interim(spark.range(3), "numbers")
+    paths = interim.rows.inputFiles()
+    interim.release()
+    assert paths and not any(files.exists(spark, path) for path in paths)
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     stored = scratch.materialize(spark.range(3), "numbers")
     shared = scratch.shared_folder(spark).removeprefix("file:")
