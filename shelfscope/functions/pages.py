@@ -16,8 +16,13 @@ from shelfscope.functions.text import or_default
 # Tasks carry the decoder with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# What a reader of the page does not see, in the order of removal: scripts, styles, tags.
-_INVISIBLE = (r"(?isu)<script[^>]*+>.*?</script>", r"(?isu)<style[^>]*+>.*?</style>", r"<[^>]++>")
+# What a reader of the page does not see, in the order of removal: scripts, styles, tags. After one
+# that is never closed no later one can be, so the group keeps the rest of the page in one step.
+_INVISIBLE = (
+    r"(?isu)<script[^>]*+>.*?</script>|(<script.*+)",
+    r"(?isu)<style[^>]*+>.*?</style>|(<style.*+)",
+    r"<[^>]++>|(<[^>]++)",
+)
 _PYTHON_GROUP_NAME = r"(?<=\()\?P<\w+>"
 _LONG_DECIMAL_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -30,7 +35,7 @@ def visible_text(page: Column | str) -> Column:
     """
     text = or_default(page)
     for markup in _INVISIBLE:
-        text = F.regexp_replace(text, markup, " ")
+        text = F.regexp_replace(text, markup, "$1 ")
     decoded = F.pandas_udf(_decode_entities, StringType())(text)
     return F.trim(F.regexp_replace(decoded, r"(?U)\s+", " "))
 

@@ -1,8 +1,9 @@
-"""An equi-join that spreads the rows of very frequent keys over many tasks."""
+"""Equi-joins that spread the rows of very frequent keys over many tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.operators.core.frames import unused_name
@@ -32,6 +33,38 @@ def join_spreading_hot_keys(
     Finding the hot keys takes an extra pass over the keys of `rows`, unless `other` has one row
     for every repeated key, and its column `key_count` says how often the key occurs in `rows`.
     """
+    sliced, repeated, salt = _salted(rows, other, on, spread_by, key_count, rows_per_slice)
+    return sliced(rows).join(repeated(other), [on, salt], how).drop(salt)
+
+
+def join_spreading_both_sides(
+    rows: DataFrame, other: DataFrame, on: str, ids: tuple[str, str], rows_per_slice: int
+) -> DataFrame:
+    """Return the inner join `rows.join(other, on)` where a key may be hot on either side.
+
+    Each side is sliced by its column in `ids`, and every pair of slices is joined on its own.
+    """
+    slice_rows, repeat_other, row_salt = _salted(rows, other, on, ids[:1], None, rows_per_slice)
+    left, right = slice_rows(rows), repeat_other(other)
+    slice_other, repeat_rows, other_salt = _salted(other, left, on, ids[1:], None, rows_per_slice)
+    joined = repeat_rows(left).join(slice_other(right), [on, row_salt, other_salt])
+    return joined.drop(row_salt, other_salt)
+
+
+def row_hash() -> Column:
+    """A hash of all columns, of whatever type, to spread rows by that have no id."""
+    return F.xxhash64(F.to_json(F.struct("*")))
+
+
+def _salted(
+    rows: DataFrame,
+    other: DataFrame,
+    on: str,
+    spread_by: Sequence[str],
+    key_count: str | None,
+    rows_per_slice: int,
+) -> tuple[Callable[[DataFrame], DataFrame], Callable[[DataFrame], DataFrame], str]:
+    """The steps that slice the hot keys of `rows` and repeat their partners, and the salt."""
     hashed, slices, salt = (unused_name(name, rows, other) for name in ("hashed", "slices", "salt"))
     counted, size = (other, f"sum({key_count})") if key_count else (rows, "count(*)")
     hot_keys = F.broadcast(
@@ -42,10 +75,10 @@ def join_spreading_hot_keys(
         .limit(MAX_HOT_KEYS)
     )
 
-    def salted(side: DataFrame, slice_no: str) -> DataFrame:
+    def with_salt(slice_no: str, side: DataFrame) -> DataFrame:
         marked = side.withColumn(hashed, F.xxhash64(on)).join(hot_keys, hashed, "left")
         return marked.withColumn(salt, F.expr(slice_no)).drop(hashed, slices)
 
-    sliced = salted(rows, f"pmod(xxhash64({', '.join(spread_by)}), coalesce({slices}, 1))")
-    repeated = salted(other, f"explode(sequence(0, coalesce({slices}, 1) - 1))")
-    return sliced.join(repeated, [on, salt], how).drop(salt)
+    own_slice = f"pmod(xxhash64({', '.join(spread_by)}), coalesce({slices}, 1))"
+    every_slice = f"explode(sequence(0, coalesce({slices}, 1) - 1))"
+    return partial(with_salt, own_slice), partial(with_salt, every_slice), salt

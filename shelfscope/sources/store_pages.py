@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from shelfscope.functions.pages import first_price, visible_text
 from shelfscope.functions.text import stable_id
 from shelfscope.operators.core.frames import with_computed
-from shelfscope.operators.core.skew import join_spreading_hot_keys
+from shelfscope.operators.core.skew import join_spreading_both_sides
 from shelfscope.sources.calls import failed_calls, was_answered
 from shelfscope.sources.fx import Rates
 from shelfscope.sources.listing import as_listings
 
-# Pages are large, so a much-fetched one is spread more thinly than other hot keys.
-_PAGES_PER_SLICE = 1_000
+# Every pair of a fetch and a product is a search of a whole page, so slices are small.
+_ROWS_PER_SLICE = 300
 _NOT_FOUND = "price_not_found"
 
 
@@ -29,9 +29,8 @@ def price_checks(pages: DataFrame, watched: DataFrame) -> DataFrame:
     `price_original` is what the product's patterns find there, and `price_found` says whether
     that is a positive amount.
     """
-    pairs = join_spreading_hot_keys(
-        page_texts(pages), watched, "url", spread_by=["fetch_id"], rows_per_slice=_PAGES_PER_SLICE
-    )
+    ids = "fetch_id", "watch_id"
+    pairs = join_spreading_both_sides(page_texts(pages), watched, "url", ids, _ROWS_PER_SLICE)
     return (
         with_computed(pairs, price_original=first_price("page_text", "price_patterns"))
         .withColumn("price_found", F.coalesce(F.col("price_original") > 0, F.lit(False)))

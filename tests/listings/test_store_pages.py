@@ -2,7 +2,9 @@
 
 import hashlib
 import html
+import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -13,7 +15,7 @@ from shelfscope.plans.statements import statement
 from shelfscope.sources.listing import LISTING_COLUMNS
 from shelfscope.sources.tables import read_table
 from tests.support.compare import assert_same_rows, records, rows, run_sql
-from tests.support.inputs import NOON
+from tests.support.inputs import NOON, page
 
 
 @pytest.fixture(scope="module", params=["awkward_dir", "sample_dir"])
@@ -101,3 +103,25 @@ def test_coverage_shows_which_watched_products_lost_their_price(spark, awkward_d
         (4, 2, 1, 700, NOON, "price_not_found"),
         (5, 0, 0, None, None, "never_fetched"),
     ]
+
+
+def test_jumbled_markup_is_cleaned_like_by_the_plain_patterns(spark, make_inputs):
+    # Deliberately broken pages, made up for the test.
+    generator = random.Random(2)
+    pieces = ["<script", "<SCRIPT>", "</script>", "<style", "</style>", "<", ">", "a", "\n", "&amp"]
+    pages = ["".join(generator.choices(pieces, k=generator.randrange(12))) for _ in range(2000)]
+    inputs = make_inputs(store_pages=[page(no, "url", text) for no, text in enumerate(pages)])
+    found = rows(sources.store_page_text(spark, inputs), "fetch_id", "page_text")
+    assert found == list(enumerate(map(_plain_text, pages)))
+
+
+@pytest.mark.parametrize(
+    ("piece", "visible"), [("<script>a ", "a "), ("<style>a ", "a "), ("1 < 2 ", "1 < 2 ")]
+)
+def test_a_megabyte_of_unclosed_markup_is_cleaned_in_seconds(spark, make_inputs, piece, visible):
+    repeats = 1_000_000 // len(piece)
+    inputs = make_inputs(store_pages=[page(1, "url", piece * repeats)])
+    started = time.monotonic()
+    found = rows(sources.store_page_text(spark, inputs), "page_text")
+    assert time.monotonic() - started < 30
+    assert found == [((visible * repeats).strip(),)]
