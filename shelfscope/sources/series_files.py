@@ -1,23 +1,42 @@
 """Resampled series as CSV, each under a file name made from its term and region.
 
-A file per series would be millions of tiny files. So the name is a column, and the rows lie in the
-folder `shards=<how many>/shard=<hash of the name>`: fetching a name reads one shard.
+A file per series would be millions of tiny files. So the name is a column, and the rows lie in
+shards by its hash: fetching a name reads one shard.
+
+An export writes the shards that it touches to a new folder in `exports`, and then publishes a file
+in `commits` that says which folder holds each shard. It changes no earlier file, so a failed export
+loses nothing. Shards that the newest commit does not name may be deleted between runs.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import zlib
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.text import null_if_empty, or_default, slug
+from shelfscope.operators.core.frames import constant_frame
 from shelfscope.operators.core.skew import join_spreading_hot_keys
 from shelfscope.operators.series.resampling import SERIES_COLUMNS, SERIES_SCHEMA
+from shelfscope.session import run_together
+from shelfscope.storage import files
 from shelfscope.storage.csv_folders import read_csv, write_csv
-from shelfscope.storage.files import exists, require_path
-from shelfscope.storage.scratch import materialize
+from shelfscope.storage.files import join_path
+from shelfscope.storage.scratch import store
 
 WORLDWIDE = "WW"
 SERIES_PER_SHARD = 100
-MAX_SHARDS = 4_096
-_FOLDER_COLUMNS = ("shards", "shard")
+MIN_SHARDS, MAX_SHARDS = 8, 4_096
+_ROW_SCHEMA = f"file_name STRING, {SERIES_SCHEMA}"
+
+
+@dataclass(frozen=True)
+class _Commit:
+    number: int = 0
+    n_shards: int = 0
+    # For each shard that has rows, the export that holds them.
+    exports: dict[str, str] = field(default_factory=dict)
 
 
 def with_file_names(requests: DataFrame) -> DataFrame:
@@ -33,36 +52,73 @@ def with_name_clashes(named_requests: DataFrame) -> DataFrame:
     return join_spreading_hot_keys(named_requests, names, "file_name", spread_by=["series_id"])
 
 
-def export_series(series: DataFrame, named_requests: DataFrame, path: str) -> None:
+def export_series(
+    series: DataFrame, named_requests: DataFrame, path: str, shards: int | None = None
+) -> None:
     """Export the series of the requests in place of their earlier exports; other series stay.
 
-    Series that share a name stay apart by `series_id`.
+    Series that share a name stay apart by `series_id`. The first export fixes the number of shards,
+    at `shards` or else by its own size.
     """
     spark = series.sparkSession
-    rows = series.join(named_requests, "series_id").select("file_name", *SERIES_COLUMNS)
-    n_series = named_requests.count()
-    if exists(spark, path):
-        others = read_series(spark, path).join(named_requests, "series_id", "left_anti")
-        rows = materialize(rows.unionByName(others), "series-export")
-        n_series = rows.select("series_id").distinct().count()
+    last = _last_commit(spark, path)
+    n_shards = last.n_shards or shards or _shards_for(named_requests.count())
+    shard = (F.crc32("file_name") % n_shards).cast("string")
+    names = named_requests.select("series_id", "file_name")
+    rows = series.join(names, "series_id").select("file_name", *SERIES_COLUMNS)
+    members, touched = names.select("series_id", shard.alias("shard")), set()
+    if last.exports:
+        # A series whose term has changed must also leave the shard of its old name.
+        folders = {join_path(path, "exports", name, "members") for name in last.exports.values()}
+        stored = spark.read.parquet(*folders)
+        affected = members.union(stored.join(names, "series_id", "left_semi"))
+        touched = set(affected.agg(F.collect_set("shard")).first()[0])
+        others = _read_shards(spark, path, last, touched).join(names, "series_id", "left_anti")
+        rows = rows.unionByName(others)
+        members = members.union(others.select("series_id", shard).distinct())
+
+    export = files.OwnFolder(spark, join_path(path, "exports"), "export")
     sharded = (
-        rows.withColumn("shards", F.lit(min(n_series // SERIES_PER_SHARD + 1, MAX_SHARDS)))
-        .withColumn("shard", _shard_of(F.col("file_name")))
+        rows.withColumn("shard", shard)
         .hint("rebalance", "shard")
-        .sortWithinPartitions(*_FOLDER_COLUMNS, "file_name", "series_id", "period_date")
+        .sortWithinPartitions("shard", "file_name", "series_id", "period_date")
     )
-    write_csv(sharded, path, partition_by=_FOLDER_COLUMNS)
+    run_together(
+        spark,
+        lambda: write_csv(sharded, join_path(export.path, "rows"), partition_by=["shard"]),
+        lambda: store(members, join_path(export.path, "members")),
+    )
+    exports = {no: name for no, name in last.exports.items() if no not in touched}
+    for folder in files.list_names(spark, join_path(export.path, "rows")):
+        exports[folder.removeprefix("shard=")] = export.name
+    commit = _Commit(last.number + 1, n_shards, exports)
+    files.publish_commit(spark, join_path(path, "commits"), asdict(commit))
 
 
 def read_series(spark: SparkSession, path: str, file_name: str | None = None) -> DataFrame:
     """The exported rows under `file_name`, or all of them."""
-    require_path(spark, path, "series export")
-    rows = read_csv(spark, path, f"file_name STRING, {SERIES_SCHEMA}, shards INT, shard INT")
-    if file_name is not None:
-        wanted = F.lit(file_name)
-        rows = rows.where((F.col("shard") == _shard_of(wanted)) & (F.col("file_name") == wanted))
-    return rows.drop(*_FOLDER_COLUMNS)
+    files.require_path(spark, join_path(path, "commits"), "series export")
+    last = _last_commit(spark, path)
+    if file_name is None or not last.exports:
+        return _read_shards(spark, path, last, last.exports)
+    shard = str(zlib.crc32(file_name.encode()) % last.n_shards)
+    return _read_shards(spark, path, last, [shard]).where(F.col("file_name") == file_name)
+
+
+def _shards_for(n_series: int) -> int:
+    return min(max(n_series // SERIES_PER_SHARD, MIN_SHARDS), MAX_SHARDS)
+
+
+def _last_commit(spark: SparkSession, path: str) -> _Commit:
+    return _Commit(**files.latest_commit(spark, join_path(path, "commits")))
 
 
-def _shard_of(file_name: Column) -> Column:
-    return F.pmod(F.hash(file_name), "shards")
+def _read_shards(spark: SparkSession, path: str, last: _Commit, shards: Iterable[str]) -> DataFrame:
+    folders = [
+        join_path(path, "exports", last.exports[no], "rows", f"shard={no}")
+        for no in shards
+        if no in last.exports
+    ]
+    if not folders:
+        return constant_frame(spark, [], _ROW_SCHEMA)
+    return read_csv(spark, folders, _ROW_SCHEMA)

@@ -1,7 +1,12 @@
 """Exported series can be fetched by name, and an export replaces only its own series."""
 
+from pathlib import Path
+
+import pytest
+from pyspark.errors import PySparkException
+
 from shelfscope.plans.series.study import series_export, trend_study
-from shelfscope.sources.series_files import read_series
+from shelfscope.sources.series_files import export_series, read_series
 from tests.support.compare import rows
 from tests.support.inputs import request, weekly_points
 
@@ -24,6 +29,46 @@ def test_a_later_export_replaces_only_its_own_series(spark, make_inputs, output_
     assert rows(spark.read.parquet(f"{output_dir}/requests_without_data"), "series_id") == [(3,)]
 
 
+def _export(spark, path, first, end, interest, name="concat('name ', id)"):
+    ids = spark.range(first, end)
+    series = ids.selectExpr(
+        "id AS series_id",
+        "DATE '2025-01-05' AS period_date",
+        f"double({interest}) AS interest",
+        "1L AS n_points",
+    )
+    export_series(series, ids.selectExpr("id AS series_id", f"{name} AS file_name"), path)
+
+
+def test_an_export_that_fails_midway_loses_no_earlier_series(spark, output_dir):
+    _export(spark, output_dir, 0, 50, "1")
+    before = rows(read_series(spark, output_dir))
+    with pytest.raises(PySparkException):
+        _export(spark, output_dir, 40, 90, "if(id = 89, raise_error('made-up failure'), 2)")
+    assert rows(read_series(spark, output_dir)) == before
+
+    _export(spark, output_dir, 40, 90, "2")
+    found = rows(read_series(spark, output_dir), "series_id", "interest")
+    assert found == [(no, 1 if no < 40 else 2) for no in range(90)]
+
+
+def test_an_export_rewrites_only_the_shards_that_it_touches(spark, output_dir):
+    _export(spark, output_dir, 0, 50, "1")
+    before = set(read_series(spark, output_dir).inputFiles())
+    _export(spark, output_dir, 7, 8, "2")
+    after = set(read_series(spark, output_dir).inputFiles())
+    assert (len(before), len(before - after), len(after - before)) == (8, 1, 1)
+    assert len(list(Path(output_dir).rglob("*.csv"))) == 9
+
+
+def test_a_renamed_series_leaves_its_old_name(spark, output_dir):
+    _export(spark, output_dir, 0, 50, "1")
+    for name in ("other", "third"):
+        _export(spark, output_dir, 3, 4, "2", f"'{name}'")
+    assert rows(read_series(spark, output_dir), "series_id") == [(no,) for no in range(50)]
+    assert rows(read_series(spark, output_dir, "third"), "series_id", "interest") == [(3, 2)]
+
+
 def test_a_study_without_any_points_reports_every_request_as_empty(spark, make_inputs):
     overview = trend_study(spark, make_inputs(trend_requests=[request(1), request(2, "M")]))
     assert rows(overview, "series_id", "status", "n_periods") == [(1, "empty", 0), (2, "empty", 0)]

@@ -83,7 +83,7 @@ def test_a_slice_reads_only_its_segment(spark, awkward_dir, plan_of):
     assert "EqualTo(source,feed_csv)" in plan
 
 
-def test_an_exported_name_is_read_from_its_shard_alone(spark, make_inputs, output_dir, plan_of):
+def test_an_exported_name_is_read_from_its_shard_alone(spark, make_inputs, output_dir):
     inputs = make_inputs(
         trend_requests=[request(n) for n in range(250)],
         interest_points=[point for n in range(250) for point in weekly_points(n, [n])],
@@ -91,4 +91,4 @@ def test_an_exported_name_is_read_from_its_shard_alone(spark, make_inputs, outpu
     study.series_export(spark, inputs, output_dir)
     series = study.exported_series(spark, output_dir, "trends_term_77_KZ.csv")
     assert rows(series, "series_id", "interest") == [(77, 77)]
-    assert re.search(r"PartitionFilters: .*shard#\d+ = pmod", plan_of(series))
+    assert len({re.search(r"shard=\d+", path)[0] for path in series.inputFiles()}) == 1
