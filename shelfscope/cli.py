@@ -4,9 +4,10 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
-from typing import get_args
+from types import ModuleType
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
@@ -22,39 +23,48 @@ from shelfscope.storage.files import join_path
 
 Job = Callable[..., DataFrame]
 
-_JOB_MODULES = (
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that some modules define, by name."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
+JOBS = jobs_in(
     *(runner, overview, imports),
     *(dataset, market, sources, feed_audit, tracking, incremental),
     *(collection, scoring, reports),
     *(study, analysis),
     continuous,
 )
-JOBS: dict[str, Job] = {
-    name: member
-    for module in _JOB_MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
-}
 _OPTION_HELP = {
     "input_dir": "folder of the input tables",
     "output_dir": "folder for the job's outputs; where optional, they are not kept without it",
-    "landing_dir": "folder in which new Parquet files appear",
+    "landing_dir": "folder in which new files appear",
     "model_dir": "folder of an ONNX export or of Parquet word weights",
     "interval": "how often to look for new files, such as '1 minute'; else run once and end",
     "quick": "build only a small, fixed sample",
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Job] = JOBS,
+    write: Callable[[DataFrame, str], object] = write_csv,
+) -> int:
     """Run the job that the arguments name, show or save its result, and return an exit code."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs).parse_args(arguments))
     name, master, show, save = (options.pop(key) for key in ("job", "master", "show", "save"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("shelfscope").setLevel(logging.INFO)
     try:
-        result = JOBS[name](build_session(master), **options)
+        result = jobs[name](build_session(master), **options)
         if save:
-            write_csv(result, join_path(save, name))
+            write(result, join_path(save, name))
         else:
             result.show(show, truncate=40)
     except ShelfscopeError as error:
@@ -63,12 +73,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="shelfscope", description="Market intelligence on prices, reviews and search interest."
     )
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -76,7 +86,7 @@ def _parser() -> argparse.ArgumentParser:
             _add_option(command, parameter)
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--show", type=int, default=20, help="rows of the result to print")
-        command.add_argument("--save", help=f"write the result as CSV to SAVE/{name} instead")
+        command.add_argument("--save", help=f"write the result to SAVE/{name} instead")
     return parser
 
 
@@ -86,6 +96,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         settings = {"action": argparse.BooleanOptionalAction}
     else:
         settings = {"type": _instant if kind is datetime else kind}
+    if get_origin(parameter.annotation) is list:
+        settings["nargs"] = "+"
     if parameter.default is parameter.empty:
         settings["required"] = True
     elif parameter.default is not None:

@@ -2,13 +2,12 @@
 
 import json
 import zlib
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
-from shelfscope.operators.core.skew import join_spreading_hot_keys
+from shelfscope.operators.core.skew import join_spreading_hot_keys, row_hash
 
 MAX_INLINE_ROWS = 10_000
 MAX_INLINE_CHARACTERS = 2_000_000
@@ -33,25 +32,27 @@ class Lookup:
         """True if lookups need no join."""
         return self._buckets is not None
 
-    def attach(
-        self, rows: DataFrame, keys: Column, row_id: Sequence[str], alias: str
-    ) -> DataFrame:
+    def attach(self, rows: DataFrame, keys: Column, alias: str) -> DataFrame:
         """Add the array `alias`: the entries for each element of `keys`, in no fixed order.
 
         An entry is a struct of the table's other columns, and a key that occurs twice finds its
-        entries twice. The columns `row_id` must be unique and never null.
+        entries twice. Rows need no id and may repeat.
         """
         keys = F.coalesce(keys, F.array())
         if self.is_inline:
             return rows.withColumn(alias, F.flatten(F.transform(keys, self._inline_entries)))
 
-        wanted = rows.select(*row_id, F.explode(keys).alias("_key"))
+        # Equal lists of keys find equal entries, so a list's digest leads back to its rows.
+        asking = rows.withColumn("_list", F.unhex(F.sha2(F.to_json(keys), 256)))
+        lists = asking.select("_list", keys.alias("_keys")).distinct()
+        wanted = lists.select("_list", F.explode("_keys").alias("_key"))
         found = (
-            join_spreading_hot_keys(wanted, self._entries, "_key", spread_by=row_id)
-            .groupBy(*row_id)
+            join_spreading_hot_keys(wanted, self._entries, "_key", ["_list"])
+            .groupBy("_list")
             .agg(F.collect_list("_entry").alias(alias))
         )
-        attached = rows.join(found, list(row_id), "left")
+        asking = asking.withColumn("_lot", row_hash())
+        attached = join_spreading_hot_keys(asking, found, "_list", ["_lot"], "left")
         return attached.select(*rows.columns, F.coalesce(alias, F.array()).alias(alias))
 
     def _inline_entries(self, key: Column) -> Column:

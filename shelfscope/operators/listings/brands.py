@@ -1,13 +1,10 @@
 """Recognising brands in free text with an ordered list of regular expressions."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.text import or_default
 from shelfscope.operators.core.lookup import MAX_INLINE_ROWS, Lookup
-from shelfscope.sources.listing import LISTING_ID
 
 _WORD_CHARACTERS = r"\p{L}\p{N}_"
 # Java looks behind by whole code points only if the pattern holds one beyond 16 bits, so the
@@ -40,10 +37,15 @@ class BrandRules:
         self._rules = rules
         self._index = Lookup(_alternatives(rules), "word", max_inline_rows)
 
-    def with_brand(self, rows: DataFrame, text: str, row_id: Sequence[str]) -> DataFrame:
+    def digest(self) -> str:
+        """A text that changes whenever a rule does."""
+        hashes = F.xxhash64("rule_no", "brand_pattern", "brand").cast("decimal(20)")
+        return str(self._rules.agg(F.sum(hashes)).first()[0])
+
+    def with_brand(self, rows: DataFrame, text: str) -> DataFrame:
         """Add the `brand` and `rule_no` of the lowest matching rule; `''` and null without one."""
         return (
-            self._with_candidates(rows, text, row_id)
+            self._with_candidates(rows, text)
             .withColumn("_winner", F.array_min(_matching_candidates(text)))
             .select(*rows.columns, or_default("_winner.brand").alias("brand"), "_winner.rule_no")
         )
@@ -54,16 +56,16 @@ class BrandRules:
         asked = listings.withColumn("_title", open_title)
         found = F.array_min(_matching_candidates("_title"))["brand"]
         return (
-            self._with_candidates(asked, "_title", LISTING_ID)
+            self._with_candidates(asked, "_title")
             .withColumn("brand", F.coalesce(found, "brand"))
             .select(listings.columns)
         )
 
-    def coverage(self, rows: DataFrame, text: str, row_id: Sequence[str]) -> DataFrame:
+    def coverage(self, rows: DataFrame, text: str) -> DataFrame:
         """Per rule, how many rows it matches, wins, and loses to an earlier rule."""
         in_rule_order = F.sort_array(F.array_distinct(_matching_candidates(text)["rule_no"]))
         tallies = (
-            self._with_candidates(rows, text, row_id)
+            self._with_candidates(rows, text)
             .select(F.posexplode(in_rule_order).alias("position", "rule_no"))
             .groupBy("rule_no")
             .agg(F.count("*").alias("n_matches"), F.expr("count_if(position = 0) AS n_wins"))
@@ -77,10 +79,10 @@ class BrandRules:
             .withColumn("win_share", F.try_divide("n_wins", n_rows))
         )
 
-    def _with_candidates(self, rows: DataFrame, text: str, row_id: Sequence[str]) -> DataFrame:
+    def _with_candidates(self, rows: DataFrame, text: str) -> DataFrame:
         words = F.regexp_extract_all("_folded", F.lit(f"[{_WORD_CHARACTERS}]+"), 0)
         folded = rows.withColumn("_folded", _case_folded(text))
-        return self._index.attach(folded, F.array_append(words, ""), row_id, "_candidates")
+        return self._index.attach(folded, F.array_append(words, ""), "_candidates")
 
 
 def _matching_candidates(text: str) -> Column:

@@ -49,5 +49,5 @@ def entries_to_merge(reviews: DataFrame, archive: DataFrame, model: SentimentMod
     entries = materialize(entries.drop("identity", "sentiment"), "review-entries")
 
     is_new = F.col("is_archived").isNull()
-    scored = score_reviews(entries.where(is_new), model, COLLECTED_REVIEW_ID)
+    scored = score_reviews(entries.where(is_new), model)
     return union_all([scored, entries.where(~is_new)])

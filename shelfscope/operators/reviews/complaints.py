@@ -1,7 +1,5 @@
 """What negative reviews are about: listed topics, and the words that mark them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,10 +12,7 @@ _OPENING_LENGTH = 3
 
 
 def topic_mentions(
-    scored: DataFrame,
-    keywords: DataFrame,
-    row_id: Sequence[str] = ("review_id",),
-    max_inline_rows: int = MAX_INLINE_ROWS,
+    scored: DataFrame, keywords: DataFrame, max_inline_rows: int = MAX_INLINE_ROWS
 ) -> DataFrame:
     """Per competitor and topic, how many negative reviews hold one of the topic's keywords.
 
@@ -25,7 +20,7 @@ def topic_mentions(
     reviews never mention are listed with 0, and `place` ranks each competitor's topics.
     """
     negative = scored.where((F.col("sentiment") == "negative") & F.col("competitor").isNotNull())
-    mentioning = _with_topics(negative, keywords, row_id, max_inline_rows)
+    mentioning = _with_topics(negative, keywords, max_inline_rows)
     # The null topic counts every review once, so one pass gives the totals as well.
     topic_or_total = F.explode(F.array_append("topics", F.lit(None).cast("string")))
     topic, n = F.col("topic"), F.col("count")
@@ -75,9 +70,7 @@ def marking_terms(scored: DataFrame, size: int = MARKING_TERMS) -> DataFrame:
     return terms.select("competitor", "place", "term", "n_negative", "n_other")
 
 
-def _with_topics(
-    reviews: DataFrame, keywords: DataFrame, row_id: Sequence[str], max_inline_rows: int
-) -> DataFrame:
+def _with_topics(reviews: DataFrame, keywords: DataFrame, max_inline_rows: int) -> DataFrame:
     """Add `topics`. A text meets only the keywords whose first letters occur somewhere in it."""
     stem = F.lower("keyword")
     opening = F.when(F.length(stem) >= _OPENING_LENGTH, F.substring(stem, 1, _OPENING_LENGTH))
@@ -86,7 +79,7 @@ def _with_topics(
     overlapping = F.lit(f"(?s)(?=(.{{{_OPENING_LENGTH}}})).")
     openings = F.array_union(F.regexp_extract_all("lowered", overlapping), F.array(F.lit("")))
     candidates = Lookup(index, "opening", max_inline_rows).attach(
-        reviews.withColumn("lowered", F.lower("text")), openings, row_id, "candidates"
+        reviews.withColumn("lowered", F.lower("text")), openings, "candidates"
     )
     found = F.filter("candidates", lambda keyword: F.col("lowered").contains(keyword.stem))
     return candidates.withColumn("topics", F.array_distinct(found["topic"]))

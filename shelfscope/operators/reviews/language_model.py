@@ -57,7 +57,7 @@ class LanguageModel:
         """True if the folder holds an exported network."""
         return exists(spark, join_path(model_dir, NETWORK_FILE))
 
-    def with_probabilities(self, reviews: DataFrame, row_id: Sequence[str]) -> DataFrame:
+    def with_probabilities(self, reviews: DataFrame) -> DataFrame:
         """Add `probabilities`; a text longer than the model's input window is truncated to it."""
         by_label = [F.col("_softmax")[i].alias(label) for label, i in self._logit_of.items()]
         # A batch is padded to its longest text, so texts of similar length should share one.

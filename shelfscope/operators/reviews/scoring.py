@@ -1,6 +1,5 @@
 """Preparing reviews and labelling them with any three-class sentiment model."""
 
-from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -17,11 +16,8 @@ class SentimentModel(Protocol):
     name: str
     model_id: str
 
-    def with_probabilities(self, reviews: DataFrame, row_id: Sequence[str]) -> DataFrame:
-        """Add the struct `probabilities` for `text`, with a field per class that the model knows.
-
-        The columns `row_id` identify a review.
-        """
+    def with_probabilities(self, reviews: DataFrame) -> DataFrame:
+        """Add the struct `probabilities` for `text`, with a field per class of the model."""
 
 
 def with_month(reviews: DataFrame) -> DataFrame:
@@ -34,14 +30,12 @@ def prepare_reviews(reviews: DataFrame) -> DataFrame:
     return with_month(reviews).withColumn("rating_label", rating_label(F.col("rating")))
 
 
-def score_reviews(
-    reviews: DataFrame, model: SentimentModel, row_id: Sequence[str] = ("review_id",)
-) -> DataFrame:
+def score_reviews(reviews: DataFrame, model: SentimentModel) -> DataFrame:
     """Add `sentiment`, the three class probabilities and the model's identity.
 
     A class that the model does not know gets probability 0.
     """
-    judged = model.with_probabilities(reviews, row_id)
+    judged = model.with_probabilities(reviews)
     known = judged.schema["probabilities"].dataType.names
     probabilities = {
         column: F.col("probabilities")[label] if label in known else F.lit(0.0)

@@ -5,45 +5,54 @@ rarer in the others, which rules out filler words without a stop list. A phrase
 phrase that usually continues or precedes it, and linked phrases form a theme. Review sentences are
 too short for topic models such as LDA, which blend unrelated complaints into one topic; this also
 needs no number of topics and gives the same themes in every run.
+
+A theme that hardly ever occurs but as a review's closing words, like "never again", is a verdict on
+the complaints before it and is left out.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.operators.core.components import connected_components
+from shelfscope.operators.core.frames import with_computed
 from shelfscope.operators.core.lookup import Lookup
+from shelfscope.operators.core.skew import join_spreading_hot_keys
 from shelfscope.storage.scratch import materialize
 
-THEMES = 50
+UNASSIGNED = "(unassigned)"
 MIN_REVIEWS_PER_PHRASE = 3
 # How many times likelier a complaint phrase is in a negative review than in another.
 MIN_LIFT = 2
+# From what share of mentions in the last of several sentences a theme is a verdict.
+VERDICT_SHARE = 0.8
 _SENTENCE_ENDS = r".!?…\n"
 
 
-def theme_mix(scored: DataFrame, themes: int = THEMES) -> DataFrame:
-    """Each competitor's negative reviews counted by the `themes` most widespread themes.
+def theme_mix(scored: DataFrame) -> DataFrame:
+    """Each competitor's negative reviews counted by theme; those without one are `(unassigned)`.
 
-    A theme is named by its commonest phrase, and `example` is its commonest sentence. `share` is
-    the theme's part of all the competitor's theme mentions, and `place` ranks its themes.
+    A theme is named by its most distinctive phrase, and `example` is its commonest sentence.
+    `share` is the row's part of all the competitor's rows, and `place` ranks them, with the
+    unassigned reviews last.
     """
     reviews = materialize(_with_clauses(scored), "clauses")
     negative = reviews.where("is_negative")
     phrases = materialize(_complaint_phrases(reviews), "complaint-phrases")
     labels = connected_components(_usual_neighbours(negative, phrases))
-    members = Lookup(_largest_themes(phrases, labels, themes), "phrase")
+    members = Lookup(materialize(_named_themes(reviews, phrases, labels), "themes"), "phrase")
 
     mentions = (
-        _with_themes(negative.dropna(subset="competitor"), members, "review_id")
+        _with_themes(negative.dropna(subset="competitor"), members)
         .groupBy("competitor", "theme")
         .agg(F.count("*").alias("n_reviews"))
-        .join(F.broadcast(_examples(negative, members)), "theme")
+        .join(_examples(negative, members), "theme", "left")
     )
     competitor = Window.partitionBy("competitor")
-    return mentions.select(
+    order = F.col("theme").isNull(), F.desc("n_reviews"), "theme"
+    return mentions.withColumn("place", F.row_number().over(competitor.orderBy(*order))).select(
         "competitor",
-        F.row_number().over(competitor.orderBy(F.desc("n_reviews"), "theme")).alias("place"),
-        "theme",
+        "place",
+        F.coalesce("theme", F.lit(UNASSIGNED)).alias("theme"),
         "example",
         "n_reviews",
         (F.col("n_reviews") / F.sum("n_reviews").over(competitor)).alias("share"),
@@ -54,9 +63,11 @@ def _with_clauses(scored: DataFrame) -> DataFrame:
     """Each review in lower case, with single spaces between the words of a sentence."""
     clauses = F.regexp_replace(F.lower("text"), rf"[^\p{{L}}{_SENTENCE_ENDS}]+", " ")
     is_negative = F.col("sentiment") == "negative"
-    return scored.select(
-        "review_id", "competitor", is_negative.alias("is_negative"), clauses.alias("clauses")
-    )
+    return scored.select("competitor", is_negative.alias("is_negative"), clauses.alias("clauses"))
+
+
+def _sentences() -> Column:
+    return F.regexp_extract_all("clauses", F.lit(rf"\p{{L}}[^{_SENTENCE_ENDS}]*"), 0)
 
 
 def _word_runs(length: int) -> Column:
@@ -69,10 +80,13 @@ def _complaint_phrases(reviews: DataFrame) -> DataFrame:
     counts = [F.expr("count_if(is_negative) n_negative"), F.expr("count_if(!is_negative) n_other")]
     ((all_negative, all_other),) = reviews.agg(*counts).collect()
     least_ratio = MIN_LIFT * all_negative / max(all_other, 1)
+    closing = F.when(F.size(_sentences()) > 1, F.try_element_at(_sentences(), F.lit(-1)))
+    closes = F.col("is_negative") & F.col("closing").contains(F.col("phrase"))
     return (
-        reviews.withColumn("phrase", F.explode(_word_runs(2)))
+        with_computed(reviews, closing=closing)
+        .withColumn("phrase", F.explode(_word_runs(2)))
         .groupBy("phrase")
-        .agg(*counts)
+        .agg(*counts, F.count_if(closes).alias("n_closing"))
         .where(F.col("n_negative") >= MIN_REVIEWS_PER_PHRASE)
         .where(F.col("n_negative") >= least_ratio * F.col("n_other"))
     )
@@ -95,36 +109,46 @@ def _usual_neighbours(negative: DataFrame, phrases: DataFrame) -> DataFrame:
     )
 
 
-def _largest_themes(phrases: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """The phrases of the `size` themes with the commonest phrases, each with its `theme`."""
-    labelled = phrases.join(labels.withColumnRenamed("node", "phrase"), "phrase", "left")
-    members = materialize(labelled.withColumn("label", F.coalesce("label", "phrase")), "themes")
-    commonest_first = F.struct(-F.col("n_negative"), "phrase")
+def _named_themes(reviews: DataFrame, phrases: DataFrame, labels: DataFrame) -> DataFrame:
+    """The phrases of all themes but the verdicts, each with its `theme`.
+
+    A phrase is distinctive if it is common and its words rarely occur without it.
+    """
+    word_counts = reviews.select(F.explode(_word_runs(1)).alias("word")).groupBy("word").count()
+    by_word = phrases.withColumn("word", F.explode(F.split("phrase", " ")))
+    members = (
+        join_spreading_hot_keys(by_word, word_counts, "word", ["phrase"])
+        .groupBy(*phrases.columns)
+        .agg((F.col("n_negative") ** 2 / F.max("count")).alias("distinction"))
+        .join(labels.withColumnRenamed("node", "phrase"), "phrase", "left")
+        .withColumn("label", F.coalesce("label", "phrase"))
+    )
+    members = materialize(members, "theme-phrases")
+    best_first = F.struct(-F.col("distinction"), -F.length("phrase"), "phrase")
+    is_verdict = F.sum("n_closing") >= VERDICT_SHARE * F.sum("n_negative")
     themes = (
         members.groupBy("label")
-        .agg(F.min(commonest_first).alias("commonest"))
-        .orderBy("commonest")
-        .limit(size)
+        .agg(F.min_by("phrase", best_first).alias("theme"), is_verdict.alias("is_verdict"))
+        .where("NOT is_verdict")
     )
-    named = members.join(F.broadcast(themes), "label")
-    return named.select("phrase", F.col("commonest.phrase").alias("theme"))
+    return join_spreading_hot_keys(members, themes, "label", ["phrase"]).select("phrase", "theme")
 
 
-def _with_themes(texts: DataFrame, members: Lookup, row_id: str) -> DataFrame:
-    """One row per text and `theme` that it mentions."""
-    found = members.attach(texts, _word_runs(2), [row_id], "found")
-    return found.withColumn("theme", F.explode(F.array_distinct("found.theme")))
+def _with_themes(texts: DataFrame, members: Lookup) -> DataFrame:
+    """One row per text and `theme` that it mentions, or one with null."""
+    found = members.attach(texts, _word_runs(2), "found")
+    return found.withColumn("theme", F.explode_outer(F.array_distinct("found.theme")))
 
 
 def _examples(negative: DataFrame, members: Lookup) -> DataFrame:
     sentences = (
-        negative.select(F.explode(F.split("clauses", f"[{_SENTENCE_ENDS}]")).alias("sentence"))
+        negative.select(F.explode(_sentences()).alias("sentence"))
         .groupBy(F.trim("sentence").alias("clauses"))
         .count()
     )
     commonest_then_shortest = F.struct(-F.col("count"), F.length("clauses"), "clauses")
     return (
-        _with_themes(sentences, members, "clauses")
+        _with_themes(sentences, members)
         .groupBy("theme")
         .agg(F.min_by("clauses", commonest_then_shortest).alias("example"))
     )

@@ -1,7 +1,5 @@
 """A linear sentiment model over words, scored inside the JVM, and its training from ratings."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from shelfscope.sources.tables import require_columns
 from shelfscope.storage.scratch import materialize
 
 WEIGHT_UNITS = 1000
-# How much of a text a supplied model reads, like the input window of a language model.
+# How much of a text a supplied model reads unless it says otherwise, like a language model.
 MODEL_WINDOW = 512
 # No word is empty, so this token can hold the weights that every text starts from.
 BIAS_TOKEN = ""
@@ -25,7 +23,8 @@ class WordWeightModel:
     """Scores a class by adding up its weights, in thousandths, over the words of a text.
 
     `weights` has a unique `token` and `w_negative`, `w_neutral` and `w_positive`, or some of those.
-    With `max_words` the model reads only that many words of a text, unknown ones counted.
+    Its column `max_words` says how many words of a text the model reads, unknown ones counted; null
+    means all of them. Weights without that column read `MODEL_WINDOW` words.
     """
 
     def __init__(
@@ -33,7 +32,6 @@ class WordWeightModel:
         weights: DataFrame,
         model_id: str,
         name: str = "Word weights (3-class)",
-        max_words: int | None = None,
         max_inline_rows: int = MAX_INLINE_ROWS,
     ):
         require_columns(weights, ["token"], f"model {model_id}")
@@ -42,14 +40,16 @@ class WordWeightModel:
             raise MissingColumnError(f"model {model_id} has weights for no sentiment class")
         self.name = name
         self.model_id = model_id
-        self._max_words = max_words
+        self._max_words = MODEL_WINDOW
+        if "max_words" in weights.columns:
+            self._max_words = weights.agg(F.max("max_words")).first()[0]
         by_label = [F.col(f"w_{label}").cast("double").alias(label) for label in self._labels]
         self._weights = Lookup(weights.select("token", *by_label), "token", max_inline_rows)
 
-    def with_probabilities(self, reviews: DataFrame, row_id: Sequence[str]) -> DataFrame:
+    def with_probabilities(self, reviews: DataFrame) -> DataFrame:
         """Add `probabilities`, the softmax of the class scores."""
         read = F.slice(words("text"), 1, self._max_words) if self._max_words else words("text")
-        weighted = self._weights.attach(reviews, F.array_append(read, BIAS_TOKEN), row_id, "_found")
+        weighted = self._weights.attach(reviews, F.array_append(read, BIAS_TOKEN), "_found")
         scores = F.array(*(_total(F.col("_found")[label]) for label in self._labels))
         # Measured from the best score, so that no exponential overflows on a long text.
         odds = F.transform("_scores", lambda s: F.exp((s - F.array_max("_scores")) / WEIGHT_UNITS))
@@ -92,7 +92,8 @@ def train_word_weights(labelled: DataFrame, smoothing: float = 1.0) -> DataFrame
         probability = F.col(label) / F.when(is_bias, n_reviews).otherwise(n_words)
         return F.round(F.log(probability) * WEIGHT_UNITS).cast("int").alias(f"w_{label}")
 
-    return counts.select("token", *map(weight, LABELS, words_per_class))
+    whole_texts = F.lit(None).cast("int").alias("max_words")
+    return counts.select("token", *map(weight, LABELS, words_per_class), whole_texts)
 
 
 def _total(numbers: Column) -> Column:

@@ -16,13 +16,13 @@ def feed_quality_profile(spark: SparkSession, input_dir: str) -> DataFrame:
 def brand_rule_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many feed names each brand rule matches, wins, or loses to an earlier rule."""
     feed = read_feed(spark, input_dir)
-    return read_brand_rules(spark, input_dir).coverage(feed, "name", ["row_id"])
+    return read_brand_rules(spark, input_dir).coverage(feed, "name")
 
 
 def approx_distinct_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimated numbers of products, brands and categories in the feed, per month and overall."""
     priced = sightings(read_feed(spark, input_dir))
-    branded = read_brand_rules(spark, input_dir).with_brand(priced, "name", ["row_id"])
+    branded = read_brand_rules(spark, input_dir).with_brand(priced, "name")
     return feed_quality.estimated_coverage(branded)
 
 

@@ -28,7 +28,7 @@ def feed_value_parsing(
 def brand_extraction(spark: SparkSession, input_dir: str) -> DataFrame:
     """The brand of every feed line's name, and the rule that found it."""
     lines = read_feed(spark, input_dir)
-    branded = read_brand_rules(spark, input_dir).with_brand(lines, "name", ["row_id"])
+    branded = read_brand_rules(spark, input_dir).with_brand(lines, "name")
     return branded.select("row_id", "brand", "rule_no")
 
 

@@ -15,7 +15,7 @@ from shelfscope.plans.reviews.scoring import SCORED_FOLDER
 from shelfscope.session import run_together
 from shelfscope.sources import review_calls
 from shelfscope.sources.tables import read_table
-from shelfscope.storage.csv_folders import store_csv, write_csv
+from shelfscope.storage.csv_folders import write_csv
 from shelfscope.storage.files import join_path
 from shelfscope.storage.merge_table import MergeTable
 from shelfscope.storage.scratch import materialize, store
@@ -75,9 +75,11 @@ def review_dashboard_refresh(
     folder = output_folder(spark, output_dir)
     collected = review_calls.collected_reviews(responses)
     reviews = store(collected, join_path(folder, "collected_reviews"))
-    scored = score_reviews(with_month(reviews), model, review_calls.COLLECTED_REVIEW_ID)
+    scored = score_reviews(with_month(reviews), model)
     stored_scores = store(scored, join_path(folder, SCORED_FOLDER))
-    return store_csv(dashboard_table(stored_scores), join_path(folder, "dashboard"))
+    dashboard = dashboard_table(stored_scores)
+    write_csv(dashboard, join_path(folder, "dashboard"))
+    return dashboard
 
 
 def review_archive_merge(

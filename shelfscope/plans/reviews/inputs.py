@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators.reviews.language_model import LanguageModel
 from shelfscope.operators.reviews.scoring import SentimentModel, prepare_reviews, score_reviews
-from shelfscope.operators.reviews.word_weights import MODEL_WINDOW, WordWeightModel
+from shelfscope.operators.reviews.word_weights import WordWeightModel
 from shelfscope.session import run_together
 from shelfscope.sources.review_files import read_reviews
 from shelfscope.sources.tables import table_path
@@ -12,13 +12,18 @@ from shelfscope.storage.files import require_path
 
 
 def load_model(spark: SparkSession, input_dir: str, model_dir: str | None = None) -> SentimentModel:
-    """The ONNX export or Parquet word weights in `model_dir`; else the input folder's weights."""
-    if model_dir and LanguageModel.is_stored_at(spark, model_dir):
-        return LanguageModel(spark, model_dir)
-    path = model_dir or table_path(input_dir, "sentiment_weights")
+    """The model in `model_dir`, or else the input folder's word weights."""
+    if model_dir:
+        return read_model(spark, model_dir)
+    return read_model(spark, table_path(input_dir, "sentiment_weights"), "sentiment_weights")
+
+
+def read_model(spark: SparkSession, path: str, model_id: str | None = None) -> SentimentModel:
+    """The ONNX export or Parquet word weights at `path`."""
     require_path(spark, path, "sentiment model")
-    model_id = model_dir or "sentiment_weights"
-    return WordWeightModel(spark.read.parquet(path), model_id, max_words=MODEL_WINDOW)
+    if LanguageModel.is_stored_at(spark, path):
+        return LanguageModel(spark, path)
+    return WordWeightModel(spark.read.parquet(path), model_id or path)
 
 
 def scored_reviews(spark: SparkSession, input_dir: str, model_dir: str | None = None) -> DataFrame:

@@ -15,10 +15,10 @@ from shelfscope.operators.reviews.word_weights import (
     with_split,
 )
 from shelfscope.plans.outputs import output_folder
-from shelfscope.plans.reviews.inputs import scored_reviews
+from shelfscope.plans.reviews.inputs import read_model, scored_reviews
 from shelfscope.session import run_together
-from shelfscope.sources.review_files import read_reviews
-from shelfscope.storage.csv_folders import store_csv_tables
+from shelfscope.sources.review_files import read_review_exports, read_reviews
+from shelfscope.storage.csv_folders import store_csv, store_csv_tables
 from shelfscope.storage.files import join_path
 from shelfscope.storage.scratch import materialize, store
 
@@ -56,6 +56,22 @@ def review_sentiment_scoring(
     return stored
 
 
+def score_review_files(
+    spark: SparkSession, csv_paths: list[str], model_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Score review CSV exports, which need no column but `text`, into `scored_reviews` as CSV.
+
+    Each path is a file, or a folder of files with one layout. The `confusion_matrix` and the
+    `quality_report` are written too; without ratings they are empty. Returns the written reviews.
+    """
+    reviews = read_review_exports(spark, csv_paths).drop("review_id")
+    scored = score_reviews(reviews, read_model(spark, model_dir))
+    folder = output_folder(spark, output_dir)
+    stored = store_csv(scored, join_path(folder, SCORED_FOLDER))
+    _write_quality_reports(prepare_reviews(stored), folder)
+    return stored
+
+
 def transformer_sentiment_scoring(
     spark: SparkSession, input_dir: str, model_dir: str, output_dir: str | None = None
 ) -> DataFrame:

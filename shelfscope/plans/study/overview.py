@@ -65,7 +65,7 @@ def _prices_by_brand(listings: DataFrame) -> DataFrame:
 
 def _reviews_by_brand(scored: DataFrame, brands: BrandRules) -> DataFrame:
     competitors = reputation.tally(scored, "competitor")
-    branded = brands.with_brand(competitors, "competitor", ["competitor"])
+    branded = brands.with_brand(competitors, "competitor")
     tallies = branded.groupBy("brand").agg(*reputation.summed_tallies())
     return reputation.with_ratios(tallies).select(
         "brand", "n_reviews", "share_negative", "mean_rating"
@@ -76,7 +76,7 @@ def _interest_by_brand(periods: DataFrame, requests: DataFrame, brands: BrandRul
     latest = F.max_by("interest", "period_date").alias("interest")
     last_values = observed(periods).groupBy("series_id").agg(latest)
     return (
-        last_values.join(brands.with_brand(requests, "term", ["series_id"]), "series_id")
+        last_values.join(brands.with_brand(requests, "term"), "series_id")
         .groupBy("brand")
         .agg(F.count("*").alias("n_series"), F.avg("interest").alias("latest_interest"))
     )

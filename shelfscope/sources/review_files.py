@@ -21,10 +21,7 @@ def read_reviews(spark: SparkSession, input_dir: str) -> DataFrame:
     """The reviews with a text in the input table `raw_reviews`."""
     path = table_path(input_dir, "raw_reviews")
     require_path(spark, path, "input table raw_reviews")
-    scan = spark.read.parquet(path)
-    # Large word lists are joined back by id, and without one would silently match nothing.
-    require_columns(scan, ["review_id", "text"], "input table raw_reviews")
-    return complete_reviews(on_all_cores(scan))
+    return complete_reviews(on_all_cores(spark.read.parquet(path)), "input table raw_reviews")
 
 
 def read_review_exports(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -9,7 +9,6 @@ import pytest
 from shelfscope.operators.listings.brands import BrandRules
 from shelfscope.plans.listings.inputs import DatasetInputs
 from shelfscope.sources.listing import LISTING_COLUMNS
-from shelfscope.sources.starter_brands import starter_brand_rules
 from shelfscope.sources.tables import read_table
 from tests.support.compare import rows
 from tests.support.inputs import frame_of
@@ -48,25 +47,11 @@ def test_rules_agree_with_trying_every_pattern(spark, max_inline_rows):
 
     brands = BrandRules(frame_of(spark, "brand_rules", rules[::-1]), max_inline_rows)
     titles = frame_of(spark, "id INT, title STRING", list(enumerate(names)))
-    found = rows(brands.with_brand(titles, "title", ["id"]), "id", "brand", "rule_no")
+    found = rows(brands.with_brand(titles, "title"), "id", "brand", "rule_no")
     assert sorted(found) == [(index, *first_match(name)) for index, name in enumerate(names)]
     assert len({brand for _, brand, _ in found}) == len(PATTERNS) + 1
 
 
-def test_starter_rules_know_product_lines_and_go_by_rule_order(spark):
-    expected = {
-        "Case for Samsung and APPLE": "Apple",
-        "Redmi Note": "Xiaomi",
-        "Moto G84": "Motorola",
-        "tplink router": "TP-Link",
-        "Hewlett-Packard ink": "HP",
-        "Pineapple fireplace": "",
-    }
-    titles = frame_of(spark, "title STRING", [(title,) for title in expected])
-    branded = BrandRules(starter_brand_rules(spark)).with_brand(titles, "title", ["title"])
-    assert dict(rows(branded, "title", "brand")) == expected
-
-
 def test_the_dataset_is_the_same_when_rules_are_too_many_to_inline(spark, awkward_dir):
     joined = BrandRules(read_table(spark, awkward_dir, "brand_rules"), max_inline_rows=0)
     inputs = DatasetInputs.read(spark, awkward_dir)

@@ -2,8 +2,10 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 from shelfscope.operators.reviews.complaints import topic_mentions
+from shelfscope.operators.reviews.themes import UNASSIGNED
 from shelfscope.plans.reviews.inputs import scored_reviews
 from shelfscope.plans.reviews.reports import complaint_topic_discovery, publish_competitor_analysis
 from shelfscope.plans.statements import statement
@@ -33,7 +35,7 @@ def test_planted_complaints_come_back_as_themes_and_filler_does_not(spark, make_
         for shop, weights in [("North", [8, 1, 1]), ("South", [0, 1, 5])]
         for _ in range(60)
     ]
-    texts = [(shop, f"I came on Monday. {gripe.upper()}! {gripe}") for shop, gripe in planted]
+    texts = [(shop, f"{gripe.upper()}! {gripe}. I came on Monday") for shop, gripe in planted]
     texts += [("North", "I came on Monday. All good")] * 100
     texts += [("North", "a one-off grumble"), (None, COMPLAINTS[0]), ("South", "🙁")]
     inputs = make_inputs(
@@ -41,13 +43,28 @@ def test_planted_complaints_come_back_as_themes_and_filler_does_not(spark, make_
         sentiment_weights=[("good", 0, 0, 1000)],
     )
 
+    unassigned = [("North", None), ("South", None)]
     mix = records(complaint_topic_discovery(spark, inputs))
     assert_same_rows(
         [(row["competitor"], row["example"], row["n_reviews"], row["share"]) for row in mix],
-        [(shop, gripe, n, n / 60) for (shop, gripe), n in Counter(planted).items()],
+        [(shop, gripe, n, n / 61) for (shop, gripe), n in Counter(planted + unassigned).items()],
     )
     assert [row["example"] for row in mix if row["place"] == 1] == COMPLAINTS[::2]
-    assert all(row["theme"] in row["example"] for row in mix)
+    assert all(row["theme"] in (row["example"] or UNASSIGNED) for row in mix)
+
+
+def test_every_theme_and_competitor_comes_back_but_no_verdict(spark, make_inputs):
+    faults = [f"{a}{b}gear {b}{a}snapped" for a, b in product("abcdefghi", repeat=2)]
+    texts = [f"{fault} on it{ending}" for fault in faults for ending in ("", "!", ". Never again")]
+    reviews = [review(n, text) for n, text in enumerate(texts + ["good on it"] * 300)]
+    inputs = make_inputs(
+        raw_reviews=[*reviews, review(-1, "meh", competitor="Tiny")],
+        sentiment_weights=[("good", 0, 0, 1000)],
+    )
+    assert rows(complaint_topic_discovery(spark, inputs), "competitor", "theme", "n_reviews") == [
+        *(("Acme Store", fault, 3) for fault in faults),
+        ("Tiny", UNASSIGNED, 1),
+    ]
 
 
 def test_no_reviews_give_no_themes(spark, empty_dir):

@@ -4,11 +4,14 @@ import hashlib
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from shelfscope.errors import MissingColumnError, MissingInputError
 from shelfscope.functions.labels import PROBABILITY_COLUMNS
-from shelfscope.operators.reviews import evaluation
+from shelfscope.operators.core.lookup import MAX_INLINE_ROWS
+from shelfscope.operators.reviews import evaluation, language_model
+from shelfscope.operators.reviews.language_model import LanguageModel
 from shelfscope.operators.reviews.scoring import score_reviews
 from shelfscope.operators.reviews.word_weights import MODEL_WINDOW, WordWeightModel
 from shelfscope.plans.reviews import scoring
@@ -22,11 +25,45 @@ from tests.support.tiny_network import export_classifier
 
 def test_a_model_too_large_to_inline_scores_the_same(spark, awkward_dir):
     weights = read_table(spark, awkward_dir, "sentiment_weights")
-    model = WordWeightModel(weights, "sentiment_weights", max_words=MODEL_WINDOW, max_inline_rows=1)
+    model = WordWeightModel(weights, "sentiment_weights", max_inline_rows=1)
     scored = score_reviews(scoring.review_preparation(spark, awkward_dir), model)
     assert_matches_sql(scored, statement("review_sentiment_scoring"), awkward_dir)
 
 
+@pytest.mark.parametrize("n_weights", [MAX_INLINE_ROWS, MAX_INLINE_ROWS + 1])
+def test_files_without_ids_score_alike_with_small_and_large_models(
+    spark, tmp_path, output_dir, n_weights
+):
+    weights = spark.range(n_weights).selectExpr(
+        "if(id = 0, 'good', string(id)) AS token", "0 AS w_negative", "1000 AS w_positive"
+    )
+    weights.write.parquet(str(tmp_path / "model"))
+    (tmp_path / "bare.csv").write_text('text\ngood\ngood\nN/A\n" so, ""so""\n"\n', "utf-8-sig")
+    (tmp_path / "rated.csv").write_text("rating,competitor,text\n5,,Good!\n")
+    paths = [str(tmp_path / name) for name in ("bare.csv", "rated.csv")]
+    scored = scoring.score_review_files(spark, paths, str(tmp_path / "model"), output_dir)
+    assert rows(scored, "text", "competitor", "rating", "sentiment") == [
+        (' so, "so"\n', "unknown", None, "negative"),
+        ("good", "unknown", None, "positive"),
+        ("good", "unknown", None, "positive"),
+        ("Good!", None, 5, "positive"),
+    ]
+    assert len(csv_records(output_dir, "scored_reviews")) == 4
+    assert len(csv_records(output_dir, "quality_report")) == 6
+
+
+def test_a_saved_model_reads_a_long_text_the_same_in_every_job(spark, make_inputs, output_dir):
+    opinions = [("lovely", 5), ("fair", 3), ("awful", 1)] * 20
+    rated = [review(n, f"{word} {n}", stars) for n, (word, stars) in enumerate(opinions)]
+    long = review(99, "awful " * MODEL_WINDOW + "lovely " * 2 * MODEL_WINDOW)
+    inputs = make_inputs(raw_reviews=[*rated, long])
+    columns = "review_id", "sentiment", *PROBABILITY_COLUMNS
+    trained = rows(scoring.sentiment_model_training(spark, inputs, output_dir), *columns)
+    reused = scoring.review_sentiment_scoring(spark, inputs, model_dir=f"{output_dir}/model")
+    assert rows(reused, *columns) == trained
+    assert trained[-1][:2] == (99, "positive")
+
+
 def test_a_class_that_a_model_omits_has_probability_zero(spark, make_inputs, tmp_path):
     model_dir = str(tmp_path / "model")
     two_classes = "token STRING, w_neutral INT, w_positive INT"
@@ -77,7 +114,17 @@ def test_the_quality_report_of_a_worked_example(spark):
     )
 
 
-def test_a_language_model_scores_in_batches_and_truncates(spark, make_inputs, tmp_path):
+def test_a_language_model_is_given_sixteen_texts_at_a_time(spark, tmp_path, monkeypatch):
+    def reporting_batch_sizes(*files, **settings):
+        return lambda: lambda texts: np.full((len(texts), 1), float(len(texts)))
+
+    monkeypatch.setattr(language_model, "_predictor_loader", reporting_batch_sizes)
+    model = LanguageModel(spark, export_classifier(tmp_path / "tiny", ["neutral"], {"a": [0]}))
+    texts = spark.range(0, 40, 1, 1).selectExpr("string(id) AS text")
+    assert Counter(rows(score_reviews(texts, model), "p_neutral")) == {(16,): 32, (8,): 8}
+
+
+def test_a_language_model_truncates_and_stores_its_identity(spark, make_inputs, tmp_path):
     logits = {"good": [0.02, 0], "bad": [0, 0.01]}
     model_dir = export_classifier(tmp_path / "tiny", ["POSITIVE", "NEGATIVE"], logits)
     texts = {n: "good " * n + "bad bad bad so-so" for n in range(40)}

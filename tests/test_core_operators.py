@@ -12,7 +12,7 @@ from shelfscope.operators.core import quantiles, ranking
 from shelfscope.operators.core.components import connected_components
 from shelfscope.operators.core.frames import union_all
 from shelfscope.operators.core.lookup import Lookup
-from shelfscope.operators.core.skew import join_spreading_hot_keys
+from shelfscope.operators.core.skew import join_spreading_both_sides, join_spreading_hot_keys
 from tests.support.compare import assert_same_rows, rows
 from tests.support.inputs import frame_of
 
@@ -76,13 +76,27 @@ def test_a_hot_key_is_joined_in_many_tasks(spark):
     assert max(rows_per_task.values()) < 1000
 
 
+@pytest.mark.parametrize(("n_left", "n_right"), [(3, 4000), (4000, 3), (200, 200)])
+def test_a_key_that_is_hot_on_either_side_is_joined_in_many_tasks(spark, n_left, n_right):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    left = session.range(n_left).selectExpr("least(id, 1) AS key", "id AS a")
+    right = session.range(n_right).selectExpr("least(id, 1) AS key", "id AS b")
+    joined = join_spreading_both_sides(left, right, "key", ("a", "b"), rows_per_slice=20)
+    assert rows(joined) == rows(left.join(right, "key"))
+    rows_per_task = Counter(rows(joined.select(F.spark_partition_id())))
+    assert max(rows_per_task.values()) < rows_per_task.total() / 4
+
+
 @pytest.mark.parametrize("max_inline_rows", [100, 2])
 def test_a_lookup_finds_the_same_entries_inline_and_by_join(spark, max_inline_rows):
     entries = [("a", 1), ("a", 2), ('"ё\n', 3), ("", 4), (None, 5), ("b", None)]
     lookup = Lookup(frame_of(spark, "word STRING, n INT", entries), "word", max_inline_rows)
     keyed = [(1, ["a", "x", "a"]), (2, ['"ё\n', "", None]), (3, []), (4, None), (5, ["b"])]
+    keyed += [(None, ["a"]), (None, ["a"]), (None, [""])]
     frame = frame_of(spark, "id INT, keys ARRAY<STRING>", keyed)
-    found = lookup.attach(frame, F.col("keys"), ["id"], "found")
+    found = lookup.attach(frame, F.col("keys"), "found")
     assert lookup.is_inline == (max_inline_rows == 100)
     assert rows(found.select("id", F.sort_array("found.n"))) == [
         (1, [1, 1, 2, 2]),
@@ -90,6 +104,9 @@ def test_a_lookup_finds_the_same_entries_inline_and_by_join(spark, max_inline_ro
         (3, []),
         (4, []),
         (5, [None]),
+        (None, [1, 2]),
+        (None, [1, 2]),
+        (None, [4]),
     ]
 
 
