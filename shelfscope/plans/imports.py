@@ -1,12 +1,20 @@
-"""Getting started: filling an input folder from CSV files."""
+"""Getting started: filling an input folder from the files that collectors and exports leave."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.operators.core.frames import conformed, union_all
+from shelfscope.plans.outputs import output_folder, set_aside
+from shelfscope.session import run_together
+from shelfscope.sources import interest_files, saved_calls
 from shelfscope.sources.feed import read_feed_csv
 from shelfscope.sources.review_files import read_review_exports
-from shelfscope.sources.starter_brands import starter_brand_rules
-from shelfscope.sources.tables import append_to_table, next_free_id
+from shelfscope.sources.tables import SCHEMAS, append_to_table, next_free_id, require_columns
+from shelfscope.storage.csv_folders import read_csv_by_header
+from shelfscope.storage.files import join_path, require_path
+from shelfscope.storage.scratch import materialize
 
 
 def import_feed_csv(spark: SparkSession, csv_path: str, input_dir: str) -> DataFrame:
@@ -19,10 +27,51 @@ def import_review_csv(spark: SparkSession, csv_path: str, input_dir: str) -> Dat
     return _append_numbered(read_review_exports(spark, [csv_path]), input_dir, "raw_reviews")
 
 
-def import_starter_brands(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Add rules for well-known electronics brands after those in the input table `brand_rules`."""
-    rules = starter_brand_rules(spark, first_rule_no=next_free_id(spark, input_dir, "brand_rules"))
-    return append_to_table(rules, input_dir, "brand_rules")
+def import_brand_rules(spark: SparkSession, csv_path: str, input_dir: str) -> DataFrame:
+    """Add a CSV file of `brand_pattern` and `brand` to the input table `brand_rules`.
+
+    Unless the file has a `rule_no`, its rules are tried in its order, after those already there.
+    """
+    require_path(spark, csv_path, "brand rule file")
+    rules = read_csv_by_header(spark, csv_path, SCHEMAS["brand_rules"])
+    require_columns(rules, ["brand_pattern", "brand"], f"brand rule file {csv_path}")
+    rules = conformed(rules, SCHEMAS["brand_rules"], {}).dropna(subset=["brand_pattern", "brand"])
+    return _append_numbered(rules, input_dir, "brand_rules")
+
+
+def import_saved_calls(spark: SparkSession, landing_dir: str, input_dir: str) -> DataFrame:
+    """Add saved rate answers, API bodies and store pages to their input tables; return all calls.
+
+    `landing_dir` has a folder for any of `fx_snapshots`, `catalog_responses`, `review_responses`
+    and `store_pages`, with single answers in `bodies` or JSON lines in `calls`. All four tables
+    exist afterwards. Bodies are stored as they are, and no call is added twice.
+    """
+    require_path(spark, landing_dir, "landing folder")
+
+    def imported(table: str) -> DataFrame:
+        calls = saved_calls.read_saved_calls(spark, join_path(landing_dir, table), table)
+        stored = append_to_table(calls, input_dir, table, unless_present=calls.columns[:1])
+        return saved_calls.in_one_layout(stored, table)
+
+    return union_all(run_together(spark, *(partial(imported, t) for t in saved_calls.CALL_TABLES)))
+
+
+def import_interest_csv(
+    spark: SparkSession, landing_dir: str, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add search-interest exports to the input table `interest_points`, and return it with terms.
+
+    An export is named `<series id>_<UTC time>`, like `17_20250801T120000Z.csv`, and is imported
+    only once. Those that are empty or unusable are listed in `skipped_exports`.
+    """
+    exports = materialize(interest_files.read_exports(spark, landing_dir), "exports")
+    skipped = exports.where("problem IS NOT NULL").select("path", "series_id", "problem")
+    set_aside(skipped, output_folder(spark, output_dir), "skipped_exports")
+    points = interest_files.points_of(exports)
+    stored = append_to_table(
+        points, input_dir, "interest_points", interest_files.EXPORT_ID, extras=["term"]
+    )
+    return stored.select(points.columns)
 
 
 def _append_numbered(lines: DataFrame, input_dir: str, table: str) -> DataFrame:

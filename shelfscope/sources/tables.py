@@ -1,6 +1,6 @@
 """The landed input tables: `<name>.parquet`, a file or a folder, inside one input folder."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
 from math import ceil
 
@@ -77,10 +77,26 @@ def on_all_cores(scan: DataFrame, loads: int = 1) -> DataFrame:
     return scan.repartition(tasks, scan.columns[0]) if tasks >= 2 * splits > 0 else scan
 
 
-def append_to_table(rows: DataFrame, input_dir: str, name: str) -> DataFrame:
-    """Add rows to an input table that is a folder or does not exist yet, and return the table."""
-    conformed(rows, SCHEMAS[name], {}).write.mode("append").parquet(table_path(input_dir, name))
-    return read_table(rows.sparkSession, input_dir, name)
+def append_to_table(
+    rows: DataFrame,
+    input_dir: str,
+    name: str,
+    unless_present: Sequence[str] = (),
+    extras: Sequence[str] = (),
+) -> DataFrame:
+    """Add rows to an input table that is a folder or does not exist yet, and return the table.
+
+    Rows are left out if the table already has their values in the columns `unless_present`. The
+    columns `extras` are stored beside the declared ones.
+    """
+    spark, path = rows.sparkSession, table_path(input_dir, name)
+    rows = conformed(rows, SCHEMAS[name], {}, extras)
+    reader = spark.read.schema(rows.schema)
+    if unless_present and exists(spark, path):
+        present = reader.parquet(path).select(*unless_present).distinct()
+        rows = rows.join(present, list(unless_present), "left_anti").select(rows.columns)
+    rows.write.mode("append").parquet(path)
+    return reader.parquet(path)
 
 
 def next_free_id(spark: SparkSession, input_dir: str, name: str) -> int:

@@ -22,19 +22,48 @@ def test_a_problem_with_the_inputs_is_one_line_and_exit_code_one(spark, tmp_path
 def test_a_bare_marketplace_export_can_be_imported_and_branded(spark, tmp_path, output_dir):
     # Made up for the test.
     export = tmp_path / "export.csv"
-    export.write_text('name,image,actual_price\nSony buds,a.jpg,"₹1,299"\nPlain cable,,N/A\n')
+    export.write_text('name,image,actual_price\nAcme buds,a.jpg,"₹1,299"\nPlain cable,,N/A\n')
     inputs = ["--input-dir", str(tmp_path / "inputs")]
     for _ in range(2):
         assert main(["import_feed_csv", "--csv-path", str(export), *inputs]) == 0
-    assert main(["import_starter_brands", *inputs]) == 0
+    rules = tmp_path / "rules.csv"
+    rules.write_text("brand,brand_pattern\nAcme,\\bacme\\b\nBudco,buds?\nUnfinished,\n")
+    assert main(["import_brand_rules", "--csv-path", str(rules), *inputs]) == 0
     assert main(["brand_extraction", *inputs, "--save", output_dir]) == 0
 
     brands = {row["row_id"]: row["brand"] for row in csv_records(output_dir, "brand_extraction")}
-    assert brands == {"1": "Sony", "2": "", "3": "Sony", "4": ""}
+    assert brands == {"1": "Acme", "2": "", "3": "Acme", "4": ""}
     feed = spark.read.parquet(str(tmp_path / "inputs" / "listing_feed.parquet"))
     assert feed.where("scraped_at IS NULL").isEmpty()
 
 
+def test_a_dataset_can_be_built_from_a_feed_a_rates_file_and_rules(spark, tmp_path, output_dir):
+    # Made up for the test.
+    files = {
+        "feed.csv": "name,actual_price\nAcme buds,₹100\n",
+        "rules.csv": "brand_pattern,brand\nacme,Acme\n",
+        "saved/fx_snapshots/bodies/rates.json": '{"rates": {"KZT": 500, "INR": 80}}',
+        "saved/catalog_responses/bodies/api=flat_api/endpoint=https%3A%2F%2Fa.example/all.json": (
+            '[{"id": 7, "title": "Fan", "price": 2, "category": "electronics"}]'
+        ),
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(content)
+    for command in (
+        ["import_feed_csv", "--csv-path", str(tmp_path / "feed.csv")],
+        ["import_brand_rules", "--csv-path", str(tmp_path / "rules.csv")],
+        ["import_saved_calls", "--landing-dir", str(tmp_path / "saved")],
+        ["listing_dataset_build", "--output-dir", output_dir],
+    ):
+        assert main([*command, "--input-dir", str(tmp_path / "inputs")]) == 0
+    built = csv_records(output_dir, "dataset")
+    assert {(row["brand"], row["price_kzt"], row["product_url"]) for row in built} == {
+        ("Acme", "625.0", ""),
+        ("", "1000.0", "https://a.example/7"),
+    }
+
+
 def test_a_bare_review_export_can_be_imported_and_reported_on(spark, tmp_path, capsys):
     # Made up for the test.
     export = tmp_path / "reviews.csv"
