@@ -23,3 +23,7 @@ class NoSharedFolderError(ShelfscopeError, RuntimeError):
 
 class OccupiedOutputError(ShelfscopeError, FileExistsError):
     """An output would replace files that no earlier run wrote."""
+
+
+class ChangedInputError(ShelfscopeError, ValueError):
+    """An input has changed in a way that a stored table cannot follow without a rebuild."""

@@ -1,12 +1,15 @@
 """Prices over time: periods of constant price, the current price, and prices at past rates."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.dates import utc_date
 from shelfscope.functions.prices import in_tenge
+from shelfscope.functions.text import or_default
 from shelfscope.operators.core.skew import join_spreading_hot_keys
+from shelfscope.operators.listings.brands import BrandRules
 from shelfscope.sources.fx import Rates
+from shelfscope.sources.listing import MAX_NAME_LENGTH
 from shelfscope.storage.scratch import materialize
 
 PERIOD_COLUMNS = (
@@ -18,50 +21,48 @@ PERIOD_COLUMNS = (
     "valid_to",
     "n_sightings",
 )
-CURRENT_PRICE_SCHEMA = """
-    product_id STRING, origin_id BIGINT, product_name STRING, brand STRING, price_kzt DOUBLE,
-    old_price_kzt DOUBLE, first_seen TIMESTAMP, last_seen TIMESTAMP, n_sightings BIGINT"""
+# A record holds only what the feed said, so no change of rates or brand rules outdates it.
+PRICE_RECORD_SCHEMA = """
+    product_id STRING, row_id BIGINT, name STRING, price_inr DOUBLE, old_price_inr DOUBLE,
+    first_seen TIMESTAMP, last_seen TIMESTAMP, n_sightings BIGINT"""
 MAX_BROADCAST_RATE_DAYS = 1_000_000
+ROWS_PER_BLOCK = 50_000
+# Bounds what is broadcast about blocks; beyond it the blocks grow instead.
+MAX_CUTS = 50_000
 
 
-def constant_price_periods(sightings: DataFrame, blocks: int) -> DataFrame:
+def constant_price_periods(sightings: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Each product's runs of consecutive sightings at one price, numbered in time order.
 
-    A window per product would send a promoted product's whole history through one task. So all
-    sightings are cut into equal `blocks` along product and time, and each block's runs are found in
-    a task of its own. Only a product at a block's edge can go on in the next block; its runs are
-    stitched together afterwards.
+    A window per product would send a promoted product's whole history through one task. So one
+    sighting in `rows_per_block`, chosen by hash, starts a new block of its product's history. Runs
+    are found block by block, and those of the products that were cut are stitched together.
     """
-    order = ["product_id", "scraped_at", "row_id"]
-    in_blocks = (
-        sightings.select(*order, "price_inr")
-        .repartitionByRange(blocks, *order)
-        .withColumn("block", F.spark_partition_id())
-        .repartitionById(blocks, "block")
+    moment, lot = F.struct("scraped_at", "row_id"), F.xxhash64("row_id")
+    drawn = sightings.where(lot % rows_per_block == 0).orderBy(lot).limit(MAX_CUTS)
+    cuts = drawn.groupBy("product_id").agg(F.sort_array(F.collect_list(moment)).alias("cuts"))
+    in_blocks = sightings.join(F.broadcast(cuts), "product_id", "left").select(
+        "product_id",
+        "scraped_at",
+        "row_id",
+        "price_inr",
+        F.when(F.col("cuts").isNotNull(), _cuts_up_to(moment)).alias("block"),
     )
-    # Stored, so that every later step sees the same block borders.
     runs = materialize(_runs_in_blocks(in_blocks), "runs")
+    whole = runs.where("block IS NULL").select(*PERIOD_COLUMNS)
+    return whole.unionByName(_stitched(runs.where("block IS NOT NULL")))
 
-    first_and_last = F.array(F.min("product_id"), F.max("product_id"))
-    edges = runs.groupBy("block").agg(first_and_last.alias("ids"))
-    # This and the broadcast in `_stitched` hold at most two rows per block.
-    at_edges = F.broadcast(edges.select(F.explode("ids").alias("product_id")))
-    whole = runs.join(at_edges, "product_id", "left_anti")
-    stitched = _stitched(runs.join(at_edges, "product_id", "left_semi"))
-    return whole.select(*PERIOD_COLUMNS).unionByName(stitched)
 
-
-def as_price_records(listings: DataFrame) -> DataFrame:
-    """Each listing as the current-price record of a product that was seen just once."""
+def as_price_records(sightings: DataFrame) -> DataFrame:
+    """Each sighting as the price record of a product that was seen just once."""
     seen = F.col("scraped_at")
-    return listings.withColumns({"first_seen": seen, "last_seen": seen, "n_sightings": F.lit(1)})
+    return sightings.withColumns({"first_seen": seen, "last_seen": seen, "n_sightings": F.lit(1)})
 
 
 def latest_prices(records: DataFrame) -> DataFrame:
     """Reduce price records to one per product; a late record counts but never sets the price."""
     latest = F.max_by(
-        F.struct("origin_id", "product_name", "brand", "price_kzt", "old_price_kzt"),
-        F.struct("last_seen", "origin_id"),
+        F.struct("row_id", "name", "price_inr", "old_price_inr"), F.struct("last_seen", "row_id")
     )
     return (
         records.groupBy("product_id")
@@ -75,6 +76,21 @@ def latest_prices(records: DataFrame) -> DataFrame:
     )
 
 
+def current_prices(records: DataFrame, rates: Rates, brands: BrandRules) -> DataFrame:
+    """Price records with their brands, and their prices in tenge."""
+    return brands.with_brand(records, "name").select(
+        "product_id",
+        F.col("row_id").alias("origin_id"),
+        F.left(or_default("name"), F.lit(MAX_NAME_LENGTH)).alias("product_name"),
+        "brand",
+        in_tenge(F.col("price_inr"), rates.kzt_per_inr).alias("price_kzt"),
+        in_tenge(F.col("old_price_inr"), rates.kzt_per_inr).alias("old_price_kzt"),
+        "first_seen",
+        "last_seen",
+        "n_sightings",
+    )
+
+
 def prices_at_own_rates(
     sightings: DataFrame,
     usable_snapshots: DataFrame,
@@ -135,6 +151,16 @@ def _rates_by_day(usable_snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _cuts_up_to(moment: Column) -> Column:
+    """How many of the sorted `cuts` are not after a moment, by binary search."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get("cuts", passed + step - 1) <= moment, passed + step).otherwise(passed)
+
+    steps = [1 << bit for bit in reversed(range(MAX_CUTS.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
 def _runs_in_blocks(sightings: DataFrame) -> DataFrame:
     stretch = Window.partitionBy("block", "product_id")
     in_time = stretch.orderBy("scraped_at", "row_id")

@@ -1,6 +1,7 @@
 """Keeping stored price tables current load by load, from input tables that only ever grow.
 
-Rerun a job on the same output folder to resume after a stop, or to take in new data.
+Rerun a job on the same output folder to resume after a stop, or to take in new data. It then gives
+what a fresh run would give, or fails with a `ChangedInputError` before it changes anything.
 """
 
 from dataclasses import replace
@@ -10,13 +11,14 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.errors import ChangedInputError
 from shelfscope.functions.dates import month_label, utc_date
 from shelfscope.functions.prices import in_tenge
 from shelfscope.operators.listings import cleaning, price_history
 from shelfscope.plans.listings.build import DATASET_FOLDER
 from shelfscope.plans.listings.inputs import DatasetInputs, read_brand_rules, read_rates
 from shelfscope.plans.outputs import output_folder
-from shelfscope.sources.feed import listings_from_feed
+from shelfscope.sources.feed import sightings
 from shelfscope.sources.fx import Rates
 from shelfscope.sources.listing import LISTING_COLUMNS, LISTING_SCHEMA
 from shelfscope.sources.tables import on_all_cores, read_table
@@ -25,6 +27,7 @@ from shelfscope.storage.merge_table import MergeTable
 from shelfscope.storage.scratch import store
 
 _KEPT_SCHEMA = f"{LISTING_SCHEMA}, old_price_inr DOUBLE, source_rank INT"
+_REBUILD = "rebuild it in a new output folder"
 
 
 def dataset_incremental_merge(
@@ -35,19 +38,24 @@ def dataset_incremental_merge(
     The first listing per duplicate key is kept in `kept_listings`, so the raw data of merged months
     is never parsed again. A month is recorded with its number of landed rows; if late rows have
     landed since, it is merged once more, which doubles nothing. Outlier flags depend on all prices
-    and are therefore set once per run, after the last merge.
+    and are therefore set once per run, after the last merge. New rates are applied to all listings.
+    New brand rules are refused, as brands have already decided which listings were duplicates.
     """
     inputs = DatasetInputs.read(spark, input_dir)
     folder = output_folder(spark, output_dir)
     keep_first = partial(_first_listings, rates=inputs.rates)
     kept = MergeTable(spark, join_path(folder, "kept_listings"), _KEPT_SCHEMA, keep_first)
+    rules = inputs.brands.digest()
+    if kept.basis.get("brand_rules", rules) != rules:
+        raise ChangedInputError(f"{kept.path} was built with other brand rules; {_REBUILD}")
     feed = read_table(spark, input_dir, "listing_feed")
     months = _landed_months(feed, inputs.responses)
     inputs = replace(inputs, feed=on_all_cores(feed, loads=max(len(months), 1)))
     combined = inputs.combined(feed_extras=["old_price_inr"])
     for month in months:
         span = [F.timestamp_micros(F.lit(bound)) for bound in (month.earliest, month.latest)]
-        kept.merge(combined.where(F.col("scraped_at").between(*span)), month.name, month.n_rows)
+        load = combined.where(F.col("scraped_at").between(*span))
+        kept.merge(load, month.name, month.n_rows, brand_rules=rules)
 
     kept.compact()
     listings = _repriced(kept.read(), inputs.rates).select(*LISTING_COLUMNS)
@@ -60,17 +68,25 @@ def current_price_upsert(
 ) -> DataFrame:
     """Upsert the feed lines after the last applied one into `current_prices`, and return it.
 
-    The new lines are applied in `loads` ascending ranges, so a stop loses at most one of them.
+    The new lines are applied in `loads` ascending ranges, so a stop loses at most one of them. The
+    table holds names and rupee prices, and is returned at the current rates and brand rules. Lines
+    that have appeared among, or gone from, those already applied are refused.
     """
-    feed = read_table(spark, input_dir, "listing_feed")
+    feed, row_id = read_table(spark, input_dir, "listing_feed"), F.col("row_id")
     rates, brands = read_rates(spark, input_dir), read_brand_rules(spark, input_dir)
-    listings = brands.fill_in(listings_from_feed(on_all_cores(feed, loads), rates))
-    records = price_history.as_price_records(listings)
     path = join_path(output_folder(spark, output_dir), "current_prices")
-    table = MergeTable(spark, path, price_history.CURRENT_PRICE_SCHEMA, price_history.latest_prices)
-    for first, last in _new_line_ranges(feed, table.positions.get("feed"), loads):
-        table.merge(records.where(F.col("origin_id").between(first, last)), "feed", last)
-    return table.read()
+    table = MergeTable(spark, path, price_history.PRICE_RECORD_SCHEMA, price_history.latest_prices)
+    applied, n_lines = table.positions.get("feed"), table.basis.get("n_lines", 0)
+    if applied is not None and feed.where(row_id <= applied).count() != n_lines:
+        raise ChangedInputError(
+            f"the feed no longer has the {n_lines} lines up to row_id {applied} that {path} holds; "
+            f"{_REBUILD}"
+        )
+    records = price_history.as_price_records(sightings(on_all_cores(feed, loads)))
+    for first, last in _new_line_ranges(feed, applied, loads):
+        n_lines += feed.where(row_id.between(first, last)).count()
+        table.merge(records.where(row_id.between(first, last)), "feed", last, n_lines=n_lines)
+    return price_history.current_prices(table.read(), rates, brands)
 
 
 def _landed_months(feed: DataFrame, responses: DataFrame) -> list[Row]:

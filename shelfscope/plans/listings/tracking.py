@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators.listings import matching, price_history
+from shelfscope.operators.listings.price_index import chained_price_index
 from shelfscope.plans.listings.inputs import DatasetInputs, read_feed, read_rates
 from shelfscope.sources import catalog, fx
 from shelfscope.sources.feed import listings_from_feed, sightings
-from shelfscope.sources.tables import on_all_cores, read_for_parsing, read_table
+from shelfscope.sources.tables import read_for_parsing, read_table
 
 
 def historical_fx_prices(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -21,9 +22,12 @@ def historical_fx_prices(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def price_change_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each feed product's sightings condensed into periods of constant price."""
-    feed = read_table(spark, input_dir, "listing_feed")
-    blocks = max(feed.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    return price_history.constant_price_periods(sightings(on_all_cores(feed)), blocks)
+    return price_history.constant_price_periods(sightings(read_feed(spark, input_dir)))
+
+
+def category_price_index(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each category's like-for-like price level by month, to spot price wars."""
+    return chained_price_index(sightings(read_feed(spark, input_dir)))
 
 
 def cross_source_price_gaps(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from shelfscope.errors import ChangedInputError
 from shelfscope.operators.listings.price_history import constant_price_periods, prices_at_own_rates
 from shelfscope.plans.listings.incremental import current_price_upsert, dataset_incremental_merge
 from shelfscope.plans.listings.tracking import product_identity_groups
@@ -18,8 +19,8 @@ from tests.support.compare import assert_matches_sql, rows
 from tests.support.inputs import NOON, at, catalog_call, line, snapshot
 
 
-@pytest.mark.parametrize("blocks", [3, 40])
-def test_periods_do_not_depend_on_where_blocks_are_cut(spark, make_inputs, blocks):
+@pytest.mark.parametrize("rows_per_block", [3, 40, 300])
+def test_periods_do_not_depend_on_where_blocks_are_cut(spark, make_inputs, rows_per_block):
     generator = random.Random(5)
     feed = [
         line(
@@ -31,7 +32,8 @@ def test_periods_do_not_depend_on_where_blocks_are_cut(spark, make_inputs, block
         for row_id in range(900)
     ]
     inputs = make_inputs(listing_feed=feed)
-    periods = constant_price_periods(sightings(read_table(spark, inputs, "listing_feed")), blocks)
+    seen = sightings(read_table(spark, inputs, "listing_feed"))
+    periods = constant_price_periods(seen, rows_per_block)
     assert_matches_sql(periods, statement("price_change_history"), inputs)
 
 
@@ -98,3 +100,29 @@ def test_a_late_line_counts_but_does_not_set_the_price(spark, make_inputs, outpu
         assert rows(table, "origin_id", "price_kzt", "first_seen", "n_sightings") == [
             (3, 515, at("2025-07-01"), 4)
         ]
+
+
+def test_resumed_prices_follow_new_rates_and_brand_rules(spark, make_inputs, output_dir):
+    feed = [line(n, 100, actual_price="150") for n in (1, 2, 3)]
+    current_price_upsert(spark, make_inputs(listing_feed=feed[:2]), output_dir)
+    inputs = make_inputs(
+        listing_feed=feed,
+        fx_snapshots=[snapshot(1), snapshot(2, "2025-09-01", rates={"KZT": 1000, "INR": 100})],
+        brand_rules=[(1, "gadget", "Gadgetry")],
+    )
+    resumed = current_price_upsert(spark, inputs, output_dir)
+    assert rows(resumed, "brand", "price_kzt", "old_price_kzt") == [("Gadgetry", 1000, 1500)] * 3
+    assert_matches_sql(resumed, statement("current_price_upsert"), inputs)
+
+
+def test_a_new_line_among_the_applied_ones_is_refused(spark, make_inputs, output_dir):
+    current_price_upsert(spark, make_inputs(listing_feed=[line(1), line(5)]), output_dir)
+    with pytest.raises(ChangedInputError, match="2 lines up to row_id 5"):
+        current_price_upsert(spark, make_inputs(listing_feed=map(line, (1, 3, 5))), output_dir)
+
+
+def test_a_merged_dataset_refuses_other_brand_rules(spark, make_inputs, output_dir):
+    dataset_incremental_merge(spark, make_inputs(listing_feed=[line(1)]), output_dir)
+    inputs = make_inputs(listing_feed=[line(1)], brand_rules=[(1, "gadget", "Gadgetry")])
+    with pytest.raises(ChangedInputError, match="other brand rules"):
+        dataset_incremental_merge(spark, inputs, output_dir)
