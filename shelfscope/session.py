@@ -28,6 +28,15 @@ def build_session(
     return builder.getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A separate session with the settings of `spark`, except for `settings`."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | dict(settings)).items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once and return their results in order.
 

@@ -1,8 +1,5 @@
 """Continuous jobs on the marketplace feed."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +12,7 @@ from shelfscope.operators.listings.cleaning import (
     unique_listings,
     with_segment,
 )
-from shelfscope.session import run_together
+from shelfscope.session import run_together, session_with
 from shelfscope.sources.feed import listings_from_feed, rejected_lines
 from shelfscope.sources.fx import Rates
 from shelfscope.sources.listing import LISTING_SCHEMA
@@ -63,7 +60,8 @@ def start_daily_segment_mix(
 ) -> StreamingQuery:
     """Keep the number and prices of valid sightings per UTC day and segment in `daily_segments`."""
     table = _daily_table(spark, setup.output_dir)
-    sightings = listings_from_feed(setup.read(spark, "listing_feed"), rates).where(is_valid())
+    session = session_with(spark, {"spark.sql.shuffle.partitions": str(_DAILY_STATE_PARTITIONS)})
+    sightings = listings_from_feed(setup.read(session, "listing_feed"), rates).where(is_valid())
     days = (
         with_segment(sightings)
         .withColumn("scrape_date", utc_date("scraped_at"))
@@ -82,8 +80,7 @@ def start_daily_segment_mix(
             # Spark saves a batch's state only when the batch is computed, even a replayed one.
             changed_days.write.format("noop").mode("append").save()
 
-    with _shuffle_partitions(spark, _DAILY_STATE_PARTITIONS):
-        return setup.start(days, table, on_batch, mode="update")
+    return setup.start(days, table, on_batch, mode="update")
 
 
 def read_daily_segment_mix(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -112,15 +109,3 @@ def _unusable(feed: DataFrame, listings: DataFrame) -> DataFrame:
     invalid = listings.where(~is_valid())
     as_landed = invalid.select(*feed.columns, F.lit("invalid_listing").alias("status"))
     return rejected_lines(feed).unionByName(as_landed)
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be put back at once."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)

@@ -24,16 +24,18 @@ _COMPETITOR_MONTH = ("competitor", "month")
 def start_review_collection(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
     """Add each response's reviews to `reviews`, or the response to `failed_calls`, exactly once.
 
-    A redelivered response yields the same rows again, and both tables hold each row once.
+    A redelivered response is told by its id, so stored texts are never compared or shuffled.
     """
     reviews = _review_table(spark, setup.output_dir)
     failures = _failure_table(spark, setup.output_dir)
 
     def on_batch(responses: DataFrame, batch_no: int) -> None:
+        new_reviews = collected_reviews(_not_in(reviews, responses, "response_id"))
+        new_failures = _not_in(failures, failed_review_calls(responses), "call_id")
         run_together(
             spark,
-            lambda: reviews.merge(collected_reviews(responses), STREAM_LOAD, batch_no),
-            lambda: failures.merge(failed_review_calls(responses), STREAM_LOAD, batch_no),
+            lambda: reviews.merge(new_reviews, STREAM_LOAD, batch_no),
+            lambda: failures.merge(new_failures, STREAM_LOAD, batch_no),
         )
 
     return setup.start(setup.read(spark, "review_responses"), reviews, on_batch)
@@ -72,11 +74,11 @@ def read_competitor_sentiment(spark: SparkSession, output_dir: str) -> DataFrame
 
 
 def _review_table(spark: SparkSession, output_dir: str) -> MergeTable:
-    return MergeTable(spark, join_path(output_dir, "reviews"), COLLECTED_REVIEW_SCHEMA, _each_once)
+    return MergeTable(spark, join_path(output_dir, "reviews"), COLLECTED_REVIEW_SCHEMA, _appended)
 
 
 def _failure_table(spark: SparkSession, output_dir: str) -> MergeTable:
-    return MergeTable(spark, join_path(output_dir, "failed_calls"), FAILED_CALL_SCHEMA, _each_once)
+    return MergeTable(spark, join_path(output_dir, "failed_calls"), FAILED_CALL_SCHEMA, _appended)
 
 
 def _month_table(spark: SparkSession, output_dir: str) -> MergeTable:
@@ -88,5 +90,10 @@ def _month_table(spark: SparkSession, output_dir: str) -> MergeTable:
     )
 
 
-def _each_once(rows: DataFrame) -> DataFrame:
-    return rows.distinct()
+def _not_in(table: MergeTable, rows: DataFrame, key: str) -> DataFrame:
+    return rows.join(table.read_uncombined().select(key).distinct(), key, "left_anti")
+
+
+def _appended(rows: DataFrame) -> DataFrame:
+    """Loads that share no key need no combining."""
+    return rows
