@@ -22,10 +22,17 @@ def log_bucket(value: str, per_log_unit: int) -> Column:
 
 
 def log_bins(
-    frame: DataFrame, value: str, per_log_unit: int, measures: Sequence[Column] = ()
+    frame: DataFrame,
+    value: str,
+    per_log_unit: int,
+    measures: Sequence[Column] = (),
+    weight: Column | int = 1,
 ) -> list[Bin]:
-    """The non-empty `log_bucket`s in order; at most 28 * `per_log_unit` from 0 to a trillion."""
-    return _collect(frame, value, log_bucket(value, per_log_unit), measures)
+    """The non-empty `log_bucket`s in order; at most 28 * `per_log_unit` from 0 to a trillion.
+
+    A row counts as `weight` values.
+    """
+    return _collect(frame, value, log_bucket(value, per_log_unit), measures, weight)
 
 
 def refine(
@@ -35,6 +42,7 @@ def refine(
     chosen: Sequence[Bin],
     pieces: int,
     measures: Sequence[Column] = (),
+    weight: Column | int = 1,
 ) -> list[Bin]:
     """Return `bins` with each chosen one, which must hold different values, cut into `pieces`."""
     x = F.col(value)
@@ -45,15 +53,17 @@ def refine(
         )
         for index, (low, high, *_) in enumerate(chosen)
     ]
-    finer = _collect(frame, value, F.coalesce(*piece_of), measures)
+    finer = _collect(frame, value, F.coalesce(*piece_of), measures, weight)
     return sorted([*(one for one in bins if one not in chosen), *finer])
 
 
-def _collect(frame: DataFrame, value: str, bin_no: Column, measures: Sequence[Column]) -> list[Bin]:
+def _collect(
+    frame: DataFrame, value: str, bin_no: Column, measures: Sequence[Column], weight: Column | int
+) -> list[Bin]:
     bins = (
         frame.where(bin_no.isNotNull())
         .groupBy(bin_no)
-        .agg(F.min(value), F.max(value), F.count("*"), *measures)
+        .agg(F.min(value), F.max(value), F.sum(F.lit(weight)), *measures)
         .collect()
     )
     return sorted(Bin(low, high, count, tuple(rest)) for _, low, high, count, *rest in bins)

@@ -26,16 +26,19 @@ _PIECES_PER_BIN = 2**14
 
 
 def overall_quantiles(
-    frame: DataFrame, value: str, probabilities: Sequence[float]
+    frame: DataFrame, value: str, probabilities: Sequence[float], weight: Column | int = 1
 ) -> list[float | None]:
-    """Compute quantiles of a whole column, usually in two passes; `None` if it has no values."""
-    bins = log_bins(frame, value, _FIRST_BINS_PER_LOG_UNIT)
+    """Compute quantiles of a whole column, usually in two passes; `None` if it has no values.
+
+    A row stands for `weight` equal values.
+    """
+    bins = log_bins(frame, value, _FIRST_BINS_PER_LOG_UNIT, weight=weight)
     if not bins:
         return [None] * len(probabilities)
     positions = [p * (sum(one.count for one in bins) - 1) for p in probabilities]
     ranks = [bound(position) for position in positions for bound in (math.floor, math.ceil)]
     while mixed := {one for one in _bins_at(bins, ranks) if one.low < one.high}:
-        bins = refine(frame, value, bins, sorted(mixed), _PIECES_PER_BIN)
+        bins = refine(frame, value, bins, sorted(mixed), _PIECES_PER_BIN, weight=weight)
     values = [one.low for one in _bins_at(bins, ranks)]
     return [
         below if below == above else below + (above - below) * (position % 1)

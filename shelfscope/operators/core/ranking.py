@@ -36,6 +36,13 @@ def top_per_group(
     return frame.withColumn("place", place).where(F.col("place") <= size)
 
 
+def numbered_by_count(frame: DataFrame, count: str, tie_break: str) -> DataFrame:
+    """Number the rows of a list of any length from 1 in `place`, highest `count` first."""
+    among_equals = F.row_number().over(Window.partitionBy(count).orderBy(tie_break))
+    place = (F.col("place") + among_equals - 1).cast("int")
+    return with_rank_by_count(frame, count).withColumn("place", place)
+
+
 def with_rank_by_count(frame: DataFrame, count: str) -> DataFrame:
     """Add `place`: 1 plus the number of rows with a higher `count`, so ties share a place.
 

@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 from shelfscope.functions.prices import SEGMENTS
 from shelfscope.operators.core.frames import rows_of, total_of, union_all
 from shelfscope.operators.core.quantiles import overall_quantiles
-from shelfscope.operators.core.ranking import numbered, top, top_per_group, with_rank_by_count
+from shelfscope.operators.core.ranking import (
+    numbered,
+    numbered_by_count,
+    top,
+    top_per_group,
+    with_rank_by_count,
+)
+from shelfscope.storage.scratch import materialize
 
 UNKNOWN_BRAND = "Unknown"
 CHART_SIZE = 12
 SUMMARY_BRANDS = 15
 LEADERS = 5
+_WORD = r"[\p{L}\p{Nd}_]+"
 
 
 def brand_label() -> Column:
@@ -21,16 +29,45 @@ def brand_label() -> Column:
     return F.when(F.col("brand") == "", UNKNOWN_BRAND).otherwise(F.col("brand")).alias("brand")
 
 
+def listings_per_row(dataset: DataFrame) -> Column:
+    """1, or `n_listings` for rows that `condensed` has made."""
+    return F.col("n_listings") if "n_listings" in dataset.columns else F.lit(1)
+
+
+def count_listings(dataset: DataFrame, condition: Column | bool = True) -> Column:
+    """The number of listings that meet a condition, as an aggregate."""
+    return F.coalesce(F.sum(F.when(F.lit(condition), listings_per_row(dataset))), F.lit(0))
+
+
 def count_by(dataset: DataFrame, *keys: Column | str) -> DataFrame:
     """The number of listings, `n_listings`, per value of the keys."""
-    return dataset.groupBy(*keys).agg(F.count("*").alias("n_listings"))
+    return dataset.groupBy(*keys).agg(count_listings(dataset).alias("n_listings"))
+
+
+def condensed(dataset: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All that the market report needs, from one pass: `n_listings` per group and per price.
+
+    A group shares source, brand, category, segment and outlier flag; its `price_kzt` is the mean.
+    """
+    group = ["source", "brand", "category", "price_segment", "price_outlier_iqr"]
+    sets = dataset.withColumn("price", F.col("price_kzt")).groupingSets(
+        [group, ["price"]], *group, "price"
+    )
+    totals = sets.agg(
+        (F.grouping("price") == 0).alias("is_price"),
+        F.count("*").alias("n_listings"),
+        F.avg("price_kzt").alias("price_kzt"),
+    )
+    totals = materialize(totals, "report-totals")
+    prices = totals.where("is_price").selectExpr("price AS price_kzt", "n_listings")
+    return totals.where("NOT is_price").select(*group, "price_kzt", "n_listings"), prices
 
 
 def segment_shares(dataset: DataFrame) -> DataFrame:
     """All four segments from cheapest to dearest, with their listings and percentage."""
     sizes = dataset.agg(
-        F.count("*").alias("total"),
-        *(F.count_if(F.col("price_segment") == segment).alias(segment) for segment in SEGMENTS),
+        count_listings(dataset).alias("total"),
+        *(count_listings(dataset, F.col("price_segment") == name).alias(name) for name in SEGMENTS),
     )
     records = [
         {"price_segment": segment, "place": place, "n_listings": sizes[segment]}
@@ -136,6 +173,28 @@ def concentration_by_niche(dataset: DataFrame) -> DataFrame:
     )
 
 
+def brand_candidates(dataset: DataFrame) -> DataFrame:
+    """The words that unbranded names start with, and how many listings a rule for each would brand.
+
+    A brand leads most names that hold it (`lead_share`), which sets it apart from ordinary words.
+    """
+    words = F.array_distinct(F.regexp_extract_all(F.lower("product_name"), F.lit(_WORD), 0))
+    leads = F.col("position") == 0
+    return (
+        dataset.where(F.col("brand") == "")
+        .select("category", F.posexplode(words).alias("position", "candidate"))
+        .groupBy("candidate")
+        .agg(
+            F.count_if(leads).alias("n_leading"),
+            F.count_distinct(F.when(leads, F.col("category"))).alias("n_categories"),
+            F.count("*").alias("n_containing"),
+        )
+        .where((F.col("n_leading") > 0) & F.col("candidate").rlike(r"\p{L}"))
+        .withColumn("lead_share", F.col("n_leading") / F.col("n_containing"))
+        .withColumn("coverage_gain", F.col("n_containing") / count_by(dataset).scalar())
+    )
+
+
 def breakdowns(dataset: DataFrame) -> DataFrame:
     """Listings per segment, top brand, top category and source, as sections of one table."""
     brands = count_by(dataset, brand_label().alias("label"))
@@ -146,8 +205,7 @@ def breakdowns(dataset: DataFrame) -> DataFrame:
         "segment": segment_shares(dataset).withColumnRenamed("price_segment", "label"),
         "brand": top(brands, order, SUMMARY_BRANDS),
         "category": top(categories, order, CHART_SIZE),
-        # A source is a feed, API or store that someone has set up, so they are few.
-        "source": numbered(sources, order),
+        "source": numbered_by_count(sources, "n_listings", "label"),
     }
     return union_all(
         rows.select(F.lit(section).alias("section"), "label", "place", "n_listings")
@@ -155,29 +213,28 @@ def breakdowns(dataset: DataFrame) -> DataFrame:
     )
 
 
-def market_summary(dataset: DataFrame) -> DataFrame:
-    """The market report in one table: key figures, then the sections of `breakdowns`.
-
-    `dataset` is read several times and should be stored.
-    """
-    (median,) = overall_quantiles(dataset, "price_kzt", [0.5])
+def market_summary(groups: DataFrame, prices: DataFrame) -> DataFrame:
+    """The market report in one table, from `condensed` rows: key figures, then the `breakdowns`."""
+    lowest, median, highest = overall_quantiles(
+        prices, "price_kzt", [0, 0.5, 1], listings_per_row(prices)
+    )
     figures = {
-        "listings": F.count("*"),
-        "brands": _distinct_count(dataset, brand_label()),
-        "categories": _distinct_count(dataset, F.col("category")),
-        "outliers": F.count_if("price_outlier_iqr"),
-        "min_price": F.min("price_kzt"),
-        "max_price": F.max("price_kzt"),
+        "listings": count_listings(groups),
+        "brands": F.count_distinct(brand_label()),
+        "categories": F.count_distinct("category"),
+        "outliers": count_listings(groups, F.col("price_outlier_iqr")),
+        "min_price": F.lit(lowest),
+        "max_price": F.lit(highest),
         "median_price": F.lit(median),
     }
-    totals = dataset.agg(*(figure.cast("double").alias(label) for label, figure in figures.items()))
+    totals = groups.agg(*(figure.cast("double").alias(label) for label, figure in figures.items()))
     records = [
         {"section": "summary", "label": label, "place": place, "value": totals[label]}
         for place, label in enumerate(figures, start=1)
     ]
     value = F.col("n_listings").cast("double")
-    share = F.try_divide(100 * value, count_by(dataset).scalar())
-    counted = breakdowns(dataset).withColumns({"value": value, "share_pct": share})
+    share = F.try_divide(100 * value, count_by(groups).scalar())
+    counted = breakdowns(groups).withColumns({"value": value, "share_pct": share})
     return union_all([totals.select(rows_of(records)), counted.drop("n_listings")])
 
 
@@ -187,7 +244,3 @@ def _by_size(name: str) -> Sequence[Column]:
 
 def _share_of_all(counts: DataFrame) -> Column:
     return (F.col("n_listings") / total_of(counts, "n_listings")).alias("share")
-
-
-def _distinct_count(dataset: DataFrame, value: Column) -> Column:
-    return dataset.select(value).distinct().agg(F.count("*")).scalar()

@@ -1,27 +1,64 @@
 """Accounting for every row of a dataset build."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.operators.core.frames import conformed, rows_of, union_all
 from shelfscope.operators.listings.cleaning import Fences, is_valid
 from shelfscope.sources.fx import Rates
 
 # Fewer combined rows than this are too few for a market study.
 MIN_COMBINED_ROWS = 2_500
+JOURNAL_SCHEMA = """
+    event STRING, call_id BIGINT, step_no INT, n_rows BIGINT, called_at TIMESTAMP, reason STRING,
+    logged_at TIMESTAMP"""
+# What a build's figures say about the run itself.
+RUN_COLUMNS = ("snapshot_id", "rates_fetched_at", "started_at", "combined_at", "cleaned_at")
 
 
-def intake_counts(
-    feed: DataFrame, combined: DataFrame, source_names: Sequence[str]
-) -> dict[str, int]:
-    """Count the rows that go into cleaning; `source_names` names each `source_rank`'s count."""
-    (counts,) = combined.agg(
+def intake_counts(source_names: Sequence[str]) -> list[Column]:
+    """Counts of the rows that go into cleaning; `source_names` names each `source_rank`'s count."""
+    return [
         *(F.expr(f"count_if(source_rank = {i}) AS {name}") for i, name in enumerate(source_names)),
         F.count("*").alias("combined_rows"),
         (F.count("*") - F.count_if(is_valid())).alias("invalid_rows"),
-    ).collect()
-    return {"feed_rows": feed.count()} | counts.asDict()
+    ]
+
+
+def with_run(figures: DataFrame, rates: Rates, started: datetime, combined: datetime) -> DataFrame:
+    """Add the `RUN_COLUMNS` of a build whose cleaning has just ended."""
+    values = rates.snapshot_id, rates.fetched_at, started, combined, datetime.now(UTC)
+    kinds = ["long"] + ["timestamp"] * 4
+    return figures.withColumns({n: F.lit(v).cast(k) for n, v, k in zip(RUN_COLUMNS, values, kinds)})
+
+
+def journal(figures: DataFrame, failures: dict[str, DataFrame | None]) -> DataFrame:
+    """A build's figures as timed events, in the order in which it got to know them.
+
+    `failures` gives, for the name of each source's count, that source's failed calls.
+    """
+    times = dict.fromkeys([*failures, "combined_rows"], "combined_at")
+    times |= dict.fromkeys(["duplicate_rows", "outlier_rows", "clean_rows"], "cleaned_at")
+    step_no = {name: no for no, name in enumerate(times, start=2)}
+    rates = {"event": "'rates'", "call_id": "snapshot_id", "step_no": "1"}
+    rates |= {"called_at": "rates_fetched_at", "logged_at": "started_at"}
+    counts = [
+        {"event": name, "step_no": step_no[name], "n_rows": F.col(name), "logged_at": F.col(time)}
+        for name, time in times.items()
+    ]
+    events = [
+        conformed(figures, JOURNAL_SCHEMA, rates),
+        conformed(figures.select(rows_of(counts)), JOURNAL_SCHEMA, {"call_id": "0"}),
+    ]
+    for name, calls in failures.items():
+        if calls is not None:
+            timed = calls.withColumn("logged_at", figures.select("combined_at").scalar())
+            own = {"event": "'call_failed'", "step_no": str(step_no[name])}
+            events.append(conformed(timed, JOURNAL_SCHEMA, own))
+    return union_all(events)
 
 
 def build_figures(

@@ -7,7 +7,12 @@ from shelfscope.functions.prices import fence_columns, is_outside_fences
 from shelfscope.operators.core.quantiles import RATIO_RESOLUTIONS, group_quantiles
 from shelfscope.operators.core.ranking import top
 from shelfscope.operators.core.skew import join_spreading_hot_keys
-from shelfscope.operators.listings.assortment import CHART_SIZE, brand_label
+from shelfscope.operators.listings.assortment import (
+    CHART_SIZE,
+    brand_label,
+    count_listings,
+    listings_per_row,
+)
 from shelfscope.operators.listings.cleaning import Fences
 
 HISTOGRAM_BINS = 60
@@ -20,11 +25,11 @@ SKETCH_ACCURACY = 10_000
 
 def outlier_share(dataset: DataFrame) -> DataFrame:
     """One row: how many listings are flagged as outliers, how many are not, and the share."""
-    n_outliers = F.count_if("price_outlier_iqr")
+    n_all, n_outliers = count_listings(dataset), count_listings(dataset, F.col("price_outlier_iqr"))
     return dataset.agg(
-        (F.count("*") - n_outliers).alias("n_normal"),
+        (n_all - n_outliers).alias("n_normal"),
         n_outliers.alias("n_outliers"),
-        F.try_divide(n_outliers, F.count("*")).alias("outlier_share"),
+        F.try_divide(n_outliers, n_all).alias("outlier_share"),
     )
 
 
@@ -81,7 +86,7 @@ def histograms(listings: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """
     price = F.col("price_kzt")
     scopes = F.when(price <= MASS_MARKET_LIMIT_KZT, F.lit(["all", "up_to_1m"]))
-    prices = listings.select(price, F.explode(scopes.otherwise(F.lit(["all"]))).alias("scope"))
+    prices = listings.withColumn("scope", F.explode(scopes.otherwise(F.lit(["all"]))))
     padding = F.when(F.min(price) == F.max(price), 0.5).otherwise(0.0)
     ranges = prices.groupBy("scope").agg(
         (F.min(price) - padding).alias("lo"), (F.max(price) + padding).alias("hi")
@@ -97,7 +102,7 @@ def histograms(listings: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     counts = (
         prices.join(F.broadcast(ranges), "scope")
         .groupBy("scope", own_bin.cast("int").alias("bin_no"))
-        .agg(F.count("*").alias("n_listings"))
+        .agg(count_listings(listings).alias("n_listings"))
     )
     bin_no = F.col("bin_no")
     every_bin = ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
@@ -112,10 +117,12 @@ def histograms(listings: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
 
 def dearest_brands(dataset: DataFrame, size: int = CHART_SIZE) -> DataFrame:
     """The `size` known brands with the highest mean price, among those with three listings."""
+    n_listings = count_listings(dataset)
+    mean = F.sum(F.col("price_kzt") * listings_per_row(dataset)) / n_listings
     means = (
         dataset.where(F.col("brand") != "")
         .groupBy("brand")
-        .agg(F.avg("price_kzt").alias("mean_price_kzt"), F.count("*").alias("n_listings"))
+        .agg(mean.alias("mean_price_kzt"), n_listings.alias("n_listings"))
         .where(F.col("n_listings") >= MIN_LISTINGS_FOR_MEAN)
     )
     # Summation order changes a mean's last bits, which must not decide between equal means.

@@ -3,10 +3,11 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from shelfscope.operators.listings import audit, cleaning
 from shelfscope.operators.listings.assortment import breakdowns
@@ -29,6 +30,8 @@ class Build:
     intake: dict[str, int]
     combined: DataFrame
     firsts: DataFrame
+    started_at: datetime
+    combined_at: datetime
 
     @classmethod
     def run(
@@ -44,20 +47,23 @@ class Build:
         `source_counts` says what the log calls each source's number of listings. Too few listings
         give a warning, unless this is a `quick` build of a sample.
         """
-        stored = materialize(combined, "combined")
+        started_at, counts = datetime.now(UTC), Observation()
+        observed = combined.observe(counts, *audit.intake_counts(source_counts))
+        stored, combined_at = materialize(observed, "combined"), datetime.now(UTC)
         columns = stored.drop("source_rank").columns
-        firsts, intake = run_together(
+        firsts, feed_rows = run_together(
             feed.sparkSession,
             lambda: materialize(cleaning.first_listings(stored, columns), "listings"),
-            lambda: audit.intake_counts(feed, stored, source_counts),
+            feed.count,
         )
+        intake = {"feed_rows": feed_rows} | counts.get
         if intake["combined_rows"] < audit.MIN_COMBINED_ROWS and not quick:
             logger.warning(
                 "only %d rows were collected; a market study needs at least %d",
                 intake["combined_rows"],
                 audit.MIN_COMBINED_ROWS,
             )
-        return cls(rates, intake, stored, firsts)
+        return cls(rates, intake, stored, firsts, started_at, combined_at)
 
     @cached_property
     def fences(self) -> cleaning.Fences:
@@ -69,19 +75,20 @@ class Build:
         """The clean listings with their outlier flags and segments."""
         return cleaning.flag_and_segment(self.firsts.drop("duplicate_key", "copies"), self.fences)
 
-    def publish(self, folder: str) -> DataFrame:
-        """Write the dataset and its by-products, and return the dataset."""
-        run_together(
+    def publish(self, folder: str) -> tuple[DataFrame, DataFrame]:
+        """Write the dataset and its by-products, and return the dataset and the log's figures."""
+        figures, *_ = run_together(
             self.firsts.sparkSession,
             lambda: self._write_flagged(folder),
             lambda: self._write_duplicates(folder),
             lambda: self.log_breakdowns(folder),
         )
-        return self.dataset
+        return self.dataset, figures
 
     def log_figures(self, folder: str) -> DataFrame:
-        """Write the log's rates, stage counts and fences, and return them."""
+        """Write the log's rates, stage counts, fences, snapshot and times, and return them."""
         figures = audit.build_figures(self.dataset, self.rates, self.intake, self.fences)
+        figures = audit.with_run(figures, self.rates, self.started_at, self.combined_at)
         return store_csv(figures, join_path(folder, "cleaning_log", "figures"))
 
     def log_breakdowns(self, folder: str) -> None:
@@ -89,14 +96,15 @@ class Build:
         counts = breakdowns(cleaning.with_segment(self.firsts))
         write_csv(counts, join_path(folder, "cleaning_log", "breakdowns"))
 
-    def _write_flagged(self, folder: str) -> None:
+    def _write_flagged(self, folder: str) -> DataFrame:
         outliers = cleaning.outliers_for_review(self.dataset, self.fences)
-        run_together(
+        *_, figures = run_together(
             self.firsts.sparkSession,
             lambda: write_csv(self.dataset, join_path(folder, DATASET_FOLDER)),
             lambda: write_csv(outliers, join_path(folder, "outliers")),
             lambda: self.log_figures(folder),
         )
+        return figures
 
     def _write_duplicates(self, folder: str) -> None:
         duplicates = cleaning.removed_duplicates(self.combined, self.firsts)

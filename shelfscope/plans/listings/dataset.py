@@ -6,10 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.operators.listings import cleaning
+from shelfscope.operators.listings import audit, cleaning
 from shelfscope.operators.listings.price_levels import fence_summary
 from shelfscope.plans.listings.build import DATASET_FOLDER, Build
 from shelfscope.plans.listings.inputs import (
+    DATASET_APIS,
     DatasetInputs,
     flagged_dataset,
     read_feed,
@@ -24,7 +25,7 @@ from shelfscope.sources.listing import LISTING_COLUMNS, LISTING_ID
 from shelfscope.sources.tables import read_for_parsing, read_table
 from shelfscope.storage.csv_folders import write_csv
 from shelfscope.storage.files import join_path
-from shelfscope.storage.scratch import materialize
+from shelfscope.storage.scratch import materialize, store
 
 QUICK_API_LISTINGS = 60
 QUICK_WATCHED_PRODUCTS = 5
@@ -43,13 +44,22 @@ def listing_dataset_build(
     `failed_calls` as Parquet. With `quick`, only the development sample is built.
     """
     inputs = DatasetInputs.read(spark, input_dir, quick)
+    return _published(inputs, output_folder(spark, output_dir), quick)[0]
+
+
+def dataset_run_journal(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run `listing_dataset_build`, and write and return the `journal` of that run.
+
+    It has one timed event for the rate snapshot, for each stage count and for each failed call.
+    """
+    inputs = DatasetInputs.read(spark, input_dir)
     folder = output_folder(spark, output_dir)
-    dataset, _ = run_together(
-        spark,
-        lambda: _catalog_build(inputs, LISTING_COLUMNS, quick).publish(folder),
-        lambda: set_aside(catalog.failed_catalog_calls(inputs.responses), folder, "failed_calls"),
-    )
-    return dataset
+    _, figures = _published(inputs, folder, quick=False)
+    calls = (inputs.responses.where(F.col("api") == api) for api in DATASET_APIS)
+    failures = dict(zip(_CATALOG_SOURCE_COUNTS, [None, *map(catalog.failed_catalog_calls, calls)]))
+    return store(audit.journal(figures, failures), join_path(folder, "journal"))
 
 
 def quick_dataset_build(
@@ -86,7 +96,7 @@ def store_dataset_build(
     failed_fetches = store_pages.failed_fetches(pages, checks)
     failures = catalog.failed_catalog_calls(responses).unionByName(failed_fetches)
     folder = output_folder(spark, output_dir)
-    dataset, *_ = run_together(
+    (dataset, _), *_ = run_together(
         spark,
         lambda: Build.run(feed, combined, _STORE_SOURCE_COUNTS, rates, quick).publish(folder),
         lambda: set_aside(failures, folder, "failed_calls"),
@@ -105,7 +115,7 @@ def cleaning_log(spark: SparkSession, input_dir: str, output_dir: str | None = N
     figures, _ = run_together(
         spark, lambda: build.log_figures(folder), lambda: build.log_breakdowns(folder)
     )
-    return figures.drop(*build.fences.columns)
+    return figures.drop(*build.fences.columns, *audit.RUN_COLUMNS)
 
 
 def duplicate_listings(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -155,6 +165,15 @@ def listing_segment_slice(
     )
 
 
+def _published(inputs: DatasetInputs, folder: str, quick: bool) -> tuple[DataFrame, DataFrame]:
+    published, _ = run_together(
+        inputs.feed.sparkSession,
+        lambda: _catalog_build(inputs, LISTING_COLUMNS, quick).publish(folder),
+        lambda: set_aside(catalog.failed_catalog_calls(inputs.responses), folder, "failed_calls"),
+    )
+    return published
+
+
 def _catalog_build(inputs: DatasetInputs, columns: Sequence[str], quick: bool) -> Build:
     combined = inputs.combined().select(*columns, "source_rank")
     return Build.run(inputs.feed, combined, _CATALOG_SOURCE_COUNTS, inputs.rates, quick)

@@ -1,5 +1,7 @@
 """The market report, and single views of the market straight from the inputs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators.listings import assortment, price_levels
@@ -8,8 +10,9 @@ from shelfscope.operators.listings.price_tiers import discover_tiers
 from shelfscope.plans.listings.build import DATASET_FOLDER
 from shelfscope.plans.listings.inputs import flagged_dataset, kept_listings, stored_listings
 from shelfscope.plans.outputs import output_folder
+from shelfscope.session import run_together
 from shelfscope.sources.dataset_files import read_dataset_csv
-from shelfscope.storage.csv_folders import store_csv_tables, write_csv
+from shelfscope.storage.csv_folders import store_csv, store_csv_tables, write_csv
 from shelfscope.storage.files import join_path
 from shelfscope.storage.scratch import materialize
 
@@ -21,17 +24,21 @@ def publish_market_report(spark: SparkSession, dataset_dir: str, report_dir: str
 
     Returns the summary. Fails before writing anything if the dataset is missing.
     """
-    dataset = _loaded_once(spark, dataset_dir)
+    groups, prices = assortment.condensed(read_dataset_csv(spark, dataset_dir))
     tables = {
-        SUMMARY_FOLDER: assortment.market_summary(dataset),
-        "segments": assortment.segment_shares(dataset),
-        "brands": assortment.most_listed_brands(dataset),
-        "categories": assortment.largest_categories(dataset),
-        "histograms": price_levels.histograms(dataset),
-        "outlier_share": price_levels.outlier_share(dataset),
-        "priciest_brands": price_levels.dearest_brands(dataset),
+        SUMMARY_FOLDER: lambda: assortment.market_summary(groups, prices),
+        "segments": lambda: assortment.segment_shares(groups),
+        "brands": lambda: assortment.most_listed_brands(groups),
+        "categories": lambda: assortment.largest_categories(groups),
+        "histograms": lambda: price_levels.histograms(prices),
+        "outlier_share": lambda: price_levels.outlier_share(groups),
+        "priciest_brands": lambda: price_levels.dearest_brands(groups),
     }
-    return store_csv_tables(spark, report_dir, tables)[SUMMARY_FOLDER]
+
+    def publish(name: str) -> DataFrame:
+        return store_csv(tables[name](), join_path(report_dir, name))
+
+    return run_together(spark, *(partial(publish, name) for name in tables))[0]
 
 
 def publish_market_analysis(spark: SparkSession, dataset_dir: str, report_dir: str) -> DataFrame:
@@ -39,7 +46,10 @@ def publish_market_analysis(spark: SparkSession, dataset_dir: str, report_dir: s
 
     Returns the brands' positions.
     """
-    dataset = _loaded_once(spark, dataset_dir, "old_price_kzt", "rating")
+    columns = ["brand", "category", "rating", "price_kzt", "old_price_kzt"]
+    loaded = read_dataset_csv(spark, dataset_dir)
+    # Each view is a pass over the dataset, and CSV is too slow to parse more than once.
+    dataset = materialize(loaded.select(*columns, "price_outlier_iqr", "price_segment"), "dataset")
     tables = {
         "brand_positions": assortment.brand_ranking(dataset),
         "segment_brand_leaders": assortment.segment_leaders(dataset),
@@ -95,6 +105,12 @@ def brand_positions(spark: SparkSession, input_dir: str) -> DataFrame:
     return assortment.brand_ranking(stored_listings(spark, input_dir, "brand", "category"))
 
 
+def unknown_brand_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Brands that the rules may lack: the words that unbranded listings start with."""
+    listings = stored_listings(spark, input_dir, "brand", "category", "product_name")
+    return assortment.brand_candidates(listings)
+
+
 def segment_brand_leaders(spark: SparkSession, input_dir: str) -> DataFrame:
     """The five dominant brands of each price segment."""
     listings = stored_listings(spark, input_dir, "brand", "price_kzt", "rating")
@@ -127,10 +143,3 @@ def approx_price_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:
 def price_tier_discovery(spark: SparkSession, input_dir: str) -> DataFrame:
     """Four price tiers learned from the prices, as a check on the fixed segment limits."""
     return discover_tiers(stored_listings(spark, input_dir, "price_kzt"))
-
-
-def _loaded_once(spark: SparkSession, dataset_dir: str, *more_columns: str) -> DataFrame:
-    """Each report table is a pass over the dataset, and CSV is too slow to parse more than once."""
-    loaded = read_dataset_csv(spark, dataset_dir)
-    columns = ["source", "brand", "category", "price_kzt", "price_outlier_iqr", "price_segment"]
-    return materialize(loaded.select(*columns, *more_columns), "dataset")

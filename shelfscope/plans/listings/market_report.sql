@@ -1,7 +1,11 @@
 -- Key figures, then listings per segment, top brand, top category and source.
 -- uses: listing_dataset_build, segment_mix
 WITH listings AS (
-    SELECT * REPLACE (coalesce(nullif(brand, ''), 'Unknown') AS brand) FROM listing_dataset_build
+    SELECT * REPLACE (
+        coalesce(nullif(brand, ''), 'Unknown') AS brand,
+        coalesce(nullif(category, ''), 'unknown') AS category
+    )
+    FROM listing_dataset_build
 ),
 summary AS (
     SELECT [

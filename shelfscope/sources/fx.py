@@ -1,6 +1,7 @@
 """Exchange rates from landed answers of a rate service, in units per US dollar."""
 
 from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ class Rates:
 
     kzt_per_usd: float
     inr_per_usd: float
+    snapshot_id: int | None = None
+    fetched_at: datetime | None = None
 
     @property
     def kzt_per_inr(self) -> float:
@@ -32,12 +35,14 @@ def usable_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def current_rates(snapshots: DataFrame) -> Rates:
     """The rates of the most recently fetched usable snapshot; fails if there is none."""
-    latest = _latest_usable(snapshots).select("rates.KZT", "rates.INR").first()
+    wanted = "rates.KZT", "rates.INR", "snapshot_id", F.unix_micros("fetched_at")
+    latest = _latest_usable(snapshots).select(*wanted).first()
     if latest is None:
         raise NoExchangeRatesError(
             "no exchange-rate snapshot has status 200 and positive KZT and INR rates"
         )
-    return Rates(*latest)
+    *quoted, instant = latest
+    return Rates(*quoted, datetime.fromtimestamp(0, UTC) + timedelta(microseconds=instant))
 
 
 def current_rate_table(snapshots: DataFrame) -> DataFrame:

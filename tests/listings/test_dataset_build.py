@@ -1,5 +1,6 @@
 """The dataset builds: what they write, how they fail, and their development samples."""
 
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,9 @@ from shelfscope.plans.study.overview import source_failure_log
 from shelfscope.sources.dataset_files import read_slice
 from tests.support import awkward
 from tests.support.compare import assert_csv_matches_sql, assert_matches_sql, csv_records, rows
-from tests.support.inputs import at, catalog_call, line, page, snapshot, watch
+from tests.support.inputs import NOON, at, catalog_call, line, page, snapshot, watch
+
+ELECTRONICS = {"category": "electronics"}
 
 
 def test_a_build_writes_everything_and_replaces_the_last_run(
@@ -45,6 +48,52 @@ def test_a_build_writes_everything_and_replaces_the_last_run(
     assert "only 11 rows were collected" in caplog.text
 
 
+def test_the_journal_says_when_a_build_ran_and_with_what(spark, make_inputs, output_dir):
+    inputs = make_inputs(
+        listing_feed=[line(1), line(1) | {"row_id": 2}, line(3, None), line(4, name="x")],
+        fx_snapshots=[snapshot(5, "2025-07-02T03:04:05.000006"), snapshot(6)],
+        catalog_responses=[
+            catalog_call(1, "flat_api", [{"id": 1, "title": "Fan", "price": 1} | ELECTRONICS]),
+            catalog_call(2, "flat_api", "<html>"),
+            catalog_call(3, "category_api", None, http_status=None),
+            catalog_call(4, "paged_api", "<html>"),
+        ],
+    )
+    before = datetime.now(UTC)
+    journal = dataset.dataset_run_journal(spark, inputs, output_dir)
+    events = sorted(rows(journal), key=lambda event: (event[2], event[1]))
+    assert [event[:-1] for event in events] == [
+        ("rates", 5, 1, None, at("2025-07-02T03:04:05.000006"), None),
+        ("feed_priced", 0, 2, 3, None, None),
+        ("category_api_rows", 0, 3, 0, None, None),
+        ("call_failed", 3, 3, None, NOON, "no_response"),
+        ("flat_api_rows", 0, 4, 1, None, None),
+        ("call_failed", 2, 4, None, NOON, "invalid_json"),
+        ("combined_rows", 0, 5, 4, None, None),
+        ("duplicate_rows", 0, 6, 1, None, None),
+        ("outlier_rows", 0, 7, 0, None, None),
+        ("clean_rows", 0, 8, 2, None, None),
+    ]
+    times = [before, *(event[-1] for event in events), datetime.now(UTC)]
+    assert times == sorted(times)
+    (figures,) = csv_records(output_dir, "cleaning_log/figures")
+    assert (figures["snapshot_id"], at(figures["started_at"])) == ("5", times[1])
+    assert len(csv_records(output_dir, "dataset")) == 2
+
+
+def test_the_report_counts_an_empty_category_as_unknown(spark, make_inputs):
+    calls = [
+        catalog_call(no, "category_api", {"products": [{"id": no, "title": "Fan", "price": no}]})
+        | {"request_category": category}
+        for no, category in enumerate(["", "unknown", "fans"], start=1)
+    ]
+    report = market.market_report(spark, make_inputs(catalog_responses=calls))
+    assert rows(report.where("section = 'category'"), "label", "value") == [
+        ("fans", 1),
+        ("unknown", 2),
+    ]
+
+
 @pytest.mark.parametrize("build", [dataset.listing_dataset_build, dataset.store_dataset_build])
 def test_nothing_is_written_without_exchange_rates(spark, make_inputs, output_dir, build):
     inputs = make_inputs(listing_feed=[line(1)], fx_snapshots=[snapshot(1, rates={"KZT": 500})])
