@@ -1,7 +1,9 @@
+-- Each document's stupid-backoff score under the trigram counts of all other documents.
 -- uses: word_positions
 WITH ngrams AS (
     SELECT * FROM (
-        SELECT doc_id, place, unnest([0, 1, 2, 3]) AS n, unnest(['', word, bigram, trigram]) AS ngram
+        SELECT
+            doc_id, place, unnest([0, 1, 2, 3]) AS n, unnest(['', word, bigram, trigram]) AS ngram
         FROM (
             SELECT
                 *,

@@ -104,7 +104,7 @@ def _numbered(rows: DataFrame, bundle_bytes: int) -> DataFrame:
 
 
 def _stored_by_bundle(rows: DataFrame) -> DataFrame:
-    """Only tables can be bucketed. The scan keeps the bucketing, so the name is given up at once."""
+    """Only tables can be bucketed. The scan keeps the bucketing without the table's name."""
     spark, name = rows.sparkSession, f"shelfscope_bundles_{uuid.uuid4().hex}"
     buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_BUCKETS)
     path = join_path(scratch_folder(spark, "bundles"), "rows")

@@ -1,4 +1,4 @@
-"""Forward-backward over linear chains, vectorised so that one long text is as fast as many short."""
+"""Forward-backward over linear chains, vectorised within long texts as well as across texts."""
 
 from math import isqrt
 

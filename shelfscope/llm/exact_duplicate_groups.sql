@@ -1,3 +1,4 @@
+-- Each document with the smallest id among those of the same normalised text.
 SELECT
     doc_id,
     min(doc_id) OVER equal AS keep_id,

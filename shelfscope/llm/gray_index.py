@@ -96,7 +96,7 @@ def _split(rows: DataFrame, shared: Column, masks: Column) -> DataFrame:
 
 
 def _whole_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Regroup sorted batches so that no root is cut; gives fingerprints and their roots' numbers."""
+    """Regroup sorted batches so that no root is cut; gives fingerprints and root numbers."""
     rows = np.zeros((3, 0), np.int64)
     for batch in filter(len, batches):
         rows = np.hstack([rows, [column.to_numpy() for column in batch.columns]])

@@ -123,7 +123,7 @@ def keep_languages(
     languages: Sequence[str] | None = None,
     min_score: float = 0.5,
 ) -> DataFrame:
-    """The unchanged rows with a score of at least `min_score` for one of `languages`, or for any."""
+    """The unchanged rows that reach `min_score` for one of `languages`, or else for any."""
     name = unused_name("language", docs)
     wanted = F.col(name)["lang_pred"].isin(*(model.languages if languages is None else languages))
     labelled = with_value(docs, name, _labeller(model)(valid_text()))

@@ -1,6 +1,10 @@
+-- The base statistics of each document, and whether the base rules fail it.
 -- uses: document_words, word_positions
 WITH windows AS (
-    SELECT doc_id, place, word || ' ' || lead(word) OVER later || ' ' || lead(word, 2) OVER later AS run
+    SELECT
+        doc_id,
+        place,
+        word || ' ' || lead(word) OVER later || ' ' || lead(word, 2) OVER later AS run
     FROM word_positions
     WINDOW later AS (PARTITION BY doc_id ORDER BY place)
 ),

@@ -3,19 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.corpus import (
-    is_held_out,
-    read_corpus_table,
-    read_documents,
-    single_spaced,
-    whole_text,
-)
+from shelfscope.llm.corpus import is_held_out, read_corpus_table, read_documents, single_spaced
 from shelfscope.llm.exact_dedup import find_exact_duplicates
 from shelfscope.llm.language_id import identify_languages, train_language_model
 from shelfscope.llm.lm_scoring import score_documents
 from shelfscope.llm.mixing import cycled_weights, plan_mix
 from shelfscope.llm.quality import COUNTS, judge_quality, learn_quality_rules
-from shelfscope.llm.sentence_pieces import decode_documents, encode_documents, load_piece_model
+from shelfscope.llm.sentence_pieces import encode_and_verify, load_piece_model
 from shelfscope.llm.simhash import find_near_duplicates
 from shelfscope.llm.substring_dedup import remove_repeated_passages
 from shelfscope.llm.toxicity import score_toxicity, train_toxicity_model
@@ -38,7 +32,8 @@ def source_mix_plan(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def repeated_passage_removal(spark: SparkSession, input_dir: str) -> DataFrame:
     """How much of every document lies in repeated passages, and a digest of the words left."""
-    cleaned = remove_repeated_passages(read_documents(spark, input_dir), PASSAGE_WORDS)
+    docs = read_documents(spark, input_dir).select("doc_id", "text")
+    cleaned = remove_repeated_passages(docs, PASSAGE_WORDS)
     digest = F.sha2(F.trim(single_spaced(F.col("text"))), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest, "removed_spans")
 
@@ -68,13 +63,10 @@ def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     return find_near_duplicates(read_documents(spark, input_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
-def piece_encodings(spark: SparkSession, input_dir: str, model_path: str | None = None) -> DataFrame:
+def piece_encodings(spark: SparkSession, input_dir: str, model: str | None = None) -> DataFrame:
     """The token ids of every document, and whether decoding them gives its text back."""
-    model = load_piece_model(model_path)
-    encoded = encode_documents(read_documents(spark, input_dir), model)
-    round_trip = (F.col("decoded") == whole_text()).alias("round_trip")
-    decoded = decode_documents(encoded, model, into="decoded")
-    return decoded.select("doc_id", "n_tokens", "token_ids", round_trip)
+    encoded = encode_and_verify(read_documents(spark, input_dir), load_piece_model(model))
+    return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
 
 
 def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
+-- The words of each document that no repeated window of 35 words covers.
 -- uses: word_positions
 WITH windows AS (
-    SELECT *, CASE WHEN count(*) OVER ahead = 35 THEN string_agg(word, ' ') OVER ahead END AS passage
+    SELECT
+        *, CASE WHEN count(*) OVER ahead = 35 THEN string_agg(word, ' ') OVER ahead END AS passage
     FROM word_positions
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
 ),
@@ -11,7 +13,8 @@ repeats AS (
 judged AS (
     SELECT
         *,
-        bool_or(starts_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
+        bool_or(starts_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING)
+            AS removed
     FROM repeats
 )
 SELECT

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from shelfscope.errors import MissingInputError
-from shelfscope.llm.corpus import valid_text, with_value
+from shelfscope.llm.corpus import valid_text, whole_text, with_value
 from shelfscope.llm.words import from_buffers, lists_of, offsets_of, text_slices, to_buffers
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -91,7 +91,7 @@ def load_piece_model(path: str | os.PathLike | None = None) -> PieceModel:
 def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add `token_ids` and `n_tokens`; no start or end token is added.
 
-    A character without a piece becomes its bytes, or the unknown id if the model has no byte pieces.
+    A character without a piece becomes its bytes, or the unknown id if there are no byte pieces.
     That goes for a literal U+2581 too, which so survives a round trip. A null or empty text has no
     tokens. Of equally good paths the one with the longest last piece wins. Rows are encoded one by
     one, so other nulls, repeated rows and empty tables need no care. Result columns replace input
@@ -128,6 +128,12 @@ def decode_documents(encoded: DataFrame, model: PieceModel, into: str = "text")
     return encoded.withColumn(into, F.regexp_replace(text, f"^{model.prefix}", ""))
 
 
+def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Like `encode_documents`, with `round_trip`: whether the ids decode to exactly the text."""
+    decoded = decode_documents(encode_documents(docs, model), model, into="round_trip")
+    return decoded.withColumn("round_trip", F.col("round_trip") == whole_text())
+
+
 class _Encoder:
     """One task's automaton, with bounded memories of the words and piece pairs that it has met."""
 

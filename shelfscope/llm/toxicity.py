@@ -41,7 +41,7 @@ class ToxicityModel:
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS
 ) -> ToxicityModel:
-    """Learn from the whole texts of at most `max_rows` documents that `labels` marks `toxic` or not.
+    """Learn from the whole texts of at most `max_rows` documents with a `toxic` label.
 
     Null ids and labels are ignored. Without labels of both kinds, the built-in model is returned.
     """
@@ -124,7 +124,8 @@ def _calibrated(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[float, ...]
         gradient = evidence.T @ (is_toxic - chance) - _PRIOR_STRENGTH * (weights - _PRIOR)
         is_free = (weights > 0) | (gradient > 0) | (np.arange(len(weights)) == 0)
         free = evidence[:, is_free]
-        curvature = free.T * (chance * (1 - chance)) @ free + _PRIOR_STRENGTH * np.eye(is_free.sum())
+        curvature = free.T * (chance * (1 - chance)) @ free
+        curvature += _PRIOR_STRENGTH * np.eye(len(curvature))
         step = np.linalg.solve(curvature, gradient[is_free])
         weights[is_free] += step / max(1.0, np.abs(step).max())
         weights[1:] = weights[1:].clip(0)

@@ -20,7 +20,7 @@ SEPARATORS = bytes(byte for byte in range(128) if not (chr(byte).isalnum() or ch
 # Each word class in English, German, French and Spanish, in lower case and without apostrophes.
 CORE_WORDS = {
     grammar.INSULT: """
-        asshole bastard bitch cretin dumb dumbass fool idiot idiots imbecile jerk moron morons stupid
+        asshole bastard bitch cretin dumb fool idiot idiots imbecile jerk moron morons stupid
         arschloch dummkopf trottel vollidiot
         abruti connard crétin imbécile salaud
         estúpido gilipollas idiota imbécil pendejo""",

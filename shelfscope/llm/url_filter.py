@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.corpus import with_value
 from shelfscope.operators.core.frames import unused_name
-from shelfscope.operators.core.skew import join_spreading_hot_keys
+from shelfscope.operators.core.skew import join_spreading_hot_keys, row_hash
 from shelfscope.storage.scratch import materialize
 
 # Of entries for one rule at one instant, the later in this list wins.
@@ -71,12 +71,13 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     fetched_at = F.unix_micros(F.col("fetched_at").cast("timestamp"))
     capture = F.struct("url", fetched_at.alias("instant"))
     asked = captures.select(capture.alias("capture")).distinct()
+    most_specific = F.max(F.struct("specificity", "rule", "action", "valid_from", "valid_to"))
     deciding = (
         _rules_in_force(asked, materialize(_scaled(validity_intervals(entries)), "intervals"))
         .groupBy(F.col("capture").alias(key))
-        .agg(F.max(F.struct("specificity", "rule", "action", "valid_from", "valid_to")).alias(match))
+        .agg(most_specific.alias(match))
     )
-    rows = captures.withColumns({key: capture, lot: F.xxhash64(F.to_json(F.struct("*")))})
+    rows = captures.withColumns({key: capture, lot: row_hash()})
     rows = join_spreading_hot_keys(rows, deciding, key, [lot], "left")
 
     verdict = (

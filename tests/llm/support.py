@@ -27,7 +27,7 @@ ODD_TEXTS = (
     " \t\n\x0b\x0c\r",
     "one",
     "  Two\twords\n",
-    "no break em\u0085next\x1cfile\x00nul",
+    "no\u00a0break\u2003em\u0085next\x1cfile\x00nul",
     "ÄÖÜ İ ß 😀 𝐀𝐁 漢字。かな",
     "12 345 ... #$%",
     "x" * 5000,
@@ -42,8 +42,8 @@ CLASHING_NAMES = """
 
 def prose(seed: int, n_words: int, language: str = "ka") -> str:
     """Sentences of random words."""
-    draw = random.Random(seed)
-    words = ("".join(draw.choices(SYLLABLES[language], k=draw.randint(1, 4))) for _ in range(n_words))
+    draw, syllables = random.Random(seed), SYLLABLES[language]
+    words = ("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(n_words))
     return " ".join(word + "." * (draw.random() < 0.1) for word in words)
 
 

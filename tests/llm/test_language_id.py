@@ -56,7 +56,7 @@ def test_evidence_crosses_any_number_of_lanes():
 
 def test_code_switched_text_is_labelled_word_by_word(spark, model):
     # "ok" occurs in every language, so only its neighbours can label it.
-    text = " ".join([prose(91, 5, "vö"), "ok", prose(92, 4, "vö"), prose(93, 15), "ok", prose(94, 14)])
+    text = f"{prose(91, 5, 'vö')} ok {prose(92, 4, 'vö')} {prose(93, 15)} ok {prose(94, 14)}"
     (row,) = identify_languages(corpus(spark, [text]), model).collect()
     assert row.lang_spans == [("vö", 0, 10), ("ka", 10, 30)]
     assert (row.lang_pred, row.score) == ("ka", pytest.approx(0.75, abs=0.02))

@@ -1,7 +1,10 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
+import runpy
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from shelfscope.llm.sentence_pieces import decode_documents, load_piece_model
 from shelfscope.storage.scratch import materialize
@@ -40,10 +43,15 @@ def test_each_stage_removes_what_was_planted_for_it(spark):
     assert Counter(rows(mixed, "source")) == {("a",): 12, ("b",): 10, (None,): 5}
     decoded = decode_documents(encode(spark, mixed, ""), load_piece_model())
     assert rows(decoded, "doc_id", "text") == rows(mixed, "doc_id", "text")
+    assert set(rows(decoded, "round_trip")) == {(True,)}
     assert_own_columns_survive(decoded, "token_ids")
 
 
-def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
-    result = corpus_pipeline.run(spark, write_corpus(tmp_path, []))
-    assert result.columns == ["doc_id", "lang", "source", "token_ids", "n_tokens"]
+def test_an_empty_corpus_passes_every_stage(spark, tmp_path, output_dir, monkeypatch):
+    options = ["--sf-dir", write_corpus(tmp_path, []), "--save", output_dir]
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", "run", *options])
+    with pytest.raises(SystemExit, match="0"):
+        runpy.run_path(corpus_pipeline.__file__, run_name="__main__")
+    result = spark.read.parquet(f"{output_dir}/run")
+    assert result.columns == ["doc_id", "lang", "source", "token_ids", "n_tokens", "round_trip"]
     assert result.isEmpty()

@@ -51,8 +51,8 @@ def test_planted_rules_are_recovered_from_noisy_labels():
     statistics = np.rec.fromarrays(draw.random((4, 6000)), names="a,b,c,noise")
     is_bad = (statistics["a"] > 0.6) & (statistics["b"] <= 0.5) | (statistics["c"] > 0.9)
     rules = learn_decision_list(statistics, is_bad ^ (draw.random(6000) < 0.02)).rules
-    shapes = {frozenset((c.statistic, c.is_above, round(c.threshold, 1)) for c in r) for r in rules[:2]}
-    assert shapes == {frozenset({("a", True, 0.6), ("b", False, 0.5)}), frozenset({("c", True, 0.9)})}
+    shapes = [sorted((name, above, round(at, 1)) for name, above, at in rule) for rule in rules]
+    assert sorted(shapes[:2]) == [[("a", True, 0.6), ("b", False, 0.5)], [("c", True, 0.9)]]
     assert len(rules) <= 4
 
 

@@ -1,5 +1,7 @@
 """The queries over whole tables: against their SQL, on odd and empty tables, and for accuracy."""
 
+import runpy
+
 import pytest
 
 from shelfscope.llm import queries
@@ -41,6 +43,21 @@ def test_query_matches_its_sql(spark, request, name, folder):
     assert_matches_sql(WITH_SQL[name](spark, inputs), statement(name), inputs)
 
 
+@pytest.mark.usefixtures("losing_shuffle_output")
+@pytest.mark.parametrize("name", ["exact_duplicate_groups", "repeated_passage_removal"])
+def test_results_survive_the_loss_of_shuffle_output(spark, sample_dir, name):
+    assert_matches_sql(WITH_SQL[name](spark, sample_dir), statement(name), sample_dir)
+
+
+def test_the_command_line_saves_a_query_as_parquet(spark, odd_corpus, output_dir, monkeypatch):
+    options = ["--input-dir", odd_corpus, "--save", output_dir]
+    monkeypatch.setattr("sys.argv", ["shelfscope.llm", "quality_verdicts", *options])
+    with pytest.raises(SystemExit, match="0"):
+        runpy.run_module("shelfscope.llm", run_name="__main__")
+    saved = spark.read.parquet(f"{output_dir}/quality_verdicts")
+    assert_matches_sql(saved, statement("quality_counts"), odd_corpus)
+
+
 @pytest.mark.parametrize("folder", ["odd_corpus", "empty_corpus"])
 @pytest.mark.parametrize("query", WITHOUT_SQL)
 def test_every_document_gets_one_row_even_without_labels(spark, request, query, folder):

@@ -74,7 +74,7 @@ def test_damaged_ids_still_decode(spark, model):
     lists = [None, [], [1, word, None, word, 2], [lone_byte], [word, 99_999, -1]]
     encoded = spark.createDataFrame(list(enumerate(lists)), "no INT, token_ids ARRAY<INT>")
     assert [text for _, text in rows(decode_documents(encoded, model), "no", "text")] == [
-        "", "", "word word", "�", "word ⁇  ⁇ ",
+        "", "", "word word", "\ufffd", "word ⁇  ⁇ ",
     ]
 
 

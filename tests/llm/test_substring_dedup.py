@@ -24,7 +24,8 @@ def _brute_force(texts, width):
     windows = [[tuple(own[at : at + width]) for at in range(len(own) - width + 1)] for own in words]
     counts = Counter(window for own in windows for window in own)
     for own, starts in zip(words, windows):
-        gone = {at + i for at, window in enumerate(starts) if counts[window] > 1 for i in range(width)}
+        repeats = [at for at, window in enumerate(starts) if counts[window] > 1]
+        gone = {at + offset for at in repeats for offset in range(width)}
         yield [word for at, word in enumerate(own) if at not in gone]
 
 

@@ -35,7 +35,8 @@ def test_entries_become_intervals_that_do_not_overlap(spark):
         ("a.example", "allow", 12),
         ("b.example//x/", "block", 3, 4),
         ("expired.example", "block", 3, 3),
-        *((None, "block", 1), ("", "block", 1), ("c.example", "ban", 1), ("c.example", "block", None)),
+        *((None, "block", 1), ("", "block", 1)),
+        *(("c.example", "ban", 1), ("c.example", "block", None)),
     )
     assert_same_rows(
         rows(validity_intervals(entries)),
@@ -93,7 +94,8 @@ def test_a_long_history_agrees_with_replaying_the_log(spark):
         day += 10 ** draw.uniform(-6, 3)
         log.append(("hot.example", draw.choice(["block", "allow", "remove"]), day))
     days = [entry[2] + step for entry in log for step in (-1e-7, 0, 0.3)]
-    judged = judge_captures(_captures(spark, [("hot.example", d) for d in days]), _entries(spark, *log))
+    captures = _captures(spark, [("hot.example", day) for day in days])
+    judged = judge_captures(captures, _entries(spark, *log))
 
     def replayed(day):
         actions = ["remove"] + [action for _, action, listed in log if listed <= day]
@@ -103,6 +105,6 @@ def test_a_long_history_agrees_with_replaying_the_log(spark):
 
 
 def test_empty_lists_and_empty_tables(spark):
-    no_expiry = _entries(spark).drop("expires_at")
-    assert rows(judge_captures(_captures(spark, [("a.example", 1)]), no_expiry), "kept") == [(True,)]
-    assert judge_captures(_captures(spark, []), _entries(spark, ("a.example", "block", 1))).isEmpty()
+    captures, entries = _captures(spark, [("a.example", 1)]), _entries(spark, ("a", "block", 1))
+    assert rows(judge_captures(captures, entries.drop("expires_at").limit(0)), "kept") == [(True,)]
+    assert judge_captures(_captures(spark, []), entries).isEmpty()
