@@ -4,8 +4,11 @@ Each stage works on what the one before it kept. Its result is stored in the sha
 back, so a lost executor never costs more than the running stage.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscope.cli import main
 from shelfscope.llm.corpus import read_documents
 from shelfscope.llm.exact_dedup import drop_exact_duplicates
 from shelfscope.llm.language_id import keep_languages, train_language_model
@@ -17,9 +20,9 @@ from shelfscope.llm.queries import (
     SHINGLE_WORDS,
     SOURCE_WEIGHTS,
 )
-from shelfscope.llm.sentence_pieces import encode_documents, load_piece_model
+from shelfscope.llm.sentence_pieces import encode_and_verify, load_piece_model
 from shelfscope.llm.simhash import drop_near_duplicates
-from shelfscope.storage.scratch import materialize
+from shelfscope.storage.scratch import materialize, store
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +49,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def piece_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the text of every row by its token ids; a null text has none."""
-    return encode_documents(docs, load_piece_model()).drop("text")
+    """Replace every text by its token ids, and check that they decode to it; null gives none."""
+    return encode_and_verify(docs, load_piece_model()).drop("text")
 
 
 STAGES = [
@@ -65,3 +68,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"run": run}, write=store))
