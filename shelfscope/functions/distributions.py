@@ -1,4 +1,4 @@
-"""The normal distribution, and the distribution of the Dickey-Fuller statistic."""
+"""The normal distribution, that of the Dickey-Fuller statistic, and a test of shares."""
 
 import math
 from collections.abc import Sequence
@@ -60,6 +60,12 @@ def unit_root_critical_value(level_pct: int, nobs: Column) -> Column:
     return _polynomial(CRITICAL_VALUE_SURFACES[level_pct], 1 / nobs)
 
 
+def log_likelihood_ratio(hits: Column, misses: Column, usual_share: float) -> Column:
+    """How much better their own share explains some hits and misses than the usual share does."""
+    sides, trials = ((hits, usual_share), (misses, 1 - usual_share)), hits + misses
+    return sum(F.coalesce(n * F.log(n / (trials * share)), F.lit(0)) for n, share in sides)
+
+
 def _polynomial(coefficients: Sequence[float], x: Column) -> Column:
     *lower, highest = coefficients
     return reduce(lambda rest, coefficient: rest * x + coefficient, reversed(lower), F.lit(highest))

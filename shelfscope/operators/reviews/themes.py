@@ -10,9 +10,12 @@ A theme that hardly ever occurs but as a review's closing words, like "never aga
 the complaints before it and is left out.
 """
 
+from math import log
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.functions.distributions import log_likelihood_ratio
 from shelfscope.operators.core.components import connected_components
 from shelfscope.operators.core.frames import with_computed
 from shelfscope.operators.core.lookup import Lookup
@@ -89,9 +92,19 @@ def _complaint_phrases(reviews: DataFrame) -> DataFrame:
         .agg(*counts, F.count_if(closes).alias("n_closing"))
         .where(F.col("n_negative") >= MIN_REVIEWS_PER_PHRASE)
         .where(F.col("n_negative") >= least_ratio * F.col("n_other"))
+        .where(_is_beyond_chance(all_negative, all_other))
     )
 
 
+def _is_beyond_chance(all_negative: int, all_other: int) -> Column:
+    """Among more reviews more phrases lean negative by luck, so the evidence asked for grows."""
+    if not all_negative or not all_other:
+        return F.lit(True)
+    usual_share = all_negative / (all_negative + all_other)
+    evidence = log_likelihood_ratio(F.col("n_negative"), F.col("n_other"), usual_share)
+    return evidence > log(all_negative)
+
+
 def _usual_neighbours(negative: DataFrame, phrases: DataFrame) -> DataFrame:
     """Link two overlapping complaint phrases if one of them mostly occurs with the other."""
     overlaps = (
@@ -112,19 +125,20 @@ def _usual_neighbours(negative: DataFrame, phrases: DataFrame) -> DataFrame:
 def _named_themes(reviews: DataFrame, phrases: DataFrame, labels: DataFrame) -> DataFrame:
     """The phrases of all themes but the verdicts, each with its `theme`.
 
-    A phrase is distinctive if it is common and its words rarely occur without it.
+    A phrase is distinctive if it is common and long, and its words rarely occur without it.
     """
     word_counts = reviews.select(F.explode(_word_runs(1)).alias("word")).groupBy("word").count()
     by_word = phrases.withColumn("word", F.explode(F.split("phrase", " ")))
+    distinction = F.length("phrase") * F.col("n_negative") ** 2 / F.max("count")
     members = (
         join_spreading_hot_keys(by_word, word_counts, "word", ["phrase"])
         .groupBy(*phrases.columns)
-        .agg((F.col("n_negative") ** 2 / F.max("count")).alias("distinction"))
+        .agg(distinction.alias("distinction"))
         .join(labels.withColumnRenamed("node", "phrase"), "phrase", "left")
         .withColumn("label", F.coalesce("label", "phrase"))
     )
     members = materialize(members, "theme-phrases")
-    best_first = F.struct(-F.col("distinction"), -F.length("phrase"), "phrase")
+    best_first = F.struct(-F.col("distinction"), "phrase")
     is_verdict = F.sum("n_closing") >= VERDICT_SHARE * F.sum("n_negative")
     themes = (
         members.groupBy("label")

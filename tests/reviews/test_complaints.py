@@ -56,13 +56,13 @@ def test_planted_complaints_come_back_as_themes_and_filler_does_not(spark, make_
 def test_every_theme_and_competitor_comes_back_but_no_verdict(spark, make_inputs):
     faults = [f"{a}{b}gear {b}{a}snapped" for a, b in product("abcdefghi", repeat=2)]
     texts = [f"{fault} on it{ending}" for fault in faults for ending in ("", "!", ". Never again")]
-    reviews = [review(n, text) for n, text in enumerate(texts + ["good on it"] * 300)]
+    reviews = [review(n, text) for n, text in enumerate(texts * 3 + ["good on it"] * 3000)]
     inputs = make_inputs(
         raw_reviews=[*reviews, review(-1, "meh", competitor="Tiny")],
         sentiment_weights=[("good", 0, 0, 1000)],
     )
     assert rows(complaint_topic_discovery(spark, inputs), "competitor", "theme", "n_reviews") == [
-        *(("Acme Store", fault, 3) for fault in faults),
+        *(("Acme Store", fault, 9) for fault in faults),
         ("Tiny", UNASSIGNED, 1),
     ]
 
