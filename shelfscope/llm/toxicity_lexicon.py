@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.functions.distributions import log_likelihood_ratio
 from shelfscope.llm import toxicity_grammar as grammar
 from shelfscope.llm.corpus import valid_text
 from shelfscope.llm.words import Words, lists_of, text_slices
@@ -82,12 +83,13 @@ def learn_insults(sample: DataFrame) -> dict[str, float]:
         for n in _STEM_LENGTHS
     )
     readings = words.withColumn("term", F.explode(F.array("word", *stems))).dropna()
+    evidence = log_likelihood_ratio(F.col("toxic"), F.col("all") - F.col("toxic"), n_toxic / n_all)
     telling = (
         readings.groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
         .withColumn("precision", F.col("toxic") / (F.col("all") + 2))
         .where(F.col("precision") > max(_MIN_PRECISION, n_toxic / n_all))
-        .where(_log_likelihood_ratio(n_toxic / n_all) > log(n_words))
+        .where(evidence > log(n_words))
         .select("term", F.struct("precision", _specificity(), "term").alias("rank"))
     )
     best = (
@@ -114,12 +116,6 @@ def _distinct_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield lists_of(offsets, spellings.take(spelling_no).cast(pa.string()))
 
 
-def _log_likelihood_ratio(toxic_share: float) -> Column:
-    """Of a term's own share of toxic mentions, against the share among all mentions."""
-    sides = (F.col("toxic"), toxic_share), (F.col("all") - F.col("toxic"), 1 - toxic_share)
-    return sum(F.coalesce(n * F.log(n / (F.col("all") * share)), F.lit(0)) for n, share in sides)
-
-
 def _specificity() -> Column:
     is_whole_word = ~F.col("term").endswith(ANY_ENDING)
     return F.struct(is_whole_word.alias("whole"), F.length("term").alias("length")).alias("detail")
