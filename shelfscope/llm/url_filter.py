@@ -8,6 +8,7 @@ which covers what lies below it. `action` is `block`, `allow` or `remove`, and t
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.functions.dates import utc_date
 from shelfscope.llm.corpus import with_value
 from shelfscope.operators.core.frames import unused_name
 from shelfscope.operators.core.skew import join_spreading_hot_keys, row_hash
@@ -45,11 +46,10 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
             "action",
         ).alias("entry"),
     ).where("rule IS NOT NULL AND valid_from IS NOT NULL AND entry.precedence > 0")
-    following = F.lead("valid_from").over(Window.partitionBy("rule").orderBy("valid_from"))
+    changes = usable.groupBy("rule", "valid_from").agg(F.max("entry").alias("entry"))
     return (
-        usable.groupBy("rule", "valid_from")
-        .agg(F.max("entry").alias("entry"))
-        .withColumn("valid_to", F.least(following, "entry.expiry"))
+        _with_next_change(materialize(changes, "list-changes"))
+        .withColumn("valid_to", F.least("next_change", "entry.expiry"))
         .select("rule", "entry.action", "valid_from", "valid_to")
         .where("action != 'remove' AND (valid_to IS NULL OR valid_to > valid_from)")
     )
@@ -95,6 +95,16 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     return rows.withColumns(results).drop(key, lot, match)
 
 
+def _with_next_change(changes: DataFrame) -> DataFrame:
+    """A rule's history is sorted day by day, so that no task gets all of a busy one."""
+    dated = changes.withColumn("day", utc_date("valid_from"))
+    days = dated.groupBy("rule", "day").agg(F.min("valid_from").alias("opening"))
+    next_day = F.lead("opening").over(Window.partitionBy("rule").orderBy("day"))
+    same_day = F.lead("valid_from").over(Window.partitionBy("rule", "day").orderBy("valid_from"))
+    joined = dated.join(days.withColumn("next_day", next_day), ["rule", "day"])
+    return joined.withColumn("next_change", F.coalesce(same_day, "next_day"))
+
+
 def _scaled(intervals: DataFrame) -> DataFrame:
     """Give each interval the finest time scale on which it touches at most two cells."""
     start = F.unix_micros("valid_from")
