@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfscope.operators.core.frames import unused_name
 from shelfscope.sources.tables import table_path
 from shelfscope.storage.files import require_path, total_size
+from shelfscope.storage.scratch import materialize
 
 # In the JVM, \s is exactly ASCII white space.
 WORD = r"\S+"
@@ -64,6 +65,11 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
+def as_fraction(hashed: Column) -> Column:
+    """A 64-bit hash as a number from 0 to 1."""
+    return hashed / 2.0**64 + 0.5
+
+
 def with_value(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Like `withColumn`, but the value is computed once per row however it is used later.
 
@@ -92,15 +98,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
 
     Null ids and null labels are ignored. An id with several labels counts as true if any is.
     """
-    order = F.xxhash64("doc_id"), "doc_id"
-    chosen = (
+    usable = (
         labels.select("doc_id", F.col(label).cast("boolean").alias("label"))
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(*order)
-        .limit(max_rows)
+        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
+    usable = materialize(usable, "labels")
+    # Thinned first, or every task would send `max_rows` of its rows to the one that picks.
+    turn = as_fraction(F.xxhash64("doc_id")) * usable.count()
+    chosen = usable.where(turn < 2 * max_rows).orderBy(turn, "doc_id").limit(max_rows)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     return texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))

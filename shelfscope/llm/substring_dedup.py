@@ -8,7 +8,8 @@ Each text is cut into blocks of half the shortest passage, so every passage hold
    extensions are counted, not paired, so a passage in a million texts costs a million steps.
 3. The extensions that occur twice or more are merged into maximal repeats.
 
-Anchors are short hashes, as a false hit only adds work. Extensions are compared by 128 bits.
+Anchors are short hashes, as a false hit only adds work. Extensions are compared by a 64-bit hash of
+each half.
 """
 
 from functools import partial

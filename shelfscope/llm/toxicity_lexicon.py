@@ -82,7 +82,8 @@ def learn_insults(sample: DataFrame) -> dict[str, float]:
         F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit(ANY_ENDING)))
         for n in _STEM_LENGTHS
     )
-    readings = words.withColumn("term", F.explode(F.array("word", *stems))).dropna()
+    terms = F.explode(F.array("word", *stems))
+    readings = words.withColumn("term", terms).where(F.length("term") > 0)
     evidence = log_likelihood_ratio(F.col("toxic"), F.col("all") - F.col("toxic"), n_toxic / n_all)
     telling = (
         readings.groupBy("term")
