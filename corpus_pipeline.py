@@ -2,6 +2,10 @@
 
 Each stage works on what the one before it kept. Its result is stored in the shared folder and read
 back, so a lost executor never costs more than the running stage.
+
+Every stage reads whole texts, passes an empty table on, and carries extra columns along, except
+that the last replaces any that are named like its results. Ids may be null, and lose every tie.
+Repeated rows are reduced to one by either deduplication, and are separate documents elsewhere.
 """
 
 import sys
@@ -63,7 +67,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of an input folder. Extra columns are carried along."""
+    """Apply all stages to the `documents` of an input folder."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
