@@ -10,9 +10,8 @@ apart. One path passes that test throughout, and it is the encoding that the mod
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
 from heapq import merge
 from itertools import pairwise
 from math import inf
@@ -30,12 +29,22 @@ from sentencepiece import sentencepiece_model_pb2
 
 from shelfscope.errors import MissingInputError
 from shelfscope.llm.corpus import valid_text, whole_text, with_value
-from shelfscope.llm.words import from_buffers, lists_of, offsets_of, text_slices, to_buffers
+from shelfscope.llm.words import (
+    from_buffers,
+    lists_of,
+    offsets_of,
+    slice_bounds,
+    text_slices,
+    to_buffers,
+)
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # How model files write a space, and what the format takes off the lowest score for an unknown.
 _SPACE_MARK, _UNKNOWN_PENALTY = "▁", 10.0
-_CACHED_WORDS, _CACHED_WORD_LENGTH, _CACHED_PAIRS = 1 << 18, 40, 1 << 18
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
+# A task forgets what it has worked out once that covers this much text, or about 70 MB.
+_REMEMBERED_CHARACTERS = 4_000_000
+_IDS_PER_SLICE = 1 << 19
 
 
 @dataclass
@@ -117,12 +126,8 @@ def decode_documents(encoded: DataFrame, model: PieceModel, into: str = "text")
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spellings = pa.array(model.spellings, pa.large_binary())
         for lists in batches:
-            ids = lists.flatten()
-            is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spellings)))
-            pieces = spellings.take(pc.if_else(is_known, ids, np.int32(model.unknown_id)))
-            data, offsets = to_buffers(pieces)
-            rows = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-            yield from_buffers(data, offsets[rows]).cast(pa.binary())
+            for start, end in slice_bounds(_list_offsets(lists), _IDS_PER_SLICE):
+                yield _spelled(lists[start:end], spellings, model.unknown_id)
 
     text = F.make_valid_utf8(spell(F.col("token_ids")).cast("string"))
     return encoded.withColumn(into, F.regexp_replace(text, f"^{model.prefix}", ""))
@@ -134,38 +139,67 @@ def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
     return decoded.withColumn("round_trip", F.col("round_trip") == whole_text())
 
 
+def _spelled(lists: pa.ListArray, spellings: pa.Array, unknown_id: int) -> pa.Array:
+    ids = lists.flatten()
+    is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spellings)))
+    data, offsets = to_buffers(spellings.take(pc.if_else(is_known, ids, np.int32(unknown_id))))
+    return from_buffers(data, offsets[_list_offsets(lists)]).cast(pa.binary())
+
+
+def _list_offsets(lists: pa.ListArray) -> np.ndarray:
+    return offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+
+
 class _Encoder:
-    """One task's automaton, with bounded memories of the words and piece pairs that it has met."""
+    """One task's automaton, with bounded memories of the stretches and piece pairs it has met."""
 
     def __init__(self, model: PieceModel):
         self.model = model
         self.automaton = ahocorasick.Automaton()
+        # For two neighbouring bytes, whether a piece or a character can hold both.
+        self.is_spanned = np.zeros((256, 256), bool)
         for piece, score in model.scores.items():
-            self.automaton.add_word(piece, (piece, len(piece), -1.0 if model.is_bpe else score))
+            self.automaton.add_word(piece, (piece, len(piece), -1.0 if model.is_bpe else score, {}))
+            for neighbours in pairwise(piece.encode()):
+                self.is_spanned[neighbours] = True
+        self.is_spanned[:, _CONTINUATION_BYTES] = True
         self.automaton.make_automaton()
         self.unknown_score = min(model.scores.values()) - _UNKNOWN_PENALTY
-        self.splits_words = not any(" " in piece.lstrip(" ") for piece in model.scores)
         self.normalizer = model.normalizing_model and sentencepiece.SentencePieceProcessor(
             model_proto=model.normalizing_model
         )
-        self.cached_ids = lru_cache(_CACHED_WORDS)(self.ids_of)
-        self.may_follow = lru_cache(_CACHED_PAIRS)(self.stay_apart)
+        self.known_ids: dict[str, bytes] = {}
+        self.n_remembered = 0
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """Unless pieces span words, each distinct word is encoded once, with its leading spaces."""
+        """Every path has a border where no piece spans, so equal stretches are encoded once."""
         data, text_offsets = to_buffers(self.normalized(texts))
         is_cut = np.zeros(len(data) + 1, bool)
-        if self.splits_words:
-            is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
+        is_cut[1:-1] = ~self.is_spanned[data[:-1], data[1:]]
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = from_buffers(data, cuts).dictionary_encode()
-        encodings = [
-            self.cached_ids(word) if len(word) <= _CACHED_WORD_LENGTH else self.ids_of(word)
-            for word in words.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        ids, offsets = to_buffers(pa.array(encodings, pa.large_binary()).take(words.indices))
-        return lists_of(offsets[cuts.searchsorted(text_offsets)] // 4, ids.view(np.int32))
+        stretches = from_buffers(data, cuts).dictionary_encode()
+        encodings = self.encodings(stretches.dictionary.to_numpy(zero_copy_only=False))
+        ids, offsets = to_buffers(pa.array(encodings, pa.large_binary()).take(stretches.indices))
+        ids, offsets = ids.view(np.int32), offsets[cuts.searchsorted(text_offsets)] // 4
+
+        # A run of unknown characters is one token.
+        unknown = np.flatnonzero(ids == self.model.unknown_id)
+        extra = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)
+        return lists_of(offsets - extra.searchsorted(offsets), np.delete(ids, extra))
+
+    def encodings(self, stretches: Sequence[str]) -> list[bytes]:
+        """`ids_of` each stretch, from memory where possible."""
+        if self.n_remembered > _REMEMBERED_CHARACTERS:
+            self.known_ids, self.n_remembered = {}, 0
+            for *_, may_follow in self.automaton.values():
+                may_follow.clear()
+        found = list(map(self.known_ids.get, stretches))
+        for no, stretch in enumerate(stretches):
+            if found[no] is None:
+                found[no] = self.known_ids[stretch] = self.ids_of(stretch)
+                self.n_remembered += len(stretch)
+        return found
 
     def normalized(self, texts: pa.Array) -> pa.Array:
         """The texts as the model expects them."""
@@ -183,22 +217,29 @@ class _Encoder:
                 ids.append(model.ids[piece])
             elif model.byte_ids:
                 ids.extend(model.byte_ids[byte] for byte in piece.encode())
-            elif not ids or ids[-1] != model.unknown_id:
+            else:
                 ids.append(model.unknown_id)
         return ids.tobytes()
 
     def best_path(self, text: str) -> list[str]:
         """The pieces of a text, and single characters where the model has none."""
-        matches, known = self.automaton.iter(text), self.model.scores
+        matches, known, is_bpe = self.automaton.iter(text), self.model.scores, self.model.is_bpe
         if not known.keys() >= set(text):
-            gaps = [(at, (c, 1, self.unknown_score)) for at, c in enumerate(text) if c not in known]
-            matches = merge(matches, gaps, key=itemgetter(0))
+            gaps = ((at, c) for at, c in enumerate(text) if c not in known)
+            fillers = ((at, (c, 1, self.unknown_score, {})) for at, c in gaps)
+            matches = merge(matches, fillers, key=itemgetter(0))
         best, last = [0.0] + [-inf] * len(text), [""] * (len(text) + 1)
-        is_free, may_follow = not self.model.is_bpe, self.may_follow
-        for end, (piece, length, score) in matches:
-            start = end + 1 - length
-            if best[start] + score > best[end + 1] and (is_free or may_follow(last[start], piece)):
-                best[end + 1], last[end + 1] = best[start] + score, piece
+        for end, (piece, length, score, may_follow) in matches:
+            end += 1
+            score += best[end - length]
+            if score <= best[end]:
+                continue
+            before = last[end - length]
+            if is_bpe and before not in may_follow:
+                may_follow[before] = self.stay_apart(before, piece)
+                self.n_remembered += length
+            if not is_bpe or may_follow[before]:
+                best[end], last[end] = score, piece
         path, end = [], len(text)
         while end:
             path.append(last[end])
@@ -208,10 +249,13 @@ class _Encoder:
     def stay_apart(self, left: str, right: str) -> bool:
         """Whether merging by rank, from single characters, ends in just these two pieces."""
         parts, rank_of = list(left + right), self.model.scores.get
-        while len(parts) > 1:
-            ranks = [rank_of(a + b, -inf) for a, b in pairwise(parts)]
-            at = ranks.index(max(ranks))
-            if ranks[at] == -inf:
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        ranks = [rank_of(a + b, -inf) for a, b in pairwise(parts)]
+        while ranks and (first := max(ranks)) > -inf:
+            at = ranks.index(first)
+            parts[at] += parts.pop(at + 1)
+            del ranks[at]
+            if at > 0:
+                ranks[at - 1] = rank_of(parts[at - 1] + parts[at], -inf)
+            if at < len(ranks):
+                ranks[at] = rank_of(parts[at] + parts[at + 1], -inf)
         return parts == ([left, right] if left else [right])
