@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.prices import SEGMENTS
-from shelfscope.operators.core.frames import rows_of, total_of, union_all
+from shelfscope.operators.core.frames import constant_frame, rows_of, total_of, union_all
 from shelfscope.operators.core.quantiles import overall_quantiles
 from shelfscope.operators.core.ranking import (
     numbered,
@@ -15,12 +15,14 @@ from shelfscope.operators.core.ranking import (
     top_per_group,
     with_rank_by_count,
 )
+from shelfscope.session import run_together
 from shelfscope.storage.scratch import materialize
 
 UNKNOWN_BRAND = "Unknown"
 CHART_SIZE = 12
 SUMMARY_BRANDS = 15
 LEADERS = 5
+_FIGURE_SCHEMA = "section STRING, label STRING, place INT, value DOUBLE"
 _WORD = r"[\p{L}\p{Nd}_]+"
 
 
@@ -215,27 +217,29 @@ def breakdowns(dataset: DataFrame) -> DataFrame:
 
 def market_summary(groups: DataFrame, prices: DataFrame) -> DataFrame:
     """The market report in one table, from `condensed` rows: key figures, then the `breakdowns`."""
-    lowest, median, highest = overall_quantiles(
-        prices, "price_kzt", [0, 0.5, 1], listings_per_row(prices)
+    spark = groups.sparkSession
+    counts = groups.agg(
+        count_listings(groups).alias("listings"),
+        F.count_distinct(brand_label()).alias("brands"),
+        F.count_distinct("category").alias("categories"),
+        count_listings(groups, F.col("price_outlier_iqr")).alias("outliers"),
     )
-    figures = {
-        "listings": count_listings(groups),
-        "brands": F.count_distinct(brand_label()),
-        "categories": F.count_distinct("category"),
-        "outliers": count_listings(groups, F.col("price_outlier_iqr")),
-        "min_price": F.lit(lowest),
-        "max_price": F.lit(highest),
-        "median_price": F.lit(median),
-    }
-    totals = groups.agg(*(figure.cast("double").alias(label) for label, figure in figures.items()))
+    totals, quantiles, counted = run_together(
+        spark,
+        counts.first,
+        lambda: overall_quantiles(prices, "price_kzt", [0, 1, 0.5], listings_per_row(prices)),
+        lambda: materialize(breakdowns(groups), "breakdowns"),
+    )
+    figures = totals.asDict() | dict(zip(("min_price", "max_price", "median_price"), quantiles))
     records = [
-        {"section": "summary", "label": label, "place": place, "value": totals[label]}
-        for place, label in enumerate(figures, start=1)
+        {"section": "summary", "label": label, "place": place, "value": value}
+        for place, (label, value) in enumerate(figures.items(), start=1)
     ]
+    summary = constant_frame(spark, records, _FIGURE_SCHEMA)
     value = F.col("n_listings").cast("double")
-    share = F.try_divide(100 * value, count_by(groups).scalar())
-    counted = breakdowns(groups).withColumns({"value": value, "share_pct": share})
-    return union_all([totals.select(rows_of(records)), counted.drop("n_listings")])
+    share = F.try_divide(100 * value, F.lit(totals.listings))
+    counted = counted.withColumns({"value": value, "share_pct": share})
+    return union_all([summary, counted.drop("n_listings")])
 
 
 def _by_size(name: str) -> Sequence[Column]:

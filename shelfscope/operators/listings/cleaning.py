@@ -83,13 +83,11 @@ def first_listings(combined: DataFrame, columns: Sequence[str] = LISTING_COLUMNS
     # An aggregation, not a window: each task cuts the copies of a promoted link down to one
     # before the shuffle. It sorts by key, and URLs all begin alike, so their hash goes first.
     first = F.expr(f"min_by(struct({', '.join(columns)}), struct({', '.join(LISTING_ORDER)}))")
-    filled = {name: or_default(name, _FILLERS[name]) for name in _FILLERS if name in columns}
-    return (
+    return _filled(
         _keyed(combined)
         .groupBy(F.xxhash64("duplicate_key"), "duplicate_key")
         .agg(first.alias("first"), F.count("*").alias("copies"))
         .select("duplicate_key", "copies", "first.*")
-        .withColumns(filled)
     )
 
 
@@ -98,21 +96,36 @@ def unique_listings(combined: DataFrame, columns: Sequence[str] = LISTING_COLUMN
     return first_listings(combined, columns).drop("duplicate_key", "copies")
 
 
-def removed_duplicates(combined: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The valid listings that are not among `first_listings`, each with the one kept instead."""
+def labelled_listings(combined: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Every valid listing with its `status`, `kept` or `duplicate`, from one join.
+
+    `firsts` needs no more of `first_listings` than their ids.
+    """
     kept = firsts.where("copies > 1").selectExpr(
         "duplicate_key", "copies", *(f"{name} AS kept_{name}" for name in LISTING_ID)
     )
     paired = join_spreading_hot_keys(
-        _keyed(combined), kept, "duplicate_key", spread_by=LISTING_ORDER, key_count="copies"
+        _keyed(combined), kept, "duplicate_key", LISTING_ORDER, "left", key_count="copies"
     )
-    return (
-        paired.where(" OR ".join(f"{name} != kept_{name}" for name in LISTING_ID))
-        .withColumn("matched_on", F.substring_index("duplicate_key", "|", 1))
-        .select(*LISTING_COLUMNS, "matched_on", *kept.columns[2:])
+    is_duplicate = F.expr(" OR ".join(f"{name} != kept_{name}" for name in LISTING_ID))
+    return paired.select(
+        *LISTING_COLUMNS,
+        F.substring_index("duplicate_key", "|", 1).alias("matched_on"),
+        *kept.columns[2:],
+        F.when(is_duplicate, "duplicate").otherwise("kept").alias("status"),
     )
 
 
+def kept_among(labelled: DataFrame) -> DataFrame:
+    """The kept ones among `labelled_listings`, as `unique_listings` would give them."""
+    return _filled(labelled.where("status = 'kept'").select(*LISTING_COLUMNS))
+
+
+def removed_duplicates(combined: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The valid listings that are not among `first_listings`, each with the one kept instead."""
+    return labelled_listings(combined, firsts).where("status = 'duplicate'").drop("status")
+
+
 def find_fences(listings: DataFrame) -> Fences:
     """Compute the exact quartiles of `price_kzt`; `listings` should be stored."""
     return Fences(*overall_quantiles(listings, "price_kzt", [0.25, 0.75]))
@@ -139,5 +152,10 @@ def outliers_for_review(listings: DataFrame, fences: Fences) -> DataFrame:
     )
 
 
+def _filled(listings: DataFrame) -> DataFrame:
+    present = (name for name in _FILLERS if name in listings.columns)
+    return listings.withColumns({name: or_default(name, _FILLERS[name]) for name in present})
+
+
 def _keyed(combined: DataFrame) -> DataFrame:
     return combined.where(is_valid()).withColumn("duplicate_key", duplicate_key())

@@ -13,6 +13,7 @@ from shelfscope.operators.listings import audit, cleaning
 from shelfscope.operators.listings.assortment import breakdowns
 from shelfscope.session import run_together
 from shelfscope.sources.fx import Rates
+from shelfscope.sources.listing import LISTING_ID
 from shelfscope.storage.csv_folders import store_csv, write_csv
 from shelfscope.storage.files import join_path
 from shelfscope.storage.scratch import materialize, store
@@ -20,6 +21,8 @@ from shelfscope.storage.scratch import materialize, store
 logger = logging.getLogger(__name__)
 
 DATASET_FOLDER = "dataset"
+# All that the fences and the log need of a listing. Whole listings are shuffled only once, later.
+_COUNTED_COLUMNS = (*LISTING_ID, "brand", "category", "price_kzt")
 
 
 @dataclass(frozen=True)
@@ -42,7 +45,7 @@ class Build:
         rates: Rates,
         quick: bool,
     ) -> Self:
-        """Parse the `combined` sources and remove their duplicates, each once.
+        """Parse the `combined` sources and find the first listing of each duplicate key.
 
         `source_counts` says what the log calls each source's number of listings. Too few listings
         give a warning, unless this is a `quick` build of a sample.
@@ -50,10 +53,9 @@ class Build:
         started_at, counts = datetime.now(UTC), Observation()
         observed = combined.observe(counts, *audit.intake_counts(source_counts))
         stored, combined_at = materialize(observed, "combined"), datetime.now(UTC)
-        columns = stored.drop("source_rank").columns
         firsts, feed_rows = run_together(
             feed.sparkSession,
-            lambda: materialize(cleaning.first_listings(stored, columns), "listings"),
+            lambda: materialize(cleaning.first_listings(stored, _COUNTED_COLUMNS), "listings"),
             feed.count,
         )
         intake = {"feed_rows": feed_rows} | counts.get
@@ -70,24 +72,20 @@ class Build:
         """The fences of this build's own prices."""
         return cleaning.find_fences(self.firsts)
 
-    @cached_property
-    def dataset(self) -> DataFrame:
-        """The clean listings with their outlier flags and segments."""
-        return cleaning.flag_and_segment(self.firsts.drop("duplicate_key", "copies"), self.fences)
-
     def publish(self, folder: str) -> tuple[DataFrame, DataFrame]:
         """Write the dataset and its by-products, and return the dataset and the log's figures."""
-        figures, *_ = run_together(
+        dataset, figures, _ = run_together(
             self.firsts.sparkSession,
-            lambda: self._write_flagged(folder),
-            lambda: self._write_duplicates(folder),
+            lambda: self._write_listings(folder),
+            lambda: self.log_figures(folder),
             lambda: self.log_breakdowns(folder),
         )
-        return self.dataset, figures
+        return dataset, figures
 
     def log_figures(self, folder: str) -> DataFrame:
         """Write the log's rates, stage counts, fences, snapshot and times, and return them."""
-        figures = audit.build_figures(self.dataset, self.rates, self.intake, self.fences)
+        flagged = cleaning.flag_and_segment(self.firsts, self.fences)
+        figures = audit.build_figures(flagged, self.rates, self.intake, self.fences)
         figures = audit.with_run(figures, self.rates, self.started_at, self.combined_at)
         return store_csv(figures, join_path(folder, "cleaning_log", "figures"))
 
@@ -96,16 +94,14 @@ class Build:
         counts = breakdowns(cleaning.with_segment(self.firsts))
         write_csv(counts, join_path(folder, "cleaning_log", "breakdowns"))
 
-    def _write_flagged(self, folder: str) -> DataFrame:
-        outliers = cleaning.outliers_for_review(self.dataset, self.fences)
-        *_, figures = run_together(
-            self.firsts.sparkSession,
-            lambda: write_csv(self.dataset, join_path(folder, DATASET_FOLDER)),
+    def _write_listings(self, folder: str) -> DataFrame:
+        labelled = cleaning.labelled_listings(self.combined, self.firsts)
+        kept = cleaning.kept_among(store(labelled, join_path(folder, "listings"), ["status"]))
+        dataset = cleaning.flag_and_segment(kept, self.fences)
+        outliers = cleaning.outliers_for_review(kept, self.fences)
+        run_together(
+            kept.sparkSession,
+            lambda: write_csv(dataset, join_path(folder, DATASET_FOLDER)),
             lambda: write_csv(outliers, join_path(folder, "outliers")),
-            lambda: self.log_figures(folder),
         )
-        return figures
-
-    def _write_duplicates(self, folder: str) -> None:
-        duplicates = cleaning.removed_duplicates(self.combined, self.firsts)
-        store(duplicates, join_path(folder, "duplicates"))
+        return dataset

@@ -40,8 +40,9 @@ def listing_dataset_build(
 ) -> DataFrame:
     """Build the branded price dataset from the marketplace feed and two catalog APIs.
 
-    Writes `dataset`, `outliers` and `cleaning_log` as CSV, and the removed `duplicates` and the
-    `failed_calls` as Parquet. With `quick`, only the development sample is built.
+    Writes `dataset`, `outliers` and `cleaning_log` as CSV. The removed duplicates go to
+    `listings/status=duplicate`, beside the kept listings, and these and the `failed_calls` are
+    Parquet. With `quick`, only the development sample is built.
     """
     inputs = DatasetInputs.read(spark, input_dir, quick)
     return _published(inputs, output_folder(spark, output_dir), quick)[0]

@@ -1,6 +1,7 @@
 """Intermediate results in the cluster's shared folder, where losing an executor loses nothing."""
 
 import tempfile
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,9 +53,9 @@ class Interim:
         self._folder.remove()
 
 
-def store(frame: DataFrame, path: str) -> DataFrame:
+def store(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a frame as Parquet in place of an earlier result, and return a scan of it."""
-    replacing_writer(frame, path).format("parquet").save()
+    replacing_writer(frame, path, partition_by).format("parquet").save()
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

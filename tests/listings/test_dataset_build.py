@@ -32,7 +32,7 @@ def test_a_build_writes_everything_and_replaces_the_last_run(
     written = csv_records(output_dir, "dataset")
     assert sorted(int(row["origin_id"]) for row in written) == list(range(1, 10))
     assert [row["side"] for row in csv_records(output_dir, "outliers")] == ["high"]
-    duplicates = spark.read.parquet(f"{output_dir}/duplicates")
+    duplicates = spark.read.parquet(f"{output_dir}/listings/status=duplicate")
     assert rows(duplicates, "origin_id", "kept_origin_id") == [(11, 1)]
     failures = spark.read.parquet(f"{output_dir}/failed_calls")
     assert rows(failures, "call_id", "reason", "body") == [(7, "invalid_json", "<html>")]
