@@ -13,9 +13,8 @@ from shelfscope.errors import MissingInputError, OccupiedOutputError
 
 # The names of the data files and markers that Spark writes, with their checksums, and of the
 # folders that an unfinished write leaves.
-_UUID = "[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
-_SPARK_FILE = re.compile(rf"\.?(part-[0-9]+-{_UUID}[-._a-z0-9]*|_SUCCESS(\.crc)?)")
-_SPARK_FOLDER = re.compile(rf"_temporary|\.spark-staging-{_UUID}")
+_SPARK_FILE = re.compile(r"\.?(part-[0-9]{5,}[-._a-z0-9]*|_SUCCESS(\.crc)?)")
+_SPARK_FOLDER = re.compile(r"_temporary|\.spark-staging-[-0-9a-f]{36}")
 
 
 def join_path(folder: str, *names: str) -> str:
