@@ -42,6 +42,7 @@ _HASH_BITS = 17
 _LONGEST_NGRAM, _LONGEST_AFFIX = 3, 4
 _MIN_LEXICON_COUNT = 3
 _MEAN_RUN_WORDS = 40
+_MIN_PURITY = 0.7
 _STEPS, _EXCERPTS_PER_STEP, _LEARNING_RATE, _TRANSITION_RATE = 100, 40, 0.1, 0.5
 
 
@@ -87,22 +88,20 @@ def train_language_model(
     The fit collects one stretch of `excerpt` characters from each of at most
     `max_rows` documents, shared evenly among at most `MAX_LANGUAGES` languages. Documents and
     stretches are chosen by hash, so reruns agree.
+
+    Documents quote other languages, so some stretches carry a wrong label. A first fit finds them,
+    and a second one learns without them.
     """
     rows = _excerpts(docs, max_rows, excerpt)
     languages = sorted({lang for lang, _ in rows})
     label = np.array([languages.index(lang) for lang, _ in rows], np.int64)
-    words = Words(pa.array([text for _, text in rows], pa.string()))
-    spellings, spelling_of = words.spellings()
-    lexicons = []
-    for no in range(len(languages)):
-        uses = np.bincount(spelling_of[label[words.text_no] == no], minlength=len(spellings))
-        lexicons.append(spellings.filter((uses >= _MIN_LEXICON_COUNT) & _has_letter(spellings)))
-    size = len(languages)
-    weights = np.zeros((size, (1 << _HASH_BITS) + size), np.float32)
-    model = LanguageModel(languages, lexicons, weights, np.zeros((size, size)))
-    if size > 1:
-        _fit(model, spellings, np.split(spelling_of, words.first[1:-1]), label)
-    return model
+    texts = pa.array([text for _, text in rows], pa.string())
+    draft = _trained(languages, texts, label)
+    found = _labelled(Words(texts), draft)
+    is_pure = np.equal(found.field("lang_pred").to_pylist(), [lang for lang, _ in rows])
+    is_pure &= found.field("score").to_numpy() >= _MIN_PURITY
+    is_pure |= ~np.isin(label, label[is_pure])
+    return _trained(languages, texts.filter(is_pure), label[is_pure])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -191,13 +190,31 @@ def _excerpts(docs: DataFrame, max_rows: int, size: int) -> list[tuple[str, str]
     return [row[1:] for row in usable.orderBy(*usable.columns).limit(max_rows).collect()]
 
 
+def _trained(languages: list[str], texts: pa.Array, label: np.ndarray) -> LanguageModel:
+    words, size = Words(texts), len(languages)
+    spellings, spelling_of = words.spellings()
+    lexicons = []
+    for no in range(size):
+        uses = np.bincount(spelling_of[label[words.text_no] == no], minlength=len(spellings))
+        lexicons.append(spellings.filter((uses >= _MIN_LEXICON_COUNT) & _has_letter(spellings)))
+    weights = np.zeros((size, (1 << _HASH_BITS) + size), np.float32)
+    model = LanguageModel(languages, lexicons, weights, np.zeros((size, size)))
+    if size > 1:
+        _fit(model, spellings, np.split(spelling_of, words.first[1:-1]), label)
+    return model
+
+
 def _fit(
     model: LanguageModel, spellings: pa.Array, excerpts: list[np.ndarray], label: np.ndarray
 ) -> None:
-    """Raise the conditional likelihood of spliced sequences by AdaGrad."""
+    """Raise the conditional likelihood of spliced sequences by AdaGrad.
+
+    Single steps swing widely on wrong labels, so the weights end as their mean over the later half.
+    """
     random, one_hot = np.random.default_rng(0), np.eye(len(model.languages))
     weight_scale, transition_scale = np.ones_like(model.weights), np.ones_like(model.transitions)
-    for _ in range(_STEPS):
+    mean = np.zeros_like(model.weights)
+    for step in range(_STEPS):
         picked = random.integers(len(excerpts), size=_EXCERPTS_PER_STEP)
         runs = [_random_run(excerpts[no], random) for no in picked]
         truth = one_hot[:, np.repeat(label[picked], [len(run) for run in runs])]
@@ -213,6 +230,9 @@ def _fit(
         gradient = truth[:, :-1] @ truth[:, 1:].T - expected
         transition_scale += gradient**2
         model.transitions += _TRANSITION_RATE * gradient / np.sqrt(transition_scale)
+        if step >= _STEPS // 2:
+            mean += model.weights * (2 / _STEPS)
+    model.weights = mean
 
 
 def _random_run(words: np.ndarray, random: np.random.Generator) -> np.ndarray:

@@ -84,6 +84,13 @@ def test_the_filter_drops_unwanted_and_muddled_documents(spark, model):
     assert_own_columns_survive(keep_languages(docs, model))
 
 
+def test_wrongly_labelled_documents_do_not_blur_the_model(spark, labelled):
+    wrong = [(no, prose(100 + no, 60, "ka"), "vö") for no in range(6)] + [(0, "kato " * 99, "жи")]
+    model = train_language_model(labelled.union(corpus(spark, wrong)))
+    found = identify_languages(corpus(spark, [prose(seed, 8) for seed in range(200, 220)]), model)
+    assert found.where("lang_pred != 'ka' OR score < 0.95").isEmpty()
+
+
 def test_training_does_not_depend_on_partitions(labelled, model):
     again = train_language_model(labelled.repartition(5))
     assert again.languages == sorted(SYLLABLES)
