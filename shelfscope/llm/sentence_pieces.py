@@ -28,11 +28,12 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from shelfscope.errors import MissingInputError
-from shelfscope.llm.corpus import valid_text, whole_text, with_value
+from shelfscope.llm.corpus import valid_text, with_fields, with_value
 from shelfscope.llm.words import (
     from_buffers,
     lists_of,
     offsets_of,
+    records_of,
     slice_bounds,
     text_slices,
     to_buffers,
@@ -123,27 +124,48 @@ def decode_documents(encoded: DataFrame, model: PieceModel, into: str = "text")
     """
 
     @F.arrow_udf("binary")
-    def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spellings = pa.array(model.spellings, pa.large_binary())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = _Decoder(model)
         for lists in batches:
             for start, end in slice_bounds(_list_offsets(lists), _IDS_PER_SLICE):
-                yield _spelled(lists[start:end], spellings, model.unknown_id)
+                yield decoder.decode(lists[start:end])
 
-    text = F.make_valid_utf8(spell(F.col("token_ids")).cast("string"))
-    return encoded.withColumn(into, F.regexp_replace(text, f"^{model.prefix}", ""))
+    return encoded.withColumn(into, F.make_valid_utf8(decode(F.col("token_ids")).cast("string")))
 
 
 def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Like `encode_documents`, with `round_trip`: whether the ids decode to exactly the text."""
-    decoded = decode_documents(encode_documents(docs, model), model, into="round_trip")
-    return decoded.withColumn("round_trip", F.col("round_trip") == whole_text())
+    """Like `encode_documents`, with `round_trip`: whether the ids decode to exactly the text.
 
+    Both directions run in one Python worker, which takes half the memory of chaining them.
+    """
+
+    @F.arrow_udf("STRUCT<token_ids: ARRAY<INT>, n_tokens: BIGINT, round_trip: BOOLEAN>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = _Encoder(model), _Decoder(model)
+        for texts in text_slices(batches):
+            ids = encoder.encode(texts)
+            is_same = pc.equal(decoder.decode(ids), texts.cast(pa.binary()))
+            n_tokens = ids.value_lengths().cast(pa.int64())
+            yield records_of(token_ids=ids, n_tokens=n_tokens, round_trip=is_same)
+
+    return with_fields(docs, encode(valid_text()), ["token_ids", "n_tokens", "round_trip"])
 
-def _spelled(lists: pa.ListArray, spellings: pa.Array, unknown_id: int) -> pa.Array:
-    ids = lists.flatten()
-    is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spellings)))
-    data, offsets = to_buffers(spellings.take(pc.if_else(is_known, ids, np.int32(unknown_id))))
-    return from_buffers(data, offsets[_list_offsets(lists)]).cast(pa.binary())
+
+class _Decoder:
+    """One task's table of what each id spells."""
+
+    def __init__(self, model: PieceModel):
+        self.spellings = pa.array(model.spellings, pa.large_binary())
+        self.unknown_id, self.prefix = np.int32(model.unknown_id), model.prefix
+
+    def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of each list of ids, without the space that encoding put in front."""
+        ids = lists.flatten()
+        is_known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.spellings)))
+        data, offsets = to_buffers(self.spellings.take(pc.if_else(is_known, ids, self.unknown_id)))
+        spelled = from_buffers(data, offsets[_list_offsets(lists)]).cast(pa.binary())
+        unprefixed = pc.binary_replace_slice(spelled, 0, len(self.prefix), "")
+        return pc.if_else(pc.starts_with(spelled, self.prefix), unprefixed, spelled)
 
 
 def _list_offsets(lists: pa.ListArray) -> np.ndarray:

@@ -13,6 +13,7 @@ from shelfscope.llm.corpus import read_documents
 from shelfscope.llm.sentence_pieces import (
     DEFAULT_MODEL,
     decode_documents,
+    encode_and_verify,
     encode_documents,
     load_piece_model,
 )
@@ -34,7 +35,10 @@ def model():
 def _assert_like_the_library(docs, path):
     library, model = sentencepiece.SentencePieceProcessor(str(path)), load_piece_model(path)
     both = decode_documents(encode_documents(docs, model), model, into="decoded")
-    for text, ids, n_tokens, decoded in rows(both, "text", "token_ids", "n_tokens", "decoded"):
+    found = rows(both, "text", "token_ids", "n_tokens", "decoded")
+    verified = rows(encode_and_verify(docs, model), "text", "token_ids", "n_tokens", "round_trip")
+    assert verified == [(*row[:3], row[3] == (row[0] or "")) for row in found]
+    for text, ids, n_tokens, decoded in found:
         assert ids == library.encode(text or "")
         assert (n_tokens, decoded) == (len(ids), library.decode(ids))
 
