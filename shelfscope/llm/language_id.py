@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.corpus import valid_text, with_fields, with_value
+from shelfscope.llm.corpus import as_fraction, valid_text, with_fields, with_value
 from shelfscope.llm.crf import forward_backward
 from shelfscope.llm.words import (
     SLICE_BYTES,
@@ -172,22 +172,21 @@ def _has_letter(spellings: pa.Array) -> np.ndarray:
 
 
 def _excerpts(docs: DataFrame, max_rows: int, size: int) -> list[tuple[str, str]]:
+    """Languages take turns. Texts whose turn cannot come are dropped before anything is moved."""
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", valid_text().alias("text"))
-    n_docs = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
-    if len(n_docs) > MAX_LANGUAGES:
+    lot = F.xxhash64("text")
+    n_texts = labelled.groupBy("lang").agg(F.approx_count_distinct(lot)).take(MAX_LANGUAGES + 1)
+    if len(n_texts) > MAX_LANGUAGES:
         raise ValueError(f"the column lang holds more than {MAX_LANGUAGES} languages")
-    if not n_docs:
+    if not n_texts:
         return []
-    rarity = F.create_map(*(F.lit(value) for row in n_docs for value in row))[F.col("lang")]
-    lot = F.shiftrightunsigned(F.xxhash64("text"), 1)
-    start = lot % F.greatest(F.length("text") - size + 1, F.lit(1)) + 1
-    excerpts = labelled.select(
-        (lot.cast("double") * rarity).alias("turn"),
-        "lang",
-        F.substring("text", start.cast("int"), size).alias("excerpt"),
-    )
-    usable = excerpts.where(F.col("excerpt").rlike(r"\p{L}"))
-    return [row[1:] for row in usable.orderBy(*usable.columns).limit(max_rows).collect()]
+    own_texts = F.create_map(*(F.lit(value) for row in n_texts for value in row))[F.col("lang")]
+    turn = (as_fraction(lot) * own_texts).alias("turn")
+    start = F.pmod(lot, F.greatest(F.length("text") - size + 1, F.lit(1))) + 1
+    excerpt = F.substring("text", start.cast("int"), size).alias("excerpt")
+    drawn = labelled.where(turn < max_rows).select(turn, "lang", excerpt)
+    usable = drawn.where(F.col("excerpt").rlike(r"\p{L}")).distinct()
+    return [row[1:] for row in usable.orderBy(*usable.columns).take(max_rows)]
 
 
 def _trained(languages: list[str], texts: pa.Array, label: np.ndarray) -> LanguageModel:

@@ -97,6 +97,13 @@ def test_training_does_not_depend_on_partitions(labelled, model):
     assert np.array_equal(again.weights, model.weights)
 
 
+def test_a_small_sample_covers_every_language_despite_a_flood_of_copies(spark, labelled):
+    flood = corpus(spark, [(no, prose(0, 60), "ka") for no in range(3000)])
+    model = train_language_model(labelled.union(flood), max_rows=20)
+    texts = corpus(spark, [(no, prose(77, 30, lang), lang) for no, lang in enumerate(SYLLABLES)])
+    assert identify_languages(texts, model).where("lang != lang_pred").isEmpty()
+
+
 def test_one_language_or_none(spark):
     for lang, expected in ("ka", ("ka", 1.0)), (None, ("und", 0.0)):
         docs = corpus(spark, [(1, "some words", lang)])
