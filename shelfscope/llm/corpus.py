@@ -60,6 +60,14 @@ def document_key(*content: str) -> Column:
     )
 
 
+def once_per_key(docs: DataFrame, name: str, key: Column, stored: DataFrame) -> DataFrame:
+    """One row per `key`, which is added as the column `name`, ready to be joined to `stored` keys.
+
+    The key takes their exact type. Otherwise the join casts it, and shuffles the texts once more.
+    """
+    return docs.withColumn(name, key.cast(stored.schema["key"].dataType)).dropDuplicates([name])
+
+
 def is_held_out() -> Column:
     """True for the fixed quarter of all ids that models are measured on and never learn from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
@@ -89,7 +97,7 @@ def with_fields(frame: DataFrame, record: Column, names: Iterable[str]) -> DataF
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents whose `document_key` is in the column `key` of `chosen`, each once."""
     key = unused_name("key", docs)
-    once = docs.withColumn(key, document_key()).dropDuplicates([key])
+    once = once_per_key(docs, key, document_key(), chosen)
     return once.join(chosen.select(F.col("key").alias(key)), key, "left_semi").drop(key)
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.corpus import WORD, document_key, whole_text
+from shelfscope.llm.corpus import WORD, document_key, once_per_key, whole_text
 from shelfscope.operators.core.frames import union_all, unused_name
 from shelfscope.operators.core.skew import join_spreading_hot_keys
 from shelfscope.storage.scratch import materialize
@@ -62,7 +62,7 @@ def mix_sources(
     key, copies = unused_name("key", docs), unused_name("copies", docs)
     plan = _planned(docs, weights, budget, max_copies, seed, FAN_IN).where("copies > 0")
     wanted = plan.select(F.col("key").alias(key), F.col("copies").cast("int").alias(copies))
-    once = docs.withColumn(key, document_key("source")).dropDuplicates([key])
+    once = once_per_key(docs, key, document_key("source"), plan)
     taken = once.join(wanted, key).withColumn(copies, F.explode(F.array_repeat(F.lit(0), copies)))
     return taken.drop(key, copies)
 

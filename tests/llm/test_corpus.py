@@ -7,8 +7,11 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfscope.llm.corpus import is_held_out, labelled_sample
+from shelfscope.llm.corpus import document_key, is_held_out, keep_documents, labelled_sample
 from shelfscope.llm.words import Words, text_slices
+from shelfscope.session import session_with
+from shelfscope.storage.scratch import materialize
+from tests.llm.support import plan_of
 from tests.support.compare import rows
 
 TEXTS = st.lists(st.none() | st.text("ab \t\n\x0b\x00\xa0я😀", max_size=12), max_size=8)
@@ -38,3 +41,10 @@ def test_a_sample_is_bounded_repeatable_and_of_present_documents(spark):
     assert len(set(sample)) == len(sample) == 100
     assert all(label == no % 2 for no, label in sample)
     assert rows(labelled_sample(docs, labels.repartition(7), "good", 100).drop("text")) == sample
+
+
+def test_filtering_shuffles_the_texts_once_and_the_keys_once(spark):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = session.range(9).selectExpr("id AS doc_id", "string(id) AS text")
+    chosen = materialize(docs.select(document_key().alias("key")), "keys")
+    assert plan_of(keep_documents(docs, chosen)).count("Exchange") == 2
