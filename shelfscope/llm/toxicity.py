@@ -5,8 +5,11 @@ an idiot". Labels add insults to the grammar's lexicon, and calibrate how the cl
 document turn into a probability.
 """
 
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from heapq import merge
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.llm.corpus import labelled_sample, valid_text, with_value
-from shelfscope.llm.toxicity_grammar import CONTRAST, INSULT, VIOLENCE, Grammar
+from shelfscope.llm.toxicity_grammar import (
+    CONTRAST,
+    INSULT,
+    PAUSE,
+    UNQUOTE,
+    VIOLENCE,
+    Grammar,
+    Symbol,
+)
 from shelfscope.llm.toxicity_lexicon import SEPARATORS, classify, learn_insults
 from shelfscope.llm.words import Words, is_one_of, lists_of, records_of, text_slices
 from shelfscope.operators.core.frames import unused_name
@@ -25,6 +36,10 @@ THRESHOLD = 0.3
 
 _MATCHES = "STRUCT<n_words: BIGINT, clauses: ARRAY<STRUCT<text: STRING, weight: DOUBLE>>>"
 _CLAUSE_ENDS = b".!?;\n\r"
+# A quotation mark that no word follows. An exclamation or question before it ends no clause.
+_CLOSING_QUOTE = r'(?:"|“|”|»)(?![^\s,.:;!?)])'
+_QUOTED_END = re.compile(f"[!?]{_CLOSING_QUOTE}".encode())
+_PUNCTUATION = re.compile(f"([,:])|{_CLOSING_QUOTE}".encode())
 # The calibration that holds without labels, and how strongly a fit is drawn towards it.
 _PRIOR, _PRIOR_STRENGTH = (-4.0, 2.0, 1.5, 1.5), 1.0
 _NEWTON_STEPS = 30
@@ -100,7 +115,7 @@ def _matched_clauses(words: Words, insults: Mapping[str, float], grammar: Gramma
     spellings, spelling_of = words.spellings()
     classes, strengths = (values[spelling_of] for values in classify(spellings, insults))
     opens = np.append((words.position == 0) | (classes == CONTRAST), True)
-    opens[words.starts.searchsorted(np.flatnonzero(is_one_of(words.data, _CLAUSE_ENDS)))] = True
+    opens[words.starts.searchsorted(_clause_ends(words))] = True
     borders = np.flatnonzero(opens)
     triggers = np.flatnonzero((classes == INSULT) | (classes == VIOLENCE))
     clauses = np.unique(borders.searchsorted(triggers, "right"))
@@ -108,14 +123,32 @@ def _matched_clauses(words: Words, insults: Mapping[str, float], grammar: Gramma
 
     texts, weights = [], []
     for first, end in zip(firsts, ends):
-        texts.append(words.data[words.starts[first] : words.ends[end - 1]].tobytes())
-        weights.append(grammar.weigh(classes[first:end].tolist(), strengths[first:end].tolist()))
+        starts = words.starts[first:end]
+        texts.append(words.data[starts[0] : words.ends[end - 1]].tobytes())
+        symbols = zip(classes[first:end].tolist(), strengths[first:end].tolist())
+        weights.append(grammar.weigh(_punctuated(symbols, starts - starts[0], texts[-1])))
     found = records_of(text=pa.array(texts, pa.string()), weight=pa.array(weights, pa.float64()))
     return records_of(
         n_words=words.per_text, clauses=lists_of(firsts.searchsorted(words.first), found)
     )
 
 
+def _clause_ends(words: Words) -> np.ndarray:
+    """The bytes at which a clause ends."""
+    is_end, data = is_one_of(words.data, _CLAUSE_ENDS).copy(), words.data.tobytes()
+    for start, end in pairwise(words.text_offsets.tolist()):
+        for quoted in _QUOTED_END.finditer(data, start, end):
+            is_end[quoted.start()] = False
+    return np.flatnonzero(is_end)
+
+
+def _punctuated(symbols: Iterable[Symbol], starts: np.ndarray, clause: bytes) -> Iterator[Symbol]:
+    """The symbols of a clause's words, with those of its punctuation in their places."""
+    found = _PUNCTUATION.finditer(clause)
+    marks = ((mark.start(), (PAUSE if mark[1] else UNQUOTE, 0.0)) for mark in found)
+    return (symbol for _, symbol in merge(zip(starts.tolist(), symbols), marks))
+
+
 def _calibrated(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[float, ...]:
     """Logistic regression by damped Newton steps. More evidence may never lower a score."""
     weights = np.array(_PRIOR)

@@ -1,9 +1,9 @@
 """A weighted finite-state grammar of abusive clauses.
 
-The grammar reads a clause as word classes. The insult and threat transducers each rewrite one word
-to a match. The target, negation and reported-speech transducers pass the clause on and weigh that
-match by its context. Weights multiply along a path, and a clause weighs the sum of its paths, of
-which there is one per match.
+The grammar reads a clause as word classes and punctuation. The insult and threat transducers each
+rewrite one word to a match. The target, negation and reported-speech transducers pass the clause on
+and weigh that match by its context. Weights multiply along a path, and a clause weighs the sum of
+its paths, of which there is one per match.
 """
 
 from collections import defaultdict
@@ -11,15 +11,18 @@ from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-OTHER, INSULT, VIOLENCE, INTENT, TARGET, NEGATOR, REPORTER, CONTRAST = WORD_CLASSES = range(8)
-_MATCH = len(WORD_CLASSES)
+OTHER, INSULT, VIOLENCE, INTENT, TARGET, SPEAKER, NEGATOR, REPORTER, CONTRAST = range(9)
+# A comma or colon, a closing quotation mark, and the one symbol that no input has.
+PAUSE, UNQUOTE, _MATCH = range(9, 12)
 
 # What remains of a match's weight without a stated intent or a target, if denied, and if quoted.
 _UNINTENDED, _UNAIMED, _NEGATED, _REPORTED = 0.1, 0.5, 0.1, 0.15
-# Over how many following words an intent and a negator reach.
-_INTENT_REACH, _NEGATOR_REACH = 4, 3
+# Over how many following words an intent reaches, and over how many every other context.
+_INTENT_REACH, _REACH = 4, 3
 
 Arc = tuple[int, float, Hashable]
+# A word's class, or a punctuation mark, and its strength.
+Symbol = tuple[int, float]
 
 
 class Transducer(NamedTuple):
@@ -72,7 +75,7 @@ def threat() -> Transducer:
         if reach is None:
             yield symbol, 1.0, None
             return
-        yield symbol, 1.0, _INTENT_REACH if symbol == INTENT else max(reach - 1, 0)
+        yield symbol, 1.0, _INTENT_REACH if symbol == INTENT else _after(symbol, reach)
         if symbol == VIOLENCE:
             yield _MATCH, 1.0 if reach else _UNINTENDED, None
 
@@ -80,34 +83,81 @@ def threat() -> Transducer:
 
 
 def target() -> Transducer:
-    """Discounts a clause that addresses nobody."""
+    """Discounts a match that is aimed at nobody.
 
-    def arcs(aimed: bool, symbol: int) -> Iterator[Arc]:
-        yield symbol, 1.0, aimed or symbol == TARGET
+    Its target comes shortly after it, or anywhere before it unless the speaker has just turned to
+    themselves, as in "thank you for fixing my stupid mistake". Up to the match, the state holds the
+    speaker's reach, and from there on that of the match.
+    """
 
-    return Transducer([False], arcs, lambda aimed: 1.0 if aimed else _UNAIMED)
+    def arcs(state: tuple[bool, bool, int], symbol: int) -> Iterator[Arc]:
+        matched, aimed, reach = state
+        if matched:
+            following = True, aimed or (symbol == TARGET and reach > 0), _after(symbol, reach)
+        elif symbol == _MATCH:
+            following = True, aimed and not reach, _REACH
+        elif symbol in (TARGET, PAUSE):
+            following = False, aimed or symbol == TARGET, 0
+        else:
+            following = False, aimed, _REACH if symbol == SPEAKER else _after(symbol, reach)
+        yield symbol, 1.0, following
+
+    return Transducer([(False, False, 0)], arcs, lambda state: 1.0 if state[1] else _UNAIMED)
 
 
 def negation() -> Transducer:
-    """Discounts a match shortly after a negator."""
+    """Discounts a match shortly after a negator, but not across a pause as in "no, you idiot"."""
 
     def arcs(reach: int, symbol: int) -> Iterator[Arc]:
         weight = _NEGATED if symbol == _MATCH and reach else 1.0
-        yield symbol, weight, _NEGATOR_REACH if symbol == NEGATOR else max(reach - 1, 0)
+        yield symbol, weight, {NEGATOR: _REACH, PAUSE: 0}.get(symbol, _after(symbol, reach))
 
     return Transducer([0], arcs, lambda _: 1.0)
 
 
 def reported_speech() -> Transducer:
-    """Discounts a match anywhere after a verb of reporting."""
+    """Discounts a match that the clause puts in somebody else's mouth."""
+    return reduce(compose, (_own_words(), _introduced(), _attributed()))
+
+
+def _own_words() -> Transducer:
+    """Rewrites the verb of "I said" to a plain word, as speakers answer for what they repeat."""
+
+    def arcs(by_speaker: bool, symbol: int) -> Iterator[Arc]:
+        yield OTHER if by_speaker and symbol == REPORTER else symbol, 1.0, symbol == SPEAKER
+
+    return Transducer([False], arcs, lambda _: 1.0)
+
+
+def _introduced() -> Transducer:
+    """Discounts a match after a verb of reporting, until a quotation closes."""
 
     def arcs(reported: bool, symbol: int) -> Iterator[Arc]:
         weight = _REPORTED if symbol == _MATCH and reported else 1.0
-        yield symbol, weight, reported or symbol == REPORTER
+        yield symbol, weight, symbol == REPORTER or (reported and symbol != UNQUOTE)
 
     return Transducer([False], arcs, lambda _: 1.0)
 
 
+def _attributed() -> Transducer:
+    """Discounts a match in a quotation that a verb of reporting shortly follows."""
+
+    def arcs(reach: int | None, symbol: int) -> Iterator[Arc]:
+        if reach is None:
+            yield symbol, 1.0, 0 if symbol == _MATCH else None
+        elif reach and symbol == REPORTER:
+            yield symbol, _REPORTED, None
+        else:
+            yield symbol, 1.0, _REACH if symbol == UNQUOTE else _after(symbol, reach)
+
+    return Transducer([None], arcs, lambda _: 1.0)
+
+
+def _after(symbol: int, reach: int) -> int:
+    """What a symbol leaves of a reach, which only words use up."""
+    return reach if symbol in (PAUSE, UNQUOTE) else max(reach - 1, 0)
+
+
 class Grammar:
     """The composed transducers, with their reachable states numbered and arcs tabulated."""
 
@@ -115,24 +165,26 @@ class Grammar:
         cascade = union(insult(), threat()), target(), negation(), reported_speech()
         machine = reduce(compose, cascade)
         states = list(machine.starts)
+        numbers = {state: no for no, state in enumerate(states)}
 
         def numbered(arc: Arc) -> tuple[bool, float, int]:
             output, weight, following = arc
-            if following not in states:
+            if following not in numbers:
+                numbers[following] = len(states)
                 states.append(following)
-            return output == _MATCH, weight, states.index(following)
+            return output == _MATCH, weight, numbers[following]
 
         self._arcs = []
         while len(self._arcs) < len(states):
-            arcs = (machine.arcs(states[len(self._arcs)], symbol) for symbol in WORD_CLASSES)
+            arcs = (machine.arcs(states[len(self._arcs)], symbol) for symbol in range(_MATCH))
             self._arcs.append([list(map(numbered, leaving)) for leaving in arcs])
         self._starts = dict.fromkeys(range(len(machine.starts)), 1.0)
         self._final = [machine.final(state) for state in states]
 
-    def weigh(self, classes: Iterable[int], strengths: Iterable[float]) -> float:
+    def weigh(self, clause: Iterable[Symbol]) -> float:
         """The weight of a clause. A match also takes on the strength of its word."""
         paths = self._starts
-        for symbol, strength in zip(classes, strengths):
+        for symbol, strength in clause:
             extended = defaultdict(float)
             for state, so_far in paths.items():
                 for is_match, weight, following in self._arcs[state][symbol]:

@@ -33,6 +33,7 @@ CORE_WORDS = {
     grammar.INTENT: "going gonna ill shall will  werde werden  allons vais  vamos voy",
     grammar.TARGET: """
         you your youre yourself  dich dir du euch  te toi tu vous  eres tú usted""",
+    grammar.SPEAKER: "i im my myself our we  ich mein meine wir  jai je ma mon  mi soy yo",
     grammar.NEGATOR: """
         arent cant dont isnt never no nobody not wasnt wont wouldnt
         kein keine nicht nie  jamais pas  nunca""",

@@ -27,6 +27,20 @@ CLAUSE_WEIGHTS = {
     "kill the process": [0.05],
     "ich werde dich töten": [1.0],
     "you are kind": [],
+    "No, you idiot.": [1.0],
+    "I said you are a moron.": [1.0],
+    "My friend said you are a moron.": [0.15],
+    '"You are an idiot," they said.': [0.15],
+    "“You idiot!” Sam shouted.": [0.15],
+    "„Du Trottel“, sagte Kim.": [0.15],
+    '"You idiot!" I said.': [1.0],
+    'They said "hello" to you, idiot': [1.0],
+    'You idiot, "Sam said hi" is no answer': [1.0],
+    "Thank you for fixing my stupid mistake.": [0.5],
+    "You are, in my view, an idiot": [1.0],
+    "I will kill the process for you.": [0.5],
+    "I will kill all of you": [1.0],
+    "je vais te tuer": [1.0],
 }
 
 
