@@ -49,7 +49,8 @@ class Bundles:
         **columns: Column,
     ):
         rows = docs.select(
-            F.struct("*").dropFields("text").alias("carried"),
+            # Blanked and not dropped, as a struct needs a field and the text may be the only one.
+            F.struct("*").withField("text", F.lit("")).alias("carried"),
             whole_text().alias("text"),
             F.octet_length(whole_text()).alias("n_bytes"),
             *(column.alias(name) for name, column in columns.items()),
@@ -88,7 +89,8 @@ class Bundles:
 
         results, carried = StructType.fromDDL(schema), self._rows.schema["carried"]
         rows = _per_bundle(self._rows, known, run, StructType([*results, carried]))
-        others = [name for name in carried.dataType.names if name.lower() not in results.names]
+        replaced = {"text", *results.names}
+        others = [name for name in carried.dataType.names if name.lower() not in replaced]
         return rows.select(*(F.col("carried")[name].alias(name) for name in others), *results.names)
 
 

@@ -81,6 +81,12 @@ def test_spans_are_maximal_and_the_rest_keeps_its_spacing(spark):
     assert not spark.catalog.listTables(pattern="shelfscope*")
 
 
+def test_a_table_of_nothing_but_texts(spark):
+    result = remove_repeated_passages(corpus(spark, ["a b c d", "a b c e"]).select("text"), 3)
+    assert result.columns == ["text", "n_words", "n_removed", "removed_spans"]
+    assert rows(result, "text") == [("d",), ("e",)]
+
+
 def test_wide_keys_are_told_apart_by_their_second_half():
     keys, index = distinct_keys(*np.array([[5, 1, 5, 5], [9, 9, 2, 9]], np.uint64))
     assert keys.tolist() == [[1, 5, 5], [9, 2, 9]]
