@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.corpus import WORD, document_key, once_per_key, whole_text
 from shelfscope.operators.core.frames import union_all, unused_name
-from shelfscope.operators.core.skew import join_spreading_hot_keys
+from shelfscope.operators.core.skew import ROWS_PER_SLICE, join_spreading_hot_keys
 from shelfscope.storage.scratch import materialize
 
 FAN_IN = 512
@@ -59,12 +59,17 @@ def mix_sources(
     docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_copies: int = 2, seed: int = 0
 ) -> DataFrame:
     """The unchanged documents, each as often as `plan_mix` takes it."""
-    key, copies = unused_name("key", docs), unused_name("copies", docs)
+    key, repeat, copies = (unused_name(name, docs) for name in ("key", "repeat", "copies"))
     plan = _planned(docs, weights, budget, max_copies, seed, FAN_IN).where("copies > 0")
-    wanted = plan.select(F.col("key").alias(key), F.col("copies").cast("int").alias(copies))
+    wanted = plan.select("key", "repeat", F.col("copies").cast("int")).toDF(key, repeat, copies)
     once = once_per_key(docs, key, document_key("source"), plan)
-    taken = once.join(wanted, key).withColumn(copies, F.explode(F.array_repeat(F.lit(0), copies)))
-    return taken.drop(key, copies)
+    # A salt shuffles the texts a second time, so it is used only if some row needs it.
+    if plan.where(F.col("repeat") >= ROWS_PER_SLICE).isEmpty():
+        taken = once.join(wanted, key)
+    else:
+        taken = join_spreading_hot_keys(wanted, once, key, [repeat])
+    taken = taken.withColumn(copies, F.explode(F.array_repeat(F.lit(0), copies)))
+    return taken.drop(key, repeat, copies)
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -87,10 +92,11 @@ def _planned(
     # Wrapped in a struct, the null source joins like any other.
     origin = F.struct("source").alias("origin")
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
-    sizes = materialize(docs.select(document_key("source").alias("key"), origin, size), "sizes")
+    sizes = docs.select(document_key("source").alias("key"), origin, size)
+    sizes = materialize(sizes.groupBy(sizes.columns).agg(F.count("*").alias("n")), "sizes")
     sources = (
         sizes.groupBy("origin")
-        .agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
+        .agg(F.sum(F.col("size") * F.col("n")).alias("source_size"), F.sum("n").alias("n_docs"))
         .join(weights.groupBy(origin).agg(F.sum("weight").alias("weight")), "origin", "left")
         .withColumn("weight", F.greatest(F.col("weight").cast("double"), F.lit(0.0)))
     )
@@ -99,12 +105,30 @@ def _planned(
     sources = sources.withColumn("target", _target(sources, budget * (n_words or 0), max_copies))
 
     due = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    rows = join_spreading_hot_keys(sizes, sources, "origin", ["key"], key_count="n_docs")
+    rows = _with_repeats(sizes)
+    rows = join_spreading_hot_keys(rows, sources, "origin", ["key", "repeat"], key_count="n_docs")
     rows = rows.withColumns({"copies": F.floor(due), "chance": due - F.floor(due)})
     rounded = _rounded(rows, most_docs or 0, seed, fan_in)
     return rounded.withColumn("copies", F.col("copies") + F.col("chance").cast("long"))
 
 
+def _with_repeats(counted: DataFrame) -> DataFrame:
+    """Each row `n` times, numbered as `repeat` if `n` is above 1.
+
+    The numbers part equal rows, which would else all meet in one node. They are dealt in slices, so
+    no task makes all repeats of a row either.
+    """
+    n, first = F.col("n"), F.col("first")
+    n_tasks = counted.sparkSession.sparkContext.defaultParallelism
+    repeats = (
+        counted.where(n > 1)
+        .withColumn("first", F.explode(F.sequence(F.lit(0), n - 1, F.lit(ROWS_PER_SLICE))))
+        .repartition(n_tasks, "key", "first")
+        .withColumn("repeat", F.explode(F.sequence(first, F.least(first + ROWS_PER_SLICE, n) - 1)))
+    )
+    return union_all([counted.where(n == 1), repeats]).drop("n", "first")
+
+
 def _target(sources: DataFrame, n_words: float, max_copies: int) -> Column:
     """Raise the words per unit of weight until no further source reaches its ceiling."""
     weight, ceiling = F.col("weight"), (F.col("source_size") * max_copies).cast("double")
@@ -127,7 +151,7 @@ def _rounded(rows: DataFrame, most_docs: int, seed: int, fan_in: int) -> DataFra
     settled, rows, docs_per_node = [rows.where(~is_open)], rows.where(is_open), 1
     while docs_per_node < max(most_docs, 2):
         docs_per_node *= fan_in
-        lot = F.xxhash64("key", F.lit(seed), F.lit(docs_per_node))
+        lot = F.xxhash64("key", "repeat", F.lit(seed), F.lit(docs_per_node))
         n_nodes = F.ceil(F.col("n_docs") / docs_per_node)
         placed = rows.withColumns({"lot": lot, "node": F.pmod(lot, n_nodes), "root": n_nodes == 1})
         level = placed.groupBy("origin", "node").applyInArrow(_settled_node, rows.schema)
