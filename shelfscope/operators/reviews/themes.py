@@ -10,12 +10,9 @@ A theme that hardly ever occurs but as a review's closing words, like "never aga
 the complaints before it and is left out.
 """
 
-from math import log
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.functions.distributions import log_likelihood_ratio
 from shelfscope.operators.core.components import connected_components
 from shelfscope.operators.core.frames import with_computed
 from shelfscope.operators.core.lookup import Lookup
@@ -92,19 +89,9 @@ def _complaint_phrases(reviews: DataFrame) -> DataFrame:
         .agg(*counts, F.count_if(closes).alias("n_closing"))
         .where(F.col("n_negative") >= MIN_REVIEWS_PER_PHRASE)
         .where(F.col("n_negative") >= least_ratio * F.col("n_other"))
-        .where(_is_beyond_chance(all_negative, all_other))
     )
 
 
-def _is_beyond_chance(all_negative: int, all_other: int) -> Column:
-    """Among more reviews more phrases lean negative by luck, so the evidence asked for grows."""
-    if not all_negative or not all_other:
-        return F.lit(True)
-    usual_share = all_negative / (all_negative + all_other)
-    evidence = log_likelihood_ratio(F.col("n_negative"), F.col("n_other"), usual_share)
-    return evidence > log(all_negative)
-
-
 def _usual_neighbours(negative: DataFrame, phrases: DataFrame) -> DataFrame:
     """Link two overlapping complaint phrases if one of them mostly occurs with the other."""
     overlaps = (

@@ -5,7 +5,7 @@ from collections import Counter
 from itertools import product
 
 from shelfscope.operators.reviews.complaints import topic_mentions
-from shelfscope.operators.reviews.themes import UNASSIGNED
+from shelfscope.operators.reviews.themes import UNASSIGNED, theme_mix
 from shelfscope.plans.reviews.inputs import scored_reviews
 from shelfscope.plans.reviews.reports import complaint_topic_discovery, publish_competitor_analysis
 from shelfscope.plans.statements import statement
@@ -20,6 +20,7 @@ from tests.support.compare import (
 from tests.support.inputs import review
 
 COMPLAINTS = ["the battery swelled up", "the parking lot is flooded", "касса не работает"]
+SCORED = "competitor STRING, sentiment STRING, text STRING"
 
 
 def test_topics_are_the_same_when_keywords_are_joined(spark, awkward_dir):
@@ -56,17 +57,29 @@ def test_planted_complaints_come_back_as_themes_and_filler_does_not(spark, make_
 def test_every_theme_and_competitor_comes_back_but_no_verdict(spark, make_inputs):
     faults = [f"{a}{b}gear {b}{a}snapped" for a, b in product("abcdefghi", repeat=2)]
     texts = [f"{fault} on it{ending}" for fault in faults for ending in ("", "!", ". Never again")]
-    reviews = [review(n, text) for n, text in enumerate(texts * 3 + ["good on it"] * 3000)]
+    reviews = [review(n, text) for n, text in enumerate(texts + ["good on it"] * 300)]
     inputs = make_inputs(
         raw_reviews=[*reviews, review(-1, "meh", competitor="Tiny")],
         sentiment_weights=[("good", 0, 0, 1000)],
     )
     assert rows(complaint_topic_discovery(spark, inputs), "competitor", "theme", "n_reviews") == [
-        *(("Acme Store", fault, 9) for fault in faults),
+        *(("Acme Store", fault, 3) for fault in faults),
         ("Tiny", UNASSIGNED, 1),
     ]
 
 
+def test_a_small_shop_keeps_its_themes_when_unrelated_reviews_are_added(spark):
+    own = [("Tiny", "negative", text) for text in [COMPLAINTS[0]] * 9 + [COMPLAINTS[2]] * 3]
+    unrelated = [("Big", "negative", "late delivery")] * 3 + [("Big", "positive", "all good")] * 3
+    for copies in (10, 2000):
+        scored = spark.createDataFrame(own + unrelated * copies, SCORED)
+        mix = theme_mix(scored).where("competitor = 'Tiny'")
+        assert rows(mix, "place", "example", "n_reviews", "share") == [
+            (1, COMPLAINTS[0], 9, 0.75),
+            (2, COMPLAINTS[2], 3, 0.25),
+        ]
+
+
 def test_no_reviews_give_no_themes(spark, empty_dir):
     assert rows(complaint_topic_discovery(spark, empty_dir)) == []
 
