@@ -6,15 +6,14 @@ phrase that usually continues or precedes it, and linked phrases form a theme. R
 too short for topic models such as LDA, which blend unrelated complaints into one topic; this also
 needs no number of topics and gives the same themes in every run.
 
-A theme that hardly ever occurs but as a review's closing words, like "never again", is a verdict on
-the complaints before it and is left out.
+A theme that nearly always closes a review after another theme, like "never again", is likely a
+verdict on the complaints before it. It is marked, and counted like any other theme.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.operators.core.components import connected_components
-from shelfscope.operators.core.frames import with_computed
 from shelfscope.operators.core.lookup import Lookup
 from shelfscope.operators.core.skew import join_spreading_hot_keys
 from shelfscope.storage.scratch import materialize
@@ -23,7 +22,7 @@ UNASSIGNED = "(unassigned)"
 MIN_REVIEWS_PER_PHRASE = 3
 # How many times likelier a complaint phrase is in a negative review than in another.
 MIN_LIFT = 2
-# From what share of mentions in the last of several sentences a theme is a verdict.
+# What share of its reviews a theme must close, after another theme, to be marked as a verdict.
 VERDICT_SHARE = 0.8
 _SENTENCE_ENDS = r".!?…\n"
 
@@ -33,7 +32,7 @@ def theme_mix(scored: DataFrame) -> DataFrame:
 
     A theme is named by its most distinctive phrase, and `example` is its commonest sentence.
     `share` is the row's part of all the competitor's rows, and `place` ranks them, with the
-    unassigned reviews last.
+    unassigned reviews last. `is_verdict` marks the closing verdicts and affects no other column.
     """
     reviews = materialize(_with_clauses(scored), "clauses")
     negative = reviews.where("is_negative")
@@ -46,6 +45,7 @@ def theme_mix(scored: DataFrame) -> DataFrame:
         .groupBy("competitor", "theme")
         .agg(F.count("*").alias("n_reviews"))
         .join(_examples(negative, members), "theme", "left")
+        .join(_verdicts(negative, members), "theme", "left")
     )
     competitor = Window.partitionBy("competitor")
     order = F.col("theme").isNull(), F.desc("n_reviews"), "theme"
@@ -56,6 +56,7 @@ def theme_mix(scored: DataFrame) -> DataFrame:
         "example",
         "n_reviews",
         (F.col("n_reviews") / F.sum("n_reviews").over(competitor)).alias("share"),
+        F.coalesce("is_verdict", F.lit(False)).alias("is_verdict"),
     )
 
 
@@ -80,13 +81,10 @@ def _complaint_phrases(reviews: DataFrame) -> DataFrame:
     counts = [F.expr("count_if(is_negative) n_negative"), F.expr("count_if(!is_negative) n_other")]
     ((all_negative, all_other),) = reviews.agg(*counts).collect()
     least_ratio = MIN_LIFT * all_negative / max(all_other, 1)
-    closing = F.when(F.size(_sentences()) > 1, F.try_element_at(_sentences(), F.lit(-1)))
-    closes = F.col("is_negative") & F.col("closing").contains(F.col("phrase"))
     return (
-        with_computed(reviews, closing=closing)
-        .withColumn("phrase", F.explode(_word_runs(2)))
+        reviews.withColumn("phrase", F.explode(_word_runs(2)))
         .groupBy("phrase")
-        .agg(*counts, F.count_if(closes).alias("n_closing"))
+        .agg(*counts)
         .where(F.col("n_negative") >= MIN_REVIEWS_PER_PHRASE)
         .where(F.col("n_negative") >= least_ratio * F.col("n_other"))
     )
@@ -110,7 +108,7 @@ def _usual_neighbours(negative: DataFrame, phrases: DataFrame) -> DataFrame:
 
 
 def _named_themes(reviews: DataFrame, phrases: DataFrame, labels: DataFrame) -> DataFrame:
-    """The phrases of all themes but the verdicts, each with its `theme`.
+    """The phrases of all themes, each with its `theme`.
 
     A phrase is distinctive if it is common and long, and its words rarely occur without it.
     """
@@ -126,12 +124,7 @@ def _named_themes(reviews: DataFrame, phrases: DataFrame, labels: DataFrame) ->
     )
     members = materialize(members, "theme-phrases")
     best_first = F.struct(-F.col("distinction"), "phrase")
-    is_verdict = F.sum("n_closing") >= VERDICT_SHARE * F.sum("n_negative")
-    themes = (
-        members.groupBy("label")
-        .agg(F.min_by("phrase", best_first).alias("theme"), is_verdict.alias("is_verdict"))
-        .where("NOT is_verdict")
-    )
+    themes = members.groupBy("label").agg(F.min_by("phrase", best_first).alias("theme"))
     return join_spreading_hot_keys(members, themes, "label", ["phrase"]).select("phrase", "theme")
 
 
@@ -141,6 +134,21 @@ def _with_themes(texts: DataFrame, members: Lookup) -> DataFrame:
     return found.withColumn("theme", F.explode_outer(F.array_distinct("found.theme")))
 
 
+def _verdicts(negative: DataFrame, members: Lookup) -> DataFrame:
+    """Whether each theme mostly comes up in a review's last sentence only, after another theme."""
+    opening = F.slice(_sentences(), 1, F.greatest(F.size(_sentences()) - 1, F.lit(0)))
+    openings = members.attach(negative.select("clauses"), _word_runs(2), "found").select(
+        F.array_distinct("found.theme").alias("themes"), F.array_join(opening, ".").alias("clauses")
+    )
+    closes = (F.size("earlier") > 0) & ~F.array_contains("earlier.theme", F.col("theme"))
+    return (
+        members.attach(openings, _word_runs(2), "earlier")
+        .withColumn("theme", F.explode("themes"))
+        .groupBy("theme")
+        .agg((F.count_if(closes) / F.count("*") >= VERDICT_SHARE).alias("is_verdict"))
+    )
+
+
 def _examples(negative: DataFrame, members: Lookup) -> DataFrame:
     sentences = (
         negative.select(F.explode(_sentences()).alias("sentence"))

@@ -36,7 +36,7 @@ def test_planted_complaints_come_back_as_themes_and_filler_does_not(spark, make_
         for shop, weights in [("North", [8, 1, 1]), ("South", [0, 1, 5])]
         for _ in range(60)
     ]
-    texts = [(shop, f"{gripe.upper()}! {gripe}. I came on Monday") for shop, gripe in planted]
+    texts = [(shop, f"I came on Monday. {gripe.upper()}! {gripe}") for shop, gripe in planted]
     texts += [("North", "I came on Monday. All good")] * 100
     texts += [("North", "a one-off grumble"), (None, COMPLAINTS[0]), ("South", "🙁")]
     inputs = make_inputs(
@@ -52,9 +52,10 @@ def test_planted_complaints_come_back_as_themes_and_filler_does_not(spark, make_
     )
     assert [row["example"] for row in mix if row["place"] == 1] == COMPLAINTS[::2]
     assert all(row["theme"] in (row["example"] or UNASSIGNED) for row in mix)
+    assert not any(row["is_verdict"] for row in mix)
 
 
-def test_every_theme_and_competitor_comes_back_but_no_verdict(spark, make_inputs):
+def test_every_theme_and_competitor_comes_back_and_verdicts_are_marked(spark, make_inputs):
     faults = [f"{a}{b}gear {b}{a}snapped" for a, b in product("abcdefghi", repeat=2)]
     texts = [f"{fault} on it{ending}" for fault in faults for ending in ("", "!", ". Never again")]
     reviews = [review(n, text) for n, text in enumerate(texts + ["good on it"] * 300)]
@@ -62,12 +63,26 @@ def test_every_theme_and_competitor_comes_back_but_no_verdict(spark, make_inputs
         raw_reviews=[*reviews, review(-1, "meh", competitor="Tiny")],
         sentiment_weights=[("good", 0, 0, 1000)],
     )
-    assert rows(complaint_topic_discovery(spark, inputs), "competitor", "theme", "n_reviews") == [
-        *(("Acme Store", fault, 3) for fault in faults),
-        ("Tiny", UNASSIGNED, 1),
+    mix = complaint_topic_discovery(spark, inputs)
+    assert rows(mix, "competitor", "theme", "n_reviews", "is_verdict") == [
+        *(("Acme Store", fault, 3, False) for fault in faults),
+        ("Acme Store", "never again", 81, True),
+        ("Tiny", UNASSIGNED, 1, False),
     ]
 
 
+def test_a_fault_in_the_last_sentence_is_kept_and_is_no_verdict(spark):
+    texts = [f"I came on Monday. {COMPLAINTS[0]}"]
+    texts += [f"{COMPLAINTS[2]}. Late delivery. {COMPLAINTS[2]}", None]
+    reviews = [("Shop", "negative", text) for text in texts]
+    reviews += [("Shop", "positive", "I came on Monday")]
+    mix = theme_mix(spark.createDataFrame(reviews * 3, SCORED))
+    assert_same_rows(
+        rows(mix, "example", "n_reviews", "is_verdict"),
+        [(example, 3, False) for example in (*COMPLAINTS[::2], "late delivery", None)],
+    )
+
+
 def test_a_small_shop_keeps_its_themes_when_unrelated_reviews_are_added(spark):
     own = [("Tiny", "negative", text) for text in [COMPLAINTS[0]] * 9 + [COMPLAINTS[2]] * 3]
     unrelated = [("Big", "negative", "late delivery")] * 3 + [("Big", "positive", "all good")] * 3
