@@ -6,48 +6,31 @@ nor a missing or reused id affects them.
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfscope.llm.corpus import whole_text
-from shelfscope.llm.counting import (
-    PARCEL_SCHEMA,
-    Tally,
-    join_totals,
-    partition_bits,
-    read_totals,
-    to_parcels,
-)
+from shelfscope.llm.counting import CountTable, Tally
 from shelfscope.llm.words import as_texts, slice_bounds, to_buffers
 from shelfscope.storage.files import join_path
 from shelfscope.storage.scratch import scratch_folder
 
 BUNDLE_BYTES = 8 << 20
-FAN_OUT = 8192
 # Spark's default limit on the buckets of a table.
 _MAX_BUCKETS = 100_000
 
-Totals = Mapping[int, np.ndarray]
-
 
 class Bundles:
     """Stored documents. A bundle is an Arrow table with `text` and the given extra `columns`."""
 
-    def __init__(
-        self,
-        docs: DataFrame,
-        bundle_bytes: int = BUNDLE_BYTES,
-        fan_out: int = FAN_OUT,
-        **columns: Column,
-    ):
+    def __init__(self, docs: DataFrame, bundle_bytes: int = BUNDLE_BYTES, **columns: Column):
         rows = docs.select(
             # Blanked and not dropped, as a struct needs a field and the text may be the only one.
             F.struct("*").withField("text", F.lit("")).alias("carried"),
@@ -56,35 +39,27 @@ class Bundles:
             *(column.alias(name) for name, column in columns.items()),
         )
         self._rows = _stored_by_bundle(_numbered(rows, bundle_bytes))
-        n_bundles, n_bytes = self._rows.agg(F.count_distinct("bundle"), F.sum("n_bytes")).first()
-        self.n_bytes = n_bytes or 0
-        self._bits = partition_bits(n_bundles, fan_out)
-
-    def count(
-        self,
-        tallies_of: Callable[[pa.Table, Totals], Mapping[int, Tally]],
-        known: DataFrame | None = None,
+        self.n_bytes = self._rows.agg(F.sum("n_bytes")).first()[0] or 0
+
+    def tally(
+        self, table: CountTable, tally_of: Callable[..., Tally], known: DataFrame | None = None
     ) -> DataFrame:
-        """Add up the tallies of all bundles, by count table, and address the totals to them.
+        """The tallies of all bundles as rows of `table`, each bundle being a sender.
 
-        `tallies_of` gets a bundle and its totals from the earlier counts `known`. A table to which
-        a bundle sent no key is absent from its totals.
+        `tally_of` gets a bundle and, if there are earlier counts `known`, its rows of those.
         """
-        bits = self._bits
 
-        def send(bundle: pa.Table, totals: Totals) -> pa.Table:
-            sender, tallies = bundle["bundle"][0].as_py(), tallies_of(bundle, totals).items()
-            return pa.concat_tables(to_parcels(t, no, sender, bits[0]) for no, t in tallies)
+        def send(bundle: pa.Table, *totals: pa.Table) -> pa.Table:
+            return table.to_rows(tally_of(bundle, *totals), bundle["bundle"][0].as_py())
 
-        parcels = _per_bundle(self._rows.drop("carried"), known, send, PARCEL_SCHEMA)
-        return join_totals(parcels, bits)
+        return _per_bundle(self._rows.drop("carried"), known, send, table.schema)
 
     def annotate(
-        self, results_of: Callable[[pa.Table, Totals], pa.Table], known: DataFrame, schema: str
+        self, results_of: Callable[[pa.Table, pa.Table], pa.Table], known: DataFrame, schema: str
     ) -> DataFrame:
         """The documents' columns other than `text`, then the columns `schema` of `results_of`."""
 
-        def run(bundle: pa.Table, totals: Totals) -> pa.Table:
+        def run(bundle: pa.Table, totals: pa.Table) -> pa.Table:
             return results_of(bundle, totals).append_column("carried", bundle["carried"])
 
         results, carried = StructType.fromDDL(schema), self._rows.schema["carried"]
@@ -121,15 +96,13 @@ def _stored_by_bundle(rows: DataFrame) -> DataFrame:
 def _per_bundle(
     rows: DataFrame,
     known: DataFrame | None,
-    function: Callable[[pa.Table, Totals], pa.Table],
+    function: Callable[..., pa.Table],
     schema: StructType | str,
 ) -> DataFrame:
     def alone(bundle: pa.Table) -> pa.Table:
-        return function(bundle, {})
+        return function(bundle)
 
-    def with_totals(bundle: pa.Table, replies: pa.Table) -> pa.Table:
-        tables = pc.unique(replies["table_no"]).to_pylist()
-        totals = {no: read_totals(replies.filter(pc.field("table_no") == no)) for no in tables}
+    def with_totals(bundle: pa.Table, totals: pa.Table) -> pa.Table:
         return function(bundle, totals)
 
     if known is None:

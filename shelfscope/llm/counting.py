@@ -1,29 +1,20 @@
-"""Count tables over hashed keys, for keys so numerous that a row each would swamp the shuffle.
+"""Corpus-wide count tables over hashed keys, joined back to the senders of the keys.
 
-A sender's distinct keys are sorted and cut by their leading bits into parcels, one row per
-partition of the count table. Grouping the parcels by partition adds up that part of the table and
-joins it back to them. Replies hold only totals, in the order of the keys that were sent.
-
-A key leaves a sender once however often it occurs there, so frequent keys cause no skew. With more
-senders than `fan_out`, parcels are merged in relays on their way. No group then ever holds much
-more than one sender's keys, and parcels stay large.
+A sender adds up its own keys first and emits one row per distinct key. Spark totals these rows and
+joins the totals back, salting the keys that very many senders hold. A key with a single sender
+needs no answer, since that sender's own count is already the total.
 """
 
-from collections.abc import Sequence
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.words import offsets_of
-
-REPLY_SCHEMA = "table_no BIGINT, part BIGINT, sender BIGINT, n_keys BIGINT, counts BINARY"
-PARCEL_SCHEMA = f"{REPLY_SCHEMA}, keys BINARY"
-_ADDRESS = ["table_no", "part", "sender", "n_keys"]
+from shelfscope.operators.core.skew import ROWS_PER_SLICE, join_spreading_hot_keys
+from shelfscope.storage.scratch import materialize
 
 
 class Tally(NamedTuple):
@@ -47,97 +38,46 @@ def distinct_keys(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([row[order[is_new]] for row in keys]), index
 
 
-def partition_bits(n_senders: int, fan_out: int) -> list[int]:
-    """How many leading bits of a key choose its partition, at each hop to the count table."""
-    needed, step = max(1, (n_senders - 1).bit_length()), max(1, fan_out.bit_length() - 1)
-    n_hops = -(-needed // step)
-    return [needed * hop // n_hops for hop in range(1, n_hops + 1)]
-
-
-def to_parcels(tally: Tally, table_no: int, sender: int, bits: int) -> pa.Table:
-    """Cut one sender's tally into rows of `PARCEL_SCHEMA`."""
-    parts, sizes = np.unique(tally.keys[0] >> np.uint64(64 - bits), return_counts=True)
-    keys, counts = [], []
-    for start, end in pairwise(offsets_of(sizes)):
-        gaps = tally.keys[:, start:end].copy()
-        gaps[0, 1:] = np.diff(gaps[0])
-        keys.append(_packed(gaps))
-        counts.append(_packed(tally.counts[:, start:end]))
-    return pa.table(
-        {
-            "table_no": np.full(len(parts), table_no),
-            "part": parts.astype(np.int64),
-            "sender": np.full(len(parts), sender),
-            "n_keys": sizes,
-            "counts": pa.array(counts, pa.binary()),
-            "keys": pa.array(keys, pa.binary()),
-        }
-    )
-
-
-def join_totals(parcels: DataFrame, bits: Sequence[int]) -> DataFrame:
-    """Reply to every parcel with the counts of its keys, summed over all senders."""
-    if len(bits) == 1:
-        return parcels.groupBy("table_no", "part").applyInArrow(_reply_with_sums, REPLY_SCHEMA)
-
-    def merge(group: pa.Table) -> pa.Table:
-        table_no, relay = group["table_no"][0].as_py(), group["relay"][0].as_py()
-        return to_parcels(_summed(group)[0], table_no, relay, bits[1])
-
-    def by_relay():
-        relay = F.pmod(F.xxhash64("sender"), F.lit(1 << (bits[-1] - bits[0])))
-        return parcels.withColumn("relay", relay).groupBy("table_no", "part", "relay")
-
-    replies = join_totals(by_relay().applyInArrow(merge, PARCEL_SCHEMA), bits[1:])
-    replies = replies.withColumn("origin", F.shiftright("part", bits[1] - bits[0]))
-    both = by_relay().cogroup(replies.groupBy("table_no", "origin", "sender"))
-    return both.applyInArrow(_pass_replies_on, REPLY_SCHEMA)
-
-
-def read_totals(replies: pa.Table) -> np.ndarray:
-    """One sender's replies from one count table, lined up with the counts that it sent."""
-    return np.hstack(_unpacked(replies.sort_by("part"), "counts")).view(np.int64)
-
-
-def _summed(parcels: pa.Table) -> tuple[Tally, np.ndarray]:
-    sent = _unpacked(parcels, "keys")
-    for gaps in sent:
-        np.cumsum(gaps[0], out=gaps[0])
-    keys, index = distinct_keys(*np.hstack(sent))
-    sums = [np.bincount(index, row) for row in np.hstack(_unpacked(parcels, "counts"))]
-    return Tally(keys, np.array(sums, np.int64)), index
-
-
-def _reply_with_sums(parcels: pa.Table) -> pa.Table:
-    table, index = _summed(parcels)
-    return _replies(parcels, table.counts[:, index])
-
-
-def _pass_replies_on(parcels: pa.Table, replies: pa.Table) -> pa.Table:
-    return _replies(parcels, read_totals(replies)[:, _summed(parcels)[1]])
-
-
-def _replies(parcels: pa.Table, totals: np.ndarray) -> pa.Table:
-    bounds = pairwise(offsets_of(parcels["n_keys"].to_numpy()))
-    counts = pa.array([_packed(totals[:, start:end]) for start, end in bounds], pa.binary())
-    return parcels.select(_ADDRESS).append_column("counts", counts)
-
-
-def _packed(numbers: np.ndarray) -> bytes:
-    """Compress rows of 64-bit numbers byte plane by byte plane; zero planes cost nearly nothing."""
-    planes = np.ascontiguousarray(numbers, "<u8").view(np.uint8).reshape(len(numbers), -1, 8)
-    stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
-    blocks = [
-        stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for row in planes
-        for plane in row.T
-    ]
-    return b"".join(blocks) + stream.flush()
-
-
-def _unpacked(rows: pa.Table, column: str) -> list[np.ndarray]:
-    decompress, found = zstandard.ZstdDecompressor().decompress, []
-    for packed, n_keys in zip(rows[column].to_pylist(), rows["n_keys"].to_pylist()):
-        planes = np.frombuffer(decompress(packed), np.uint8).reshape(-1, 8, n_keys)
-        found.append(planes.transpose(0, 2, 1).copy().view("<u8")[:, :, 0])
-    return found
+class CountTable(NamedTuple):
+    """The column names for the keys and counts of a `Tally`. The first key must be a hash."""
+
+    keys: list[str]
+    counts: list[str]
+
+    @property
+    def schema(self) -> str:
+        """The columns of `to_rows`."""
+        return ", ".join(f"{name} BIGINT" for name in ("sender", *self.keys, *self.counts))
+
+    def to_rows(self, tally: Tally, sender: int) -> pa.Table:
+        """One row per key of one sender's tally."""
+        columns = [np.full(tally.keys.shape[1], sender), *tally.keys.view(np.int64), *tally.counts]
+        return pa.table(columns, names=["sender", *self.keys, *self.counts])
+
+    def join_totals(self, rows: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+        """The rows whose key has several senders, with the counts summed over all of them."""
+        first, *rest = self.keys
+        sums = [F.sum(name).alias(name) for name in self.counts]
+        totals = rows.groupBy(*self.keys).agg(*sums, F.count("*").alias("n_senders"))
+        shared = materialize(totals.where("n_senders > 1"), "totals")
+        joined = join_spreading_hot_keys(
+            rows.drop(*self.counts),
+            shared.withColumnsRenamed({name: f"total_{name}" for name in rest}),
+            first,
+            ["sender"],
+            key_count="n_senders",
+            rows_per_slice=rows_per_slice,
+        )
+        for name in rest:
+            # A plain equality would become the join's leading sort key, however few values it has.
+            joined = joined.where(F.col(name).bitwiseXOR(F.col(f"total_{name}")) == 0)
+        return joined.select("sender", *self.keys, *self.counts)
+
+    def totals_of(self, tally: Tally, joined: pa.Table) -> np.ndarray:
+        """The corpus-wide counts of a tally's keys, given its sender's rows from `join_totals`."""
+        shared = joined.select(self.keys + self.counts).filter(pc.is_valid(joined[self.keys[0]]))
+        keys = np.stack([shared[name].to_numpy() for name in self.keys]).view(np.uint64)
+        places = distinct_keys(*np.hstack([tally.keys, keys]))[1][tally.keys.shape[1] :]
+        totals = tally.counts.copy()
+        totals[:, places] = [shared[name].to_numpy() for name in self.counts]
+        return totals

@@ -1,8 +1,8 @@
 """Scoring documents with a stupid-backoff n-gram model (Brants et al., 2007) of the corpus itself.
 
-The texts are exploded into n-grams, which are counted in one hash-partitioned table per order. The
-tables are joined back to the n-grams, and the words' scores are summed per document. No table is
-pruned, collected or broadcast. `backoff_scores.sql` states the same computation row by row.
+The texts are exploded into hashed n-grams, which are counted per bundle and then over the corpus.
+The totals are joined back to the n-grams, and the words' scores are summed per document. No n-gram
+is pruned. `backoff_scores.sql` states the same computation word by word.
 """
 
 from collections.abc import Iterator
@@ -10,14 +10,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.llm.bundles import BUNDLE_BYTES, FAN_OUT, Bundles, Totals
-from shelfscope.llm.counting import Tally, distinct_keys
+from shelfscope.llm.bundles import BUNDLE_BYTES, Bundles
+from shelfscope.llm.counting import CountTable, Tally, distinct_keys
 from shelfscope.llm.words import Words, chained
 
 _SUMS = "n_words BIGINT, n_backed_off BIGINT, n_unknown BIGINT, log_score DOUBLE"
+_NGRAMS = CountTable(["ngram", "n"], ["n_counted"])
 
 
 def score_documents(
@@ -26,7 +28,6 @@ def score_documents(
     backoff: float = 0.4,
     trusted: Column | None = None,
     bundle_bytes: int = BUNDLE_BYTES,
-    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Score each document by the n-gram counts of all the other ones, or the `trusted` ones.
 
@@ -36,8 +37,8 @@ def score_documents(
     to 1 / (counted words + 1). N-grams are told apart by 64-bit hashes.
 
     Returns each row without `text`, and with `n_words`, `n_backed_off`, `n_unknown`, `log_score`
-    (the sum of natural logarithms) and `perplexity`. `bundle_bytes` and `fan_out` bound the memory
-    of a task and do not change the result.
+    (the sum of natural logarithms) and `perplexity`. `bundle_bytes` bounds the memory of a task and
+    does not change the result.
 
     A null or empty text has log score 0 and a null perplexity. Ids are only carried along and may
     be null. Repeated rows count as evidence for each other. An empty table stays empty, and result
@@ -46,8 +47,8 @@ def score_documents(
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be at least 1, and backoff above 0 and at most 1")
     counted = F.lit(True) if trusted is None else F.coalesce(trusted, F.lit(False))
-    bundles = Bundles(docs, bundle_bytes, fan_out, counted=counted)
-    totals = bundles.count(lambda bundle, _: _ngram_counts(bundle, order))
+    bundles = Bundles(docs, bundle_bytes, counted=counted)
+    totals = _NGRAMS.join_totals(bundles.tally(_NGRAMS, partial(_ngram_counts, order=order)))
     sums = bundles.annotate(partial(_summed_scores, order=order, backoff=backoff), totals, _SUMS)
     return sums.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
 
@@ -62,29 +63,42 @@ def _exploded(words: Words, order: int) -> Iterator[tuple[int, np.ndarray, np.nd
         yield n, ends, ngrams[ends]
 
 
-def _ngram_counts(bundle: pa.Table, order: int) -> dict[int, Tally]:
-    """One bundle's part of each count table. Table 0 counts the empty n-gram, that is all words."""
+def _word_tally(is_counted: np.ndarray) -> Tally:
+    """The count of the empty n-gram, that is of all words."""
+    return Tally(np.zeros((2, 1), np.uint64), np.array([[is_counted.sum()]]))
+
+
+def _ngram_tally(n: int, ngrams: np.ndarray, is_counted: np.ndarray) -> tuple[Tally, np.ndarray]:
+    """The counts of some n-grams, and each one's place among them."""
+    (keys,), key_of = distinct_keys(ngrams)
+    counts = np.bincount(key_of[is_counted], minlength=len(keys))
+    return Tally(np.stack([keys, np.full_like(keys, n)]), counts[None]), key_of
+
+
+def _ngram_counts(bundle: pa.Table, order: int) -> Tally:
+    """One bundle's tallies for each n up to the order, one after the other."""
     words = Words(bundle["text"])
     is_counted = bundle["counted"].to_numpy()[words.text_no]
-    tallies = {0: Tally(np.zeros((1, 1), np.uint64), np.array([[is_counted.sum()]]))}
+    tallies = [_word_tally(is_counted)]
     for n, ends, ngrams in _exploded(words, order):
-        keys, counts = np.unique(ngrams, return_counts=True)
-        ignored, n_ignored = np.unique(ngrams[~is_counted[ends]], return_counts=True)
-        counts[np.searchsorted(keys, ignored)] -= n_ignored
-        tallies[n] = Tally(keys[None], counts[None])
-    return tallies
+        tallies.append(_ngram_tally(n, ngrams, is_counted[ends])[0])
+    return Tally(*map(np.hstack, zip(*tallies)))
+
 
+def _summed_scores(bundle: pa.Table, totals: pa.Table, order: int, backoff: float) -> pa.Table:
+    def corpus_counts(n: int, tally: Tally) -> np.ndarray:
+        return _NGRAMS.totals_of(tally, totals.filter(pc.equal(totals["n"], n)))[0]
 
-def _summed_scores(bundle: pa.Table, totals: Totals, order: int, backoff: float) -> pa.Table:
     words = Words(bundle["text"])
     is_counted = bundle["counted"].to_numpy()[words.text_no]
-    contexts = totals[0].item() - is_counted * words.per_text[words.text_no]
+    all_words = corpus_counts(0, _word_tally(is_counted)).item()
+    contexts = all_words - is_counted * words.per_text[words.text_no]
     ratios, matched = 1 / (contexts + 1), np.zeros(len(words), np.int32)
     for n, ends, ngrams in _exploded(words, min(order, words.per_text.max())):
-        key_of = distinct_keys(ngrams)[1]
+        tally, key_of = _ngram_tally(n, ngrams, is_counted[ends])
         counts = np.zeros(len(words), np.int64)
         own = _own_counts(key_of, words.text_no[ends]) * is_counted[ends]
-        counts[ends] = totals[n][0, key_of] - own
+        counts[ends] = corpus_counts(n, tally)[key_of] - own
         np.divide(counts, contexts, out=ratios, where=counts > 0)
         matched += counts > 0
         contexts = np.roll(counts, 1)

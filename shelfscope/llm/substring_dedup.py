@@ -18,8 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfscope.llm.bundles import BUNDLE_BYTES, FAN_OUT, Bundles, Totals
-from shelfscope.llm.counting import Tally, distinct_keys
+from shelfscope.llm.bundles import BUNDLE_BYTES, Bundles
+from shelfscope.llm.counting import CountTable, Tally, distinct_keys
 from shelfscope.llm.words import (
     Words,
     chained,
@@ -30,24 +30,26 @@ from shelfscope.llm.words import (
     records_of,
     window_hashes,
 )
+from shelfscope.storage.scratch import materialize
 
 RESULT_SCHEMA = """
     text STRING, n_words BIGINT, n_removed BIGINT,
     removed_spans ARRAY<STRUCT<first_word: BIGINT, n_words: BIGINT>>"""
-_ANCHORS, _EXTENSIONS = 0, 1
+_ANCHORS = CountTable(["anchor"], ["n_windows", "n_blocks"])
+_EXTENSIONS = CountTable(["passage", "head"], ["n_places"])
 # Anchor bits beyond those that number the corpus's bytes; under 1% of the blocks get a false hit.
 _SPARE_ANCHOR_BITS = 6
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 35, bundle_bytes: int = BUNDLE_BYTES, fan_out: int = FAN_OUT
+    docs: DataFrame, min_words: int = 35, bundle_bytes: int = BUNDLE_BYTES
 ) -> DataFrame:
     """Cut out every run of `min_words` words that also starts elsewhere, in any document.
 
     All occurrences go, the first too, and passages are judged on the input, not on what is left.
     Returns each row with `text` replaced by what remains, in its own spacing, and with `n_words`,
-    `n_removed` and `removed_spans`, whose words count from 0. `bundle_bytes` and `fan_out` bound
-    the memory of a task and do not change the result.
+    `n_removed` and `removed_spans`, whose words count from 0. `bundle_bytes` bounds the memory of
+    a task and does not change the result.
 
     A null text comes back empty, and a text of under `min_words` words whole. Ids are only carried
     along and may be null. Repeated rows repeat each other. An empty table stays empty, and result
@@ -55,17 +57,21 @@ def remove_repeated_passages(
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
-    bundles = Bundles(docs, bundle_bytes, fan_out)
+    bundles = Bundles(docs, bundle_bytes)
     anchor_bits = min(64, bundles.n_bytes.bit_length() + _SPARE_ANCHOR_BITS)
     passages = partial(_Passages, min_words=min_words, anchor_bits=anchor_bits)
 
-    anchors = bundles.count(lambda rows, _: {_ANCHORS: passages(rows).anchors()})
-    extensions = bundles.count(
-        lambda rows, totals: {_EXTENSIONS: passages(rows).extensions(totals)[0]}, anchors
+    windows = bundles.tally(_ANCHORS, lambda rows: passages(rows).anchors())
+    index = materialize(windows.where("n_blocks > 0").select("anchor").distinct(), "blocks")
+    # An anchor has at most one of each bundle's many rows, so probing needs no salt.
+    indexed = materialize(windows.join(index, "anchor", "left_semi"), "indexed-windows")
+    anchors = materialize(_ANCHORS.join_totals(indexed), "anchors")
+    near_hits = bundles.tally(
+        _EXTENSIONS, lambda rows, totals: passages(rows).extensions(totals)[0], anchors
     )
     return bundles.annotate(
         lambda rows, totals: passages(rows).without_repeats(totals),
-        anchors.unionByName(extensions),
+        anchors.unionByName(_EXTENSIONS.join_totals(near_hits), allowMissingColumns=True),
         RESULT_SCHEMA,
     )
 
@@ -87,9 +93,9 @@ class _Passages:
         counts = [np.bincount(k, minlength=self.keys.shape[1]) for k in (self.key_of, blocks)]
         return Tally(self.keys, np.array(counts))
 
-    def extensions(self, totals: Totals) -> tuple[Tally, np.ndarray, np.ndarray]:
+    def extensions(self, totals: pa.Table) -> tuple[Tally, np.ndarray, np.ndarray]:
         """The shortest passages that hold a hit: their tally, first words and places in it."""
-        n_windows, n_blocks = totals.get(_ANCHORS, np.zeros((2, 0)))
+        n_windows, n_blocks = _ANCHORS.totals_of(self.anchors(), totals)
         hits = self.probes[((n_windows > 1) & (n_blocks > 0))[self.key_of]]
         reach = self.min_words - self.block
         is_near = covered(np.maximum(hits - reach, 0), hits + 1, len(self.words))
@@ -98,10 +104,10 @@ class _Passages:
         keys, key_of = distinct_keys(chained(head, tail), head)
         return Tally(keys, np.bincount(key_of)[None]), starts, key_of
 
-    def without_repeats(self, totals: Totals) -> pa.Table:
+    def without_repeats(self, totals: pa.Table) -> pa.Table:
         """The columns of `RESULT_SCHEMA`."""
-        words, (_, starts, key_of) = self.words, self.extensions(totals)
-        repeats = starts[totals.get(_EXTENSIONS, np.zeros((1, 0)))[0, key_of] > 1]
+        words, (tally, starts, key_of) = self.words, self.extensions(totals)
+        repeats = starts[_EXTENSIONS.totals_of(tally, totals)[0, key_of] > 1]
         removed = covered(repeats, repeats + self.min_words, len(words))
         first = np.flatnonzero(removed & ((words.position == 0) | ~np.roll(removed, 1)))
         last = np.flatnonzero(removed & ((words.remaining == 1) | ~np.roll(removed, -1)))

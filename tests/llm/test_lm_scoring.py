@@ -1,6 +1,7 @@
 """Stupid-backoff scores."""
 
 import random
+import re
 from collections import Counter
 from math import log
 
@@ -12,6 +13,7 @@ from tests.llm.support import (
     ODD_TEXTS,
     assert_own_columns_survive,
     corpus,
+    plan_of,
     prose,
     with_clashing_columns,
 )
@@ -53,17 +55,21 @@ def test_a_worked_example(spark):
     )
 
 
-@pytest.mark.parametrize(("order", "fan_out", "every"), [(1, 64, 1), (3, 4, 1), (5, 64, 2)])
-def test_many_bundles_agree_with_brute_force(spark, order, fan_out, every):
+@pytest.mark.parametrize(("order", "every"), [(1, 1), (3, 1), (5, 2)])
+def test_many_bundles_agree_with_brute_force(spark, order, every):
     draw = random.Random(order)
     texts = [" ".join(draw.choices("abcdefg", k=draw.randrange(50))) for _ in range(40)]
     texts += [*ODD_TEXTS, prose(1, 20_000), prose(2, 300)]
     trusted = F.col("doc_id") % every == 0
-    scores = score_documents(corpus(spark, texts), order, 0.4, trusted, 300, fan_out)
+    scores = score_documents(corpus(spark, texts), order, 0.4, trusted, 300)
     expected = _brute_force(texts, order, range(0, len(texts), every))
     assert_same_rows(rows(scores, "doc_id", "log_score"), expected)
 
 
+def test_spark_joins_the_totals_to_the_ngrams(spark):
+    assert re.search(r"Join \[ngram#.*salt#", plan_of(score_documents(corpus(spark, ["a b"] * 2))))
+
+
 def test_repeated_rows_vouch_for_each_other(spark):
     docs = with_clashing_columns(corpus(spark, [(1, "a b"), (1, "a b"), (None, "c"), (2, None)]))
     scores = score_documents(docs)

@@ -1,12 +1,13 @@
 """Removing repeated passages."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from shelfscope.llm.counting import distinct_keys, partition_bits
+from shelfscope.llm.counting import CountTable, distinct_keys
 from shelfscope.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import (
     ODD_TEXTS,
@@ -47,12 +48,12 @@ def test_the_shortest_passage_is_found_at_every_alignment(spark):
     assert [n for _, n in removed] == [0] * 38 + [35] * 38
 
 
-@pytest.mark.parametrize(("width", "fan_out"), [(1, 64), (6, 64), (7, 4)])
-def test_many_bundles_and_relays_agree_with_brute_force(spark, width, fan_out):
+@pytest.mark.parametrize("width", [1, 6, 7])
+def test_many_bundles_agree_with_brute_force(spark, width):
     draw = random.Random(width)
     texts = [" ".join(draw.choices("abcd", k=draw.randrange(120))) for _ in range(60)]
     texts += ODD_TEXTS
-    result = remove_repeated_passages(corpus(spark, texts), width, 500, fan_out)
+    result = remove_repeated_passages(corpus(spark, texts), width, 500)
     assert _kept_words(result) == list(_brute_force(texts, width))
 
 
@@ -93,7 +94,15 @@ def test_wide_keys_are_told_apart_by_their_second_half():
     assert index.tolist() == [2, 0, 1, 2]
 
 
-def test_hops_are_added_as_senders_outgrow_the_fan_out():
-    assert partition_bits(0, 8192) == partition_bits(2, 8192) == [1]
-    assert partition_bits(8192, 8192) == [13]
-    assert partition_bits(20_000_000, 8192) == [12, 25]
+def test_spark_joins_the_totals_to_the_passages(spark):
+    result = remove_repeated_passages(corpus(spark, ["a b c"] * 2), 3)
+    assert re.search(r"Join \[passage#.*salt#", plan_of(result))
+
+
+def test_every_sender_of_a_salted_wide_key_gets_its_total_once(spark):
+    table = CountTable(["high", "low"], ["n"])
+    sent = [(sender, -5, 1, 2) for sender in range(30)]
+    sent += [(0, -5, 2, 1), (1, -5, 2, 3), (2, -5, 3, 9)]
+    joined = table.join_totals(spark.createDataFrame(sent, table.schema), rows_per_slice=4)
+    expected = [(sender, -5, 1, 60) for sender in range(30)] + [(0, -5, 2, 4), (1, -5, 2, 4)]
+    assert sorted(rows(joined)) == sorted(expected)
