@@ -1,15 +1,19 @@
 """The corpus tables, and the column expressions and frame helpers that the operators share."""
 
-from collections.abc import Iterable
+import os
+from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.errors import MissingInputError
 from shelfscope.operators.core.frames import unused_name
 from shelfscope.sources.tables import table_path
 from shelfscope.storage.files import require_path, total_size
 from shelfscope.storage.scratch import materialize
 
+DEFAULT_TOKENIZER = "piece_bpe_32k.model"
 # In the JVM, \s is exactly ASCII white space.
 WORD = r"\S+"
 _ODD_SPACING = r"\s{2,}|[\x09-\x0D]"
@@ -33,6 +37,17 @@ def read_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return scan
 
 
+def tokenizer_path(path: str | os.PathLike | None) -> Path:
+    """A tokenizer's file, by default `DEFAULT_TOKENIZER` in `$TOKENIZER_DIR`.
+
+    Only the submitting machine needs the file.
+    """
+    path = Path(path or Path(os.environ.get("TOKENIZER_DIR", ""), DEFAULT_TOKENIZER))
+    if not path.is_file():
+        raise MissingInputError(f"tokenizer not found at {path}")
+    return path
+
+
 def whole_text() -> Column:
     """The column `text`, with null as the empty text."""
     return F.coalesce("text", F.lit(""))
@@ -94,6 +109,19 @@ def with_fields(frame: DataFrame, record: Column, names: Iterable[str]) -> DataF
     return with_value(frame, helper, record).withColumns(fields).drop(helper)
 
 
+def carried() -> Column:
+    """All columns but the text as one struct `carried`, where their names clash with nothing."""
+    # Blanked and not dropped, as a struct needs a field and the text may be the only one.
+    return F.struct("*").withField("text", F.lit("")).alias("carried")
+
+
+def with_carried(rows: DataFrame, results: Sequence[str]) -> DataFrame:
+    """The columns in `carried`, but for the text and those named like results, then the results."""
+    replaced = {"text", *results}
+    names = [name for name in rows.schema["carried"].dataType.names if name.lower() not in replaced]
+    return rows.select(*(F.col("carried")[name].alias(name) for name in names), *results)
+
+
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents whose `document_key` is in the column `key` of `chosen`, each once."""
     key = unused_name("key", docs)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.llm.corpus import is_held_out, read_corpus_table, read_documents, single_spaced
 from shelfscope.llm.exact_dedup import find_exact_duplicates
+from shelfscope.llm.hard_negatives import mine_hard_negatives
 from shelfscope.llm.language_id import identify_languages, train_language_model
 from shelfscope.llm.lm_scoring import score_documents
 from shelfscope.llm.mixing import cycled_weights, plan_mix
@@ -12,11 +13,15 @@ from shelfscope.llm.quality import COUNTS, judge_quality, learn_quality_rules
 from shelfscope.llm.sentence_pieces import encode_and_verify, load_piece_model
 from shelfscope.llm.simhash import find_near_duplicates
 from shelfscope.llm.substring_dedup import remove_repeated_passages
+from shelfscope.llm.token_counts import count_tokens, load_tokenizer
 from shelfscope.llm.toxicity import score_toxicity, train_toxicity_model
+from shelfscope.llm.url_filter import judge_captures
+from shelfscope.llm.vector_codes import encode_vectors, train_codebooks, with_label_errors
 
 SOURCE_WEIGHTS, MIX_BUDGET, MAX_COPIES = (5, 2, 1), 1.5, 2
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 PASSAGE_WORDS = 35
+ANCHOR_EVERY = 100
 
 
 def exact_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -75,3 +80,36 @@ def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     rules = learn_quality_rules(docs, read_corpus_table(spark, input_dir, "labels"))
     judged = judge_quality(docs, rules)
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "rejected_by")
+
+
+def capture_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every row of `captures` with the verdict of `url_list` as it stood at the fetch."""
+    captures, entries = (read_corpus_table(spark, input_dir, t) for t in ("captures", "url_list"))
+    return judge_captures(captures, entries)
+
+
+def token_counts(
+    spark: SparkSession, input_dir: str, tokenizer: str | None = None, cache_dir: str | None = None
+) -> DataFrame:
+    """The bytes and tokens of every document; with a cache folder, only new texts are encoded."""
+    docs = read_documents(spark, input_dir).select("doc_id", "text")
+    return count_tokens(docs, load_tokenizer(tokenizer), cache_dir)
+
+
+def hard_negatives(
+    spark: SparkSession, input_dir: str, anchor_every: int = ANCHOR_EVERY
+) -> DataFrame:
+    """Triples of anchor, positive and hard negative for the ids divisible by `anchor_every`."""
+    vectors = read_corpus_table(spark, input_dir, "embeddings")
+    return mine_hard_negatives(vectors, F.col("vec_id") % anchor_every == 0)
+
+
+def vector_codes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The four-byte code of every embedding, what it loses, and what its whole label loses."""
+    vectors = read_corpus_table(spark, input_dir, "embeddings")
+    codebooks = train_codebooks(vectors)
+    encoded = encode_vectors(vectors, codebooks).select("vec_id", "label", "code", "error")
+    code, digest = F.lower(F.hex("code")), F.lit(codebooks.digest)
+    return with_label_errors(encoded).select(
+        "vec_id", code.alias("code"), "error", "label_error", digest.alias("codebooks_sha256")
+    )

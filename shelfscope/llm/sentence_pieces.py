@@ -16,7 +16,6 @@ from heapq import merge
 from itertools import pairwise
 from math import inf
 from operator import itemgetter
-from pathlib import Path
 
 import ahocorasick
 import numpy as np
@@ -27,8 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from shelfscope.errors import MissingInputError
-from shelfscope.llm.corpus import valid_text, with_fields, with_value
+from shelfscope.llm.corpus import tokenizer_path, valid_text, with_fields, with_value
 from shelfscope.llm.words import (
     from_buffers,
     lists_of,
@@ -39,7 +37,6 @@ from shelfscope.llm.words import (
     to_buffers,
 )
 
-DEFAULT_MODEL = "piece_bpe_32k.model"
 # How model files write a space, and what the format takes off the lowest score for an unknown.
 _SPACE_MARK, _UNKNOWN_PENALTY = "▁", 10.0
 _CONTINUATION_BYTES = slice(0x80, 0xC0)
@@ -63,13 +60,8 @@ class PieceModel:
 
 
 def load_piece_model(path: str | os.PathLike | None = None) -> PieceModel:
-    """Read a unigram or BPE `.model` file; by default `DEFAULT_MODEL` in `$TOKENIZER_DIR`.
-
-    Only the submitting machine needs the file.
-    """
-    path = Path(path or Path(os.environ.get("TOKENIZER_DIR", ""), DEFAULT_MODEL))
-    if not path.is_file():
-        raise MissingInputError(f"SentencePiece model not found at {path}")
+    """Read a unigram or BPE `.model` file; see `tokenizer_path`."""
+    path = tokenizer_path(path)
     stored = sentencepiece_model_pb2.ModelProto.FromString(path.read_bytes())
     trainer, normalizer, kinds = stored.trainer_spec, stored.normalizer_spec, stored.SentencePiece
     if (

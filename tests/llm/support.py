@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable, Sequence
+from math import floor, inf, isfinite, nan
 from pathlib import Path
 
 import duckdb
@@ -15,6 +16,9 @@ from tests.support.compare import assert_same_rows, rows
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
 )
+EMBEDDINGS = pa.schema(
+    {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}
+)
 # Three invented languages.
 SYLLABLES = {
     "ka": ("ka", "ki", "to", "na", "mu", "shi", "ro"),
@@ -33,6 +37,18 @@ ODD_TEXTS = (
     "x" * 5000,
     "again " * 120,
 )
+ODD_VECTORS = (
+    None,
+    [],
+    [0.25],
+    [0.0, -0.0, 0.0, 0.0],
+    [-1e-9, 1e-9, -1e-9, 1e-9],
+    [40.0, -40.0, 40.0, 40.0],
+    [0.5, None, 0.5, 0.5],
+    [0.5, nan, 0.5, 0.5],
+    [inf, 0.5, 0.5, 0.5],
+    [0.5, 0.5, 0.5, -inf],
+)
 # Result and helper columns of the operators, and names that need quoting.
 CLASHING_NAMES = """
     key kept score size count copies chance target weight origin fingerprint recipe n_words counts
@@ -58,6 +74,21 @@ def corpus(spark: SparkSession, documents: Iterable[Sequence | str | None]) -> D
     return spark.createDataFrame(table_of(documents)).repartition(3)
 
 
+def embeddings(spark: SparkSession, table: Iterable[Sequence]) -> DataFrame:
+    """Rows of id, vector and label as a frame with several partitions."""
+    records = [dict(zip(EMBEDDINGS.names, row)) for row in table]
+    return spark.createDataFrame(pa.Table.from_pylist(records, EMBEDDINGS)).repartition(3)
+
+
+def usable_integer_rows(table: Iterable[Sequence], scale: int, width: int) -> list[tuple]:
+    """The rows with a finite vector, which is scaled, rounded down and filled up with zeros."""
+    return [
+        (no, [floor(scale * x) for x in vector] + [0] * (width - len(vector)), label)
+        for no, vector, label in table
+        if vector is not None and all(x is not None and isfinite(x) for x in vector)
+    ]
+
+
 def write_corpus(folder: Path, documents: Iterable[Sequence | str | None]) -> str:
     """An input folder with the documents and no labels."""
     labels = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
@@ -79,10 +110,12 @@ def assert_own_columns_survive(result: DataFrame, *replaced: str) -> None:
     assert {first[name] for name in CLASHING_NAMES if name.lower() not in replaced} == {"mine"}
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, input_dir: str) -> None:
-    """Fail unless the frame has the rows that DuckDB gets from the folder's `documents`."""
+def assert_matches_sql(
+    frame: DataFrame, sql: str, input_dir: str, table: str = "documents"
+) -> None:
+    """Fail unless the frame has the rows that DuckDB gets from one of the folder's tables."""
     with duckdb.connect() as database:
-        database.read_parquet(f"{input_dir}/documents.parquet").create_view("documents")
+        database.read_parquet(f"{input_dir}/{table}.parquet").create_view(table)
         expected = database.sql(sql)
         assert_same_rows(rows(frame, *expected.columns), expected.fetchall())
 

@@ -22,6 +22,7 @@ WITHOUT_SQL = (
     queries.toxicity_scores,
     queries.near_duplicate_groups,
     queries.piece_encodings,
+    queries.token_counts,
 )
 
 
@@ -43,6 +44,11 @@ def test_query_matches_its_sql(spark, request, name, folder):
     assert_matches_sql(WITH_SQL[name](spark, inputs), statement(name), inputs)
 
 
+def test_hard_negatives_match_their_sql(spark, sample_dir):
+    mined = queries.hard_negatives(spark, sample_dir)
+    assert_matches_sql(mined, statement("hard_negatives"), sample_dir, "embeddings")
+
+
 @pytest.mark.usefixtures("losing_shuffle_output")
 @pytest.mark.parametrize("name", ["exact_duplicate_groups", "repeated_passage_removal"])
 def test_results_survive_the_loss_of_shuffle_output(spark, sample_dir, name):

@@ -1,17 +1,14 @@
 """Encoding and decoding, against the SentencePiece library."""
 
-import os
 import random
-from pathlib import Path
 
 import pytest
 import sentencepiece
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from shelfscope.errors import MissingInputError
-from shelfscope.llm.corpus import read_documents
+from shelfscope.llm.corpus import read_documents, tokenizer_path
 from shelfscope.llm.sentence_pieces import (
-    DEFAULT_MODEL,
     decode_documents,
     encode_and_verify,
     encode_documents,
@@ -48,7 +45,7 @@ def test_a_bpe_model_gives_the_ids_of_its_own_library(spark, sample_dir):
     noise = ["".join(draw.choices("aaeint  \n=-é漢😀", k=200)) for _ in range(200)]
     docs = corpus(spark, [*ODD_TEXTS, *noise, " " * 50 + "x", prose(0, 100_000, "жи")])
     docs = docs.select("text").union(read_documents(spark, sample_dir).select("text"))
-    _assert_like_the_library(docs, Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+    _assert_like_the_library(docs, tokenizer_path(None))
 
 
 @pytest.mark.parametrize("tidies_spaces", [False, True])
