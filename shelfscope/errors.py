@@ -27,3 +27,7 @@ class OccupiedOutputError(ShelfscopeError, FileExistsError):
 
 class ChangedInputError(ShelfscopeError, ValueError):
     """An input has changed in a way that a stored table cannot follow without a rebuild."""
+
+
+class BrokenInputError(ShelfscopeError, ValueError):
+    """An input file is damaged so that its lines cannot be told apart."""

@@ -49,14 +49,33 @@ def first_price(text: Column | str, patterns: Column | str) -> Column:
     """
 
     def amount(pattern: Column) -> Column:
-        any_case = F.concat(F.lit("(?iU)"), F.regexp_replace(pattern, _PYTHON_GROUP_NAME, ""))
-        captured = F.call_function("regexp_extract", text, any_case, F.lit(1))
+        captured = F.call_function("regexp_extract", text, _as_tried(pattern), F.lit(1))
         return plain_decimal(F.replace(captured, F.lit(",")))
 
     nothing = F.lit(None).cast("double")
     return F.aggregate(patterns, nothing, lambda found, pattern: F.coalesce(found, amount(pattern)))
 
 
+def pattern_problem(pattern: Column) -> Column:
+    """Why `first_price` could not use a pattern: `invalid_pattern`, `groupless_pattern` or null."""
+
+    def if_valid(source: Column) -> Column:
+        return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), source)
+
+    # The probe never enters the pattern. Its own group is the first only if the pattern has none.
+    probes = (
+        if_valid(F.concat(F.lit("(?!)(?:"), _as_tried(pattern), F.lit(rf"{closing}|(a)\1")))
+        for closing in ("\n)", r"\E)")
+    )
+    return F.when(if_valid(_as_tried(pattern)).isNull(), "invalid_pattern").when(
+        F.regexp_like(F.lit("aa"), F.coalesce(*probes)), "groupless_pattern"
+    )
+
+
+def _as_tried(pattern: Column) -> Column:
+    return F.concat(F.lit("(?iU)"), F.regexp_replace(pattern, _PYTHON_GROUP_NAME, ""))
+
+
 def _decode_entities(texts: pd.Series) -> pd.Series:
     # Python refuses to read thousands of digits as a number. Eight are already beyond Unicode,
     # so shortening such an entity does not change what it decodes to.

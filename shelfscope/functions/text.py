@@ -31,6 +31,11 @@ def has_content(text: Column | str) -> Column:
     return F.rlike(or_default(text), F.lit(r"(?U)\S"))
 
 
+def percent_decoded(text: Column) -> Column:
+    """Decode the `%XX` escapes of a path, in which `+` is no space; a broken one stays as it is."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
 def match_key(text: Column | str) -> Column:
     """The form in which names and links are compared: trimmed and lower-cased."""
     return F.lower(trimmed(text))

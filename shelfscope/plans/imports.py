@@ -1,30 +1,50 @@
-"""Getting started: filling an input folder from the files that collectors and exports leave."""
+"""Getting started: filling an input folder from the files that collectors and exports leave.
 
+Imports only ever add to a table. What they cannot use is set aside in `output_dir` with a
+`problem`, and is looked at again by the next import, so the report lists all that is outstanding.
+"""
+
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.errors import ChangedInputError
+from shelfscope.functions.text import percent_decoded
 from shelfscope.operators.core.frames import conformed, union_all
 from shelfscope.plans.outputs import output_folder, set_aside
 from shelfscope.session import run_together
 from shelfscope.sources import interest_files, saved_calls
+from shelfscope.sources.analyst_lists import read_request_list, read_watch_list
 from shelfscope.sources.feed import read_feed_csv
+from shelfscope.sources.ledger import Ledger, reconcile, version_of
 from shelfscope.sources.review_files import read_review_exports
-from shelfscope.sources.tables import SCHEMAS, append_to_table, next_free_id, require_columns
-from shelfscope.storage.csv_folders import read_csv_by_header
+from shelfscope.sources.tables import (
+    SCHEMAS,
+    append_to_table,
+    column_names,
+    next_free_id,
+    require_columns,
+    stored_rows,
+)
+from shelfscope.storage.csv_exports import read_layouts
 from shelfscope.storage.files import join_path, require_path
 from shelfscope.storage.scratch import materialize
+from shelfscope.storage.text_files import ORIGIN, origin, with_position
+
+CONFLICT = "conflict"
 
 
 def import_feed_csv(spark: SparkSession, csv_path: str, input_dir: str) -> DataFrame:
     """Add marketplace CSV files to the input table `listing_feed`, and return that table."""
-    return _append_numbered(read_feed_csv(spark, csv_path), input_dir, "listing_feed")
+    return _append_numbered(read_feed_csv(spark, csv_path, [ORIGIN]), input_dir, "listing_feed")
 
 
 def import_review_csv(spark: SparkSession, csv_path: str, input_dir: str) -> DataFrame:
     """Add a review CSV export to the input table `raw_reviews`, and return that table."""
-    return _append_numbered(read_review_exports(spark, [csv_path]), input_dir, "raw_reviews")
+    reviews = read_review_exports(spark, [csv_path], [ORIGIN])
+    return _append_numbered(reviews, input_dir, "raw_reviews")
 
 
 def import_brand_rules(spark: SparkSession, csv_path: str, input_dir: str) -> DataFrame:
@@ -33,27 +53,30 @@ def import_brand_rules(spark: SparkSession, csv_path: str, input_dir: str) -> Da
     Unless the file has a `rule_no`, its rules are tried in its order, after those already there.
     """
     require_path(spark, csv_path, "brand rule file")
-    rules = read_csv_by_header(spark, csv_path, SCHEMAS["brand_rules"])
-    require_columns(rules, ["brand_pattern", "brand"], f"brand rule file {csv_path}")
-    rules = conformed(rules, SCHEMAS["brand_rules"], {}).dropna(subset=["brand_pattern", "brand"])
-    return _append_numbered(rules, input_dir, "brand_rules")
+    files = [layout.typed(SCHEMAS["brand_rules"]) for layout in read_layouts(spark, [csv_path])]
+    for rules in files:
+        require_columns(rules, ["brand_pattern", "brand"], f"brand rule file {csv_path}")
+    rules = conformed(union_all(files), SCHEMAS["brand_rules"], {}, [ORIGIN])
+    complete = rules.dropna(subset=["brand_pattern", "brand"])
+    return _append_numbered(complete, input_dir, "brand_rules")
 
 
-def import_saved_calls(spark: SparkSession, landing_dir: str, input_dir: str) -> DataFrame:
+def import_saved_calls(
+    spark: SparkSession, landing_dir: str, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Add saved rate answers, API bodies and store pages to their input tables; return all calls.
 
     `landing_dir` has a folder for any of `fx_snapshots`, `catalog_responses`, `review_responses`
     and `store_pages`, with single answers in `bodies` or JSON lines in `calls`. All four tables
-    exist afterwards. Bodies are stored as they are, and no call is added twice.
+    exist afterwards. Bodies are stored as they are, and no call is added twice. Unreadable lines,
+    calls without a required column, and differing calls under one id go to `rejected_calls`.
     """
     require_path(spark, landing_dir, "landing folder")
-
-    def imported(table: str) -> DataFrame:
-        calls = saved_calls.read_saved_calls(spark, join_path(landing_dir, table), table)
-        stored = append_to_table(calls, input_dir, table, unless_present=calls.columns[:1])
-        return saved_calls.in_one_layout(stored, table)
-
-    return union_all(run_together(spark, *(partial(imported, t) for t in saved_calls.CALL_TABLES)))
+    tables = saved_calls.CALL_TABLES
+    steps = (partial(_import_calls, spark, join_path(landing_dir, t), input_dir, t) for t in tables)
+    rejected = union_all(run_together(spark, *steps))
+    set_aside(rejected, output_folder(spark, output_dir), "rejected_calls")
+    return union_all(saved_calls.in_one_layout(stored_rows(spark, input_dir, t), t) for t in tables)
 
 
 def import_interest_csv(
@@ -62,21 +85,121 @@ def import_interest_csv(
     """Add search-interest exports to the input table `interest_points`, and return it with terms.
 
     An export is named `<series id>_<UTC time>`, like `17_20250801T120000Z.csv`, and is imported
-    only once. Those that are empty or unusable are listed in `skipped_exports`.
+    only once. Those that are empty or unusable, or differ from another of the same series and time,
+    are listed in `skipped_exports`. Lines with an unreadable date, value or flag go to
+    `rejected_points`; to make up for them, land the corrected export under a later time.
     """
-    exports = materialize(interest_files.read_exports(spark, landing_dir), "exports")
-    skipped = exports.where("problem IS NOT NULL").select("path", "series_id", "problem")
-    set_aside(skipped, output_folder(spark, output_dir), "skipped_exports")
-    points = interest_files.points_of(exports)
-    stored = append_to_table(
-        points, input_dir, "interest_points", interest_files.EXPORT_ID, extras=["term"]
+    require_path(spark, landing_dir, "folder of search-interest exports")
+    table, extras = "interest_points", interest_files.EXTRA_COLUMNS
+    ledger, folder = Ledger(spark, input_dir, table), output_folder(spark, output_dir)
+    files = ledger.scan(landing_dir)
+    exports = materialize(interest_files.parse_exports(files.where("NOT was_imported")), "exports")
+    stored = stored_rows(spark, input_dir, table, extras).select(
+        interest_files.export_key(), F.col("export_digest").alias("version")
     )
-    return stored.select(points.columns)
+    new, skipped = _sorted_out(exports, stored, ["path", "key.series_id"])
+    points = interest_files.points_of(new).where("problem IS NULL")
+    lines = interest_files.points_of(exports.where("problem IS NULL"))
+    unusable = lines.where("problem IS NOT NULL").select("path", "series_id", "line", "problem")
+    *unfinished, imported = run_together(
+        spark,
+        lambda: set_aside(skipped, folder, "skipped_exports"),
+        lambda: set_aside(unusable, folder, "rejected_points"),
+        lambda: append_to_table(points, input_dir, table, extras),
+    )
+    ledger.note(files, union_all(unfinished))
+    return imported.select(*interest_files.POINT_COLUMNS)
+
+
+def import_watched_products(
+    spark: SparkSession, list_paths: list[str], input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fill the input table `watched_products` from a list with one JSON object per line.
+
+    An entry has `source`, `brand`, `product_name`, `category`, `url`, `price_patterns` and, unless
+    it is `USD`, `currency_original`. Files are read in the order of their names, and `watch_id` is
+    an entry's position among the usable ones. Unreadable lines, incomplete entries and patterns
+    that are invalid or capture nothing go to `rejected_products`.
+
+    The list may grow at its end. Stored listings refer to its ids, so if an imported entry has
+    changed, moved or gone, the import fails and leaves the table as it is.
+    """
+    table, lines = "watched_products", read_watch_list(spark, list_paths)
+    path = percent_decoded(F.col("uri")).alias("path")
+    unusable = lines.where("problem IS NOT NULL").select(path, "line", "problem")
+    set_aside(unusable, output_folder(spark, output_dir), "rejected_products")
+    place = origin(F.col("split"), F.monotonically_increasing_id())
+    usable = lines.where("problem IS NULL").select(*column_names(table)[1:], place)
+    entries = _keyed(with_position(materialize(usable, "watched"), "watch_id"), table)
+
+    stored = _keyed(stored_rows(spark, input_dir, table), table)
+    changed = stored.join(entries, ["key", "version"], "left_anti").agg(F.min("key")).first()[0]
+    if changed is not None:
+        raise ChangedInputError(
+            f"entry {changed} of the list is not the imported one; to start anew, "
+            f"move {table}.parquet out of {input_dir}"
+        )
+    return append_to_table(entries.join(stored, "key", "left_anti"), input_dir, table)
+
+
+def import_trend_requests(
+    spark: SparkSession, csv_paths: list[str], input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add CSV lists of search terms to the input table `trend_requests`, and return that table.
+
+    Every file needs `series_id`, `term`, `start_date`, `end_date` and `freq`, in any order; without
+    `geo`, its requests are worldwide. No request is added twice. Lines with an unreadable id or
+    date, and differing lines under one id, go to `rejected_requests`.
+    """
+    table = "trend_requests"
+    lines = materialize(_keyed(read_request_list(spark, csv_paths), table), "requests")
+    stored = _keyed(stored_rows(spark, input_dir, table), table)
+    new, rejected = _sorted_out(lines, stored, ["path", "series_id", "line"])
+    set_aside(rejected, output_folder(spark, output_dir), "rejected_requests")
+    return append_to_table(new, input_dir, table)
+
+
+def imported_files(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The ledger of an input folder: the single answers and exports that went into each table."""
+    return union_all(
+        Ledger(spark, input_dir, table).entries().select(F.lit(table).alias("input_table"), "*")
+        for table in (*saved_calls.CALL_TABLES, "interest_points")
+    )
+
+
+def _import_calls(spark: SparkSession, folder: str, input_dir: str, table: str) -> DataFrame:
+    """Import one table's calls, and return those that were rejected."""
+    ledger = Ledger(spark, input_dir, table)
+    files = ledger.scan(join_path(folder, "bodies"))
+    listed = saved_calls.read_listed_calls(spark, join_path(folder, "calls"), table)
+    calls = materialize(saved_calls.claimed_calls(listed, files, table), "calls")
+    stored = saved_calls.stored_versions(stored_rows(spark, input_dir, table), table)
+    new, rejected = _sorted_out(calls, stored, ["key AS call_id", "path", "list_path", "line"])
+    append_to_table(new, input_dir, table)
+    if not files.isEmpty():
+        ledger.note(files, rejected)
+    return rejected.select(F.lit(table).alias("input_table"), "*")
+
+
+def _sorted_out(
+    claims: DataFrame, stored: DataFrame, reported: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The claims that can be added, and the `reported` values and `problem` of those ruled out."""
+    new, conflicting = reconcile(claims.where("problem IS NULL"), stored)
+    unusable = claims.where("problem IS NOT NULL").selectExpr(*reported, "problem")
+    return new, unusable.union(conflicting.selectExpr(*reported, f"'{CONFLICT}'"))
+
+
+def _keyed(rows: DataFrame, table: str) -> DataFrame:
+    names = column_names(table)
+    return rows.withColumns({"key": F.col(names[0]), "version": version_of(*names)})
 
 
 def _append_numbered(lines: DataFrame, input_dir: str, table: str) -> DataFrame:
-    """Lines without an id get ids after the table's own, ascending within each file."""
+    """Lines without an id get ids after the table's own, in the order of their files."""
     id_column = lines.columns[0]
-    new_id = next_free_id(lines.sparkSession, input_dir, table) + F.monotonically_increasing_id()
-    numbered = lines.withColumn(id_column, F.coalesce(id_column, new_id))
-    return append_to_table(numbered, input_dir, table)
+    if not lines.where(F.col(id_column).isNull()).isEmpty():
+        new_id = F.col("position") + (next_free_id(lines.sparkSession, input_dir, table) - 1)
+        lines = with_position(lines, "position")
+        lines = lines.withColumn(id_column, F.coalesce(id_column, new_id))
+    return append_to_table(lines, input_dir, table)

@@ -8,27 +8,31 @@ from pyspark.sql import functions as F
 from shelfscope.functions.numbers import digit_count, plain_decimal, price_amount
 from shelfscope.functions.prices import in_tenge
 from shelfscope.functions.text import null_if_empty, or_default, stable_id, trimmed
-from shelfscope.operators.core.frames import conformed, with_computed
+from shelfscope.operators.core.frames import conformed, union_all, with_computed
 from shelfscope.sources.fx import Rates
 from shelfscope.sources.listing import DEFAULT_CATEGORY, as_listings
 from shelfscope.sources.tables import SCHEMAS, require_columns
-from shelfscope.storage.csv_folders import read_csv_by_header, without_missing_markers
+from shelfscope.storage.csv_exports import read_layouts
+from shelfscope.storage.csv_folders import without_missing_markers
 from shelfscope.storage.files import require_path
+from shelfscope.storage.text_files import ORIGIN
 
 FEED_SOURCE = "feed_csv"
 
 
-def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_feed_csv(spark: SparkSession, path: str, extras: Sequence[str] = ()) -> DataFrame:
     """Read the feed from CSV files, keeping every cell as written except missing-value markers.
 
     A marketplace's own export has no `row_id`, which is then null, and no `scraped_at`, which is
-    then the time of its file.
+    then the time of its file. `extras` may ask for each line's `ORIGIN`.
     """
     require_path(spark, path, "marketplace feed")
-    lines = read_csv_by_header(spark, path, SCHEMAS["listing_feed"])
-    require_columns(lines, ["name"], f"marketplace feed {path}")
-    file_time = {"scraped_at": "_metadata.file_modification_time"}
-    return without_missing_markers(conformed(lines, SCHEMAS["listing_feed"], file_time))
+    schema, file_time = SCHEMAS["listing_feed"], {"scraped_at": f"{ORIGIN}.modified_at"}
+    exports = [layout.typed(schema) for layout in read_layouts(spark, [path])]
+    for lines in exports:
+        require_columns(lines, ["name"], f"marketplace feed {path}")
+    feed = union_all(conformed(lines, schema, file_time, extras) for lines in exports)
+    return without_missing_markers(feed)
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:

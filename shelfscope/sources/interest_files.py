@@ -5,30 +5,37 @@ and the UTC time of the fetch: a file or folder is named like `17_20250801T12000
 seconds may have a fraction. Every file has a header of its own, so each is parsed as one text.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.functions.text import has_content, percent_decoded
 from shelfscope.operators.core.frames import with_computed
-from shelfscope.storage.files import read_whole_files, require_path
 
-EXPORT_ID = ("series_id", "fetched_at")
+POINT_COLUMNS = ("series_id", "term", "point_date", "interest", "is_partial", "fetched_at")
+# What the table keeps beside its declared columns.
+EXTRA_COLUMNS = ("term", "export_digest")
 
 _NAME = r"^.*[/=](-?[0-9]+)_([0-9]{8}T[0-9]{6}(?:\.[0-9]{1,6})?Z)"
 _TIME_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]X"
 _CELL = r'"(?:[^"]++|"")*+"|[^,\r\n]*+'
 # After any byte-order mark: the second cell with its comma, the other cells, and the data lines.
-_LAYOUT = rf"(?s)^\uFEFF?+(?:{_CELL})(,(?:{_CELL}))?([^\r\n]*)(.*)"
+_LAYOUT = rf"(?s)^\ufeff?+(?:{_CELL})(,(?:{_CELL}))?([^\r\n]*)(.*)"
 
 
-def read_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file, with the `problem` that keeps it from being imported, or null."""
-    require_path(spark, folder, "folder of search-interest exports")
-    files = read_whole_files(spark, folder)
+def export_key() -> Column:
+    """What tells exports apart: their series and the time of their fetch."""
+    return F.struct("series_id", "fetched_at").alias("key")
+
+
+def parse_exports(files: DataFrame) -> DataFrame:
+    """One row per file of a `Ledger.scan`, with the `problem` that rules it out, or null."""
     second, others, data = (F.regexp_extract("text", _LAYOUT, group) for group in (1, 2, 3))
+    whole_path = F.concat(percent_decoded(F.col("folder")), "path")
+    series, time = (F.regexp_extract(whole_path, _NAME, group) for group in (1, 2))
     exports = with_computed(
         files,
-        series_id=F.regexp_extract("path", _NAME, 1).try_cast("long"),
-        fetched_at=F.try_to_timestamp(F.regexp_extract("path", _NAME, 2), F.lit(_TIME_FORMAT)),
+        series_id=series.try_cast("long"),
+        fetched_at=F.try_to_timestamp(time, F.lit(_TIME_FORMAT)),
         second=second,
         has_flags=others.contains("isPartial"),
         lines=F.regexp_extract_all(data, F.lit(r"[^\r\n]+"), 0),
@@ -37,25 +44,37 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     unquoted = F.replace(F.substring(cell, 3, F.length(cell) - 3), F.lit('""'), F.lit('"'))
     holds_only_flags = F.get("lines", 0).rlike('(?i)^[^,]*,"?(true|false)"?$')
     problem = (
-        F.when(F.size("lines") == 0, "empty")
+        F.when(F.col("text").isNull(), "not_utf8")
+        .when(F.size("lines") == 0, "empty")
         .when((cell == "") | holds_only_flags, "no_value_column")
         .when(F.col("series_id").isNull() | F.col("fetched_at").isNull(), "unreadable_name")
     )
     term = F.when(cell.startswith(',"'), unquoted).otherwise(F.substr(cell, F.lit(2)))
-    return exports.withColumns({"term": term, "problem": problem}).select(
-        "path", *EXPORT_ID, "term", "has_flags", "lines", "problem"
-    )
+    exports = exports.withColumns({"term": term, "problem": problem, "version": F.col("digest")})
+    return exports.select("path", export_key(), "version", "term", "has_flags", "lines", "problem")
 
 
 def points_of(exports: DataFrame) -> DataFrame:
-    """One point per data line of the usable exports; a cell that is empty or unreadable is null."""
-    lines = exports.where("problem IS NULL").withColumn("line", F.explode("lines"))
-    date, value, flag = (F.get(F.split(F.replace("line", F.lit('"')), ","), no) for no in range(3))
+    """One point per data `line`, with the `problem` that rules it out; empty cells are null."""
+    lines = exports.withColumn("line", F.explode("lines")).where(has_content("line"))
+    lines = lines.withColumn("cells", F.split(F.replace("line", F.lit('"')), ","))
+    date, value, flag = (F.get("cells", no) for no in range(3))
+    number = value.try_cast("double")
+    interest = F.when(number == number.try_cast("int"), number.try_cast("int"))
+    problem = (
+        F.when(~date.rlike(r"^\s*\d{4}-") | date.try_cast("date").isNull(), "unreadable_date")
+        .when(has_content(value) & interest.isNull(), "unreadable_value")
+        .when(F.size("cells") > 2 + F.col("has_flags").cast("int"), "surplus_cells")
+        .when(has_content(flag) & flag.try_cast("boolean").isNull(), "unreadable_flag")
+    )
     return lines.select(
-        "series_id",
+        "key.*",
         "term",
         date.try_cast("date").alias("point_date"),
-        value.try_cast("double").try_cast("int").alias("interest"),
+        interest.alias("interest"),
         (F.col("has_flags") & flag.try_cast("boolean")).alias("is_partial"),
-        "fetched_at",
+        F.col("version").alias("export_digest"),
+        "path",
+        "line",
+        problem.alias("problem"),
     )

@@ -10,7 +10,8 @@ from shelfscope.functions.text import has_content
 from shelfscope.operators.core.frames import conformed, union_all
 from shelfscope.session import run_together
 from shelfscope.sources.tables import SCHEMAS, on_all_cores, require_columns, table_path
-from shelfscope.storage.csv_folders import read_csv_by_header, without_missing_markers
+from shelfscope.storage.csv_exports import read_layouts
+from shelfscope.storage.csv_folders import without_missing_markers
 from shelfscope.storage.files import require_path
 
 UNKNOWN = "unknown"
@@ -24,23 +25,31 @@ def read_reviews(spark: SparkSession, input_dir: str) -> DataFrame:
     return complete_reviews(on_all_cores(spark.read.parquet(path)), "input table raw_reviews")
 
 
-def read_review_exports(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The reviews with a text in CSV exports; each path is a file or folder of one layout."""
-    return union_all(run_together(spark, *(partial(_read_export, spark, path) for path in paths)))
+def read_review_exports(
+    spark: SparkSession, paths: Sequence[str], extras: Sequence[str] = ()
+) -> DataFrame:
+    """The reviews with a text in CSV files or folders; each file goes by its own header."""
+    exports = run_together(spark, *(partial(_read_export, spark, path, extras) for path in paths))
+    return union_all(exports)
 
 
-def complete_reviews(reviews: DataFrame, origin: str = "the review table") -> DataFrame:
+def complete_reviews(
+    reviews: DataFrame, origin: str = "the review table", extras: Sequence[str] = ()
+) -> DataFrame:
     """Bring reviews of any layout into the declared one, with numeric ratings and no blank texts.
 
     Only `text` is required. An absent `source` or `competitor` column becomes `unknown` and any
     other null, while a null inside a present column stays null.
     """
     require_columns(reviews, ["text"], origin)
-    with_text = conformed(reviews, SCHEMAS["raw_reviews"], _DEFAULTS).where(has_content("text"))
-    return with_text.withColumn("rating", plain_decimal("rating"))
+    complete = conformed(reviews, SCHEMAS["raw_reviews"], _DEFAULTS, extras)
+    return complete.where(has_content("text")).withColumn("rating", plain_decimal("rating"))
 
 
-def _read_export(spark: SparkSession, path: str) -> DataFrame:
+def _read_export(spark: SparkSession, path: str, extras: Sequence[str]) -> DataFrame:
     require_path(spark, path, "review export")
-    export = read_csv_by_header(spark, path, SCHEMAS["raw_reviews"])
-    return complete_reviews(without_missing_markers(export), f"review export {path}")
+    exports = (layout.typed(SCHEMAS["raw_reviews"]) for layout in read_layouts(spark, [path]))
+    return union_all(
+        complete_reviews(without_missing_markers(export), f"review export {path}", extras)
+        for export in exports
+    )

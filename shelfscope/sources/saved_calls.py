@@ -1,11 +1,11 @@
 """Calls as a collector saves them: UTF-8 text files in one folder per input table.
 
-`calls` holds JSON lines with the table's columns, and `bodies` an answer or page per file.
-Either may be absent. A file named `<id>.<anything>` is the body of the call with that id.
+`calls` holds JSON lines with the table's columns, and `bodies` an answer or page per file. Either
+may be absent. A file directly in `bodies` named `<id>.<extension>` is the body of the call with
+that id. Any other file gets an id from its path and content, so distinct files never merge.
 
 A file without a line in `calls` is a call of its own. It has status 200 and the time of the file,
-and folders named `<column>=<value>` give it other columns, with `/` written as `%2F`. Unless its
-name is an id, its path and content decide its id.
+and folders named `<column>=<value>` give it other columns, with `/` written as `%2F`.
 """
 
 from typing import NamedTuple
@@ -13,10 +13,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.functions.text import null_if_empty, percent_decoded
 from shelfscope.operators.core.frames import conformed, constant_frame
 from shelfscope.sources.calls import HTTP_OK
-from shelfscope.sources.tables import SCHEMAS
-from shelfscope.storage.files import exists, join_path, read_whole_files
+from shelfscope.sources.ledger import first_missing, version_of
+from shelfscope.sources.tables import SCHEMAS, column_names
+from shelfscope.storage.files import exists
+from shelfscope.storage.text_files import read_json_lines
 
 
 class CallColumns(NamedTuple):
@@ -33,49 +36,95 @@ CALL_TABLES = {
     "review_responses": CallColumns("response_id", "collected_at", "body"),
     "store_pages": CallColumns("fetch_id", "fetched_at", "html"),
 }
+# What a call must state, beside its id and time, for the jobs to make sense of it.
+REQUIRED_COLUMNS = {
+    "fx_snapshots": (),
+    "catalog_responses": ("api", "endpoint"),
+    "review_responses": ("source", "competitor"),
+    "store_pages": ("url",),
+}
 CALL_SCHEMA = """
     input_table STRING, call_id BIGINT, called_at TIMESTAMP, http_status INT, api STRING,
     endpoint STRING, request_category STRING, source STRING, competitor STRING, url STRING,
     body STRING"""
 
 
-def read_saved_calls(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The calls saved in a table's folder, each once, with that table's columns."""
-    names = CALL_TABLES[table]
-    lines, bodies = join_path(folder, "calls"), join_path(folder, "bodies")
-    calls = constant_frame(spark, [], SCHEMAS[table])
-    if exists(spark, lines):
-        reader = spark.read.options(mode="FAILFAST", timeZone="UTC", recursiveFileLookup=True)
-        calls = reader.schema(SCHEMAS[table]).json(lines)
-    if exists(spark, bodies):
-        calls = _with_single_files(calls, read_whole_files(spark, bodies), names)
-    return calls.dropDuplicates([names.call_id])
+def read_listed_calls(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The lines in a folder `calls`, if it exists, with their `list_path` and `entry`."""
+    if not exists(spark, folder):
+        layout = f"list_path STRING, line STRING, entry STRUCT<{SCHEMAS[table]}>"
+        return constant_frame(spark, [], layout)
+    lines = read_json_lines(spark, [folder], SCHEMAS[table])
+    return lines.select(percent_decoded(F.col("uri")).alias("list_path"), "line", "entry")
 
 
-def in_one_layout(calls: DataFrame, table: str) -> DataFrame:
-    """The rows of any of the `CALL_TABLES` with the columns of `CALL_SCHEMA`."""
-    origins = CALL_TABLES[table]._asdict() | {"input_table": f"'{table}'"}
-    return conformed(calls, CALL_SCHEMA, origins)
+def claimed_calls(listed: DataFrame, files: DataFrame, table: str) -> DataFrame:
+    """The calls that listed lines and the `Ledger.scan` of `bodies` state, ready to `reconcile`.
 
+    Each has the table's columns, where it came from, and the `problem` that rules it out, or null.
+    """
+    names = CALL_TABLES[table]
+    stated_id = F.regexp_extract("path", r"^/(-?[0-9]+)\.\p{Alpha}\w*$", 1).try_cast("long")
+    own_id = F.shiftrightunsigned(F.xxhash64(F.substr("path", F.lit(2)), "text"), 1)
+    files = files.withColumn("key", F.coalesce(stated_id, own_id))
+    listed = listed.withColumn("key", F.col("entry")[names.call_id])
+    is_listed = F.col("line").isNotNull()
 
-def _with_single_files(calls: DataFrame, files: DataFrame, names: CallColumns) -> DataFrame:
-    stated_id = F.regexp_extract("path", r"/(-?[0-9]+)\.[^/]*$", 1).try_cast("long")
-    own_id = F.shiftrightunsigned(F.xxhash64(F.substring_index("path", "/bodies/", -1), "text"), 1)
-    files = files.withColumn(names.call_id, F.coalesce(stated_id, own_id))
-    unlisted = {name: _folder_value(name) for name in calls.columns if name not in names}
+    unlisted = {name: _folder_value(name) for name in column_names(table)}
     unlisted |= {"http_status": F.lit(HTTP_OK), names.called_at: F.col("modified_at")}
-    completed = {
-        name: F.when(F.col("is_listed"), F.col(name)).otherwise(value)
+    columns = {
+        name: F.when(is_listed, F.col("entry")[name]).otherwise(value)
         for name, value in unlisted.items()
     }
+    listed_body = F.col("entry")[names.body]
+    columns |= {names.call_id: F.col("key"), names.body: F.coalesce(listed_body, "text")}
+    problem = (
+        F.when(is_listed & F.col("entry").isNull(), "unreadable_line")
+        .when(F.col("was_read") & F.col("text").isNull(), "not_utf8")
+        .when(F.sha2(listed_body, 256) != F.col("digest"), "two_bodies")
+        .otherwise(first_missing(names.call_id, *REQUIRED_COLUMNS[table], names.called_at))
+    )
     return (
-        calls.withColumn("is_listed", F.lit(True))
-        .join(files, names.call_id, "full")
-        .withColumns(completed | {names.body: F.coalesce(names.body, "text")})
-        .select(calls.columns)
+        _paired(listed, files)
+        .where(is_listed | ~F.col("was_imported"))
+        .withColumns(columns)
+        .withColumn("problem", problem)
+        .select(
+            *columns,
+            "key",
+            _version(table, F.coalesce("digest", F.sha2(names.body, 256))),
+            "problem",
+            "path",
+            "list_path",
+            F.when(F.col("problem").isNotNull(), F.col("line")).alias("line"),
+        )
     )
 
 
+def stored_versions(calls: DataFrame, table: str) -> DataFrame:
+    """The `key` and `version` of the calls in an input table."""
+    names = CALL_TABLES[table]
+    return calls.select(F.col(names.call_id).alias("key"), _version(table, F.sha2(names.body, 256)))
+
+
+def in_one_layout(calls: DataFrame, table: str) -> DataFrame:
+    """The rows of any of the `CALL_TABLES` with the columns of `CALL_SCHEMA`."""
+    origins = CALL_TABLES[table]._asdict() | {"input_table": f"'{table}'"}
+    return conformed(calls, CALL_SCHEMA, origins)
+
+
+def _paired(listed: DataFrame, files: DataFrame) -> DataFrame:
+    """A full join by `key` that moves no line which cannot have a file."""
+    if files.isEmpty():
+        return listed.unionByName(files, allowMissingColumns=True)
+    joined = listed.where("key IS NOT NULL").join(files, "key", "full")
+    return joined.unionByName(listed.where("key IS NULL"), allowMissingColumns=True)
+
+
+def _version(table: str, body_digest: Column) -> Column:
+    others = [name for name in column_names(table) if name != CALL_TABLES[table].body]
+    return version_of(*others, body_digest.alias("body"))
+
+
 def _folder_value(column: str) -> Column:
-    written = F.nullif(F.regexp_extract("path", f"/{column}=([^/]*)/", 1), F.lit(""))
-    return F.coalesce(F.try_url_decode(F.replace(written, F.lit("+"), F.lit("%2B"))), written)
+    return percent_decoded(null_if_empty(F.regexp_extract("path", f"/{column}=([^/]*)/", 1)))

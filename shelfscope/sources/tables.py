@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfscope.errors import MissingColumnError
-from shelfscope.operators.core.frames import conformed
+from shelfscope.operators.core.frames import conformed, constant_frame
 from shelfscope.session import run_together
 from shelfscope.storage.files import exists, join_path, require_path, total_size
 
@@ -46,6 +46,11 @@ SCHEMAS = {
 _MIN_BYTES_PER_TASK = 256 * 1024
 
 
+def column_names(name: str) -> list[str]:
+    """The declared columns of an input table."""
+    return StructType.fromDDL(SCHEMAS[name]).names
+
+
 def table_path(input_dir: str, name: str) -> str:
     """Where the table `name` lies in an input folder."""
     return join_path(input_dir, f"{name}.parquet")
@@ -77,33 +82,33 @@ def on_all_cores(scan: DataFrame, loads: int = 1) -> DataFrame:
     return scan.repartition(tasks, scan.columns[0]) if tasks >= 2 * splits > 0 else scan
 
 
-def append_to_table(
-    rows: DataFrame,
-    input_dir: str,
-    name: str,
-    unless_present: Sequence[str] = (),
-    extras: Sequence[str] = (),
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Scan Parquet files that need not exist yet."""
+    if not exists(spark, path):
+        return constant_frame(spark, [], schema).limit(0)
+    return spark.read.schema(schema).parquet(path)
+
+
+def stored_rows(
+    spark: SparkSession, input_dir: str, name: str, extras: Sequence[str] = ()
 ) -> DataFrame:
-    """Add rows to an input table that is a folder or does not exist yet, and return the table.
+    """What an input table holds so far, with the text columns `extras` beside the declared ones."""
+    schema = ", ".join([SCHEMAS[name], *(f"{extra} STRING" for extra in extras)])
+    return read_or_empty(spark, table_path(input_dir, name), schema)
 
-    Rows are left out if the table already has their values in the columns `unless_present`. The
-    columns `extras` are stored beside the declared ones.
-    """
-    spark, path = rows.sparkSession, table_path(input_dir, name)
-    rows = conformed(rows, SCHEMAS[name], {}, extras)
-    reader = spark.read.schema(rows.schema)
-    if unless_present and exists(spark, path):
-        present = reader.parquet(path).select(*unless_present).distinct()
-        rows = rows.join(present, list(unless_present), "left_anti").select(rows.columns)
-    rows.write.mode("append").parquet(path)
-    return reader.parquet(path)
+
+def append_to_table(
+    rows: DataFrame, input_dir: str, name: str, extras: Sequence[str] = ()
+) -> DataFrame:
+    """Add rows to an input table that is a folder or does not exist yet; return `stored_rows`."""
+    writer = conformed(rows, SCHEMAS[name], {}, extras).write.mode("append")
+    writer.parquet(table_path(input_dir, name))
+    return stored_rows(rows.sparkSession, input_dir, name, extras)
 
 
 def next_free_id(spark: SparkSession, input_dir: str, name: str) -> int:
     """One more than the highest value in a table's first column; 1 if there is none."""
-    if not exists(spark, table_path(input_dir, name)):
-        return 1
-    table = read_table(spark, input_dir, name)
+    table = stored_rows(spark, input_dir, name)
     return (table.agg(F.max(table.columns[0])).first()[0] or 0) + 1
 
 
@@ -122,5 +127,4 @@ def require_columns(frame: DataFrame, required: Iterable[str], what: str) -> Non
 def _check_input(spark: SparkSession, input_dir: str, name: str) -> None:
     path = table_path(input_dir, name)
     require_path(spark, path, f"input table {name}")
-    declared = StructType.fromDDL(SCHEMAS[name]).names
-    require_columns(spark.read.parquet(path), declared, f"input table {name}")
+    require_columns(spark.read.parquet(path), column_names(name), f"input table {name}")

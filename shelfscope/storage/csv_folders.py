@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from shelfscope.session import run_together
 from shelfscope.storage.files import join_path, replacing_writer
@@ -19,7 +19,7 @@ MISSING_VALUE_MARKERS = (
     "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
-# A file with line breaks inside cells is read by one task, so files are kept moderate.
+# `read_csv` gives a file to one task, so files are kept moderate. For any others see `csv_exports`.
 ROWS_PER_FILE = 500_000
 
 _DIALECT = {
@@ -66,17 +66,6 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | st
     return spark.read.schema(schema).options(**_DIALECT, **_READING).csv(path)
 
 
-def read_csv_by_header(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read CSV files of one layout, with whichever columns their header names, in any order.
-
-    Columns that `schema` knows get its types, and the others stay text; nothing is inferred.
-    """
-    declared = {field.name: field for field in StructType.fromDDL(schema)}
-    header = spark.read.options(**_DIALECT, **_READING).csv(path).columns
-    layout = [declared.get(name, StructField(name, StringType())) for name in header]
-    return read_csv(spark, path, StructType(layout))
-
-
 def without_missing_markers(frame: DataFrame) -> DataFrame:
     """Turn text cells that hold exactly a missing-value marker into null."""
     texts = [name for name, kind in frame.dtypes if kind == "string"]

@@ -8,6 +8,7 @@ from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from shelfscope.errors import MissingInputError, OccupiedOutputError
 
@@ -80,22 +81,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path`, `modified_at` and UTF-8 `text` of each file below a folder that is not hidden."""
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    files = scan.selectExpr("path", "modificationTime AS modified_at", "string(content) AS text")
-    uris = scan.inputFiles()
-    if scan.count() == len(uris):
-        return files
-    # Spark lists the files without content, but its scan skips them.
-    listed = spark.createDataFrame([(uri.replace(":///", ":/"),) for uri in uris], "uri STRING")
-    skipped = listed.subtract(scan.select("_metadata.file_path")).collect()
-    empty = [
-        (file.getPath().toString(), file.getModificationTime())
-        for file in _statuses(spark, (uri for (uri,) in skipped))
-    ]
-    added = spark.createDataFrame(empty, "path STRING, millis BIGINT")
-    return files.union(added.selectExpr("path", "timestamp_millis(millis)", "''"))
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path as an absolute URI with its scheme."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toUri().toString()
+
+
+def indexed_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of each file of a scan. Unlike with `inputFiles`, they stay in the JVM."""
+    return scan.sparkSession.tvf.explode(F.lit(scan._jdf.inputFiles())).toDF("uri")
 
 
 def publish_file(spark: SparkSession, folder: str, name: str, content: str | bytes) -> None:
@@ -129,7 +123,7 @@ def copy_file(spark: SparkSession, source: str, destination: str) -> str:
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
         *_resolve(spark, source), file_system, target, False, configuration
     )
-    return file_system.makeQualified(target).toUri().toString()
+    return full_uri(spark, destination)
 
 
 class OwnFolder:

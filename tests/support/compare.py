@@ -2,6 +2,7 @@
 
 import csv
 import math
+import re
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
@@ -73,7 +74,9 @@ def assert_csv_matches_sql(folder: str, sql: str, input_dir: str) -> None:
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
+    """Names and types, without time zones or the names that engines give to list elements."""
+    kinds = (re.sub(r"\[.*|(?<=<)\w+: ", "", str(field.type)) for field in table.schema)
+    return list(zip(table.schema.names, kinds))
 
 
 def _tuples(table: pa.Table) -> list[tuple]:

@@ -1,9 +1,12 @@
 """The command line, from a user's own CSV files to results."""
 
+import json
+
 import pytest
 
 from shelfscope.cli import JOBS, main
 from tests.support.compare import csv_records
+from tests.support.inputs import watch
 
 
 def test_every_job_has_help(capsys):
@@ -72,3 +75,31 @@ def test_a_bare_review_export_can_be_imported_and_reported_on(spark, tmp_path, c
     assert main(["import_review_csv", "--csv-path", str(export), *inputs]) == 0
     assert main(["rating_monthly", *inputs]) == 0
     assert "|2025-11|2|3.5|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_the_trend_study_and_the_store_dataset_run_from_files_alone(spark, tmp_path, output_dir):
+    # Made up for the test.
+    points = "".join(f"2024-{month:02}-01,{month * 37 % 50}\n" for month in range(1, 13))
+    files = {
+        "terms.csv": "series_id,term,start_date,end_date,freq\n7,buds,2024-01-01,2024-12-31,M\n",
+        "exports/7_20250101T000000Z.csv": f"date,buds\n{points}",
+        "feed.csv": "name,actual_price\n",
+        "watched.jsonl": json.dumps(watch(0, "shop", r"\$(\d+)")),
+        "saved/fx_snapshots/bodies/rates.json": '{"rates": {"KZT": 500, "INR": 80}}',
+        "saved/store_pages/bodies/url=shop/today.html": "<b>$3</b>",
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(content)
+    for command in (
+        ["import_trend_requests", "--csv-paths", str(tmp_path / "terms.csv")],
+        ["import_interest_csv", "--landing-dir", str(tmp_path / "exports")],
+        ["trend_study", "--save", output_dir],
+        ["import_feed_csv", "--csv-path", str(tmp_path / "feed.csv")],
+        ["import_watched_products", "--list-paths", str(tmp_path / "watched.jsonl")],
+        ["import_saved_calls", "--landing-dir", str(tmp_path / "saved")],
+        ["store_dataset_build", "--output-dir", output_dir],
+    ):
+        assert main([*command, "--input-dir", str(tmp_path / "inputs")]) == 0
+    assert {row["series_id"] for row in csv_records(output_dir, "trend_study")} == {"7"}
+    assert [row["price_kzt"] for row in csv_records(output_dir, "dataset")] == ["1500.0"]

@@ -1,21 +1,44 @@
-"""Importing saved calls and search-interest exports. All file contents are made up."""
+"""Importing saved calls, exports and hand-kept lists. All file contents are made up."""
 
+import json
+import os
 from datetime import date
 from pathlib import Path
 
-from shelfscope.plans.imports import import_interest_csv, import_saved_calls
+import pytest
+
+from shelfscope.errors import ChangedInputError, MissingColumnError
+from shelfscope.plans.imports import (
+    import_interest_csv,
+    import_saved_calls,
+    import_trend_requests,
+    import_watched_products,
+    imported_files,
+)
+from shelfscope.session import session_with
+from shelfscope.sources.ledger import Ledger
 from shelfscope.sources.tables import read_table
+from shelfscope.storage.landing import ArrowLanding, IndexedLanding, open_landing
 from tests.support.compare import assert_same_rows, rows
-from tests.support.inputs import at
+from tests.support.inputs import at, watch
 
 
 def _landed(folder, files):
     for name, content in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content.encode())
+        (folder / name).write_bytes(content if isinstance(content, bytes) else content.encode())
     return str(folder)
 
 
+def _set_aside(spark, output_dir, name, *columns):
+    return rows(spark.read.parquet(f"{output_dir}/{name}"), *columns, "problem")
+
+
+def _entry(url, *patterns, **changes):
+    fields = watch(0, url, *patterns) | {"watch_id": None, "currency_original": None} | changes
+    return json.dumps({name: value for name, value in fields.items() if value is not None}) + "\n"
+
+
 def test_single_files_and_listed_calls_are_imported_once(spark, tmp_path, output_dir):
     listed = '{"fetch_id": %d, "url": "u", "http_status": %s, "fetched_at": "2025-08-01T12:00:00"}'
     landing = _landed(
@@ -23,7 +46,7 @@ def test_single_files_and_listed_calls_are_imported_once(spark, tmp_path, output
         {
             "store_pages/calls/log.jsonl": "\n".join([listed % (1, 404), listed % (2, "null")] * 2),
             "store_pages/bodies/1.html": ' <p>"Жоқ"\\</p>\r\n',
-            "store_pages/bodies/3.html": "",
+            "store_pages/bodies/url=v/3.html": "",
             "store_pages/bodies/url=https%3A%2F%2Fa.example%2Fx+y/today.html": "<b>",
         },
     )
@@ -34,7 +57,7 @@ def test_single_files_and_listed_calls_are_imported_once(spark, tmp_path, output
             [
                 ("u", 404, ' <p>"Жоқ"\\</p>\r\n'),
                 ("u", None, None),
-                (None, 200, ""),
+                ("v", 200, ""),
                 ("https://a.example/x+y", 200, "<b>"),
             ],
         )
@@ -70,3 +93,143 @@ def test_interest_exports_are_read_by_their_own_headers(spark, tmp_path, output_
         ("6", "no_value_column"),
         ("u", "unreadable_name"),
     ]
+
+
+def test_distinct_files_never_merge_and_bad_calls_are_set_aside(spark, tmp_path, output_dir):
+    line = '{"snapshot_id": %s, "body": "%s", "fetched_at": "2025-08-01T12:00:00.00000%d"}'
+    lines = [line % (1, "a", 0), line % (1, "a", 1), line % (2, "b", 0), line % (3, "c", 0)]
+    lines += [line % ('"x"', "d", 0), line % (4, "e", 0) * 2, "{cut", " ", '{"snapshot_id": 5}']
+    landing = _landed(
+        tmp_path / "saved",
+        {
+            "fx_snapshots/calls/log.jsonl": "\ufeff" + "\n".join(lines),
+            "fx_snapshots/bodies/3.json": "not c",
+            "fx_snapshots/bodies/2025.07.01.json": "july",
+            "fx_snapshots/bodies/2025.07.02.json": "july",
+            "fx_snapshots/bodies/6.json": b"\xff",
+            "catalog_responses/bodies/api=flat_api/endpoint=e/1.json": "flat",
+            "catalog_responses/bodies/api=paged_api/endpoint=e/1.json": "paged",
+            "store_pages/bodies/7.html": "nowhere",
+        },
+    )
+    calls = import_saved_calls(spark, landing, str(tmp_path / "inputs"), output_dir)
+    assert rows(calls, "body") == [("b",), ("flat",), ("july",), ("july",), ("paged",)]
+    assert _set_aside(spark, output_dir, "rejected_calls", "call_id") == [
+        *[(1, "conflict")] * 2,
+        (3, "two_bodies"),
+        (5, "missing_fetched_at"),
+        (6, "not_utf8"),
+        (7, "missing_url"),
+        *[(None, "unreadable_line")] * 3,
+    ]
+
+
+def test_the_ledger_knows_files_by_path_and_content(spark, tmp_path, output_dir):
+    bodies, inputs = tmp_path / "saved/fx_snapshots/bodies", str(tmp_path / "inputs")
+    _landed(bodies, {"kept.json": "k", "touched.json": "t", "today.json": "old", "8.json": "first"})
+    import_saved_calls(spark, str(tmp_path / "saved"), inputs)
+    _landed(bodies, {"today.json": "newer", "8.json": "second"})
+    os.utime(bodies / "touched.json", (0, 0))
+    files = Ledger(spark, inputs, "fx_snapshots").scan(str(bodies))
+    assert rows(files, "path", "was_read", "was_imported") == [
+        ("/8.json", True, False),
+        ("/kept.json", False, True),
+        ("/today.json", True, False),
+        ("/touched.json", True, True),
+    ]
+    calls = import_saved_calls(spark, str(tmp_path / "saved"), inputs, output_dir)
+    assert [body for (body,) in rows(calls, "body")] == ["first", "k", "newer", "old", "t"]
+    assert _set_aside(spark, output_dir, "rejected_calls", "path") == [("/8.json", "conflict")]
+    assert imported_files(spark, inputs).select("path", "digest").distinct().count() == 5
+
+
+def test_both_ways_of_listing_see_the_same_files(spark, tmp_path):
+    shown = {"a b+c%2F.txt": "ж", "empty": "", **{f"{n}/x={n}/deep/f": str(n) for n in range(5)}}
+    folder = _landed(tmp_path / "land ing", shown | {".hidden": "h", "_drafts/f": "h"})
+    mounted = spark.newSession()
+    mounted.conf.set("fs.viewfs.mounttable.landed.link./in", tmp_path.as_uri())
+    direct = open_landing(spark, folder)
+    indexed = open_landing(mounted, "viewfs://landed/in/land ing")
+    assert (type(direct), type(indexed)) == (ArrowLanding, IndexedLanding)
+    for landing, files in ((direct, direct.files(folders_per_visit=1)), (indexed, indexed.files())):
+        assert rows(landing.with_content(files), "path", "size", "content") == sorted(
+            (f"/{name}", len(text.encode()), text.encode()) for name, text in shown.items()
+        )
+
+
+def test_bad_points_and_rival_exports_are_reported_even_after_a_crash(
+    spark, tmp_path, output_dir, monkeypatch
+):
+    bad_lines = ["01/02/2025,1,False", "2025-01-12,<1,False", "2025-01-19,2,perhaps"]
+    landing = _landed(
+        tmp_path / "saved",
+        {
+            "1_20250801T120000Z.csv": "\n".join(["date,a,isPartial", "2025-01-05,1,", *bad_lines]),
+            "2_20250801T120000Z.csv": "date,b\n2025-01-05,2\n",
+            "copy/2_20250801T120000Z.csv": "date,b\n2025-01-05,2\n",
+            "3_20250801T120000Z.csv": "date,c\n2025-01-05,3\n",
+            "other/3_20250801T120000Z.csv": "date,c\n2025-01-05,4\n",
+        },
+    )
+    with monkeypatch.context() as crashing, pytest.raises(ZeroDivisionError):
+        crashing.setattr(Ledger, "note", lambda *_: 1 / 0)
+        import_interest_csv(spark, landing, str(tmp_path / "inputs"))
+    points = import_interest_csv(spark, landing, str(tmp_path / "inputs"), output_dir)
+    assert rows(points, "series_id", "interest") == [(1, 1), (2, 2)]
+    assert _set_aside(spark, output_dir, "skipped_exports", "series_id") == [(3, "conflict")] * 2
+    assert _set_aside(spark, output_dir, "rejected_points", "line") == list(
+        zip(bad_lines, ["unreadable_date", "unreadable_value", "unreadable_flag"])
+    )
+
+
+def test_watched_products_are_numbered_across_files_and_splits(spark, tmp_path, output_dir):
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "700"})
+    entries = [_entry(f"u{no // 2}", r"(?P<amount>\d+)", r"(\d)\Q$") for no in range(20)]
+    rejected = {
+        "[1]\n": "unreadable_line",
+        _entry("x", brand=None): "missing_brand",
+        _entry("x", r"(\d)", "(unclosed"): "invalid_pattern",
+        _entry("x", None): "invalid_pattern",
+        _entry("x", r"[(]\((?:\d)|"): "groupless_pattern",
+    }
+    files = {
+        "z/1.jsonl": "\ufeff" + "".join(entries[:3]) + "\n",
+        "a/2.jsonl": "".join([*entries[3:9], *rejected, *entries[9:]]),
+    }
+    lists, inputs = [_landed(tmp_path / "list", files)], str(tmp_path / "inputs")
+    import_watched_products(session, lists, inputs)
+    _landed(tmp_path / "list", {"3.jsonl": _entry(" Ж\n", currency_original="")})
+    stored = import_watched_products(session, lists, inputs, output_dir)
+    assert rows(stored, "watch_id", "url", "currency_original") == [
+        *((no + 1, f"u{no // 2}", "USD") for no in range(20)),
+        (21, " Ж\n", ""),
+    ]
+    assert _set_aside(spark, output_dir, "rejected_products", "line") == sorted(
+        (line.strip(), problem) for line, problem in rejected.items()
+    )
+    _landed(tmp_path / "list", {"z/1.jsonl": "".join(entries[:2])})
+    with pytest.raises(ChangedInputError, match="entry 4 "):
+        import_watched_products(spark, lists, inputs)
+
+
+def test_trend_requests_go_by_their_headers_and_never_merge(spark, tmp_path, output_dir):
+    span = "2025-02-01,2024-01-31"
+    regional = ["\ufeffseries_id,term,geo,start_date,end_date,freq"]
+    regional += [f'1," a,""b""\n",NA,{span},', f"2,007,,{span},M", f"3,one,KZ,{span},M"]
+    regional += [f"1.5,x,KZ,{span},M", "4,x,KZ,2025-02-30,2025-03-01,M", f"5,x,y,KZ,{span},M"]
+    worldwide = ["freq,start_date,end_date,term,series_id", f"M,{span},007,2", f"M,{span},two,3"]
+    files = {"regional.csv": "\r\n".join(regional), "worldwide.csv": "\n".join(worldwide)}
+    lists, inputs = [_landed(tmp_path / "lists", files)], str(tmp_path / "inputs")
+    days = date(2025, 2, 1), date(2024, 1, 31)
+    for _ in range(2):
+        stored = import_trend_requests(spark, lists, inputs, output_dir)
+        assert rows(stored) == [(1, ' a,"b"\n', "NA", *days, ""), (2, "007", "", *days, "M")]
+    assert _set_aside(spark, output_dir, "rejected_requests", "series_id") == [
+        *[(3, "conflict")] * 2,
+        (4, "unreadable_date"),
+        (5, "wrong_number_of_cells"),
+        (None, "unreadable_id"),
+    ]
+    _landed(tmp_path / "lists", {"short.csv": "series_id,term,start_date,end_date\n"})
+    with pytest.raises(MissingColumnError, match="lacks the column.s. freq"):
+        import_trend_requests(spark, lists, inputs)

@@ -29,17 +29,6 @@ def test_any_text_survives_a_csv_round_trip(spark, output_dir):
     assert rows(csv_folders.store_csv(frame, output_dir)) == rows(frame)
 
 
-@pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_csv_is_read_by_its_header_from_any_platform(spark, tmp_path, encoding, line_end):
-    lines = ["n,note,key", '1,N/A," N/A"', "2,,null", ""]
-    (tmp_path / "export.csv").write_bytes(line_end.join(lines).encode(encoding))
-    export = csv_folders.read_csv_by_header(spark, str(tmp_path), COUNTS)
-    loaded = csv_folders.without_missing_markers(export)
-    assert loaded.dtypes == [("n", "bigint"), ("note", "string"), ("key", "string")]
-    assert rows(loaded) == [(1, None, " N/A"), (2, None, None)]
-
-
 def test_an_output_never_replaces_files_that_no_run_wrote(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     for write in (csv_folders.write_csv, scratch.store):
