@@ -175,16 +175,20 @@ def concentration_by_niche(dataset: DataFrame) -> DataFrame:
     )
 
 
+def name_words() -> Column:
+    """The different words of the lower-cased `product_name`, in their order."""
+    return F.array_distinct(F.regexp_extract_all(F.lower("product_name"), F.lit(_WORD), 0))
+
+
 def brand_candidates(dataset: DataFrame) -> DataFrame:
     """The words that unbranded names start with, and how many listings a rule for each would brand.
 
     A brand leads most names that hold it (`lead_share`), which sets it apart from ordinary words.
     """
-    words = F.array_distinct(F.regexp_extract_all(F.lower("product_name"), F.lit(_WORD), 0))
     leads = F.col("position") == 0
     return (
         dataset.where(F.col("brand") == "")
-        .select("category", F.posexplode(words).alias("position", "candidate"))
+        .select("category", F.posexplode(name_words()).alias("position", "candidate"))
         .groupBy("candidate")
         .agg(
             F.count_if(leads).alias("n_leading"),

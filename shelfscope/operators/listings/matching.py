@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.text import has_content, match_key
 from shelfscope.operators.core.components import connected_components
+from shelfscope.operators.core.similarity import similarity_groups
 from shelfscope.operators.core.skew import join_spreading_hot_keys
 from shelfscope.operators.listings.cleaning import LISTING_ORDER, is_valid, name_key, url_key
 from shelfscope.sources.listing import LISTING_ID
 from shelfscope.storage.scratch import materialize
 
+TITLE_SIMILARITY = 0.85
+
 
 def price_gaps(listings: DataFrame) -> DataFrame:
     """For names that several sources offer, the lowest and highest of their latest prices."""
@@ -50,7 +53,29 @@ def identity_groups(combined: DataFrame) -> DataFrame:
         .withColumn("node", F.coalesce(url_key(), "name", alone))
     )
     rows = materialize(keyed.select("source", *LISTING_ORDER, "name", "node"), "keyed-listings")
-    node_groups = _groups_of_nodes(rows, connected_components(_relistings(rows)))
+    return _memberships(rows, connected_components(_relistings(rows)))
+
+
+def title_groups(listings: DataFrame, threshold: float = TITLE_SIMILARITY) -> DataFrame:
+    """Group listings by chains of titles that share `threshold` of their words and their brand.
+
+    Words are runs of letters and digits. Their case, order and repeats do not matter, and a title
+    without any stays alone. Each listing gets its group's first listing and size. Equal sets of
+    words are compared as one, however many listings have them.
+    """
+    words = F.regexp_extract_all(F.lower("product_name"), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    titles = listings.withColumns(
+        {"block": F.lower("brand"), "tokens": F.sort_array(F.array_distinct(words))}
+    )
+    node = F.when(F.size("tokens") > 0, F.sha2(F.to_json(F.struct("block", "tokens")), 256))
+    node = node.otherwise(F.concat_ws("|", "source", *LISTING_ORDER)).alias("node")
+    rows = materialize(titles.select("source", *LISTING_ORDER, "block", "tokens", node), "titles")
+    sets = materialize(rows.select("node", "block", "tokens").dropDuplicates(["node"]), "word-sets")
+    return _memberships(rows, similarity_groups(sets, threshold))
+
+
+def _memberships(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    node_groups = _groups_of_nodes(rows, labels)
     grouped = join_spreading_hot_keys(rows, node_groups, "node", LISTING_ORDER, key_count="size")
     firsts = [F.col("first")[name].alias(f"group_{name}") for name in LISTING_ID]
     return grouped.select(*LISTING_ID, *firsts, "group_size")

@@ -24,6 +24,7 @@ from shelfscope.sources.tables import on_all_cores, read_for_parsing, read_table
 from shelfscope.storage.scratch import materialize
 
 DATASET_APIS = (CATEGORY_API, FLAT_API)
+DATASET_SOURCES = (FEED_SOURCE, *DATASET_APIS)
 QUICK_FEED_LINES = 400
 QUICK_CATEGORIES = ("smartphones", "laptops")
 
@@ -63,7 +64,7 @@ class DatasetInputs:
             lambda: listings_from_feed(self.feed, self.rates, feed_extras),
             lambda: listings_from_catalog(self.responses, self.rates, DATASET_APIS),
         )
-        return ranked_by_source(union_all(sources), [FEED_SOURCE, *DATASET_APIS])
+        return ranked_by_source(union_all(sources), DATASET_SOURCES)
 
     def combined(self, feed_extras: Sequence[str] = ()) -> DataFrame:
         """All sources' listings with their brands, before cleaning."""

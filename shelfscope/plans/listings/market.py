@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators.listings import assortment, price_levels
 from shelfscope.operators.listings.cleaning import with_segment
+from shelfscope.operators.listings.misspellings import brand_suggestions
 from shelfscope.operators.listings.price_tiers import discover_tiers
 from shelfscope.plans.listings.build import DATASET_FOLDER
 from shelfscope.plans.listings.inputs import flagged_dataset, kept_listings, stored_listings
 from shelfscope.plans.outputs import output_folder
 from shelfscope.session import run_together
 from shelfscope.sources.dataset_files import read_dataset_csv
+from shelfscope.sources.listing import LISTING_ID
+from shelfscope.sources.tables import read_table
 from shelfscope.storage.csv_folders import store_csv, store_csv_tables, write_csv
 from shelfscope.storage.files import join_path
 from shelfscope.storage.scratch import materialize
@@ -111,6 +114,12 @@ def unknown_brand_candidates(spark: SparkSession, input_dir: str) -> DataFrame:
     return assortment.brand_candidates(listings)
 
 
+def misspelt_brand_matches(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Known brands suggested for the unbranded listings whose titles seem to misspell them."""
+    listings = stored_listings(spark, input_dir, *LISTING_ID, "brand", "product_name")
+    return brand_suggestions(listings, read_table(spark, input_dir, "brand_rules"))
+
+
 def segment_brand_leaders(spark: SparkSession, input_dir: str) -> DataFrame:
     """The five dominant brands of each price segment."""
     listings = stored_listings(spark, input_dir, "brand", "price_kzt", "rating")

@@ -3,10 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators.listings import matching, price_history
+from shelfscope.operators.listings.cleaning import ranked_by_source
 from shelfscope.operators.listings.price_index import chained_price_index
-from shelfscope.plans.listings.inputs import DatasetInputs, read_feed, read_rates
+from shelfscope.plans.listings.inputs import (
+    DATASET_SOURCES,
+    DatasetInputs,
+    kept_listings,
+    read_feed,
+    read_rates,
+)
 from shelfscope.sources import catalog, fx
 from shelfscope.sources.feed import listings_from_feed, sightings
+from shelfscope.sources.listing import LISTING_ID
 from shelfscope.sources.tables import read_for_parsing, read_table
 
 
@@ -43,3 +51,11 @@ def cross_source_price_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
 def product_identity_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Groups that bring the retitled and relisted offers of one product together."""
     return matching.identity_groups(DatasetInputs.read(spark, input_dir).combined())
+
+
+def similar_title_groups(
+    spark: SparkSession, input_dir: str, threshold: float = matching.TITLE_SIMILARITY
+) -> DataFrame:
+    """Groups of the dataset's listings whose titles are near rewordings of each other."""
+    listings = kept_listings(spark, input_dir, *LISTING_ID, "brand", "product_name")
+    return matching.title_groups(ranked_by_source(listings, DATASET_SOURCES), threshold)
