@@ -1,8 +1,6 @@
 """Complaint themes learned from the reviews, with no keyword list and in any language.
 
-A complaint phrase is a pair of neighbouring words that recurs in negative reviews and is clearly
-rarer in the others, which rules out filler words without a stop list. A phrase is linked to the
-phrase that usually continues or precedes it, and linked phrases form a theme. Review sentences are
+A theme is a community of complaint phrases; see `phrases` and `phrase_graph`. Review sentences are
 too short for topic models such as LDA, which blend unrelated complaints into one topic; this also
 needs no number of topics and gives the same themes in every run.
 
@@ -10,45 +8,56 @@ A theme that nearly always closes a review after another theme, like "never agai
 verdict on the complaints before it. It is marked, and counted like any other theme.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.operators.core.components import connected_components
 from shelfscope.operators.core.lookup import Lookup
 from shelfscope.operators.core.skew import join_spreading_hot_keys
+from shelfscope.operators.reviews.phrase_graph import with_communities
+from shelfscope.operators.reviews.phrases import clauses_of, complaint_phrases, sentences, word_runs
 from shelfscope.storage.scratch import materialize
 
 UNASSIGNED = "(unassigned)"
-MIN_REVIEWS_PER_PHRASE = 3
-# How many times likelier a complaint phrase is in a negative review than in another.
-MIN_LIFT = 2
 # What share of its reviews a theme must close, after another theme, to be marked as a verdict.
 VERDICT_SHARE = 0.8
-_SENTENCE_ENDS = r".!?…\n"
+# A theme is marked as chance unless one of its phrases holds at this false discovery rate.
+MAX_FALSE_DISCOVERY_RATE = 0.05
 
 
 def theme_mix(scored: DataFrame) -> DataFrame:
     """Each competitor's negative reviews counted by theme; those without one are `(unassigned)`.
 
-    A theme is named by its most distinctive phrase, and `example` is its commonest sentence.
-    `share` is the row's part of all the competitor's rows, and `place` ranks them, with the
-    unassigned reviews last. `is_verdict` marks the closing verdicts and affects no other column.
+    A theme is named by its most distinctive phrase, `example` is its commonest sentence, and
+    `n_wordings` counts the ways in which it is put. Its `coherence` is the mean of its phrases', in
+    which rare ones and those with a filler word count less. Its `false_discovery_rate` is the least
+    of theirs; `is_chance` marks the themes for which that is too high, and `is_verdict` the closing
+    verdicts.
+
+    `share` is the row's part of all the competitor's rows. `place` ranks them by reviews, with
+    chance themes after the others and the unassigned reviews last. No theme is left out.
     """
-    reviews = materialize(_with_clauses(scored), "clauses")
+    is_negative = (F.col("sentiment") == "negative").alias("is_negative")
+    reviews = scored.select("competitor", is_negative, clauses_of("text").alias("clauses"))
+    reviews = materialize(reviews, "clauses")
     negative = reviews.where("is_negative")
-    phrases = materialize(_complaint_phrases(reviews), "complaint-phrases")
-    labels = connected_components(_usual_neighbours(negative, phrases))
-    members = Lookup(materialize(_named_themes(reviews, phrases, labels), "themes"), "phrase")
+    phrases = materialize(complaint_phrases(reviews), "complaint-phrases")
+    grouped = materialize(with_communities(phrases, negative), "theme-phrases")
+    themes = materialize(_described(grouped), "themes")
+    named = join_spreading_hot_keys(grouped, themes, "community", ["phrase"], key_count="n_phrases")
+    members = Lookup(materialize(named.select("phrase", "theme"), "themes"), "phrase")
 
     mentions = (
         _with_themes(negative.dropna(subset="competitor"), members)
         .groupBy("competitor", "theme")
         .agg(F.count("*").alias("n_reviews"))
+        .join(themes, "theme", "left")
         .join(_examples(negative, members), "theme", "left")
         .join(_verdicts(negative, members), "theme", "left")
+        .withColumn("is_chance", F.col("false_discovery_rate") > MAX_FALSE_DISCOVERY_RATE)
+        .fillna(False, ["is_verdict", "is_chance"])
     )
     competitor = Window.partitionBy("competitor")
-    order = F.col("theme").isNull(), F.desc("n_reviews"), "theme"
+    order = F.col("theme").isNull(), "is_chance", F.desc("n_reviews"), "theme"
     return mentions.withColumn("place", F.row_number().over(competitor.orderBy(*order))).select(
         "competitor",
         "place",
@@ -56,93 +65,41 @@ def theme_mix(scored: DataFrame) -> DataFrame:
         "example",
         "n_reviews",
         (F.col("n_reviews") / F.sum("n_reviews").over(competitor)).alias("share"),
-        F.coalesce("is_verdict", F.lit(False)).alias("is_verdict"),
-    )
-
-
-def _with_clauses(scored: DataFrame) -> DataFrame:
-    """Each review in lower case, with single spaces between the words of a sentence."""
-    clauses = F.regexp_replace(F.lower("text"), rf"[^\p{{L}}{_SENTENCE_ENDS}]+", " ")
-    is_negative = F.col("sentiment") == "negative"
-    return scored.select("competitor", is_negative.alias("is_negative"), clauses.alias("clauses"))
-
-
-def _sentences() -> Column:
-    return F.regexp_extract_all("clauses", F.lit(rf"\p{{L}}[^{_SENTENCE_ENDS}]*"), 0)
-
-
-def _word_runs(length: int) -> Column:
-    """A review's different runs of `length` neighbouring words."""
-    run = " ".join([r"\p{L}++"] * length)
-    return F.array_distinct(F.regexp_extract_all("clauses", F.lit(rf"(?<!\p{{L}})(?=({run}))")))
-
-
-def _complaint_phrases(reviews: DataFrame) -> DataFrame:
-    counts = [F.expr("count_if(is_negative) n_negative"), F.expr("count_if(!is_negative) n_other")]
-    ((all_negative, all_other),) = reviews.agg(*counts).collect()
-    least_ratio = MIN_LIFT * all_negative / max(all_other, 1)
-    return (
-        reviews.withColumn("phrase", F.explode(_word_runs(2)))
-        .groupBy("phrase")
-        .agg(*counts)
-        .where(F.col("n_negative") >= MIN_REVIEWS_PER_PHRASE)
-        .where(F.col("n_negative") >= least_ratio * F.col("n_other"))
+        "is_verdict",
+        "n_wordings",
+        "coherence",
+        "false_discovery_rate",
+        "is_chance",
     )
 
 
-def _usual_neighbours(negative: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Link two overlapping complaint phrases if one of them mostly occurs with the other."""
-    overlaps = (
-        negative.select(F.explode(_word_runs(3)).alias("run"))
-        .groupBy("run")
-        .agg(F.count("*").alias("n_together"))
-        .where(2 * F.col("n_together") > MIN_REVIEWS_PER_PHRASE)
-        .withColumn("a", F.substring_index("run", " ", 2))
-        .withColumn("b", F.substring_index("run", " ", -2))
-    )
-    return (
-        overlaps.join(phrases.selectExpr("phrase AS a", "n_negative AS n_a"), "a")
-        .join(phrases.selectExpr("phrase AS b", "n_negative AS n_b"), "b")
-        .where("2 * n_together > least(n_a, n_b)")
-    )
-
-
-def _named_themes(reviews: DataFrame, phrases: DataFrame, labels: DataFrame) -> DataFrame:
-    """The phrases of all themes, each with its `theme`.
-
-    A phrase is distinctive if it is common and long, and its words rarely occur without it.
-    """
-    word_counts = reviews.select(F.explode(_word_runs(1)).alias("word")).groupBy("word").count()
-    by_word = phrases.withColumn("word", F.explode(F.split("phrase", " ")))
-    distinction = F.length("phrase") * F.col("n_negative") ** 2 / F.max("count")
-    members = (
-        join_spreading_hot_keys(by_word, word_counts, "word", ["phrase"])
-        .groupBy(*phrases.columns)
-        .agg(distinction.alias("distinction"))
-        .join(labels.withColumnRenamed("node", "phrase"), "phrase", "left")
-        .withColumn("label", F.coalesce("label", "phrase"))
+def _described(grouped: DataFrame) -> DataFrame:
+    weight = F.col("n_negative") * F.array_min("words.leaning")
+    coherence = F.sum(F.col("coherence") * weight) / F.sum(weight)
+    return grouped.groupBy("community").agg(
+        F.min_by("phrase", F.struct(-F.col("distinction"), "phrase")).alias("theme"),
+        F.count("*").alias("n_phrases"),
+        F.count_if(F.col("phrase") == F.col("wording")).alias("n_wordings"),
+        F.round(coherence, 6).alias("coherence"),
+        F.min("false_discovery_rate").alias("false_discovery_rate"),
     )
-    members = materialize(members, "theme-phrases")
-    best_first = F.struct(-F.col("distinction"), "phrase")
-    themes = members.groupBy("label").agg(F.min_by("phrase", best_first).alias("theme"))
-    return join_spreading_hot_keys(members, themes, "label", ["phrase"]).select("phrase", "theme")
 
 
 def _with_themes(texts: DataFrame, members: Lookup) -> DataFrame:
     """One row per text and `theme` that it mentions, or one with null."""
-    found = members.attach(texts, _word_runs(2), "found")
+    found = members.attach(texts, word_runs(2), "found")
     return found.withColumn("theme", F.explode_outer(F.array_distinct("found.theme")))
 
 
 def _verdicts(negative: DataFrame, members: Lookup) -> DataFrame:
     """Whether each theme mostly comes up in a review's last sentence only, after another theme."""
-    opening = F.slice(_sentences(), 1, F.greatest(F.size(_sentences()) - 1, F.lit(0)))
-    openings = members.attach(negative.select("clauses"), _word_runs(2), "found").select(
+    opening = F.slice(sentences(), 1, F.greatest(F.size(sentences()) - 1, F.lit(0)))
+    openings = members.attach(negative.select("clauses"), word_runs(2), "found").select(
         F.array_distinct("found.theme").alias("themes"), F.array_join(opening, ".").alias("clauses")
     )
     closes = (F.size("earlier") > 0) & ~F.array_contains("earlier.theme", F.col("theme"))
     return (
-        members.attach(openings, _word_runs(2), "earlier")
+        members.attach(openings, word_runs(2), "earlier")
         .withColumn("theme", F.explode("themes"))
         .groupBy("theme")
         .agg((F.count_if(closes) / F.count("*") >= VERDICT_SHARE).alias("is_verdict"))
@@ -150,14 +107,14 @@ def _verdicts(negative: DataFrame, members: Lookup) -> DataFrame:
 
 
 def _examples(negative: DataFrame, members: Lookup) -> DataFrame:
-    sentences = (
-        negative.select(F.explode(_sentences()).alias("sentence"))
+    counted = (
+        negative.select(F.explode(sentences()).alias("sentence"))
         .groupBy(F.trim("sentence").alias("clauses"))
         .count()
     )
     commonest_then_shortest = F.struct(-F.col("count"), F.length("clauses"), "clauses")
     return (
-        _with_themes(sentences, members)
+        _with_themes(counted, members)
         .groupBy("theme")
         .agg(F.min_by("clauses", commonest_then_shortest).alias("example"))
     )

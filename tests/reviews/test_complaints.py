@@ -3,8 +3,12 @@
 import random
 from collections import Counter
 from itertools import product
+from math import exp
+
+from pyspark.sql import functions as F
 
 from shelfscope.operators.reviews.complaints import topic_mentions
+from shelfscope.operators.reviews.phrases import with_false_discovery_rate
 from shelfscope.operators.reviews.themes import UNASSIGNED, theme_mix
 from shelfscope.plans.reviews.inputs import scored_reviews
 from shelfscope.plans.reviews.reports import complaint_topic_discovery, publish_competitor_analysis
@@ -95,6 +99,45 @@ def test_a_small_shop_keeps_its_themes_when_unrelated_reviews_are_added(spark):
         ]
 
 
+def test_paraphrases_share_a_theme_and_chance_phrases_are_marked_but_kept(spark):
+    complaints = {
+        "Battery": [
+            "the battery swelled and it was hot", "swelling batteries", "battery is swelling",
+        ],
+        "Courier": ["rude courier and it was dark", "the courier was rude", "so rude a courier"],
+        "Refund": [
+            "refund denied after 3 weeks", "refund denied after 11 days", "denied my refund",
+        ],
+    }
+    reviews = [(shop, "negative", text) for shop in complaints for text in complaints[shop]] * 12
+    reviews += [("Unlucky", "negative", "took model x200")] * 3
+    reviews += [("Unlucky", "negative", "rude courier"), ("Unlucky", "positive", "model x200")]
+    filler = "so it is a hot day and it was the best after my dark weeks and days"
+    reviews += [("Other", "positive", f"took model x{n % 50}. {filler}") for n in range(300)]
+    mix = records(theme_mix(spark.createDataFrame(reviews, SCORED)))
+
+    *planted, real, chance = mix
+    assert [(row["competitor"], row["n_reviews"]) for row in planted] == [
+        (shop, 36) for shop in complaints
+    ]
+    assert len({row["theme"] for row in planted}) == 3
+    assert all(row["n_wordings"] > 1 and row["false_discovery_rate"] < 1e-4 for row in planted)
+    assert (real["theme"], real["n_reviews"], real["is_chance"]) == (planted[1]["theme"], 1, False)
+    assert (chance["theme"], chance["n_reviews"], chance["is_chance"]) == ("model x200", 3, True)
+    assert abs(chance["coherence"]) < 0.1 < min(row["coherence"] for row in planted)
+
+
+def test_false_discovery_rates_are_those_of_the_textbook(spark):
+    evidence = [0, 0.5, 3, 3, 3.25, 7, 12]
+    findings = spark.createDataFrame([(float(value),) for value in evidence], "evidence DOUBLE")
+    p_values = sorted(exp(-value) for value in evidence)
+    raw = [p * 20 / rank for rank, p in enumerate(p_values, 1)]
+    assert_same_rows(
+        rows(with_false_discovery_rate(findings, F.col("evidence"), 20), "false_discovery_rate"),
+        [(min(1.0, *raw[rank:]),) for rank in range(len(raw))],
+    )
+
+
 def test_no_reviews_give_no_themes(spark, empty_dir):
     assert rows(complaint_topic_discovery(spark, empty_dir)) == []
 
