@@ -45,7 +45,7 @@ _OPTION_HELP = {
     "input_dir": "folder of the input tables",
     "output_dir": "folder for the job's outputs; where optional, they are not kept without it",
     "landing_dir": "folder in which new files appear",
-    "model_dir": "folder of an ONNX export or of Parquet word weights",
+    "model_dir": "folder of a trained model, an ONNX export or Parquet word weights",
     "interval": "how often to look for new files, such as '1 minute'; else run once and end",
     "quick": "build only a small, fixed sample",
 }

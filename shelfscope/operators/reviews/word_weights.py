@@ -10,6 +10,7 @@ from shelfscope.operators.core.lookup import MAX_INLINE_ROWS, Lookup
 from shelfscope.sources.tables import require_columns
 from shelfscope.storage.scratch import materialize
 
+NAIVE_BAYES = "Naive Bayes (3-class)"
 WEIGHT_UNITS = 1000
 # How much of a text a supplied model reads unless it says otherwise, like a language model.
 MODEL_WINDOW = 512
@@ -40,12 +41,17 @@ class WordWeightModel:
             raise MissingColumnError(f"model {model_id} has weights for no sentiment class")
         self.name = name
         self.model_id = model_id
+        self._table = weights
         self._max_words = MODEL_WINDOW
         if "max_words" in weights.columns:
             self._max_words = weights.agg(F.max("max_words")).first()[0]
         by_label = [F.col(f"w_{label}").cast("double").alias(label) for label in self._labels]
         self._weights = Lookup(weights.select("token", *by_label), "token", max_inline_rows)
 
+    def save(self, path: str) -> None:
+        """Save the weights as Parquet in a folder that does not exist yet."""
+        self._table.write.parquet(path)
+
     def with_probabilities(self, reviews: DataFrame) -> DataFrame:
         """Add `probabilities`, the softmax of the class scores."""
         read = F.slice(words("text"), 1, self._max_words) if self._max_words else words("text")

@@ -1,14 +1,21 @@
 """The inputs of the review jobs: the prepared review file, and the model that scores it."""
 
+import uuid
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators.reviews.language_model import LanguageModel
+from shelfscope.operators.reviews.regression import RegressionModel
 from shelfscope.operators.reviews.scoring import SentimentModel, prepare_reviews, score_reviews
+from shelfscope.operators.reviews.selection import TrainedModel
 from shelfscope.operators.reviews.word_weights import WordWeightModel
 from shelfscope.session import run_together
 from shelfscope.sources.review_files import read_reviews
 from shelfscope.sources.tables import table_path
-from shelfscope.storage.files import require_path
+from shelfscope.storage.files import join_path, latest_commit, publish_commit, require_path
+
+_RELEASES = "releases"
 
 
 def load_model(spark: SparkSession, input_dir: str, model_dir: str | None = None) -> SentimentModel:
@@ -19,13 +26,29 @@ def load_model(spark: SparkSession, input_dir: str, model_dir: str | None = None
 
 
 def read_model(spark: SparkSession, path: str, model_id: str | None = None) -> SentimentModel:
-    """The ONNX export or Parquet word weights at `path`."""
+    """The ONNX export, Spark ML pipeline or Parquet word weights at `path`, or published there."""
     require_path(spark, path, "sentiment model")
+    if release := latest_commit(spark, join_path(path, _RELEASES)):
+        path = join_path(path, release["folder"])
     if LanguageModel.is_stored_at(spark, path):
         return LanguageModel(spark, path)
+    if RegressionModel.is_stored_at(spark, path):
+        return RegressionModel(PipelineModel.load(path), model_id or path)
     return WordWeightModel(spark.read.parquet(path), model_id or path)
 
 
+def publish_model(spark: SparkSession, model: TrainedModel, kind: str, model_dir: str) -> None:
+    """Make a model the one that `read_model` finds in a folder.
+
+    It is saved beside the earlier ones and then named in a release, so a job that is scoring
+    meanwhile never sees half a model.
+    """
+    folder, releases = f"{kind}-{uuid.uuid4().hex}", join_path(model_dir, _RELEASES)
+    model.save(join_path(model_dir, folder))
+    number = latest_commit(spark, releases).get("number", 0) + 1
+    publish_commit(spark, releases, {"number": number, "folder": folder})
+
+
 def scored_reviews(spark: SparkSession, input_dir: str, model_dir: str | None = None) -> DataFrame:
     """The prepared reviews with their sentiment, for a report that makes one pass over them."""
     prepared, model = run_together(

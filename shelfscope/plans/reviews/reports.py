@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators.reviews import complaints, evaluation, reputation, themes
+from shelfscope.operators.reviews.change_points import PHASE_PENALTY, reputation_phases
+from shelfscope.operators.reviews.ranking_quality import ranking_areas
 from shelfscope.plans.reviews.inputs import scored_reviews
 from shelfscope.plans.reviews.scoring import review_preparation
 from shelfscope.sources.tables import read_table
@@ -24,6 +26,7 @@ def publish_competitor_analysis(
         "competitor_stability": reputation.stability(scored),
         "sentiment_kpi_slices": reputation.kpi_slices(scored),
         "reputation_drift": reputation.monthly_drift(scored),
+        "reputation_change_points": reputation_phases(scored),
         "negative_review_topics": complaints.topic_mentions(scored, keywords),
         "negative_review_terms": complaints.marking_terms(scored),
         "complaint_themes": themes.theme_mix(scored),
@@ -41,6 +44,13 @@ def sentiment_quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return evaluation.quality_report(sentiment_confusion_matrix(spark, input_dir))
 
 
+def sentiment_ranking_quality(
+    spark: SparkSession, input_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """How well the model ranks each class: ROC and precision-recall areas with 95% intervals."""
+    return ranking_areas(scored_reviews(spark, input_dir, model_dir))
+
+
 def sentiment_share_monthly(spark: SparkSession, input_dir: str) -> DataFrame:
     """Counts and shares of negative, neutral and positive reviews by month."""
     return reputation.monthly_shares(scored_reviews(spark, input_dir))
@@ -66,6 +76,13 @@ def reputation_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     return reputation.monthly_drift(scored_reviews(spark, input_dir))
 
 
+def reputation_change_points(
+    spark: SparkSession, input_dir: str, penalty: float = PHASE_PENALTY
+) -> DataFrame:
+    """Each competitor's phases of steady negative share; a higher penalty finds fewer shifts."""
+    return reputation_phases(scored_reviews(spark, input_dir), penalty)
+
+
 def competitor_stability(spark: SparkSession, input_dir: str) -> DataFrame:
     """How steady each competitor's positive share is, and where its negative share is heading."""
     return reputation.stability(scored_reviews(spark, input_dir))

@@ -1,24 +1,27 @@
 """Scoring the review file with a supplied, pretrained or freshly trained model."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.labels import PROBABILITY_COLUMNS
-from shelfscope.operators.reviews import evaluation, reputation
+from shelfscope.operators.core.frames import union_all
+from shelfscope.operators.reviews import evaluation, reputation, selection
 from shelfscope.operators.reviews.language_model import LanguageModel
 from shelfscope.operators.reviews.scoring import prepare_reviews, score_reviews
 from shelfscope.operators.reviews.word_weights import (
+    NAIVE_BAYES,
     WordWeightModel,
     train_word_weights,
     with_split,
 )
 from shelfscope.plans.outputs import output_folder
-from shelfscope.plans.reviews.inputs import read_model, scored_reviews
+from shelfscope.plans.reviews.inputs import publish_model, read_model, scored_reviews
 from shelfscope.session import run_together
 from shelfscope.sources.review_files import read_review_exports, read_reviews
-from shelfscope.storage.csv_folders import store_csv, store_csv_tables
+from shelfscope.storage.csv_folders import store_csv, store_csv_tables, write_csv
 from shelfscope.storage.files import join_path
 from shelfscope.storage.scratch import materialize, store
 
@@ -92,7 +95,7 @@ def sentiment_model_training(
     folder = output_folder(spark, output_dir)
     weights = train_word_weights(reviews.where(F.col("split") == "train"))
     model_dir = join_path(folder, "model")
-    model = WordWeightModel(store(weights, model_dir), model_dir, name="Naive Bayes (3-class)")
+    model = WordWeightModel(store(weights, model_dir), model_dir, name=NAIVE_BAYES)
     scored = score_reviews(reviews, model).select(
         "review_id", "split", "rating_label", "sentiment", *PROBABILITY_COLUMNS
     )
@@ -101,6 +104,28 @@ def sentiment_model_training(
     return stored
 
 
+def sentiment_model_selection(
+    spark: SparkSession, input_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Cross-validate naive Bayes against logistic regression, and publish the better model.
+
+    `model_dir` gets the CSV table `comparison` and the chosen model, and can then be passed to the
+    other review jobs. Returns each model's scores for every rated review, none of which it had
+    seen, with the model's log losses and held-out macro F1.
+    """
+    rated = selection.with_folds(review_preparation(spark, input_dir))
+    rated = materialize(rated.select("review_id", "text", "rating_label", "split", "fold"), "rated")
+    fits = (partial(selection.cross_validate, rated, kind) for kind in selection.LEARNERS)
+    models, scores = zip(*run_together(spark, *fits))
+    predictions = materialize(union_all(scores), "predictions")
+
+    comparison, folder = selection.compare_models(predictions), output_folder(spark, model_dir)
+    write_csv(comparison, join_path(folder, "comparison"))
+    kind = comparison.where("chosen").first()["model"]
+    publish_model(spark, dict(zip(selection.LEARNERS, models))[kind], kind, folder)
+    return predictions.join(F.broadcast(comparison.drop("test_accuracy")), "model")
+
+
 def _write_quality_reports(scored: DataFrame, folder: str) -> None:
     confusion = materialize(evaluation.confusion_matrix(scored), "confusion")
     if confusion.isEmpty():
