@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscope.operators.series import forecasting, resampling, stationarity
+from shelfscope.operators.series import forecasting, resampling, seasons, stationarity
 from shelfscope.operators.series.autocorrelation import autocorrelations
-from shelfscope.plans.series.inputs import read_periods, read_vectors
+from shelfscope.plans.series.inputs import read_monthly_vectors, read_periods, read_vectors
 
 
 def interest_series(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -65,3 +65,20 @@ def history_with_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
 def forecast_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
     """The forecast model tried on each series' last ten values, against repeating the last one."""
     return forecasting.backtest(read_vectors(spark, input_dir))
+
+
+def interest_seasonality(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every series by month, with its period and split into trend, season and remainder."""
+    return seasons.decomposition(read_monthly_vectors(spark, input_dir))
+
+
+def seasonal_forecast(
+    spark: SparkSession, input_dir: str, horizon: int = forecasting.HORIZON
+) -> DataFrame:
+    """Every series forecast `horizon` months ahead, allowing for its season."""
+    return seasons.forecasts(read_monthly_vectors(spark, input_dir), horizon)
+
+
+def seasonal_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The forecast errors on each series' last ten months, with its season and without."""
+    return seasons.backtest(read_monthly_vectors(spark, input_dir))

@@ -1,6 +1,7 @@
 """The inputs of the trend jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfscope.operators.series.resampling import as_vectors, period_means
 from shelfscope.sources.tables import read_table
@@ -15,3 +16,9 @@ def read_periods(spark: SparkSession, input_dir: str) -> DataFrame:
 def read_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
     """One row per requested series that has values."""
     return as_vectors(read_periods(spark, input_dir))
+
+
+def read_monthly_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Like `read_vectors`, with every series in months, whatever its request asks for."""
+    requests = read_table(spark, input_dir, "trend_requests").withColumn("freq", F.lit("M"))
+    return as_vectors(period_means(read_table(spark, input_dir, "interest_points"), requests))
