@@ -6,10 +6,15 @@ probabilities. A document's language is the one with the largest expected share
 
 Corpora label documents, not words, so the field is trained on code-switched sequences that are
 spliced from runs of words of labelled documents.
+
+The field only shares probability among the languages that it knows. To tell any other, a text's
+letter trigrams are also compared with those that are common in the language found.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +27,7 @@ from shelfscope.llm.crf import forward_backward
 from shelfscope.llm.words import (
     SLICE_BYTES,
     Words,
+    as_texts,
     chained,
     lists_of,
     offsets_of,
@@ -32,44 +38,39 @@ from shelfscope.operators.core.frames import unused_name
 
 UNDETERMINED = "und"
 MAX_TRAINING_ROWS = 3000
-EXCERPT_CHARACTERS = 600
-MAX_LANGUAGES = 256
+MIN_FAMILIARITY = 0.5
 
 _RESULT = """STRUCT<
-    lang_pred: STRING, score: DOUBLE,
+    lang_pred: STRING, score: DOUBLE, familiarity: DOUBLE,
     lang_spans: ARRAY<STRUCT<lang: STRING, first_word: BIGINT, n_words: BIGINT>>>"""
 _HASH_BITS = 17
 _LONGEST_NGRAM, _LONGEST_AFFIX = 3, 4
 _MIN_LEXICON_COUNT = 3
 _MEAN_RUN_WORDS = 40
 _MIN_PURITY = 0.7
-_STEPS, _EXCERPTS_PER_STEP, _LEARNING_RATE, _TRANSITION_RATE = 100, 40, 0.1, 0.5
+# A trigram is common in a language from this share of all its trigrams on.
+_COMMON_SHARE = 2e-5
+_MIN_STEPS, _RUNS_PER_STEP, _LEARNING_RATE, _TRANSITION_RATE = 100, (40, 400), 0.1, 0.5
+# A first fit that went over a small sample many times would learn the wrong labels by heart.
+_MIN_DRAFT_STEPS = 20
+
+# Runs of words, each word given by its place among some spellings.
+Runs = list[np.ndarray]
 
 
 @dataclass
 class LanguageModel:
-    """A trained field: a row of `weights` and a lexicon per language, and their transitions."""
+    """Each language's lexicon, `weights` and `common` trigrams, and their transitions."""
 
     languages: list[str]
     lexicons: list[pa.Array]
     weights: np.ndarray
+    common: np.ndarray
     transitions: np.ndarray
 
     def features(self, spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a word's index and one of its features. A word without letters has none."""
-        lengths = pc.utf8_length(spellings).to_numpy() + 2
-        marked = "".join(f"^{word}$" for word in spellings.to_numpy(zero_copy_only=False))
-        letters = np.frombuffer(marked.encode("utf-32-le"), "<u4").astype(np.uint64)
-        word = np.repeat(np.arange(len(lengths)), lengths)
-        place = np.arange(len(letters)) - offsets_of(lengths)[word]
-        room = np.where(lengths > 2, lengths, 0)[word] - place
-
-        owners, features, ngrams = [], [], np.zeros(len(letters), np.uint64)
-        for n in range(1, _LONGEST_AFFIX + 2):
-            ngrams = chained(ngrams, np.roll(letters, 1 - n))
-            is_wanted = (room >= n) & ((n <= _LONGEST_NGRAM) | (place == 0) | (room == n))
-            owners.append(word[is_wanted])
-            features.append((ngrams[is_wanted] >> np.uint64(64 - _HASH_BITS)).view(np.int64))
+        owners, features = map(list, zip(*_letter_ngrams(spellings)))
         for no, lexicon in enumerate(self.lexicons):
             owners.append(np.flatnonzero(pc.is_in(spellings, lexicon)))
             features.append(np.full(len(owners[-1]), (1 << _HASH_BITS) + no))
@@ -80,40 +81,42 @@ class LanguageModel:
         return np.array([np.bincount(owners, row[features], n_words) for row in self.weights])
 
 
-def train_language_model(
-    docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS, excerpt: int = EXCERPT_CHARACTERS
-) -> LanguageModel:
+def train_language_model(docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> LanguageModel:
     """Learn from the `text` and `lang` of the documents that have a language and a letter.
 
-    The fit collects one stretch of `excerpt` characters from each of at most
-    `max_rows` documents, shared evenly among at most `MAX_LANGUAGES` languages. Documents and
-    stretches are chosen by hash, so reruns agree.
+    The fit collects at most `max_rows` different documents, shared evenly among the languages and
+    chosen by hash, so reruns agree. It learns from every word of their whole texts. The model takes
+    about 1 MB for each language.
 
-    Documents quote other languages, so some stretches carry a wrong label. A first fit finds them,
-    and a second one learns without them.
+    Documents quote other languages, so some runs of words, or whole texts, carry a wrong label. A
+    first fit finds them, and a second one learns without them.
     """
-    rows = _excerpts(docs, max_rows, excerpt)
-    languages = sorted({lang for lang, _ in rows})
-    label = np.array([languages.index(lang) for lang, _ in rows], np.int64)
-    texts = pa.array([text for _, text in rows], pa.string())
-    draft = _trained(languages, texts, label)
-    found = _labelled(Words(texts), draft)
-    is_pure = np.equal(found.field("lang_pred").to_pylist(), [lang for lang, _ in rows])
-    is_pure &= found.field("score").to_numpy() >= _MIN_PURITY
-    is_pure |= ~np.isin(label, label[is_pure])
-    return _trained(languages, texts.filter(is_pure), label[is_pure])
+    sample = _sample(docs, max_rows)
+    languages, text_label = np.unique(np.array(sample["lang"], object), return_inverse=True)
+    spellings, runs, text_of = _runs(sample["text"])
+    label = text_label[text_of]
+    draft = _trained(languages.tolist(), spellings, runs, label, _MIN_DRAFT_STEPS)
+    if len(languages) < 2:
+        return draft
+    n_right, n_words = _agreeing_words(draft, spellings, runs, label), list(map(len, runs))
+    text_purity = np.bincount(text_of, n_right) / np.bincount(text_of, n_words)
+    is_pure = np.minimum(n_right / n_words, text_purity[text_of]) >= _MIN_PURITY
+    pure = np.flatnonzero(is_pure | ~np.isin(label, label[is_pure]))
+    return _trained(draft.languages, spellings, [runs[no] for no in pure], label[pure], _MIN_STEPS)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, its expected share `score` of the words with letters, and `lang_spans`.
 
-    The spans give each word its likeliest language, counting words from 0. A text that is null or
-    has no letter is `und` with score 0 and no spans; so is every text if the model saw no labels.
-    Ties go to the first language in code point order. Rows are judged one by one on their text
-    alone, so other nulls, repeated rows and empty tables need no care. Result columns replace input
-    columns of the same name.
+    The spans give each word its likeliest language, counting words from 0. `familiarity` is added
+    too: near 1 for a text in known languages, and near 0 for other scripts and for junk. A text
+    that is null or has no letter is `und` with score 0 and no spans; so is any if the model saw no
+    labels. Ties go to the first language in code point order. Rows are judged one by one on their
+    text alone, so other nulls, repeated rows and empty tables need no care. Result columns replace
+    input columns of the same name.
     """
-    return with_fields(docs, _labeller(model)(valid_text()), ["lang_pred", "score", "lang_spans"])
+    results = ["lang_pred", "score", "familiarity", "lang_spans"]
+    return with_fields(docs, _labeller(model)(valid_text()), results)
 
 
 def keep_languages(
@@ -121,12 +124,13 @@ def keep_languages(
     model: LanguageModel,
     languages: Sequence[str] | None = None,
     min_score: float = 0.5,
+    min_familiarity: float = MIN_FAMILIARITY,
 ) -> DataFrame:
-    """The unchanged rows that reach `min_score` for one of `languages`, or else for any."""
+    """The unchanged rows that reach both minimums for one of `languages`, or else for any."""
     name = unused_name("language", docs)
     wanted = F.col(name)["lang_pred"].isin(*(model.languages if languages is None else languages))
-    labelled = with_value(docs, name, _labeller(model)(valid_text()))
-    return labelled.where(wanted & (F.col(name)["score"] >= min_score)).drop(name)
+    wanted &= (F.col(name)["score"] >= min_score) & (F.col(name)["familiarity"] >= min_familiarity)
+    return with_value(docs, name, _labeller(model)(valid_text())).where(wanted).drop(name)
 
 
 def _labeller(model: LanguageModel):
@@ -143,11 +147,16 @@ def _labeller(model: LanguageModel):
 def _labelled(words: Words, model: LanguageModel) -> pa.StructArray:
     spellings, spelling_of = words.spellings()
     counts = _has_letter(spellings)[spelling_of] & bool(model.languages)
-    marginals = np.zeros((1, len(words)))
+    marginals, familiarity = np.zeros((1, len(words))), np.zeros(len(words.per_text))
     if counts.any():
         emissions = model.emissions(*model.features(spellings), len(spellings))
         emissions = emissions.take(spelling_of, axis=1)
         marginals, _ = forward_backward(emissions, model.transitions, words.position == 0)
+        owners, trigrams = _trigrams(spellings)
+        known = [np.bincount(owners, row[trigrams], len(spellings)) for row in model.common]
+        n_known = words.sum_per_text(np.array(known)[marginals.argmax(axis=0), spelling_of])
+        n_trigrams = words.sum_per_text(np.bincount(owners, minlength=len(spellings))[spelling_of])
+        familiarity = (n_known / n_trigrams.clip(1)).clip(0, 1)
 
     n_counted = words.sum_per_text(counts)
     shares = np.array([words.sum_per_text(row * counts) for row in marginals]) / n_counted.clip(1)
@@ -163,6 +172,7 @@ def _labelled(words: Words, model: LanguageModel) -> pa.StructArray:
     return records_of(
         lang_pred=names.take(np.where(n_counted > 0, shares.argmax(axis=0), len(names) - 1)),
         score=shares.max(axis=0).clip(0, 1),
+        familiarity=familiarity,
         lang_spans=lists_of(np.searchsorted(firsts, words.first), spans),
     )
 
@@ -171,69 +181,134 @@ def _has_letter(spellings: pa.Array) -> np.ndarray:
     return pc.binary_length(spellings).to_numpy() > 0
 
 
-def _excerpts(docs: DataFrame, max_rows: int, size: int) -> list[tuple[str, str]]:
+def _letter_ngrams(spellings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 1 on, pairs of a word's index and a hashed n-gram or affix of it."""
+    lengths = pc.utf8_length(spellings).to_numpy() + 2
+    marked = "".join(f"^{word}$" for word in spellings.to_numpy(zero_copy_only=False))
+    letters = np.frombuffer(marked.encode("utf-32-le"), "<u4").astype(np.uint64)
+    word = np.repeat(np.arange(len(lengths)), lengths)
+    place = np.arange(len(letters)) - offsets_of(lengths)[word]
+    room = np.where(lengths > 2, lengths, 0)[word] - place
+
+    ngrams = np.zeros(len(letters), np.uint64)
+    for n in range(1, _LONGEST_AFFIX + 2):
+        ngrams = chained(ngrams, np.roll(letters, 1 - n))
+        is_wanted = (room >= n) & ((n <= _LONGEST_NGRAM) | (place == 0) | (room == n))
+        yield word[is_wanted], (ngrams[is_wanted] >> np.uint64(64 - _HASH_BITS)).view(np.int64)
+
+
+def _trigrams(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return next(islice(_letter_ngrams(spellings), 2, None))
+
+
+def _sample(docs: DataFrame, max_rows: int) -> pa.Table:
     """Languages take turns. Texts whose turn cannot come are dropped before anything is moved."""
-    labelled = docs.where(F.col("lang").isNotNull()).select("lang", valid_text().alias("text"))
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     lot = F.xxhash64("text")
-    n_texts = labelled.groupBy("lang").agg(F.approx_count_distinct(lot)).take(MAX_LANGUAGES + 1)
-    if len(n_texts) > MAX_LANGUAGES:
-        raise ValueError(f"the column lang holds more than {MAX_LANGUAGES} languages")
-    if not n_texts:
-        return []
-    own_texts = F.create_map(*(F.lit(value) for row in n_texts for value in row))[F.col("lang")]
-    turn = (as_fraction(lot) * own_texts).alias("turn")
-    start = F.pmod(lot, F.greatest(F.length("text") - size + 1, F.lit(1))) + 1
-    excerpt = F.substring("text", start.cast("int"), size).alias("excerpt")
-    drawn = labelled.where(turn < max_rows).select(turn, "lang", excerpt)
-    usable = drawn.where(F.col("excerpt").rlike(r"\p{L}")).distinct()
-    return [row[1:] for row in usable.orderBy(*usable.columns).take(max_rows)]
-
-
-def _trained(languages: list[str], texts: pa.Array, label: np.ndarray) -> LanguageModel:
-    words, size = Words(texts), len(languages)
-    spellings, spelling_of = words.spellings()
-    lexicons = []
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct(lot).alias("n_texts"))
+    largest = sizes.orderBy(F.desc("n_texts"), "lang").limit(max_rows)
+    turn = (as_fraction(lot) * F.col("n_texts")).alias("turn")
+    drawn = labelled.select("lang", "text").join(F.broadcast(largest), "lang")
+    distinct = drawn.where(turn < max_rows).select(turn, "lang", valid_text().alias("text")).distinct()
+    return distinct.orderBy(*distinct.columns).limit(max_rows).toArrow()
+
+
+def _runs(texts: pa.ChunkedArray) -> tuple[pa.Array, Runs, np.ndarray]:
+    """The spellings, all words with letters cut into runs of random length, and each run's text."""
+    random, vocabularies, runs, text_of = np.random.default_rng(0), [as_texts(texts[:0])], [], []
+    n_texts = n_spellings = 0
+    for words in map(Words, text_slices([as_texts(texts)], SLICE_BYTES // 4)):
+        spellings, spelling_of = words.spellings()
+        kept = np.flatnonzero(_has_letter(spellings)[spelling_of])
+        is_cut = random.random(len(kept)) < 1 / _MEAN_RUN_WORDS
+        starts = np.flatnonzero(is_cut | (np.diff(words.text_no[kept], prepend=-1) > 0))
+        runs += np.split(spelling_of[kept] + n_spellings, starts)[1:]
+        text_of += (words.text_no[kept[starts]] + n_texts).tolist()
+        vocabularies.append(spellings)
+        n_texts, n_spellings = n_texts + len(words.per_text), n_spellings + len(spellings)
+    merged = pa.concat_arrays(vocabularies).dictionary_encode()
+    index = merged.indices.to_numpy()
+    return merged.dictionary, [index[run] for run in runs], np.array(text_of, np.int64)
+
+
+def _trained(
+    languages: list[str], spellings: pa.Array, runs: Runs, label: np.ndarray, min_steps: int
+) -> LanguageModel:
+    size, (owners, trigrams) = len(languages), _trigrams(spellings)
+    lexicons, common = [], np.zeros((size, 1 << _HASH_BITS), np.float32)
     for no in range(size):
-        uses = np.bincount(spelling_of[label[words.text_no] == no], minlength=len(spellings))
-        lexicons.append(spellings.filter((uses >= _MIN_LEXICON_COUNT) & _has_letter(spellings)))
+        own = np.concatenate([label[:0], *(runs[run] for run in np.flatnonzero(label == no))])
+        uses = np.bincount(own, minlength=len(spellings))
+        lexicons.append(spellings.filter(uses >= _MIN_LEXICON_COUNT))
+        common[no] = _common_trigrams(np.bincount(trigrams, uses[owners], 1 << _HASH_BITS))
     weights = np.zeros((size, (1 << _HASH_BITS) + size), np.float32)
-    model = LanguageModel(languages, lexicons, weights, np.zeros((size, size)))
-    if size > 1:
-        _fit(model, spellings, np.split(spelling_of, words.first[1:-1]), label)
+    model = LanguageModel(languages, lexicons, weights, common, np.zeros((size, size)))
+    if size > 1 and runs:
+        _fit(model, spellings, runs, label, min_steps)
     return model
 
 
+def _common_trigrams(counts: np.ndarray) -> np.ndarray:
+    """A weight for each common trigram, such that a new text in the language averages 1.
+
+    How often a new text meets a common trigram is estimated by leaving out each use in turn. That
+    is less often the larger a script is and the smaller the sample.
+    """
+    least = max(1, _COMMON_SHARE * counts.sum())
+    return (counts >= least) * (counts.sum() + 1) / (counts[counts >= least + 1].sum() + 1)
+
+
+def _agreeing_words(
+    model: LanguageModel, spellings: pa.Array, runs: Runs, label: np.ndarray
+) -> np.ndarray:
+    """How many words of each run a model expects to be in the language of its label."""
+    counts = []
+    for picked in np.array_split(np.arange(len(runs)), ceil(len(runs) / _RUNS_PER_STEP[1])):
+        distinct, word_of, run_of = _spliced(runs, picked)
+        emissions = model.emissions(*model.features(spellings.take(distinct)), len(distinct))
+        is_first = np.diff(run_of, prepend=-1) > 0
+        marginals, _ = forward_backward(emissions[:, word_of], model.transitions, is_first)
+        own = marginals[label[picked][run_of], np.arange(len(run_of))]
+        counts.append(np.bincount(run_of, own))
+    return np.concatenate(counts)
+
+
+def _spliced(runs: Runs, picked: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The different spellings of some runs, and each word's place among them and among the runs."""
+    words = np.concatenate([runs[no] for no in picked])
+    run_of = np.repeat(np.arange(len(picked)), [len(runs[no]) for no in picked])
+    return *np.unique(words, return_inverse=True), run_of
+
+
 def _fit(
-    model: LanguageModel, spellings: pa.Array, excerpts: list[np.ndarray], label: np.ndarray
+    model: LanguageModel, spellings: pa.Array, runs: Runs, label: np.ndarray, min_steps: int
 ) -> None:
-    """Raise the conditional likelihood of spliced sequences by AdaGrad.
+    """Raise the conditional likelihood of spliced sequences by AdaGrad, on every run at least once.
 
     Single steps swing widely on wrong labels, so the weights end as their mean over the later half.
     """
     random, one_hot = np.random.default_rng(0), np.eye(len(model.languages))
+    per_step = np.clip(ceil(len(runs) / _MIN_STEPS), *_RUNS_PER_STEP)
+    n_steps = max(min_steps, ceil(len(runs) / per_step))
+    passes = [random.permutation(len(runs)) for _ in range(ceil(n_steps * per_step / len(runs)))]
     weight_scale, transition_scale = np.ones_like(model.weights), np.ones_like(model.transitions)
     mean = np.zeros_like(model.weights)
-    for step in range(_STEPS):
-        picked = random.integers(len(excerpts), size=_EXCERPTS_PER_STEP)
-        runs = [_random_run(excerpts[no], random) for no in picked]
-        truth = one_hot[:, np.repeat(label[picked], [len(run) for run in runs])]
-        owners, features = model.features(spellings.take(np.concatenate(runs)))
-        emissions = model.emissions(owners, features, truth.shape[1])
+    for step, picked in enumerate(np.resize(passes, (n_steps, per_step))):
+        distinct, word_of, run_of = _spliced(runs, picked)
+        truth = one_hot[:, label[picked][run_of]]
+        owners, features = model.features(spellings.take(distinct))
+        emissions = model.emissions(owners, features, len(distinct))[:, word_of]
         is_first = np.arange(truth.shape[1]) == 0
         marginals, expected = forward_backward(emissions, model.transitions, is_first)
 
         used, slot = np.unique(features, return_inverse=True)
-        gradient = np.array([np.bincount(slot, error[owners]) for error in truth - marginals])
+        errors = (np.bincount(word_of, error) for error in truth - marginals)
+        gradient = np.array([np.bincount(slot, error[owners]) for error in errors])
         weight_scale[:, used] += gradient**2
-        model.weights[:, used] += _LEARNING_RATE * gradient / np.sqrt(weight_scale[:, used])
+        change = _LEARNING_RATE * gradient / np.sqrt(weight_scale[:, used])
+        model.weights[:, used] += change
+        mean[:, used] += change * min(1, 2 * (1 - step / n_steps))
         gradient = truth[:, :-1] @ truth[:, 1:].T - expected
         transition_scale += gradient**2
         model.transitions += _TRANSITION_RATE * gradient / np.sqrt(transition_scale)
-        if step >= _STEPS // 2:
-            mean += model.weights * (2 / _STEPS)
     model.weights = mean
-
-
-def _random_run(words: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    start = random.integers(len(words))
-    return words[start : start + random.geometric(1 / _MEAN_RUN_WORDS)]

@@ -1,12 +1,18 @@
 """Language identification with a conditional random field."""
 
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
 from shelfscope.llm.crf import forward_backward
-from shelfscope.llm.language_id import identify_languages, keep_languages, train_language_model
+from shelfscope.llm.language_id import (
+    _sample,
+    identify_languages,
+    keep_languages,
+    train_language_model,
+)
 from tests.llm.support import (
     ODD_TEXTS,
     SYLLABLES,
@@ -109,3 +115,31 @@ def test_one_language_or_none(spark):
         docs = corpus(spark, [(1, "some words", lang)])
         found = identify_languages(docs, train_language_model(docs))
         assert rows(found, "lang_pred", "score") == [expected]
+
+
+def test_unknown_languages_and_junk_are_rejected(spark, model):
+    # The last text is made-up junk.
+    unknown = ["今天天气很好，我们去公园散步。", "مرحبا بكم في هذا المكان الجميل"]
+    unknown += ["Hyvää päivää, tänään on kaunis ilma järvellä.", "QmFzZTY0IGp1bmsgZm9yIGEgdGVzdA=="]
+    docs = corpus(spark, [*(prose(300, 12, lang) for lang in SYLLABLES), *unknown])
+    assert rows(keep_languages(docs, model), "doc_id") == [(0,), (1,), (2,)]
+
+
+def test_a_language_is_learned_from_letters_anywhere_in_a_long_text(spark):
+    digits = "12345 " * 20_000
+    texts = {lang: prose(1, 60, lang) for lang in SYLLABLES}
+    texts |= {"vö": f"{texts['vö']} {digits}", "жи": digits + texts["жи"]}
+    model = train_language_model(corpus(spark, [(0, text, lang) for lang, text in texts.items()]))
+    unseen = corpus(spark, [(0, prose(9, 30, lang), lang) for lang in SYLLABLES])
+    assert identify_languages(unseen, model).where("lang != lang_pred").isEmpty()
+
+
+def test_any_number_of_languages_is_sampled(spark):
+    docs = corpus(spark, [(no, prose(no, 3), f"lang {no % 300}") for no in range(600)])
+    assert len(set(_sample(docs, 3000)["lang"].to_pylist())) == 300
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    undecided = replace(model, weights=0 * model.weights, transitions=0 * model.transitions)
+    found = identify_languages(corpus(spark, [prose(1, 9, "жи")]), undecided)
+    assert rows(found, "lang_pred") == [("ka",)]
