@@ -32,7 +32,8 @@ from shelfscope.storage.scratch import materialize, store
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are mostly in one of the languages that the corpus has labels for.
 
-    Null texts and texts without letters go. So does everything if no document has a label.
+    Texts in other languages go, as do junk, null texts and texts without letters. So does
+    everything if no document has a label.
     """
     return keep_languages(docs, train_language_model(docs))
 
