@@ -21,6 +21,7 @@ from shelfscope.llm.toxicity_grammar import (
     CONTRAST,
     INSULT,
     PAUSE,
+    QUOTE,
     UNQUOTE,
     VIOLENCE,
     Grammar,
@@ -39,7 +40,8 @@ _CLAUSE_ENDS = b".!?;\n\r"
 # A quotation mark that no word follows. An exclamation or question before it ends no clause.
 _CLOSING_QUOTE = r'(?:"|“|”|»)(?![^\s,.:;!?)])'
 _QUOTED_END = re.compile(f"[!?]{_CLOSING_QUOTE}".encode())
-_PUNCTUATION = re.compile(f"([,:])|{_CLOSING_QUOTE}".encode())
+_PUNCTUATION = re.compile(f'([,:])|({_CLOSING_QUOTE})|("|“|„|«)'.encode())
+_MARK_OF_GROUP = {1: PAUSE, 2: UNQUOTE, 3: QUOTE}
 # The calibration that holds without labels, and how strongly a fit is drawn towards it.
 _PRIOR, _PRIOR_STRENGTH = (-4.0, 2.0, 1.5, 1.5), 1.0
 _NEWTON_STEPS = 30
@@ -54,18 +56,22 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int = MAX_TRAINING_ROWS,
+    own_insults: Mapping[str, float] | None = None,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most `max_rows` documents with a `toxic` label.
 
-    Null ids and labels are ignored. Without labels of both kinds, the built-in model is returned.
+    `own_insults` gives further lower-case words, or stems that end in `*`, with strengths up to 1.
+    Null ids and labels are ignored. Without labels of both kinds, nothing is learned.
     """
     sample = materialize(labelled_sample(docs, labels, "toxic", max_rows), "sample")
-    insults = learn_insults(sample)
+    insults = learn_insults(sample) | dict(own_insults or {})
     matched = with_value(sample, "matches", _matcher(insults)(valid_text()))
     rows = matched.select(F.col("label").cast("double"), *_evidence(F.col("matches"))).collect()
     if len({row[0] for row in rows}) < 2:
-        return ToxicityModel()
+        return ToxicityModel(insults)
     table = np.array(sorted(rows))
     return ToxicityModel(insults, _calibrated(table[:, 1:], table[:, 0]))
 
@@ -100,10 +106,9 @@ def _evidence(matches: Column) -> list[Column]:
 
 
 def _matcher(insults: Mapping[str, float]):
-    grammar = Grammar()
-
     @F.arrow_udf(_MATCHES)
     def match_clauses(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        grammar = Grammar()
         for texts in text_slices(batches):
             yield _matched_clauses(Words(texts, SEPARATORS), insults, grammar)
 
@@ -145,7 +150,7 @@ def _clause_ends(words: Words) -> np.ndarray:
 def _punctuated(symbols: Iterable[Symbol], starts: np.ndarray, clause: bytes) -> Iterator[Symbol]:
     """The symbols of a clause's words, with those of its punctuation in their places."""
     found = _PUNCTUATION.finditer(clause)
-    marks = ((mark.start(), (PAUSE if mark[1] else UNQUOTE, 0.0)) for mark in found)
+    marks = ((mark.start(), (_MARK_OF_GROUP[mark.lastindex], 0.0)) for mark in found)
     return (symbol for _, symbol in merge(zip(starts.tolist(), symbols), marks))
 
 

@@ -8,17 +8,23 @@ its paths, of which there is one per match.
 
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
-from functools import reduce
+from functools import cache, reduce
+from math import inf
 from typing import NamedTuple
 
 OTHER, INSULT, VIOLENCE, INTENT, TARGET, SPEAKER, NEGATOR, REPORTER, CONTRAST = range(9)
-# A comma or colon, a closing quotation mark, and the one symbol that no input has.
-PAUSE, UNQUOTE, _MATCH = range(9, 12)
-
-# What remains of a match's weight without a stated intent or a target, if denied, and if quoted.
-_UNINTENDED, _UNAIMED, _NEGATED, _REPORTED = 0.1, 0.5, 0.1, 0.15
-# Over how many following words an intent reaches, and over how many every other context.
-_INTENT_REACH, _REACH = 4, 3
+# A speaker's own intent in one word, the target as its own object, a word that urges, a verb like
+# "call" in "call you stupid", and a conjunction that a new subject may follow.
+PLEDGE, REFLEXIVE, URGING, DEEMING, CONNECTIVE = range(9, 14)
+# A comma or colon, an opening and a closing quotation mark, and the symbols that no input has.
+PAUSE, QUOTE, UNQUOTE, _INSULTING, _THREATENING = range(14, 19)
+_MATCHES, _MARKS = (_INSULTING, _THREATENING), (PAUSE, QUOTE, UNQUOTE)
+
+# What remains of a match's weight without a stated intent, if that is not the speaker's, without a
+# target, if denied, and if quoted.
+_UNINTENDED, _IMPERSONAL, _UNAIMED, _NEGATED, _REPORTED = 0.1, 0.3, 0.5, 0.1, 0.15
+# Over how many following words an intent reaches, a report without quotes, and every other context.
+_INTENT_REACH, _REPORT_REACH, _REACH = 4, 8, 3
 
 Arc = tuple[int, float, Hashable]
 # A word's class, or a punctuation mark, and its strength.
@@ -63,23 +69,34 @@ def insult() -> Transducer:
     def arcs(matched: bool, symbol: int) -> Iterator[Arc]:
         yield symbol, 1.0, matched
         if symbol == INSULT and not matched:
-            yield _MATCH, 1.0, True
+            yield _INSULTING, 1.0, True
 
     return Transducer([False], arcs, float)
 
 
 def threat() -> Transducer:
-    """Matches one violent verb, in full only shortly after a word of intent."""
+    """Matches one violent verb, in full only as the speaker's intent or as an urging to self-harm.
 
-    def arcs(reach: int | None, symbol: int) -> Iterator[Arc]:
-        if reach is None:
-            yield symbol, 1.0, None
+    Up to the match, the state holds the speaker's reach, the reach and weight of an intent, and
+    whether an imperative could follow. From there on, it is the weight that the next word may lift.
+    """
+
+    def arcs(state: tuple[int, int, float, bool] | float, symbol: int) -> Iterator[Arc]:
+        if not isinstance(state, tuple):
+            yield symbol, 1.0 if symbol == REFLEXIVE else state, 1.0
             return
-        yield symbol, 1.0, _INTENT_REACH if symbol == INTENT else _after(symbol, reach)
+        speaker, reach, weight, may_urge = state
         if symbol == VIOLENCE:
-            yield _MATCH, 1.0 if reach else _UNINTENDED, None
+            yield (_THREATENING, 1.0, weight) if may_urge else (_THREATENING, weight, 1.0)
+        reach = _INTENT_REACH if symbol in (INTENT, PLEDGE) else _after(symbol, reach)
+        if symbol in (INTENT, PLEDGE):
+            weight = 1.0 if speaker or symbol == PLEDGE else max(weight, _IMPERSONAL)
+        speaker = {SPEAKER: _REACH - 1, PAUSE: 0}.get(symbol, _after(symbol, speaker))
+        may_urge = symbol in (URGING, PAUSE, QUOTE) or (may_urge and symbol == CONNECTIVE)
+        yield symbol, 1.0, (speaker, reach, weight if reach else _UNINTENDED, may_urge)
 
-    return Transducer([0], arcs, lambda reach: float(reach is None))
+    start = 0, 0, _UNINTENDED, True
+    return Transducer([start], arcs, lambda state: 0.0 if isinstance(state, tuple) else state)
 
 
 def target() -> Transducer:
@@ -92,12 +109,13 @@ def target() -> Transducer:
 
     def arcs(state: tuple[bool, bool, int], symbol: int) -> Iterator[Arc]:
         matched, aimed, reach = state
+        is_target = symbol in (TARGET, REFLEXIVE)
         if matched:
-            following = True, aimed or (symbol == TARGET and reach > 0), _after(symbol, reach)
-        elif symbol == _MATCH:
+            following = True, aimed or (is_target and reach > 0), _after(symbol, reach)
+        elif symbol in _MATCHES:
             following = True, aimed and not reach, _REACH
-        elif symbol in (TARGET, PAUSE):
-            following = False, aimed or symbol == TARGET, 0
+        elif is_target or symbol == PAUSE:
+            following = False, aimed or is_target, 0
         else:
             following = False, aimed, _REACH if symbol == SPEAKER else _after(symbol, reach)
         yield symbol, 1.0, following
@@ -106,13 +124,21 @@ def target() -> Transducer:
 
 
 def negation() -> Transducer:
-    """Discounts a match shortly after a negator, but not across a pause as in "no, you idiot"."""
+    """Discounts a match shortly after a negator, but not across a pause as in "no, you idiot".
+
+    Nor can "you idiot" as a form of address be denied. So beside the negator's reach, the state
+    holds the last symbol, unless that was a target that a verb governs, as in "never called you
+    stupid".
+    """
 
-    def arcs(reach: int, symbol: int) -> Iterator[Arc]:
-        weight = _NEGATED if symbol == _MATCH and reach else 1.0
-        yield symbol, weight, {NEGATOR: _REACH, PAUSE: 0}.get(symbol, _after(symbol, reach))
+    def arcs(state: tuple[int, int], symbol: int) -> Iterator[Arc]:
+        reach, last = state
+        is_denied = symbol in _MATCHES and reach and (last, symbol) != (TARGET, _INSULTING)
+        is_object = symbol == TARGET and last in (REPORTER, DEEMING)
+        reach = {NEGATOR: _REACH, PAUSE: 0}.get(symbol, _after(symbol, reach))
+        yield symbol, _NEGATED if is_denied else 1.0, (reach, OTHER if is_object else symbol)
 
-    return Transducer([0], arcs, lambda _: 1.0)
+    return Transducer([(0, OTHER)], arcs, lambda _: 1.0)
 
 
 def reported_speech() -> Transducer:
@@ -130,13 +156,25 @@ def _own_words() -> Transducer:
 
 
 def _introduced() -> Transducer:
-    """Discounts a match after a verb of reporting, until a quotation closes."""
+    """Discounts a match after a verb of reporting.
 
-    def arcs(reported: bool, symbol: int) -> Iterator[Arc]:
-        weight = _REPORTED if symbol == _MATCH and reported else 1.0
-        yield symbol, weight, symbol == REPORTER or (reported and symbol != UNQUOTE)
+    A quotation is reported to its end. Any other report ends after a few words, or where a
+    conjunction brings in the speaker or the target as a new subject.
+    """
 
-    return Transducer([False], arcs, lambda _: 1.0)
+    def arcs(state: tuple[float, bool], symbol: int) -> Iterator[Arc]:
+        reach, is_joined = state
+        weight = _REPORTED if symbol in _MATCHES and reach else 1.0
+        is_new_subject = is_joined and symbol in (SPEAKER, PLEDGE, TARGET) and reach < inf
+        if symbol == UNQUOTE or is_new_subject:
+            reach = 0
+        elif symbol == QUOTE and reach:
+            reach = inf
+        else:
+            reach = max(_after(symbol, reach), _REPORT_REACH * (symbol == REPORTER))
+        yield symbol, weight, (reach, symbol == CONNECTIVE)
+
+    return Transducer([(0, False)], arcs, lambda _: 1.0)
 
 
 def _attributed() -> Transducer:
@@ -144,7 +182,7 @@ def _attributed() -> Transducer:
 
     def arcs(reach: int | None, symbol: int) -> Iterator[Arc]:
         if reach is None:
-            yield symbol, 1.0, 0 if symbol == _MATCH else None
+            yield symbol, 1.0, 0 if symbol in _MATCHES else None
         elif reach and symbol == REPORTER:
             yield symbol, _REPORTED, None
         else:
@@ -155,39 +193,28 @@ def _attributed() -> Transducer:
 
 def _after(symbol: int, reach: int) -> int:
     """What a symbol leaves of a reach, which only words use up."""
-    return reach if symbol in (PAUSE, UNQUOTE) else max(reach - 1, 0)
+    return reach if symbol in _MARKS else max(reach - 1, 0)
+
+
+def cascade() -> tuple[Transducer, ...]:
+    """The transducers in the order in which a clause passes through them."""
+    return union(insult(), threat()), target(), negation(), reported_speech()
 
 
 class Grammar:
-    """The composed transducers, with their reachable states numbered and arcs tabulated."""
+    """The composed cascade. Its arcs are tabulated as clauses first need them."""
 
     def __init__(self) -> None:
-        cascade = union(insult(), threat()), target(), negation(), reported_speech()
-        machine = reduce(compose, cascade)
-        states = list(machine.starts)
-        numbers = {state: no for no, state in enumerate(states)}
-
-        def numbered(arc: Arc) -> tuple[bool, float, int]:
-            output, weight, following = arc
-            if following not in numbers:
-                numbers[following] = len(states)
-                states.append(following)
-            return output == _MATCH, weight, numbers[following]
-
-        self._arcs = []
-        while len(self._arcs) < len(states):
-            arcs = (machine.arcs(states[len(self._arcs)], symbol) for symbol in range(_MATCH))
-            self._arcs.append([list(map(numbered, leaving)) for leaving in arcs])
-        self._starts = dict.fromkeys(range(len(machine.starts)), 1.0)
-        self._final = [machine.final(state) for state in states]
+        self._machine = machine = reduce(compose, cascade())
+        self._arcs = cache(lambda state, symbol: list(machine.arcs(state, symbol)))
 
     def weigh(self, clause: Iterable[Symbol]) -> float:
         """The weight of a clause. A match also takes on the strength of its word."""
-        paths = self._starts
+        paths = dict.fromkeys(self._machine.starts, 1.0)
         for symbol, strength in clause:
             extended = defaultdict(float)
             for state, so_far in paths.items():
-                for is_match, weight, following in self._arcs[state][symbol]:
-                    extended[following] += so_far * weight * (strength if is_match else 1.0)
+                for output, weight, following in self._arcs(state, symbol):
+                    extended[following] += so_far * weight * (strength if output in _MATCHES else 1)
             paths = extended
-        return sum(weight * self._final[state] for state, weight in paths.items())
+        return sum(weight * self._machine.final(state) for state, weight in paths.items())

@@ -6,7 +6,7 @@ from math import log
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.functions.distributions import log_likelihood_ratio
@@ -30,12 +30,16 @@ CORE_WORDS = {
         erschießen töten umbringen
         étrangler frapper tuer
         apuñalar golpear matar matarte""",
-    grammar.INTENT: "going gonna ill shall will  werde werden  allons vais  vamos voy",
-    grammar.TARGET: """
-        you your youre yourself  dich dir du euch  te toi tu vous  eres tú usted""",
+    grammar.INTENT: "going gonna shall will  werden wird",
+    grammar.PLEDGE: "ill  werde  allons vais  vamos voy",
+    grammar.TARGET: "you your youre  dich dir du euch  te toi tu vous  eres tú usted",
+    grammar.REFLEXIVE: "yourself yourselves",
+    grammar.URGING: "go just please should",
+    grammar.DEEMING: "call calling calls consider find make makes think",
+    grammar.CONNECTIVE: "and because now so then  deshalb und weil  alors donc  entonces porque",
     grammar.SPEAKER: "i im my myself our we  ich mein meine wir  jai je ma mon  mi soy yo",
     grammar.NEGATOR: """
-        arent cant dont isnt never no nobody not wasnt wont wouldnt
+        arent cant didnt doesnt dont isnt never no nobody not wasnt wont wouldnt
         kein keine nicht nie  jamais pas  nunca""",
     grammar.REPORTER: """
         called claimed quoted said says shouted told wrote
@@ -47,7 +51,6 @@ ANY_ENDING = "*"
 
 _STEM_LENGTHS = range(4, 9)
 _MIN_PRECISION = 0.6
-_NOMINATIONS_PER_DOCUMENT = 3
 
 
 def classify(spellings: pa.Array, insults: Mapping[str, float]) -> tuple[np.ndarray, np.ndarray]:
@@ -69,12 +72,14 @@ def learn_insults(sample: DataFrame) -> dict[str, float]:
     """The words and stems that mark the documents whose `label` is true, with their precision.
 
     A term must be mostly found in toxic documents, and more so than chance would make any of the
-    sample's words. Each toxic document then nominates its three strongest words. That bounds the
-    lexicon by the sample, and keeps out the harmless words of a much-copied toxic text.
+    sample's words. Every word that has such a term contributes its strongest. Texts with the same
+    words count once, which keeps out the harmless words of a much-copied toxic text.
     """
-    word = F.explode(F.arrow_udf(_distinct_words, "array<string>")(valid_text())).alias("word")
+    vocabulary = F.sort_array(F.arrow_udf(_distinct_words, "array<string>")(valid_text()))
+    texts = sample.select("label", F.array_join(vocabulary, " ").alias("words")).distinct()
     counts = F.count_if("label").alias("toxic"), F.count("*").alias("all")
-    words = materialize(sample.select("label", word).groupBy("word").agg(*counts), "words")
+    mentions = texts.select("label", F.explode(F.split("words", " ")).alias("word"))
+    words = materialize(mentions.groupBy("word").agg(*counts), "words")
     n_toxic, n_all, n_words = words.agg(F.sum("toxic"), F.sum("all"), F.count("*")).first()
     if not n_toxic or n_toxic == n_all:
         return {}
@@ -97,15 +102,9 @@ def learn_insults(sample: DataFrame) -> dict[str, float]:
     best = (
         join_spreading_hot_keys(readings.where("toxic > 0"), telling, "term", ["word"])
         .groupBy("word")
-        .agg(F.max("rank").alias("rank"), F.max("toxic").alias("toxic"))
+        .agg(F.max("rank").alias("rank"))
     )
-    mentions = sample.where("label").select("doc_id", word)
-    mentions = join_spreading_hot_keys(
-        mentions, materialize(best, "terms"), "word", ["doc_id"], key_count="toxic"
-    )
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("rank"), "word"))
-    nominated = mentions.withColumn("place", place).where(f"place <= {_NOMINATIONS_PER_DOCUMENT}")
-    return dict(sorted(nominated.select("rank.term", "rank.precision").distinct().collect()))
+    return dict(sorted(best.select("rank.term", "rank.precision").distinct().collect()))
 
 
 def _distinct_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

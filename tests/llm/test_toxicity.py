@@ -1,7 +1,10 @@
 """The toxicity grammar and its training. The abusive sentences are made up for these tests."""
 
+import random
+
 import pytest
 
+from shelfscope.llm import toxicity_grammar as grammar
 from shelfscope.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from tests.llm.support import (
     ODD_TEXTS,
@@ -41,6 +44,18 @@ CLAUSE_WEIGHTS = {
     "I will kill the process for you.": [0.5],
     "I will kill all of you": [1.0],
     "je vais te tuer": [1.0],
+    "je ne vais pas te tuer": [0.1],
+    "You called the police so I will kill you": [1.0],
+    "Sam told everyone and now I am going to hurt you": [1.0],
+    "Kim wrote a long and very detailed answer to the question you moron": [1.0],
+    'Kim wrote "you took my seat on the bus and I will hurt you for it"': [0.15],
+    "Go kill yourself": [1.0],
+    "you should just kill yourself": [1.0],
+    "Careful, you could hurt yourself": [0.1],
+    "Nobody likes you idiot": [1.0],
+    "That does not make you stupid": [0.1],
+    "This will hurt your performance": [0.3],
+    "Smoking is going to kill you": [0.3],
 }
 
 
@@ -52,6 +67,27 @@ def test_a_clause_weighs_by_its_target_negation_and_speaker(spark):
         assert predicted == (max(CLAUSE_WEIGHTS[text], default=0) >= 1), text
 
 
+def test_the_composed_grammar_equals_following_every_path_of_each_transducer_in_turn():
+    def rewritings(machine, clause):
+        paths = [((), 1.0, state) for state in machine.starts]
+        for symbol in clause:
+            paths = [
+                ((*written, output), so_far * weight, following)
+                for written, so_far, state in paths
+                for output, weight, following in machine.arcs(state, symbol)
+            ]
+        return [(written, weight * machine.final(state)) for written, weight, state in paths]
+
+    draw, composed = random.Random(3), grammar.Grammar()
+    for _ in range(2000):
+        clause = draw.choices(range(grammar.UNQUOTE + 1), k=draw.randint(0, 12))
+        readings = [(clause, 1.0)]
+        for machine in grammar.cascade():
+            readings = [(b, x * y) for a, x in readings for b, y in rewritings(machine, a)]
+        total = sum(weight for _, weight in readings)
+        assert composed.weigh((symbol, 1.0) for symbol in clause) == pytest.approx(total)
+
+
 def test_odd_texts_are_clean_and_the_end_of_a_long_one_is_read(spark):
     docs = corpus(spark, [*ODD_TEXTS * 2, (None, prose(0, 200_000) + ". I will hurt you")])
     scored = score_toxicity(with_clashing_columns(docs))
@@ -80,6 +116,14 @@ def test_insults_and_their_inflections_are_learned_but_not_a_copied_text(spark):
     ]
 
 
+def test_every_insult_of_a_document_is_learned_beside_the_users_own(spark):
+    insults = ["blorf", "gnarx", "quonk", "snivl", "zarbo"]
+    texts = [" ".join([prose(seed, 30), *insults * (seed < 20)]) for seed in range(200)]
+    labels = spark.range(200).selectExpr("id AS doc_id", "int(id < 20) AS toxic")
+    model = train_toxicity_model(corpus(spark, texts), labels, own_insults={"muppet*": 0.9})
+    assert set(model.insults) == {*insults, "muppet*"}
+
+
 def test_labels_of_one_kind_leave_the_built_in_model(spark):
     labels = spark.createDataFrame([(0, 1), (1, 1)], "doc_id BIGINT, toxic INT")
     assert train_toxicity_model(corpus(spark, ["a b", None]), labels) == ToxicityModel()
