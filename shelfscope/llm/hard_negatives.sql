@@ -25,7 +25,8 @@ positives AS (
 SELECT
     anchor_id,
     positive_id,
-    row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id)::INT AS rank,
+    row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id)::INT
+        AS rank,
     vec_id AS negative_id,
     positive_score,
     score AS negative_score

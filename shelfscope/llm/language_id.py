@@ -209,8 +209,8 @@ def _sample(docs: DataFrame, max_rows: int) -> pa.Table:
     largest = sizes.orderBy(F.desc("n_texts"), "lang").limit(max_rows)
     turn = (as_fraction(lot) * F.col("n_texts")).alias("turn")
     drawn = labelled.select("lang", "text").join(F.broadcast(largest), "lang")
-    distinct = drawn.where(turn < max_rows).select(turn, "lang", valid_text().alias("text")).distinct()
-    return distinct.orderBy(*distinct.columns).limit(max_rows).toArrow()
+    drawn = drawn.where(turn < max_rows).select(turn, "lang", valid_text().alias("text"))
+    return drawn.distinct().orderBy(*drawn.columns).limit(max_rows).toArrow()
 
 
 def _runs(texts: pa.ChunkedArray) -> tuple[pa.Array, Runs, np.ndarray]:

@@ -106,7 +106,7 @@ def test_a_text_that_most_rows_share(spark):
 def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark, pieces):
     # A made-up broken text.
     docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
-    expected = [(3, len(pieces.encode("a�b")))]
+    expected = [(3, len(pieces.encode("a\ufffdb")))]
     assert rows(count_tokens(docs, load_tokenizer()), "n_bytes", "n_tokens") == expected
 
 
