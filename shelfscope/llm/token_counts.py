@@ -30,6 +30,8 @@ MAX_BROADCAST_MISSES = 500_000
 
 _LIBRARIES = {".model": "sentencepiece", ".json": "tokenizers"}
 _COUNTS = "content BINARY, n_tokens BIGINT"
+# A task's texts give few counts, so these are gathered into larger files that every run can reread.
+_COUNTS_PER_FILE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -118,7 +120,9 @@ def count_tokens(
         else:
             # Each task sends one copy of a text, so a much-copied one makes no hot key.
             missing = texts.dropDuplicates(["content"]).join(misses, "content")
-        cache.append(missing.withColumn("n_tokens", _token_counter(tokenizer)("text")))
+        encoded = missing.select("content", _token_counter(tokenizer)("text").alias("n_tokens"))
+        cores = spark.sparkContext.defaultParallelism
+        cache.append(encoded.repartition(max(cores, (n_wanted - n_hits) // _COUNTS_PER_FILE)))
 
     was_cached = F.col("n_tokens").isNotNull().alias("was_cached")
     counts = looked_up.select("content", "n_rows", was_cached).join(cache.read(), "content")
