@@ -31,6 +31,7 @@ OWNER_COMPONENTS = 1 << 22
 
 _CELL = ("position", "entry", "salt")
 _MAX_ENTRIES = 256
+_MIN_OWNER_ROWS = 32
 _PARTS_PER_STEP = 1024
 
 
@@ -93,8 +94,9 @@ def train_codebooks(
     if not n_rows or n_rounds < 1:
         return codebooks
 
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    n_owners = min(max(ceil(n_rows * longest / owner_components), cores), MAX_BUCKETS)
+    n_shuffled = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_busy = min(n_shuffled, ceil(n_rows / _MIN_OWNER_ROWS))
+    n_owners = min(max(ceil(n_rows * longest / owner_components), n_busy), MAX_BUCKETS)
     members = Residents(kept.select("vec_id", integer_vector(scale)), codebooks, n_owners)
     for round_no in range(1, n_rounds + 1):
         if round_no > 1:
