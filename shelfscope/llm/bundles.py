@@ -5,7 +5,6 @@ texts are never shuffled. Bundles are cut by size and not by any column, so neit
 nor a missing or reused id affects them.
 """
 
-import uuid
 from collections.abc import Callable, Iterator
 from itertools import count
 
@@ -16,30 +15,40 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfscope.llm.corpus import whole_text
+from shelfscope.llm.buckets import MAX_BUCKETS, Bucketed
+from shelfscope.llm.corpus import carried, whole_text, with_carried
 from shelfscope.llm.counting import CountTable, Tally
 from shelfscope.llm.words import as_texts, slice_bounds, to_buffers
-from shelfscope.storage.files import join_path
-from shelfscope.storage.scratch import scratch_folder
 
 BUNDLE_BYTES = 8 << 20
-# Spark's default limit on the buckets of a table.
-_MAX_BUCKETS = 100_000
 
+# Turns texts into one binary value each.
+Digest = Callable[[pa.Array], pa.Array]
 
-class Bundles:
-    """Stored documents. A bundle is an Arrow table with `text` and the given extra `columns`."""
 
-    def __init__(self, docs: DataFrame, bundle_bytes: int = BUNDLE_BYTES, **columns: Column):
+class Bundles:
+    """Stored documents. A bundle is an Arrow table with `text` and the given extra `columns`.
+
+    If all passes need only a `digest` of each text, that is stored in its place.
+    """
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        bundle_bytes: int = BUNDLE_BYTES,
+        digest: Digest | None = None,
+        **columns: Column,
+    ):
         rows = docs.select(
-            # Blanked and not dropped, as a struct needs a field and the text may be the only one.
-            F.struct("*").withField("text", F.lit("")).alias("carried"),
+            carried(),
             whole_text().alias("text"),
             F.octet_length(whole_text()).alias("n_bytes"),
             *(column.alias(name) for name, column in columns.items()),
         )
-        self._rows = _stored_by_bundle(_numbered(rows, bundle_bytes))
-        self.n_bytes = self._rows.agg(F.sum("n_bytes")).first()[0] or 0
+        numbered = _numbered(rows, bundle_bytes, digest)
+        self.rows = Bucketed(numbered, "bundles", _n_buckets(docs), ["bundle"]).rows
+        sizes = self.rows.groupBy("bundle").agg(F.sum("n_bytes").alias("n_bytes"))
+        self.n_bundles, self.n_bytes = sizes.selectExpr("count(*)", "nvl(sum(n_bytes), 0)").first()
 
     def tally(
         self, table: CountTable, tally_of: Callable[..., Tally], known: DataFrame | None = None
@@ -52,7 +61,7 @@ class Bundles:
         def send(bundle: pa.Table, *totals: pa.Table) -> pa.Table:
             return table.to_rows(tally_of(bundle, *totals), bundle["bundle"][0].as_py())
 
-        return _per_bundle(self._rows.drop("carried"), known, send, table.schema)
+        return _per_bundle(self.rows.drop("carried"), known, send, table.schema)
 
     def annotate(
         self, results_of: Callable[[pa.Table, pa.Table], pa.Table], known: DataFrame, schema: str
@@ -62,35 +71,32 @@ class Bundles:
         def run(bundle: pa.Table, totals: pa.Table) -> pa.Table:
             return results_of(bundle, totals).append_column("carried", bundle["carried"])
 
-        results, carried = StructType.fromDDL(schema), self._rows.schema["carried"]
-        rows = _per_bundle(self._rows, known, run, StructType([*results, carried]))
-        replaced = {"text", *results.names}
-        others = [name for name in carried.dataType.names if name.lower() not in replaced]
-        return rows.select(*(F.col("carried")[name].alias(name) for name in others), *results.names)
+        results = StructType.fromDDL(schema)
+        with_columns = StructType([*results, self.rows.schema["carried"]])
+        return with_carried(_per_bundle(self.rows, known, run, with_columns), results.names)
 
 
-def _numbered(rows: DataFrame, bundle_bytes: int) -> DataFrame:
+def _numbered(rows: DataFrame, bundle_bytes: int, digest: Digest | None) -> DataFrame:
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             for start, end in slice_bounds(to_buffers(as_texts(batch["text"]))[1], bundle_bytes):
-                bundle = pa.array(np.full(end - start, next(numbers)))
-                yield batch[start:end].append_column("bundle", bundle)
-
-    return rows.mapInArrow(number, StructType(list(rows.schema)).add("bundle", "long"))
-
-
-def _stored_by_bundle(rows: DataFrame) -> DataFrame:
-    """Only tables can be bucketed. The scan keeps the bucketing without the table's name."""
-    spark, name = rows.sparkSession, f"shelfscope_bundles_{uuid.uuid4().hex}"
-    buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_BUCKETS)
-    path = join_path(scratch_folder(spark, "bundles"), "rows")
-    writer = rows.write.bucketBy(buckets, "bundle")
-    writer.saveAsTable(name, format="parquet", path=path, compression="zstd")
-    try:
-        return spark.table(name)
-    finally:
-        spark.sql(f"DROP TABLE {name}")
+                bundle = batch[start:end]
+                if digest:
+                    bundle = bundle.append_column("digest", digest(bundle["text"]))
+                    bundle = bundle.drop_columns("text")
+                yield bundle.append_column("bundle", pa.array(np.full(len(bundle), next(numbers))))
+
+    stored = StructType(list(rows.schema))
+    if digest:
+        stored = StructType(list(rows.drop("text").schema)).add("digest", "binary")
+    return rows.mapInArrow(number, stored.add("bundle", "long"))
+
+
+def _n_buckets(docs: DataFrame) -> int:
+    """A bucket is a task, so there are at least as many as the documents have partitions."""
+    n_shuffled = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(n_shuffled, docs.select().rdd.getNumPartitions()), MAX_BUCKETS)
 
 
 def _per_bundle(

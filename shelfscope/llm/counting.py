@@ -1,20 +1,21 @@
 """Corpus-wide count tables over hashed keys, joined back to the senders of the keys.
 
-A sender adds up its own keys first and emits one row per distinct key. Spark totals these rows and
-joins the totals back, salting the keys that very many senders hold. A key with a single sender
-needs no answer, since that sender's own count is already the total.
+A sender adds up its own keys first and emits one row per distinct key. These rows are shuffled
+once; Spark totals them and joins the totals back where they lie. A key with a single sender needs
+no answer, since that sender's own count is already the total.
 """
 
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.operators.core.skew import ROWS_PER_SLICE, join_spreading_hot_keys
-from shelfscope.storage.scratch import materialize
+from shelfscope.operators.core.skew import ROWS_PER_SLICE
+from shelfscope.storage.scratch import Interim
 
 
 class Tally(NamedTuple):
@@ -54,30 +55,51 @@ class CountTable(NamedTuple):
         columns = [np.full(tally.keys.shape[1], sender), *tally.keys.view(np.int64), *tally.counts]
         return pa.table(columns, names=["sender", *self.keys, *self.counts])
 
-    def join_totals(self, rows: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-        """The rows whose key has several senders, with the counts summed over all of them."""
-        first, *rest = self.keys
-        sums = [F.sum(name).alias(name) for name in self.counts]
-        totals = rows.groupBy(*self.keys).agg(*sums, F.count("*").alias("n_senders"))
-        shared = materialize(totals.where("n_senders > 1"), "totals")
-        joined = join_spreading_hot_keys(
-            rows.drop(*self.counts),
-            shared.withColumnsRenamed({name: f"total_{name}" for name in rest}),
-            first,
-            ["sender"],
-            key_count="n_senders",
-            rows_per_slice=rows_per_slice,
-        )
-        for name in rest:
-            # A plain equality would become the join's leading sort key, however few values it has.
-            joined = joined.where(F.col(name).bitwiseXOR(F.col(f"total_{name}")) == 0)
-        return joined.select("sender", *self.keys, *self.counts)
-
     def totals_of(self, tally: Tally, joined: pa.Table) -> np.ndarray:
         """The corpus-wide counts of a tally's keys, given its sender's rows from `join_totals`."""
         shared = joined.select(self.keys + self.counts).filter(pc.is_valid(joined[self.keys[0]]))
         keys = np.stack([shared[name].to_numpy() for name in self.keys]).view(np.uint64)
-        places = distinct_keys(*np.hstack([tally.keys, keys]))[1][tally.keys.shape[1] :]
+        places = tally.keys[0].searchsorted(keys[0])
+        if (tally.keys[:, places] != keys).any():
+            places = distinct_keys(*np.hstack([tally.keys, keys]))[1][tally.keys.shape[1] :]
         totals = tally.counts.copy()
-        totals[:, places] = [shared[name].to_numpy() for name in self.counts]
+        totals[:, places] += np.stack([shared[name].to_numpy() for name in self.counts])
         return totals
+
+
+def join_totals(
+    table: CountTable, rows: DataFrame, n_senders: int, rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
+    """The rows whose key has several senders, with the counts that the other senders have of it.
+
+    A key has at most one row per sender. If there are more senders than `rows_per_slice`, every key
+    is salted by sender and totalled in two steps, so no key can be hot.
+    """
+    n_slices, cell = ceil(n_senders / rows_per_slice), list(table.keys)
+    if n_slices > 1:
+        rows = rows.withColumn("salt", F.expr(f"nvl(pmod(xxhash64(sender), {n_slices}), 0)"))
+        cell.append("salt")
+    # The join's sides share this shuffle, as both use every column and neither filters null salts.
+    rows = rows.repartition(*cell)
+    merges = {"lowest": (F.min, "sender"), "highest": (F.max, "sender")}
+    merges |= {f"total_{name}": (F.sum, name) for name in table.counts}
+    totals = rows.groupBy(*cell).agg(*(merge(of).alias(as_) for as_, (merge, of) in merges.items()))
+    if n_slices > 1:
+        slices = Window.partitionBy(*table.keys)
+        totals = totals.withColumns({name: merges[name][0](name).over(slices) for name in merges})
+    others = ((F.col(f"total_{name}") - F.col(name)).alias(name) for name in table.counts)
+    shared = totals.where("lowest != highest").hint("merge")
+    return rows.join(shared, cell).select("sender", *table.keys, *others)
+
+
+def stored_step(frame: DataFrame, label: str) -> Interim:
+    """Store a result whose shuffles are as large as the corpus, and free their disk space at once.
+
+    Spark deletes shuffle files only after the driver has collected the plan that wrote them as
+    garbage, which can take half an hour.
+    """
+    result = Interim(frame, label)
+    # Spark's listeners hold on to the last plan that ran, so another one has to follow it.
+    result.rows.isEmpty()
+    frame.sparkSession._jvm.System.gc()
+    return result

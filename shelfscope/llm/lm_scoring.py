@@ -1,11 +1,11 @@
 """Scoring documents with a stupid-backoff n-gram model (Brants et al., 2007) of the corpus itself.
 
-The texts are exploded into hashed n-grams, which are counted per bundle and then over the corpus.
-The totals are joined back to the n-grams, and the words' scores are summed per document. No n-gram
-is pruned. `backoff_scores.sql` states the same computation word by word.
+The texts are exploded into hashed n-grams, which are counted per bundle and then over the corpus,
+in one table for each n. The totals are joined back to the n-grams, and the words' scores are summed
+per document. The tables are made in turn, so only one of them is on disk at a time. No n-gram is
+pruned. `backoff_scores.sql` states the same computation word by word.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.llm.bundles import BUNDLE_BYTES, Bundles
-from shelfscope.llm.counting import CountTable, Tally, distinct_keys
-from shelfscope.llm.words import Words, chained
+from shelfscope.llm.counting import CountTable, Tally, distinct_keys, join_totals, stored_step
+from shelfscope.llm.words import WordPlaces, Words, chained, from_buffers, to_buffers
+from shelfscope.operators.core.frames import union_all
 
+_HASH_BYTES = 8
 _SUMS = "n_words BIGINT, n_backed_off BIGINT, n_unknown BIGINT, log_score DOUBLE"
-_NGRAMS = CountTable(["ngram", "n"], ["n_counted"])
+_NGRAMS = CountTable(["ngram"], ["n_counted"])
 
 
 def score_documents(
@@ -47,55 +49,65 @@ def score_documents(
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be at least 1, and backoff above 0 and at most 1")
     counted = F.lit(True) if trusted is None else F.coalesce(trusted, F.lit(False))
-    bundles = Bundles(docs, bundle_bytes, counted=counted)
-    totals = _NGRAMS.join_totals(bundles.tally(_NGRAMS, partial(_ngram_counts, order=order)))
-    sums = bundles.annotate(partial(_summed_scores, order=order, backoff=backoff), totals, _SUMS)
+    bundles = Bundles(docs, bundle_bytes, _word_hashes, counted=counted)
+    n_hashed = bundles.rows.where("counted").agg(F.sum(F.octet_length("digest"))).first()[0]
+
+    def shared_ngrams(n: int) -> DataFrame:
+        counts = bundles.tally(_NGRAMS, partial(_ngram_counts, n=n))
+        joined = stored_step(join_totals(_NGRAMS, counts, bundles.n_bundles), "ngrams")
+        return joined.rows.withColumn("n", F.lit(n))
+
+    totals = union_all(map(shared_ngrams, range(order, 0, -1)))
+    all_words = (n_hashed or 0) // _HASH_BYTES
+    summed = partial(_summed_scores, order=order, backoff=backoff, all_words=all_words)
+    sums = bundles.annotate(summed, totals, _SUMS)
     return sums.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
 
 
-def _exploded(words: Words, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each n up to the order: the words in which an n-gram ends, and the n-grams' hashes."""
-    hashes = ngrams = words.hashes()
-    for n in range(1, order + 1):
-        if n > 1:
-            ngrams = chained(np.roll(ngrams, 1), hashes)
-        ends = np.flatnonzero(words.position >= n - 1)
-        yield n, ends, ngrams[ends]
+def _word_hashes(texts: pa.Array) -> pa.Array:
+    words = Words(texts)
+    hashes = from_buffers(words.hashes().view(np.uint8), words.first * _HASH_BYTES)
+    return hashes.view(pa.large_binary()).cast(pa.binary())
 
 
-def _word_tally(is_counted: np.ndarray) -> Tally:
-    """The count of the empty n-gram, that is of all words."""
-    return Tally(np.zeros((2, 1), np.uint64), np.array([[is_counted.sum()]]))
+def _hashed_words(bundle: pa.Table) -> tuple[WordPlaces, np.ndarray, np.ndarray]:
+    """A bundle's words, their hashes, and which of them are counted."""
+    data, offsets = to_buffers(bundle["digest"].cast(pa.large_binary()).combine_chunks())
+    words = WordPlaces(offsets // _HASH_BYTES)
+    return words, data.view(np.uint64), np.repeat(bundle["counted"].to_numpy(), words.per_text)
 
 
-def _ngram_tally(n: int, ngrams: np.ndarray, is_counted: np.ndarray) -> tuple[Tally, np.ndarray]:
-    """The counts of some n-grams, and each one's place among them."""
-    (keys,), key_of = distinct_keys(ngrams)
-    counts = np.bincount(key_of[is_counted], minlength=len(keys))
-    return Tally(np.stack([keys, np.full_like(keys, n)]), counts[None]), key_of
+def _exploded(words: WordPlaces, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words in which an n-gram ends, and the hashes of these n-grams."""
+    ngrams = hashes
+    for _ in range(n - 1):
+        ngrams = chained(np.roll(ngrams, 1), hashes)
+    ends = np.flatnonzero(words.position >= n - 1)
+    return ends, ngrams[ends]
 
 
-def _ngram_counts(bundle: pa.Table, order: int) -> Tally:
-    """One bundle's tallies for each n up to the order, one after the other."""
-    words = Words(bundle["text"])
-    is_counted = bundle["counted"].to_numpy()[words.text_no]
-    tallies = [_word_tally(is_counted)]
-    for n, ends, ngrams in _exploded(words, order):
-        tallies.append(_ngram_tally(n, ngrams, is_counted[ends])[0])
-    return Tally(*map(np.hstack, zip(*tallies)))
+def _ngram_counts(bundle: pa.Table, n: int) -> Tally:
+    """An n-gram that is not counted is sent too, as it needs its total."""
+    words, hashes, is_counted = _hashed_words(bundle)
+    ends, ngrams = _exploded(words, hashes, n)
+    keys, counts = np.unique(ngrams, return_counts=True)
+    np.subtract.at(counts, keys.searchsorted(ngrams[~is_counted[ends]]), 1)
+    return Tally(keys[None], counts[None])
 
 
-def _summed_scores(bundle: pa.Table, totals: pa.Table, order: int, backoff: float) -> pa.Table:
+def _summed_scores(
+    bundle: pa.Table, totals: pa.Table, order: int, backoff: float, all_words: int
+) -> pa.Table:
     def corpus_counts(n: int, tally: Tally) -> np.ndarray:
         return _NGRAMS.totals_of(tally, totals.filter(pc.equal(totals["n"], n)))[0]
 
-    words = Words(bundle["text"])
-    is_counted = bundle["counted"].to_numpy()[words.text_no]
-    all_words = corpus_counts(0, _word_tally(is_counted)).item()
+    words, hashes, is_counted = _hashed_words(bundle)
     contexts = all_words - is_counted * words.per_text[words.text_no]
     ratios, matched = 1 / (contexts + 1), np.zeros(len(words), np.int32)
-    for n, ends, ngrams in _exploded(words, min(order, words.per_text.max())):
-        tally, key_of = _ngram_tally(n, ngrams, is_counted[ends])
+    for n in range(1, min(order, words.per_text.max()) + 1):
+        ends, ngrams = _exploded(words, hashes, n)
+        keys, key_of = distinct_keys(ngrams)
+        tally = Tally(keys, np.bincount(key_of[is_counted[ends]], minlength=keys.shape[1])[None])
         counts = np.zeros(len(words), np.int64)
         own = _own_counts(key_of, words.text_no[ends]) * is_counted[ends]
         counts[ends] = corpus_counts(n, tally)[key_of] - own

@@ -12,14 +12,15 @@ Anchors are short hashes, as a false hit only adds work. Extensions are compared
 each half.
 """
 
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shelfscope.llm.bundles import BUNDLE_BYTES, Bundles
-from shelfscope.llm.counting import CountTable, Tally, distinct_keys
+from shelfscope.llm.counting import CountTable, Tally, distinct_keys, join_totals, stored_step
 from shelfscope.llm.words import (
     Words,
     chained,
@@ -30,7 +31,6 @@ from shelfscope.llm.words import (
     records_of,
     window_hashes,
 )
-from shelfscope.storage.scratch import materialize
 
 RESULT_SCHEMA = """
     text STRING, n_words BIGINT, n_removed BIGINT,
@@ -61,17 +61,21 @@ def remove_repeated_passages(
     anchor_bits = min(64, bundles.n_bytes.bit_length() + _SPARE_ANCHOR_BITS)
     passages = partial(_Passages, min_words=min_words, anchor_bits=anchor_bits)
 
+    blocks = bundles.tally(_ANCHORS, lambda rows: passages(rows).blocks())
+    index = stored_step(blocks.select("anchor").distinct(), "blocks")
     windows = bundles.tally(_ANCHORS, lambda rows: passages(rows).anchors())
-    index = materialize(windows.where("n_blocks > 0").select("anchor").distinct(), "blocks")
-    # An anchor has at most one of each bundle's many rows, so probing needs no salt.
-    indexed = materialize(windows.join(index, "anchor", "left_semi"), "indexed-windows")
-    anchors = materialize(_ANCHORS.join_totals(indexed), "anchors")
+    # The index is a stored table, so Spark itself splits the partition of a hot anchor.
+    probed = stored_step(windows.join(index.rows, "anchor", "left_semi"), "indexed-windows")
+    index.release()
+    anchors = stored_step(join_totals(_ANCHORS, probed.rows, bundles.n_bundles), "anchors").rows
+    probed.release()
     near_hits = bundles.tally(
         _EXTENSIONS, lambda rows, totals: passages(rows).extensions(totals)[0], anchors
     )
+    repeats = stored_step(join_totals(_EXTENSIONS, near_hits, bundles.n_bundles), "passages").rows
     return bundles.annotate(
         lambda rows, totals: passages(rows).without_repeats(totals),
-        anchors.unionByName(_EXTENSIONS.join_totals(near_hits), allowMissingColumns=True),
+        anchors.unionByName(repeats, allowMissingColumns=True),
         RESULT_SCHEMA,
     )
 
@@ -84,19 +88,31 @@ class _Passages:
         self.min_words, self.block = min_words, (min_words + 1) // 2
         self.windows = window_hashes(self.words.hashes(), self.block)
         self.probes = np.flatnonzero(self.words.remaining >= self.block)
-        unused = np.uint64(64 - anchor_bits)
-        self.keys, self.key_of = distinct_keys(self.windows[self.probes] >> unused << unused)
+        self.unused_bits = np.uint64(64 - anchor_bits)
+        self.is_block = self.words.position[self.probes] % self.block == 0
+
+    @cached_property
+    def probed(self) -> np.ndarray:
+        """The anchor of each rolling window."""
+        return self.windows[self.probes] >> self.unused_bits << self.unused_bits
+
+    def blocks(self) -> Tally:
+        """The anchors of the fixed blocks alone."""
+        keys, counts = np.unique(self.probed[self.is_block], return_counts=True)
+        return Tally(keys[None], np.stack([counts, counts]))
 
     def anchors(self) -> Tally:
         """How many rolling windows, and how many fixed blocks, have each anchor."""
-        blocks = self.key_of[self.words.position[self.probes] % self.block == 0]
-        counts = [np.bincount(k, minlength=self.keys.shape[1]) for k in (self.key_of, blocks)]
-        return Tally(self.keys, np.array(counts))
+        keys, n_windows = np.unique(self.probed, return_counts=True)
+        n_blocks = np.bincount(keys.searchsorted(self.probed[self.is_block]), minlength=len(keys))
+        return Tally(keys[None], np.stack([n_windows, n_blocks]))
 
     def extensions(self, totals: pa.Table) -> tuple[Tally, np.ndarray, np.ndarray]:
         """The shortest passages that hold a hit: their tally, first words and places in it."""
-        n_windows, n_blocks = _ANCHORS.totals_of(self.anchors(), totals)
-        hits = self.probes[((n_windows > 1) & (n_blocks > 0))[self.key_of]]
+        anchors = self.anchors()
+        n_windows, n_blocks = _ANCHORS.totals_of(anchors, totals)
+        repeated = pa.array(anchors.keys[0, (n_windows > 1) & (n_blocks > 0)])
+        hits = self.probes[pc.is_in(self.probed, repeated).to_numpy(zero_copy_only=False)]
         reach = self.min_words - self.block
         is_near = covered(np.maximum(hits - reach, 0), hits + 1, len(self.words))
         starts = np.flatnonzero(is_near & (self.words.remaining >= self.min_words))

@@ -97,26 +97,14 @@ def window_hashes(items: np.ndarray, width: int) -> np.ndarray:
     return chained(both, np.roll(items, 1 - width)) if width % 2 else both
 
 
-class Words:
-    """All words of some texts, numbered in reading order across the texts.
+class WordPlaces:
+    """The words of some texts, numbered in reading order: text `t` begins with word `first[t]`."""
 
-    Word `i` is `data[starts[i]:ends[i]]`, and text `t` has the words from `first[t]` up to
-    `first[t + 1]`.
-    """
-
-    def __init__(self, texts: pa.Array | pa.ChunkedArray, separators: bytes = WHITE_SPACE):
-        self.data, self.text_offsets = to_buffers(as_texts(texts))
-        self.inside = ~is_one_of(self.data, separators)
-        continues = np.zeros(len(self.data) + 1, bool)
-        continues[1:-1] = self.inside[1:] & self.inside[:-1]
-        continues[self.text_offsets] = False
-        self.starts = np.flatnonzero(self.inside & ~continues[:-1])
-        self.ends = np.flatnonzero(self.inside & ~continues[1:]) + 1
-        self.first = np.searchsorted(self.starts, self.text_offsets)
-        self.per_text = np.diff(self.first)
+    def __init__(self, first: np.ndarray):
+        self.first, self.per_text = first, np.diff(first)
 
     def __len__(self) -> int:
-        return len(self.starts)
+        return int(self.first[-1])
 
     @cached_property
     def text_no(self) -> np.ndarray:
@@ -138,6 +126,20 @@ class Words:
         sums = np.bincount(self.text_no, values, len(self.per_text))
         return sums.astype(np.float64 if values.dtype.kind == "f" else np.int64)
 
+
+class Words(WordPlaces):
+    """All words of some texts. Word `i` is `data[starts[i]:ends[i]]`."""
+
+    def __init__(self, texts: pa.Array | pa.ChunkedArray, separators: bytes = WHITE_SPACE):
+        self.data, self.text_offsets = to_buffers(as_texts(texts))
+        self.inside = ~is_one_of(self.data, separators)
+        continues = np.zeros(len(self.data) + 1, bool)
+        continues[1:-1] = self.inside[1:] & self.inside[:-1]
+        continues[self.text_offsets] = False
+        self.starts = np.flatnonzero(self.inside & ~continues[:-1])
+        self.ends = np.flatnonzero(self.inside & ~continues[1:]) + 1
+        super().__init__(np.searchsorted(self.starts, self.text_offsets))
+
     def vocabulary(self) -> tuple[pa.LargeStringArray, np.ndarray]:
         """The distinct words, and the index of each word among them."""
         words = from_buffers(self.data[self.inside], offsets_of(self.ends - self.starts))

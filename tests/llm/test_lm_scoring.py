@@ -13,7 +13,6 @@ from tests.llm.support import (
     ODD_TEXTS,
     assert_own_columns_survive,
     corpus,
-    plan_of,
     prose,
     with_clashing_columns,
 )
@@ -66,8 +65,9 @@ def test_many_bundles_agree_with_brute_force(spark, order, every):
     assert_same_rows(rows(scores, "doc_id", "log_score"), expected)
 
 
-def test_spark_joins_the_totals_to_the_ngrams(spark):
-    assert re.search(r"Join \[ngram#.*salt#", plan_of(score_documents(corpus(spark, ["a b"] * 2))))
+def test_spark_joins_the_totals_to_the_ngrams(spark, stored_plans):
+    score_documents(corpus(spark, ["a b"] * 2))
+    assert [bool(re.search(r"Join \[ngram#", plan)) for plan in stored_plans] == [True] * 3
 
 
 def test_repeated_rows_vouch_for_each_other(spark):

@@ -1,14 +1,22 @@
 """The queries over whole tables: against their SQL, on odd and empty tables, and for accuracy."""
 
+import pickle
+import random
 import runpy
+import subprocess
+import sys
 
 import pytest
+from pyspark import Broadcast
+from pyspark.serializers import CloudPickleSerializer
+from pyspark.sql import functions as F
 
 from shelfscope.llm import queries
-from shelfscope.llm.corpus import read_corpus_table
+from shelfscope.llm.corpus import is_held_out, read_corpus_table
+from shelfscope.llm.url_filter import ACTIONS
 from shelfscope.plans.statements import statement
 from tests.llm.support import ODD_TEXTS, assert_matches_sql, prose, write_corpus
-from tests.support.compare import rows
+from tests.support.compare import assert_same_rows, rows
 
 WITH_SQL = {
     "exact_duplicate_groups": queries.exact_duplicate_groups,
@@ -86,5 +94,66 @@ def test_held_out_toxic_documents_are_found(spark, sample_dir):
     assert _agreement([pair for pair in pairs if not pair[0]]) > 0.97
 
 
+def test_held_out_labels_change_nothing(spark, sample_dir, tmp_path):
+    changes = {"documents": ("lang", F.lit("wrong")), "labels": ("toxic", 1 - F.col("toxic"))}
+    for table, (name, wrong) in changes.items():
+        changed = F.when(is_held_out(), wrong).otherwise(F.col(name))
+        relabelled = read_corpus_table(spark, sample_dir, table).withColumn(name, changed)
+        relabelled.write.parquet(f"{tmp_path}/{table}.parquet")
+    for query in (queries.document_languages, queries.toxicity_scores):
+        results = (query(spark, folder) for folder in (sample_dir, str(tmp_path)))
+        assert_same_rows(*(rows(result, *result.columns[:4]) for result in results))
+
+
+def test_no_task_needs_the_package_on_its_executor(spark, odd_corpus, sample_dir, monkeypatch):
+    sent, dumps = [], CloudPickleSerializer.dumps
+
+    def noting(serializer, function):
+        pickled = dumps(serializer, function)
+        if not isinstance(function, Broadcast):
+            sent.append(pickled)
+        return pickled
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", noting)
+    for query in (*WITH_SQL.values(), *WITHOUT_SQL):
+        query(spark, odd_corpus)
+    for query in (queries.hard_negatives, queries.vector_codes):
+        query(spark, sample_dir)
+    script = (
+        "import pickle, sys; sys.modules['shelfscope'] = None; "
+        "list(map(pickle.loads, pickle.load(sys.stdin.buffer)))"
+    )
+    assert len(sent) > 20
+    subprocess.run([sys.executable, "-c", script], input=pickle.dumps(sent), check=True)
+
+
+def test_captures_are_judged_as_by_replaying_the_list(spark, tmp_path):
+    draw, rules = random.Random(7), ["a.example", "x.a.example", "a.example/en", "b.example/en/old"]
+    entries = [(draw.choice(rules), draw.choice(ACTIONS), day) for day in range(0, 80, 2)]
+    hosts, paths = ["a.example", "x.a.example", "b.example"], ["", "/en", "/en/old", "/english"]
+    captures = [(draw.choice(hosts), draw.choice(paths), draw.randrange(90)) for _ in range(200)]
+    day = "timestamp_seconds(86400 * _3)"
+    for name, table, columns in (
+        ("url_list", entries, ["_1 AS rule", "_2 AS action", f"{day} AS listed_at"]),
+        ("captures", captures, ["*", "'https://' || _1 || _2 AS url", f"{day} AS fetched_at"]),
+    ):
+        frame = spark.createDataFrame(table).selectExpr(*columns)
+        frame.write.parquet(f"{tmp_path}/{name}.parquet")
+
+    def verdict(host, path, fetched):
+        in_force = {rule: action for rule, action, listed in entries if listed <= fetched}
+        covering = [
+            (len(own_host), len(rule), action)
+            for rule, action in in_force.items()
+            for own_host, slash, own_path in [rule.partition("/")]
+            if f".{host}".endswith(f".{own_host}") and f"{path}/".startswith(f"{slash}{own_path}/")
+            if action != "remove"
+        ]
+        return max(covering)[2] if covering else "unlisted"
+
+    judged = queries.capture_verdicts(spark, str(tmp_path))
+    assert rows(judged, "_1", "_2", "_3", "verdict") == sorted((*c, verdict(*c)) for c in captures)
+
+
 def _agreement(pairs):
     return sum(truth == found for truth, found in pairs) / len(pairs)

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from shelfscope.llm.counting import CountTable, distinct_keys
+from shelfscope.llm.counting import CountTable, distinct_keys, join_totals
 from shelfscope.llm.substring_dedup import remove_repeated_passages
 from tests.llm.support import (
     ODD_TEXTS,
@@ -94,15 +94,18 @@ def test_wide_keys_are_told_apart_by_their_second_half():
     assert index.tolist() == [2, 0, 1, 2]
 
 
-def test_spark_joins_the_totals_to_the_passages(spark):
-    result = remove_repeated_passages(corpus(spark, ["a b c"] * 2), 3)
-    assert re.search(r"Join \[passage#.*salt#", plan_of(result))
+def test_spark_joins_the_totals_to_the_passages(spark, stored_plans):
+    remove_repeated_passages(corpus(spark, ["a b c"] * 2), 3)
+    assert re.search(r"Join \[passage#", stored_plans[-1])
 
 
-def test_every_sender_of_a_salted_wide_key_gets_its_total_once(spark):
+@pytest.mark.parametrize("rows_per_slice", [4, 30])
+def test_every_sender_of_a_wide_key_gets_the_others_counts_once(spark, rows_per_slice):
     table = CountTable(["high", "low"], ["n"])
     sent = [(sender, -5, 1, 2) for sender in range(30)]
     sent += [(0, -5, 2, 1), (1, -5, 2, 3), (2, -5, 3, 9)]
-    joined = table.join_totals(spark.createDataFrame(sent, table.schema), rows_per_slice=4)
-    expected = [(sender, -5, 1, 60) for sender in range(30)] + [(0, -5, 2, 4), (1, -5, 2, 4)]
-    assert sorted(rows(joined)) == sorted(expected)
+    joined = join_totals(table, spark.createDataFrame(sent, table.schema), 30, rows_per_slice)
+    expected = [(sender, -5, 1, 58) for sender in range(30)] + [(0, -5, 2, 3), (1, -5, 2, 1)]
+    assert sorted(joined.collect()) == sorted(expected)
+    assert "ReusedExchange" in plan_of(joined)
+    assert bool(re.search(r"Join \[high#.*salt#", plan_of(joined))) == (rows_per_slice < 30)
