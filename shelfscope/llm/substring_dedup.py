@@ -39,6 +39,7 @@ _ANCHORS = CountTable(["anchor"], ["n_windows", "n_blocks"])
 _EXTENSIONS = CountTable(["passage", "head"], ["n_places"])
 # Anchor bits beyond those that number the corpus's bytes; under 1% of the blocks get a false hit.
 _SPARE_ANCHOR_BITS = 6
+_MAX_HASHED_ANCHORS = 1_000_000
 
 
 def remove_repeated_passages(
@@ -64,8 +65,7 @@ def remove_repeated_passages(
     blocks = bundles.tally(_ANCHORS, lambda rows: passages(rows).blocks())
     index = stored_step(blocks.select("anchor").distinct(), "blocks")
     windows = bundles.tally(_ANCHORS, lambda rows: passages(rows).anchors())
-    # The index is a stored table, so Spark itself splits the partition of a hot anchor.
-    probed = stored_step(windows.join(index.rows, "anchor", "left_semi"), "indexed-windows")
+    probed = stored_step(_in_index(windows, index.rows), "indexed-windows")
     index.release()
     anchors = stored_step(join_totals(_ANCHORS, probed.rows, bundles.n_bundles), "anchors").rows
     probed.release()
@@ -80,6 +80,16 @@ def remove_repeated_passages(
     )
 
 
+def _in_index(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """The windows are not sorted unless a partition of the index is too large for a hash table.
+
+    The index is a stored table, so Spark itself splits the partition of a hot anchor.
+    """
+    n_partitions = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fits = index.count() <= n_partitions * _MAX_HASHED_ANCHORS
+    return windows.join(index.hint("shuffle_hash" if fits else "merge"), "anchor", "left_semi")
+
+
 class _Passages:
     """The rolling windows of one bundle's texts."""
 
