@@ -1,13 +1,13 @@
 """From complaint phrases to themes: the communities of a weighted graph.
 
-Phrases that mostly occur close to each other are one wording, such as a stock sentence, and one
+Phrases that nearly always occur together are one wording, such as a stock sentence, and one
 node of the graph. A wording listens to another as far as that one accounts for it:
 
 - by words: the other has most of its telling word stems, as a paraphrase or a typo does;
-- by place: it mostly stands next to the other, as one of several endings of a sentence does.
+- by place: it mostly stands next to the other and says less, as one of several endings does.
 
-Filler words weigh next to nothing, so a phrase like "and never" joins one of the complaints that
-use it and does not tie them together.
+Short words and filler words weigh next to nothing, so a phrase like "and not" does not tie together
+the complaints that use it.
 """
 
 from collections.abc import Callable
@@ -24,6 +24,8 @@ from shelfscope.storage.scratch import materialize
 
 # Words that begin with the same letters, this many, count as forms of one word.
 STEM_LENGTH = 5
+# Two phrases are one wording if each has the other close by in more than this share of its reviews.
+WORDING_SHARE = 0.75
 # A wording listens only to one that accounts for more than this share of it.
 MIN_AFFINITY = 0.5
 
@@ -34,7 +36,7 @@ _CLOSE_RUNS = (3, 4, 5)
 def with_communities(phrases: DataFrame, negative: DataFrame) -> DataFrame:
     """Add to stored `complaint_phrases` their `wording` and `community`, which are phrases."""
     pairs = materialize(_close_pairs(negative, phrases), "phrase-pairs")
-    inseparable = pairs.where("2 * n_together > greatest(n_a, n_b)")
+    inseparable = pairs.where(F.col("n_together") > WORDING_SHARE * F.greatest("n_a", "n_b"))
     labels = connected_components(inseparable).toDF("phrase", "wording")
     worded = phrases.join(labels, "phrase", "left")
     worded = materialize(worded.withColumn("wording", F.coalesce("wording", "phrase")), "phrases")
@@ -61,7 +63,7 @@ def _close_pairs(negative: DataFrame, phrases: DataFrame) -> DataFrame:
 def _wordings(worded: DataFrame) -> DataFrame:
     """Each wording with its reviews, its weighted `stems` and their total, its `substance`."""
     stem = F.left("word", F.lit(STEM_LENGTH))
-    weight = F.col("leaning") * F.length(stem) / STEM_LENGTH
+    weight = F.col("leaning") * (F.length(stem) / STEM_LENGTH) ** 2
     return (
         worded.select("wording", "n_negative", F.inline("words"))
         .groupBy("wording", stem.alias("stem"))
@@ -88,7 +90,7 @@ def _by_words(wordings: DataFrame) -> DataFrame:
         shared = F.filter(
             listener["stems"], lambda own: F.array_contains(speaker["stems"]["stem"], own["stem"])
         )
-        return _weight_of(shared) / listener["substance"]
+        return _share_of(listener, _weight_of(shared))
 
     return _edges(pairs, affinity)
 
@@ -103,7 +105,8 @@ def _by_place(pairs: DataFrame, worded: DataFrame, wordings: DataFrame) -> DataF
 
     def affinity(listener: Column, speaker: Column) -> Column:
         share = F.least(F.col("n_together") / listener["n_reviews"], F.lit(1.0))
-        return share * F.least(speaker["substance"], F.lit(1.0))
+        says_more = speaker["substance"] > listener["substance"]
+        return F.when(says_more, share * _share_of(listener, speaker["substance"]))
 
     return _edges(pairs, affinity)
 
@@ -124,5 +127,10 @@ def _edges(pairs: DataFrame, affinity: Callable[[Column, Column], Column]) -> Da
     )
 
 
+def _share_of(wording: Column, weight: Column) -> Column:
+    """How much of a wording some weight accounts for; never all of it with less than one word."""
+    return F.least(weight / F.greatest(wording["substance"], F.lit(1.0)), F.lit(1.0))
+
+
 def _weight_of(stems: Column) -> Column:
     return F.aggregate(stems, F.lit(0.0), lambda total, stem: total + stem["weight"])

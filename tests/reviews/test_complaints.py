@@ -127,6 +127,14 @@ def test_paraphrases_share_a_theme_and_chance_phrases_are_marked_but_kept(spark)
     assert abs(chance["coherence"]) < 0.1 < min(row["coherence"] for row in planted)
 
 
+def test_a_shared_phrase_or_negation_does_not_tie_complaints_together(spark):
+    texts = ["endless queue at checkout", "price jumped at checkout"]
+    texts += ["not advised", "refund not paid"]
+    reviews = [("Shop", "negative", text) for text in texts] + [("Shop", "positive", "advised")] * 4
+    mix = theme_mix(spark.createDataFrame(reviews * 6 + reviews[:1], SCORED))
+    assert rows(mix, "example") == [(text,) for text in sorted(texts)]
+
+
 def test_false_discovery_rates_are_those_of_the_textbook(spark):
     evidence = [0, 0.5, 3, 3, 3.25, 7, 12]
     findings = spark.createDataFrame([(float(value),) for value in evidence], "evidence DOUBLE")
