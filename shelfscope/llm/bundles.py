@@ -50,6 +50,12 @@ class Bundles:
         sizes = self.rows.groupBy("bundle").agg(F.sum("n_bytes").alias("n_bytes"))
         self.n_bundles, self.n_bytes = sizes.selectExpr("count(*)", "nvl(sum(n_bytes), 0)").first()
 
+    def expand(
+        self, rows_of: Callable[..., pa.Table], schema: str, known: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows that `rows_of` makes of each bundle and, if given, its rows of `known`."""
+        return _per_bundle(self.rows.drop("carried"), known, rows_of, schema)
+
     def tally(
         self, table: CountTable, tally_of: Callable[..., Tally], known: DataFrame | None = None
     ) -> DataFrame:
@@ -61,7 +67,7 @@ class Bundles:
         def send(bundle: pa.Table, *totals: pa.Table) -> pa.Table:
             return table.to_rows(tally_of(bundle, *totals), bundle["bundle"][0].as_py())
 
-        return _per_bundle(self.rows.drop("carried"), known, send, table.schema)
+        return self.expand(send, table.schema, known)
 
     def annotate(
         self, results_of: Callable[[pa.Table, pa.Table], pa.Table], known: DataFrame, schema: str

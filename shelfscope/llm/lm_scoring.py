@@ -1,27 +1,37 @@
 """Scoring documents with a stupid-backoff n-gram model (Brants et al., 2007) of the corpus itself.
 
-The texts are exploded into hashed n-grams, which are counted per bundle and then over the corpus,
-in one table for each n. The totals are joined back to the n-grams, and the words' scores are summed
-per document. The tables are made in turn, so only one of them is on disk at a time. No n-gram is
-pruned. `backoff_scores.sql` states the same computation word by word.
+A text's likelihood is a product of n-gram counts, each to the power of 1 where it scores a word and
+of -1 where it is a context. So its logarithm is a sum over a join. From the longest n-grams down:
+
+1. The texts are exploded into n-grams, whose powers follow from the longer matches.
+2. The n-grams are partitioned by hash, counted, and joined to their counts.
+3. The terms are summed per document, along with the set of words that found their match.
+
+Frequent n-grams would be hot keys, so they have a count table of bounded size that is broadcast.
+The others are taken in a few hash ranges, and only one range's shuffle is on disk at a time. No
+n-gram is pruned. `backoff_scores.sql` states the same computation word by word.
 """
 
 from functools import partial
+from math import ceil, log
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.llm import ngrams
 from shelfscope.llm.bundles import BUNDLE_BYTES, Bundles
-from shelfscope.llm.counting import CountTable, Tally, distinct_keys, join_totals, stored_step
-from shelfscope.llm.words import WordPlaces, Words, chained, from_buffers, to_buffers
+from shelfscope.llm.corpus import with_carried
+from shelfscope.llm.counting import stored_step
+from shelfscope.llm.ngrams import HASH_BYTES, STRETCH_WORDS
 from shelfscope.operators.core.frames import union_all
+from shelfscope.storage.scratch import Interim, materialize
 
-_HASH_BYTES = 8
-_SUMS = "n_words BIGINT, n_backed_off BIGINT, n_unknown BIGINT, log_score DOUBLE"
-_NGRAMS = CountTable(["ngram"], ["n_counted"])
+MAX_FREQUENT_NGRAMS = 3_000_000
+
+# A hash range has at most this many rows for each word of the corpus.
+_RANGE_SHARE = 0.25
+_ROWS_PER_PARTITION = 2_000_000
+_MAX_PARTITIONS = 100_000
 
 
 def score_documents(
@@ -30,6 +40,7 @@ def score_documents(
     backoff: float = 0.4,
     trusted: Column | None = None,
     bundle_bytes: int = BUNDLE_BYTES,
+    max_frequent: int = MAX_FREQUENT_NGRAMS,
 ) -> DataFrame:
     """Score each document by the n-gram counts of all the other ones, or the `trusted` ones.
 
@@ -40,97 +51,146 @@ def score_documents(
 
     Returns each row without `text`, and with `n_words`, `n_backed_off`, `n_unknown`, `log_score`
     (the sum of natural logarithms) and `perplexity`. `bundle_bytes` bounds the memory of a task and
-    does not change the result.
+    `max_frequent` the broadcast counts; neither changes the result.
 
     A null or empty text has log score 0 and a null perplexity. Ids are only carried along and may
     be null. Repeated rows count as evidence for each other. An empty table stays empty, and result
     columns replace input columns of the same name.
     """
-    if order < 1 or not 0 < backoff <= 1:
-        raise ValueError("order must be at least 1, and backoff above 0 and at most 1")
+    if min(order, max_frequent) < 1 or not 0 < backoff <= 1:
+        raise ValueError("order and max_frequent must be at least 1, and backoff in (0, 1]")
     counted = F.lit(True) if trusted is None else F.coalesce(trusted, F.lit(False))
-    bundles = Bundles(docs, bundle_bytes, _word_hashes, counted=counted)
-    n_hashed = bundles.rows.where("counted").agg(F.sum(F.octet_length("digest"))).first()[0]
-
-    def shared_ngrams(n: int) -> DataFrame:
-        counts = bundles.tally(_NGRAMS, partial(_ngram_counts, n=n))
-        joined = stored_step(join_totals(_NGRAMS, counts, bundles.n_bundles), "ngrams")
-        return joined.rows.withColumn("n", F.lit(n))
-
-    totals = union_all(map(shared_ngrams, range(order, 0, -1)))
-    all_words = (n_hashed or 0) // _HASH_BYTES
-    summed = partial(_summed_scores, order=order, backoff=backoff, all_words=all_words)
-    sums = bundles.annotate(summed, totals, _SUMS)
-    return sums.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
-
-
-def _word_hashes(texts: pa.Array) -> pa.Array:
-    words = Words(texts)
-    hashes = from_buffers(words.hashes().view(np.uint8), words.first * _HASH_BYTES)
-    return hashes.view(pa.large_binary()).cast(pa.binary())
-
-
-def _hashed_words(bundle: pa.Table) -> tuple[WordPlaces, np.ndarray, np.ndarray]:
-    """A bundle's words, their hashes, and which of them are counted."""
-    data, offsets = to_buffers(bundle["digest"].cast(pa.large_binary()).combine_chunks())
-    words = WordPlaces(offsets // _HASH_BYTES)
-    return words, data.view(np.uint64), np.repeat(bundle["counted"].to_numpy(), words.per_text)
-
-
-def _exploded(words: WordPlaces, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The words in which an n-gram ends, and the hashes of these n-grams."""
-    ngrams = hashes
-    for _ in range(n - 1):
-        ngrams = chained(np.roll(ngrams, 1), hashes)
-    ends = np.flatnonzero(words.position >= n - 1)
-    return ends, ngrams[ends]
-
-
-def _ngram_counts(bundle: pa.Table, n: int) -> Tally:
-    """An n-gram that is not counted is sent too, as it needs its total."""
-    words, hashes, is_counted = _hashed_words(bundle)
-    ends, ngrams = _exploded(words, hashes, n)
-    keys, counts = np.unique(ngrams, return_counts=True)
-    np.subtract.at(counts, keys.searchsorted(ngrams[~is_counted[ends]]), 1)
-    return Tally(keys[None], counts[None])
-
-
-def _summed_scores(
-    bundle: pa.Table, totals: pa.Table, order: int, backoff: float, all_words: int
-) -> pa.Table:
-    def corpus_counts(n: int, tally: Tally) -> np.ndarray:
-        return _NGRAMS.totals_of(tally, totals.filter(pc.equal(totals["n"], n)))[0]
-
-    words, hashes, is_counted = _hashed_words(bundle)
-    contexts = all_words - is_counted * words.per_text[words.text_no]
-    ratios, matched = 1 / (contexts + 1), np.zeros(len(words), np.int32)
-    for n in range(1, min(order, words.per_text.max()) + 1):
-        ends, ngrams = _exploded(words, hashes, n)
-        keys, key_of = distinct_keys(ngrams)
-        tally = Tally(keys, np.bincount(key_of[is_counted[ends]], minlength=keys.shape[1])[None])
-        counts = np.zeros(len(words), np.int64)
-        own = _own_counts(key_of, words.text_no[ends]) * is_counted[ends]
-        counts[ends] = corpus_counts(n, tally)[key_of] - own
-        np.divide(counts, contexts, out=ratios, where=counts > 0)
-        matched += counts > 0
-        contexts = np.roll(counts, 1)
-    steps = np.minimum(words.position + 1, order) - matched
-    return pa.table(
-        {
-            "n_words": words.per_text,
-            "n_backed_off": words.sum_per_text(steps > 0),
-            "n_unknown": words.sum_per_text(matched == 0),
-            "log_score": words.sum_per_text(np.log(ratios) + steps * np.log(backoff)),
+    model = _CorpusModel(docs, counted, order, bundle_bytes, max_frequent)
+    matches = model.matches(order, None)
+    for n in range(order - 1, 0, -1):
+        matches = matches.unionByName(model.matches(n, matches))
+    return model.scores(matches, backoff)
+
+
+class _CorpusModel:
+    """The stored words of a corpus, and the count table of its frequent n-grams."""
+
+    def __init__(
+        self, docs: DataFrame, counted: Column, order: int, bundle_bytes: int, max_frequent: int
+    ):
+        columns = {"counted": counted, "doc_no": F.monotonically_increasing_id()}
+        self._order, self._bundle_words = order, ceil(bundle_bytes / HASH_BYTES)
+        self._bundles = Bundles(docs, bundle_bytes, ngrams.word_hashes, **columns)
+        n_words = F.expr(f"octet_length(digest) DIV {HASH_BYTES} AS n_words")
+        self._docs = materialize(
+            self._bundles.rows.select("carried", "bundle", *columns, n_words), "documents"
+        )
+        self._n_words, self._n_counted = self._docs.selectExpr(
+            "nvl(sum(n_words), 0)", "nvl(sum(n_words) FILTER (WHERE counted), 0)"
+        ).first()
+
+        # The corpus has at most `order` n-grams a word, so fewer than `max_frequent` can pass.
+        frequent = (
+            self._bundles.expand(
+                partial(ngrams.recurring_ngrams, order=order), "ngram BIGINT, n_places BIGINT"
+            )
+            .groupBy("ngram")
+            .agg(F.sum("n_places").alias("n_places"))
+            .where(F.col("n_places") > order * self._n_words / max_frequent)
+        )
+        self._listed = frequent.select("ngram").toArrow()["ngram"].combine_chunks()
+        tally = partial(ngrams.tally_listed, order=order, listed=self._listed)
+        self._frequent = materialize(
+            self._bundles.expand(tally, ngrams.TALLY_SCHEMA)
+            .groupBy("n", "ngram")
+            .agg(F.sum("n_places").alias("n_places"), F.sum("total").alias("total")),
+            "frequent-ngrams",
+        )
+        self._frequent_places = dict(self._frequent.groupBy("n").sum("n_places").collect())
+
+    def matches(self, n: int, longer: DataFrame | None) -> DataFrame:
+        """Each stretch's `words` that match an n-gram but none `longer`, and its `terms`."""
+
+        def exploded(hash_range: tuple[int, int] | None) -> DataFrame:
+            explode = partial(ngrams.occurrences, n=n, listed=self._listed, hash_range=hash_range)
+            return self._bundles.expand(explode, ngrams.OCCURRENCE_SCHEMA, longer)
+
+        counts = F.broadcast(self._frequent.where(F.col("n") == n).select("ngram", "total"))
+        parts = [Interim(_summed_terms(exploded(None).join(counts, "ngram")), "terms")]
+        n_rare = max(1, self._n_words - self._frequent_places.get(n, 0))
+        n_ranges = ceil(n_rare / max(_RANGE_SHARE * self._n_words, self._bundle_words))
+        for range_no in range(n_ranges):
+            joined = _with_totals(exploded((range_no, n_ranges)), n_rare // n_ranges)
+            parts.append(stored_step(_summed_terms(joined), "terms"))
+
+        senders = self._docs.select("doc_no", F.col("bundle").alias("sender"), F.lit(n).alias("n"))
+        summed = _per_stretch(union_all(part.rows for part in parts))
+        matches = materialize(summed.join(senders, "doc_no"), "matches")
+        for part in parts:
+            part.release()
+        return matches
+
+    def scores(self, matches: DataFrame, backoff: float) -> DataFrame:
+        """The result of `score_documents`, from the matches of all lengths."""
+        n, n_matched, n_words = F.col("n"), F.bit_count("words"), F.col("n_words")
+        # The nth word of a text has no more context than an n-gram's, so it gives none up.
+        is_opening = F.when((F.col("stretch") * STRETCH_WORDS).between(n - STRETCH_WORDS, n - 1), 1)
+        opening = is_opening * F.bit_get("words", (n - 1) % STRETCH_WORDS)
+        addends = {
+            "terms": F.col("terms"),
+            "n_known": n_matched,
+            "n_in_full": F.when(n == self._order, n_matched).otherwise(opening),
+            "n_alone": F.when(n == 1, n_matched),
+            "lengths": n * n_matched,
+        }
+        sums = matches.groupBy("doc_no").agg(*(F.sum(a).alias(name) for name, a in addends.items()))
+
+        other_words = self._n_counted - F.when(F.col("counted"), n_words).otherwise(0)
+        full_lengths = sum(F.greatest(n_words - place, F.lit(0)) for place in range(self._order))
+        n_unknown = n_words - F.col("n_known")
+        log_score = (
+            F.col("terms")
+            - F.col("n_alone") * F.log(F.greatest(other_words, F.lit(1)))
+            - n_unknown * F.log(other_words + 1)
+            + (full_lengths - F.col("lengths")) * log(backoff)
+        )
+        results = {
+            "n_words": n_words,
+            "n_backed_off": n_words - F.col("n_in_full"),
+            "n_unknown": n_unknown,
+            "log_score": log_score,
+            "perplexity": F.exp(-F.try_divide(log_score, n_words)),
         }
+        summed = self._docs.join(sums, "doc_no", "left").fillna(0, list(addends))
+        return with_carried(summed.withColumns(results), list(results))
+
+
+def _with_totals(occurrences: DataFrame, n_rows: int) -> DataFrame:
+    """Count some n-grams, and join each `total` to them if another document may depend on it."""
+    n_shuffled = int(occurrences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_needed = ceil(n_rows / _ROWS_PER_PARTITION)
+    n_partitions = max(n_shuffled, min(n_needed, _MAX_PARTITIONS))
+    # The join's sides share one shuffle, as both use every column and have the same null filters.
+    rows = occurrences.where("ngram IS NOT NULL AND own IS NOT NULL")
+    rows = rows.repartition(n_partitions, "ngram")
+    counts = (
+        rows.groupBy("ngram")
+        .agg(
+            F.expr("count(if(own > 0, place, NULL)) AS total"),
+            F.expr("min(doc_no) < max(doc_no) AND count(power) > 0 AS is_needed"),
+        )
+        .where("is_needed")
+        .select("ngram", "total")
+    )
+    return rows.join(counts.hint("shuffle_hash" if n_needed <= n_partitions else "merge"), "ngram")
+
+
+def _summed_terms(joined: DataFrame) -> DataFrame:
+    """What the n-grams that occur in other documents add to each stretch of a text."""
+    known = joined.where("total > own").selectExpr(
+        "doc_no",
+        f"place DIV {STRETCH_WORDS} AS stretch",
+        f"if(power >= 0, shiftleft(1L, place % {STRETCH_WORDS}), 0L) AS words",
+        "nvl(power, 0) * ln(total - own) AS terms",
     )
+    return _per_stretch(known)
 
 
-def _own_counts(key_of: np.ndarray, text_no: np.ndarray) -> np.ndarray:
-    """How often each n-gram occurs in its own text."""
-    by_key = np.sort(key_of.astype(np.int64) << 32 | np.arange(len(key_of)))
-    places = by_key & 0xFFFFFFFF
-    is_new = np.diff(by_key - places + text_no[places], prepend=-1) != 0
-    sizes = np.diff(np.flatnonzero(is_new), append=len(places))
-    own = np.empty(len(places), np.int32)
-    own[places] = np.repeat(sizes, sizes)
-    return own
+def _per_stretch(rows: DataFrame) -> DataFrame:
+    sums = F.bit_or("words").alias("words"), F.sum("terms").alias("terms")
+    return rows.groupBy("doc_no", "stretch").agg(*sums)

@@ -8,7 +8,7 @@ from math import log
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscope.llm.lm_scoring import score_documents
+from shelfscope.llm.lm_scoring import MAX_FREQUENT_NGRAMS, score_documents
 from tests.llm.support import (
     ODD_TEXTS,
     assert_own_columns_survive,
@@ -54,13 +54,15 @@ def test_a_worked_example(spark):
     )
 
 
-@pytest.mark.parametrize(("order", "every"), [(1, 1), (3, 1), (5, 2)])
-def test_many_bundles_agree_with_brute_force(spark, order, every):
+@pytest.mark.parametrize(
+    ("order", "every", "max_frequent"), [(1, 1, 1), (3, 1, MAX_FREQUENT_NGRAMS), (5, 2, 20_000)]
+)
+def test_many_bundles_agree_with_brute_force(spark, order, every, max_frequent):
     draw = random.Random(order)
     texts = [" ".join(draw.choices("abcdefg", k=draw.randrange(50))) for _ in range(40)]
     texts += [*ODD_TEXTS, prose(1, 20_000), prose(2, 300)]
     trusted = F.col("doc_id") % every == 0
-    scores = score_documents(corpus(spark, texts), order, 0.4, trusted, 300)
+    scores = score_documents(corpus(spark, texts), order, 0.4, trusted, 300, max_frequent)
     expected = _brute_force(texts, order, range(0, len(texts), every))
     assert_same_rows(rows(scores, "doc_id", "log_score"), expected)
 
