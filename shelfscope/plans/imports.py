@@ -17,48 +17,71 @@ from shelfscope.plans.outputs import output_folder, set_aside
 from shelfscope.session import run_together
 from shelfscope.sources import interest_files, saved_calls
 from shelfscope.sources.analyst_lists import read_request_list, read_watch_list
+from shelfscope.sources.export_lines import add_identified_lines, add_unidentified_lines
 from shelfscope.sources.feed import read_feed_csv
-from shelfscope.sources.ledger import Ledger, reconcile, version_of
+from shelfscope.sources.ledger import Ledger, first_missing, keyed, reconcile
 from shelfscope.sources.review_files import read_review_exports
 from shelfscope.sources.tables import (
     SCHEMAS,
     append_to_table,
     column_names,
-    next_free_id,
     require_columns,
     stored_rows,
+    table_path,
 )
 from shelfscope.storage.csv_exports import read_layouts
-from shelfscope.storage.files import join_path, require_path
+from shelfscope.storage.files import exists, join_path, require_path
 from shelfscope.storage.scratch import materialize
 from shelfscope.storage.text_files import ORIGIN, origin, with_position
 
 CONFLICT = "conflict"
 
 
-def import_feed_csv(spark: SparkSession, csv_path: str, input_dir: str) -> DataFrame:
-    """Add marketplace CSV files to the input table `listing_feed`, and return that table."""
-    return _append_numbered(read_feed_csv(spark, csv_path, [ORIGIN]), input_dir, "listing_feed")
+def import_feed_csv(
+    spark: SparkSession, csv_path: str, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add marketplace CSV files to the input table `listing_feed`, and return that table.
+
+    No line of a file is added twice. Without a `scraped_at` column the lines have the time of their
+    file, so a file that is saved anew holds new sightings. Lines whose `scraped_at` is empty, and
+    differing lines under one `row_id`, go to `rejected_feed_lines`.
+    """
+    lines = read_feed_csv(spark, csv_path, [ORIGIN])
+    rejected = _import_lines(lines, input_dir, "listing_feed", ["scraped_at"])
+    set_aside(rejected, output_folder(spark, output_dir), "rejected_feed_lines")
+    return stored_rows(spark, input_dir, "listing_feed")
 
 
-def import_review_csv(spark: SparkSession, csv_path: str, input_dir: str) -> DataFrame:
-    """Add a review CSV export to the input table `raw_reviews`, and return that table."""
-    reviews = read_review_exports(spark, [csv_path], [ORIGIN])
-    return _append_numbered(reviews, input_dir, "raw_reviews")
+def import_review_csv(
+    spark: SparkSession, csv_path: str, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add a review CSV export to the input table `raw_reviews`, and return that table.
+
+    No line of a file is added twice, so an export that has grown adds just its new reviews.
+    Differing lines under one `review_id` go to `rejected_reviews`.
+    """
+    lines = read_review_exports(spark, [csv_path], [ORIGIN])
+    rejected = _import_lines(lines, input_dir, "raw_reviews", ["text"])
+    set_aside(rejected, output_folder(spark, output_dir), "rejected_reviews")
+    return stored_rows(spark, input_dir, "raw_reviews")
 
 
-def import_brand_rules(spark: SparkSession, csv_path: str, input_dir: str) -> DataFrame:
+def import_brand_rules(
+    spark: SparkSession, csv_path: str, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Add a CSV file of `brand_pattern` and `brand` to the input table `brand_rules`.
 
-    Unless the file has a `rule_no`, its rules are tried in its order, after those already there.
+    Unless the file has a `rule_no`, its new rules are tried in its order, after those already
+    there. Incomplete rules, and differing ones under one number, go to `rejected_rules`.
     """
     require_path(spark, csv_path, "brand rule file")
-    files = [layout.typed(SCHEMAS["brand_rules"]) for layout in read_layouts(spark, [csv_path])]
+    table, required = "brand_rules", ["brand_pattern", "brand"]
+    files = [layout.typed(SCHEMAS[table]) for layout in read_layouts(spark, [csv_path])]
     for rules in files:
-        require_columns(rules, ["brand_pattern", "brand"], f"brand rule file {csv_path}")
-    rules = conformed(union_all(files), SCHEMAS["brand_rules"], {}, [ORIGIN])
-    complete = rules.dropna(subset=["brand_pattern", "brand"])
-    return _append_numbered(complete, input_dir, "brand_rules")
+        require_columns(rules, required, f"brand rule file {csv_path}")
+    rejected = _import_lines(union_all(files), input_dir, table, required)
+    set_aside(rejected, output_folder(spark, output_dir), "rejected_rules")
+    return stored_rows(spark, input_dir, table)
 
 
 def import_saved_calls(
@@ -130,9 +153,9 @@ def import_watched_products(
     set_aside(unusable, output_folder(spark, output_dir), "rejected_products")
     place = origin(F.col("split"), F.monotonically_increasing_id())
     usable = lines.where("problem IS NULL").select(*column_names(table)[1:], place)
-    entries = _keyed(with_position(materialize(usable, "watched"), "watch_id"), table)
+    entries = keyed(with_position(materialize(usable, "watched"), "watch_id"), table)
 
-    stored = _keyed(stored_rows(spark, input_dir, table), table)
+    stored = keyed(stored_rows(spark, input_dir, table), table)
     changed = stored.join(entries, ["key", "version"], "left_anti").agg(F.min("key")).first()[0]
     if changed is not None:
         raise ChangedInputError(
@@ -152,8 +175,8 @@ def import_trend_requests(
     date, and differing lines under one id, go to `rejected_requests`.
     """
     table = "trend_requests"
-    lines = materialize(_keyed(read_request_list(spark, csv_paths), table), "requests")
-    stored = _keyed(stored_rows(spark, input_dir, table), table)
+    lines = materialize(keyed(read_request_list(spark, csv_paths), table), "requests")
+    stored = keyed(stored_rows(spark, input_dir, table), table)
     new, rejected = _sorted_out(lines, stored, ["path", "series_id", "line"])
     set_aside(rejected, output_folder(spark, output_dir), "rejected_requests")
     return append_to_table(new, input_dir, table)
@@ -190,16 +213,21 @@ def _sorted_out(
     return new, unusable.union(conflicting.selectExpr(*reported, f"'{CONFLICT}'"))
 
 
-def _keyed(rows: DataFrame, table: str) -> DataFrame:
-    names = column_names(table)
-    return rows.withColumns({"key": F.col(names[0]), "version": version_of(*names)})
-
+def _import_lines(
+    lines: DataFrame, input_dir: str, table: str, required: Sequence[str]
+) -> DataFrame:
+    """Import CSV lines into a table, which exists afterwards, and return those that were rejected.
 
-def _append_numbered(lines: DataFrame, input_dir: str, table: str) -> DataFrame:
-    """Lines without an id get ids after the table's own, in the order of their files."""
-    id_column = lines.columns[0]
-    if not lines.where(F.col(id_column).isNull()).isEmpty():
-        new_id = F.col("position") + (next_free_id(lines.sparkSession, input_dir, table) - 1)
-        lines = with_position(lines, "position")
-        lines = lines.withColumn(id_column, F.coalesce(id_column, new_id))
-    return append_to_table(lines, input_dir, table)
+    Lines that bring an id go first, so that none of their ids is given to another line.
+    """
+    names = column_names(table)
+    lines = conformed(lines, SCHEMAS[table], {}, [ORIGIN])
+    lines = materialize(lines, "lines").withColumn("problem", first_missing(*required))
+    if not exists(lines.sparkSession, table_path(input_dir, table)):
+        append_to_table(lines.limit(0), input_dir, table)
+    usable, has_id = lines.where("problem IS NULL"), F.col(names[0]).isNotNull()
+    conflicting = add_identified_lines(usable.where(has_id), input_dir, table)
+    add_unidentified_lines(usable.where(~has_id), input_dir, table)
+    unusable = lines.where("problem IS NOT NULL")
+    rejected = unusable.union(conflicting.withColumn("problem", F.lit(CONFLICT)))
+    return rejected.select(percent_decoded(F.col(ORIGIN)["uri"]).alias("path"), *names, "problem")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators.core.frames import conformed, constant_frame, union_all
 from shelfscope.operators.core.skew import join_spreading_hot_keys
-from shelfscope.sources.tables import read_or_empty, table_path
+from shelfscope.sources.tables import column_names, read_or_empty, table_path
 from shelfscope.storage.files import exists, full_uri, join_path
 from shelfscope.storage.landing import open_landing
 from shelfscope.storage.scratch import materialize
@@ -99,6 +99,12 @@ def version_of(*values: Column | str) -> Column:
     return F.sha2(F.to_json(F.struct(*values), exactly), 256).alias("version")
 
 
+def keyed(rows: DataFrame, table: str) -> DataFrame:
+    """Rows of an input table with its first column as `key`, and the `version` of all columns."""
+    names = column_names(table)
+    return rows.withColumns({"key": F.col(names[0]), "version": version_of(*names)})
+
+
 def first_missing(*names: str) -> Column:
     """The problem `missing_<name>` for the first of some columns that is null, or else null."""
     return F.coalesce(*(F.when(F.col(name).isNull(), f"missing_{name}") for name in names))

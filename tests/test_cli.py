@@ -1,6 +1,7 @@
 """The command line, from a user's own CSV files to results."""
 
 import json
+import os
 
 import pytest
 
@@ -27,7 +28,8 @@ def test_a_bare_marketplace_export_can_be_imported_and_branded(spark, tmp_path,
     export = tmp_path / "export.csv"
     export.write_text('name,image,actual_price\nAcme buds,a.jpg,"₹1,299"\nPlain cable,,N/A\n')
     inputs = ["--input-dir", str(tmp_path / "inputs")]
-    for _ in range(2):
+    for saved_at in (1_750_000_000, 1_750_086_400):
+        os.utime(export, (saved_at, saved_at))
         assert main(["import_feed_csv", "--csv-path", str(export), *inputs]) == 0
     rules = tmp_path / "rules.csv"
     rules.write_text("brand,brand_pattern\nAcme,\\bacme\\b\nBudco,buds?\nUnfinished,\n")
