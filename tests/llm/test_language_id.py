@@ -1,7 +1,9 @@
 """Language identification with a conditional random field."""
 
+import random
 from dataclasses import replace
-from itertools import pairwise, product
+from functools import reduce
+from itertools import combinations, compress, pairwise, product
 
 import numpy as np
 import pytest
@@ -13,6 +15,7 @@ from shelfscope.llm.language_id import (
     keep_languages,
     train_language_model,
 )
+from shelfscope.llm.words import chained
 from tests.llm.support import (
     ODD_TEXTS,
     SYLLABLES,
@@ -68,6 +71,36 @@ def test_code_switched_text_is_labelled_word_by_word(spark, model):
     assert (row.lang_pred, row.score) == ("ka", pytest.approx(0.75, abs=0.02))
 
 
+def _emissions_by_hand(word, model):
+    n_hashed = model.weights.shape[1] - len(model.languages)
+    features = [n_hashed + no for no, own in enumerate(model.lexicons) if word in own.to_pylist()]
+    marked = f"^{word}$" if word else ""
+    for start, end in combinations(range(len(marked) + 1), 2):
+        if end - start <= (5 if start == 0 or end == len(marked) else 3):
+            letters = (np.uint64(ord(letter)) for letter in marked[start:end])
+            hashed = reduce(chained, letters, np.zeros(1, np.uint64)).item()
+            features.append(hashed * n_hashed >> 64)
+    return model.weights[:, features].sum(axis=1, dtype=float)
+
+
+def test_predictions_equal_weighing_every_labelling_of_the_words(spark, model):
+    # Weak weights leave every word in doubt, so that the transitions matter.
+    unsure, draw = replace(model, weights=model.weights / 10), random.Random(5)
+    words = [*(prose(no, 1, lang) for no in range(4) for lang in SYLLABLES), "OK,", "42", "x"]
+    texts = [" ".join([draw.choice(words[:-3]), *draw.choices(words, k=4)]) for _ in range(20)]
+    found = identify_languages(corpus(spark, texts), unsure)
+    for text, language, score in rows(found, "text", "lang_pred", "score"):
+        spellings = ["".join(filter(str.isalpha, word.lower())) for word in text.split()]
+        emissions = [_emissions_by_hand(word, unsure) for word in spellings]
+        shares = np.zeros(len(model.languages))
+        for labels in product(range(len(shares)), repeat=len(spellings)):
+            potential = sum(own[label] for own, label in zip(emissions, labels))
+            potential += sum(model.transitions[step] for step in pairwise(labels))
+            np.add.at(shares, list(compress(labels, spellings)), np.exp(potential))
+        assert language == model.languages[shares.argmax()]
+        assert score == pytest.approx(shares.max() / shares.sum())
+
+
 def test_the_end_of_a_very_long_text_counts(spark, model):
     text = f"{prose(1, 100_000, 'ka')} {prose(2, 150_000, 'жи')}"
     assert rows(identify_languages(corpus(spark, [text]), model), "lang_pred") == [("жи",)]

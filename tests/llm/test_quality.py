@@ -1,6 +1,8 @@
 """Quality statistics and learned decision lists."""
 
 import re
+from itertools import pairwise
+from math import log2
 
 import numpy as np
 import pytest
@@ -16,6 +18,43 @@ def _numbered(n_words):
     return " ".join(f"w{no}" for no in range(n_words))
 
 
+def _rejects(rule, record):
+    return all((record[name] > at) == is_above for name, is_above, at in rule)
+
+
+def _n_bad(records):
+    return sum(record["bad"] for record in records)
+
+
+def _every_condition(records, names):
+    for name in names:
+        for low, high in pairwise(sorted({record[name] for record in records})):
+            for condition in ((name, is_above, (low + high) / 2) for is_above in (False, True)):
+                covered = [record for record in records if _rejects([condition], record)]
+                lift = max(_n_bad(covered), 1) / len(covered) / (_n_bad(records) / len(records))
+                yield _n_bad(covered) * log2(lift), (high - low) / (high + low), condition
+
+
+def _covering_by_hand(records, names):
+    while _n_bad(records) >= 2:
+        by_label = ([r for r in records if r["bad"] == label] for label in (False, True))
+        pruning = [record for alike in by_label for record in alike[2::3]]
+        growing, rule = [record for record in records if record not in pruning], ()
+        while _n_bad(growing) < len(growing):
+            rule += (max(_every_condition(growing, names))[2],)
+            growing = [record for record in growing if _rejects(rule, record)]
+        if rule and _n_bad(pruning):
+            starts = (rule[:length] for length in range(1, len(rule) + 1))
+            rule = min(starts, key=lambda s: sum(_rejects(s, r) != r["bad"] for r in pruning))
+        covered = [record for record in records if _rejects(rule, record)]
+        unseen = [record for record in covered if record in pruning]
+        is_sound = 2 * _n_bad(covered) > max(len(covered), 2) and 2 * _n_bad(unseen) >= len(unseen)
+        if not (rule and is_sound):
+            return
+        yield rule
+        records = [record for record in records if record not in covered]
+
+
 def test_counts_and_base_rules_on_worked_examples(spark):
     expected = {
         None: (0, 0, 0, 0, 0, True),
@@ -56,6 +95,17 @@ def test_planted_rules_are_recovered_from_noisy_labels():
     assert len(rules) <= 4
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_the_list_equals_one_learned_by_trying_every_condition(seed):
+    draw = np.random.default_rng(seed)
+    statistics = np.rec.fromarrays(draw.random((3, 150)), names="a,b,c")
+    is_bad = (statistics["a"] > 0.6) & (statistics["b"] <= 0.5) | (statistics["c"] > 0.85)
+    is_bad ^= draw.random(150) < 0.04
+    records = [dict(zip("abc", row), bad=bad) for row, bad in zip(statistics.tolist(), is_bad)]
+    expected = tuple(_covering_by_hand(records, "abc"))
+    assert expected and learn_decision_list(statistics, is_bad).rules == expected
+
+
 @pytest.mark.parametrize("is_bad", [[], [True] * 6, [False] * 6, [True, False] * 3])
 def test_nothing_is_learned_without_a_difference(is_bad):
     statistics = np.ones(len(is_bad), [("constant", float)])

@@ -62,6 +62,19 @@ def test_a_unigram_model_gives_its_likeliest_path(spark, tmp_path, tidies_spaces
     _assert_like_the_library(corpus(spark, texts), tmp_path / "unigram.model")
 
 
+def test_of_equally_good_paths_the_longest_last_piece_wins(spark, tmp_path):
+    # A made-up model in which every path of a text has the same score.
+    pieces, stored = ["▁", "a", "aa", "aaa"], ModelProto()
+    stored.pieces.add(piece="<unk>", type=ModelProto.SentencePiece.UNKNOWN)
+    for piece in pieces:
+        stored.pieces.add(piece=piece, score=-len(piece))
+    (tmp_path / "ties.model").write_bytes(stored.SerializeToString())
+    docs = corpus(spark, ["aa", "aaaa", "aaaaaaaa"])
+    encoded = encode_documents(docs, load_piece_model(tmp_path / "ties.model"))
+    paths = [[pieces[no - 1] for no in ids] for _, ids in rows(encoded, "text", "token_ids")]
+    assert list(map("|".join, paths)) == ["▁|aa", "▁|a|aaa", "▁|aa|aaa|aaa"]
+
+
 def test_every_text_survives_a_round_trip(spark, model):
     texts = [*ODD_TEXTS * 2, "▁ a▁b", "<s></s><unk><0x41>"]
     encoded = encode_documents(with_clashing_columns(corpus(spark, texts)), model)
