@@ -19,7 +19,7 @@ from shelfscope.sources import interest_files, saved_calls
 from shelfscope.sources.analyst_lists import read_request_list, read_watch_list
 from shelfscope.sources.export_lines import add_identified_lines, add_unidentified_lines
 from shelfscope.sources.feed import read_feed_csv
-from shelfscope.sources.ledger import Ledger, first_missing, keyed, reconcile
+from shelfscope.sources.ledger import BundleLedger, Ledger, first_missing, keyed, reconcile
 from shelfscope.sources.review_files import read_review_exports
 from shelfscope.sources.tables import (
     SCHEMAS,
@@ -29,7 +29,7 @@ from shelfscope.sources.tables import (
     stored_rows,
     table_path,
 )
-from shelfscope.storage.csv_exports import read_layouts
+from shelfscope.storage.csv_exports import FAULT, read_layouts
 from shelfscope.storage.files import exists, join_path, require_path
 from shelfscope.storage.scratch import materialize
 from shelfscope.storage.text_files import ORIGIN, origin, with_position
@@ -43,10 +43,10 @@ def import_feed_csv(
     """Add marketplace CSV files to the input table `listing_feed`, and return that table.
 
     No line of a file is added twice. Without a `scraped_at` column the lines have the time of their
-    file, so a file that is saved anew holds new sightings. Lines whose `scraped_at` is empty, and
-    differing lines under one `row_id`, go to `rejected_feed_lines`.
+    file, so a file that is saved anew holds new sightings. Broken records, lines whose `scraped_at`
+    is empty, and differing lines under one `row_id` go to `rejected_feed_lines`.
     """
-    lines = read_feed_csv(spark, csv_path, [ORIGIN])
+    lines = read_feed_csv(spark, csv_path, [ORIGIN, FAULT])
     rejected = _import_lines(lines, input_dir, "listing_feed", ["scraped_at"])
     set_aside(rejected, output_folder(spark, output_dir), "rejected_feed_lines")
     return stored_rows(spark, input_dir, "listing_feed")
@@ -58,9 +58,9 @@ def import_review_csv(
     """Add a review CSV export to the input table `raw_reviews`, and return that table.
 
     No line of a file is added twice, so an export that has grown adds just its new reviews.
-    Differing lines under one `review_id` go to `rejected_reviews`.
+    Broken records and differing lines under one `review_id` go to `rejected_reviews`.
     """
-    lines = read_review_exports(spark, [csv_path], [ORIGIN])
+    lines = read_review_exports(spark, [csv_path], [ORIGIN, FAULT])
     rejected = _import_lines(lines, input_dir, "raw_reviews", ["text"])
     set_aside(rejected, output_folder(spark, output_dir), "rejected_reviews")
     return stored_rows(spark, input_dir, "raw_reviews")
@@ -72,11 +72,12 @@ def import_brand_rules(
     """Add a CSV file of `brand_pattern` and `brand` to the input table `brand_rules`.
 
     Unless the file has a `rule_no`, its new rules are tried in its order, after those already
-    there. Incomplete rules, and differing ones under one number, go to `rejected_rules`.
+    there. Broken and incomplete rules, and differing ones under one number, go to `rejected_rules`.
     """
     require_path(spark, csv_path, "brand rule file")
     table, required = "brand_rules", ["brand_pattern", "brand"]
-    files = [layout.typed(SCHEMAS[table]) for layout in read_layouts(spark, [csv_path])]
+    layouts = read_layouts(spark, [csv_path])
+    files = [layout.typed(SCHEMAS[table], report_faults=True) for layout in layouts]
     for rules in files:
         require_columns(rules, required, f"brand rule file {csv_path}")
     rejected = _import_lines(union_all(files), input_dir, table, required)
@@ -93,6 +94,8 @@ def import_saved_calls(
     and `store_pages`, with single answers in `bodies` or JSON lines in `calls`. All four tables
     exist afterwards. Bodies are stored as they are, and no call is added twice. Unreadable lines,
     calls without a required column, and differing calls under one id go to `rejected_calls`.
+
+    A file of lines that was imported without a complaint is not read again until it changes.
     """
     require_path(spark, landing_dir, "landing folder")
     tables = saved_calls.CALL_TABLES
@@ -194,13 +197,15 @@ def _import_calls(spark: SparkSession, folder: str, input_dir: str, table: str)
     """Import one table's calls, and return those that were rejected."""
     ledger = Ledger(spark, input_dir, table)
     files = ledger.scan(join_path(folder, "bodies"))
-    listed = saved_calls.read_listed_calls(spark, join_path(folder, "calls"), table)
+    bundles = BundleLedger(spark, input_dir, table, join_path(folder, "calls"))
+    listed = saved_calls.read_listed_calls(spark, bundles.folder, table, bundles.may_be_pending())
     calls = materialize(saved_calls.claimed_calls(listed, files, table), "calls")
     stored = saved_calls.stored_versions(stored_rows(spark, input_dir, table), table)
     new, rejected = _sorted_out(calls, stored, ["key AS call_id", "path", "list_path", "line"])
     append_to_table(new, input_dir, table)
     if not files.isEmpty():
         ledger.note(files, rejected)
+    bundles.note(rejected.select("list_path"))
     return rejected.select(F.lit(table).alias("input_table"), "*")
 
 
@@ -221,8 +226,9 @@ def _import_lines(
     Lines that bring an id go first, so that none of their ids is given to another line.
     """
     names = column_names(table)
-    lines = conformed(lines, SCHEMAS[table], {}, [ORIGIN])
-    lines = materialize(lines, "lines").withColumn("problem", first_missing(*required))
+    lines = conformed(lines, SCHEMAS[table], {}, [ORIGIN, FAULT])
+    problem = F.coalesce(F.col(FAULT)["problem"], first_missing(*required))
+    lines = materialize(lines, "lines").withColumn("problem", problem)
     if not exists(lines.sparkSession, table_path(input_dir, table)):
         append_to_table(lines.limit(0), input_dir, table)
     usable, has_id = lines.where("problem IS NULL"), F.col(names[0]).isNotNull()
@@ -230,4 +236,5 @@ def _import_lines(
     add_unidentified_lines(usable.where(~has_id), input_dir, table)
     unusable = lines.where("problem IS NOT NULL")
     rejected = unusable.union(conflicting.withColumn("problem", F.lit(CONFLICT)))
-    return rejected.select(percent_decoded(F.col(ORIGIN)["uri"]).alias("path"), *names, "problem")
+    path = percent_decoded(F.col(ORIGIN)["uri"]).alias("path")
+    return rejected.select(path, *names, f"{FAULT}.line", "problem")

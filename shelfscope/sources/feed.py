@@ -12,7 +12,7 @@ from shelfscope.operators.core.frames import conformed, union_all, with_computed
 from shelfscope.sources.fx import Rates
 from shelfscope.sources.listing import DEFAULT_CATEGORY, as_listings
 from shelfscope.sources.tables import SCHEMAS, require_columns
-from shelfscope.storage.csv_exports import read_layouts
+from shelfscope.storage.csv_exports import FAULT, read_layouts
 from shelfscope.storage.csv_folders import without_missing_markers
 from shelfscope.storage.files import require_path
 from shelfscope.storage.text_files import ORIGIN
@@ -24,11 +24,12 @@ def read_feed_csv(spark: SparkSession, path: str, extras: Sequence[str] = ()) ->
     """Read the feed from CSV files, keeping every cell as written except missing-value markers.
 
     A marketplace's own export has no `row_id`, which is then null, and no `scraped_at`, which is
-    then the time of its file. `extras` may ask for each line's `ORIGIN`.
+    then the time of its file. `extras` may ask for each line's `ORIGIN`, and for its `FAULT`, in
+    which case a broken record does not fail the read.
     """
     require_path(spark, path, "marketplace feed")
     schema, file_time = SCHEMAS["listing_feed"], {"scraped_at": f"{ORIGIN}.modified_at"}
-    exports = [layout.typed(schema) for layout in read_layouts(spark, [path])]
+    exports = [layout.typed(schema, FAULT in extras) for layout in read_layouts(spark, [path])]
     for lines in exports:
         require_columns(lines, ["name"], f"marketplace feed {path}")
     feed = union_all(conformed(lines, schema, file_time, extras) for lines in exports)

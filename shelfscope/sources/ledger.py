@@ -13,10 +13,14 @@ from shelfscope.operators.core.frames import conformed, constant_frame, union_al
 from shelfscope.operators.core.skew import join_spreading_hot_keys
 from shelfscope.sources.tables import column_names, read_or_empty, table_path
 from shelfscope.storage.files import exists, full_uri, join_path
-from shelfscope.storage.landing import open_landing
+from shelfscope.storage.landing import IndexedLanding, open_landing, path_below
 from shelfscope.storage.scratch import materialize
 
-_ENTRY = "folder STRING, path STRING, size BIGINT, modified_at TIMESTAMP, digest STRING"
+# A scan asks for up to this many times of files; beyond that, for all files from the earliest on.
+MAX_NAMED_TIMES = 1000
+
+_STATE = "folder STRING, path STRING, size BIGINT, modified_at TIMESTAMP"
+_ENTRY = f"{_STATE}, digest STRING"
 _LANDED = f"{_ENTRY}, text STRING, was_read BOOLEAN, was_imported BOOLEAN"
 
 
@@ -66,6 +70,43 @@ class Ledger:
         conformed(done, _ENTRY, {}).write.mode("append").parquet(self._path)
 
 
+class BundleLedger:
+    """Which files of many lines in a landing `folder` are `pending`, and which went in whole.
+
+    A bundle is read by many tasks and may grow, so it is known by its size and time, and its lines
+    by `reconcile`. Reading one again is thus harmless, and the ledger only saves the work: an
+    import reads what has landed since the last one, and not the folder's whole history.
+    """
+
+    def __init__(self, spark: SparkSession, input_dir: str, table: str, folder: str):
+        self._spark, self.folder = spark, folder
+        self._path = join_path(table_path(input_dir, table), "_ledger", "bundles")
+        self.pending = constant_frame(spark, [], _STATE).limit(0)
+        if exists(spark, folder):
+            # Spark's own index is asked, so that the times are exactly those that its scans see.
+            landed = IndexedLanding(spark, folder).files().where("size > 0")
+            landed = landed.withColumn("folder", F.lit(full_uri(spark, folder)))
+            unnoted = landed.join(read_or_empty(spark, self._path, _STATE), landed.columns, "anti")
+            self.pending = materialize(conformed(unnoted, _STATE, {}), "bundles")
+
+    def may_be_pending(self, max_named_times: int = MAX_NAMED_TIMES) -> Column:
+        """A test of `modified_at` that all pending files pass.
+
+        Spark applies it to its list of files, so the others are not opened.
+        """
+        times = self.pending.select(F.unix_micros("modified_at").alias("time")).distinct()
+        earliest = [time for (time,) in times.orderBy("time").take(max_named_times + 1)]
+        time = F.unix_micros("modified_at")
+        return time >= earliest[0] if len(earliest) > max_named_times else time.isin(earliest)
+
+    def note(self, unfinished: DataFrame) -> None:
+        """Note the pending files as imported, except those whose `list_path` is `unfinished`."""
+        if not self.pending.isEmpty():
+            paths = unfinished.select(path_below(self._spark, self.folder, F.col("list_path")))
+            done = self.pending.join(paths.distinct(), "path", "anti")
+            done.write.mode("append").parquet(self._path)
+
+
 class Reconciled(NamedTuple):
     """One row for each key that can be added, and the rows that must not be."""
 

@@ -4,13 +4,14 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfscope.functions.numbers import plain_decimal
 from shelfscope.functions.text import has_content
 from shelfscope.operators.core.frames import conformed, union_all
 from shelfscope.session import run_together
 from shelfscope.sources.tables import SCHEMAS, on_all_cores, require_columns, table_path
-from shelfscope.storage.csv_exports import read_layouts
+from shelfscope.storage.csv_exports import FAULT, read_layouts
 from shelfscope.storage.csv_folders import without_missing_markers
 from shelfscope.storage.files import require_path
 
@@ -39,16 +40,20 @@ def complete_reviews(
     """Bring reviews of any layout into the declared one, with numeric ratings and no blank texts.
 
     Only `text` is required. An absent `source` or `competitor` column becomes `unknown` and any
-    other null, while a null inside a present column stays null.
+    other null, while a null inside a present column stays null. If `extras` asks for the `FAULT` of
+    broken records, these stay whatever their text.
     """
     require_columns(reviews, ["text"], origin)
     complete = conformed(reviews, SCHEMAS["raw_reviews"], _DEFAULTS, extras)
-    return complete.where(has_content("text")).withColumn("rating", plain_decimal("rating"))
+    is_broken = F.col(FAULT).isNotNull() if FAULT in extras else F.lit(False)
+    kept = complete.where(has_content("text") | is_broken)
+    return kept.withColumn("rating", plain_decimal("rating"))
 
 
 def _read_export(spark: SparkSession, path: str, extras: Sequence[str]) -> DataFrame:
     require_path(spark, path, "review export")
-    exports = (layout.typed(SCHEMAS["raw_reviews"]) for layout in read_layouts(spark, [path]))
+    layouts = read_layouts(spark, [path])
+    exports = (layout.typed(SCHEMAS["raw_reviews"], FAULT in extras) for layout in layouts)
     return union_all(
         complete_reviews(without_missing_markers(export), f"review export {path}", extras)
         for export in exports

@@ -49,12 +49,12 @@ CALL_SCHEMA = """
     body STRING"""
 
 
-def read_listed_calls(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The lines in a folder `calls`, if it exists, with their `list_path` and `entry`."""
+def read_listed_calls(spark: SparkSession, folder: str, table: str, wanted: Column) -> DataFrame:
+    """The lines of the `wanted` files in a folder `calls`, with their `list_path` and `entry`."""
     if not exists(spark, folder):
         layout = f"list_path STRING, line STRING, entry STRUCT<{SCHEMAS[table]}>"
         return constant_frame(spark, [], layout)
-    lines = read_json_lines(spark, [folder], SCHEMAS[table])
+    lines = read_json_lines(spark, [folder], SCHEMAS[table]).where(wanted)
     return lines.select(percent_decoded(F.col("uri")).alias("list_path"), "line", "entry")
 
 

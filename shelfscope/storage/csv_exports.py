@@ -31,6 +31,9 @@ from shelfscope.storage.text_files import ORIGIN, origin, read_lines
 # Tasks carry the code that follows the quotes, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The column that says what is wrong with a record; see `Layout.typed`.
+FAULT = "_fault"
+
 # For Arrow: a line that ends inside quotes, if it starts outside of them and if it starts inside.
 _QUOTED, _PLAIN = '(?:[^"]|"")*', '(?:[^",][^,]*)?'
 _LEFT_OPEN = f'(?:(?:"{_QUOTED}")?{_PLAIN},)*"{_QUOTED}'
@@ -55,10 +58,13 @@ class Layout(NamedTuple):
         """The text in a column of `with_cells`; an empty cell gives the empty text."""
         return _unquoted(F.get("cells", self.columns.index(name)))
 
-    def typed(self, schema: str) -> DataFrame:
+    def typed(self, schema: str, report_faults: bool = False) -> DataFrame:
         """The columns that `schema` declares and the header names, followed by `ORIGIN`.
 
         Empty cells are null. A broken record fails the read instead of shifting values silently.
+        With `report_faults` it stays, with null for what cannot be read, and the column `FAULT` has
+        its text as `line` and its `problem`: `missing_cells`, `surplus_cells`, or `unreadable_` and
+        the first column whose cell is not of the declared type.
         """
         complaint = F.format_string(
             f"a record of %s does not have {len(self.columns)} cells: %.200s",
@@ -68,15 +74,35 @@ class Layout(NamedTuple):
 
         def value(field: StructField) -> Column:
             text = F.when(F.col("fits_header"), null_if_empty(self.cell(field.name)))
-            text = text.otherwise(F.raise_error(complaint))
+            if not report_faults:
+                text = text.otherwise(F.raise_error(complaint))
             if field.dataType == StringType():
                 return text.alias(field.name)
-            options = {"timeZone": "UTC", "mode": "FAILFAST"}
-            parsed = F.from_csv(text, f"value {field.dataType.simpleString()}", options)
-            return parsed["value"].alias(field.name)
+            mode = "PERMISSIVE" if report_faults else "FAILFAST"
+            options = {"timeZone": "UTC", "mode": mode, "columnNameOfCorruptRecord": "misfit"}
+            layout = f"value {field.dataType.simpleString()}, misfit STRING"
+            parsed = F.array(F.from_csv(text, layout, options))
+            fitting = F.filter(parsed, lambda cell: cell["misfit"].isNull())
+            return F.get(fitting, 0)["value"].alias(field.name)
 
         present = [field for field in StructType.fromDDL(schema) if field.name in self.columns]
-        return self.with_cells().select(*map(value, present), ORIGIN)
+        names, cells = [field.name for field in present], self.with_cells()
+        if not report_faults:
+            return cells.select(*map(value, present), ORIGIN)
+        values = cells.select(*map(value, present), ORIGIN, "cells", "record")
+        judged = with_computed(values, _problem=self._problem(present))
+        fault = F.struct(F.col("_problem").alias("problem"), F.col("record").alias("line"))
+        fault = F.when(F.col("_problem").isNotNull(), fault)
+        return judged.select(*names, ORIGIN, fault.alias(FAULT))
+
+    def _problem(self, fields: Sequence[StructField]) -> Column:
+        n_cells, n_columns = F.size("cells"), len(self.columns)
+        problem = F.when(n_cells < n_columns, "missing_cells")
+        problem = problem.when(n_cells > n_columns, "surplus_cells")
+        for name in (field.name for field in fields if field.dataType != StringType()):
+            is_unreadable = F.col(name).isNull() & (self.cell(name) != "")
+            problem = problem.when(is_unreadable, f"unreadable_{name}")
+        return problem
 
 
 def read_layouts(spark: SparkSession, paths: Sequence[str], line_end: str = "\n") -> list[Layout]:

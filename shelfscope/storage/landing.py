@@ -13,7 +13,7 @@ from urllib.parse import quote, unquote, urlsplit
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.text import percent_decoded
@@ -44,6 +44,14 @@ def open_landing(spark: SparkSession, folder: str) -> "ArrowLanding | IndexedLan
     return ArrowLanding(spark, file_system, root) if is_reachable else IndexedLanding(spark, folder)
 
 
+def path_below(spark: SparkSession, folder: str, address: Column) -> Column:
+    """The `path` from a folder on of the file whose URI, without escapes, is `address`."""
+    root = unquote(urlsplit(full_uri(spark, folder)).path).rstrip("/")
+    whole = F.regexp_replace(address, "^[^/]*(//[^/]*)?", "")
+    below = F.nullif(F.substr(whole, F.lit(len(root) + 1)), F.lit(""))
+    return F.coalesce(below, whole).alias("path")
+
+
 class ArrowLanding:
     """A folder that tasks open themselves."""
 
@@ -93,10 +101,7 @@ class IndexedLanding:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._scan = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-        root = unquote(urlsplit(full_uri(spark, folder)).path).rstrip("/")
-        whole = percent_decoded(F.regexp_replace("uri", "^[^/]*(//[^/]*)?", ""))
-        below = F.nullif(F.substr(whole, F.lit(len(root) + 1)), F.lit(""))
-        self._path = F.coalesce(below, whole).alias("path")
+        self._path = path_below(spark, folder, percent_decoded(F.col("uri")))
         self._filled = self._scan.withColumn("uri", F.col("_metadata.file_path"))
 
     def files(self) -> DataFrame:

@@ -3,7 +3,7 @@
 import random
 from collections import Counter
 
-from shelfscope.plans.imports import import_brand_rules, import_review_csv
+from shelfscope.plans.imports import import_brand_rules, import_feed_csv, import_review_csv
 from shelfscope.session import session_with
 from tests.support.compare import assert_same_rows, rows
 
@@ -51,3 +51,34 @@ def test_ids_stay_unique_and_unusable_lines_are_reported(spark, tmp_path, output
         rows(spark.read.parquet(f"{output_dir}/rejected_rules"), "brand_pattern", "problem"),
         [("b", "conflict"), ("c", "conflict"), ("d", "missing_brand"), ("y", "conflict")],
     )
+
+
+def test_broken_feed_records_are_set_aside_and_the_others_go_in(spark, tmp_path, output_dir):
+    broken = {
+        '2,"two\nlines"': "missing_cells",
+        "3,cable, 2 m,2025-08-01": "surplus_cells",
+        "x4,case,2025-08-01": "unreadable_row_id",
+        '"5,000",case,2025-08-01': "unreadable_row_id",
+        "6,case,01/02/2025": "unreadable_scraped_at",
+    }
+    good = ["row_id,name,scraped_at", "1,phone,2025-08-01", '7,"a\nb",2025-08-02']
+    feed, inputs = tmp_path / "feed.csv", str(tmp_path / "inputs")
+    feed.write_text("\n".join([*good[:2], *broken, *good[2:]]))
+    stored = import_feed_csv(session_with(spark, TINY_SPLITS), str(feed), inputs, output_dir)
+    assert rows(stored, "row_id", "name") == [(1, "phone"), (7, "a\nb")]
+    rejected = spark.read.parquet(f"{output_dir}/rejected_feed_lines")
+    assert_same_rows(rows(rejected, "line", "problem"), list(broken.items()))
+
+    feed.write_text("\n".join([*good, '3,"cable, 2 m",2025-08-01']))
+    mended = import_feed_csv(spark, str(feed), inputs, output_dir)
+    assert rows(mended, "row_id") == [(1,), (3,), (7,)]
+    assert spark.read.parquet(f"{output_dir}/rejected_feed_lines").isEmpty()
+
+
+def test_a_broken_review_is_reported_and_not_taken_for_a_blank_one(spark, tmp_path, output_dir):
+    export = tmp_path / "reviews.csv"
+    export.write_text("rating,text\n5,fine\n1,late, and broken\n3,\n4,good\n")
+    stored = import_review_csv(spark, str(export), str(tmp_path / "inputs"), output_dir)
+    assert rows(stored, "text") == [("fine",), ("good",)]
+    rejected = spark.read.parquet(f"{output_dir}/rejected_reviews")
+    assert rows(rejected, "line", "problem") == [("1,late, and broken", "surplus_cells")]
