@@ -13,6 +13,10 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 # A task's working memory is a small multiple of this, or of its longest text.
 SLICE_BYTES = 2 << 20
 
+# Words up to this long are hashed together, eight bytes at a time, and longer ones one by one.
+_SHORT_WORD_BYTES = 48
+_LOW_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
+
 
 def as_texts(column: pa.Array | pa.ChunkedArray) -> pa.LargeStringArray:
     """A string column as one array without nulls."""
@@ -157,6 +161,18 @@ class Words(WordPlaces):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        distinct, index = self.vocabulary()
-        spelled = distinct.view(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))[index]
+        padded = np.append(self.data, np.zeros(8, np.uint8))
+        eight_from = np.ndarray(len(self.data), "<u8", padded, strides=1)
+        lengths = self.ends - self.starts
+
+        def piece(words: np.ndarray | slice, offset: int) -> np.ndarray:
+            mask = _LOW_BYTES.take(lengths[words] - offset, mode="clip")
+            return eight_from[self.starts[words] + offset] & mask
+
+        hashes, unfinished = chained(np.uint64(0), piece(slice(None), 0)), np.arange(len(self))
+        for offset in range(8, _SHORT_WORD_BYTES, 8):
+            unfinished = unfinished[lengths[unfinished] > offset]
+            hashes[unfinished] = chained(hashes[unfinished], piece(unfinished, offset))
+        for word in unfinished[lengths[unfinished] > _SHORT_WORD_BYTES]:
+            hashes[word] = xxhash.xxh3_64_intdigest(padded[self.starts[word] : self.ends[word]])
+        return chained(hashes, lengths.view(np.uint64))
