@@ -2,7 +2,8 @@
 
 A sender adds up its own keys first and emits one row per distinct key. These rows are shuffled
 once; Spark totals them and joins the totals back where they lie. A key with a single sender needs
-no answer, since that sender's own count is already the total.
+no answer, since that sender's own count is already the total. A sender that only asks which of its
+keys are shared gets one bit for each.
 """
 
 from math import ceil
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from shelfscope.operators.core.skew import ROWS_PER_SLICE
 from shelfscope.storage.scratch import Interim
 
+_SLOTS_PER_ROW = 64
+
 
 class Tally(NamedTuple):
     """Sorted distinct keys and their counts: a row per 64 bits of key, and per kind of count."""
@@ -75,6 +78,38 @@ def join_totals(
     A key has at most one row per sender. If there are more senders than `rows_per_slice`, every key
     is salted by sender and totalled in two steps, so no key can be hot.
     """
+    others = ((F.col(f"total_{name}") - F.col(name)).alias(name) for name in table.counts)
+    shared = _shared_with_totals(table, rows, n_senders, rows_per_slice)
+    return shared.select("sender", *table.keys, *others)
+
+
+def shared_slots(
+    table: CountTable, rows: DataFrame, n_senders: int, rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
+    """Which keys of each sender another one has too, as the `bits` of each `run` of slots.
+
+    In place of a count, a sender gives each of its keys a slot: a number from 0 that it can find
+    again. Hot keys are salted as in `join_totals`, and `is_shared` reads the answer.
+    """
+    (slot,) = table.counts
+    # The filter drops nothing. It keeps the slots on both sides of the join, which share a shuffle.
+    shared = _shared_with_totals(table, rows, n_senders, rows_per_slice).where(f"total_{slot} >= 0")
+    return shared.groupBy("sender", F.expr(f"{slot} DIV {_SLOTS_PER_ROW} AS run")).agg(
+        F.expr(f"bit_or(shiftleft(1L, int({slot} % {_SLOTS_PER_ROW}))) AS bits")
+    )
+
+
+def is_shared(answer: pa.Table, n_slots: int) -> np.ndarray:
+    """One flag for each slot of a sender, given its rows from `shared_slots`."""
+    runs = answer.select(["run", "bits"]).drop_null()
+    bits = np.zeros(ceil(n_slots / _SLOTS_PER_ROW), "<i8")
+    bits[runs["run"].to_numpy()] = runs["bits"].to_numpy()
+    return np.unpackbits(bits.view(np.uint8), count=n_slots, bitorder="little").view(bool)
+
+
+def _shared_with_totals(
+    table: CountTable, rows: DataFrame, n_senders: int, rows_per_slice: int
+) -> DataFrame:
     n_slices, cell = ceil(n_senders / rows_per_slice), list(table.keys)
     if n_slices > 1:
         rows = rows.withColumn("salt", F.expr(f"nvl(pmod(xxhash64(sender), {n_slices}), 0)"))
@@ -87,9 +122,7 @@ def join_totals(
     if n_slices > 1:
         slices = Window.partitionBy(*table.keys)
         totals = totals.withColumns({name: merges[name][0](name).over(slices) for name in merges})
-    others = ((F.col(f"total_{name}") - F.col(name)).alias(name) for name in table.counts)
-    shared = totals.where("lowest != highest").hint("merge")
-    return rows.join(shared, cell).select("sender", *table.keys, *others)
+    return rows.join(totals.where("lowest != highest").hint("merge"), cell)
 
 
 def stored_step(frame: DataFrame, label: str) -> Interim:

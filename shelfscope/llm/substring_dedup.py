@@ -20,7 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shelfscope.llm.bundles import BUNDLE_BYTES, Bundles
-from shelfscope.llm.counting import CountTable, Tally, distinct_keys, join_totals, stored_step
+from shelfscope.llm.counting import (
+    CountTable,
+    Tally,
+    distinct_keys,
+    is_shared,
+    join_totals,
+    shared_slots,
+    stored_step,
+)
 from shelfscope.llm.words import (
     Words,
     chained,
@@ -36,7 +44,7 @@ RESULT_SCHEMA = """
     text STRING, n_words BIGINT, n_removed BIGINT,
     removed_spans ARRAY<STRUCT<first_word: BIGINT, n_words: BIGINT>>"""
 _ANCHORS = CountTable(["anchor"], ["n_windows", "n_blocks"])
-_EXTENSIONS = CountTable(["passage", "head"], ["n_places"])
+_EXTENSIONS = CountTable(["passage", "head"], ["slot"])
 # Anchor bits beyond those that number the corpus's bytes; under 1% of the blocks get a false hit.
 _SPARE_ANCHOR_BITS = 6
 _MAX_HASHED_ANCHORS = 1_000_000
@@ -72,7 +80,7 @@ def remove_repeated_passages(
     near_hits = bundles.tally(
         _EXTENSIONS, lambda rows, totals: passages(rows).extensions(totals)[0], anchors
     )
-    repeats = stored_step(join_totals(_EXTENSIONS, near_hits, bundles.n_bundles), "passages").rows
+    repeats = stored_step(shared_slots(_EXTENSIONS, near_hits, bundles.n_bundles), "passages").rows
     return bundles.annotate(
         lambda rows, totals: passages(rows).without_repeats(totals),
         anchors.unionByName(repeats, allowMissingColumns=True),
@@ -114,11 +122,15 @@ class _Passages:
     def anchors(self) -> Tally:
         """How many rolling windows, and how many fixed blocks, have each anchor."""
         keys, n_windows = np.unique(self.probed, return_counts=True)
-        n_blocks = np.bincount(keys.searchsorted(self.probed[self.is_block]), minlength=len(keys))
+        blocks = np.sort(self.probed[self.is_block])
+        n_blocks = np.bincount(keys.searchsorted(blocks), minlength=len(keys))
         return Tally(keys[None], np.stack([n_windows, n_blocks]))
 
     def extensions(self, totals: pa.Table) -> tuple[Tally, np.ndarray, np.ndarray]:
-        """The shortest passages that hold a hit: their tally, first words and places in it."""
+        """The shortest passages that hold a hit: the distinct ones, and their starts and slots.
+
+        Slots follow the order of the hashes, so they are the same in every pass over a bundle.
+        """
         anchors = self.anchors()
         n_windows, n_blocks = _ANCHORS.totals_of(anchors, totals)
         repeated = pa.array(anchors.keys[0, (n_windows > 1) & (n_blocks > 0)])
@@ -127,13 +139,14 @@ class _Passages:
         is_near = covered(np.maximum(hits - reach, 0), hits + 1, len(self.words))
         starts = np.flatnonzero(is_near & (self.words.remaining >= self.min_words))
         head, tail = self.windows[starts], self.windows[starts + reach]
-        keys, key_of = distinct_keys(chained(head, tail), head)
-        return Tally(keys, np.bincount(key_of)[None]), starts, key_of
+        keys, slots = distinct_keys(chained(head, tail), head)
+        return Tally(keys, np.arange(keys.shape[1])[None]), starts, slots
 
     def without_repeats(self, totals: pa.Table) -> pa.Table:
         """The columns of `RESULT_SCHEMA`."""
-        words, (tally, starts, key_of) = self.words, self.extensions(totals)
-        repeats = starts[_EXTENSIONS.totals_of(tally, totals)[0, key_of] > 1]
+        words, (_, starts, slots) = self.words, self.extensions(totals)
+        n_here = np.bincount(slots)
+        repeats = starts[((n_here > 1) | is_shared(totals, len(n_here)))[slots]]
         removed = covered(repeats, repeats + self.min_words, len(words))
         first = np.flatnonzero(removed & ((words.position == 0) | ~np.roll(removed, 1)))
         last = np.flatnonzero(removed & ((words.remaining == 1) | ~np.roll(removed, -1)))

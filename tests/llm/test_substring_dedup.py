@@ -5,10 +5,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfscope.llm.counting import CountTable, distinct_keys, join_totals
+from shelfscope.llm.counting import CountTable, distinct_keys, is_shared, join_totals, shared_slots
 from shelfscope.llm.substring_dedup import remove_repeated_passages
+from shelfscope.llm.words import Words
 from tests.llm.support import (
     ODD_TEXTS,
     assert_own_columns_survive,
@@ -109,3 +111,26 @@ def test_every_sender_of_a_wide_key_gets_the_others_counts_once(spark, rows_per_
     assert sorted(joined.collect()) == sorted(expected)
     assert "ReusedExchange" in plan_of(joined)
     assert bool(re.search(r"Join \[high#.*salt#", plan_of(joined))) == (rows_per_slice < 30)
+
+
+@pytest.mark.parametrize("rows_per_slice", [2, 100])
+def test_each_sender_learns_which_of_its_keys_another_has(spark, rows_per_slice):
+    draw, table = random.Random(8), CountTable(["key"], ["slot"])
+    keys = [[-1, *draw.sample(range(600), 130)] for _ in range(5)]
+    n_senders = Counter(key for own in keys for key in own)
+    sent = [(no, key, slot) for no, own in enumerate(keys) for slot, key in enumerate(own)]
+    asked = spark.createDataFrame(sent, table.schema)
+    answers = shared_slots(table, asked, len(keys), rows_per_slice).toArrow()
+    for no, own in enumerate(keys):
+        answer = answers.filter(answers["sender"].to_numpy() == no)
+        assert is_shared(answer, len(own)).tolist() == [n_senders[key] > 1 for key in own]
+
+
+def test_a_word_hash_depends_on_every_byte_and_on_nothing_around_the_word():
+    words = {"a" * length for length in range(1, 70)} | {"\0" * length for length in range(1, 20)}
+    words |= {word[:no] + "b" + word[no + 1 :] for word in words for no in range(len(word))}
+    words = sorted(words | {"я" * length for length in range(1, 30)})
+    hashes = Words(pa.array(["", " ".join(words), None, *reversed(words)])).hashes().tolist()
+    assert hashes == hashes[::-1]
+    assert len(set(hashes)) == len(words)
+    assert not len(Words(pa.array(["", None])).hashes())
