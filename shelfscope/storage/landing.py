@@ -1,4 +1,4 @@
-"""Folders of very many small files, which the executors list and read.
+"""Folders of very many small files, which the executors write, list and read.
 
 Tasks open the folder through Arrow's file systems, so the list of files is a table like any other,
 and only the wanted files are opened. Where Arrow cannot reach the folder, Spark's own file index
@@ -6,6 +6,7 @@ lists it instead, and every file is read. Names that start with `.` or `_` are h
 """
 
 import sys
+import uuid
 from collections.abc import Iterator
 from math import ceil
 from urllib.parse import quote, unquote, urlsplit
@@ -29,6 +30,8 @@ FOLDERS_PER_VISIT = 1000
 
 _ENTRIES = pa.schema({"path": pa.string(), "size": pa.int64(), "millis": pa.int64()})
 _BYTES_PER_TASK, _OPENING_BYTES = 32 << 20, 64 << 10
+# Added files are spread over this many subfolders, so that many tasks can list them.
+_SUBFOLDERS = 16 * FOLDERS_PER_VISIT
 
 
 def open_landing(spark: SparkSession, folder: str) -> "ArrowLanding | IndexedLanding":
@@ -95,11 +98,35 @@ class ArrowLanding:
         dealt = files.repartition(ceil(effort / _BYTES_PER_TASK), "path")
         return dealt.withColumn("content", read.asNondeterministic()("path"))
 
+    def add(self, files: DataFrame, suffix: str = "") -> None:
+        """Save each `text` as a UTF-8 file whose path holds its `name`, which must be new.
+
+        Spark's writer would make a folder per file, and its driver would move each into place. Here
+        a task finishes its own files, and one that is retried replaces them whole.
+        """
+        file_system, root = self._file_system, self._root
+
+        def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            draft = f"_draft-{uuid.uuid4().hex}"
+            for batch in batches:
+                for lot, name, content in zip(*batch.columns):
+                    folder = f"{root}/{lot}"
+                    file_system.create_dir(folder)
+                    with file_system.open_output_stream(f"{folder}/{draft}") as stream:
+                        stream.write(content.as_buffer())
+                    file_system.move(f"{folder}/{draft}", f"{folder}/{name}{suffix}")
+                yield batch.select(["name"])
+
+        lot = F.pmod(F.xxhash64("name"), F.lit(_SUBFOLDERS)).alias("lot")
+        placed = files.select(lot, "name", F.col("text").cast("binary"))
+        placed.mapInArrow(save, "name STRING").write.format("noop").mode("append").save()
+
 
 class IndexedLanding:
     """A folder that only Spark's readers can open; it has the methods of `ArrowLanding`."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._folder = folder
         self._scan = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
         self._path = path_below(spark, folder, percent_decoded(F.col("uri")))
         self._filled = self._scan.withColumn("uri", F.col("_metadata.file_path"))
@@ -115,6 +142,15 @@ class IndexedLanding:
         read = files.join(self._filled.select(self._path, "content"), "path", "left")
         return read.withColumn("content", F.coalesce("content", F.lit(b"")))
 
+    def add(self, files: DataFrame, suffix: str = "") -> None:
+        """Spark names its own files, so each lies in a folder named after it."""
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        # Spark ends the text with a line break itself.
+        text = F.regexp_replace("text", r"\n\z", "")
+        named = files.select(F.concat("name", F.lit(suffix)).alias("name"), text)
+        dealt = named.repartition(cores, "name")
+        dealt.write.mode("append").partitionBy("name").text(self._folder)
+
 
 def _entries(
     file_system: FileSystem, root: str, folders: list[str], n_to_open: int

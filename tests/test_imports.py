@@ -20,7 +20,7 @@ from shelfscope.sources.ledger import Ledger
 from shelfscope.sources.tables import read_table
 from shelfscope.storage.landing import ArrowLanding, IndexedLanding, open_landing
 from tests.support.compare import assert_same_rows, rows
-from tests.support.inputs import at, watch
+from tests.support.inputs import at, frame_of, watch
 
 
 def _landed(folder, files):
@@ -233,3 +233,13 @@ def test_trend_requests_go_by_their_headers_and_never_merge(spark, tmp_path, out
     _landed(tmp_path / "lists", {"short.csv": "series_id,term,start_date,end_date\n"})
     with pytest.raises(MissingColumnError, match="lacks the column.s. freq"):
         import_trend_requests(spark, lists, inputs)
+
+
+@pytest.mark.parametrize("opened", [open_landing, IndexedLanding])
+def test_added_files_read_back_whole_under_their_names(spark, tmp_path, opened):
+    texts = [(f"{no}_export", f'date,"чай ""{no}"""\r\n2025-01-01,{no}\n') for no in range(30)]
+    opened(spark, str(tmp_path)).add(frame_of(spark, "name STRING, text STRING", texts), ".csv")
+    landing = opened(spark, str(tmp_path))
+    found = landing.with_content(landing.files())
+    name = "regexp_extract(path, '([0-9]+_export)[.]csv')"
+    assert rows(found.selectExpr(f"{name} AS name", "string(content) AS text")) == sorted(texts)
