@@ -1,8 +1,9 @@
-"""Groups of similar sets by an exact Jaccard join with prefix and length filters.
+"""Groups of similar sets by an exact Jaccard join with prefix, position and length filters.
 
 Tokens are sorted from rare to common. The first token that two similar sets share must then lie in
 a short prefix of both (Chaudhuri, Ganti and Kaushik, 2006), so only sets in the bucket of one such
-token are compared. No link is lost when a bucket is crowded:
+token are compared. The later it lies in a set, the smaller a partner must be, so a set leaves the
+buckets that hold no such partner. No link is lost when a bucket is crowded:
 
 1. It is split by the second shared token, and then by the third, which must come early too.
 2. If it is still crowded, the sets that resemble one pivot are linked to it and need not be
@@ -12,6 +13,7 @@ token are compared. No link is lost when a bucket is crowded:
 A task passes on only the links that join two of its groups, so fewer links than it has sets.
 """
 
+import json
 import sys
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
@@ -20,8 +22,10 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from shelfscope.operators.core.components import connected_components
 from shelfscope.operators.core.frames import union_all
@@ -32,6 +36,7 @@ from shelfscope.storage.scratch import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_BUCKET_SETS = 200
+MAX_RANKED_TOKENS = 1_000_000
 
 _SPLITTING_TOKENS = 3
 _LINKS_PER_BATCH = 10_000
@@ -42,8 +47,8 @@ def similarity_groups(
 ) -> DataFrame:
     """Group sets by chains of links: at least `threshold` of their tokens are in both.
 
-    `sets` has a unique text `node`, its distinct `tokens`, and a text `block`; only sets of one
-    block are linked, and an empty set to none. Returns `node` and `label` like
+    `sets` has a unique `node`, best a number, its distinct `tokens`, and a text `block`; only sets
+    of one block are linked, and an empty set to none. Returns `node` and `label` like
     `connected_components`. `max_bucket_sets` bounds a task's work and does not change the groups.
     """
     if not 0 < threshold <= 1:
@@ -61,58 +66,81 @@ def similarity_groups(
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Each set with sorted tokens, of which the first `n_passed` are in no other set."""
-    keyed = sets.withColumn("token", F.explode("tokens")).select(
-        "node", F.struct("block", "token").alias("key")
-    )
-    counts = materialize(keyed.groupBy("key").count(), "token-counts")
-    return (
-        join_spreading_hot_keys(keyed, counts, "key", ["node"], key_count="count")
-        .groupBy("node", F.to_json(F.array("key.block")).alias("bucket"))
-        .agg(
-            F.sort_array(F.collect_list(F.struct("count", "key.token")))["token"].alias("tokens"),
-            F.count_if(F.col("count") == 1).cast("int").alias("n_passed"),
-        )
+    """Each set with its `size` and its sorted `tokens` as JSON, which is smaller than an array.
+
+    Any order finds all links if all sets use it. So only the counts of frequent tokens are looked
+    up, and the others are taken as equally rare. Fewer than `MAX_RANKED_TOKENS` can be frequent, so
+    their counts are broadcast, and the sets are never shuffled token by token.
+    """
+    n_tokens = sets.agg(F.sum(F.array_size("tokens"))).first()[0] or 0
+    key = F.xxhash64("block", "token")
+    counts = sets.withColumn("token", F.explode("tokens")).groupBy(key.alias("key")).count()
+    frequent = counts.where(F.col("count") > max(1, n_tokens // MAX_RANKED_TOKENS))
+    ranked = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
+    in_order = (
+        sets.select("node", "block", F.to_json("tokens").alias("tokens"))
+        .repartition("node")
+        .withColumn("token", F.explode(_as_array("tokens")))
+        .join(F.broadcast(frequent), key == F.col("key"), "left")
+        .groupBy("node", "block")
+        .agg(F.to_json(ranked).alias("tokens"), F.count("*").cast("int").alias("size"))
+        .select(F.to_json(F.array("block")).alias("bucket"), "node", "tokens", "size")
     )
+    return materialize(in_order, "sorted-sets").withColumn("n_passed", F.lit(0))
+
+
+def _as_array(tokens: str) -> Column:
+    return F.from_json(tokens, "ARRAY<STRING>")
 
 
 def _by_next_shared_token(entries: DataFrame, n_shared: int, least: Fraction) -> DataFrame:
     """File each set under every token that could be the next one that it shares with a partner.
 
-    A set that has shared enough already may share no more, and is also filed under no token.
+    A set that has shared enough already may share no more, and is also filed under no token. The
+    tokens that it has skipped are not shared, which leaves a partner at most `max_partner` tokens.
     """
-    size, first = F.size("tokens"), F.col("n_passed")
-    spare_share = f"{least.denominator - least.numerator}L DIV {least.denominator}"
-    last = F.least(F.expr(f"int(size(tokens) * {spare_share})") + n_shared, size)
-    next_token = F.to_json(F.array(F.get("tokens", "place")))
+    numerator, denominator = least.as_integer_ratio()
+    size, first = F.col("size"), F.col("n_passed")
+    n_spare = F.expr(f"int(size * {denominator - numerator}L DIV {denominator})")
+    last = F.least(n_spare + n_shared, size)
     places = F.when(first <= last, F.sequence(first, last))
-    return entries.withColumn("place", F.explode(places)).select(
-        F.concat("bucket", next_token).alias("bucket"),
+    both_sizes = f"(size - place + {n_shared}) * {numerator + denominator}L DIV {numerator}"
+    listed = entries.withColumn("listed", _as_array("tokens"))
+    return listed.withColumn("place", F.explode(places)).select(
+        F.concat("bucket", F.to_json(F.array(F.get("listed", "place")))).alias("bucket"),
         "node",
         "tokens",
+        "size",
         F.least(F.col("place") + 1, size).alias("n_passed"),
+        F.expr(f"{both_sizes} - size AS max_partner"),
     )
 
 
 def _with_bucket_sizes(entries: DataFrame) -> DataFrame:
-    """The entries that are not alone in their bucket, with its `n_sets`."""
-    entries = materialize(entries, "prefixes")
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
+    """The entries that may have a partner in their bucket, with the `n_sets` filed there.
+
+    The smaller set of a link allows a partner of at least its own size. So both sets allow one as
+    large as the bucket's smallest such set.
+    """
+    smallest = F.expr("min(size) FILTER (WHERE max_partner >= size) AS min_partner")
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("n_sets"), smallest)
+    sizes = materialize(sizes.where("n_sets > 1 AND min_partner IS NOT NULL"), "bucket-sizes")
     sized = join_spreading_hot_keys(entries, sizes, "bucket", ["node"], key_count="n_sets")
-    return materialize(sized, "buckets")
+    hopeful = sized.where("max_partner >= min_partner").drop("min_partner", "max_partner")
+    return materialize(hopeful, "buckets")
 
 
 def _around_pivots(
     crowded: DataFrame, least: Fraction, block_size: int
 ) -> tuple[DataFrame, DataFrame]:
     """The links to each bucket's smallest set, and the pairs of blocks that remain as buckets."""
-    smallest = F.min_by(F.struct("node", "tokens"), F.struct(F.size("tokens"), "node"))
+    smallest = F.min_by(F.struct("node", "tokens", "size"), F.struct("size", "node"))
     pivots = crowded.groupBy("bucket").agg(smallest.alias("pivot"))
-    n_both = F.size(F.array_intersect("tokens", "pivot.tokens")).cast("long")
-    n_either = F.size("tokens") + F.size("pivot.tokens") - n_both
+    n_both = F.size(F.array_intersect(_as_array("tokens"), _as_array("pivot.tokens"))).cast("long")
+    n_either = F.col("size") + F.col("pivot.size") - n_both
     is_near = (n_both * least.denominator >= n_either * least.numerator).alias("is_near")
     judged = join_spreading_hot_keys(crowded, pivots, "bucket", ["node"]).select(
-        "bucket", "node", "tokens", F.col("pivot.node").alias("pivot"), is_near
+        "bucket", "node", "tokens", "size", F.col("pivot.node").alias("pivot"), is_near
     )
     judged = materialize(judged, "crowded-buckets")
 
@@ -125,23 +153,27 @@ def _around_pivots(
     tile = F.concat_ws(" ", "bucket", F.least("own", "other"), F.greatest("own", "other"))
     tiles = (
         join_spreading_hot_keys(judged, blocks.where("n_far > 0"), "bucket", ["node"])
-        .selectExpr("bucket", "node", "tokens", own, partners)
+        .selectExpr("bucket", "node", "tokens", "size", own, partners)
         .withColumn("bucket", tile)
     )
     return judged.where("is_near").select("node", "pivot"), tiles
 
 
 def _compared(entries: DataFrame, least: Fraction) -> DataFrame:
+    node_type = entries.schema["node"].dataType
+    arrow_type = to_arrow_type(node_type)
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         buckets = (members for _, members in groupby(rows, key=itemgetter(0)))
         links = (found for members in buckets for found in _spanning_links(members, least))
         while some := list(islice(links, _LINKS_PER_BATCH)):
-            yield pa.record_batch(list(map(pa.array, zip(*some))), names=["a", "b"])
+            ends = [pa.array(nodes, arrow_type) for nodes in zip(*some)]
+            yield pa.record_batch(ends, names=["a", "b"])
 
-    dealt = entries.select("bucket", "node", "tokens").repartition("bucket")
-    in_order = dealt.sortWithinPartitions("bucket", F.size("tokens"), "node")
-    return in_order.mapInArrow(link, "a STRING, b STRING")
+    dealt = entries.select("bucket", "node", "tokens", "size").repartition("bucket")
+    in_order = dealt.sortWithinPartitions("bucket", "size", "node").drop("size")
+    return in_order.mapInArrow(link, StructType().add("a", node_type).add("b", node_type))
 
 
 def _spanning_links(members: Iterable[tuple], least: Fraction) -> Iterator[tuple[str, str]]:
@@ -156,7 +188,7 @@ def _spanning_links(members: Iterable[tuple], least: Fraction) -> Iterator[tuple
 
     groups: list[list[tuple[str, frozenset]]] = []
     for _, node, tokens in members:
-        own = frozenset(tokens)
+        own = frozenset(json.loads(tokens))
         joined, apart = [(node, own)], []
         for group in groups:
             partner = next((other for other, theirs in group if is_similar(theirs, own)), None)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.text import has_content, match_key
 from shelfscope.operators.core.components import connected_components
+from shelfscope.operators.core.frames import with_computed
 from shelfscope.operators.core.similarity import similarity_groups
 from shelfscope.operators.core.skew import join_spreading_hot_keys
 from shelfscope.operators.listings.cleaning import LISTING_ORDER, is_valid, name_key, url_key
@@ -53,7 +54,8 @@ def identity_groups(combined: DataFrame) -> DataFrame:
         .withColumn("node", F.coalesce(url_key(), "name", alone))
     )
     rows = materialize(keyed.select("source", *LISTING_ORDER, "name", "node"), "keyed-listings")
-    return _memberships(rows, connected_components(_relistings(rows)))
+    labels = connected_components(_relistings(rows))
+    return _memberships(rows, _nodes_of(rows).join(labels, "node", "left"))
 
 
 def title_groups(listings: DataFrame, threshold: float = TITLE_SIMILARITY) -> DataFrame:
@@ -64,29 +66,40 @@ def title_groups(listings: DataFrame, threshold: float = TITLE_SIMILARITY) -> Da
     words are compared as one, however many listings have them.
     """
     words = F.regexp_extract_all(F.lower("product_name"), F.lit(r"[\p{L}\p{Nd}]+"), 0)
-    titles = listings.withColumns(
-        {"block": F.lower("brand"), "tokens": F.sort_array(F.array_distinct(words))}
+    # A node is the sorted words and, after a bar, the brand; without words, the listing's own id.
+    titles = with_computed(listings, words=F.concat_ws(" ", F.sort_array(F.array_distinct(words))))
+    own_id = F.concat_ws("|", "source", *LISTING_ORDER)
+    scope = F.when(F.col("words") != "", F.lower("brand")).otherwise(own_id)
+    node = F.concat_ws("|", "words", scope).alias("node")
+    rows = materialize(titles.select("source", *LISTING_ORDER, node), "titles")
+
+    numbered = _nodes_of(rows).withColumn("set_no", F.monotonically_increasing_id())
+    nodes, parts = materialize(numbered, "word-sets"), F.split("node", r"\|", 2)
+    sets = nodes.where(~F.col("node").startswith("|")).select(
+        F.col("set_no").alias("node"),
+        F.get(parts, 1).alias("block"),
+        F.split(parts[0], " ").alias("tokens"),
     )
-    node = F.when(F.size("tokens") > 0, F.sha2(F.to_json(F.struct("block", "tokens")), 256))
-    node = node.otherwise(F.concat_ws("|", "source", *LISTING_ORDER)).alias("node")
-    rows = materialize(titles.select("source", *LISTING_ORDER, "block", "tokens", node), "titles")
-    sets = materialize(rows.select("node", "block", "tokens").dropDuplicates(["node"]), "word-sets")
-    return _memberships(rows, similarity_groups(sets, threshold))
+    labels = similarity_groups(sets, threshold).withColumnRenamed("node", "set_no")
+    return _memberships(rows, nodes.join(labels, "set_no", "left").drop("set_no"))
 
 
-def _memberships(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    node_groups = _groups_of_nodes(rows, labels)
+def _nodes_of(rows: DataFrame) -> DataFrame:
+    """Each node with its `first` listing and its `size`."""
+    first_listing = F.struct(*LISTING_ORDER, "source")
+    return rows.groupBy("node").agg(F.min(first_listing).alias("first"), F.count("*").alias("size"))
+
+
+def _memberships(rows: DataFrame, labelled_nodes: DataFrame) -> DataFrame:
+    node_groups = _groups_of_nodes(labelled_nodes)
     grouped = join_spreading_hot_keys(rows, node_groups, "node", LISTING_ORDER, key_count="size")
     firsts = [F.col("first")[name].alias(f"group_{name}") for name in LISTING_ID]
     return grouped.select(*LISTING_ID, *firsts, "group_size")
 
 
-def _groups_of_nodes(rows: DataFrame, labels: DataFrame) -> DataFrame:
+def _groups_of_nodes(labelled_nodes: DataFrame) -> DataFrame:
     """Each node with its own `size`, and its group's `first` listing and `group_size`."""
-    first_listing = F.struct(*LISTING_ORDER, "source")
-    own = rows.groupBy("node").agg(F.min(first_listing).alias("first"), F.count("*").alias("size"))
-    nodes = materialize(own.join(labels, "node", "left"), "nodes")
-
+    nodes = materialize(labelled_nodes, "nodes")
     alone = nodes.where("label IS NULL").withColumn("group_size", F.col("size"))
     linked = nodes.where("label IS NOT NULL")
     groups = linked.groupBy("label").agg(

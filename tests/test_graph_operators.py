@@ -7,6 +7,7 @@ from itertools import combinations, permutations
 import pytest
 from pyspark.sql import functions as F
 
+from shelfscope.operators.core import similarity
 from shelfscope.operators.core.communities import weighted_communities
 from shelfscope.operators.core.prefix_sums import with_running_totals
 from shelfscope.operators.core.similarity import similarity_groups
@@ -54,6 +55,33 @@ def test_similar_sets_are_grouped_as_by_comparing_all_pairs(spark, threshold, ma
     assert len(expected) > 9
 
 
+def test_sets_are_not_sent_to_buckets_in_which_no_link_can_start(spark, monkeypatch):
+    compared, n_entries = similarity._compared, []
+
+    def counting(entries, least):
+        n_entries.append(entries.count())
+        return compared(entries, least)
+
+    monkeypatch.setattr(similarity, "_compared", counting)
+    # Two of these sets that differ in their model are too far apart, whoever their maker is.
+    sets = [
+        (str(no), "", [f"model {no // 2}", f"maker {no // 20}", *"abcdefgh"[no % 2 :]])
+        for no in range(200)
+    ]
+    labels = similarity_groups(frame_of(spark, SETS, sets), 0.85)
+    assert _groups(labels) == _groups_from_all_pairs(sets, Fraction("0.85")) != set()
+    assert n_entries == [len(sets)]
+
+
+@pytest.mark.parametrize("max_ranked", [1, 12])
+def test_no_link_depends_on_which_tokens_are_ranked(spark, monkeypatch, max_ranked):
+    monkeypatch.setattr(similarity, "MAX_RANKED_TOKENS", max_ranked)
+    draw, vocabulary = random.Random(5), [*"abcdefgh", '"', "\\", "é 😀", ""]
+    sets = [(no, None, draw.sample(vocabulary, draw.randint(1, 9))) for no in range(120)]
+    labels = similarity_groups(frame_of(spark, SETS.replace("STRING", "INT", 1), sets), 0.75, 9)
+    assert _groups(labels) == _groups_from_all_pairs(sets, Fraction("0.75")) != set()
+
+
 def test_dense_groups_stay_apart_and_weight_decides_who_joins_them(spark):
     cliques = [range(5), range(5, 10), (20, 21)]
     edges = [(a, b, 1.0) for clique in cliques for a, b in permutations(clique, 2)]
