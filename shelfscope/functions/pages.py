@@ -4,7 +4,6 @@ import html
 import re
 import sys
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,7 +35,8 @@ def visible_text(page: Column | str) -> Column:
     text = or_default(page)
     for markup in _INVISIBLE:
         text = F.regexp_replace(text, markup, "$1 ")
-    decoded = F.pandas_udf(_decode_entities, StringType())(text)
+    # An Arrow batch would hold ten thousand whole pages; without Arrow they come by the hundred.
+    decoded = F.udf(_decode_entities, StringType(), useArrow=False)(text)
     return F.trim(F.regexp_replace(decoded, r"(?U)\s+", " "))
 
 
@@ -76,7 +76,7 @@ def _as_tried(pattern: Column) -> Column:
     return F.concat(F.lit("(?iU)"), F.regexp_replace(pattern, _PYTHON_GROUP_NAME, ""))
 
 
-def _decode_entities(texts: pd.Series) -> pd.Series:
+def _decode_entities(text: str) -> str:
     # Python refuses to read thousands of digits as a number. Eight are already beyond Unicode,
     # so shortening such an entity does not change what it decodes to.
-    return texts.str.replace(_LONG_DECIMAL_ENTITY, r"&#\1", regex=True).map(html.unescape)
+    return html.unescape(_LONG_DECIMAL_ENTITY.sub(r"&#\1", text))

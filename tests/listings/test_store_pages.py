@@ -125,3 +125,12 @@ def test_a_megabyte_of_unclosed_markup_is_cleaned_in_seconds(spark, make_inputs,
     found = rows(sources.store_page_text(spark, inputs), "page_text")
     assert time.monotonic() - started < 30
     assert found == [((visible * repeats).strip(),)]
+
+
+def _python_steps(frame) -> set[str]:
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return set(re.findall(r"\w+(?:EvalPython|InArrow|InPandas)", plan))
+
+
+def test_coverage_never_holds_an_arrow_batch_of_pages(spark, awkward_dir):
+    assert _python_steps(sources.watched_price_coverage(spark, awkward_dir)) == {"BatchEvalPython"}
