@@ -14,6 +14,7 @@ from shelfscope.plans.listings.dataset import store_dataset_build
 from shelfscope.plans.statements import statement
 from shelfscope.sources.listing import LISTING_COLUMNS
 from shelfscope.sources.tables import read_table
+from shelfscope.storage.files import replacing_writer
 from tests.support.compare import assert_same_rows, records, rows, run_sql
 from tests.support.inputs import NOON, page
 
@@ -134,3 +135,15 @@ def _python_steps(frame) -> set[str]:
 
 def test_coverage_never_holds_an_arrow_batch_of_pages(spark, awkward_dir):
     assert _python_steps(sources.watched_price_coverage(spark, awkward_dir)) == {"BatchEvalPython"}
+
+
+def test_the_store_dataset_never_holds_an_arrow_batch_of_pages(spark, awkward_dir, monkeypatch):
+    steps = set()
+
+    def noting(frame, *place):
+        steps.update(_python_steps(frame))
+        return replacing_writer(frame, *place)
+
+    monkeypatch.setattr("shelfscope.storage.scratch.replacing_writer", noting)
+    store_dataset_build(spark, awkward_dir)
+    assert steps == {"BatchEvalPython"}
