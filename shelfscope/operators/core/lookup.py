@@ -3,7 +3,7 @@
 import json
 import zlib
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
@@ -11,6 +11,8 @@ from shelfscope.operators.core.skew import join_spreading_hot_keys, row_hash
 
 MAX_INLINE_ROWS = 10_000
 MAX_INLINE_CHARACTERS = 2_000_000
+# Most words miss a table with so few keys, and a set rules them out far sooner than a bucket.
+_MAX_SCREENED_KEYS = 1000
 
 
 class Lookup:
@@ -25,7 +27,9 @@ class Lookup:
         values = [name for name in table.columns if name != key]
         entries = table.select(F.col(key).alias("_key"), F.struct(*values).alias("_entry"))
         self._entries = entries.where("_key IS NOT NULL")
-        self._buckets = self._inline_buckets(max_inline_rows)
+        first = self._entries.select("_key", F.to_json("_entry")).take(max_inline_rows + 1)
+        self._buckets = self._inline_buckets(first) if len(first) <= max_inline_rows else None
+        self._inline_keys = sorted({key for key, _ in first})
 
     @property
     def is_inline(self) -> bool:
@@ -40,6 +44,8 @@ class Lookup:
         """
         keys = F.coalesce(keys, F.array())
         if self.is_inline:
+            if len(self._inline_keys) <= _MAX_SCREENED_KEYS:
+                keys = F.filter(keys, lambda key: key.isin(self._inline_keys))
             return rows.withColumn(alias, F.flatten(F.transform(keys, self._inline_entries)))
 
         # Equal lists of keys find equal entries, so a list's digest leads back to its rows.
@@ -59,10 +65,7 @@ class Lookup:
         bucket = F.get(self._buckets, F.pmod(F.crc32(key), F.size(self._buckets)).cast("int"))
         return F.coalesce(F.try_element_at(bucket, key), F.array())
 
-    def _inline_buckets(self, max_rows: int) -> Column | None:
-        entries = self._entries.select("_key", F.to_json("_entry")).take(max_rows + 1)
-        if len(entries) > max_rows:
-            return None
+    def _inline_buckets(self, entries: list[Row]) -> Column | None:
         buckets: list[dict[str, list]] = [{} for _ in range(len(entries) + 1)]
         for key, entry in entries:
             bucket = buckets[zlib.crc32(key.encode()) % len(buckets)]

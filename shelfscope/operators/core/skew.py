@@ -22,6 +22,7 @@ def join_spreading_hot_keys(
     how: str = "inner",
     key_count: str | None = None,
     rows_per_slice: int = ROWS_PER_SLICE,
+    hash_other: bool = False,
 ) -> DataFrame:
     """Return `rows.join(other, on, how)` for an inner or left join, with hot keys salted.
 
@@ -32,9 +33,12 @@ def join_spreading_hot_keys(
 
     Finding the hot keys takes an extra pass over the keys of `rows`, unless `other` has one row
     for every repeated key, and its column `key_count` says how often the key occurs in `rows`.
+
+    With `hash_other`, `rows` are not sorted, but each partition of `other` must fit in memory.
     """
     sliced, repeated, salt = _salted(rows, other, on, spread_by, key_count, rows_per_slice)
-    return sliced(rows).join(repeated(other), [on, salt], how).drop(salt)
+    partners = repeated(other).hint("shuffle_hash") if hash_other else repeated(other)
+    return sliced(rows).join(partners, [on, salt], how).drop(salt)
 
 
 def join_spreading_both_sides(

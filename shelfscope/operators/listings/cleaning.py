@@ -17,6 +17,8 @@ from shelfscope.sources.listing import DEFAULT_CATEGORY, LISTING_COLUMNS, LISTIN
 MIN_NAME_LENGTH = 3
 # Which of two listings comes first, however they happen to be stored.
 LISTING_ORDER = ("source_rank", "origin_id", "item_no")
+# Repeated keys are joined by hash unless they are few enough to broadcast or too many to hold.
+MIN_HASHED_KEYS, MAX_HASHED_KEYS_PER_TASK = 100_000, 500_000
 _FILLERS = {"brand": "", "category": DEFAULT_CATEGORY, "product_url": ""}
 
 
@@ -96,16 +98,21 @@ def unique_listings(combined: DataFrame, columns: Sequence[str] = LISTING_COLUMN
     return first_listings(combined, columns).drop("duplicate_key", "copies")
 
 
-def labelled_listings(combined: DataFrame, firsts: DataFrame) -> DataFrame:
+def labelled_listings(
+    combined: DataFrame, firsts: DataFrame, n_repeated: int | None = None
+) -> DataFrame:
     """Every valid listing with its `status`, `kept` or `duplicate`, from one join.
 
-    `firsts` needs no more of `first_listings` than their ids.
+    `firsts` needs no more of `first_listings` than their ids. If the number of its keys that have
+    copies is given as `n_repeated`, and they fit in memory, whole listings are not sorted by key.
     """
     kept = firsts.where("copies > 1").selectExpr(
         "duplicate_key", "copies", *(f"{name} AS kept_{name}" for name in LISTING_ID)
     )
+    n_tasks = int(combined.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_hash = MIN_HASHED_KEYS <= (n_repeated or 0) <= n_tasks * MAX_HASHED_KEYS_PER_TASK
     paired = join_spreading_hot_keys(
-        _keyed(combined), kept, "duplicate_key", LISTING_ORDER, "left", key_count="copies"
+        _keyed(combined), kept, "duplicate_key", LISTING_ORDER, "left", "copies", hash_other=by_hash
     )
     is_duplicate = F.expr(" OR ".join(f"{name} != kept_{name}" for name in LISTING_ID))
     return paired.select(

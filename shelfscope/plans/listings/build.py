@@ -95,7 +95,8 @@ class Build:
         write_csv(counts, join_path(folder, "cleaning_log", "breakdowns"))
 
     def _write_listings(self, folder: str) -> DataFrame:
-        labelled = cleaning.labelled_listings(self.combined, self.firsts)
+        n_repeated = self.firsts.where("copies > 1").count()
+        labelled = cleaning.labelled_listings(self.combined, self.firsts, n_repeated)
         kept = cleaning.kept_among(store(labelled, join_path(folder, "listings"), ["status"]))
         dataset = cleaning.flag_and_segment(kept, self.fences)
         outliers = cleaning.outliers_for_review(kept, self.fences)
