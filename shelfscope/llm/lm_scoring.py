@@ -4,7 +4,8 @@ A text's likelihood is a product of n-gram counts, each to the power of 1 where
 of -1 where it is a context. So its logarithm is a sum over a join. From the longest n-grams down:
 
 1. The texts are exploded into n-grams, whose powers follow from the longer matches.
-2. The n-grams are partitioned by hash, counted, and joined to their counts.
+2. The n-grams are partitioned by hash, counted, and joined to their counts. A shuffle costs far
+   more per row than per byte, so they are shuffled and counted in arrays, and joined as rows.
 3. The terms are summed per document, along with the set of words that found their match.
 
 Frequent n-grams would be hot keys, so they have a count table of bounded size that is broadcast.
@@ -22,15 +23,15 @@ from shelfscope.llm import ngrams
 from shelfscope.llm.bundles import BUNDLE_BYTES, Bundles
 from shelfscope.llm.corpus import with_carried
 from shelfscope.llm.counting import stored_step
-from shelfscope.llm.ngrams import HASH_BYTES, STRETCH_WORDS
+from shelfscope.llm.ngrams import HASH_BYTES, OCCURRENCE_SCHEMA, STRETCH_WORDS, TOTAL_SCHEMA
 from shelfscope.operators.core.frames import union_all
 from shelfscope.storage.scratch import Interim, materialize
 
 MAX_FREQUENT_NGRAMS = 3_000_000
 
-# A hash range has at most this many rows for each word of the corpus.
-_RANGE_SHARE = 0.25
-_ROWS_PER_PARTITION = 2_000_000
+# A hash range has at most this many n-grams for each word of the corpus.
+_RANGE_SHARE = 0.4
+_NGRAMS_PER_PART = 2_000_000
 _MAX_PARTITIONS = 100_000
 
 
@@ -93,7 +94,7 @@ class _CorpusModel:
             .agg(F.sum("n_places").alias("n_places"))
             .where(F.col("n_places") > order * self._n_words / max_frequent)
         )
-        self._listed = frequent.select("ngram").toArrow()["ngram"].combine_chunks()
+        self._listed = frequent.select("ngram").toArrow()["ngram"].combine_chunks().sort()
         tally = partial(ngrams.tally_listed, order=order, listed=self._listed)
         self._frequent = materialize(
             self._bundles.expand(tally, ngrams.TALLY_SCHEMA)
@@ -106,17 +107,24 @@ class _CorpusModel:
     def matches(self, n: int, longer: DataFrame | None) -> DataFrame:
         """Each stretch's `words` that match an n-gram but none `longer`, and its `terms`."""
 
-        def exploded(hash_range: tuple[int, int] | None) -> DataFrame:
-            explode = partial(ngrams.occurrences, n=n, listed=self._listed, hash_range=hash_range)
-            return self._bundles.expand(explode, ngrams.OCCURRENCE_SCHEMA, longer)
+        def runs(hash_range: tuple[int, int] | None, n_parts: int = 1) -> DataFrame:
+            found = partial(
+                ngrams.occurrences, n=n, listed=self._listed, hash_range=hash_range, n_parts=n_parts
+            )
+            return self._bundles.expand(found, OCCURRENCE_SCHEMA, longer)
 
         counts = F.broadcast(self._frequent.where(F.col("n") == n).select("ngram", "total"))
-        parts = [Interim(_summed_terms(exploded(None).join(counts, "ngram")), "terms")]
+        frequent = _known_elsewhere(_exploded(runs(None)).join(counts, "ngram"))
+        parts = [Interim(_summed_terms(frequent), "terms")]
         n_rare = max(1, self._n_words - self._frequent_places.get(n, 0))
         n_ranges = ceil(n_rare / max(_RANGE_SHARE * self._n_words, self._bundle_words))
+        n_shuffled = int(self._docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_parts = max(n_shuffled, ceil(n_rare / n_ranges / _NGRAMS_PER_PART))
         for range_no in range(n_ranges):
-            joined = _with_totals(exploded((range_no, n_ranges)), n_rare // n_ranges)
-            parts.append(stored_step(_summed_terms(joined), "terms"))
+            joined = _with_totals(runs((range_no, n_ranges), n_parts), n_parts)
+            # A partition has too few n-grams of any one text for a sum before the shuffle to pay.
+            known = _known_elsewhere(joined).repartition("doc_no")
+            parts.append(stored_step(_summed_terms(known), "terms"))
 
         senders = self._docs.select("doc_no", F.col("bundle").alias("sender"), F.lit(n).alias("n"))
         summed = _per_stretch(union_all(part.rows for part in parts))
@@ -160,35 +168,40 @@ class _CorpusModel:
         return with_carried(summed.withColumns(results), list(results))
 
 
-def _with_totals(occurrences: DataFrame, n_rows: int) -> DataFrame:
-    """Count some n-grams, and join each `total` to them if another document may depend on it."""
-    n_shuffled = int(occurrences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_needed = ceil(n_rows / _ROWS_PER_PARTITION)
-    n_partitions = max(n_shuffled, min(n_needed, _MAX_PARTITIONS))
+def _exploded(runs: DataFrame) -> DataFrame:
+    """One row for each n-gram of some runs, whose columns other than `part` are arrays."""
+    others = runs.drop("part", "ngram").columns
+    rows = runs.select("part", *others, F.posexplode("ngram").alias("at", "ngram"))
+    return rows.select("part", "ngram", *(F.get(name, "at").alias(name) for name in others))
+
+
+def _with_totals(occurrences: DataFrame, n_parts: int) -> DataFrame:
+    """Count the n-grams of each `part`, and join the `total` to those that occur more than once."""
+    n_partitions = min(n_parts, _MAX_PARTITIONS)
     # The join's sides share one shuffle, as both use every column and have the same null filters.
-    rows = occurrences.where("ngram IS NOT NULL AND own IS NOT NULL")
-    rows = rows.repartition(n_partitions, "ngram")
-    counts = (
-        rows.groupBy("ngram")
-        .agg(
-            F.expr("count(if(own > 0, place, NULL)) AS total"),
-            F.expr("min(doc_no) < max(doc_no) AND count(power) > 0 AS is_needed"),
-        )
-        .where("is_needed")
-        .select("ngram", "total")
-    )
-    return rows.join(counts.hint("shuffle_hash" if n_needed <= n_partitions else "merge"), "ngram")
+    runs = occurrences.where(" AND ".join(f"{name} IS NOT NULL" for name in occurrences.columns))
+    runs = runs.where("size(ngram) > 0").repartitionById(n_partitions, "part")
+    totals = runs.toDF(*runs.columns).groupBy("part").applyInArrow(ngrams.totals, TOTAL_SCHEMA)
+    counts = _exploded(totals.repartitionById(n_partitions, "part"))
+    strategy = "shuffle_hash" if n_parts == n_partitions else "merge"
+    return _exploded(runs).join(counts.hint(strategy), ["ngram", "part"])
+
+
+def _known_elsewhere(joined: DataFrame) -> DataFrame:
+    """The n-grams that bear on their text's likelihood, with their count in the `others`."""
+    known = joined.where("total > own AND power IS NOT NULL")
+    return known.selectExpr("doc_no", "place", "power", "total - own AS others")
 
 
-def _summed_terms(joined: DataFrame) -> DataFrame:
+def _summed_terms(known: DataFrame) -> DataFrame:
     """What the n-grams that occur in other documents add to each stretch of a text."""
-    known = joined.where("total > own").selectExpr(
+    terms = known.selectExpr(
         "doc_no",
         f"place DIV {STRETCH_WORDS} AS stretch",
         f"if(power >= 0, shiftleft(1L, place % {STRETCH_WORDS}), 0L) AS words",
-        "nvl(power, 0) * ln(total - own) AS terms",
+        "power * ln(others) AS terms",
     )
-    return _per_stretch(known)
+    return _per_stretch(terms)
 
 
 def _per_stretch(rows: DataFrame) -> DataFrame:

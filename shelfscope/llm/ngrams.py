@@ -1,18 +1,36 @@
-"""Exploding a bundle of texts into rows of hashed n-grams, for Spark to count and join."""
+"""Exploding a bundle of texts into rows of hashed n-grams, for Spark to partition and join."""
+
+from collections.abc import Iterator
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfscope.llm.words import WordPlaces, Words, chained, from_buffers, to_buffers
+from shelfscope.llm.words import (
+    WordPlaces,
+    Words,
+    chained,
+    from_buffers,
+    lists_of,
+    offsets_of,
+    slice_bounds,
+    to_buffers,
+)
 
 HASH_BYTES = 8
 # The words of a text are taken in stretches, so that a set of them is the bits of one BIGINT.
 STRETCH_WORDS = 64
 TALLY_SCHEMA = "n INT, ngram BIGINT, n_places BIGINT, total BIGINT"
-OCCURRENCE_SCHEMA = "ngram BIGINT, doc_no BIGINT, place INT, own INT, power TINYINT"
+OCCURRENCE_SCHEMA = """
+    part INT, ngram ARRAY<BIGINT>, doc_no ARRAY<BIGINT>, place ARRAY<INT>, own ARRAY<INT>,
+    power ARRAY<TINYINT>"""
+TOTAL_SCHEMA = "part INT, ngram ARRAY<BIGINT>, total ARRAY<BIGINT>"
 
 _MIN_RECURRENCES = 4
+_RUN_LENGTH = 1024
+# The arrays for this many words stay in a processor's cache.
+_SLICE_WORDS = 32_768
 
 
 def word_hashes(texts: pa.Array) -> pa.Array:
@@ -24,25 +42,32 @@ def word_hashes(texts: pa.Array) -> pa.Array:
 
 def recurring_ngrams(bundle: pa.Table, order: int) -> pa.Table:
     """Each `ngram` that a bundle holds more than a few times, with its `n_places` there."""
-    texts = _HashedTexts(bundle)
+    slices = [texts for _, texts in _HashedTexts(bundle).slices()]
     tallies = []
     for n in range(1, order + 1):
-        keys, counts = np.unique(texts.ngrams(n)[1], return_counts=True)
-        recurs = counts >= _MIN_RECURRENCES
-        tallies.append(pa.table({"ngram": keys[recurs], "n_places": counts[recurs]}))
+        ngrams = np.concatenate([texts.ngrams(n)[1] for texts in slices])
+        ngrams.sort()
+        later = ngrams[_MIN_RECURRENCES - 1 :]
+        keys, counts = np.unique(later[later == ngrams[: len(later)]], return_counts=True)
+        tallies.append(pa.table({"ngram": keys, "n_places": counts + _MIN_RECURRENCES - 1}))
     return pa.concat_tables(tallies)
 
 
 def tally_listed(bundle: pa.Table, order: int, listed: pa.Array) -> pa.Table:
     """How often a bundle holds each listed n-gram: `n_places` in all, `total` in counted texts."""
-    texts = _HashedTexts(bundle)
+    slices, index = [texts for _, texts in _HashedTexts(bundle).slices()], _HashIndex(listed)
     tallies = []
     for n in range(1, order + 1):
-        ends, ngrams = texts.ngrams(n)
-        entry = pc.index_in(ngrams, listed).fill_null(len(listed)).to_numpy()
+        found, counted = [], []
+        for texts in slices:
+            ends, ngrams = texts.ngrams(n)
+            entry, is_listed = index.find(ngrams)
+            hits = np.flatnonzero(is_listed)
+            found.append(entry[hits])
+            counted.append(found[-1][texts.is_counted[ends[hits]]])
         n_places, total = (
-            np.bincount(entries, minlength=len(listed) + 1)[:-1]
-            for entries in (entry, entry[texts.is_counted[ends]])
+            np.bincount(np.concatenate(entries), minlength=len(listed))
+            for entries in (found, counted)
         )
         lengths = np.full(len(listed), n, np.int32)
         tally = pa.table({"n": lengths, "ngram": listed, "n_places": n_places, "total": total})
@@ -57,37 +82,92 @@ def occurrences(
     n: int,
     listed: pa.Array,
     hash_range: tuple[int, int] | None,
+    n_parts: int = 1,
 ) -> pa.Table:
-    """A row for each word that ends a listed n-gram or, given a `hash_range`, an unlisted one.
+    """The words that end a listed n-gram or, given a `hash_range`, an unlisted one.
 
     A range is its number and the number of all ranges. `own` is what the word's text adds to the
     n-gram's count. `power` is that count's exponent in the text's likelihood: 1 if no longer n-gram
     of `matches` ends in the word, less 1 if the n-gram is the context of the next word's match. It
-    is null if neither holds.
+    is null if neither holds; a listed n-gram is then left out, as it has been counted already.
+
+    A row has an array per column, for a run of n-grams that hash to the same `part` of `n_parts`.
     """
-    texts = _HashedTexts(bundle)
-    ends, ngrams = texts.ngrams(n)
-    if hash_range:
-        in_range = np.flatnonzero(ngrams.view(np.uint64) % hash_range[1] == hash_range[0])
-        ends, ngrams = ends[in_range], ngrams[in_range]
-    is_listed = pc.is_in(ngrams, listed).to_numpy(zero_copy_only=False)
-    wanted = np.flatnonzero(~is_listed if hash_range else is_listed)
-    ends, ngrams = ends[wanted], ngrams[wanted]
-
-    text_no = texts.text_no[ends]
-    in_text = pa.array(chained(ngrams.view(np.uint64), text_no.astype(np.uint64)))
-    alike = in_text.dictionary_encode().indices.to_numpy()
-    matched = texts.match_lengths(matches)
-    is_open, is_context = matched[ends] == 0, matched[ends + 1] == n + 1
-    return pa.table(
-        {
+    all_texts, index, found = _HashedTexts(bundle), _HashIndex(listed), []
+    all_matched = all_texts.match_lengths(matches)
+    for first_word, texts in all_texts.slices():
+        ends, ngrams = texts.ngrams(n)
+        if hash_range:
+            in_range = np.flatnonzero(_share(ngrams, hash_range[1]) == hash_range[0])
+            ends, ngrams = ends[in_range], ngrams[in_range]
+        _, is_listed = index.find(ngrams)
+        wanted = np.flatnonzero(~is_listed if hash_range else is_listed)
+        ends, ngrams = ends[wanted], ngrams[wanted]
+
+        text_no, matched = texts.text_no[ends], all_matched[first_word:]
+        in_text = pa.array(chained(ngrams.view(np.uint64), text_no.astype(np.uint64)))
+        alike = in_text.dictionary_encode().indices.to_numpy()
+        is_open, is_context = matched[ends] == 0, matched[ends + 1] == n + 1
+        columns = {
             "ngram": ngrams,
             "doc_no": texts.doc_nos.take(text_no),
-            "place": (ends - texts.first[text_no]).astype(np.int32),
-            "own": np.bincount(alike).astype(np.int32)[alike] * texts.is_counted[ends],
+            "place": (ends - texts.first.take(text_no)).astype(np.int32),
+            "own": np.bincount(alike).astype(np.int32).take(alike) * texts.is_counted[ends],
             "power": pa.array(is_open.astype(np.int8) - is_context, mask=~(is_open | is_context)),
         }
-    )
+        found.append(pa.table(columns) if hash_range else pa.table(columns).drop_null())
+    return _in_runs(pa.concat_tables(found), n_parts)
+
+
+def totals(part: pa.Table) -> pa.Table:
+    """The `total` in counted texts of each n-gram that one part of the `occurrences` repeats.
+
+    An n-gram that occurs once needs no total, since no other text can ask for it.
+    """
+    ngrams, own = (pc.list_flatten(part[name]).to_numpy() for name in ("ngram", "own"))
+    keys, n_places = np.unique(ngrams, return_counts=True)
+    repeated, uncounted = np.flatnonzero(n_places > 1), np.sort(ngrams[own == 0])
+    keys = keys[repeated]
+    n_uncounted = uncounted.searchsorted(keys, "right") - uncounted.searchsorted(keys)
+    runs = _in_runs(pa.table({"ngram": keys, "total": n_places[repeated] - n_uncounted}), 1)
+    return runs.set_column(0, "part", pa.repeat(part["part"][0], len(runs)))
+
+
+def _share(hashes: np.ndarray, n_shares: int) -> np.ndarray:
+    """Which of some equal shares the low 32 bits of each hash fall into."""
+    return (hashes & 0xFFFFFFFF) * n_shares >> 32
+
+
+def _in_runs(rows: pa.Table, n_parts: int) -> pa.Table:
+    part = _share(rows["ngram"].to_numpy() >> 32, n_parts).astype(np.min_scalar_type(n_parts))
+    if n_parts > 1:
+        in_order = np.argsort(part, kind="stable")
+        rows, part = rows.take(in_order), part[in_order]
+    cuts = np.union1d(offsets_of(np.bincount(part)), np.arange(0, len(part), _RUN_LENGTH))
+    runs = {name: lists_of(cuts, rows[name].combine_chunks()) for name in rows.column_names}
+    return pa.table({"part": part[cuts[:-1]].astype(np.int32), **runs})
+
+
+class _HashIndex:
+    """Searches ascending hashes. They are evenly spread, so their top bits tell where to start."""
+
+    def __init__(self, hashes: pa.Array):
+        self._n_bits = len(hashes).bit_length() + 1
+        self._hashes = np.append(hashes.to_numpy(), np.iinfo(np.int64).max)
+        sizes = np.bincount(self._slots(self._hashes[:-1]), minlength=1 << self._n_bits)
+        self._starts = offsets_of(sizes).astype(np.int32)
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each of some hashes belongs, and whether it is there."""
+        places = self._starts[self._slots(wanted)].astype(np.intp)
+        behind = np.flatnonzero(self._hashes[places] < wanted)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self._hashes[places[behind]] < wanted[behind]]
+        return places, (self._hashes[places] == wanted) & (places < len(self._hashes) - 1)
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> 64 - self._n_bits) + (1 << self._n_bits - 1)
 
 
 class _HashedTexts(WordPlaces):
@@ -98,6 +178,12 @@ class _HashedTexts(WordPlaces):
         super().__init__(offsets // HASH_BYTES)
         self.hashes, self.doc_nos = data.view(np.uint64), bundle["doc_no"].combine_chunks()
         self.is_counted = np.repeat(bundle["counted"].to_numpy(), self.per_text)
+        self._bundle = bundle
+
+    def slices(self) -> Iterator[tuple[int, Self]]:
+        """A few whole texts at a time, each time with the number of their first word."""
+        for start, end in slice_bounds(self.first, _SLICE_WORDS):
+            yield self.first[start], type(self)(self._bundle[start:end])
 
     def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """The words in which an n-gram ends, and the hashes of these n-grams."""

@@ -5,9 +5,11 @@ import re
 from collections import Counter
 from math import log
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelfscope.llm import ngrams
 from shelfscope.llm.lm_scoring import MAX_FREQUENT_NGRAMS, score_documents
 from tests.llm.support import (
     ODD_TEXTS,
@@ -72,6 +74,19 @@ def test_spark_joins_the_totals_to_the_ngrams(spark, stored_plans):
     assert [bool(re.search(r"Join \[ngram#", plan)) for plan in stored_plans] == [True] * 3
 
 
+def test_ngrams_are_shuffled_in_few_rows_and_all_counted():
+    text = " ".join(f"w{no}" for no in range(30_000))
+    digests = ngrams.word_hashes(pa.array([text, text, text, "only once"]))
+    bundle = pa.table({"doc_no": range(4), "digest": digests, "counted": [True, False, True, True]})
+    nothing = pa.array([], pa.int64())
+    runs = ngrams.occurrences(bundle, n=2, listed=nothing, hash_range=(0, 1), n_parts=3)
+    assert len(runs) < 100
+    assert sum(map(len, runs["ngram"])) == 3 * 29_999 + 1
+    parts = (ngrams.totals(runs.filter(runs["part"].to_numpy() == no)) for no in range(3))
+    totals = pa.concat_tables(parts)["total"].combine_chunks().flatten()
+    assert totals.to_pylist() == [2] * 29_999
+
+
 def test_repeated_rows_vouch_for_each_other(spark):
     docs = with_clashing_columns(corpus(spark, [(1, "a b"), (1, "a b"), (None, "c"), (2, None)]))
     scores = score_documents(docs)
