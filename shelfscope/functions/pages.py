@@ -1,20 +1,12 @@
 """Visible text and prices of HTML pages."""
 
-import html
-import re
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
+from shelfscope.functions.entities import decode_entities
 from shelfscope.functions.numbers import plain_decimal
 from shelfscope.functions.text import or_default
 
-# Tasks carry the decoder with them, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # What a reader of the page does not see, in the order of removal: scripts, styles, tags. After one
 # that is never closed no later one can be, so the group keeps the rest of the page in one step.
 _INVISIBLE = (
@@ -23,21 +15,18 @@ _INVISIBLE = (
     r"<[^>]++>|(<[^>]++)",
 )
 _PYTHON_GROUP_NAME = r"(?<=\()\?P<\w+>"
-_LONG_DECIMAL_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 def visible_text(page: Column | str) -> Column:
     """Reduce HTML to its visible text on one line; null gives the empty text.
 
-    Tags go before entities are decoded, so `&lt;b&gt;` stays visible. Decoding is the one step
-    that leaves the JVM, since Spark has no table of HTML5 entities.
+    Tags go before entities are decoded, so `&lt;b&gt;` stays visible. No step needs a Python
+    worker, whose batches are counted in rows and so would grow with the length of the pages.
     """
     text = or_default(page)
     for markup in _INVISIBLE:
         text = F.regexp_replace(text, markup, "$1 ")
-    # An Arrow batch would hold ten thousand whole pages; without Arrow they come by the hundred.
-    decoded = F.udf(_decode_entities, StringType(), useArrow=False)(text)
-    return F.trim(F.regexp_replace(decoded, r"(?U)\s+", " "))
+    return F.trim(F.regexp_replace(decode_entities(text), r"(?U)\s+", " "))
 
 
 def first_price(text: Column | str, patterns: Column | str) -> Column:
@@ -74,9 +63,3 @@ def pattern_problem(pattern: Column) -> Column:
 
 def _as_tried(pattern: Column) -> Column:
     return F.concat(F.lit("(?iU)"), F.regexp_replace(pattern, _PYTHON_GROUP_NAME, ""))
-
-
-def _decode_entities(text: str) -> str:
-    # Python refuses to read thousands of digits as a number. Eight are already beyond Unicode,
-    # so shortening such an entity does not change what it decodes to.
-    return html.unescape(_LONG_DECIMAL_ENTITY.sub(r"&#\1", text))

@@ -5,6 +5,7 @@ import html
 import random
 import re
 import time
+from html.entities import html5
 
 import numpy as np
 import pytest
@@ -134,7 +135,7 @@ def _python_steps(frame) -> set[str]:
 
 
 def test_coverage_never_holds_an_arrow_batch_of_pages(spark, awkward_dir):
-    assert _python_steps(sources.watched_price_coverage(spark, awkward_dir)) == {"BatchEvalPython"}
+    assert _python_steps(sources.watched_price_coverage(spark, awkward_dir)) == set()
 
 
 def test_the_store_dataset_never_holds_an_arrow_batch_of_pages(spark, awkward_dir, monkeypatch):
@@ -146,4 +147,25 @@ def test_the_store_dataset_never_holds_an_arrow_batch_of_pages(spark, awkward_di
 
     monkeypatch.setattr("shelfscope.storage.scratch.replacing_writer", noting)
     store_dataset_build(spark, awkward_dir)
-    assert steps == {"BatchEvalPython"}
+    assert steps == set()
+
+
+def test_a_long_page_is_decoded_whole_without_a_python_worker(spark, make_inputs):
+    inputs = make_inputs(store_pages=[page(1, "url", "<p>Q&amp;A &#x1F642; &#36;5</p>" * 40_000)])
+    texts = sources.store_page_text(spark, inputs)
+    assert rows(texts, "page_text") == [(" ".join(["Q&A \U0001f642 $5"] * 40_000),)]
+    assert _python_steps(texts) == set()
+
+
+def test_references_are_decoded_like_by_the_standard_library(spark, make_inputs):
+    # Deliberately odd and broken references, made up for the test.
+    generator = random.Random(3)
+    codes = [*range(0x120), 0xD7FF, 0xD800, 0xDFFF, 0xE000, *range(0xFDCF, 0xFDF1), 0xFEFF, 10**30]
+    codes += [plane * 0x10000 - back for plane in range(1, 19) for back in range(4)]
+    pieces = [*"&&&#xX;;019fя ", "&#", "&#x", "amp", "AMP", "not", "in", "lt", "sup", "a" * 30]
+    pages = [f"a&{name}b &{name[:-1]} &{name[:-1]}z; &{name.swapcase()}" for name in html5]
+    pages += [f"a&#{code};b&#x{code:x}z&#X{code:012X};&#{code:012}" for code in codes]
+    pages += ["".join(generator.choices(pieces, k=generator.randrange(12))) for _ in range(5000)]
+    inputs = make_inputs(store_pages=[page(no, "url", text) for no, text in enumerate(pages)])
+    found = rows(sources.store_page_text(spark, inputs), "fetch_id", "page_text")
+    assert found == list(enumerate(map(_plain_text, pages)))
